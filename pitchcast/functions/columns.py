@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,8 +20,13 @@ def quoted(name: str) -> str:
 
 
 def sql_text(text: str) -> str:
-    """Any text as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Any text as a SQL string literal. Braces are escaped so that Spark substitutes no `${variable}` in it."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
+
+
+def sql_double(number: float) -> str:
+    """A number as a SQL literal of type double, without loss."""
+    return f"{float(number)!r}D"
 
 
 def safe_cast(value: ColumnOrName, data_type: str) -> Column:

@@ -70,10 +70,13 @@ class DixonColes:
 
 @dataclass(frozen=True)
 class Ensemble:
-    """A weighted blend of other models' saved parameters, given as pairs of name and weight."""
+    """A weighted blend of other models' saved parameters, given as pairs of name and weight.
+
+    It rates the teams that all members rate; with a `time_window`, only if they also played enough within it.
+    """
 
     members: tuple[tuple[str, float], ...]
-    time_window: int = DEFAULT_WINDOW
+    time_window: int | None = None
 
     def __post_init__(self) -> None:
         weights = [weight for _, weight in self.members]
@@ -93,11 +96,12 @@ class RhoTransplant:
     """One model's saved parameters with another's low-score correction.
 
     Shots are resimulated as independent, so a model fitted to them cannot learn that correction itself.
+    A team that played too little within `time_window` is not rated, even if the primary model rates it.
     """
 
     primary_model: str
     rho_model: str
-    time_window: int = DEFAULT_WINDOW
+    time_window: int | None = DEFAULT_WINDOW
 
     @property
     def parents(self) -> tuple[str, ...]:
@@ -107,5 +111,6 @@ class RhoTransplant:
         return {"time_window": self.time_window, "primary_model": self.primary_model, "rho_model": self.rho_model}
 
 
+Trained = Forecaster | DixonColes
 Derived = Ensemble | RhoTransplant
-Model = Forecaster | DixonColes | Derived
+Model = Trained | Derived

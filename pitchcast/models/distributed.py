@@ -1,9 +1,11 @@
 """Maximising Dixon-Coles likelihoods whose matches and teams do not fit in one task.
 
-Parameters live in a table with one row per team. An iteration joins it to the pairings and sums back, per
-team, the slope of the likelihood and how that slope changes along the current search direction. A few sums per
-problem then give the step length and the next direction (nonlinear conjugate gradients with Daniel's formula).
-Rho barely interacts with the strengths in a large window, and takes a Newton step of its own.
+Parameters live in a table with one row per team. An iteration joins it to the pairings and sums back, for each
+parameter, the `slope` of the likelihood, its `scale` (the expected goals behind it), and its `bend`: how much
+the slope would fall along the proposed `direction`. The `drop` is how much it fell in the last `move`. A few
+sums per problem then give the mix of direction and last move that leaves the smallest slopes. This is the
+conjugate residual method; it takes a fraction of the passes of plain iterative scaling when groups of teams
+are only loosely linked. Rho barely interacts with the rest in a large window and takes its own Newton step.
 """
 
 from __future__ import annotations
@@ -15,22 +17,34 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchcast.functions.columns import sql_double
 from pitchcast.models.likelihood import MIN_GOAL_RATE, RHO_MARGIN, Sums, derivatives, taus
-from pitchcast.runtime import Snapshot, materialize, snapshot
+from pitchcast.operators.skew import broadcast_if_small
+from pitchcast.runtime import Snapshot, snapshot
 
 logger = logging.getLogger(__name__)
 
 _STRENGTHS = ("offence", "defence")
-_TEAM_STATE = [f"{kind}{part}" for kind in _STRENGTHS for part in ("", "_direction", "_credited")]
-_SHARED_STATE = ["home", "home_direction", "rho", "iterations"]
-_STATE = [*_TEAM_STATE, *_SHARED_STATE]
+_HISTORY = ("", "_direction", "_move", "_last_slope")
+_TEAM_STATE = [f"{kind}{part}" for kind in _STRENGTHS for part in (*_HISTORY, "_credited")]
+_SHARED_STATE = [*(f"home{part}" for part in _HISTORY), "rho", "iterations"]
+
+# The products that decide a step, as SQL in which @ stands for a parameter's name.
+_DROP = "coalesce(@_last_slope - @_slope, 0)"
+_PRODUCTS = {
+    "bend_bend": "@_bend * @_bend / @_scale",
+    "bend_drop": f"@_bend * {_DROP} / @_scale",
+    "drop_drop": f"{_DROP} * {_DROP} / @_scale",
+    "slope_bend": "@_slope * @_bend / @_scale",
+    "slope_drop": f"@_slope * {_DROP} / @_scale",
+}
 
 
 @dataclass(frozen=True)
 class Search:
     """When to stop, and what to fit.
 
-    A problem has converged once every slope is at most `tolerance * (slack + expected goals behind it)`.
+    A problem has converged once every slope is within `tolerance * (slack + scale)`.
     """
 
     tolerance: float = 1e-7
@@ -47,105 +61,101 @@ def solve_distributed(pairings: DataFrame, key: list[str], search: Search) -> tu
     row per problem and `team` (centred `offence` and `defence`). Every iteration is saved to shared scratch
     space, so a lost executor costs at most the current one.
     """
-    pairings = materialize(pairings.where("weight > 0"))
+    saved = snapshot(pairings.where("weight > 0"), rows=F.count("*"))
+    pairings, team_count = saved.rows, 2 * saved.metrics["rows"]
     local_terms, team_sums, problem_sums = _local_terms(search), _team_sums(), _problem_sums(search)
     state, finished, superseded = _first_guess(pairings, key, search), [], []
     while True:
-        sides = _sides(pairings, state, key, local_terms)
-        teams = snapshot(sides.groupBy(*key, "team").agg(*team_sums))
+        sides = _sides(pairings, broadcast_if_small(state, team_count), key, local_terms)
+        teams = snapshot(sides.groupBy(*key, "team").agg(*team_sums), rows=F.count("*"))
         steps = _choose_steps(teams.rows.groupBy(*key).agg(*problem_sums), search)
+        logger.info("%(searching)d fits still searching, %(done)d just finished", steps.metrics)
         for old in superseded:
             old.folder.discard()
-        logger.info("%(searching)d fits still searching, %(done)d just finished", steps.metrics)
-        superseded = [teams, steps]
+        superseded, team_count = [teams, steps], teams.metrics["rows"]
         if steps.metrics["done"] or not steps.metrics["searching"]:
             finished.append(_solutions(teams.rows, steps.rows.where("done"), key))
             superseded = []
         if not steps.metrics["searching"]:
             problems, strengths = zip(*finished, strict=True)
             return reduce(DataFrame.union, problems), reduce(DataFrame.union, strengths)
-        state = _advance(teams.rows, steps.rows.where("NOT done"), key)
+        state = _advance(teams.rows, broadcast_if_small(steps.rows.where("NOT done"), steps.metrics["searching"]), key)
 
 
 def _first_guess(pairings: DataFrame, key: list[str], search: Search) -> DataFrame:
     """Each team's average goals for and against, as if all its opponents were average."""
-    sides = pairings.selectExpr(
-        *key, "weight", "stack(2, host, home_goals, away_goals, guest, away_goals, home_goals) AS (team, offence, defence)"
-    )
-    teams = sides.groupBy(*key, "team").agg(*(F.expr(f"sum({kind}) / sum(weight) AS {kind}") for kind in _STRENGTHS))
+    goals = "stack(2, host, home_goals, away_goals, guest, away_goals, home_goals) AS (team, offence, defence)"
+    sides = pairings.selectExpr(*key, "weight", goals)
+    teams = sides.groupBy(*key, "team").agg(*map(F.expr, _for_each("sum(@) / sum(weight) AS @")))
     overall = pairings.groupBy(*key).agg(
         F.expr("sum(home_goals + away_goals) / sum(2 * weight) AS average"),
         F.expr("coalesce(try_divide(2 * sum(home_goals - away_goals), sum(home_goals + away_goals)), 0) AS home"),
     )
-    floor = f"{max(search.min_goal_rate, 1e-9)!r}D"
-    strengths = (
-        column
-        for kind in _STRENGTHS
-        for column in (
-            f"ln(greatest({kind}, {floor})) - ln(greatest(average, {floor})) / 2 AS {kind}",
-            f"0D AS {kind}_direction",
-            f"{kind} = 0 AS {kind}_credited",
-        )
-    )
-    return teams.join(overall, key).selectExpr(
-        *key, "team", *strengths, "home", "0D AS home_direction", "0D AS rho", "0 AS iterations"
-    )
+    floor = sql_double(max(search.min_goal_rate, 1e-9))
+    state = [
+        *_for_each(f"ln(greatest(@, {floor})) - ln(greatest(average, {floor})) / 2 AS @, @ = 0 AS @_credited"),
+        *_for_each("0D AS @_direction, 0D AS @_move, double(NULL) AS @_last_slope", "home"),
+        "home, 0D AS rho, 0 AS iterations",
+    ]
+    return teams.join(overall, key).selectExpr(*key, "team", f"struct({', '.join(state)}) AS state")
 
 
 def _local_terms(search: Search) -> Column:
-    """The derivatives of one pairing, whose teams' rows are the structs `h` and `g`."""
-    credited = f"{{}}_goals + if({{}}.offence_credited OR {{}}.defence_credited, {search.min_goal_rate!r}D * weight, 0)"
+    """The derivatives of one pairing, whose teams' states are `h` and `g`."""
+
+    def goals(side: str, scorer: str, conceder: str) -> str:
+        credited = f"{scorer}.offence_credited OR {conceder}.defence_credited"
+        return f"{side}_goals + if({credited}, {sql_double(search.min_goal_rate)} * weight, 0)"
+
     low_scores = Sums._fields[3:] if search.low_scores else ["0D"] * 4
-    sums = Sums(*map(F.expr, ["weight", credited.format("home", "h", "g"), credited.format("away", "g", "h"), *low_scores]))
+    sums = Sums(*map(F.expr, ["weight", goals("home", "h", "g"), goals("away", "g", "h"), *low_scores]))
     point = F.col("home_rate"), F.col("away_rate"), F.col("h.rho")
     tau = [F.when(weight > 0, each).otherwise(1.0) for weight, each in zip(sums[3:], taus(*point), strict=True)]
     return F.struct(*(term.alias(name) for name, term in derivatives(sums, *point, tau)._asdict().items()))
 
 
 def _sides(pairings: DataFrame, state: DataFrame, key: list[str], local_terms: Column) -> DataFrame:
-    """Two rows per pairing with what it adds to the host's and to the guest's sums."""
-    teams = state.selectExpr(*key, "team", f"struct({', '.join(_STATE)}) AS state")
+    """Two rows per pairing, with what it adds to the host's and to the guest's sums."""
     rated = (
-        pairings.join(teams.toDF(*key, "host", "h"), [*key, "host"])
-        .join(teams.toDF(*key, "guest", "g"), [*key, "guest"])
+        pairings.join(state.toDF(*key, "host", "h"), [*key, "host"])
+        .join(state.toDF(*key, "guest", "g"), [*key, "guest"])
         .selectExpr(
             "*",
             "exp(h.offence + g.defence + h.home / 2) AS home_rate",
             "exp(g.offence + h.defence - h.home / 2) AS away_rate",
-            "h.offence_direction + g.defence_direction + h.home_direction / 2 AS home_move",
-            "g.offence_direction + h.defence_direction - h.home_direction / 2 AS away_move",
+            "h.offence_direction + g.defence_direction + h.home_direction / 2 AS home_shift",
+            "g.offence_direction + h.defence_direction - h.home_direction / 2 AS away_shift",
         )
     )
-    bent = rated.withColumn("d", local_terms).selectExpr(
-        "*",
-        "d.home_home * home_move + d.home_away * away_move AS home_bend",
-        "d.home_away * home_move + d.away_away * away_move AS away_bend",
-        "explode(array(true, false)) AS at_home",
-    )
-
-    def seen_from_team(name: str, home: str, away: str) -> list[str]:
-        return [f"if(at_home, {home}, {away}) AS offence_{name}", f"if(at_home, {away}, {home}) AS defence_{name}"]
-
-    return bent.selectExpr(
+    terms = rated.withColumn("d", local_terms).selectExpr(
         *key,
-        "at_home",
-        "if(at_home, host, guest) AS team",
-        "if(at_home, h, g) AS state",
-        *seen_from_team("slope", "d.home", "d.away"),
-        *seen_from_team("bend", "home_bend", "away_bend"),
-        *seen_from_team("scale", "weight * home_rate", "weight * away_rate"),
+        "host",
+        "guest",
+        "h",
+        "g",
+        "d.home AS home_slope",
+        "d.away AS away_slope",
+        "d.home_home * home_shift + d.home_away * away_shift AS home_bend",
+        "d.home_away * home_shift + d.away_away * away_shift AS away_bend",
+        "weight * home_rate AS home_scale",
+        "weight * away_rate AS away_scale",
         "d.rho AS rho_slope",
         "d.rho_rho AS rho_scale",
         "greatest(home_rate, away_rate) AS top_rate",
         "home_rate * away_rate AS top_product",
     )
+    home, away = (", ".join(f"{side}_{part}" for part in ("slope", "bend", "scale")) for side in ("home", "away"))
+    names = ", ".join(_for_each("@_slope, @_bend, @_scale"))
+    host_row, guest_row = f"true, host, h, {home}, {away}", f"false, guest, g, {away}, {home}"
+    return terms.selectExpr("*", f"stack(2, {host_row}, {guest_row}) AS (at_home, team, state, {names})")
 
 
 def _team_sums() -> list[Column]:
     sums = [
-        *(f"any_value(state.{name}) AS {name}" for name in _STATE),
-        *(f"sum({kind}_{part}) AS {kind}_{part}" for kind in _STRENGTHS for part in ("slope", "bend")),
-        *(f"sum({kind}_scale) + 1e-12 AS {kind}_scale" for kind in _STRENGTHS),
+        *(f"max(state.{name}) AS {name}" for name in (*_TEAM_STATE, *_SHARED_STATE)),
+        *_for_each("sum(@_slope) AS @_slope"),
+        *_for_each("sum(@_bend) AS @_bend"),
+        *_for_each("sum(@_scale) + 1e-12 AS @_scale"),
         *(f"sum(if(at_home, offence_{part}, 0)) AS hosting_{part}" for part in ("slope", "bend", "scale")),
         *(f"sum(rho_{part}) / 2 AS rho_{part}" for part in ("slope", "scale")),
         *(f"max({name}) AS {name}" for name in ("top_rate", "top_product")),
@@ -154,73 +164,58 @@ def _team_sums() -> list[Column]:
 
 
 def _problem_sums(search: Search) -> list[Column]:
-    def both(formula: str, joint: str = " + ") -> str:
-        return joint.join(formula.replace("@", kind) for kind in _STRENGTHS)
-
     sums = [
-        *(f"any_value({name}) AS {name}" for name in _SHARED_STATE),
-        *(f"avg({kind}) AS mean_{kind}" for kind in _STRENGTHS),
+        *(f"max({name}) AS {name}" for name in (*_SHARED_STATE, "top_rate", "top_product")),
         *(f"sum({name}) AS {name}" for name in ("hosting_slope", "hosting_scale", "rho_slope", "rho_scale")),
-        *(f"max({name}) AS {name}" for name in ("top_rate", "top_product")),
+        # Half of the home advantage is added for the host and half is taken from the guest.
         *(f"sum(hosting_{part} - offence_{part} / 2) AS home_{part}" for part in ("slope", "bend")),
         "sum(offence_scale) / 4 AS home_scale",
-        f"sum({both('@_slope * @_direction')}) AS ascent",
-        f"sum({both('@_bend * @_direction')}) AS curvature",
-        f"sum({both('@_slope * @_bend / @_scale')}) AS slope_bend",
-        f"sum({both('@_bend * @_bend / @_scale')}) AS bend_bend",
-        f"{both('max(abs(@_direction))')} AS reach",
-        f"greatest({both(f'max(abs(@_slope) / ({search.slack!r}D + @_scale))', ', ')}) AS team_gap",
-        f"bool_or({both('@_credited', ' OR ')}) AS credited",
+        *(f"sum({' + '.join(_for_each(product))}) AS team_{name}" for name, product in _PRODUCTS.items()),
+        *(f"{' + '.join(_for_each(f'max(abs(@_{part}))'))} AS longest_{part}" for part in ("direction", "move")),
+        *_for_each("avg(@) AS mean_@"),
+        *_for_each(f"max(abs(@_slope) / ({sql_double(search.slack)} + @_scale)) AS @_gap"),
+        "bool_or(offence_credited OR defence_credited) AS credited",
     ]
     return [F.expr(text) for text in sums]
 
 
 def _choose_steps(sums: DataFrame, search: Search) -> Snapshot:
-    """Per problem: whether it is `done`, how far to go, how much of the direction to keep, and the next rho."""
+    """Per problem: whether it is `done`, how far to go `ahead` and how far `again`, and the next rho."""
     steps = sums.selectExpr(
         "*",
-        "curvature + home_bend * home_direction AS total_curvature",
-        "reach + abs(home_direction) / 2 AS total_reach",
+        *(f"team_{name} + {product.replace('@', 'home')} AS {name}" for name, product in _PRODUCTS.items()),
+        # Least squares in two unknowns. The last move is left out if there was none or it adds nothing new.
+        "bend_bend * drop_drop - bend_drop * bend_drop AS determinant",
+        """if(determinant > 1e-10 * bend_bend * drop_drop,
+            (bend_bend * slope_drop - bend_drop * slope_bend) / determinant, 0) AS best_again""",
+        "if(bend_bend > 0, (slope_bend - best_again * bend_drop) / bend_bend, 0) AS best_ahead",
         # No log rate may change by more than 1 in one step.
-        """if(total_curvature > 0, greatest(-1 / total_reach, least(1 / total_reach,
-            (ascent + home_slope * home_direction) / total_curvature)), 0) AS length""",
-    ).selectExpr(
-        "*",
-        """if(total_curvature > 0, greatest(0, (length * (bend_bend + home_bend * home_bend / home_scale)
-            - slope_bend - home_slope * home_bend / home_scale) / total_curvature), 0) AS momentum""",
+        """abs(best_ahead) * (longest_direction + abs(home_direction))
+            + abs(best_again) * (longest_move + abs(home_move)) AS reach""",
+        "best_ahead / greatest(reach, 1) AS ahead",
+        "best_again / greatest(reach, 1) AS again",
+        # Rho stays where every tau is positive, however the rates grow in this step.
         "rho + rho_slope / (rho_scale + 1e-12) AS wanted_rho",
-        "exp(abs(length) * total_reach) AS growth",
-    )
-    # Rho stays where every tau is positive, however the rates grow in this step.
-    next_rho = f"""greatest(-{RHO_MARGIN} / (top_rate * growth),
-        least({RHO_MARGIN} / greatest(1, top_product * growth * growth), wanted_rho))"""
-    steps = steps.selectExpr(
-        "*",
-        f"{next_rho} AS next_rho",
-        f"greatest(team_gap, abs(hosting_slope) / ({search.slack!r}D + hosting_scale), abs(next_rho - rho)) AS gap",
-        f"gap <= {search.tolerance!r}D AS converged",
+        f"""greatest(-{RHO_MARGIN} / (top_rate * exp(least(reach, 1))),
+            least({RHO_MARGIN} / greatest(1, top_product * exp(2 * least(reach, 1))), wanted_rho)) AS next_rho""",
+        f"""greatest(offence_gap, defence_gap, abs(next_rho - rho),
+            abs(hosting_slope) / ({sql_double(search.slack)} + hosting_scale)) AS gap""",
+        f"gap <= {sql_double(search.tolerance)} AS converged",
         f"converged OR iterations >= {search.max_iterations} AS done",
     )
     return snapshot(steps, done=F.expr("count_if(done)"), searching=F.expr("count_if(NOT done)"))
 
 
 def _advance(teams: DataFrame, steps: DataFrame, key: list[str]) -> DataFrame:
-    """Take the step, and turn towards the slope that is expected at the new point."""
-    moved = (
-        column
-        for name in (*_STRENGTHS, "home")
-        for column in (
-            f"{name} + length * {name}_direction AS {name}",
-            f"({name}_slope - length * {name}_bend) / {name}_scale + momentum * {name}_direction AS {name}_direction",
-        )
-    )
-    return (
-        teams.drop(*_SHARED_STATE)
-        .join(steps, key)
-        .selectExpr(
-            *key, "team", *moved, "offence_credited", "defence_credited", "next_rho AS rho", "iterations + 1 AS iterations"
-        )
-    )
+    """Take the step, and propose to follow the slope that is expected at the new point."""
+    move = "ahead * @_direction + again * @_move"
+    state = [
+        *_for_each(f"@ + {move} AS @, {move} AS @_move, if(reach > 0, @_slope, NULL) AS @_last_slope", "home"),
+        *_for_each(f"(@_slope - ahead * @_bend - again * {_DROP}) / @_scale AS @_direction", "home"),
+        *_for_each("@_credited"),
+        "next_rho AS rho, iterations + 1 AS iterations",
+    ]
+    return teams.drop(*_SHARED_STATE).join(steps, key).selectExpr(*key, "team", f"struct({', '.join(state)}) AS state")
 
 
 def _solutions(teams: DataFrame, done: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -234,5 +229,9 @@ def _solutions(teams: DataFrame, done: DataFrame, key: list[str]) -> tuple[DataF
         "iterations",
         "gap",
     )
-    centred = (f"{kind} - mean_{kind} AS {kind}" for kind in _STRENGTHS)
-    return problems, teams.join(done, key).selectExpr(*key, "team", *centred)
+    return problems, teams.join(done, key).selectExpr(*key, "team", *_for_each("@ - mean_@ AS @"))
+
+
+def _for_each(template: str, *others: str) -> list[str]:
+    """The SQL for offence, for defence and for any other named parameter."""
+    return [template.replace("@", name) for name in (*_STRENGTHS, *others)]

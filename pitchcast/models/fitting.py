@@ -9,27 +9,25 @@ large for one task is fitted across the cluster instead.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pitchcast.functions.columns import sql_text
-from pitchcast.models.definitions import DixonColes, Forecaster
+from pitchcast.functions.columns import sql_double, sql_text
+from pitchcast.models.blocks import FIT_SCHEMA, NO_EVIDENCE, Recipe, fit_block
+from pitchcast.models.definitions import DixonColes, Trained
 from pitchcast.models.distributed import Search, solve_distributed
 from pitchcast.models.evidence import History, training_matches
 from pitchcast.models.likelihood import Sums
-from pitchcast.models.newton import Problem, Solution, solve
 from pitchcast.models.parameters import by_model, of_models, parameter_rows
-from pitchcast.operators.selection import match_results, match_sides
-from pitchcast.operators.windows import MIN_APPEARANCES, OTHER_TEAM, TrainingWindows, runs_with_history, team_label
+from pitchcast.operators.selection import match_results
+from pitchcast.operators.windows import OTHER_TEAM, TrainingWindows, runs_with_history, with_team_labels
 from pitchcast.runtime import materialize, snapshot, spread
 from pitchcast.sources.schemas import RUN_KEY
 
@@ -38,40 +36,26 @@ logger = logging.getLogger(__name__)
 # The largest window that is fitted inside one task; its arrays take a few hundred megabytes.
 MAX_TASK_MATCHES = 500_000
 
-# A block is sized to hold about this many window matches, summed over its days and models.
-_BLOCK_WORK = 4_000_000
+# Work is counted in window matches, summed over runs. A block is short enough that daily runs of every model
+# would come to at most the first amount, and a task is given about the second.
+_BLOCK_WORK = 1_000_000
+_TASK_WORK = 600_000
+_MAX_TASKS = 100_000
 _LONGEST_BLOCK = 128
+_BLOCK_KEY = ["league_id", "days", "block_days", "block"]
 _SLOT_DAYS = 16
-# Runs are solved together until they have this many pairings, which keeps the arrays in the processor's cache.
-_BATCH_PAIRINGS = 12_000
 
 REPORT = ["converged", "constrained", "iterations", "gap"]
-_NO_EVIDENCE = Solution(0.0, 0.0, 0.0, np.zeros((0, 2)), converged=False, constrained=True, iterations=0, gap=0.0)
-_FIT_TYPES = {
-    "league_id": pa.int64(),
-    "model": pa.string(),
-    "date": pa.date32(),
-    "base": pa.float64(),
-    "home": pa.float64(),
-    "rho": pa.float64(),
-    "converged": pa.bool_(),
-    "constrained": pa.bool_(),
-    "iterations": pa.int32(),
-    "gap": pa.float64(),
-    "matches": pa.int64(),
-    "team": pa.list_(pa.string()),
-    "offence": pa.list_(pa.float64()),
-    "defence": pa.list_(pa.float64()),
-}
 
 
 @dataclass(frozen=True)
 class RunPlan:
-    """The runs to compute (`league_id`, `model`, `date`, `matches`), their number and their largest window."""
+    """The runs to compute, each with its window's `matches`; their number; and their largest and summed windows."""
 
     rows: DataFrame
     count: int
     largest: int
+    work: int
 
 
 class Fits(NamedTuple):
@@ -81,29 +65,21 @@ class Fits(NamedTuple):
     parameters: DataFrame
 
 
-class _Recipe(NamedTuple):
-    """What a task needs to know of a model: its window, its decay and where its sums start in a match's row."""
-
-    days: int
-    epsilon: float
-    offset: int
-
-
 def plan_runs(
-    fixtures: DataFrame,
-    dates: DataFrame,
-    models: Mapping[str, DixonColes | Forecaster],
-    saved: DataFrame | None = None,
+    fixtures: DataFrame, dates: DataFrame, models: Mapping[str, Trained], saved: DataFrame | None = None
 ) -> RunPlan:
     """A run per model and league and date of `dates`, unless its window is empty or it is among `saved`."""
-    results, per_window = match_results(fixtures), []
+    per_window = []
     for days in sorted({model.time_window for model in models.values()}):
         names = ", ".join(sql_text(name) for name, model in models.items() if model.time_window == days)
-        per_window.append(runs_with_history(dates, results, days).selectExpr("*", f"explode(array({names})) AS model"))
-    runs = reduce(DataFrame.union, per_window).select(*RUN_KEY, "matches")
+        runs = runs_with_history(dates, match_results(fixtures), days)
+        per_window.append(runs.selectExpr("league_id", f"explode(array({names})) AS model", "date", "matches"))
+    runs = reduce(DataFrame.union, per_window)
     if saved is not None:
         runs = runs.join(saved, RUN_KEY, "left_anti")
-    planned = snapshot(runs, count=F.count("*"), largest=F.expr("coalesce(max(matches), 0)"))
+    planned = snapshot(
+        runs, count=F.count("*"), largest=F.expr("coalesce(max(matches), 0)"), work=F.expr("coalesce(sum(matches), 0)")
+    )
     return RunPlan(planned.rows, **planned.metrics)
 
 
@@ -117,140 +93,96 @@ def fit_strengths(
     when a team never scored or the best rho would make a probability negative; it then gets finite stand-ins.
     """
     sources = list(dict.fromkeys((model.evidence, model.min_probability) for model in models.values()))
+    first_sums = {source: place * len(Sums._fields) for place, source in enumerate(sources)}
     recipes = {
-        name: _Recipe(
-            model.time_window, model.epsilon, len(Sums._fields) * sources.index((model.evidence, model.min_probability))
-        )
+        name: Recipe(model.time_window, model.epsilon, first_sums[model.evidence, model.min_probability])
         for name, model in models.items()
     }
-    matches = training_matches(history, sources)
-    runs = of_models(plan.rows, models)
+    matches, runs = training_matches(history, sources), of_models(plan.rows, models)
+    tasks = min(plan.work // _TASK_WORK, _MAX_TASKS)
     if plan.largest <= max_task_matches:
-        return _fit_in_tasks(matches, runs, recipes)
+        return _fit_in_tasks(matches, runs, recipes, tasks)
     matches = materialize(matches)
-    small = _fit_in_tasks(matches, runs.where(f"matches <= {max_task_matches}"), recipes)
+    small = _fit_in_tasks(matches, runs.where(f"matches <= {max_task_matches}"), recipes, tasks)
     large = _fit_across_cluster(matches, runs.where(f"matches > {max_task_matches}"), recipes)
     return Fits(small.runs.unionByName(large.runs), small.parameters.unionByName(large.parameters))
 
 
-def _fit_in_tasks(matches: DataFrame, runs: DataFrame, recipes: dict[str, _Recipe]) -> Fits:
-    # A block is no longer than a window, so it holds at most the windows of its first and last run.
-    days = f"{by_model({name: recipe.days for name, recipe in recipes.items()})} AS days"
+def _fit_in_tasks(matches: DataFrame, runs: DataFrame, recipes: Mapping[str, Recipe], tasks: int) -> Fits:
+    def fit(matches: pa.Table, runs: pa.Table) -> pa.Table:
+        return fit_block(matches, runs, recipes)
+
+    runs = _with_blocks(runs, recipes)
+    block_matches, block_runs = (
+        spread(rows.toDF(*rows.columns), *_BLOCK_KEY, at_least=tasks).groupBy(*_BLOCK_KEY)
+        for rows in (_matches_per_block(matches, runs), runs)
+    )
+    fitted = block_matches.cogroup(block_runs).applyInArrow(fit, from_arrow_schema(FIT_SCHEMA))
+    fits = _saved_and_reported(fitted)
+    return _as_tables(fits, fits.selectExpr(*RUN_KEY, "inline(arrays_zip(team, offence, defence))"))
+
+
+def _with_blocks(runs: DataFrame, recipes: Mapping[str, Recipe]) -> DataFrame:
+    """Block lengths are powers of two, so that runs of similar size agree on them without seeing each other.
+
+    A block is no longer than a window, so it holds at most the windows of its first and its last run.
+    """
     affordable = f"least(days, {_LONGEST_BLOCK}, {_BLOCK_WORK // len(recipes)} / matches)"
-    block = ["league_id", "days", "length", "block"]
-    runs = runs.selectExpr(
-        "league_id",
-        "model",
+    return runs.selectExpr(
+        "*",
         "unix_date(date) AS day",
-        days,
-        f"int(pow(2, greatest(floor(log2({affordable})), 0))) AS length",
-        "floor(day / length) AS block",
+        f"{by_model({name: recipe.days for name, recipe in recipes.items()})} AS days",
+        f"int(pow(2, greatest(floor(log2({affordable})), 0))) AS block_days",
+        "floor(day / block_days) AS block",
     )
-    # Blocks find their matches through short slots of time, which also splits a large league's share of the join.
-    reaches = runs.groupBy(*block).agg(F.expr("min(day) - days AS first_day"), F.expr("max(day) - 1 AS last_day"))
+
+
+def _matches_per_block(matches: DataFrame, runs: DataFrame) -> DataFrame:
+    """Blocks find their matches through short slots of time, which also splits a large league's share of the join."""
+    reaches = runs.groupBy(*_BLOCK_KEY).agg(F.expr("min(day) - days AS first_day"), F.expr("max(day) - 1 AS last_day"))
     slots = f"explode(sequence(floor(first_day / {_SLOT_DAYS}), floor(last_day / {_SLOT_DAYS}))) AS slot"
-    members = (
+    return (
         matches.selectExpr("* EXCEPT (date)", "unix_date(date) AS day", f"floor(day / {_SLOT_DAYS}) AS slot")
         .join(reaches.selectExpr("*", slots), ["league_id", "slot"])
         .where("day BETWEEN first_day AND last_day")
         .drop("slot", "first_day", "last_day")
     )
 
-    def fit_block(members: pa.Table, runs: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(_fit_block(members, runs, recipes)), pa.schema(_FIT_TYPES))
 
-    blocks = spread(members, *block).groupBy(*block).cogroup(spread(runs.toDF(*runs.columns), *block).groupBy(*block))
-    fitted = blocks.applyInArrow(fit_block, from_arrow_schema(pa.schema(_FIT_TYPES)))
-    saved = snapshot(fitted, fits=F.count("*"), unsettled=F.expr("count_if(NOT converged)"))
-    if saved.metrics["unsettled"]:
-        logger.warning("%(unsettled)d of %(fits)d fits did not converge", saved.metrics)
-    fits = saved.rows
-    strengths = fits.selectExpr(*RUN_KEY, "inline(arrays_zip(team, offence, defence))")
-    return Fits(fits.select(*RUN_KEY, "matches", *REPORT), parameter_rows(fits, strengths, RUN_KEY))
-
-
-def _fit_block(members: pa.Table, runs: pa.Table, recipes: dict[str, _Recipe]) -> Iterator[dict]:
-    def fitted(run: dict, solution: Solution) -> dict:
-        unused = [] if OTHER_TEAM in run["team"] else [OTHER_TEAM]
-        offence, defence = np.vstack([solution.strengths, np.zeros((len(unused), 2))]).T.copy()
-        return solution._asdict() | run | {"team": run["team"] + unused, "offence": offence, "defence": defence}
-
-    def solved(batch: list[tuple[dict, Problem]]) -> Iterator[dict]:
-        if batch:
-            described, problems = zip(*batch, strict=True)
-            yield from map(fitted, described, solve(list(problems)))
-
-    batch, pairings = [], 0
-    for run, problem in _problems(members, runs, recipes):
-        if not problem.teams:
-            yield fitted(run, _NO_EVIDENCE)
-            continue
-        batch.append((run, problem))
-        if (pairings := pairings + len(problem.host)) >= _BATCH_PAIRINGS:
-            yield from solved(batch)
-            batch, pairings = [], 0
-    yield from solved(batch)
-
-
-def _problems(members: pa.Table, runs: pa.Table, recipes: dict[str, _Recipe]) -> Iterator[tuple[dict, Problem]]:
-    """Cut each run's window from the block, lump its rare teams, and sum its weighted matches per pairing."""
-    members = members.sort_by([("day", "ascending"), ("match_id", "ascending")])
-    played_on = members["day"].to_numpy()
-    ids, sides = np.unique([members[f"{side}_team_id"].to_numpy() for side in ("home", "away")], return_inverse=True)
-    names = np.array([*map(str, ids), OTHER_TEAM], dtype=object)
-    all_sums = members["sums"].combine_chunks().flatten().to_numpy().reshape(len(members), -1).T
-
-    def window_of(run: dict) -> tuple[int, int]:
-        return run["day"], recipes[run["model"]].offset
-
-    for (day, offset), alike in groupby(sorted(runs.to_pylist(), key=window_of), window_of):
-        start, stop = np.searchsorted(played_on, [day - runs["days"][0].as_py(), day])
-        appearances = np.bincount(sides[:, start:stop].ravel(), minlength=len(ids))
-        labels = np.where(appearances >= MIN_APPEARANCES, np.arange(len(ids)), len(ids))
-        rows = start + np.flatnonzero(all_sums[offset, start:stop] > 0)
-        used, (host, guest) = np.unique(labels[sides[:, rows]], return_inverse=True)
-        order = np.argsort(pairing := host * len(used) + guest, kind="stable")
-        firsts = np.flatnonzero(np.diff(pairing[order], prepend=-1))
-        rows, host, guest, teams = rows[order], host[order][firsts], guest[order][firsts], names[used].tolist()
-        sums, days_ago = all_sums[offset : offset + len(Sums._fields), rows], day - played_on[rows]
-        for run in alike:
-            weighted = np.add.reduceat(sums * np.exp(recipes[run["model"]].epsilon * days_ago), firsts, axis=1)
-            yield run | {"date": day, "matches": stop - start, "team": teams}, Problem(len(used), host, guest, weighted)
-
-
-def _fit_across_cluster(matches: DataFrame, runs: DataFrame, recipes: dict[str, _Recipe]) -> Fits:
+def _fit_across_cluster(matches: DataFrame, runs: DataFrame, recipes: Mapping[str, Recipe]) -> Fits:
     per_window = []
     for days in sorted({recipe.days for recipe in recipes.values()}):
         alike = {name: recipe for name, recipe in recipes.items() if recipe.days == days}
         per_window.append(_pairings(matches, of_models(runs, alike), alike, days))
     solved, strengths = solve_distributed(reduce(DataFrame.union, per_window), RUN_KEY, Search())
 
-    defaults = {name: getattr(_NO_EVIDENCE, name) for name in ("base", "home", "rho", *REPORT)}
-    fits = runs.join(solved, RUN_KEY, "left").fillna(defaults)
+    defaults = {name: getattr(NO_EVIDENCE, name) for name in ("base", "home", "rho", *REPORT)}
+    fits = _saved_and_reported(runs.join(solved, RUN_KEY, "left").fillna(defaults))
     unused = runs.join(strengths.where(f"team = '{OTHER_TEAM}'"), RUN_KEY, "left_anti")
-    strengths = strengths.union(unused.selectExpr(*RUN_KEY, f"'{OTHER_TEAM}'", "0D", "0D"))
-    return Fits(fits.select(*RUN_KEY, "matches", *REPORT), parameter_rows(fits, strengths, RUN_KEY))
+    return _as_tables(fits, strengths.union(unused.selectExpr(*RUN_KEY, f"'{OTHER_TEAM}'", "0D", "0D")))
 
 
-def _pairings(matches: DataFrame, runs: DataFrame, recipes: dict[str, _Recipe], days: int) -> DataFrame:
-    """The same sums per pairing as `_problems` gives, by joins."""
+def _pairings(matches: DataFrame, runs: DataFrame, recipes: Mapping[str, Recipe], days: int) -> DataFrame:
+    """Each run's time-weighted sums per host and guest."""
     day = ["league_id", "date"]
-    dates = runs.groupBy(*day, "matches").agg(F.collect_list("model").alias("models"))
+    dates = materialize(runs.groupBy(*day, "matches").agg(F.expr("collect_list(model) AS models")))
     labelled = with_team_labels(TrainingWindows(dates, matches, days).matches(), day)
-    weighted = labelled.join(dates, day).selectExpr("* EXCEPT (models)", "explode(models) AS model")
-    decay = f"exp(days_ago * {by_model({name: f'{recipe.epsilon!r}D' for name, recipe in recipes.items()})})"
-    offset = by_model({name: recipe.offset for name, recipe in recipes.items()})
+    epsilon = by_model({name: sql_double(recipe.epsilon) for name, recipe in recipes.items()})
+    first_sum = by_model({name: recipe.first_sum for name, recipe in recipes.items()})
     return (
-        weighted.selectExpr("*", f"{decay} AS decay", f"{offset} AS first_sum")
+        labelled.join(dates.selectExpr(*day, "explode(models) AS model"), day)
+        .selectExpr("*", f"exp(days_ago * {epsilon}) AS decay", f"{first_sum} AS first_sum")
         .groupBy(*RUN_KEY, "host", "guest")
         .agg(*(F.expr(f"sum(decay * sums[first_sum + {i}]) AS {name}") for i, name in enumerate(Sums._fields)))
     )
 
 
-def with_team_labels(window_matches: DataFrame, key: list[str]) -> DataFrame:
-    """Add `host` and `guest`: each team's id, or 'Other team' if it is rare among the matches of its `key`."""
-    appearances = match_sides(window_matches).groupBy(*key, "team_id").count()
-    labels = materialize(appearances.select(*key, "team_id", team_label(appearances="count").alias("label")))
-    for side, name in (("home_team_id", "host"), ("away_team_id", "guest")):
-        window_matches = window_matches.join(labels.toDF(*key, side, name), [*key, side])
-    return window_matches
+def _saved_and_reported(fits: DataFrame) -> DataFrame:
+    saved = snapshot(fits, fits=F.count("*"), unsettled=F.expr("count_if(NOT converged)"))
+    if saved.metrics["unsettled"]:
+        logger.warning("%(unsettled)d of %(fits)d fits did not converge", saved.metrics)
+    return saved.rows
+
+
+def _as_tables(fits: DataFrame, strengths: DataFrame) -> Fits:
+    return Fits(fits.selectExpr(*RUN_KEY, "matches", *REPORT), parameter_rows(fits, strengths, RUN_KEY))

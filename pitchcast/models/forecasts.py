@@ -75,7 +75,7 @@ def with_rare_teams_lumped(fixtures: DataFrame, finished: DataFrame, days: int)
 
 
 def poisson_forecasts(rates: DataFrame) -> DataFrame:
-    """Complete rows with `home_rate`, `away_rate` and perhaps `rho` to forecasts. Without rho, goals are independent."""
+    """Complete rows with `home_rate` and `away_rate` to forecasts. Without a `rho`, goals are independent."""
     if "rho" not in rates.columns:
         rates = rates.withColumn("rho", F.lit(0.0))
     chances = rates.withColumn("chances", poisson_outcomes("home_rate", "away_rate", "rho"))

@@ -17,7 +17,7 @@ TOLERANCE = 1e-8
 MAX_ITERATIONS = 100
 _MAX_INNER_ITERATIONS = 500
 _MAX_HALVINGS = 30
-_LONGEST_STEP = 1.0
+_LONGEST_STEP = 0.9
 # With too few low scores to hold it, rho grows for ever. It is given up once it drives a tau below this.
 _RUNAWAY_TAU = -10.0
 
@@ -156,7 +156,7 @@ def _maximise(batch: _Batch, values: np.ndarray, done: int = 0) -> tuple[np.ndar
         local = derivatives(batch.sums, *point)
         slope = batch.to_parameters(local.home, local.away, local.rho)
         weight = batch.sums.weight
-        scale = batch.to_parameters(weight * point[0], weight * point[1], local.rho_rho, power=2)
+        scale = batch.to_parameters(weight * point[0], weight * point[1], weight, power=2)
         gaps = batch.largest(slope / (1 + scale))
         active &= (gaps >= TOLERANCE) & (iterations < MAX_ITERATIONS)
         if (far := active & (np.abs(values[batch.starts + 1]) > 1)).any():
@@ -187,6 +187,7 @@ def _newton_step(
     """Preconditioned conjugate gradients, solved more exactly as the maximum comes closer."""
     target = np.maximum(gaps * np.minimum(gaps, 0.1), TOLERANCE / 4)
     inverse, relative = 1 / (scale + 1e-12), 1 / (1 + scale)
+    inverse[batch.starts + 1] = 1 / (np.add.reduceat(local.rho_rho, batch.first_pairings) + 1e-12)
     step, residual, direction = np.zeros_like(slope), slope.copy(), slope * inverse
     progress = batch.dot(residual, direction)
     solving = progress > 0

@@ -12,15 +12,18 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchcast.functions.columns import sql_text
+from pitchcast.functions.columns import sql_double, sql_text
 from pitchcast.functions.documents import json_value, parsed, typed
 from pitchcast.models.definitions import Derived, Ensemble
 from pitchcast.operators.windows import OTHER_TEAM
+from pitchcast.runtime import materialize
 from pitchcast.sources.schemas import PARAMETER_PAIRS, RUN_KEY, RUN_PARAMETERS
 
 SHARED_KINDS = ("base", "home", "rho")
 TEAM_KINDS = ("offence", "defence")
 
+_TEAM_KEY = rf'^\[\s*"(Offence|Defence)"\s*,\s*"?0*(-?\d+|{OTHER_TEAM})"?\s*\]$'
+
 
 def of_models(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """The rows of the named models."""
@@ -98,13 +101,13 @@ def derive_parameters(parameters: DataFrame, models: Mapping[str, Derived], runs
     def present_and_value(model: Derived) -> str:
         places = [parents.index(parent) for parent in model.parents]
         if isinstance(model, Ensemble):
-            value = blend([(f"value_{place}", f"{float(w)!r}D") for place, (_, w) in zip(places, model.members, strict=True)])
+            value = blend([(f"value_{parents.index(name)}", sql_double(weight)) for name, weight in model.members])
             return f"{' AND '.join(f'has_{place}' for place in places)}, {value}"
         primary, donor = places
         return ", ".join(f"if(kind = 'rho', {column}_{donor}, {column}_{primary})" for column in ("has", "value"))
 
     alternatives = ", ".join(f"{sql_text(name)}, {present_and_value(model)}" for name, model in models.items())
-    derived = side_by_side(parameters, parents).selectExpr(
+    derived = materialize(side_by_side(parameters, parents)).selectExpr(
         "league_id", "date", "kind", "team", f"stack({len(models)}, {alternatives}) AS (model, present, value)"
     )
     return derived.where("present").join(runs, RUN_KEY, "left_semi").drop("present")
@@ -121,22 +124,15 @@ def blend(members: Sequence[tuple[str, str]]) -> str:
 
 def _decoded(runs: DataFrame, pairs: str) -> DataFrame:
     """Keys of other shapes are ignored, and of a repeated key the last pair counts."""
-    listed = runs.selectExpr(*RUN_KEY, f"posexplode({pairs}) AS (position, pair)").selectExpr(
+    keyed = runs.selectExpr(*RUN_KEY, f"posexplode({pairs}) AS (position, pair)").selectExpr(
         *RUN_KEY,
         "position",
-        "get(pair, 0) AS key",
         f"{typed('get(pair, 1)', 'double')} AS value",
-        "if(startswith(key, '['), from_json(key, 'array<string>'), NULL) AS parts",
-    )
-    team = f"if(parts[1] = '{OTHER_TEAM}', parts[1], string(try_cast(parts[1] AS bigint)))"
-    is_team_key = f"size(parts) = 2 AND parts[0] IN {tuple(kind.capitalize() for kind in TEAM_KINDS)}"
-    keyed = listed.selectExpr(
-        *RUN_KEY,
-        "position",
-        "value",
         f"""inline(CASE
-            WHEN key IN {SHARED_KINDS} THEN array(struct(key AS kind, '' AS team))
-            WHEN {is_team_key} AND {team} IS NOT NULL THEN array(struct(lower(parts[0]) AS kind, {team} AS team))
+            WHEN get(pair, 0) IN {SHARED_KINDS} THEN array(struct(pair[0] AS kind, '' AS team))
+            WHEN get(pair, 0) RLIKE r'{_TEAM_KEY}' THEN array(struct(
+                lower(regexp_extract(pair[0], r'{_TEAM_KEY}', 1)) AS kind,
+                regexp_extract(pair[0], r'{_TEAM_KEY}', 2) AS team))
         END)""",
     )
     return keyed.groupBy(*RUN_KEY, "kind", "team").agg(F.expr("max_by(value, position) AS value"))

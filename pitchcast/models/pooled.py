@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from pitchcast.functions.scorelines import decay_weight
 from pitchcast.models.distributed import Search, solve_distributed
-from pitchcast.models.fitting import REPORT, with_team_labels
+from pitchcast.models.fitting import REPORT
 from pitchcast.models.forecasts import RATES
 from pitchcast.models.parameters import parameter_rows
 from pitchcast.operators.selection import match_results
+from pitchcast.operators.windows import with_team_labels
 from pitchcast.runtime import materialize
 
 # Plain Poisson goals, fitted until every team's expected and real weighted goals, for and against, agree to
-# within 0.009 plus 0.09%.
-POOLED_SEARCH = Search(tolerance=0.0009, slack=10, low_scores=False, min_goal_rate=0.0)
+# within 0.0099 plus 0.099%.
+POOLED_SEARCH = Search(tolerance=0.00099, slack=10, low_scores=False, min_goal_rate=0.0)
 
 
 class PooledFit(NamedTuple):

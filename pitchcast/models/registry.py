@@ -27,10 +27,7 @@ BENCHMARK_MODEL = "benchmark"
 
 GOALS_MODELS = {f"dixon-coles{e:.6f}": DixonColes(Evidence.GOALS, BACKTEST_WINDOW, e) for e in DECAYS}
 XG_MODELS = {f"dixon-coles-xg{e:.6f}": DixonColes(Evidence.SHOTS, BACKTEST_WINDOW, e) for e in DECAYS}
-ENSEMBLES = {
-    f"ensemble-{share:.5f}": Ensemble(((GOALS_MODEL, 1 - share), (XG_MODEL, share)), BACKTEST_WINDOW)
-    for share in GRID
-}
+ENSEMBLES = {f"ensemble-{share:.5f}": Ensemble(((GOALS_MODEL, 1 - share), (XG_MODEL, share))) for share in GRID}
 
 REGISTRY: Mapping[str, Model] = {
     BENCHMARK_MODEL: Benchmark(BACKTEST_WINDOW),

@@ -28,8 +28,8 @@ _MIN_CHANCE = 1e-6
 def labelled_shots(shots: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Each attempt from a place on the pitch once, with `is_goal` and its `kickoff`. The provider's xG is dropped."""
     usable = shots.where("x BETWEEN 0 AND 1 AND y BETWEEN 0 AND 1 AND result != 'OwnGoal'")
-    distinct = usable.selectExpr("id AS shot_id", "match_id", "result = 'Goal' AS is_goal", "x", "y", *LABELS).distinct()
-    return distinct.join(fixtures.selectExpr("id AS match_id", "kickoff"), "match_id")
+    labelled = usable.selectExpr("id AS shot_id", "match_id", "result = 'Goal' AS is_goal", "x", "y", *LABELS)
+    return labelled.distinct().join(fixtures.selectExpr("id AS match_id", "kickoff"), "match_id")
 
 
 def with_features(shots: DataFrame) -> DataFrame:

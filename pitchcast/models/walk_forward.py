@@ -10,18 +10,18 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pitchcast.functions.columns import sql_text
-from pitchcast.models.definitions import Derived, DixonColes, Forecaster, Model
+from pitchcast.models.definitions import Derived, DixonColes, Model, Trained
 from pitchcast.models.evidence import History
 from pitchcast.models.fitting import RunPlan, fit_strengths
 from pitchcast.models.forecasts import FIXTURE, fixture_rates, poisson_forecasts, with_rare_teams_lumped
 from pitchcast.models.parameters import by_model, derive_parameters, of_models
+from pitchcast.operators.reshape import conform
 from pitchcast.operators.selection import match_results
 from pitchcast.operators.windows import TrainingWindows
-from pitchcast.runtime import materialize
 from pitchcast.sources.schemas import RUN_KEY, TABLES
 from pitchcast.sources.warehouse import empty_table
 
@@ -36,7 +36,7 @@ class Runs:
 
 
 def train_and_forecast(
-    history: History, plan: RunPlan, models: Mapping[str, DixonColes | Forecaster], fixtures: DataFrame
+    history: History, plan: RunPlan, models: Mapping[str, Trained], fixtures: DataFrame
 ) -> Runs:
     """Train the planned runs and forecast the `fixtures` of each run's league and `date`."""
     fixtures = fixtures.selectExpr(*FIXTURE)
@@ -64,14 +64,14 @@ def derive_and_forecast(
 ) -> Runs:
     """Work out `runs` of derived models from their `parents`' parameters, without fitting anything.
 
-    Each run forecasts the matches of `finished` on its league and date, if that is given. Whether a team is too
-    rare to be rated is decided by the derived model's own window.
+    Each run forecasts the matches of `finished` on its league and date, if that is given.
     """
-    parameters = materialize(derive_parameters(parents, models, runs))
+    parameters = derive_parameters(parents, models, runs)
     rates = []
-    for days in sorted({model.time_window for model in models.values()} if finished is not None else ()):
+    for days in dict.fromkeys(model.time_window for model in models.values() if finished is not None):
+        fixtures = finished.selectExpr(*FIXTURE)
         own = of_models(parameters, [name for name, model in models.items() if model.time_window == days])
-        rates.append(fixture_rates(own, with_rare_teams_lumped(finished.selectExpr(*FIXTURE), finished, days)))
+        rates.append(fixture_rates(own, with_rare_teams_lumped(fixtures, finished, days) if days else fixtures))
     forecasts = [poisson_forecasts(reduce(DataFrame.union, rates))] if rates else []
     return _assembled(models, [runs.select(*RUN_KEY)], [parameters], forecasts)
 
@@ -79,17 +79,12 @@ def derive_and_forecast(
 def _assembled(
     models: Mapping[str, Model], runs: list[DataFrame], parameters: list[DataFrame], forecasts: list[DataFrame]
 ) -> Runs:
-    def stacked(parts: list[DataFrame], table: str) -> DataFrame:
-        fields = StructType.fromDDL(TABLES[table])
-
-        def conformed(part: DataFrame) -> DataFrame:
-            present = part.columns
-            return part.selectExpr(
-                *(f"CAST({f.name if f.name in present else 'NULL'} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
-            )
-
-        return reduce(DataFrame.union, map(conformed, parts)) if parts else empty_table(runs[0].sparkSession, fields)
-
     settings = by_model({name: sql_text(json.dumps(model.describe())) for name, model in models.items()})
     described = [part.selectExpr("*", f"{settings} AS settings") for part in runs]
-    return Runs(stacked(described, "model_run"), stacked(parameters, "model_parameter"), stacked(forecasts, "model_forecast"))
+    tables = {"model_run": described, "model_parameter": parameters, "model_forecast": forecasts}
+    return Runs(*(_stacked(runs[0].sparkSession, table, parts) for table, parts in tables.items()))
+
+
+def _stacked(spark: SparkSession, table: str, parts: list[DataFrame]) -> DataFrame:
+    nothing = empty_table(spark, StructType.fromDDL(TABLES[table]))
+    return reduce(DataFrame.union, (conform(part, dict(nothing.dtypes)) for part in parts)) if parts else nothing

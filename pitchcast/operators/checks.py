@@ -7,7 +7,7 @@ written without a session. Every check takes `where` to apply it to some rows on
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pitchcast.functions.columns import sql_text
 from pitchcast.functions.dates import Moment
 from pitchcast.operators import validation
+from pitchcast.operators.validation import Value, is_one_of
 
 Tables = Mapping[str, DataFrame]
-Value = str | int | float
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class Check:
     weighted: bool = False
 
     def named(self, name: str) -> Check:
-        return Check(**vars(self) | {"name": name})
+        return replace(self, name=name)
 
 
 def not_null(table: str, column: str, where: str = "true") -> Check:
@@ -122,7 +122,9 @@ def not_constant(table: str, column: str, where: str = "true") -> Check:
     return _health_check(table, column, "not_constant", "is_constant", where)
 
 
-def recency(table: str, column: str, part: str, interval: int, as_of: Moment | None = None, where: str = "true") -> Check:
+def recency(
+    table: str, column: str, part: str, interval: int, as_of: Moment | None = None, where: str = "true"
+) -> Check:
     """Fails once if no row is from the last `interval` parts before `as_of`, or before now."""
 
     def offenders(rows: DataFrame, _: Tables) -> DataFrame:
@@ -185,10 +187,6 @@ def cardinality_equality(table: str, column: str, other: str, field: str, where:
     return Check(table, column, "cardinality_equality", where, offenders=offenders, weighted=True)
 
 
-def is_one_of(column: str, values: Sequence[Value]) -> str:
-    return f"({column} IN ({', '.join(sql_text(v) if isinstance(v, str) else repr(v) for v in values)}))"
-
-
 def failing_rows(checks: Sequence[Check], tables: Tables) -> DataFrame:
     """What fails: `check`, its position in the list; how many `failures` it stands for; the `offender` as JSON."""
     found = []
@@ -239,7 +237,7 @@ def _health_check(table: str, column: str, name: str, flaw: str, where: str) ->
 def _comparison(table: str, other: str, columns: Sequence[str] | None, name: str, failures: str, where: str) -> Check:
     def offenders(rows: DataFrame, tables: Tables) -> DataFrame:
         counts = validation.tally(rows, tables[other], rows.columns if columns is None else columns)
-        summary = counts.selectExpr("sum(left_rows) AS rows", "sum(right_rows) AS other_rows", f"{failures} AS failures")
-        return summary.where("failures > 0")
+        sizes = "sum(left_rows) AS rows", "sum(right_rows) AS other_rows"
+        return counts.selectExpr(*sizes, f"{failures} AS failures").where("failures > 0")
 
     return Check(table, ", ".join(columns or ["*"]), name, where, offenders=offenders, weighted=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchcast.operators.selection import match_sides
 from pitchcast.operators.skew import salted_join
-from pitchcast.runtime import materialize, snapshot
+from pitchcast.runtime import Snapshot, materialize, snapshot
 
 
 def component_labels(links: DataFrame) -> DataFrame:
@@ -17,20 +17,12 @@ def component_labels(links: DataFrame) -> DataFrame:
     inside a merged node vanish. Fresh hashes shrink any graph by a constant share, so even a long chain needs
     only a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis").
     """
-    merges = []
-    links = _distinct_links(links)
-    while True:
-        both_ways = links.rows.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        hashed = f"xxhash64({{}}, {len(merges)})".format
-        nearest = both_ways.groupBy("node").agg(F.expr(f"min_by(neighbour, {hashed('neighbour')}) AS neighbour"))
-        label = f"if({hashed('neighbour')} < {hashed('node')}, neighbour, node) AS label"
-        merges.append(materialize(nearest.selectExpr("node", label)))
-        contracted = links.rows
-        for end in ("a", "b"):
-            contracted = contracted.join(merges[-1].selectExpr(f"node AS {end}", f"label AS new_{end}"), end)
-        links = _distinct_links(contracted.selectExpr("new_a AS a", "new_b AS b"))
-        if not links.metrics["links"]:
-            break
+    merges, remaining = [], _distinct_links(links)
+    while remaining.metrics["links"] or not merges:
+        merge = materialize(_merge_neighbours(remaining.rows, seed=len(merges)))
+        contracted = remaining.rows.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
+        remaining = _distinct_links(contracted.selectExpr("new_a AS a", "new_b AS b"))
+        merges.append(merge)
 
     labels = merges.pop()
     for earlier in reversed(merges):
@@ -57,6 +49,12 @@ def schedule_components(matches: DataFrame) -> DataFrame:
     return salted_join(teams, components, ["label"], ["team_id"]).drop("label")
 
 
-def _distinct_links(links: DataFrame):
+def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    best = both_ways.groupBy("node").agg(F.expr(f"min_by(neighbour, xxhash64(neighbour, {seed})) AS best"))
+    return best.selectExpr("node", f"if(xxhash64(best, {seed}) < xxhash64(node, {seed}), best, node) AS label")
+
+
+def _distinct_links(links: DataFrame) -> Snapshot:
     ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return snapshot(ordered.distinct(), links=F.count("*"))

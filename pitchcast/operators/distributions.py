@@ -1,20 +1,19 @@
 """Exact distributions of the number of successes in groups of independent trials (Poisson-binomial).
 
-Spark groups the trials and NumPy folds many groups at once. Every step only multiplies and adds
-probabilities, so the far tails keep their relative precision. A group too large for one row is cut into
-pieces, which are folded on their own and then convolved in a tree of shuffles.
+Groups are counted first. An ordinary one is gathered in a row and folded there. One that is too large for that is
+cut into pieces, which are folded on their own and then added up in a tree of shuffles.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchcast.functions.pmf import fold_trials, sum_of_pieces, with_tails
 from pitchcast.runtime import materialize, spread
 
 # Groups up to this size are folded whole.
@@ -23,31 +22,29 @@ _TRIALS_PER_PIECE = 256
 _PIECES_PER_MERGE = 64
 _COUNTS_PER_TASK = 1 << 16
 
-# Element i of `pmf` is the chance of `first + i` successes. Outside it the chance is 0 in double precision.
-_DISTRIBUTION = "struct<first: bigint, pmf: array<double>>"
-
 
 def success_distributions(
     trials: DataFrame,
-    keys: Sequence[str],
+    keys: list[str],
     chances: Sequence[str],
     totals: Sequence[str] = (),
     up_to: int | None = None,
-    max_trials_per_row: int = MAX_TRIALS_PER_ROW,
+    onto: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group: its non-null `keys`, its number of `trials`, and a distribution per chance column.
 
     Each column of `chances` is a series of its own, such as one side's shots, and is replaced by a struct of
     `first` and `pmf`. Its values must lie from 0 to 1; rows where it is null are not part of that series.
-    `totals` are further SQL aggregates to compute in the same pass. With `up_to`, only the counts below it
-    are worked out, nothing is rescaled, and `first` is always 0.
+    `totals` are further SQL aggregates to compute in the same pass. With `up_to`, only the counts below it are
+    worked out, nothing is rescaled, and `first` is always 0. With `onto`, the result has that table's rows and
+    columns instead of every group's; a row without trials surely has no success, and null totals.
     """
-    largest = _largest_group(trials, keys)
-    return _distributions(trials, keys, chances, totals, up_to, max_trials_per_row, largest)
+    grouping = _Grouping(trials, keys, chances, totals, up_to)
+    return grouping.distributions(grouping.largest_group(), MAX_TRIALS_PER_ROW, onto)
 
 
 def success_probabilities(
-    trials: DataFrame, keys: Sequence[str], chance: str, max_trials_per_row: int = MAX_TRIALS_PER_ROW
+    trials: DataFrame, keys: list[str], chance: str, max_trials_per_row: int = MAX_TRIALS_PER_ROW
 ) -> DataFrame:
     """One row per group and number of `successes` from 0 to its size, with `pmf`, `cdf` and `p_value`.
 
@@ -55,9 +52,10 @@ def success_probabilities(
     no rows.
     """
     checked = trials.selectExpr(*keys, f"if({chance} BETWEEN 0 AND 1, {chance}, NULL) AS chance")
-    largest = _largest_group(trials, keys)
-    groups = _distributions(checked, keys, ["chance"], ["count(chance) AS valid"], None, max_trials_per_row, largest)
-    tables = groups.where("valid = trials").select(*keys, "trials", "chance.first", _with_tails("chance.pmf").alias("t"))
+    grouping = _Grouping(checked, keys, ["chance"], ["count(chance) AS valid"])
+    largest = grouping.largest_group()
+    valid = grouping.distributions(largest, max_trials_per_row).where("valid = trials")
+    tables = valid.select(*keys, "trials", "chance.first", with_tails("chance.pmf").alias("tails"))
 
     # A large group gives as many rows as it has trials, so its range of counts is shared among tasks.
     step = _COUNTS_PER_TASK
@@ -66,21 +64,21 @@ def success_probabilities(
         "start",
         f"least(start + {step - 1}, trials) AS stop",
         "greatest(first, start) AS first",
-        f"if(first < start + {step}, slice(t, int(greatest(start - first, 0)) + 1, {step}), array()) AS t",
+        f"if(first < start + {step}, slice(tails, int(greatest(start - first, 0)) + 1, {step}), array()) AS tails",
     )
     if largest > step:
         ranges = spread(ranges, *keys, "start")
-    counts = ranges.selectExpr("*", "explode(sequence(start, stop)) AS successes")
-    return counts.selectExpr(
+    cell = "get(tails, int(successes - first))"
+    return ranges.selectExpr("*", "explode(sequence(start, stop)) AS successes").selectExpr(
         *keys,
         "successes",
-        "coalesce(get(t, int(successes - first)).pmf, 0) AS pmf",
-        "coalesce(get(t, int(successes - first)).cdf, if(successes < first, 0, 1)) AS cdf",
-        "coalesce(get(t, int(successes - first)).p_value, if(successes < first, 1, 0)) AS p_value",
+        f"coalesce({cell}.pmf, 0) AS pmf",
+        f"coalesce({cell}.cdf, if(successes < first, 0, 1)) AS cdf",
+        f"coalesce({cell}.p_value, if(successes < first, 1, 0)) AS p_value",
     )
 
 
-def invalid_groups(trials: DataFrame, keys: Sequence[str], chance: str) -> DataFrame:
+def invalid_groups(trials: DataFrame, keys: list[str], chance: str) -> DataFrame:
     """The groups that have no distribution, with how many of their chances are `missing` or `out_of_range`."""
     invalid = trials.where(f"({chance} BETWEEN 0 AND 1) IS NOT TRUE")
     return invalid.groupBy(*keys).agg(
@@ -88,170 +86,63 @@ def invalid_groups(trials: DataFrame, keys: Sequence[str], chance: str) -> DataF
     )
 
 
-def add_distributions(one: Column, other: Column, up_to: int) -> Column:
-    """The distribution, below `up_to`, of the sum of two independent counts given as arrays that start at 0."""
-
-    def convolve(one: pa.Array, other: pa.Array) -> pa.Array:
-        sizes = [side.value_lengths().to_numpy() for side in (one, other)]
-        rows = np.arange(len(one))
-        left, right = (
-            _side_by_side(side.flatten().to_numpy(), _offsets(size), rows)[0]
-            for side, size in zip((one, other), sizes, strict=True)
-        )
-        offsets = _offsets(np.minimum(sizes[0] + sizes[1] - 1, up_to))
-        sums = np.zeros(offsets[-1])
-        table, filled, positions = _side_by_side(sums, offsets, rows)
-        for count, chance in enumerate(right):
-            shifted = table[count : count + len(left)]
-            shifted += chance * left[: len(shifted)]
-        sums[positions] = table[filled]
-        return pa.ListArray.from_arrays(offsets, sums)
-
-    return F.arrow_udf(convolve, "array<double>")(one, other)
-
-
-def _with_tails(pmf: str) -> Column:
-    """An array of chances as structs of `pmf`, `cdf` and `p_value`, each tail summed from its own far end."""
-
-    def tails(pmfs: pa.Array) -> pa.Array:
-        sizes = pmfs.value_lengths().to_numpy()
-        values, offsets = pmfs.flatten().to_numpy(), _offsets(sizes)
-        cdf, p_value = np.empty_like(values), np.empty_like(values)
-        for groups in _similar_sizes(sizes):
-            table, filled, positions = _side_by_side(values, offsets, groups)
-            cdf[positions] = table.cumsum(axis=0)[filled]
-            p_value[positions] = table[::-1].cumsum(axis=0)[::-1][filled]
-        cdf[offsets[1:] - 1] = p_value[offsets[:-1]] = 1
-        columns = [values, np.minimum(cdf, 1), np.minimum(p_value, 1)]
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, ["pmf", "cdf", "p_value"]))
-
-    return F.arrow_udf(tails, "array<struct<pmf: double, cdf: double, p_value: double>>")(pmf)
-
-
-def _largest_group(trials: DataFrame, keys: Sequence[str]) -> int:
-    largest = trials.groupBy(*keys).count().orderBy(F.desc("count")).first()
-    return largest["count"] if largest else 0
-
-
-def _distributions(
-    trials: DataFrame,
-    keys: Sequence[str],
-    chances: Sequence[str],
-    totals: Sequence[str],
-    up_to: int | None,
-    max_trials_per_row: int,
-    largest: int,
-) -> DataFrame:
-    totals = ["count(*) AS trials", *totals]
-    if largest <= max_trials_per_row:
-        return _fold_groups(trials, keys, chances, totals, up_to)
-    large = materialize(trials.groupBy(*keys).agg(*map(F.expr, totals)).where(f"trials > {max_trials_per_row}"))
-    ordinary = _fold_groups(trials.join(large, list(keys), "left_anti"), keys, chances, totals, up_to)
-    sized = trials.select(*keys, *chances).join(large.select(*keys, "trials"), list(keys))
-    return ordinary.unionByName(_fold_in_pieces(sized, keys, chances, up_to, largest).join(large, list(keys)))
-
-
-def _fold_groups(
-    trials: DataFrame, keys: Sequence[str], chances: Sequence[str], totals: Sequence[str], up_to: int | None
-) -> DataFrame:
-    def fold(series: pa.Array) -> pa.Array:
-        first = np.zeros(len(series), np.int64)
-        return pa.StructArray.from_arrays([first, _fold(series, up_to)], ["first", "pmf"])
-
-    # Sorting makes the floating-point result independent of how the rows were partitioned.
-    collected = (f"sort_array(collect_list({name})) AS {name}" for name in chances)
-    groups = trials.groupBy(*keys).agg(*map(F.expr, [*totals, *collected]))
-    folded = F.arrow_udf(fold, _DISTRIBUTION)
-    return groups.withColumns({name: folded(name) for name in chances})
-
-
-def _fold_in_pieces(
-    trials: DataFrame, keys: Sequence[str], chances: Sequence[str], up_to: int | None, largest: int
-) -> DataFrame:
-    """Pieces are chosen by a hash of the chance, which a retried task repeats exactly.
-
-    Equal chances would all meet in one piece, so they are counted first. A chance that occurs 13 times then
-    goes once each into pieces that stand for 8, 4 and 1 copies of themselves.
-    """
-
-    def merge(pieces: pa.Array) -> pa.Array:
-        first, pmf = zip(*(_convolve_all(group.values, up_to) for group in pieces), strict=True)
-        return pa.StructArray.from_arrays([pa.array(first, pa.int64()), pa.array(pmf)], ["first", "pmf"])
-
-    counted = trials.groupBy(*keys, "trials", *chances).count()
-    dealt = counted.selectExpr(
-        *keys,
-        *chances,
-        f"pmod(xxhash64({', '.join(chances)}), ceil(trials / {_TRIALS_PER_PIECE})) AS piece",
-        "explode(filter(sequence(0, length(bin(count)) - 1), bit -> bit_get(count, bit) = 1)) AS doublings",
-    )
-    pieces = _fold_groups(dealt, [*keys, "piece", "doublings"], chances, [], up_to)
-    merged = F.arrow_udf(merge, _DISTRIBUTION)
-    remaining = max(math.ceil(largest / _TRIALS_PER_PIECE), 2)
-    while remaining > 1:
-        remaining = math.ceil(remaining / _PIECES_PER_MERGE)
-        neighbours = pieces.groupBy(*keys, F.expr(f"piece DIV {_PIECES_PER_MERGE} AS piece")).agg(
-            *(F.expr(f"sort_array(collect_list(struct({name}.*, doublings))) AS {name}") for name in chances)
+@dataclass(frozen=True)
+class _Grouping:
+    """The arguments of `success_distributions`, and the two ways of folding."""
+
+    trials: DataFrame
+    keys: list[str]
+    chances: Sequence[str]
+    totals: Sequence[str]
+    up_to: int | None = None
+
+    def largest_group(self) -> int:
+        largest = self.trials.groupBy(*self.keys).count().orderBy(F.desc("count")).first()
+        return largest["count"] if largest else 0
+
+    def distributions(self, largest: int, max_trials_per_row: int, onto: DataFrame | None = None) -> DataFrame:
+        trials, keys, totals = self.trials, self.keys, ["count(*) AS trials", *self.totals]
+        if largest <= max_trials_per_row:
+            return self._fold_whole(trials, keys, totals, onto)
+        large = materialize(trials.groupBy(*keys).agg(*map(F.expr, totals)).where(f"trials > {max_trials_per_row}"))
+        sized = trials.select(*keys, *self.chances).join(large.select(*keys, "trials"), keys)
+        in_pieces = self._fold_in_pieces(sized, largest).join(large, keys)
+        if onto is not None:
+            in_pieces, onto = onto.join(in_pieces, keys), onto.join(large, keys, "left_anti")
+        return self._fold_whole(trials.join(large, keys, "left_anti"), keys, totals, onto).unionByName(in_pieces)
+
+    def _fold_whole(
+        self, trials: DataFrame, keys: list[str], totals: Sequence[str] = (), onto: DataFrame | None = None
+    ) -> DataFrame:
+        # Sorting makes the floating-point result independent of how the rows were partitioned.
+        collected = (f"sort_array(collect_list({name})) AS {name}" for name in self.chances)
+        groups = trials.groupBy(*keys).agg(*map(F.expr, [*totals, *collected]))
+        if onto is not None:
+            # The groups are partitioned by their key already, and far larger than Spark estimates from the scan.
+            groups = onto.join(groups.hint("merge"), keys, "left")
+        return groups.withColumns({name: fold_trials(name, self.up_to) for name in self.chances})
+
+    def _fold_in_pieces(self, sized: DataFrame, largest: int) -> DataFrame:
+        """Pieces are chosen by a hash of the chance, which a retried task repeats exactly.
+
+        Equal chances would all meet in one piece, so they are counted first. A chance that occurs 13 times then
+        goes once each into pieces that stand for 8, 4 and 1 copies of themselves.
+        """
+        keys, chances = self.keys, self.chances
+        counted = sized.groupBy(*keys, "trials", *chances).count()
+        dealt = counted.selectExpr(
+            *keys,
+            *chances,
+            f"pmod(xxhash64({', '.join(chances)}), ceil(trials / {_TRIALS_PER_PIECE})) AS piece",
+            "explode(filter(sequence(0, length(bin(count)) - 1), bit -> bit_get(count, bit) = 1)) AS doublings",
         )
-        pieces = neighbours.withColumns({name: merged(name) for name in chances} | {"doublings": F.lit(0)})
-    return pieces.drop("piece", "doublings")
-
-
-def _fold(series: pa.ListArray, up_to: int | None) -> pa.ListArray:
-    """Take in one trial of every group at a time. Shorter groups are padded with trials that never succeed."""
-    sizes = series.value_lengths().to_numpy()
-    values, offsets = series.flatten().to_numpy(), _offsets(sizes)
-    pmf_offsets = _offsets(sizes + 1 if up_to is None else np.minimum(sizes + 1, up_to))
-    pmfs = np.zeros(pmf_offsets[-1])
-    for groups in _similar_sizes(sizes):
-        table, filled, positions = _side_by_side(pmfs, pmf_offsets, groups)
-        table[0] = 1
-        for taken, chance in enumerate(_side_by_side(values, offsets, groups)[0]):
-            reachable = table[: taken + 2]
-            succeeded = reachable[:-1] * chance
-            reachable *= 1 - chance
-            reachable[1:] += succeeded
-        pmfs[positions] = table[filled]
-    return pa.ListArray.from_arrays(pmf_offsets, pmfs)
-
-
-def _convolve_all(pieces: pa.StructArray, up_to: int | None) -> tuple[int, np.ndarray]:
-    """The distribution of the sum of independent pieces, each added to itself `doublings` times first."""
-
-    def add(one: tuple[int, np.ndarray], other: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
-        pmf = np.convolve(one[1], other[1])
-        if up_to is not None:
-            return 0, pmf[:up_to]
-        start, stop = np.flatnonzero(pmf)[[0, -1]]
-        return one[0] + other[0] + int(start), pmf[start : stop + 1]
-
-    total = 0, np.ones(1)
-    for piece in pieces:
-        part = piece["first"].as_py(), piece["pmf"].values.to_numpy()
-        for _ in range(piece["doublings"].as_py()):
-            part = add(part, part)
-        total = add(total, part)
-    return total
-
-
-def _offsets(sizes: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0], sizes.cumsum()]).astype(np.int32)
-
-
-def _similar_sizes(sizes: np.ndarray) -> list[np.ndarray]:
-    """Indices of the lists, in sets whose sizes differ by less than a factor of two, to limit padding."""
-    magnitudes = np.frexp(sizes)[1]
-    return [np.flatnonzero(magnitudes == magnitude) for magnitude in np.unique(magnitudes)]
-
-
-def _side_by_side(
-    values: np.ndarray, offsets: np.ndarray, lists: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Some lists as the zero-padded columns of a table, the cells they fill, and their places in `values`."""
-    starts, sizes = offsets[lists], offsets[lists + 1] - offsets[lists]
-    row = np.arange(sizes.max())[:, None]
-    filled = row < sizes
-    positions = (starts + row)[filled]
-    table = np.zeros(filled.shape)
-    table[filled] = values[positions]
-    return table, filled, positions
+        pieces = self._fold_whole(dealt, [*keys, "piece", "doublings"])
+        remaining = max(math.ceil(largest / _TRIALS_PER_PIECE), 2)
+        while remaining > 1:
+            remaining = math.ceil(remaining / _PIECES_PER_MERGE)
+            neighbours = pieces.groupBy(*keys, F.expr(f"piece DIV {_PIECES_PER_MERGE} AS piece")).agg(
+                *(F.expr(f"sort_array(collect_list(struct({name}.*, doublings))) AS {name}") for name in chances)
+            )
+            sums = {name: sum_of_pieces(name, self.up_to) for name in chances}
+            pieces = neighbours.withColumns(sums | {"doublings": F.lit(0)})
+        return pieces.drop("piece", "doublings")

@@ -58,14 +58,15 @@ def _with_neighbour(
     backwards: bool,
 ) -> DataFrame:
     """Add `_neighbour`, a struct around the adjacent row's value, which tells a null value from no row."""
-    direction, furthest = ("DESC", "min_by") if backwards else ("ASC", "max_by")
+    direction, furthest = ("DESC", "min") if backwards else ("ASC", "max")
     wrapped = f"named_struct('value', {value})"
     ordering = ", ".join(f"{term} {direction}" for term in order)
     if not buckets:
         return rows.selectExpr("*", f"lag({wrapped}) OVER ({_partition_by(keys)} ORDER BY {ordering}) AS _neighbour")
 
     bucketed = rows.selectExpr("*", f"{_group(keys, buckets)} AS _group")
-    edges = bucketed.groupBy("_group").agg(F.expr(f"{furthest}({value}, struct({', '.join(order)})) AS _edge"))
+    edge = f"{furthest}({value})" if list(order) == [value] else f"{furthest}_by({value}, struct({', '.join(order)}))"
+    edges = bucketed.groupBy("_group").agg(F.expr(f"{edge} AS _edge"))
     own, *coarser = (f"_bucket{level}" for level in range(len(buckets)))
     summary = edges.selectExpr("_group.*", "_group AS _summarised", "_edge")
     carried = _with_neighbour(summary, keys, [own], "_edge", coarser, backwards)

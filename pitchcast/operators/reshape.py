@@ -5,7 +5,7 @@ from __future__ import annotations
 import operator
 import re
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitchcast.functions.columns import ColumnOrName, as_column, quoted, sql_text
 from pitchcast.functions.dates import Moment, date_add_part, date_diff_part, timestamp_literal
+from pitchcast.runtime import spread
 from pitchcast.sources.warehouse import Warehouse
 
 COMPARISONS = {
@@ -41,6 +42,14 @@ def blank_to_null(rows: DataFrame, columns: Collection[str] | None = None) -> Da
     return rows.withColumns({name: F.expr(f"nullif({quoted(name)}, '')") for name in texts})
 
 
+def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Exactly the given columns, cast to their types; one that the table lacks is null."""
+    sources = {name: quoted(name) for name in rows.columns}
+    return rows.selectExpr(
+        *(f"CAST({sources.get(name, 'NULL')} AS {data_type}) AS {quoted(name)}" for name, data_type in types.items())
+    )
+
+
 def union_relations(
     relations: Mapping[str, DataFrame],
     types: Mapping[str, str] | None = None,
@@ -61,16 +70,11 @@ def union_relations(
         for name, data_type in rows.dtypes:
             if name not in exclude and (name in include or not include):
                 columns.setdefault(name, (types or {}).get(name, data_type))
-
-    def conformed(source: str, rows: DataFrame) -> DataFrame:
-        present = set(rows.columns)
-        casts = (
-            f"CAST({quoted(name) if name in present else 'NULL'} AS {data_type}) AS {quoted(name)}"
-            for name, data_type in columns.items()
-        )
-        return rows.selectExpr(f"{sql_text(source)} AS {quoted(source_column)}", *casts)
-
-    return reduce(DataFrame.union, (conformed(source, rows) for source, rows in relations.items()))
+    labelled = (
+        conform(rows, columns).selectExpr(f"{sql_text(source)} AS {quoted(source_column)}", "*")
+        for source, rows in relations.items()
+    )
+    return reduce(DataFrame.union, labelled)
 
 
 def names_like(names: Iterable[str], pattern: str, exclude: str | None = None) -> list[str]:
@@ -106,9 +110,9 @@ def pivot_columns(
     if compare not in COMPARISONS:
         raise ValueError(f"Unknown comparison {compare!r}; choose from {', '.join(COMPARISONS)}")
     names = values if isinstance(values, Mapping) else {value: value for value in values}
-    column = as_column(column)
+    holds = partial(COMPARISONS[compare], as_column(column))
     return [
-        aggregate(F.when(COMPARISONS[compare](column, F.lit(value)), then).otherwise(otherwise)).alias(f"{prefix}{name}{suffix}")
+        aggregate(F.when(holds(F.lit(value)), then).otherwise(otherwise)).alias(f"{prefix}{name}{suffix}")
         for value, name in names.items()
     ]
 
@@ -141,7 +145,8 @@ def top_column_values(rows: DataFrame, columns: Sequence[str], limit: int) -> Da
 def column_values(rows: DataFrame, column: str, limit: int | None = None, default: Any = None) -> Any:
     """A column's values as a list, most frequent first, to feed `pivot_columns`; `default` for an empty table."""
     counts = rows.groupBy(F.col(quoted(column)).alias("value")).count()
-    top = counts.orderBy(F.desc("count"), F.asc_nulls_last("value")).take(MAX_LISTED_VALUES + 1 if limit is None else limit)
+    ranked = counts.orderBy(F.desc("count"), F.asc_nulls_last("value"))
+    top = ranked.take(MAX_LISTED_VALUES + 1 if limit is None else limit)
     if limit is None and len(top) > MAX_LISTED_VALUES:
         raise ValueError(f"Column {column!r} has more than {MAX_LISTED_VALUES} values; give a limit")
     return [row.value for row in top] or default
@@ -154,10 +159,16 @@ def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
     return spark.range(1, upper_bound + 1).toDF("generated_number")
 
 
-def with_series(rows: DataFrame, length: ColumnOrName, name: str) -> DataFrame:
-    """Each row `length` times, numbered from 0. The numbers come in chunks, so no length is too great for an array."""
+def with_series(rows: DataFrame, length: ColumnOrName, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
+    """Each row `length` times, numbered from 0.
+
+    The numbers come in chunks, so no length is too great for an array. Where one row may be repeated very often,
+    give the columns that identify a row as `spread_by`, and its chunks are shared among tasks.
+    """
     sized = rows.withColumn("_length", as_column(length)).where("_length > 0")
     chunks = sized.selectExpr("*", f"explode(sequence(0, _length - 1, {_SERIES_CHUNK})) AS _start")
+    if spread_by:
+        chunks = spread(chunks, *spread_by, "_start")
     numbers = f"explode(sequence(_start, least(_start + {_SERIES_CHUNK}, _length) - 1)) AS {quoted(name)}"
     return chunks.selectExpr("*", numbers).drop("_length", "_start")
 

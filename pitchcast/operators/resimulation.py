@@ -11,9 +11,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchcast.functions.columns import sql_double
 from pitchcast.functions.scorelines import GRID_SIZE, chance_of, independent_outcomes, scoreline_to_outcome
 from pitchcast.operators.distributions import success_distributions
 from pitchcast.operators.selection import HAS_SCORE, with_shot_totals
+from pitchcast.runtime import spread
 
 # Every shot, even an own goal, is given at least this chance.
 MIN_XG = 0.0001
@@ -26,35 +28,33 @@ _INVALID_XG = "(xg IS NULL OR xg > 1)"
 _IS_LISTED = f"probability > 0 OR greatest(home_goals, away_goals) < {ALWAYS_LISTED}"
 
 
-def shot_distributions(shots: DataFrame, up_to: int = GRID_SIZE, min_xg: float = MIN_XG) -> DataFrame:
-    """Per `match_id`: its `shots`, how many have `invalid` xG, and the goal distributions `home` and `away`.
+def shot_distributions(
+    shots: DataFrame, matches: DataFrame | None = None, up_to: int = GRID_SIZE, min_xg: float = MIN_XG
+) -> DataFrame:
+    """Per match with shots, or row of `matches`: its `shots`, those with `invalid` xG, and two goal distributions.
 
-    A shot whose side is unknown counts for the away team.
+    The distributions are `home` and `away`. A shot whose side is unknown counts for the away team.
     """
-    chance = f"if({_INVALID_XG}, NULL, greatest(xg, {min_xg!r}D))"
+    chance = f"if({_INVALID_XG}, NULL, greatest(xg, {sql_double(min_xg)}))"
     trials = shots.selectExpr(
         "match_id", f"if(is_home, {chance}, NULL) AS home", f"if(is_home, NULL, {chance}) AS away"
     )
     invalid = "count_if(home IS NULL AND away IS NULL) AS invalid"
-    matches = success_distributions(trials, ["match_id"], ["home", "away"], [invalid], up_to)
-    return matches.selectExpr("match_id", "trials AS shots", "invalid", "home.pmf AS home", "away.pmf AS away")
+    folded = success_distributions(trials, ["match_id"], ["home", "away"], [invalid], up_to, onto=matches)
+    return folded.selectExpr(
+        "* EXCEPT (trials, invalid, home, away)",
+        "coalesce(trials, 0) AS shots",
+        "coalesce(invalid, 0) AS invalid",
+        "home.pmf AS home",
+        "away.pmf AS away",
+    )
 
 
 def with_goal_distributions(
     matches: DataFrame, shots: DataFrame, up_to: int = GRID_SIZE, min_xg: float = MIN_XG
 ) -> DataFrame:
     """Add both sides' goal distributions. A match without shots is a sure 0-0; one with invalid xG is left out."""
-    # The distributions are partitioned by match already, and far larger than Spark estimates from the scan.
-    distributions = shot_distributions(shots, up_to, min_xg).drop("shots").hint("merge")
-    return (
-        matches.join(distributions, "match_id", "left")
-        .where("coalesce(invalid, 0) = 0")
-        .selectExpr(
-            "* EXCEPT (invalid, home, away)",
-            "coalesce(home, array(1D)) AS home",
-            "coalesce(away, array(1D)) AS away",
-        )
-    )
+    return shot_distributions(shots, matches, up_to, min_xg).where("invalid = 0").drop("shots", "invalid")
 
 
 def invalid_shots(shots: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def resimulate_matches(
 
 
 def listed_scorelines(distributions: DataFrame, up_to: int = GRID_SIZE) -> DataFrame:
-    """Replace the goal distributions by a row for each scoreline that is possible, or low enough to be listed anyway."""
+    """Replace the goal distributions by a row per scoreline that is possible, or low enough to be listed anyway."""
     return scoreline_grid(_padded(distributions, up_to)).where(_IS_LISTED)
 
 
@@ -114,11 +114,11 @@ def poisson_scorelines(
     matches: DataFrame, shots: DataFrame, min_probability: float = MIN_PROBABILITY, up_to: int = GRID_SIZE
 ) -> DataFrame:
     """The scorelines above `min_probability` if each side scores Poisson goals at its summed xG."""
-    totals = with_shot_totals(matches.select("match_id"), shots)
+    totals = with_shot_totals(spread(matches.select("match_id"), "match_id"), shots)
     rated = totals.where("least(home_xg, away_xg) >= 0 AND greatest(home_xg, away_xg) < double('infinity')")
     rates = rated.selectExpr("match_id", "home_xg AS home_rate", "away_xg AS away_rate")
     grid = scoreline_grid(with_poisson_distributions(rates, up_to), min_probability)
-    return grid.where(f"probability > {min_probability!r}D").selectExpr(
+    return grid.where(f"probability > {sql_double(min_probability)}").selectExpr(
         "match_id", "home_goals", "away_goals", "probability"
     )
 
@@ -136,7 +136,7 @@ def with_poisson_distributions(rates: DataFrame, up_to: int = GRID_SIZE) -> Data
 
 def poisson_chance(goals: str, rate: str, up_to: int = GRID_SIZE) -> str:
     """SQL for the Poisson chance of a goal count below `up_to`. A rate of 0 surely gives no goal."""
-    log_factorials = f"array({', '.join(f'{math.lgamma(k + 1)!r}D' for k in range(up_to))})"
+    log_factorials = f"array({', '.join(sql_double(math.lgamma(k + 1)) for k in range(up_to))})"
     return f"if({rate} = 0, double({goals} = 0), exp({goals} * ln({rate}) - {rate} - {log_factorials}[{goals}]))"
 
 
@@ -145,7 +145,7 @@ def scoreline_grid(distributions: DataFrame, min_probability: float | None = Non
 
     A scoreline is never likelier than its home count, so a cut is made there before the rows multiply.
     """
-    floor = None if min_probability is None else f"{min_probability!r}D"
+    floor = None if min_probability is None else sql_double(min_probability)
     rows = distributions.selectExpr("* EXCEPT (home)", "posexplode_outer(home) AS (home_goals, home_probability)")
     if floor:
         rows = rows.where(f"home_probability >= {floor}")

@@ -30,7 +30,8 @@ def outcome_probabilities(scorelines: DataFrame) -> DataFrame:
 
 def outcome_chances(scorelines: DataFrame, key: list[str] = FORECAST_KEY) -> DataFrame:
     """One row per `key` with its number of `scorelines` and their sums `p_home`, `p_draw` and `p_away`."""
-    return wide_outcomes(scorelines.withColumn("outcome", scoreline_to_outcome()), key, F.expr("count(*) AS scorelines"))
+    outcomes = scorelines.withColumn("outcome", scoreline_to_outcome())
+    return wide_outcomes(outcomes, key, F.expr("count(*) AS scorelines"))
 
 
 def wide_outcomes(outcomes: DataFrame, key: list[str], *others: Column) -> DataFrame:
@@ -79,7 +80,8 @@ def leaderboard(scored: DataFrame) -> DataFrame:
         F.expr("avg(outcome_loss) AS outcome_loss"),
         F.expr("avg(loss) AS scoreline_loss"),
     )
-    return means.selectExpr("*", f"rank() OVER (PARTITION BY scope ORDER BY round(outcome_loss, {SIGNIFICANT_PLACES})) AS rank")
+    rank = f"rank() OVER (PARTITION BY scope ORDER BY round(outcome_loss, {SIGNIFICANT_PLACES}))"
+    return means.selectExpr("*", f"{rank} AS rank")
 
 
 def calibration(losses: DataFrame, bins: int = 10) -> DataFrame:
@@ -108,7 +110,9 @@ def head_to_head(losses: DataFrame) -> DataFrame:
         F.expr("sort_array(collect_list(struct(model, loss))) AS entries")
     )
     comparisons = matches.selectExpr("entries", "posexplode(entries) AS (place, a)").selectExpr(
-        "a.model AS model_a", "a.loss AS loss_a", "inline(slice(entries, place + 2, size(entries))) AS (model_b, loss_b)"
+        "a.model AS model_a",
+        "a.loss AS loss_a",
+        "inline(slice(entries, place + 2, size(entries))) AS (model_b, loss_b)",
     )
     return comparisons.groupBy("model_a", "model_b").agg(
         F.expr("count(*) AS matches"),
@@ -140,7 +144,8 @@ def bootstrap_intervals(losses: DataFrame, coverage: float = 0.95, resamples: in
     dealt = losses.join(means, "model").selectExpr(
         "model", "loss", f"pmod(lot, ceil(forecasts / {_LOSSES_PER_BLOCK})) AS block"
     )
-    blocks = spread(dealt, "model", "block").groupBy("model", "block").agg(F.expr("sort_array(collect_list(loss)) AS losses"))
+    block = ["model", "block"]
+    blocks = spread(dealt, *block).groupBy(*block).agg(F.expr("sort_array(collect_list(loss)) AS losses"))
     totals = F.arrow_udf(resampled_totals, "array<double>")("block", "losses")
     resampled = blocks.select("model", F.posexplode_outer(totals).alias("resample", "total"))
     ends = (

@@ -71,6 +71,16 @@ def xg_timeline(matches: DataFrame, shots: DataFrame, minutes_per_step: int = 5,
     )
 
 
+def player_spells(shots: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per player, team and season: the first and last date on which the player shot, as `lower` and `upper`."""
+    return (
+        shots.where("player_id IS NOT NULL AND team_id IS NOT NULL")
+        .join(matches, "match_id")
+        .groupBy("player_id", "team_id", "season_id")
+        .agg(F.expr("min(date) AS lower"), F.expr("max(date) AS upper"))
+    )
+
+
 def reconcile_goals(matches: DataFrame, shots: DataFrame) -> DataFrame:
     """The matches whose goals and own goals among the shots differ from the score, with the `reason`."""
     tallies = shots.groupBy("match_id").agg(

@@ -10,6 +10,13 @@ SALT = "_salt"
 # Only the largest keys are salted, which bounds the broadcast. Any other key holds under 1 / 20,000 of the
 # rows, and is joined unsalted with the same result.
 MAX_HOT_KEYS = 20_000
+# Narrow rows up to this number make a broadcast of a few dozen megabytes.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
+    """Broadcast narrow rows whose counted number allows it. Otherwise the join is left to shuffle."""
+    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
 def salt_hot_keys(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchcast.functions.columns import sql_double
 from pitchcast.operators.ordering import with_rank
 from pitchcast.operators.resimulation import resimulated_outcomes
 from pitchcast.operators.scoring import SIGNIFICANT_PLACES
@@ -25,7 +26,7 @@ def expected_points_table(fixtures: DataFrame, shots: DataFrame) -> DataFrame:
         F.expr("count(*) AS played"),
         F.expr("sum(goals_for) AS goals_for"),
         F.expr("sum(goals_against) AS goals_against"),
-        F.expr(f"{POINTS_FOR_WIN} * count_if(goals_for > goals_against) + count_if(goals_for = goals_against) AS points"),
+        F.expr(f"sum(if(goals_for > goals_against, {POINTS_FOR_WIN}, int(goals_for = goals_against))) AS points"),
         F.expr(f"sum({POINTS_FOR_WIN} * win_for + p_draw) AS expected_points"),
     )
     order = ["points", "goals_for - goals_against", "goals_for"]
@@ -53,16 +54,15 @@ def team_form(fixtures: DataFrame, shots: DataFrame, days: int, epsilon: float)
     weighted = daily.selectExpr(
         "*",
         f"pmod(floor(unix_date(date) / {days}), 2) AS parity",
-        *(
-            f"exp({epsilon!r}D * (if(parity = {seen_from}, 0, {days}) - pmod(unix_date(date), {days}))) AS weight_{seen_from}"
-            for seen_from in (0, 1)
-        ),
+        f"pmod(unix_date(date), {days}) AS day_of_period",
+        f"exp({sql_double(epsilon)} * ({days} * parity - day_of_period)) AS even_weight",
+        f"exp({sql_double(epsilon)} * ({days} * (1 - parity) - day_of_period)) AS odd_weight",
     )
 
     def mean(name: str) -> str:
         even, odd = (
             f"try_divide(sum({name} * {weight}) OVER {history}, sum(played * {weight}) OVER {history})"
-            for weight in ("weight_0", "weight_1")
+            for weight in ("even_weight", "odd_weight")
         )
         return f"if(parity = 0, {even}, {odd}) AS {name}"
 
@@ -80,7 +80,7 @@ def strength_rankings(parameters: DataFrame) -> DataFrame:
     margin = "max(if(kind = 'offence', value, NULL)) - max(if(kind = 'defence', value, NULL)) AS margin"
     margins = materialize(rated.groupBy(*RUN_KEY, "team_id").agg(F.expr(margin)).where("margin IS NOT NULL"))
     comparable = margins.selectExpr("*", f"round(margin, {SIGNIFICANT_PLACES}) AS level")
-    return with_rank(comparable, RUN_KEY, ["level"], "rint(level * 16)", "rank").selectExpr(
+    return with_rank(comparable, RUN_KEY, ["level"], "rint(level * 4096)", "rank").selectExpr(
         *RUN_KEY,
         "team_id",
         "exp(margin) AS strength",
@@ -97,8 +97,7 @@ def league_turnover(fixtures: DataFrame, seasons: DataFrame) -> DataFrame:
     )
     status = "CASE WHEN bool_and(current) THEN 'joined' WHEN bool_or(current) THEN 'stayed' ELSE 'left' END AS status"
     teams = entries.groupBy("league_id", "season", "team_id").agg(F.expr(status))
-    consecutive = (
-        entries.groupBy("league_id", "season").agg(F.expr("bool_or(current) != bool_and(current) AS both")).where("both")
-    )
+    has_both_years = F.expr("bool_or(current) AND bool_or(NOT current) AS has_both_years")
+    consecutive = entries.groupBy("league_id", "season").agg(has_both_years).where("has_both_years")
     changes = salted_join(teams, consecutive, ["league_id", "season"], ["team_id"], "left_semi")
     return changes.selectExpr("league_id", "int(season) AS season", "team_id", "status")

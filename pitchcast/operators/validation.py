@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from pitchcast.functions.dates import Moment, date_add_part, now_utc, timestamp_
 from pitchcast.operators.ordering import with_next, with_previous
 from pitchcast.operators.reshape import with_series
 
+Value = str | int | float
+
 # How a range's upper bound must compare with the next range's lower bound.
 GAP_RULES = {"allowed": "<=", "not_allowed": "=", "required": "<"}
 
@@ -35,7 +37,9 @@ def tally(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFram
     """
     columns = [quoted(name) for name in columns]
     both = left.selectExpr(*columns, "true AS _left").union(right.selectExpr(*columns, "false AS _left"))
-    return both.groupBy(*columns).agg(F.expr("count_if(_left) AS left_rows"), F.expr("count_if(NOT _left) AS right_rows"))
+    return both.groupBy(*columns).agg(
+        F.expr("count_if(_left) AS left_rows"), F.expr("count_if(NOT _left) AS right_rows")
+    )
 
 
 def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -49,6 +53,27 @@ def orphans(children: DataFrame, column: str, parents: DataFrame, field: str) ->
     return children.where(f"{column} IS NOT NULL").join(known, F.expr(f"{column} = _parent"), "left_anti")
 
 
+def is_one_of(column: str, values: Sequence[Value]) -> str:
+    listed = ", ".join(sql_text(value) if isinstance(value, str) else repr(value) for value in values)
+    return f"({column} IN ({listed}))"
+
+
+def offending_values(
+    rows: DataFrame, accepted: Mapping[str, Sequence[Value]], forbidden: Mapping[str, Sequence[Value]]
+) -> DataFrame:
+    """The values outside their column's accepted list or inside its forbidden one, counted in one scan."""
+    rules = [("accepted_values", column, f"NOT {is_one_of(column, values)}") for column, values in accepted.items()]
+    rules += [("not_accepted_values", column, is_one_of(column, values)) for column, values in forbidden.items()]
+    cells = ", ".join(f"'{name}', {sql_text(column)}, string({column}), {offends}" for name, column, offends in rules)
+    return (
+        rows.where(" OR ".join(offends for _, _, offends in rules))
+        .selectExpr(f"stack({len(rules)}, {cells}) AS (check_name, column_name, value, offends)")
+        .where("offends")
+        .groupBy("check_name", "column_name", "value")
+        .agg(F.expr("count(*) AS row_count"))
+    )
+
+
 def column_health(rows: DataFrame) -> DataFrame:
     """Per column: how many rows are `filled`, whether it `is_empty`, and whether it `is_constant`.
 
@@ -80,7 +105,7 @@ def sequence_breaks(
     ordered = with_previous(counted, by, ["value"], "value", _order_buckets(counted, "value"))
     expected = date_add_part(part, step, "previous") if part else F.try_add("previous", F.lit(step))
     gaps = ordered.withColumn("_gap", F.col("previous").isNotNull() & ~F.col("value").eqNullSafe(expected))
-    return with_series(gaps, F.expr("count - 1 + int(_gap)"), "_failure").selectExpr(
+    return with_series(gaps, F.expr("count - 1 + int(_gap)"), "_failure", spread_by=[*by, "value"]).selectExpr(
         *by, "value", "if(_gap AND _failure = 0, previous, value) AS previous_value"
     )
 
@@ -90,7 +115,8 @@ def with_next_range(ranges: DataFrame, lower: str, upper: str, by: Sequence[str]
 
     Bounds are SQL, so an open end can be given as a `coalesce`. Equal ranges are ordered by their whole rows.
     """
-    order = [f"({lower}) IS NULL", lower, f"({upper}) IS NULL", upper, f"xxhash64({', '.join(map(quoted, ranges.columns))})"]
+    whole_row = f"xxhash64({', '.join(map(quoted, ranges.columns))})"
+    order = [f"({lower}) IS NULL", lower, f"({upper}) IS NULL", upper, whole_row]
     buckets = [f"struct(({lower}) IS NULL, {bucket})" for bucket in _order_buckets(ranges, lower)]
     return with_next(ranges, by, order, lower, buckets)
 

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from pitchcast.functions.dates import Moment
 from pitchcast.operators.selection import HAS_SCORE, finished_matches, match_results, match_sides
 from pitchcast.operators.skew import SALT, salt_hot_keys
-from pitchcast.runtime import spread
+from pitchcast.runtime import materialize, spread
 
 # Teams with fewer appearances in a window share the parameters of one stand-in.
 MIN_APPEARANCES = 5
 OTHER_TEAM = "Other team"
 
 # Each row of a range join meets up to a few hundred runs, so a task is given far fewer than in a plain join.
-ROWS_PER_SALT = 20_000
+ROWS_PER_SALT = 5_000
 
 
 def earlier_days(days: int, *keys: str) -> str:
@@ -115,8 +115,9 @@ class TrainingWindows:
         )
         spans, runs = salt_hot_keys(spans, runs, sizes, identity, self._rows_per_salt)
         key = ["league_id", "slot", SALT]
-        pairs = spread(spans, *key).join(runs, key).where("unix_date(date) BETWEEN first_day AND last_day")
-        return pairs.drop("slot", SALT)
+        # The output dwarfs both inputs. A broadcast of either would leave it to the other's few partitions.
+        pairs = spread(spans, *key).join(spread(runs, *key).hint("shuffle_hash"), key)
+        return pairs.where("unix_date(date) BETWEEN first_day AND last_day").drop("slot", SALT)
 
 
 def matchday_windows(fixtures: DataFrame, days: int, start: Moment | None = None) -> TrainingWindows:
@@ -137,6 +138,15 @@ def team_label(team_id: str = "team_id", appearances: str = "matches") -> Column
     return F.expr(f"if({appearances} >= {MIN_APPEARANCES}, string({team_id}), '{OTHER_TEAM}')")
 
 
+def with_team_labels(window_matches: DataFrame, key: list[str]) -> DataFrame:
+    """Add `host` and `guest`: each team's id, or 'Other team' if it is rare among the matches of its `key`."""
+    appearances = match_sides(window_matches).groupBy(*key, "team_id").count()
+    labels = materialize(appearances.select(*key, "team_id", team_label(appearances="count").alias("label")))
+    for side, name in (("home_team_id", "host"), ("away_team_id", "guest")):
+        window_matches = window_matches.join(labels.toDF(*key, side, name), [*key, side])
+    return window_matches
+
+
 def lump_rare_teams(windows: TrainingWindows, finished: DataFrame) -> DataFrame:
     """Per run and team that plays in its window or on its date: the team's `matches` there and its `label`."""
     known = windows.team_totals().select("league_id", "date", "team_id", "matches")

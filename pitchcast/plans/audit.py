@@ -9,63 +9,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchcast.operators.checks import (
-    Check,
-    Tables,
-    accepted_range,
-    between_0_and_1,
-    checked_rows,
-    expression_is_true,
-    failing_rows,
-    not_negative,
-    not_null,
-    relationships,
-    unique,
-)
-from pitchcast.operators.scoring import SIGNIFICANT_PLACES
+from pitchcast.operators.checks import Check, Tables, checked_rows, failing_rows
+from pitchcast.plans.suites import STANDARD_CHECKS
 from pitchcast.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-_KEYED_TABLES = ("base_league", "base_season", "players", "teams", "fixtures", "shots")
-
-# What must hold for the staged tables and the forecasts.
-STANDARD_CHECKS = (
-    *(check(table, "id") for table in _KEYED_TABLES for check in (unique, not_null)),
-    *(not_null("teams", column) for column in ("title", "short_title")),
-    *(not_null("fixtures", column) for column in ("kickoff", "is_result", "home_team_id", "away_team_id")),
-    *(relationships("fixtures", column, to="teams") for column in ("home_team_id", "away_team_id")),
-    *(not_negative("fixtures", column) for column in ("home_goals", "away_goals", "home_xg", "away_xg")),
-    *(between_0_and_1("fixtures", column) for column in ("forecast_h", "forecast_d", "forecast_a")),
-    *(not_null("shots", column) for column in ("match_id", "player_id", "team_id", "opponent_id")),
-    *(between_0_and_1("shots", column) for column in ("x", "y", "xg")),
-    *(relationships("shots", column, to="teams") for column in ("team_id", "opponent_id")),
-    relationships("shots", "player_id", to="players"),
-    relationships("shots", "match_id", to="fixtures"),
-    relationships("backtest_outcome", "match_id", to="fixtures"),
-    relationships("backtest_outcome", "league_id", to="base_league"),
-    # A sum of probabilities may exceed 1 by floating-point error alone.
-    Check(
-        "backtest_outcome",
-        "probability",
-        "between_0_and_1",
-        violation=f"round(probability, {SIGNIFICANT_PLACES}) NOT BETWEEN 0 AND 1",
-    ),
-)
-
-# Rules that apply only to finished matches, or to some kinds of shot.
-CONDITIONAL_CHECKS = (
-    expression_is_true("fixtures", "home_goals IS NOT NULL AND away_goals IS NOT NULL", "is_result").named("result_has_goals"),
-    accepted_range("fixtures", "home_goals", 0, 25, where="is_result").named("goals_range"),
-    expression_is_true("fixtures", "abs(forecast_h + forecast_d + forecast_a - 1) <= 0.005", "is_result").named(
-        "forecast_sums_to_one"
-    ),
-    unique("shots", "id", where="result = 'Goal'").named("goal_id_unique"),
-    relationships("shots", "match_id", "fixtures", where="team_id IS NOT NULL", to_where="is_result").named(
-        "shot_match_finished"
-    ),
-    accepted_range("shots", "xg", 0, 1, inclusive=False, where="result != 'OwnGoal'").named("attempt_xg_range"),
-)
+# The standard checks use the table names of a data folder. These are the same tables as a build names them.
+_BUILT_AS = {"fixtures": "match", "shots": "shot", "teams": "team", "players": "player"}
 
 
 class Audit(NamedTuple):
@@ -75,6 +26,15 @@ class Audit(NamedTuple):
     passed: bool
 
 
+def audit_warehouse(warehouse: Warehouse) -> Audit:
+    """Run the standard checks of those tables that have been built."""
+    stored = {check.table: _BUILT_AS.get(check.table, check.table) for check in STANDARD_CHECKS}
+    tables = {name: warehouse.read(table) for name, table in stored.items() if table in warehouse}
+    if "fixtures" not in tables:
+        raise ValueError("There is nothing to check before the staging tables are built")
+    return audit(warehouse, tables, [check for check in STANDARD_CHECKS if check.table in tables])
+
+
 def audit(warehouse: Warehouse, tables: Tables, checks: Sequence[Check]) -> Audit:
     """Run every check, whatever the others find. Writes `check_result`, and the offenders to `check_failure`."""
     with warehouse.transaction():

@@ -6,7 +6,7 @@ import datetime as dt
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast.functions.dates import Moment, date_add_part, date_diff_part, timestamp_literal
@@ -53,18 +53,21 @@ def insert_by_period(
         limit = date_add_part("millisecond", -1, timestamp_literal(stop))
     due = source.where((time > origin) & (time < limit))
 
-    crossed = F.col("crossed")
-    counts = (
-        due.select(time.alias("time"), date_diff_part(period, origin, time).alias("crossed"))
-        .groupBy((crossed - (F.col("time") <= date_add_part(period, crossed, origin)).cast("int")).alias("number"))
-        .count()
-    )
-    bounds = (date_add_part(period, F.col("number") + offset, origin) for offset in (0, 1))
-    periods = sorted(LoadedPeriod(*row) for row in counts.select(*bounds, "count").collect())
-
+    periods = _periods_with_rows(due, time, origin, period)
     for first in range(0, len(periods), periods_per_commit):
         step = periods[first : first + periods_per_commit]
-        warehouse.append(table, due.where((time > timestamp_literal(step[0].start)) & (time <= timestamp_literal(step[-1].end))))
+        after, until = timestamp_literal(step[0].start), timestamp_literal(step[-1].end)
+        warehouse.append(table, due.where((time > after) & (time <= until)))
         for loaded in step:
             logger.info("%s: %d rows after %s up to %s", table, loaded.rows, loaded.start, loaded.end)
     return periods
+
+
+def _periods_with_rows(due: DataFrame, time: Column, origin: Column, period: str) -> list[LoadedPeriod]:
+    """Periods are counted from `origin`, not from the calendar's boundaries, and include their end."""
+    times = due.select(time.alias("time"), date_diff_part(period, origin, time).alias("crossed"))
+    crossed = F.col("crossed")
+    number = F.when(F.col("time") > date_add_part(period, crossed, origin), crossed).otherwise(crossed - 1)
+    counts = times.groupBy(number.alias("number")).count()
+    start, end = (date_add_part(period, F.col("number") + offset, origin) for offset in (0, 1))
+    return sorted(LoadedPeriod(*row) for row in counts.select(start, end, "count").collect())

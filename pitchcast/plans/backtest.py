@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast.functions.dates import Moment
-from pitchcast.models.definitions import Derived, DixonColes, Forecaster, Model
+from pitchcast.models.definitions import Derived, Model, Trained
 from pitchcast.models.documents import run_documents
 from pitchcast.models.evidence import History
 from pitchcast.models.fitting import plan_runs
@@ -74,7 +74,11 @@ class RunTables(RunStore):
                 self.warehouse.delete(table, computed.runs.select(*RUN_KEY))
             self.warehouse.append(table, rows)
 
-        tables = {"model_run": computed.runs, "model_parameter": computed.parameters, "model_forecast": computed.forecasts}
+        tables = {
+            "model_run": computed.runs,
+            "model_parameter": computed.parameters,
+            "model_forecast": computed.forecasts,
+        }
         with self.warehouse.transaction():
             concurrently(self.warehouse.spark, *(partial(write, *table) for table in tables.items()))
 
@@ -97,7 +101,8 @@ class RunDocuments(RunStore):
         )
 
         def write_documents() -> None:
-            land_documents(warehouse, "base_backtest", run_documents(Runs(runs, computed.parameters, forecasts)), refresh)
+            documents = run_documents(Runs(runs, computed.parameters, forecasts))
+            land_documents(warehouse, "base_backtest", documents, refresh)
 
         def write_scorelines() -> None:
             """The rows come straight from the forecasts instead of being parsed back."""
@@ -148,7 +153,7 @@ def backtest(
 
 
 def train_runs(
-    store: RunStore, models: Mapping[str, DixonColes | Forecaster], history: History, finished: DataFrame, refresh: bool
+    store: RunStore, models: Mapping[str, Trained], history: History, finished: DataFrame, refresh: bool
 ) -> DataFrame:
     """Train and save a run of each model for every matchday of the `finished` matches. Returns the new runs."""
     plan = plan_runs(history.fixtures, finished, models, saved=None if refresh else store.saved_runs())
@@ -176,9 +181,10 @@ def derive_runs(
         coverage = coverage.join(dates, ["league_id", "date"], "left_semi")
     if not refresh:
         coverage = coverage.join(target.saved_runs(), RUN_KEY, "left_anti")
-    wanted = snapshot(coverage, ready=F.expr("count_if(size(missing) = 0)"), blocked=F.expr("count_if(size(missing) > 0)"))
+    has_parents = F.expr("size(missing) = 0")
+    wanted = snapshot(coverage, ready=F.count_if(has_parents), blocked=F.count_if(~has_parents))
     logger.info("Deriving %(ready)d runs; %(blocked)d lack a parent", wanted.metrics)
-    ready = wanted.rows.where("size(missing) = 0")
+    ready = wanted.rows.where(has_parents)
 
     def report_missing() -> None:
         target.warehouse.delete("missing_parent", wanted.rows.select(*RUN_KEY))
@@ -194,10 +200,11 @@ def derive_runs(
     return ready
 
 
-def forecast_upcoming(warehouse: Warehouse, history: History, models: Mapping[str, DixonColes | Forecaster]) -> DataFrame:
+def forecast_upcoming(warehouse: Warehouse, history: History, models: Mapping[str, Trained]) -> DataFrame:
     """Train each league as of the day after its last finished match, and forecast what is still to be played.
 
-    Replaces `upcoming_run`, `upcoming_parameter` and `upcoming_forecast`, and returns the last; `date` is the as-of day.
+    Replaces `upcoming_run`, `upcoming_parameter` and `upcoming_forecast`, and returns the last. Their `date` is
+    the day as of which the league was trained.
     """
     latest = finished_matches(history.fixtures).groupBy("league_id").agg(F.expr("date_add(max(date), 1) AS date"))
     plan = plan_runs(history.fixtures, latest, models)

@@ -18,7 +18,8 @@ from pitchcast.sources.warehouse import Warehouse
 def build_staging(warehouse: Warehouse) -> None:
     """Rebuild league, season, match, team, player, shot and match_xg, parsing every document once.
 
-    Values that fail their type are listed in `rejected_match_value` and `rejected_shot_value`.
+    Values that fail their type are listed in `rejected_match_value` and `rejected_shot_value`. The matches that
+    models can use, one complete row per id, make up `fixture`; the others are in `rejected_match` with a reason.
     """
     matches, shots = concurrently(
         warehouse.spark,
@@ -32,18 +33,21 @@ def build_staging(warehouse: Warehouse) -> None:
         match_ids = match.where("id IS NOT NULL").selectExpr("id AS match_id").distinct()
         warehouse.replace("match_xg", match_xg(match_ids, shot))
 
-    def build_dimensions() -> None:
+    def build_the_rest() -> None:
+        screened = staging.screen_matches(staging.stage_match(matches))
         warehouse.replace_all(
             league=warehouse.read("base_league"),
             season=warehouse.read("base_season"),
             team=staging.stage_team(matches),
             player=staging.stage_player(shots),
+            fixture=screened.where("reason IS NULL").drop("reason"),
+            rejected_match=screened.where("reason IS NOT NULL"),
             rejected_match_value=staging.rejected_values(matches, "league_id", "season_id"),
             rejected_shot_value=staging.rejected_values(shots, "match_id"),
         )
 
     with warehouse.transaction():
-        concurrently(warehouse.spark, build_facts, build_dimensions)
+        concurrently(warehouse.spark, build_facts, build_the_rest)
 
 
 def build_resimulation(warehouse: Warehouse) -> DataFrame:

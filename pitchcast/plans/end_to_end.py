@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pitchcast.functions.dates import Moment
 from pitchcast.models.evidence import History
 from pitchcast.models.registry import BACKTEST_START, XG_MODEL, models_in_stages
-from pitchcast.operators.staging import screen_matches
 from pitchcast.plans.backtest import RunDocuments, backtest
 from pitchcast.plans.ingest import ingest
 from pitchcast.plans.resimulate import resimulate
@@ -24,19 +23,25 @@ _PROGRESS = "pages_to_forecasts"
 def pages_to_forecasts(
     warehouse: Warehouse, pages: DataFrame, models: Iterable[str] = (XG_MODEL,), start: Moment = BACKTEST_START
 ) -> None:
-    """Ingest the newest pages, screen the staged matches, resimulate them and backtest `models`.
+    """Ingest and stage the newest pages, resimulate the matches and backtest `models`.
 
     Pages may revise old matches, so every stage refreshes. Each commits its tables together with a note that it
     is done: after a stop the job restarts at the first unfinished stage, and after a full run it starts afresh.
     """
     models = list(models)
     models_in_stages(models)
-    stages = {
-        "ingest": lambda: ingest(warehouse, pages, refresh=True),
-        "screen": lambda: screen_staged_matches(warehouse),
-        "resimulate": lambda: resimulate(warehouse, warehouse.read("fixture"), warehouse.read("shot"), refresh=True),
-        "backtest": lambda: backtest(RunDocuments(warehouse), staged_history(warehouse), models, start=start, refresh=True),
-    }
+
+    def ingest_stage() -> None:
+        ingest(warehouse, pages, refresh=True)
+
+    def resimulate_stage() -> None:
+        history = staged_history(warehouse)
+        resimulate(warehouse, history.fixtures, history.shots, refresh=True)
+
+    def backtest_stage() -> None:
+        backtest(RunDocuments(warehouse), staged_history(warehouse), models, start=start, refresh=True)
+
+    stages = {"ingest": ingest_stage, "resimulate": resimulate_stage, "backtest": backtest_stage}
     done = warehouse.marked(_PROGRESS, [])
     for name, stage in stages.items():
         if name not in done:
@@ -47,14 +52,6 @@ def pages_to_forecasts(
                 warehouse.mark(_PROGRESS, done if len(done) < len(stages) else [])
 
 
-def screen_staged_matches(warehouse: Warehouse) -> None:
-    """Split the staged `match` table into `fixture`, one complete row per id, and `rejected_match` with reasons."""
-    screened = screen_matches(warehouse.read("match"))
-    warehouse.replace_all(
-        fixture=screened.where("reason IS NULL").drop("reason"), rejected_match=screened.where("reason IS NOT NULL")
-    )
-
-
 def staged_history(warehouse: Warehouse) -> History:
     """The screened fixtures, staged shots and stored resimulations, for models to learn from."""
     resimulation = warehouse.read("resimulation") if "resimulation" in warehouse else None

@@ -6,12 +6,13 @@ from collections.abc import Collection
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchcast.functions.columns import safe_cast
 from pitchcast.operators.staging import match_records
 from pitchcast.plans.build import build_staging
-from pitchcast.runtime import concurrently, materialize
+from pitchcast.runtime import concurrently, materialize, widen
 from pitchcast.sources.landing import assign_ids, land_documents, register_names, verify_keys
 from pitchcast.sources.pages import (
     SHOTS,
@@ -22,6 +23,7 @@ from pitchcast.sources.pages import (
     usable_pages,
     with_page_keys,
 )
+from pitchcast.sources.schemas import LANDING_KEYS
 from pitchcast.sources.warehouse import Warehouse
 
 
@@ -45,42 +47,22 @@ def ingest(
     An unusable page goes to `rejected_page` and never removes a document. Both landing tables change in one
     commit, so a league-season is never stored without its shots.
     """
-    spark = warehouse.spark
-
-    def wanted_seasons(keyed_pages: DataFrame) -> DataFrame:
-        wanted = season_pages(keyed_pages)
-        for column, names in (("league", leagues), ("season", seasons)):
-            if names is not None:
-                wanted = wanted.where(F.col(column).isin(*map(str, names)))
-        return wanted
-
-    def choose(table: str, candidates: DataFrame, *key: str) -> DataFrame:
-        """Pages compete by their ids and times alone; only the winners' payloads are moved."""
-        newest = newest_pages(candidates.select(*key, "fetch_id", "fetched_at"), *key)
-        identified = assign_ids(warehouse, table, newest)
-        return materialize(identified if refresh else identified.where("is_new"))
-
-    def land(table: str, chosen: DataFrame) -> DataFrame:
-        payloads = usable_pages(documents).selectExpr("fetch_id", "payload AS json").join(chosen, "fetch_id")
-        return land_documents(warehouse, table, payloads.dropDuplicates(["fetch_id"]), refresh)
-
-    def land_lists_and_shots() -> Landed:
-        lists = choose("base_matches", _with_name_ids(warehouse, wanted_seasons(usable)), "league_id", "season_id")
-        finished = match_records(land("base_matches", lists)).where("is_result").selectExpr("id AS match_id")
-        match_pages = usable.where(f"kind = '{SHOTS}'").selectExpr("*", "try_cast(doc_key AS bigint) AS match_id")
-        shots = choose("base_shots", match_pages.join(finished, "match_id", "left_semi"), "match_id")
-        land("base_shots", shots)
-        return Landed(lists, shots)
+    wanted = F.lit(True)
+    for column, names in (("league", leagues), ("season", seasons)):
+        if names is not None:
+            wanted &= F.col(column).isin(*map(str, names))
 
     with warehouse.transaction():
         documents, _ = concurrently(
-            spark,
-            lambda: materialize(extract_documents(pages)),
-            lambda: register_dimensions(warehouse, wanted_seasons(with_page_keys(pages))),
+            warehouse.spark,
+            lambda: materialize(extract_documents(widen(pages))),
+            lambda: register_dimensions(warehouse, season_pages(with_page_keys(pages)).where(wanted)),
+        )
+        landed, _ = concurrently(
+            warehouse.spark,
+            lambda: _land(warehouse, usable_pages(documents), wanted, refresh),
+            lambda: set_pages_aside(warehouse, documents),
         )
-        usable = usable_pages(documents)
-        landed, _ = concurrently(spark, land_lists_and_shots, lambda: set_pages_aside(warehouse, documents))
-        concurrently(spark, *(partial(verify_keys, warehouse, table) for table in ("base_matches", "base_shots")))
     build_staging(warehouse)
     return landed
 
@@ -100,6 +82,26 @@ def set_pages_aside(warehouse: Warehouse, documents: DataFrame) -> None:
     warehouse.append_missing("rejected_page", unusable_pages(documents), ["fetch_id"])
 
 
+def _land(warehouse: Warehouse, usable: DataFrame, wanted: Column, refresh: bool) -> Landed:
+    """Pages compete by their ids and times alone, so only the winners' payloads are moved."""
+
+    def land_newest(table: str, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+        key = LANDING_KEYS[table]
+        newest = assign_ids(warehouse, table, newest_pages(candidates.select(*key, "fetch_id", "fetched_at"), *key))
+        chosen = materialize(newest if refresh else newest.where("is_new"))
+        payloads = usable.selectExpr("fetch_id", "payload AS json").join(chosen, "fetch_id")
+        documents = land_documents(warehouse, table, payloads.dropDuplicates(["fetch_id"]), refresh)
+        if refresh:
+            verify_keys(warehouse, table, chosen)
+        return chosen, documents
+
+    lists, documents = land_newest("base_matches", _with_name_ids(warehouse, season_pages(usable).where(wanted)))
+    finished = match_records(documents).where("is_result").selectExpr("id AS match_id")
+    match_pages = usable.where(f"kind = '{SHOTS}'").withColumn("match_id", safe_cast("doc_key", "bigint"))
+    shots, _ = land_newest("base_shots", match_pages.join(finished, "match_id", "left_semi"))
+    return Landed(lists, shots)
+
+
 def _with_name_ids(warehouse: Warehouse, named: DataFrame) -> DataFrame:
     for dimension in ("league", "season"):
         ids = warehouse.read(f"base_{dimension}").groupBy("name").agg(F.min("id")).toDF(dimension, f"{dimension}_id")

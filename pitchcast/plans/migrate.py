@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchcast.runtime import concurrently
-from pitchcast.sources.landing import new_id, verify_keys
+from pitchcast.sources.landing import new_id
 from pitchcast.sources.schemas import LANDING_KEYS, TABLES
 from pitchcast.sources.warehouse import Warehouse
 
@@ -18,19 +18,20 @@ UNKNOWN_VERSION = "unknown"
 
 
 class Migration(NamedTuple):
-    """What was done to a table ('created', 'migrated' or 'unchanged'), the changes, and the rows it now has."""
+    """What was done to a table ('created', 'migrated' or 'unchanged'), the changes, and what it now holds."""
 
     table_name: str
     action: str
     changes: str
     row_count: int
+    repeated_keys: int
 
 
 def migrate(warehouse: Warehouse) -> list[Migration]:
     """Give every landing table its declared columns and types. Derived tables are not touched.
 
     Missing ids are assigned and a missing version becomes 'unknown'. All tables change in one commit, and none
-    does if a key or document column is missing, a value would not survive its cast, or a key repeats.
+    does if a key or document column is missing or a value would not survive its cast.
     """
     with warehouse.transaction():
         return concurrently(warehouse.spark, *(partial(_migrate_table, warehouse, table) for table in LANDING_KEYS))
@@ -40,19 +41,28 @@ def _migrate_table(warehouse: Warehouse, table: str) -> Migration:
     schema = StructType.fromDDL(TABLES[table])
     if table not in warehouse:
         warehouse.create(table, schema)
-        return Migration(table, "created", "", 0)
+        return Migration(table, "created", "", 0, 0)
 
     stored = warehouse.read(table)
-    have, want = dict(stored.dtypes), {field.name: field.dataType.simpleString() for field in schema}
-    changes = [
-        *(f"add {name}" for name in want if name not in have),
-        *(f"drop {name}" for name in have if name not in want),
-        *(f"cast {name} from {have[name]} to {want[name]}" for name in want if have.get(name, want[name]) != want[name]),
-    ] or (["reorder columns"] if list(have) != list(want) else [])
+    want = {field.name: field.dataType.simpleString() for field in schema}
+    changes = _changes(dict(stored.dtypes), want)
     if changes:
-        warehouse.replace(table, _converted(stored, table, want))
-    verify_keys(warehouse, table)
-    return Migration(table, "migrated" if changes else "unchanged", "; ".join(changes), warehouse.read(table).count())
+        stored = warehouse.replace(table, _converted(stored, table, want))
+    keys = stored.groupBy(*LANDING_KEYS[table]).count()
+    contents = keys.selectExpr("coalesce(sum(count), 0)", "count_if(count > 1)").first()
+    return Migration(table, "migrated" if changes else "unchanged", "; ".join(changes), *contents)
+
+
+def _changes(have: dict[str, str], want: dict[str, str]) -> list[str]:
+    changes = [f"drop {name}" for name in have if name not in want]
+    for name, data_type in want.items():
+        if name not in have:
+            changes.append(f"add {name}")
+        elif have[name] != data_type:
+            changes.append(f"cast {name} from {have[name]} to {data_type}")
+    if not changes and list(have) != list(want):
+        changes.append("reorder columns")
+    return changes
 
 
 def _converted(stored: DataFrame, table: str, want: dict[str, str]) -> DataFrame:

@@ -6,7 +6,12 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from pitchcast.operators.resimulation import invalid_shots, listed_scorelines, pack_resimulations, with_goal_distributions
+from pitchcast.operators.resimulation import (
+    invalid_shots,
+    listed_scorelines,
+    pack_resimulations,
+    with_goal_distributions,
+)
 from pitchcast.operators.selection import finished_matches, select_shots
 from pitchcast.operators.staging import stage_resimulation
 from pitchcast.runtime import concurrently, materialize, spread, widen

@@ -26,7 +26,8 @@ _SCORING_AVERAGES = f"""
 WITH history AS ({window_matches(360)}),
 rate AS (
     SELECT league_id, date, team_id, (sum(goals) + 1) / (count(*) + 1) AS rate
-    FROM (SELECT *, unnest([home_team_id, away_team_id]) AS team_id, unnest([home_goals, away_goals]) AS goals FROM history)
+    FROM (SELECT *, unnest([home_team_id, away_team_id]) AS team_id, unnest([home_goals, away_goals]) AS goals
+          FROM history)
     GROUP BY ALL)
 SELECT f.league_id, f.date, match_id, train_matches, coalesce(h.rate, 1) AS home_rate, coalesce(a.rate, 1) AS away_rate
 FROM ({FINISHED}) f

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchcast.functions.dates import date_add_part, date_trunc_part
 from pitchcast.functions.numeric import safe_add
 from pitchcast.functions.urls import url_host, url_parameter, url_path
 from pitchcast.operators import reshape
@@ -32,11 +33,22 @@ def url_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.withColumns(parts).drop("url")
 
 
+def crawl_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct fetches of every hour from the first to the last, so that an outage shows as a run of zeros."""
+    fetches = read_table(spark, data_dir, "site_pages").withColumn("date_hour", date_trunc_part("hour", "fetched_at"))
+    start, end = fetches.select(F.min("date_hour"), date_add_part("hour", 1, F.max("date_hour"))).first()
+    busy_hours = fetches.groupBy("date_hour").agg(F.expr("count(DISTINCT fetch_id) AS fetches"))
+    if start is None:
+        return busy_hours
+    return reshape.date_spine(spark, "hour", start, end).join(busy_hours, "date_hour", "left").fillna(0)
+
+
 def register_dimensions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Register the league and season names found in page URLs, and list all names with their ids."""
-    warehouse = open_warehouse(spark, warehouse_dir, data_dir, PAGE_TABLES[:2])
+    warehouse = open_warehouse(spark, warehouse_dir, data_dir, ["base_league", "base_season"])
     before = {dimension: warehouse.read(f"base_{dimension}") for dimension in ("league", "season")}
-    added = ingest.register_dimensions(warehouse, season_pages(with_page_keys(read_table(spark, data_dir, "site_pages"))))
+    named_pages = season_pages(with_page_keys(read_table(spark, data_dir, "site_pages")))
+    added = ingest.register_dimensions(warehouse, named_pages)
     names = {
         dimension: stored.selectExpr("name", "id", "false AS is_new").union(new.selectExpr("name", "id", "true"))
         for (dimension, stored), new in zip(before.items(), added, strict=True)
@@ -47,7 +59,7 @@ def register_dimensions(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def ingest_pages(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Land the league-seasons that are not stored yet, and sum up every stored one from the staged tables."""
     warehouse = open_warehouse(spark, warehouse_dir, data_dir, PAGE_TABLES)
-    landed = ingest.ingest(warehouse, read_documents(spark, data_dir, "site_pages"))
+    landed = ingest.ingest(warehouse, read_table(spark, data_dir, "site_pages"))
 
     key = LANDING_KEYS["base_matches"]
     listings = warehouse.read("match").groupBy(*key, F.expr("id AS match_id")).agg(
@@ -66,7 +78,7 @@ def ingest_pages(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def ingest_pages_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace stored documents by those of the newest pages, and say what happened to each."""
     warehouse = open_warehouse(spark, warehouse_dir, data_dir, PAGE_TABLES)
-    landed = ingest.ingest(warehouse, read_documents(spark, data_dir, "site_pages"), refresh=True)
+    landed = ingest.ingest(warehouse, read_table(spark, data_dir, "site_pages"), refresh=True)
 
     key = LANDING_KEYS["base_matches"]
     contents = warehouse.read("match").groupBy(*key).agg(

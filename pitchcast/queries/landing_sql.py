@@ -67,9 +67,16 @@ SELECT DISTINCT fetch_id,
 FROM (SELECT *, replace(replace(url, 'http://', ''), 'https://', '') AS s FROM site_pages)
 """
 
+CRAWL_CALENDAR = """
+WITH fetched AS (SELECT DISTINCT fetch_id, date_trunc('hour', fetched_at) AS date_hour FROM site_pages)
+SELECT date_hour, count(fetch_id) AS fetches
+FROM (SELECT unnest(generate_series(min(date_hour), max(date_hour), INTERVAL 1 HOUR)) AS date_hour FROM fetched)
+LEFT JOIN fetched USING (date_hour) GROUP BY ALL
+"""
+
 INGEST_PAGES = f"""
 WITH documents AS ({_documents_after("doc_key NOT IN (SELECT doc_key FROM stored)")})
-SELECT split_part(l.doc_key, '/', 1) AS league, split_part(l.doc_key, '/', 2) AS season, l.action,
+SELECT split_part(l.doc_key, '/', 1) AS league, l.doc_key[length(league) + 2:] AS season, l.action,
        l.records AS matches, len(list_filter(l.elements, lambda e: (e ->> 'isResult') = 'true')) AS finished,
        coalesce(sum(s.records), 0)::BIGINT AS shots, coalesce(sum(s.xg), 0) AS xg
 FROM (SELECT *, payload ->> '$[*].id' AS ids FROM documents WHERE kind = 'matches') l

@@ -56,10 +56,12 @@ def league_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rest_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar boundaries between each team's consecutive fixtures, and the periods that each falls in."""
-    sides = match_sides(dated_matches(read_table(spark, data_dir, "fixtures"))).select("match_id", "is_home", "team_id", "kickoff")
+    matches = dated_matches(read_table(spark, data_dir, "fixtures"))
+    sides = match_sides(matches).select("match_id", "is_home", "team_id", "kickoff")
     order = ["kickoff", "match_id", "NOT is_home"]
     ordered = with_previous(sides, ["team_id"], order, "kickoff", buckets=["trunc(date(kickoff), 'week')"])
-    gaps = {f"{part}s": date_diff_part(part, "previous", "kickoff") for part in ("hour", "day", "week", "month", "year")}
+    parts = "hour", "day", "week", "month", "year"
+    gaps = {f"{part}s": date_diff_part(part, "previous", "kickoff") for part in parts}
     periods = {
         "week_start": date_trunc_part("week", "kickoff"),
         "month_end": last_day_of("month", "kickoff"),

@@ -5,18 +5,21 @@ from pitchcast.queries.scoring_sql import RESULTS
 from pitchcast.queries.staging_sql import MATCH_XG
 
 _SIDES = """
-SELECT id AS match_id, league_id, season_id, kickoff, kickoff::DATE AS date, is_result, unnest([true, false]) AS is_home,
+SELECT id AS match_id, league_id, season_id, kickoff, kickoff::DATE AS date, is_result,
+       unnest([true, false]) AS is_home,
        unnest([home_team_id, away_team_id]) AS team_id, unnest([away_team_id, home_team_id]) AS opponent_id
 FROM fixtures
 """
 
 EXPECTED_POINTS_TABLE = f"""
 WITH side AS (
-    SELECT league_id, season_id, unnest([home_team_id, away_team_id]) AS team_id, p_draw, unnest([p_home, p_away]) AS p_win,
+    SELECT league_id, season_id, unnest([home_team_id, away_team_id]) AS team_id,
+           p_draw, unnest([p_home, p_away]) AS p_win,
            unnest([home_goals, away_goals]) AS scored, unnest([away_goals, home_goals]) AS conceded
     FROM ({RESIMULATED_OUTCOMES}) JOIN ({RESULTS}) USING (match_id))
 SELECT *, (rank() OVER (
-    PARTITION BY league_id, season_id ORDER BY points DESC, goals_for - goals_against DESC, goals_for DESC))::INT AS position
+    PARTITION BY league_id, season_id
+    ORDER BY points DESC, goals_for - goals_against DESC, goals_for DESC))::INT AS position
 FROM (
     SELECT league_id, season_id, team_id, count(*) AS played,
            sum(scored)::BIGINT AS goals_for, sum(conceded)::BIGINT AS goals_against,
@@ -39,7 +42,8 @@ GROUP BY f.match_id, f.is_home, f.team_id
 
 LEAGUE_TURNOVER = f"""
 WITH later AS (
-    SELECT DISTINCT league_id, try_cast(name AS INT) AS season, team_id FROM ({_SIDES}) JOIN base_season ON id = season_id),
+    SELECT DISTINCT league_id, try_cast(name AS INT) AS season, team_id
+    FROM ({_SIDES}) JOIN base_season ON id = season_id),
 earlier AS (SELECT * REPLACE (season + 1 AS season) FROM later)
 SELECT * FROM (
     SELECT *, 'stayed' AS status FROM (FROM later INTERSECT FROM earlier)
@@ -61,7 +65,8 @@ SELECT * FROM member JOIN (
 
 LEAGUE_CALENDAR = """
 SELECT d.league_id, date_day, count(id) AS scheduled, count(*) FILTER (is_result) AS finished,
-       (coalesce(sum(home_goals) FILTER (is_result), 0) + coalesce(sum(away_goals) FILTER (is_result), 0))::BIGINT AS goals
+       (coalesce(sum(home_goals) FILTER (is_result), 0)
+        + coalesce(sum(away_goals) FILTER (is_result), 0))::BIGINT AS goals
 FROM (
     SELECT league_id, unnest(generate_series(min(kickoff)::DATE, max(kickoff)::DATE, INTERVAL 1 DAY))::DATE AS date_day
     FROM fixtures GROUP BY league_id) d
@@ -75,8 +80,10 @@ SELECT match_id, is_home, team_id,
        (days + dayofweek(previous)) // 7 AS weeks,
        date_diff('month', previous, kickoff) AS months, date_diff('year', previous, kickoff) AS years,
        date_trunc('week', kickoff)::TIMESTAMP AS week_start, last_day(kickoff) AS month_end,
-       last_day(date_trunc('quarter', kickoff) + INTERVAL 2 MONTH) AS quarter_end, kickoff + INTERVAL 72 HOUR AS rested_at
-FROM (SELECT *, lag(kickoff) OVER (PARTITION BY team_id ORDER BY kickoff, match_id, is_home DESC) AS previous FROM ({_SIDES}))
+       last_day(date_trunc('quarter', kickoff) + INTERVAL 2 MONTH) AS quarter_end,
+       kickoff + INTERVAL 72 HOUR AS rested_at
+FROM (SELECT *, lag(kickoff) OVER (PARTITION BY team_id ORDER BY kickoff, match_id, is_home DESC) AS previous
+      FROM ({_SIDES}))
 """
 
 TRAVEL_DISTANCES = """
@@ -89,7 +96,8 @@ FROM fixtures f LEFT JOIN teams h ON h.id = home_team_id LEFT JOIN teams a ON a.
 
 UNPIVOT_FIXTURES = """
 SELECT id, league_id,
-       unnest(['home_goals', 'away_goals', 'home_xg', 'away_xg', 'forecast_h', 'forecast_d', 'forecast_a']) AS field_name,
+       unnest(['home_goals', 'away_goals', 'home_xg', 'away_xg', 'forecast_h', 'forecast_d', 'forecast_a'])
+           AS field_name,
        unnest([home_goals, away_goals, home_xg, away_xg, forecast_h, forecast_d, forecast_a]) AS value
 FROM fixtures
 """

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchcast.operators import reshape, shooting, validation
-from pitchcast.operators.checks import is_one_of
+from pitchcast.operators.comparison import compare_match_lists
 from pitchcast.operators.scoring import outcome_probabilities
 from pitchcast.operators.selection import dated_matches, finished_matches
-from pitchcast.operators.staging import match_records
-from pitchcast.plans.audit import CONDITIONAL_CHECKS, STANDARD_CHECKS, audit
+from pitchcast.operators.staging import stage_backtest_scoreline
+from pitchcast.plans.audit import audit
+from pitchcast.plans.suites import CONDITIONAL_CHECKS, LANDING_CHECKS, STANDARD_CHECKS
 from pitchcast.runtime import materialize, snapshot
 from pitchcast.sources.pages import extract_documents, newest_pages, season_pages, usable_pages, with_page_keys
-from pitchcast.sources.schemas import FORECAST_KEY
-from pitchcast.sources.tables import open_warehouse, read_table, read_tables
+from pitchcast.sources.schemas import FORECAST_KEY, LANDING_KEYS
+from pitchcast.sources.tables import open_warehouse, read_documents, read_table, read_tables
 
 # The labels that a shot may carry, and placeholders that it may not.
 ACCEPTED_LABELS = {
@@ -31,8 +32,9 @@ RECENCY_AS_OF = "2018-04-02"
 
 def check_suite(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The failures of each standard check of the staged tables and the forecasts."""
-    tables = {"backtest_outcome": materialize(outcome_probabilities(read_table(spark, data_dir, "backtest_scoreline")))}
-    tables |= {name: read_table(spark, data_dir, name) for name in {check.table for check in STANDARD_CHECKS} - set(tables)}
+    stored = "base_league", "base_season", "players", "teams", "fixtures", "shots"
+    tables = {name: read_table(spark, data_dir, name) for name in stored}
+    tables["backtest_outcome"] = materialize(outcome_probabilities(read_table(spark, data_dir, "backtest_scoreline")))
     results = audit(open_warehouse(spark, warehouse_dir), tables, STANDARD_CHECKS).results
     return results.select("table_name", "column_name", "check_name", "failures")
 
@@ -44,6 +46,14 @@ def check_filtered_rules(spark: SparkSession, data_dir: str, warehouse_dir: str
     return results.selectExpr("check_name AS rule", "checked", "failures")
 
 
+def check_landing_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The failures of each check of the landing tables, and of the scoreline table against the saved runs."""
+    tables = {name: read_table(spark, data_dir, name) for name in (*LANDING_KEYS, "backtest_scoreline")}
+    tables["flattened"] = materialize(stage_backtest_scoreline(read_documents(spark, data_dir, "base_backtest")))
+    results = audit(open_warehouse(spark, warehouse_dir), tables, LANDING_CHECKS).results
+    return results.select("table_name", "column_name", "check_name", "failures")
+
+
 def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast scorelines that are stored more than once."""
     scorelines = read_table(spark, data_dir, "backtest_scoreline")
@@ -51,22 +61,15 @@ def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_value_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shot labels that are outside their accepted list or inside a forbidden one, found in one scan."""
-    rules = [
-        *(("accepted_values", column, f"NOT {is_one_of(column, values)}") for column, values in ACCEPTED_LABELS.items()),
-        *(("not_accepted_values", column, is_one_of(column, values)) for column, values in FORBIDDEN_LABELS.items()),
-    ]
-    cells = ", ".join(f"'{name}', '{column}', {column}, {offends}" for name, column, offends in rules)
-    labels = read_table(spark, data_dir, "shots").where(" OR ".join(offends for *_, offends in rules)).selectExpr(
-        f"stack({len(rules)}, {cells}) AS (check_name, column_name, value, offends)"
-    )
-    return labels.where("offends").groupBy("check_name", "column_name", "value").agg(F.expr("count(*) AS row_count"))
+    """The shot labels that are outside their accepted list or inside a forbidden one."""
+    return validation.offending_values(read_table(spark, data_dir, "shots"), ACCEPTED_LABELS, FORBIDDEN_LABELS)
 
 
 def check_column_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of the shots, the finished fixtures and the unplayed ones are empty or constant."""
     fixtures, shots = read_tables(spark, data_dir, "fixtures", "shots")
-    relations = {"shots": shots, "finished": fixtures.where("is_result"), "unplayed": fixtures.where("is_result IS NOT TRUE")}
+    finished, unplayed = fixtures.where("is_result"), fixtures.where("is_result IS NOT TRUE")
+    relations = {"shots": shots, "finished": finished, "unplayed": unplayed}
     profiles = {name: validation.column_health(rows) for name, rows in relations.items()}
     return reshape.union_relations(profiles, source_column="relation")
 
@@ -87,7 +90,8 @@ def check_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_sequential_values(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Gaps and repeats in match ids, shot ids and weeks of play; their numbers are written to `sequence_report`."""
     fixtures, shots = read_tables(spark, data_dir, "fixtures", "shots")
-    ids = reshape.union_relations({"match_ids": fixtures, "shot_ids": shots}, include=["id"], source_column="check_name")
+    numbered = {"match_ids": fixtures, "shot_ids": shots}
+    ids = reshape.union_relations(numbered, include=["id"], source_column="check_name")
     weeks = fixtures.selectExpr("'match_weeks' AS check_name", "trunc(date(kickoff), 'week') AS monday").distinct()
     as_text = ["check_name", "string(value) AS value", "string(previous_value) AS previous_value"]
     id_breaks = validation.sequence_breaks(ids, "id", by=["check_name"]).selectExpr(*as_text)
@@ -96,32 +100,29 @@ def check_sequential_values(spark: SparkSession, data_dir: str, warehouse_dir: s
     warehouse = open_warehouse(spark, warehouse_dir)
     with warehouse.transaction():
         breaks = warehouse.replace("sequence_break", id_breaks.union(week_breaks))
-        counts = breaks.selectExpr(*(f"count_if(check_name = '{name}') AS {name}" for name in ("match_ids", "shot_ids", "match_weeks")))
-        warehouse.replace("sequence_report", counts.unpivot([], None, "check_name", "failures"))
+        counts = (f"count_if(check_name = '{name}') AS {name}" for name in (*numbered, "match_weeks"))
+        warehouse.replace("sequence_report", breaks.selectExpr(*counts).unpivot([], None, "check_name", "failures"))
     return breaks
 
 
 def check_exclusive_ranges(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How many of the players' spells with teams overlap, under each rule; those are written to `failing_spell`."""
     fixtures, shots = read_tables(spark, data_dir, "fixtures", "shots")
-    appearances = shots.where("player_id IS NOT NULL AND team_id IS NOT NULL").select("player_id", "team_id", "match_id")
-    spells = (
-        appearances.join(dated_matches(fixtures), "match_id")
-        .groupBy("player_id", "team_id", "season_id")
-        .agg(F.expr("min(date) AS lower"), F.expr("max(date) AS upper"))
-    )
-    spells = snapshot(spells, spells=F.count("*"))
-
+    spells = snapshot(shooting.player_spells(shots, dated_matches(fixtures)), spells=F.count("*"))
     settings = [(gaps, zero_length) for gaps in validation.GAP_RULES for zero_length in (True, False)]
-    verdicts = ", ".join(f"'{gaps}', {zero}, {validation.range_violation('lower', 'upper', gaps, zero)}" for gaps, zero in settings)
+    verdicts = ", ".join(
+        f"'{gaps}', {zero_length}, {validation.range_violation('lower', 'upper', gaps, zero_length)}"
+        for gaps, zero_length in settings
+    )
     judged = validation.with_next_range(spells.rows, "lower", "upper", ["player_id"]).selectExpr(
         "*", f"stack({len(settings)}, {verdicts}) AS (gaps, zero_length_allowed, fails)"
     )
     failing = open_warehouse(spark, warehouse_dir).replace("failing_spell", judged.where("fails").drop("fails"))
+
     counts = ", ".join(
-        f"""struct('{gaps}' AS gaps, {zero} AS zero_length_allowed, {spells.metrics['spells']}L AS spells,
-            count_if(gaps = '{gaps}' AND zero_length_allowed = {zero}) AS failures)"""
-        for gaps, zero in settings
+        f"""struct('{gaps}' AS gaps, {zero_length} AS zero_length_allowed, {spells.metrics["spells"]}L AS spells,
+            count_if(gaps = '{gaps}' AND zero_length_allowed = {zero_length}) AS failures)"""
+        for gaps, zero_length in settings
     )
     return failing.selectExpr(f"array({counts}) AS counts").selectExpr("inline(counts)")
 
@@ -129,39 +130,17 @@ def check_exclusive_ranges(spark: SparkSession, data_dir: str, warehouse_dir: st
 def check_refresh_equality(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """What a refresh would change in each stored match list; the rows that differ are written to `list_difference`."""
     pages, stored = read_tables(spark, data_dir, "site_pages", "base_matches")
-    season = ["league", "season"]
-    for dimension in season:
-        stored = stored.join(read_table(spark, data_dir, f"base_{dimension}").toDF(f"{dimension}_id", dimension), f"{dimension}_id")
+    key = ["league", "season"]
+    for dimension in key:
+        names = read_table(spark, data_dir, f"base_{dimension}").toDF(f"{dimension}_id", dimension)
+        stored = stored.join(names, f"{dimension}_id")
     league_pages = season_pages(with_page_keys(pages)).drop("kind", "doc_key")
-    fresh = newest_pages(usable_pages(extract_documents(league_pages)), *season)
-    pairs = materialize(stored.select(*season, "json").join(fresh.select(*season, "payload"), season))
-
-    compared = [*season, "id", "kickoff", "is_result", "home_goals", "away_goals", "home_xg", "away_xg"]
-    lists = (match_records(pairs.selectExpr(*season, f"{text} AS json")) for text in ("json", "payload"))
-    rows = materialize(validation.tally(*lists, compared))
-    differing = rows.where("left_rows = 0 OR right_rows = 0").selectExpr("if(left_rows > 0, 'stored', 'fresh') AS list", *compared)
-    open_warehouse(spark, warehouse_dir).replace("list_difference", differing)
-
-    figures = {
-        "stored_rows": "sum(left_rows)",
-        "fresh_rows": "sum(right_rows)",
-        "only_stored": "count_if(right_rows = 0)",
-        "only_fresh": "count_if(left_rows = 0)",
-        "in_both": "count_if(left_rows > 0 AND right_rows > 0)",
-        "equality": validation.EQUALITY_FAILURES,
-        "equal_rowcount": validation.ROWCOUNT_FAILURES,
-        "fewer_results": validation.fewer_rows_failures("is_result"),
-    }
-    totals = pairs.select(*season).join(rows, season, "left").groupBy(*season).agg(
-        *(F.expr(f"coalesce({figure}, 0) AS {name}") for name, figure in figures.items())
-    )
-    cardinalities = (
-        rows.groupBy(*season, "home_goals")
-        .agg(F.expr("sum(left_rows) AS left_rows"), F.expr("sum(right_rows) AS right_rows"))
-        .groupBy(*season)
-        .agg(F.expr(f"{validation.CARDINALITY_FAILURES} AS cardinality"))
-    )
-    return totals.join(cardinalities, season, "left").fillna(0, ["cardinality"])
+    fresh = newest_pages(usable_pages(extract_documents(league_pages)), *key)
+    pairs = stored.selectExpr(*key, "json AS stored").join(fresh.selectExpr(*key, "payload AS fresh"), key)
+
+    comparison = compare_match_lists(pairs, key)
+    open_warehouse(spark, warehouse_dir).replace("list_difference", comparison.differences)
+    return comparison.summary
 
 
 def reconcile_goals(spark: SparkSession, data_dir: str) -> DataFrame:

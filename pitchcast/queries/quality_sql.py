@@ -1,8 +1,10 @@
 """DuckDB SQL for the results of `quality`."""
 
+from pitchcast.models.registry import REGISTRY
 from pitchcast.queries.landing_sql import NEWEST_PAGES, STORED_DOCUMENTS
 from pitchcast.queries.scoring_sql import OUTCOME_PROBABILITIES
-from pitchcast.queries.staging_sql import MATCH_COLUMNS
+from pitchcast.queries.staging_sql import MATCH_COLUMNS, STAGE_BACKTEST_SCORELINE
+from pitchcast.sources.schemas import LANDING_KEYS
 
 
 def _counts(check: str, columns: str, offenders: str) -> list[str]:
@@ -63,6 +65,35 @@ SELECT 'forecast_sums_to_one', count(*), count(*) FILTER (abs(forecast_h + forec
 FROM fixtures WHERE is_result
 """
 
+_REPEATED_KEYS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{", ".join(key)}' AS column_name, 'unique_combination' AS check_name,
+               count(*) AS failures
+        FROM (SELECT 1 FROM {table} GROUP BY {", ".join(key)} HAVING count(*) > 1)"""
+    for table, key in LANDING_KEYS.items()
+)
+
+CHECK_LANDING_TABLES = f"""
+WITH a AS (FROM backtest_scoreline), b AS ({STAGE_BACKTEST_SCORELINE}),
+a_models AS (SELECT model, count(*) FROM a GROUP BY ALL), b_models AS (SELECT model, count(*) FROM b GROUP BY ALL)
+{_REPEATED_KEYS}
+UNION ALL SELECT 'base_matches', 'league_id', 'relationships', count(*)
+FROM base_matches WHERE league_id NOT IN (SELECT id FROM base_league)
+UNION ALL SELECT 'base_matches', 'season_id', 'relationships', count(*)
+FROM base_matches WHERE season_id NOT IN (SELECT id FROM base_season)
+UNION ALL SELECT 'base_matches', 'json', 'not_accepted_values', count(DISTINCT json) FROM base_matches WHERE json = '[]'
+UNION ALL SELECT 'base_shots', 'match_id', 'at_least_one', (count(match_id) = 0)::INT FROM base_shots
+UNION ALL SELECT 'base_matches', '*', 'fewer_rows_than', if(surplus = 0, 1, greatest(surplus, 0))
+FROM (SELECT count(*) - (SELECT count(*) FROM base_shots) AS surplus FROM base_matches)
+UNION ALL SELECT 'base_backtest', 'model', 'accepted_values', count(DISTINCT model)
+FROM base_backtest WHERE model NOT IN {tuple(REGISTRY)}
+UNION ALL SELECT 'base_backtest', 'date', 'not_constant', (count(DISTINCT date) = 1)::INT FROM base_backtest
+UNION ALL SELECT 'backtest_scoreline', '*', 'equal_rowcount', abs(count(*) - (SELECT count(*) FROM b)) FROM a
+UNION ALL SELECT 'backtest_scoreline', '*', 'equality', x + y + abs(x - y)
+FROM (SELECT count(*) AS x, (SELECT count(*) FROM (FROM b EXCEPT FROM a)) AS y FROM (FROM a EXCEPT FROM b))
+UNION ALL SELECT 'backtest_scoreline', 'model', 'cardinality_equality', count(*)
+FROM ((FROM a_models EXCEPT FROM b_models) UNION ALL (FROM b_models EXCEPT FROM a_models))
+"""
+
 CHECK_UNIQUE_COMBINATION = """
 SELECT * EXCLUDE (probability), count(*) AS copies FROM backtest_scoreline GROUP BY ALL HAVING copies > 1
 """
@@ -83,7 +114,8 @@ FROM shots WHERE previous_action IN ('n/a', '') GROUP BY ALL
 
 CHECK_COLUMN_HEALTH = " UNION ALL ".join(
     f"""
-    SELECT '{relation}' AS relation, column_name, counts[1] AS filled, counts[1] = 0 AS is_empty, counts[2] = 1 AS is_constant
+    SELECT '{relation}' AS relation, column_name,
+           counts[1] AS filled, counts[1] = 0 AS is_empty, counts[2] = 1 AS is_constant
     FROM (UNPIVOT (SELECT [count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM {rows})
           ON COLUMNS(*) INTO NAME column_name VALUE counts)
     """
@@ -119,9 +151,11 @@ CHECK_SEQUENTIAL_VALUES = " UNION ALL ".join(
 CHECK_EXCLUSIVE_RANGES = """
 WITH spell AS (
     SELECT player_id, team_id, season_id, min(kickoff)::DATE AS lower, max(kickoff)::DATE AS upper
-    FROM shots JOIN fixtures ON fixtures.id = match_id WHERE player_id IS NOT NULL AND team_id IS NOT NULL GROUP BY ALL),
+    FROM shots JOIN fixtures ON fixtures.id = match_id
+    WHERE player_id IS NOT NULL AND team_id IS NOT NULL GROUP BY ALL),
 setting AS (
-    SELECT gaps, unnest([true, false]) AS zero_length_allowed FROM unnest(['allowed', 'not_allowed', 'required']) t(gaps))
+    SELECT gaps, unnest([true, false]) AS zero_length_allowed
+    FROM unnest(['allowed', 'not_allowed', 'required']) t(gaps))
 SELECT gaps, zero_length_allowed, count(lower) AS spells,
        count(*) FILTER (lower = upper AND NOT zero_length_allowed OR CASE gaps
            WHEN 'allowed' THEN upper > next WHEN 'not_allowed' THEN upper != next ELSE upper >= next END) AS failures
@@ -158,7 +192,8 @@ counted AS (
     FROM pair p)
 SELECT split_part(doc_key, '/', 1) AS league, split_part(doc_key, '/', 2) AS season,
        stored_rows, fresh_rows, only_stored, only_fresh, in_both,
-       only_stored + only_fresh + abs(only_stored - only_fresh) AS equality, abs(stored_rows - fresh_rows) AS equal_rowcount,
+       only_stored + only_fresh + abs(only_stored - only_fresh) AS equality,
+       abs(stored_rows - fresh_rows) AS equal_rowcount,
        CASE WHEN a < b THEN 0 WHEN a = b THEN 1 ELSE a - b END AS fewer_results, cardinality
 FROM counted
 """
@@ -168,8 +203,10 @@ SELECT *, CASE WHEN coalesce(home_goals, -1) < 0 OR coalesce(away_goals, -1) < 0
                WHEN shots = 0 THEN 'no_shots' ELSE 'mismatch' END AS reason
 FROM (
     SELECT f.id AS match_id, home_goals, away_goals,
-           count(*) FILTER (result = CASE WHEN is_home THEN 'Goal' WHEN NOT is_home THEN 'OwnGoal' END) AS shot_home_goals,
-           count(*) FILTER (result = CASE WHEN is_home THEN 'OwnGoal' WHEN NOT is_home THEN 'Goal' END) AS shot_away_goals,
+           count(*) FILTER (result = CASE WHEN is_home THEN 'Goal' WHEN NOT is_home THEN 'OwnGoal' END)
+               AS shot_home_goals,
+           count(*) FILTER (result = CASE WHEN is_home THEN 'OwnGoal' WHEN NOT is_home THEN 'Goal' END)
+               AS shot_away_goals,
            count(s.id) AS shots
     FROM fixtures f LEFT JOIN shots s ON s.match_id = f.id WHERE is_result GROUP BY ALL)
 WHERE home_goals IS DISTINCT FROM shot_home_goals OR away_goals IS DISTINCT FROM shot_away_goals

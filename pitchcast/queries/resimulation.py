@@ -8,17 +8,18 @@ from pitchcast.functions.scorelines import CHANCES
 from pitchcast.operators import distributions, resimulation, selection, staging
 from pitchcast.operators.scoring import outcome_chances
 from pitchcast.plans.resimulate import resimulate
-from pitchcast.runtime import concurrently
+from pitchcast.runtime import concurrently, spread
 from pitchcast.sources.tables import open_warehouse, read_documents, read_table, read_tables
 
 
 def goal_distributions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each side's exact goal distribution per match, with both tails; sides with invalid xG go to `rejected_side`."""
     shots, side = read_table(spark, data_dir, "shots").where("is_home IS NOT NULL"), ["match_id", "is_home"]
+    rejected = distributions.invalid_groups(shots, side, "xg")
     probabilities, _ = concurrently(
         spark,
         lambda: distributions.success_probabilities(shots, side, "xg"),
-        lambda: open_warehouse(spark, warehouse_dir).replace("rejected_side", distributions.invalid_groups(shots, side, "xg")),
+        lambda: open_warehouse(spark, warehouse_dir).replace("rejected_side", rejected),
     )
     return probabilities.selectExpr(*side, "int(successes) AS goals", "pmf", "cdf", "p_value")
 
@@ -35,6 +36,13 @@ def resimulate_matches(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return scorelines
 
 
+def pack_resimulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finished match's scoreline distribution as one JSON array, as it is landed or handed to other systems."""
+    matches, shots = _finished_and_shots(spark, data_dir)
+    goals = resimulation.with_goal_distributions(matches.select("match_id"), shots)
+    return resimulation.pack_resimulations(spread(goals, "match_id"))
+
+
 def resimulated_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each result was, given the chances both sides created, and how likely the one that happened."""
     outcomes = resimulation.resimulated_outcomes(*_finished_and_shots(spark, data_dir))
@@ -49,7 +57,8 @@ def poisson_scorelines(spark: SparkSession, data_dir: str) -> DataFrame:
 def soft_label_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the xG model trains on: each finished match's likely scorelines in place of its real score."""
     matches, shots = _finished_and_shots(spark, data_dir)
-    return resimulation.soft_label_rows(matches.select("match_id", "league_id", "date", "home_team_id", "away_team_id"), shots)
+    described = matches.select("match_id", "league_id", "date", "home_team_id", "away_team_id")
+    return resimulation.soft_label_rows(described, shots)
 
 
 def select_resimulations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +84,11 @@ def _resimulate_and_report(spark: SparkSession, data_dir: str, warehouse_dir: st
 
     figures = ["scorelines", *CHANCES]
     contents = outcome_chances(warehouse.read("resimulation"), ["match_id"])
-    stored = warehouse.read("base_resimulation").select("match_id").join(contents, "match_id", "left").fillna(0, figures)
+    stored = warehouse.read("base_resimulation").join(contents, "match_id", "left").fillna(0, figures)
     actions = landed.selectExpr("match_id", "if(is_new, 'inserted', 'replaced') AS action").union(
         warehouse.read("rejected_shot").selectExpr("match_id", "'rejected'").distinct()
     )
-    return stored.join(actions, "match_id", "full").selectExpr("match_id", "coalesce(action, 'kept') AS action", *figures)
+    return stored.join(actions, "match_id", "full").fillna("kept", ["action"]).select("match_id", "action", *figures)
 
 
 def _finished_and_shots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -41,7 +41,10 @@ def poisson(goals: str, rate: str) -> str:
 
 
 def with_all_scorelines(rows: str) -> str:
-    return f"SELECT *, unnest(range(26))::INT AS away_goals FROM (SELECT *, unnest(range(26))::INT AS home_goals FROM ({rows}))"
+    return f"""
+    SELECT *, unnest(range(26))::INT AS away_goals
+    FROM (SELECT *, unnest(range(26))::INT AS home_goals FROM ({rows}))
+    """
 
 
 def _stored_after(is_pending: str) -> str:

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchcast.functions.scorelines import CHANCES
 from pitchcast.models import documents, forecasts, parameters, tuning
 from pitchcast.models.registry import BACKTEST_START, ENSEMBLES, GOALS_MODEL, REGISTRY, TRANSPLANT_MODEL, XG_MODEL
-from pitchcast.operators import selection, standings, validation
+from pitchcast.operators import reshape, selection, standings, validation
 from pitchcast.plans.backtest import RunDocuments, RunTables, derive_runs
 from pitchcast.runtime import materialize
 from pitchcast.sources.landing import assign_ids, land_documents
 from pitchcast.sources.schemas import RUN_KEY
-from pitchcast.sources.tables import open_warehouse, read_documents, read_table
+from pitchcast.sources.tables import open_warehouse, read_documents, read_table, read_tables
 
 
 def select_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +22,17 @@ def select_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.select_backtests(read_documents(spark, data_dir, "base_backtest"), wanted)
 
 
+def backtest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each run is `stored`: as a 'document' still to be flattened, only as flat 'rows', or as 'both'.
+
+    A run that has only rows would be lost if the scoreline table were rebuilt from the documents.
+    """
+    tables = read_tables(spark, data_dir, "base_backtest", "backtest_scoreline")
+    saved, flat = (table.select(*RUN_KEY).distinct() for table in tables)
+    places = {"document": saved.subtract(flat), "rows": flat.subtract(saved), "both": saved.intersect(flat)}
+    return reshape.union_relations(places, source_column="stored")
+
+
 def model_params(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The parameters of all saved runs as a long table.
 

@@ -12,6 +12,12 @@ FROM (SELECT league_id, date, unnest((SELECT list(DISTINCT model) FROM base_back
 LEFT JOIN base_backtest USING (league_id, model, date)
 """
 
+BACKTEST_COVERAGE = """
+SELECT DISTINCT CASE WHEN id IS NULL THEN 'rows' WHEN match_id IS NULL THEN 'document' ELSE 'both' END AS stored,
+       league_id, model, date
+FROM base_backtest FULL JOIN backtest_scoreline USING (league_id, model, date)
+"""
+
 MODEL_PARAMS = """
 SELECT league_id, model, date, lower(coalesce(pair ->> '$[0][0]', pair ->> '$[0]')) AS kind,
        coalesce(pair ->> '$[0][1]', '') AS team, (pair ->> '$[1]')::DOUBLE AS value
@@ -30,12 +36,14 @@ def _grid(parameters: str, fixtures: str) -> str:
     SELECT league_id, model, date, match_id, v['rho'] AS rho, {rated("host")} AS h, {rated("guest")} AS g,
            exp(v['base'] + v['home'] + v['offence' || h] + v['defence' || g]) AS home_rate,
            exp(v['base'] + v['offence' || g] + v['defence' || h]) AS away_rate
-    FROM (SELECT league_id, model, date, map_from_entries(list((kind || team, value))) AS v FROM ({parameters}) GROUP BY ALL)
+    FROM (SELECT league_id, model, date, map_from_entries(list((kind || team, value))) AS v
+          FROM ({parameters}) GROUP BY ALL)
     JOIN ({fixtures}) USING (league_id, date)
     WHERE home_rate + away_rate + rho IS NOT NULL
     """
     return f"""
-    SELECT *, {poisson("home_goals", "home_rate")} * {poisson("away_goals", "away_rate")} * CASE [home_goals, away_goals]
+    SELECT *, {poisson("home_goals", "home_rate")} * {poisson("away_goals", "away_rate")}
+        * CASE [home_goals, away_goals]
         WHEN [0, 0] THEN 1 - home_rate * away_rate * rho WHEN [0, 1] THEN 1 + home_rate * rho
         WHEN [1, 0] THEN 1 + away_rate * rho WHEN [1, 1] THEN 1 - rho ELSE 1 END AS probability
     FROM ({with_all_scorelines(rates)})
@@ -45,7 +53,8 @@ def _grid(parameters: str, fixtures: str) -> str:
 _NAMED_FIXTURES = f"SELECT *, home_team_id::VARCHAR AS host, away_team_id::VARCHAR AS guest FROM ({FINISHED})"
 
 PREDICT_SCORELINES = f"""
-SELECT league_id, model, date, match_id, home_goals, away_goals, probability FROM ({_grid(MODEL_PARAMS, _NAMED_FIXTURES)})
+SELECT league_id, model, date, match_id, home_goals, away_goals, probability
+FROM ({_grid(MODEL_PARAMS, _NAMED_FIXTURES)})
 """
 
 ENSEMBLE_PARAMS = f"""
@@ -65,7 +74,8 @@ _LUMPED = f"""if((
     SELECT sum((r.home_team_id = f.@)::INT + (r.away_team_id = f.@)::INT) FROM ({RESULTS}) r
     WHERE r.league_id = f.league_id AND f.date - r.date BETWEEN 1 AND 360) >= 5, f.@::VARCHAR, 'Other team')"""
 _LUMPED_FIXTURES = f"""
-SELECT *, {_LUMPED.replace("@", "home_team_id")} AS host, {_LUMPED.replace("@", "away_team_id")} AS guest FROM ({FINISHED}) f
+SELECT *, {_LUMPED.replace("@", "home_team_id")} AS host, {_LUMPED.replace("@", "away_team_id")} AS guest
+FROM ({FINISHED}) f
 """
 
 RHO_TRANSPLANT = f"""

@@ -15,7 +15,8 @@ RESULTS = f"{FINISHED} AND home_goals >= 0 AND away_goals >= 0"
 
 def outcomes_of(scorelines: str, *carried: str) -> str:
     return f"""
-    SELECT league_id, model, date, match_id, {OUTCOME} AS outcome, {", ".join(["sum(probability) AS probability", *carried])}
+    SELECT league_id, model, date, match_id, {OUTCOME} AS outcome,
+           {", ".join(["sum(probability) AS probability", *carried])}
     FROM {scorelines} WHERE outcome IS NOT NULL GROUP BY ALL
     """
 

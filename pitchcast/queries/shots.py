@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchcast.functions import text
-from pitchcast.functions.numeric import width_bucket
+from pitchcast.functions.numeric import clamp, width_bucket
 from pitchcast.operators import reshape, shooting
 from pitchcast.operators.selection import finished_matches
 from pitchcast.sources.tables import read_table, read_tables
 
+MINUTES_OF_PLAY = 90
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 # Distinct counts are exact up to 2^14 shooters and have a standard error of 0.8% beyond.
@@ -39,6 +40,15 @@ def xg_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return shooting.xg_timeline(finished_matches(fixtures), shots)
 
 
+def goals_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts, goals and xG in each of the 90 minutes of play, without gaps; added time counts for the last."""
+    timed = shooting.attempts(read_table(spark, data_dir, "shots")).where("minute IS NOT NULL")
+    minutes = timed.groupBy((clamp("minute", 0, MINUTES_OF_PLAY - 1) + 1).alias("minute")).agg(
+        F.expr("count(*) AS shots"), F.expr("count_if(result = 'Goal') AS goals"), F.expr("sum(xg) AS xg")
+    )
+    return reshape.generate_series(spark, MINUTES_OF_PLAY).toDF("minute").join(minutes, "minute", "left").fillna(0)
+
+
 def shot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """A heat map of the pitch: shots, goals and xG in 16 by 8 zones, with a border for positions outside it."""
     placed = read_table(spark, data_dir, "shots").where("x IS NOT NULL AND y IS NOT NULL")
@@ -50,14 +60,22 @@ def shot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_shot_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """A wide shot profile per team: counts by result, xG by situation, big chances and distinct scorers."""
-    results = {"Goal": "goal", "Saved": "saved", "Blocked": "blocked", "OffTarget": "off_target", "Woodwork": "woodwork"}
+    results = {
+        "Goal": "goal",
+        "Saved": "saved",
+        "Blocked": "blocked",
+        "OffTarget": "off_target",
+        "Woodwork": "woodwork",
+    }
     situations = {"OpenPlay": "open_play", "Corner": "corner", "Penalty": "penalty"}
     teams = read_table(spark, data_dir, "shots").where("team_id IS NOT NULL").groupBy("team_id")
     return teams.agg(
         *reshape.pivot_columns("result", results, prefix="n_"),
         *reshape.pivot_columns("situation", situations, then=F.expr("coalesce(xg, 0)"), prefix="xg_"),
         *reshape.pivot_columns("xg", {0.1: "10", 0.3: "30"}, compare=">=", prefix="n_xg_"),
-        *reshape.pivot_columns("result", {"Goal": "scorers"}, F.count_distinct, then=F.col("player_id"), otherwise=None),
+        *reshape.pivot_columns(
+            "result", {"Goal": "scorers"}, F.count_distinct, then=F.col("player_id"), otherwise=None
+        ),
     )
 
 
@@ -90,15 +108,18 @@ def approx_distinct_shooters(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("league_id", "season_id")
         .agg(F.expr("count(*) AS shots"), F.expr(f"theta_sketch_agg(player_id, {SKETCH_BITS}) AS players"))
     )
-    scoped = seasons.selectExpr("*", "explode(array(concat(league_id, '/', season_id), string(league_id), 'all')) AS scope")
+    scopes = "array(concat(league_id, '/', season_id), string(league_id), 'all')"
+    scoped = seasons.selectExpr("*", f"explode({scopes}) AS scope")
     return scoped.groupBy("scope").agg(
-        F.expr("sum(shots) AS shots"), F.expr(f"theta_sketch_estimate(theta_union_agg(players, {SKETCH_BITS})) AS shooters")
+        F.expr("sum(shots) AS shots"),
+        F.expr(f"theta_sketch_estimate(theta_union_agg(players, {SKETCH_BITS})) AS shooters"),
     )
 
 
 def player_name_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display and lookup fields from the raw player names."""
-    players = read_table(spark, data_dir, "players").select("id", text.str_replace("name", "&#039;", "'").alias("clean_name"))
+    cleaned = text.str_replace("name", "&#039;", "'").alias("clean_name")
+    players = read_table(spark, data_dir, "players").select("id", cleaned)
     name = F.col("clean_name")
     return players.withColumns(
         {

@@ -24,6 +24,14 @@ LEFT JOIN (FROM shots WHERE minute IS NOT NULL AND xg BETWEEN 0 AND 1) s
 GROUP BY ALL
 """
 
+GOALS_BY_MINUTE = """
+SELECT n AS minute, count(id) AS shots, count(*) FILTER (result = 'Goal') AS goals, coalesce(sum(xg), 0) AS xg
+FROM range(1, 91) t(n)
+LEFT JOIN (FROM shots WHERE minute IS NOT NULL AND xg BETWEEN 0 AND 1 AND result IS DISTINCT FROM 'OwnGoal')
+    ON n = least(greatest(minute, 0), 89) + 1
+GROUP BY n
+"""
+
 SHOT_ZONES = """
 SELECT CASE WHEN x < 0 THEN 0 WHEN x >= 1 THEN 17 ELSE floor(16 * x) + 1 END::INT AS x_zone,
        CASE WHEN y < 0 THEN 0 WHEN y >= 1 THEN 9 ELSE floor(8 * y) + 1 END::INT AS y_zone,

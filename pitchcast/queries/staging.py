@@ -76,7 +76,8 @@ def append_backtest_scoreline(spark: SparkSession, data_dir: str, warehouse_dir:
     """Flatten only the saved runs that the scoreline table lacks, and sum up each run that it then holds."""
     warehouse = open_warehouse(spark, warehouse_dir, data_dir, ["base_backtest", "backtest_scoreline"])
     kept = warehouse.read("backtest_scoreline")
-    target = reshape.union_relations({"kept": kept, "appended": build.append_backtest_scoreline(warehouse)}, source_column="action")
+    appended = build.append_backtest_scoreline(warehouse)
+    target = reshape.union_relations({"kept": kept, "appended": appended}, source_column="action")
     return target.groupBy(*RUN_KEY, "action").agg(
         F.expr("count(DISTINCT match_id) AS matches"),
         F.expr("count(*) AS scorelines"),
@@ -112,7 +113,9 @@ def insert_by_period(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     for stop in BACKFILL_STOPS:
         backfill.insert_by_period(warehouse, "dated_shot", source, "kickoff", BACKFILL_START, stop, "month", 24)
     return warehouse.read("dated_shot").groupBy(F.expr("trunc(date(kickoff), 'month') AS month")).agg(
-        F.expr("count(*) AS shots"), F.expr("count(DISTINCT match_id) AS matches"), F.expr("max(kickoff) AS last_kickoff")
+        F.expr("count(*) AS shots"),
+        F.expr("count(DISTINCT match_id) AS matches"),
+        F.expr("max(kickoff) AS last_kickoff"),
     )
 
 

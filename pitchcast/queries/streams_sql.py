@@ -31,7 +31,8 @@ STREAM_RESIMULATED_OUTCOMES = f"""
 WITH delivered AS (SELECT DISTINCT * FROM shots),
 seen AS (SELECT match_id, count(*) AS shots FROM delivered GROUP BY ALL)
 SELECT * FROM seen
-LEFT JOIN (SELECT match_id, {OUTCOME_SUMS} FROM ({resimulated_grid("FROM seen", "delivered")}) GROUP BY ALL) USING (match_id)
+LEFT JOIN (SELECT match_id, {OUTCOME_SUMS} FROM ({resimulated_grid("FROM seen", "delivered")}) GROUP BY ALL)
+USING (match_id)
 """
 
 STREAM_FORECAST_SCORES = f"""

@@ -46,7 +46,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="pitchcast-"))
         parent = context.getCheckpointDir()
-    return ScratchFolder(spark, parent, purpose)
+    folder = ScratchFolder(spark, parent, purpose)
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder
 
 
 @dataclass(frozen=True)
@@ -58,15 +61,13 @@ class Snapshot:
     folder: ScratchFolder
 
 
-def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
+def snapshot(rows: DataFrame, /, **metrics: Column) -> Snapshot:
     """Compute `rows` once into shared Parquet.
 
     This cuts lineage in a way that outlives any executor, and later steps get column pruning and true sizes.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "snapshot")
-    if (taken := _scope.get()) is not None:
-        taken.append(folder)
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
@@ -82,14 +83,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """On leaving, remove the snapshots taken inside. DataFrames that read them must not be used afterwards."""
-    taken: list[ScratchFolder] = []
-    token = _scope.set(taken)
+    """On leaving, remove the scratch folders made inside. DataFrames that read them must not be used afterwards."""
+    made: list[ScratchFolder] = []
+    token = _scope.set(made)
     try:
         yield
     finally:
         _scope.reset(token)
-        for folder in taken:
+        for folder in made:
             folder.discard()
 
 
@@ -99,12 +100,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(configured or 0))
 
 
-def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
-    """Hash-partition over all cores before a step whose cost far exceeds its input size.
+def spread(rows: DataFrame, *keys: str | Column, at_least: int = 1) -> DataFrame:
+    """Hash-partition over all cores, in `at_least` so many tasks, before a step that costs far more than its input.
 
     Adaptive execution sizes partitions by bytes and would merge these; it leaves an explicit count alone.
     """
-    return rows.repartition(parallelism(rows.sparkSession), *keys)
+    return rows.repartition(max(parallelism(rows.sparkSession), at_least), *keys)
 
 
 def widen(scan: DataFrame) -> DataFrame:

@@ -25,8 +25,9 @@ def assign_ids(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
     key = LANDING_KEYS[table]
     stored = warehouse.read(table).groupBy(*key).agg(F.expr("min(id) AS stored_id"))
     column, users = _ID_USERS.get(table, ("id", ()))
-    in_use = [warehouse.read(table).select("id"), *(warehouse.read(user).select(column) for user in users if user in warehouse)]
-    highest = reduce(DataFrame.union, in_use).selectExpr("greatest(max(id), 0)").scalar()
+    used_elsewhere = (warehouse.read(user).select(column) for user in users if user in warehouse)
+    in_use = reduce(DataFrame.union, used_elsewhere, warehouse.read(table).select("id"))
+    highest = in_use.selectExpr("greatest(max(id), 0)").scalar()
     return (
         rows.join(stored, key, "left")
         .withColumns({"id": F.coalesce("stored_id", highest + new_id(key)), "is_new": F.isnull("stored_id")})
@@ -40,7 +41,8 @@ def new_id(key: list[str]) -> Column:
     Keys are hashed to lanes that are numbered side by side and interleaved, so there are gaps but no global sort.
     """
     lane = f"pmod(xxhash64({', '.join(key)}), {_ID_LANES})"
-    return F.expr(f"(row_number() OVER (PARTITION BY {lane} ORDER BY {', '.join(key)}) - 1L) * {_ID_LANES} + {lane} + 1")
+    place = f"row_number() OVER (PARTITION BY {lane} ORDER BY {', '.join(key)})"
+    return F.expr(f"({place} - 1L) * {_ID_LANES} + {lane} + 1")
 
 
 def land_documents(warehouse: Warehouse, table: str, documents: DataFrame, refresh: bool) -> DataFrame:
@@ -67,8 +69,9 @@ def ids_of_names(warehouse: Warehouse, table: str, names: Collection[str | int]
     return [row.id for row in found]
 
 
-def verify_keys(warehouse: Warehouse, table: str) -> None:
-    """Raise `ValueError` unless the table holds one row per key, which Parquet itself does not enforce."""
-    repeated = warehouse.read(table).groupBy(*LANDING_KEYS[table]).count().where("count > 1").first()
-    if repeated:
-        raise ValueError(f"{table} holds a key more than once: {repeated.asDict()}")
+def verify_keys(warehouse: Warehouse, table: str, written: DataFrame) -> None:
+    """Raise `ValueError` unless each `written` key is stored exactly once, which Parquet itself does not enforce."""
+    key = LANDING_KEYS[table]
+    stored = written.select(*key).join(warehouse.read(table), key, "left")
+    if wrong := stored.groupBy(*key).agg(F.expr("count(id) AS copies")).where("copies != 1").first():
+        raise ValueError(f"{table} does not hold a key exactly once: {wrong.asDict()}")

@@ -16,7 +16,9 @@ from pitchcast.streaming.sink import write_batches
 _ENTRY = ["league_id", "model"]
 
 
-def score_forecasts(runs: DataFrame, fixtures: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def score_forecasts(
+    runs: DataFrame, fixtures: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
     """Append each forecast to `forecast_score` once its result is known, and keep `live_leaderboard` current.
 
     Either may come first. A forecast waits in the join's state as three numbers rather than as its scorelines.

@@ -11,7 +11,8 @@ from pitchcast.plans.ingest import set_pages_aside
 from pitchcast.runtime import concurrently, materialize
 from pitchcast.sources.pages import STATUSES, extract_documents, newest_pages, usable_pages
 from pitchcast.sources.warehouse import Warehouse
-from pitchcast.streaming.sink import write_batches
+from pitchcast.streaming.deliveries import first_deliveries
+from pitchcast.streaming.sink import upsert_updates, write_batches
 
 _DOCUMENT_KEY = ["kind", "doc_key"]
 
@@ -27,9 +28,10 @@ def land_pages(pages: DataFrame, warehouse: Warehouse, interval: str | None = No
         arrived = usable_pages(documents).select(*_DOCUMENT_KEY, "fetch_id", "fetched_at", "payload")
         newest = newest_pages(arrived, *_DOCUMENT_KEY)
         if "page_document" in warehouse:
-            stored = warehouse.read("page_document").selectExpr(*_DOCUMENT_KEY, "struct(fetched_at, fetch_id) AS stored")
+            recency = "struct(fetched_at, fetch_id)"
+            stored = warehouse.read("page_document").selectExpr(*_DOCUMENT_KEY, f"{recency} AS stored")
             rivals = newest.join(stored, _DOCUMENT_KEY, "left")
-            newest = rivals.where("stored IS NULL OR struct(fetched_at, fetch_id) > stored").drop("stored")
+            newest = rivals.where(f"stored IS NULL OR {recency} > stored").drop("stored")
         warehouse.upsert("page_document", newest, _DOCUMENT_KEY)
 
     def apply(batch: DataFrame) -> None:
@@ -41,10 +43,8 @@ def land_pages(pages: DataFrame, warehouse: Warehouse, interval: str | None = No
 
 def page_health(pages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep `page_health` current: the distinct fetches of every hour, by the status of their extraction."""
-    statuses = extract_documents(pages).select("fetch_id", "status", date_trunc_part("hour", "fetched_at").alias("hour_start"))
-    hourly = statuses.dropDuplicates(["fetch_id"]).groupBy("hour_start").agg(
-        F.expr("count(*) AS pages"), *(F.expr(f"count_if(status = '{status}') AS {status}") for status in STATUSES)
-    )
-    return write_batches(
-        hourly, warehouse, "page_health", lambda hours: warehouse.upsert("page_health", hours, ["hour_start"]), "update", interval
-    )
+    hour_start = date_trunc_part("hour", "fetched_at").alias("hour_start")
+    fetches = first_deliveries(extract_documents(pages).select("fetch_id", "status", hour_start), "fetch_id")
+    by_status = (F.expr(f"count_if(status = '{status}') AS {status}") for status in STATUSES)
+    hourly = fetches.groupBy("hour_start").agg(F.expr("count(*) AS pages"), *by_status)
+    return upsert_updates(hourly, warehouse, "page_health", ["hour_start"], interval)

@@ -24,8 +24,9 @@ def replay_table(warehouse: Warehouse, data_dir: str, name: str, batches: int =
         table = read_table(spark, data_dir, name)
         batch_bytes = sum(file_size(spark, file) for file in table.inputFiles()) / batches
         one_per_core = min(spark.sparkContext.defaultParallelism, math.ceil(batch_bytes / _MIN_BYTES_PER_FILE))
-        files_per_batch = max(one_per_core, math.ceil(batch_bytes / _BYTES_PER_FILE), 1)
+        wanted_files = batches * max(one_per_core, math.ceil(batch_bytes / _BYTES_PER_FILE), 1)
         folder = warehouse.new_path(f"{name}_feed")
-        table.repartition(batches * files_per_batch).write.parquet(folder)
-        warehouse.mark(mark, {"folder": folder, "files_per_batch": files_per_batch})
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / wanted_files)).parquet(folder)
+        files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+        warehouse.mark(mark, {"folder": folder, "files_per_batch": math.ceil(files / batches)})
     return read_feed(spark, name=name, **warehouse.marked(mark))

@@ -2,36 +2,39 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pitchcast.functions.pmf import convolve
 from pitchcast.functions.scorelines import CHANCES, GRID_SIZE, independent_outcomes
 from pitchcast.operators import staging
-from pitchcast.operators.distributions import add_distributions
 from pitchcast.operators.resimulation import shot_distributions
 from pitchcast.operators.selection import SHOT_TOTALS
 from pitchcast.runtime import materialize
 from pitchcast.sources.warehouse import Warehouse
-from pitchcast.streaming.sink import write_batches
+from pitchcast.streaming.deliveries import first_deliveries
+from pitchcast.streaming.sink import upsert_updates, write_batches
 
 
-def stage_shots(documents: DataFrame, lists: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def stage_shots(
+    documents: DataFrame, lists: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
     """Append the typed rows of arriving shot documents to `shot`; teams come from the match `lists` as they are now."""
     teams = materialize(staging.match_teams(staging.match_records(lists)))
     shots = staging.stage_shot(staging.shot_records(documents), teams)
     if "shot" not in warehouse:
         warehouse.create("shot", shots.schema)
-    return write_batches(shots, warehouse, "stage_shots", lambda batch: warehouse.append("shot", batch), interval=interval)
+    return write_batches(shots, warehouse, "stage_shots", partial(warehouse.append, "shot"), interval=interval)
 
 
 def live_match_xg(shots: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep every match's shot counts, xG totals and latest minute current in `live_match_xg`."""
-    distinct = shots.select("id", "match_id", "is_home", "xg", "minute").dropDuplicates(["id"])
+    distinct = first_deliveries(shots.select("id", "match_id", "is_home", "xg", "minute"), "id")
     totals = distinct.groupBy("match_id").agg(*map(F.expr, (*SHOT_TOTALS, "max(minute) AS last_minute")))
-    return write_batches(
-        totals, warehouse, "live_match_xg", lambda changed: warehouse.upsert("live_match_xg", changed, ["match_id"]), "update", interval
-    )
+    return upsert_updates(totals, warehouse, "live_match_xg", ["match_id"], interval)
 
 
 def live_outcomes(shots: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -44,17 +47,21 @@ def live_outcomes(shots: DataFrame, warehouse: Warehouse, interval: str | None =
     def apply(new_shots: DataFrame) -> None:
         matches = shot_distributions(materialize(new_shots))
         if "live_outcome" in warehouse:
-            stored = warehouse.read("live_outcome").selectExpr("match_id", "struct(shots, invalid, home, away) AS so_far")
-            counts = {name: F.expr(f"{name} + coalesce(so_far.{name}, 0)") for name in ("shots", "invalid")}
-            goals = {
-                side: add_distributions(F.col(side), F.expr(f"coalesce(so_far.{side}, array(1D))"), GRID_SIZE)
-                for side in ("home", "away")
-            }
-            matches = matches.join(stored, "match_id", "left").withColumns(counts | goals).drop("so_far")
+            matches = _added_to(warehouse.read("live_outcome"), matches)
         published = matches.withColumn("chances", independent_outcomes("home", "away")).selectExpr(
             "* EXCEPT (chances)", *(f"if(invalid = 0, chances.{name}, NULL) AS {name}" for name in CHANCES)
         )
         warehouse.upsert("live_outcome", published, ["match_id"])
 
-    distinct = shots.select("id", "match_id", "is_home", "xg").dropDuplicates(["id"])
+    distinct = first_deliveries(shots.select("id", "match_id", "is_home", "xg"), "id")
     return write_batches(distinct, warehouse, "live_outcomes", apply, interval=interval)
+
+
+def _added_to(stored: DataFrame, matches: DataFrame) -> DataFrame:
+    """The counts and distributions of `matches`, combined with those stored for the same matches."""
+    so_far = stored.selectExpr("match_id", "struct(shots, invalid, home, away) AS so_far")
+    counts = {name: F.expr(f"{name} + coalesce(so_far.{name}, 0)") for name in ("shots", "invalid")}
+    goals = {
+        side: convolve(side, F.expr(f"coalesce(so_far.{side}, array(1D))"), GRID_SIZE) for side in ("home", "away")
+    }
+    return matches.join(so_far, "match_id", "left").withColumns(counts | goals).drop("so_far")

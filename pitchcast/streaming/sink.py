@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -45,6 +46,14 @@ def write_batches(
         return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
 
 
+def upsert_updates(
+    aggregates: DataFrame, warehouse: Warehouse, table: str, key: list[str], interval: str | None = None
+) -> StreamingQuery:
+    """Keep a table equal to a streaming aggregation, by replacing the rows that each batch changes."""
+    upsert = partial(warehouse.upsert, table, key=key)
+    return write_batches(aggregates, warehouse, table, upsert, "update", interval)
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings for a query that is started inside, where the session has none of its own.
@@ -54,6 +63,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(parallelism(spark)),
     }
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -1,7 +1,10 @@
-"""Comparing results, and DuckDB over a data folder."""
+"""Comparing results, DuckDB over a data folder, and stopping a job halfway."""
 
 from __future__ import annotations
 
+import itertools
+from unittest import mock
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -14,6 +17,22 @@ from pitchcast.sources.tables import table_path
 INPUT_TABLES = [name for name in TABLES if not name.startswith("model_")]
 
 
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+def stop_at_call(owner: object, name: str, call: int):
+    """A context in which the named function works until its `call`-th call, which raises `Stopped`."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*arguments, **options):
+        if next(calls) >= call:
+            raise Stopped
+        return original(*arguments, **options)
+
+    return mock.patch.object(owner, name, stopping)
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in INPUT_TABLES:
@@ -45,7 +64,8 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def _sorted(table: pa.Table) -> pa.Table:
-    exact = [column for column in table.columns if not (pa.types.is_floating(column.type) or pa.types.is_nested(column.type))]
-    inexact = [column.cast(pa.float32(), safe=False) for column in table.columns if pa.types.is_floating(column.type)]
+    flat = [column for column in table.columns if not pa.types.is_nested(column.type)]
+    exact = [column for column in flat if not pa.types.is_floating(column.type)]
+    inexact = [column.cast(pa.float32(), safe=False) for column in flat if pa.types.is_floating(column.type)]
     keys = pa.table({str(place): column for place, column in enumerate(exact + inexact)})
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
