@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pitchcast.models.definitions import Evidence
 from pitchcast.models.likelihood import Sums
 from pitchcast.operators.resimulation import poisson_scorelines, soft_label_rows
-from pitchcast.operators.selection import dated_matches, match_results, select_shots
+from pitchcast.operators.selection import dated_matches, select_shots
 
 # What one scoreline adds to each sum, per unit of probability.
 SCORELINE_TERMS = Sums(
@@ -50,12 +50,11 @@ class History:
         return History(fixtures, shots, resimulation)
 
 
-def training_matches(history: History, sources: Sequence[tuple[Evidence, float]]) -> DataFrame:
-    """Every result with `sums`, an array of seven numbers per source (a kind of evidence and its cut), end to end.
+def training_matches(results: DataFrame, history: History, sources: Sequence[tuple[Evidence, float]]) -> DataFrame:
+    """The `results` with `sums`: seven numbers per source (a kind of evidence and its cut), in one array.
 
     A match for which a source has no scoreline gets zeros there: it still counts as an appearance.
     """
-    results = match_results(history.fixtures)
     rows, parts = results, []
     for index, (evidence, min_probability) in enumerate(sources):
         if evidence is Evidence.GOALS:

@@ -8,6 +8,7 @@ large for one task is fitted across the cluster instead.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -50,10 +51,14 @@ REPORT = ["converged", "constrained", "iterations", "gap"]
 
 @dataclass(frozen=True)
 class RunPlan:
-    """The runs to compute, each with its window's `matches`; their number; and their largest and summed windows."""
+    """The runs to compute, each with its window's `matches`.
+
+    `largest` and `work` are the largest and the summed window size. `earliest` is None if there are no runs.
+    """
 
     rows: DataFrame
     count: int
+    earliest: dt.date | None
     largest: int
     work: int
 
@@ -78,7 +83,11 @@ def plan_runs(
     if saved is not None:
         runs = runs.join(saved, RUN_KEY, "left_anti")
     planned = snapshot(
-        runs, count=F.count("*"), largest=F.expr("coalesce(max(matches), 0)"), work=F.expr("coalesce(sum(matches), 0)")
+        runs,
+        count=F.count("*"),
+        earliest=F.min("date"),
+        largest=F.expr("coalesce(max(matches), 0)"),
+        work=F.expr("coalesce(sum(matches), 0)"),
     )
     return RunPlan(planned.rows, **planned.metrics)
 
@@ -98,7 +107,9 @@ def fit_strengths(
         name: Recipe(model.time_window, model.epsilon, first_sums[model.evidence, model.min_probability])
         for name, model in models.items()
     }
-    matches, runs = training_matches(history, sources), of_models(plan.rows, models)
+    longest_window = max(model.time_window for model in models.values())
+    needed = match_results(history.fixtures).where(F.datediff(F.lit(plan.earliest), "date") <= longest_window)
+    matches, runs = training_matches(needed, history, sources), of_models(plan.rows, models)
     tasks = min(plan.work // _TASK_WORK, _MAX_TASKS)
     if plan.largest <= max_task_matches:
         return _fit_in_tasks(matches, runs, recipes, tasks)

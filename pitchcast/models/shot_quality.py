@@ -44,7 +44,7 @@ def with_features(shots: DataFrame) -> DataFrame:
 
 
 def train_shot_model(
-    training: DataFrame, location: str, penalty: float = 1e-3, max_iterations: int = 30
+    training: DataFrame, location: str, penalty: float = 1e-3, max_iterations: int = 20
 ) -> LogisticRegressionModel:
     """Fit a logistic regression and save it at `location`. Returns the saved model, which holds no training data."""
     regression = LogisticRegression(regParam=penalty, maxIter=max_iterations, tol=1e-5, family="binomial")

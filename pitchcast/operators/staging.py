@@ -41,6 +41,7 @@ _SHOT_COLUMNS = {
     "previous_action": ("element.lastAction", "string"),
     "player_id": ("element.player_id", "bigint"),
 }
+_NEEDED_BY_FIXTURES = ["id", "kickoff", "home_team_id", "away_team_id"]
 
 
 def match_records(lists: DataFrame) -> DataFrame:
@@ -114,19 +115,20 @@ def stage_backtest_scoreline(base_backtest: DataFrame) -> DataFrame:
     return saved_predictions(base_backtest).selectExpr("* EXCEPT (scorelines)", "inline(scorelines)")
 
 
-def screen_matches(match: DataFrame) -> DataFrame:
-    """Add the `reason` why a staged match cannot serve as a fixture, or null if it can.
+def usable_matches(match: DataFrame) -> DataFrame:
+    """The staged matches that can serve as fixtures: those with an id, a kickoff and both teams, each id once.
 
-    A fixture needs an id, a kickoff and both teams. Of several listings of one id, the latest kickoff counts.
+    Of several listings of one id the latest kickoff counts, as after a postponement.
     """
-    lacking = " ".join(
-        f"WHEN {name} IS NULL THEN 'no_{name}'" for name in ("id", "kickoff", "home_team_id", "away_team_id")
-    )
-    screened = match.selectExpr("*", f"CASE {lacking} END AS reason")
     preference = f"kickoff DESC, is_result DESC, {', '.join(match.columns)}"
-    superseded = f"if(row_number() OVER (PARTITION BY id ORDER BY {preference}) > 1, 'listed_again', NULL)"
-    complete = screened.where("reason IS NULL").withColumn("reason", F.expr(superseded))
-    return complete.unionByName(screened.where("reason IS NOT NULL"))
+    place = f"row_number() OVER (PARTITION BY id ORDER BY {preference}) AS place"
+    return match.dropna(subset=_NEEDED_BY_FIXTURES).selectExpr("*", place).where("place = 1").drop("place")
+
+
+def rejected_matches(match: DataFrame, usable: DataFrame) -> DataFrame:
+    """The staged rows that are not among the `usable` ones, with the `reason`."""
+    lacking = " ".join(f"WHEN {name} IS NULL THEN 'no_{name}'" for name in _NEEDED_BY_FIXTURES)
+    return match.exceptAll(usable).selectExpr("*", f"CASE {lacking} ELSE 'listed_again' END AS reason")
 
 
 def _typed_records(elements: DataFrame, columns: dict[str, tuple[str, str]], *others: str) -> DataFrame:

@@ -27,27 +27,28 @@ def build_staging(warehouse: Warehouse) -> None:
         lambda: materialize(staging.shot_records(widen(warehouse.read("base_shots")))),
     )
 
-    def build_facts() -> None:
+    def build_matches() -> None:
         match = warehouse.replace("match", staging.stage_match(matches))
-        shot = warehouse.replace("shot", staging.stage_shot(shots, staging.match_teams(match)))
-        match_ids = match.where("id IS NOT NULL").selectExpr("id AS match_id").distinct()
+        fixture = warehouse.replace("fixture", staging.usable_matches(match))
+        warehouse.replace("rejected_match", staging.rejected_matches(match, fixture))
+
+    def build_shots() -> None:
+        shot = warehouse.replace("shot", staging.stage_shot(shots, staging.match_teams(matches)))
+        match_ids = matches.where("id IS NOT NULL").selectExpr("id AS match_id").distinct()
         warehouse.replace("match_xg", match_xg(match_ids, shot))
 
-    def build_the_rest() -> None:
-        screened = staging.screen_matches(staging.stage_match(matches))
+    def build_names_and_reports() -> None:
         warehouse.replace_all(
             league=warehouse.read("base_league"),
             season=warehouse.read("base_season"),
             team=staging.stage_team(matches),
             player=staging.stage_player(shots),
-            fixture=screened.where("reason IS NULL").drop("reason"),
-            rejected_match=screened.where("reason IS NOT NULL"),
             rejected_match_value=staging.rejected_values(matches, "league_id", "season_id"),
             rejected_shot_value=staging.rejected_values(shots, "match_id"),
         )
 
     with warehouse.transaction():
-        concurrently(warehouse.spark, build_facts, build_the_rest)
+        concurrently(warehouse.spark, build_matches, build_shots, build_names_and_reports)
 
 
 def build_resimulation(warehouse: Warehouse) -> DataFrame:

@@ -85,21 +85,29 @@ def set_pages_aside(warehouse: Warehouse, documents: DataFrame) -> None:
 def _land(warehouse: Warehouse, usable: DataFrame, wanted: Column, refresh: bool) -> Landed:
     """Pages compete by their ids and times alone, so only the winners' payloads are moved."""
 
-    def land_newest(table: str, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def choose(table: str, candidates: DataFrame) -> DataFrame:
         key = LANDING_KEYS[table]
         newest = assign_ids(warehouse, table, newest_pages(candidates.select(*key, "fetch_id", "fetched_at"), *key))
-        chosen = materialize(newest if refresh else newest.where("is_new"))
-        payloads = usable.selectExpr("fetch_id", "payload AS json").join(chosen, "fetch_id")
-        documents = land_documents(warehouse, table, payloads.dropDuplicates(["fetch_id"]), refresh)
+        return materialize(newest if refresh else newest.where("is_new"))
+
+    def documents_of(chosen: DataFrame) -> DataFrame:
+        return usable.selectExpr("fetch_id", "payload AS json").join(chosen, "fetch_id").dropDuplicates(["fetch_id"])
+
+    def land(table: str, chosen: DataFrame) -> DataFrame:
+        land_documents(warehouse, table, documents_of(chosen), refresh)
         if refresh:
             verify_keys(warehouse, table, chosen)
-        return chosen, documents
+        return chosen
 
-    lists, documents = land_newest("base_matches", _with_name_ids(warehouse, season_pages(usable).where(wanted)))
-    finished = match_records(documents).where("is_result").selectExpr("id AS match_id")
+    lists = choose("base_matches", _with_name_ids(warehouse, season_pages(usable).where(wanted)))
+    finished = match_records(documents_of(lists)).where("is_result").selectExpr("id AS match_id")
     match_pages = usable.where(f"kind = '{SHOTS}'").withColumn("match_id", safe_cast("doc_key", "bigint"))
-    shots, _ = land_newest("base_shots", match_pages.join(finished, "match_id", "left_semi"))
-    return Landed(lists, shots)
+    landed = concurrently(
+        warehouse.spark,
+        lambda: land("base_matches", lists),
+        lambda: land("base_shots", choose("base_shots", match_pages.join(finished, "match_id", "left_semi"))),
+    )
+    return Landed(*landed)
 
 
 def _with_name_ids(warehouse: Warehouse, named: DataFrame) -> DataFrame:

@@ -74,10 +74,12 @@ def test_scorelines_keep_odd_numbers_and_lose_only_misfits(make):
 
 def test_screening_keeps_the_latest_complete_listing(make):
     rows = [fixture(1, 0), fixture(1, 5), fixture(1, 9, host=None), fixture(None, 0), fixture(2, 0, kickoff=None)]
-    screened = staging.screen_matches(make("fixtures", rows)).selectExpr("id", "day(kickoff)", "reason")
-    assert rows_of(screened) == [
+    match = make("fixtures", [*rows, rows[1]])
+    usable = staging.usable_matches(match)
+    assert rows_of(usable.selectExpr("id", "day(kickoff)")) == [(1, 6)]
+    assert rows_of(staging.rejected_matches(match, usable).selectExpr("id", "day(kickoff)", "reason")) == [
         (1, 1, "listed_again"),
-        (1, 6, None),
+        (1, 6, "listed_again"),
         (1, 10, "no_home_team_id"),
         (2, None, "no_kickoff"),
         (None, 1, "no_id"),
