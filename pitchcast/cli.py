@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchcast.models.definitions import Trained
+from pitchcast.models.forecasts import with_losses
 from pitchcast.models.registry import BACKTEST_START, GOALS_MODEL, REGISTRY, XG_MODEL
 from pitchcast.operators.scoring import leaderboard, score_forecasts
 from pitchcast.plans import backtest, build, end_to_end
@@ -71,7 +72,8 @@ def _run_all(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _leaderboard(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    scored = score_forecasts(warehouse.read("backtest_scoreline"), end_to_end.staged_history(warehouse).fixtures)
+    score, table = (with_losses, "model_forecast") if options.flat else (score_forecasts, "backtest_scoreline")
+    scored = score(warehouse.read(table), end_to_end.staged_history(warehouse).fixtures)
     leaderboard(scored).where("scope = 'all'").orderBy("rank").show(len(REGISTRY), truncate=False)
 
 
@@ -97,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
         "--start": {"default": BACKTEST_START, "metavar": "DATE", "help": "first matchday; default: %(default)s"},
         "--end": {"metavar": "DATE", "help": "stop before this day"},
         "--refresh": {"action": "store_true", "help": "redo what is stored instead of skipping it"},
+        "--flat": {"action": "store_true", "help": "runs are kept in compact tables instead of documents"},
     }
 
     def command(name: str, run: Callable, summary: str, *options: str) -> argparse.ArgumentParser:
@@ -117,12 +120,12 @@ def _parser() -> argparse.ArgumentParser:
     command("build", _build, "rebuild the derived tables").add_argument("--groups", nargs="+", choices=build.GROUPS)
     command("resimulate", _resimulate, "store scoreline distributions", "--leagues", "--seasons", "--refresh")
     walk = command("backtest", _backtest, "forecast every past matchday", "--leagues", "--start", "--end", "--refresh")
-    walk.add_argument("--flat", action="store_true", help="save runs as compact tables instead of documents")
+    walk.add_argument("--flat", **shared["--flat"])
     add_models(walk, list(REGISTRY), default=list(REGISTRY))
     forecast = command("forecast", _forecast, "forecast the unplayed fixtures")
     add_models(forecast, [name for name, model in REGISTRY.items() if isinstance(model, Trained)], [GOALS_MODEL])
     run_all = command("run", _run_all, "ingest, resimulate and backtest", "pages", "--start")
     add_models(run_all, list(REGISTRY), default=[XG_MODEL])
-    command("leaderboard", _leaderboard, "rank the backtested models")
+    command("leaderboard", _leaderboard, "rank the backtested models", "--flat")
     command("check", _check, "run the standard data checks")
     return parser

@@ -66,7 +66,9 @@ class _Window:
         plays_as = np.where(appearances >= MIN_APPEARANCES, np.arange(other_team), other_team)
 
         rows = start + np.flatnonzero(matches.sums[first_sum, start:stop] > 0)
-        rated, (host, guest) = np.unique(plays_as[matches.sides[:, rows]], return_inverse=True)
+        sides = plays_as[matches.sides[:, rows]]
+        rated = np.bincount(sides.ravel(), minlength=len(matches.labels)) > 0
+        host, guest = (rated.cumsum() - 1)[sides]
         pairing = host * len(rated) + guest
         order = np.argsort(pairing, kind="stable")
         self._firsts = np.flatnonzero(np.diff(pairing[order], prepend=-1))

@@ -77,6 +77,7 @@ def solve_distributed(pairings: DataFrame, key: list[str], search: Search) -> tu
             finished.append(_solutions(teams.rows, steps.rows.where("done"), key))
             superseded = []
         if not steps.metrics["searching"]:
+            saved.folder.discard()
             problems, strengths = zip(*finished, strict=True)
             return reduce(DataFrame.union, problems), reduce(DataFrame.union, strengths)
         state = _advance(teams.rows, broadcast_if_small(steps.rows.where("NOT done"), steps.metrics["searching"]), key)

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -42,6 +43,7 @@ MAX_TASK_MATCHES = 500_000
 _BLOCK_WORK = 1_000_000
 _TASK_WORK = 600_000
 _MAX_TASKS = 100_000
+_INSTALMENT_WORK = 5_000_000_000
 _LONGEST_BLOCK = 128
 _BLOCK_KEY = ["league_id", "days", "block_days", "block"]
 _SLOT_DAYS = 16
@@ -53,12 +55,13 @@ REPORT = ["converged", "constrained", "iterations", "gap"]
 class RunPlan:
     """The runs to compute, each with its window's `matches`.
 
-    `largest` and `work` are the largest and the summed window size. `earliest` is None if there are no runs.
+    `largest` and `work` are the largest and the summed window size. The two dates are None if there are no runs.
     """
 
     rows: DataFrame
     count: int
     earliest: dt.date | None
+    latest: dt.date | None
     largest: int
     work: int
 
@@ -82,14 +85,7 @@ def plan_runs(
     runs = reduce(DataFrame.union, per_window)
     if saved is not None:
         runs = runs.join(saved, RUN_KEY, "left_anti")
-    planned = snapshot(
-        runs,
-        count=F.count("*"),
-        earliest=F.min("date"),
-        largest=F.expr("coalesce(max(matches), 0)"),
-        work=F.expr("coalesce(sum(matches), 0)"),
-    )
-    return RunPlan(planned.rows, **planned.metrics)
+    return _saved_plan(runs)
 
 
 def fit_strengths(
@@ -115,8 +111,30 @@ def fit_strengths(
         return _fit_in_tasks(matches, runs, recipes, tasks)
     matches = materialize(matches)
     small = _fit_in_tasks(matches, runs.where(f"matches <= {max_task_matches}"), recipes, tasks)
-    large = _fit_across_cluster(matches, runs.where(f"matches > {max_task_matches}"), recipes)
-    return Fits(small.runs.unionByName(large.runs), small.parameters.unionByName(large.parameters))
+    large = _saved_plan(runs.where(f"matches > {max_task_matches}"))
+    parts = [small, *(_fit_across_cluster(matches, some, recipes) for some in _in_instalments(large))]
+    return Fits(*(reduce(DataFrame.unionByName, tables) for tables in zip(*parts, strict=True)))
+
+
+def _saved_plan(runs: DataFrame) -> RunPlan:
+    planned = snapshot(
+        runs,
+        count=F.count("*"),
+        earliest=F.min("date"),
+        latest=F.max("date"),
+        largest=F.expr("coalesce(max(matches), 0)"),
+        work=F.expr("coalesce(sum(matches), 0)"),
+    )
+    return RunPlan(planned.rows, **planned.metrics)
+
+
+def _in_instalments(plan: RunPlan) -> Iterator[DataFrame]:
+    """All the runs, by consecutive ranges of dates, so that not all their pairings need scratch space at once."""
+    if plan.count:
+        span = (plan.latest - plan.earliest).days + 1
+        length = math.ceil(span / math.ceil(plan.work / _INSTALMENT_WORK))
+        for first in range(0, span, length):
+            yield plan.rows.where(F.datediff("date", F.lit(plan.earliest)).between(first, first + length - 1))
 
 
 def _fit_in_tasks(matches: DataFrame, runs: DataFrame, recipes: Mapping[str, Recipe], tasks: int) -> Fits:

@@ -10,9 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchcast.functions.scorelines import listed_outcomes, poisson_outcomes
+from pitchcast.functions.scorelines import (
+    GRID_SIZE,
+    chance_of,
+    listed_outcomes,
+    log_loss,
+    poisson_outcomes,
+    scoreline_to_outcome,
+)
 from pitchcast.models.parameters import SHARED_KINDS, TEAM_KINDS
-from pitchcast.operators.resimulation import scoreline_grid, with_poisson_distributions
+from pitchcast.operators.resimulation import poisson_chance, scoreline_grid, with_poisson_distributions
+from pitchcast.operators.selection import match_results
 from pitchcast.operators.windows import OTHER_TEAM, recent_appearances, team_label
 from pitchcast.runtime import spread
 from pitchcast.sources.schemas import FORECAST_KEY
@@ -33,6 +41,7 @@ TAU = """CASE
     WHEN home_goals = 0 THEN 1 + home_rate * rho
     WHEN away_goals = 0 THEN 1 + away_rate * rho
     ELSE 1 - rho END"""
+SCORE_PROBABILITY = f"{TAU} * {poisson_chance('home_goals', 'home_rate')} * {poisson_chance('away_goals', 'away_rate')}"
 
 
 def fixture_terms(parameters: DataFrame, fixtures: DataFrame) -> DataFrame:
@@ -96,6 +105,20 @@ def poisson_grid(rates: DataFrame) -> DataFrame:
     )
 
 
+def with_losses(forecasts: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """Forecasts of either form with their `loss` on the real score and their `outcome_loss`, ready for a leaderboard.
+
+    Only the one scoreline that happened is worked out, so a sweep can be scored without its grids.
+    """
+    scores = match_results(fixtures).select("match_id", "home_goals", "away_goals")
+    is_real = "cell.home_goals = home_goals AND cell.away_goals = away_goals"
+    listed = f"aggregate(scorelines, 0D, (sum, cell) -> sum + if({is_real}, coalesce(cell.probability, 0), 0))"
+    from_rates = f"if(greatest(home_goals, away_goals) < {GRID_SIZE}, {SCORE_PROBABILITY}, 0)"
+    probability = F.expr(f"coalesce({listed}, {from_rates})")
+    scored = forecasts.join(scores, "match_id").withColumn("outcome", scoreline_to_outcome())
+    return scored.withColumns({"loss": log_loss(probability), "outcome_loss": log_loss(chance_of("outcome"))})
+
+
 def forecast_scorelines(forecasts: DataFrame) -> DataFrame:
     """Forecasts of either form as rows of the `backtest_scoreline` table."""
     listed = forecasts.selectExpr(*FORECAST_KEY, "inline(scorelines)")

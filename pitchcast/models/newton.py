@@ -13,13 +13,18 @@ import numpy as np
 
 from pitchcast.models.likelihood import MIN_GOAL_RATE, RHO_MARGIN, Derivatives, Sums, derivatives, taus
 
+# A problem has converged once no slope exceeds this share of 1 plus the expected goals behind it.
 TOLERANCE = 1e-8
 MAX_ITERATIONS = 100
 _MAX_INNER_ITERATIONS = 500
 _MAX_HALVINGS = 30
 _LONGEST_STEP = 0.9
+# Steps shrink to nothing at a true maximum. If the slopes vanish while steps are still this long, it is at infinity.
+_RUNAWAY_STEP = 0.2
 # With too few low scores to hold it, rho grows for ever. It is given up once it drives a tau below this.
-_RUNAWAY_TAU = -10.0
+_RUNAWAY_TAU = -50.0
+
+_PROGRESS = np.dtype([("iterations", int), ("gap", float), ("last_step", float)])
 
 
 class Problem(NamedTuple):
@@ -48,26 +53,37 @@ def solve(problems: list[Problem]) -> list[Solution]:
     """The maximum of each problem, or a finite `constrained` stand-in where it has no valid one."""
     with np.errstate(all="ignore"):
         batch = _Batch(problems)
-        values, iterations, gaps = _maximise(batch, batch.first_guess())
-        rho = values[batch.starts + 1]
-        invalid = batch.lowest_tau(values) <= 0
+        values, progress = _maximise(batch, batch.first_guess())
+        invalid = (batch.lowest_tau(values) <= 0) | (progress["last_step"] > _RUNAWAY_STEP)
         if invalid.any():
-            # Fit the rates alone, then allow as much of the rho that was found as keeps every tau positive.
-            plain = _Batch([problems[index] for index in np.flatnonzero(invalid)], low_scores=False)
-            refitted, _, gaps[invalid] = _maximise(plain, plain.first_guess())
-            refitted[plain.starts + 1] = rho[invalid]
-            refitted[plain.starts + 1] *= RHO_MARGIN / np.maximum(1 - plain.lowest_tau(refitted), RHO_MARGIN)
-            values[batch.each(invalid)] = refitted
+            rho = values[batch.rho_at][invalid]
+            values[batch.each(invalid)], progress[invalid] = _stand_ins(batch.chosen(invalid), rho)
 
     solutions = []
+    constrained = invalid | batch.credited
     for index, own in enumerate(np.split(values, batch.starts[1:])):
-        strengths = own[2:].reshape(-1, 2)
+        (home, rho), strengths = own[:2], own[2:].reshape(-1, 2)
         means = strengths.mean(axis=0)
-        report = gaps[index] < TOLERANCE, invalid[index] | batch.credited[index], iterations[index], gaps[index]
-        solutions.append(Solution(means.sum() - own[0] / 2, own[0], own[1], strengths - means, *report))
+        iterations, gap, _ = progress[index]
+        report = gap < TOLERANCE, constrained[index], iterations, gap
+        solutions.append(Solution(means.sum() - home / 2, home, rho, strengths - means, *report))
     return solutions
 
 
+def _stand_ins(problems: list[Problem], rho: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fit the rates alone, with no pairing left goalless, then allow as much of `rho` as keeps every tau positive."""
+
+    def tamed(problem: Problem) -> Problem:
+        weight, goals, low_scores = problem.sums[0], problem.sums[1:3], problem.sums[3:]
+        return problem._replace(sums=np.vstack([weight, np.maximum(goals, MIN_GOAL_RATE * weight), 0 * low_scores]))
+
+    batch = _Batch([tamed(problem) for problem in problems])
+    values, progress = _maximise(batch, batch.first_guess())
+    values[batch.rho_at] = rho
+    values[batch.rho_at] *= RHO_MARGIN / np.maximum(1 - batch.lowest_tau(values), RHO_MARGIN)
+    return values, progress
+
+
 class _Batch:
     """Each problem's parameters are home, rho, then offence and defence by turns.
 
@@ -75,31 +91,37 @@ class _Batch:
     nearly independent of them.
     """
 
-    def __init__(self, problems: list[Problem], low_scores: bool = True) -> None:
-        self.problems, self.low_scores = problems, low_scores
+    def __init__(self, problems: list[Problem]) -> None:
+        self._problems = problems
         self.sizes = np.array([2 + 2 * problem.teams for problem in problems])
         self.pairings = np.array([len(problem.host) for problem in problems])
         self.starts = self.sizes.cumsum() - self.sizes
-        self.first_pairings = self.pairings.cumsum() - self.pairings
-        offences = np.repeat(self.starts + 2, self.pairings)
-        host = offences + 2 * np.concatenate([problem.host for problem in problems])
-        guest = offences + 2 * np.concatenate([problem.guest for problem in problems])
-        self.home_terms, self.away_terms = (host, guest + 1), (guest, host + 1)
+        self.home_at, self.rho_at = self.starts, self.starts + 1
+        self._first_pairings = self.pairings.cumsum() - self.pairings
+
+        first_offence = np.repeat(self.starts + 2, self.pairings)
+        host = first_offence + 2 * np.concatenate([problem.host for problem in problems])
+        guest = first_offence + 2 * np.concatenate([problem.guest for problem in problems])
+        # For the home and the away rate: where the scorer's offence and the conceder's defence are.
+        self._terms = (host, guest + 1), (guest, host + 1)
 
         sums = np.concatenate([problem.sums for problem in problems], axis=1)
-        sums[3:] *= low_scores
         goalless = self._to_teams(sums[1], sums[2]) == 0
-        credit = np.array([goalless[one] | goalless[other] for one, other in (self.home_terms, self.away_terms)])
+        credit = np.array([goalless[offence] | goalless[defence] for offence, defence in self._terms])
         sums[1:3] += credit * MIN_GOAL_RATE * sums[0]
-        self.credited = np.logical_or.reduceat(credit.any(axis=0), self.first_pairings)
-        self.sums, self.unseen = Sums(*sums), sums[3:] == 0
+        self.credited = self.total(credit.sum(axis=0)) > 0
+        self.sums, self._unseen = Sums(*sums), sums[3:] == 0
 
-    def only(self, wanted: np.ndarray) -> _Batch:
-        return _Batch([self.problems[index] for index in np.flatnonzero(wanted)], self.low_scores)
+    def chosen(self, wanted: np.ndarray) -> list[Problem]:
+        return [self._problems[index] for index in np.flatnonzero(wanted)]
 
     def each(self, per_problem: np.ndarray) -> np.ndarray:
+        """A value per problem, repeated for each of its parameters."""
         return np.repeat(per_problem, self.sizes)
 
+    def total(self, per_pairing: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(per_pairing, self._first_pairings)
+
     def dot(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         return np.add.reduceat(one * other, self.starts)
 
@@ -108,77 +130,88 @@ class _Batch:
 
     def to_pairings(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The two log rates and rho of every pairing."""
-        advantage = np.repeat(values[self.starts] / 2, self.pairings)
-        home, away = (values[one] + values[other] for one, other in (self.home_terms, self.away_terms))
-        return home + advantage, away - advantage, np.repeat(values[self.starts + 1], self.pairings)
+        advantage = np.repeat(values[self.home_at] / 2, self.pairings)
+        home, away = (values[offence] + values[defence] for offence, defence in self._terms)
+        return home + advantage, away - advantage, np.repeat(values[self.rho_at], self.pairings)
 
     def to_parameters(self, home: np.ndarray, away: np.ndarray, rho: np.ndarray, power: int = 1) -> np.ndarray:
         """The transpose of `to_pairings`; with `power` 2 its coefficients are squared, as for a diagonal."""
         values = self._to_teams(home, away)
-        home, away, rho = (np.add.reduceat(part, self.first_pairings) for part in (home, away, rho))
-        values[self.starts], values[self.starts + 1] = home * 0.5**power + away * (-0.5) ** power, rho
+        values[self.home_at] = self.total(home) * 0.5**power + self.total(away) * (-0.5) ** power
+        values[self.rho_at] = self.total(rho)
         return values
 
     def first_guess(self) -> np.ndarray:
         """Each team's average goals for and against, as if all its opponents were average."""
-        weight, home, away = (np.add.reduceat(part, self.first_pairings) for part in self.sums[:3])
+        weight, home, away = map(self.total, self.sums[:3])
         averages = self._to_teams(*self.sums[1:3]) / self._to_teams(self.sums.weight, self.sums.weight)
         values = np.log(averages) - self.each(np.log((home + away) / (2 * weight)) / 2)
-        values[self.starts], values[self.starts + 1] = 2 * (home - away) / (home + away), 0
+        values[self.home_at], values[self.rho_at] = 2 * (home - away) / (home + away), 0
         return values
 
     def evaluate(self, values: np.ndarray) -> tuple[np.ndarray, tuple]:
         """Each problem's log-likelihood, NaN if a score that occurred is impossible, and the terms behind it."""
-        log_home, log_away, rho = self.to_pairings(values)
+        sums, (log_home, log_away, rho) = self.sums, self.to_pairings(values)
         home, away = np.exp(log_home), np.exp(log_away)
-        tau = [np.where(unseen, 1, each) for unseen, each in zip(self.unseen, taus(home, away, rho), strict=True)]
-        terms = self.sums.home_goals * log_home + self.sums.away_goals * log_away - self.sums.weight * (home + away)
-        for weight, each in zip(self.sums[3:], tau, strict=True):
+        tau = [np.where(unseen, 1, each) for unseen, each in zip(self._unseen, taus(home, away, rho), strict=True)]
+        terms = sums.home_goals * log_home + sums.away_goals * log_away - sums.weight * (home + away)
+        for weight, each in zip(sums[3:], tau, strict=True):
             terms += weight * np.log(each)
-        return np.add.reduceat(terms, self.first_pairings), (home, away, rho, tau)
+        return self.total(terms), (home, away, rho, tau)
 
     def lowest_tau(self, values: np.ndarray) -> np.ndarray:
         log_home, log_away, rho = self.to_pairings(values)
         lowest = np.minimum.reduce(taus(np.exp(log_home), np.exp(log_away), rho))
-        return np.minimum.reduceat(lowest, self.first_pairings)
+        return np.minimum.reduceat(lowest, self._first_pairings)
 
     def _to_teams(self, home: np.ndarray, away: np.ndarray) -> np.ndarray:
-        terms = zip((*self.home_terms, *self.away_terms), (home, home, away, away), strict=True)
-        return sum(np.bincount(term, side, self.starts[-1] + self.sizes[-1]) for term, side in terms)
+        size = self.starts[-1] + self.sizes[-1]
+        sides = zip(self._terms, (home, away), strict=True)
+        return sum(np.bincount(term, side, size) for terms, side in sides for term in terms)
 
 
-def _maximise(batch: _Batch, values: np.ndarray, done: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The parameters reached from `values`, with each problem's iterations and its largest relative slope."""
+def _maximise(batch: _Batch, values: np.ndarray, progress: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Climb from `values`. Once half the work has converged, the rest continues in a smaller batch."""
     active = np.ones(len(batch.sizes), bool)
-    iterations = np.full(len(active), done)
+    progress = np.zeros(len(active), _PROGRESS) if progress is None else progress
     level, point = batch.evaluate(values)
     while True:
-        local = derivatives(batch.sums, *point)
+        local, weight = derivatives(batch.sums, *point), batch.sums.weight
         slope = batch.to_parameters(local.home, local.away, local.rho)
-        weight = batch.sums.weight
         scale = batch.to_parameters(weight * point[0], weight * point[1], weight, power=2)
-        gaps = batch.largest(slope / (1 + scale))
-        active &= (gaps >= TOLERANCE) & (iterations < MAX_ITERATIONS)
-        if (far := active & (np.abs(values[batch.starts + 1]) > 1)).any():
+        progress["gap"] = batch.largest(slope / (1 + scale))
+        active &= (progress["gap"] >= TOLERANCE) & (progress["iterations"] < MAX_ITERATIONS)
+        if (far := active & (np.abs(values[batch.rho_at]) > 1)).any():
             active &= ~far | (batch.lowest_tau(values) > _RUNAWAY_TAU)
         if 2 * batch.pairings[active].sum() <= batch.pairings.sum():
             break
 
-        step = _newton_step(batch, local, slope * batch.each(active), scale, gaps)
-        length = _LONGEST_STEP / np.maximum(batch.largest(step), _LONGEST_STEP)
-        for halvings in range(_MAX_HALVINGS + 1):
-            reached, point = batch.evaluate(trial := values + batch.each(length) * step)
-            if not (worse := ~(reached >= level - 1e-13 * np.abs(level))).any():
-                break
-            length[worse] *= 0.5 if halvings < _MAX_HALVINGS - 1 else 0
-        values, level = trial, reached
-        iterations += active
+        step = _newton_step(batch, local, slope * batch.each(active), scale, progress["gap"])
+        step, level, point = _shortened(batch, values, level, step)
+        values, length = values + step, batch.largest(step)
+        progress["iterations"] += active
+        progress["last_step"][active] = length[active]
         active &= length > 0
 
     if active.any():
         rest = batch.each(active)
-        values[rest], iterations[active], gaps[active] = _maximise(batch.only(active), values[rest], iterations.max())
-    return values, iterations, gaps
+        values[rest], progress[active] = _maximise(_Batch(batch.chosen(active)), values[rest], progress[active])
+    return values, progress
+
+
+def _shortened(
+    batch: _Batch, values: np.ndarray, level: np.ndarray, step: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, tuple]:
+    """Each problem's step, halved until its likelihood does not fall below `level`, and the evaluation there."""
+    share = _LONGEST_STEP / np.maximum(batch.largest(step), _LONGEST_STEP)
+    for factor in [0.5] * _MAX_HALVINGS + [0, 0]:
+        shortened = batch.each(share) * step
+        reached, point = batch.evaluate(values + shortened)
+        acceptable = reached >= level - 1e-13 * np.abs(level)
+        if acceptable.all():
+            break
+        share[~acceptable] *= factor
+    return shortened, reached, point
 
 
 def _newton_step(
@@ -187,10 +220,10 @@ def _newton_step(
     """Preconditioned conjugate gradients, solved more exactly as the maximum comes closer."""
     target = np.maximum(gaps * np.minimum(gaps, 0.1), TOLERANCE / 4)
     inverse, relative = 1 / (scale + 1e-12), 1 / (1 + scale)
-    inverse[batch.starts + 1] = 1 / (np.add.reduceat(local.rho_rho, batch.first_pairings) + 1e-12)
+    inverse[batch.rho_at] = 1 / (batch.total(local.rho_rho) + 1e-12)
     step, residual, direction = np.zeros_like(slope), slope.copy(), slope * inverse
-    progress = batch.dot(residual, direction)
-    solving = progress > 0
+    norm = batch.dot(residual, direction)
+    solving = norm > 0
     for iteration in range(_MAX_INNER_ITERATIONS):
         home, away, rho = batch.to_pairings(direction)
         bend = batch.to_parameters(
@@ -200,7 +233,7 @@ def _newton_step(
         )
         curvature = batch.dot(direction, bend)
         # Where the likelihood is not concave, keep the step found so far, or go straight uphill if there is none.
-        length = np.where(curvature > 0, progress / curvature, iteration == 0)
+        length = np.where(curvature > 0, norm / curvature, iteration == 0)
         length = batch.each(np.where(solving, length, 0))
         step += length * direction
         residual -= length * bend
@@ -208,6 +241,6 @@ def _newton_step(
         if not solving.any():
             break
         scaled = residual * inverse
-        progress, earlier = batch.dot(residual, scaled), progress
-        direction = scaled + batch.each(np.where(solving, progress / earlier, 0)) * direction
+        norm, earlier_norm = batch.dot(residual, scaled), norm
+        direction = scaled + batch.each(np.where(solving, norm / earlier_norm, 0)) * direction
     return step

@@ -16,7 +16,7 @@ from pitchcast.functions.columns import sql_double, sql_text
 from pitchcast.functions.documents import json_value, parsed, typed
 from pitchcast.models.definitions import Derived, Ensemble
 from pitchcast.operators.windows import OTHER_TEAM
-from pitchcast.runtime import materialize
+from pitchcast.runtime import materialize, spread
 from pitchcast.sources.schemas import PARAMETER_PAIRS, RUN_KEY, RUN_PARAMETERS
 
 SHARED_KINDS = ("base", "home", "rho")
@@ -90,27 +90,34 @@ def side_by_side(parameters: DataFrame, models: Sequence[str]) -> DataFrame:
     return of_models(parameters, models).groupBy("league_id", "date", "kind", "team").agg(*columns)
 
 
-def derive_parameters(parameters: DataFrame, models: Mapping[str, Derived], runs: DataFrame) -> DataFrame:
-    """The parameters of the given `runs` of derived models, from their parents' in one shuffle.
+class Parents:
+    """The parameters of all the parents of some derived models, lined up once for each of those to draw on."""
 
-    An ensemble has the parameters that all its members have, null where a member's is. Rho is blended by the
-    same formula as the rest, although it is no logarithm.
-    """
-    parents = _parents(models)
+    def __init__(self, parameters: DataFrame, models: Mapping[str, Derived]) -> None:
+        self._names = _parents(models)
+        dealt = spread(of_models(parameters, self._names), "league_id", "date", "team")
+        self._rows = materialize(side_by_side(dealt, self._names))
+
+    def derive(self, models: Mapping[str, Derived], runs: DataFrame) -> DataFrame:
+        """The parameters of the given `runs` of `models`.
 
-    def present_and_value(model: Derived) -> str:
-        places = [parents.index(parent) for parent in model.parents]
+        An ensemble has the parameters that all its members have, null where a member's is. Rho is blended by the
+        same formula as the rest, although it is no logarithm.
+        """
+        choices = ", ".join(f"{sql_text(name)}, {self._present_and_value(model)}" for name, model in models.items())
+        derived = self._rows.selectExpr(
+            "league_id", "date", "kind", "team", f"stack({len(models)}, {choices}) AS (model, present, value)"
+        )
+        return derived.where("present").drop("present").join(runs, RUN_KEY, "left_semi")
+
+    def _present_and_value(self, model: Derived) -> str:
+        place = self._names.index
         if isinstance(model, Ensemble):
-            value = blend([(f"value_{parents.index(name)}", sql_double(weight)) for name, weight in model.members])
-            return f"{' AND '.join(f'has_{place}' for place in places)}, {value}"
-        primary, donor = places
-        return ", ".join(f"if(kind = 'rho', {column}_{donor}, {column}_{primary})" for column in ("has", "value"))
-
-    alternatives = ", ".join(f"{sql_text(name)}, {present_and_value(model)}" for name, model in models.items())
-    derived = materialize(side_by_side(parameters, parents)).selectExpr(
-        "league_id", "date", "kind", "team", f"stack({len(models)}, {alternatives}) AS (model, present, value)"
-    )
-    return derived.where("present").join(runs, RUN_KEY, "left_semi").drop("present")
+            present = " AND ".join(f"has_{place(name)}" for name in model.parents)
+            value = blend([(f"value_{place(name)}", sql_double(weight)) for name, weight in model.members])
+            return f"{present}, {value}"
+        primary, donor = place(model.primary_model), place(model.rho_model)
+        return f"if(kind = 'rho', has_{donor}, has_{primary}), if(kind = 'rho', value_{donor}, value_{primary})"
 
 
 def blend(members: Sequence[tuple[str, str]]) -> str:

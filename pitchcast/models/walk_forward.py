@@ -18,7 +18,7 @@ from pitchcast.models.definitions import Derived, DixonColes, Model, Trained
 from pitchcast.models.evidence import History
 from pitchcast.models.fitting import RunPlan, fit_strengths
 from pitchcast.models.forecasts import FIXTURE, fixture_rates, poisson_forecasts, with_rare_teams_lumped
-from pitchcast.models.parameters import by_model, derive_parameters, of_models
+from pitchcast.models.parameters import Parents, by_model, of_models
 from pitchcast.operators.reshape import conform
 from pitchcast.operators.selection import match_results
 from pitchcast.operators.windows import TrainingWindows
@@ -57,23 +57,21 @@ def train_and_forecast(
 
 
 def derive_and_forecast(
-    parents: DataFrame,
-    runs: DataFrame,
-    models: Mapping[str, Derived],
-    finished: DataFrame | None = None,
+    saved_parameters: DataFrame, runs: DataFrame, models: Mapping[str, Derived], finished: DataFrame | None = None
 ) -> Runs:
-    """Work out `runs` of derived models from their `parents`' parameters, without fitting anything.
+    """Work out `runs` of derived models from their parents' saved parameters, without fitting anything.
 
     Each run forecasts the matches of `finished` on its league and date, if that is given.
     """
-    parameters = derive_parameters(parents, models, runs)
-    rates = []
-    for days in dict.fromkeys(model.time_window for model in models.values() if finished is not None):
-        fixtures = finished.selectExpr(*FIXTURE)
-        own = of_models(parameters, [name for name, model in models.items() if model.time_window == days])
-        rates.append(fixture_rates(own, with_rare_teams_lumped(fixtures, finished, days) if days else fixtures))
-    forecasts = [poisson_forecasts(reduce(DataFrame.union, rates))] if rates else []
-    return _assembled(models, [runs.select(*RUN_KEY)], [parameters], forecasts)
+    parents, forecasts = Parents(saved_parameters, models), []
+    if finished is not None:
+        fixtures, rates = finished.selectExpr(*FIXTURE), []
+        for days in dict.fromkeys(model.time_window for model in models.values()):
+            alike = {name: model for name, model in models.items() if model.time_window == days}
+            labelled = with_rare_teams_lumped(fixtures, finished, days) if days else fixtures
+            rates.append(fixture_rates(parents.derive(alike, runs), labelled))
+        forecasts.append(poisson_forecasts(reduce(DataFrame.union, rates)))
+    return _assembled(models, [runs.select(*RUN_KEY)], [parents.derive(models, runs)], forecasts)
 
 
 def _assembled(

@@ -22,7 +22,7 @@ from pitchcast.models.walk_forward import Runs, derive_and_forecast, train_and_f
 from pitchcast.operators.selection import dated_matches, finished_matches, matchdays
 from pitchcast.operators.skew import salted_join
 from pitchcast.plans.build import append_backtest_scoreline, build_outcomes
-from pitchcast.runtime import concurrently, materialize, snapshot, widen
+from pitchcast.runtime import concurrently, materialize, snapshot
 from pitchcast.sources.landing import assign_ids, ids_of_names, land_documents
 from pitchcast.sources.schemas import RUN_KEY
 from pitchcast.sources.warehouse import Warehouse
@@ -90,7 +90,7 @@ class RunDocuments(RunStore):
         return self.warehouse.read("base_backtest").select(*RUN_KEY)
 
     def saved_parameters(self) -> DataFrame:
-        return saved_parameters(widen(self.warehouse.read("base_backtest")))
+        return saved_parameters(self.warehouse.read("base_backtest"))
 
     def save(self, computed: Runs, refresh: bool) -> None:
         warehouse = self.warehouse

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pitchcast.operators import staging
 from pitchcast.operators.scoring import outcome_probabilities
 from pitchcast.operators.selection import match_xg
-from pitchcast.runtime import concurrently, materialize, widen
+from pitchcast.runtime import concurrently, materialize
 from pitchcast.sources.schemas import RUN_KEY
 from pitchcast.sources.warehouse import Warehouse
 
@@ -23,8 +23,8 @@ def build_staging(warehouse: Warehouse) -> None:
     """
     matches, shots = concurrently(
         warehouse.spark,
-        lambda: materialize(staging.match_records(widen(warehouse.read("base_matches")))),
-        lambda: materialize(staging.shot_records(widen(warehouse.read("base_shots")))),
+        lambda: materialize(staging.match_records(warehouse.read("base_matches"))),
+        lambda: materialize(staging.shot_records(warehouse.read("base_shots"))),
     )
 
     def build_matches() -> None:
@@ -53,7 +53,7 @@ def build_staging(warehouse: Warehouse) -> None:
 
 def build_resimulation(warehouse: Warehouse) -> DataFrame:
     """Rebuild the resimulation table."""
-    return warehouse.replace("resimulation", staging.stage_resimulation(widen(warehouse.read("base_resimulation"))))
+    return warehouse.replace("resimulation", staging.stage_resimulation(warehouse.read("base_resimulation")))
 
 
 def build_backtest(warehouse: Warehouse) -> None:
@@ -66,7 +66,7 @@ def build_backtest(warehouse: Warehouse) -> None:
 def append_backtest_scoreline(warehouse: Warehouse) -> DataFrame:
     """Flatten the saved runs that have no row in backtest_scoreline yet. Returns the appended rows."""
     flattened = warehouse.read("backtest_scoreline").select(*RUN_KEY).distinct()
-    missing = widen(warehouse.read("base_backtest")).join(flattened, RUN_KEY, "left_anti")
+    missing = warehouse.read("base_backtest").join(flattened, RUN_KEY, "left_anti")
     return warehouse.append("backtest_scoreline", staging.stage_backtest_scoreline(missing))
 
 

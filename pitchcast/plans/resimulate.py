@@ -14,7 +14,7 @@ from pitchcast.operators.resimulation import (
 )
 from pitchcast.operators.selection import finished_matches, select_shots
 from pitchcast.operators.staging import stage_resimulation
-from pitchcast.runtime import concurrently, materialize, spread, widen
+from pitchcast.runtime import concurrently, materialize, spread
 from pitchcast.sources.landing import assign_ids, ids_of_names, land_documents
 from pitchcast.sources.warehouse import Warehouse
 
@@ -48,7 +48,7 @@ def resimulate(
 
     def rebuild_flat_table() -> None:
         """The new documents' rows come straight from the distributions instead of being parsed back."""
-        kept = stage_resimulation(widen(stored).join(computed, "match_id", "left_anti"))
+        kept = stage_resimulation(stored.join(computed, "match_id", "left_anti"))
         warehouse.replace("resimulation", kept.union(listed_scorelines(distributions).select(*kept.columns)))
 
     def quarantine() -> None:

@@ -13,7 +13,7 @@ from pitchcast.operators import reshape
 from pitchcast.plans import ingest, migrate
 from pitchcast.sources.pages import MATCHES, SHOTS, extract_documents, season_pages, with_page_keys
 from pitchcast.sources.schemas import LANDING_KEYS
-from pitchcast.sources.tables import open_warehouse, read_documents, read_table, stored_tables, table_path
+from pitchcast.sources.tables import open_warehouse, read_table, stored_tables, table_path
 from pitchcast.sources.warehouse import Warehouse
 
 PAGE_TABLES = ("base_league", "base_season", "base_matches", "base_shots")
@@ -22,7 +22,7 @@ DOCUMENT_TABLES = ("base_matches", "base_shots", "base_resimulation", "base_back
 
 def extract_embedded_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetch's JSON document, or a status that says why it has none."""
-    documents = extract_documents(read_documents(spark, data_dir, "site_pages"))
+    documents = extract_documents(read_table(spark, data_dir, "site_pages"))
     return documents.drop("url", "fetched_at").dropDuplicates(["fetch_id"])
 
 

@@ -15,7 +15,7 @@ from pitchcast.plans.suites import CONDITIONAL_CHECKS, LANDING_CHECKS, STANDARD_
 from pitchcast.runtime import materialize, snapshot
 from pitchcast.sources.pages import extract_documents, newest_pages, season_pages, usable_pages, with_page_keys
 from pitchcast.sources.schemas import FORECAST_KEY, LANDING_KEYS
-from pitchcast.sources.tables import open_warehouse, read_documents, read_table, read_tables
+from pitchcast.sources.tables import open_warehouse, read_table, read_tables
 
 # The labels that a shot may carry, and placeholders that it may not.
 ACCEPTED_LABELS = {
@@ -49,7 +49,7 @@ def check_filtered_rules(spark: SparkSession, data_dir: str, warehouse_dir: str
 def check_landing_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The failures of each check of the landing tables, and of the scoreline table against the saved runs."""
     tables = {name: read_table(spark, data_dir, name) for name in (*LANDING_KEYS, "backtest_scoreline")}
-    tables["flattened"] = materialize(stage_backtest_scoreline(read_documents(spark, data_dir, "base_backtest")))
+    tables["flattened"] = materialize(stage_backtest_scoreline(read_table(spark, data_dir, "base_backtest")))
     results = audit(open_warehouse(spark, warehouse_dir), tables, LANDING_CHECKS).results
     return results.select("table_name", "column_name", "check_name", "failures")
 

@@ -9,7 +9,7 @@ from pitchcast.operators import distributions, resimulation, selection, staging
 from pitchcast.operators.scoring import outcome_chances
 from pitchcast.plans.resimulate import resimulate
 from pitchcast.runtime import concurrently, spread
-from pitchcast.sources.tables import open_warehouse, read_documents, read_table, read_tables
+from pitchcast.sources.tables import open_warehouse, read_table, read_tables
 
 
 def goal_distributions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def soft_label_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_resimulations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely stored scorelines of finished matches, with both team ids."""
-    stored = staging.stage_resimulation(read_documents(spark, data_dir, "base_resimulation"))
+    stored = staging.stage_resimulation(read_table(spark, data_dir, "base_resimulation"))
     matches = selection.finished_matches(read_table(spark, data_dir, "fixtures"))
     return selection.select_resimulations(stored, matches, resimulation.MIN_PROBABILITY)
 

@@ -12,14 +12,14 @@ from pitchcast.plans.backtest import RunDocuments, RunTables, derive_runs
 from pitchcast.runtime import materialize
 from pitchcast.sources.landing import assign_ids, land_documents
 from pitchcast.sources.schemas import RUN_KEY
-from pitchcast.sources.tables import open_warehouse, read_documents, read_table, read_tables
+from pitchcast.sources.tables import open_warehouse, read_table, read_tables
 
 
 def select_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved run of every model on every matchday; nulls show where a backtest has gaps."""
     days = selection.matchdays(selection.finished_matches(read_table(spark, data_dir, "fixtures"), BACKTEST_START))
     wanted = selection.for_each_saved_model(days, read_table(spark, data_dir, "base_backtest"))
-    return selection.select_backtests(read_documents(spark, data_dir, "base_backtest"), wanted)
+    return selection.select_backtests(read_table(spark, data_dir, "base_backtest"), wanted)
 
 
 def backtest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def model_params(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def pack_backtest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Nest the flat scoreline table into one document per run, and land those in `base_backtest`."""
     scorelines = read_table(spark, data_dir, "backtest_scoreline")
-    packed = materialize(documents.pack_scorelines(scorelines, read_documents(spark, data_dir, "base_backtest")))
+    packed = materialize(documents.pack_scorelines(scorelines, read_table(spark, data_dir, "base_backtest")))
     warehouse = open_warehouse(spark, warehouse_dir)
     ids = assign_ids(warehouse, "base_backtest", packed.select(*RUN_KEY))
     land_documents(warehouse, "base_backtest", packed.join(ids, RUN_KEY), refresh=True)
@@ -97,4 +97,4 @@ def team_strength_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parameters.saved_parameters(read_documents(spark, data_dir, "base_backtest"))
+    return parameters.saved_parameters(read_table(spark, data_dir, "base_backtest"))

@@ -12,7 +12,7 @@ from pitchcast.operators import reshape, selection, staging
 from pitchcast.plans import backfill, build
 from pitchcast.runtime import materialize
 from pitchcast.sources.schemas import LANDING_KEYS, RUN_KEY
-from pitchcast.sources.tables import open_warehouse, read_documents, read_table, read_tables
+from pitchcast.sources.tables import open_warehouse, read_table, read_tables
 
 # The derived tables, each with the measure whose sum shows at a glance whether two builds agree.
 CONTROL_TOTALS = {
@@ -68,7 +68,7 @@ def stage_resimulation(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def stage_backtest_scoreline(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the scoreline table afresh from all saved runs."""
-    scorelines = staging.stage_backtest_scoreline(read_documents(spark, data_dir, "base_backtest"))
+    scorelines = staging.stage_backtest_scoreline(read_table(spark, data_dir, "base_backtest"))
     return open_warehouse(spark, warehouse_dir).replace("backtest_scoreline", scorelines)
 
 
@@ -131,8 +131,8 @@ def clean_shot_export(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 
 def _match_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.match_records(read_documents(spark, data_dir, "base_matches"))
+    return staging.match_records(read_table(spark, data_dir, "base_matches"))
 
 
 def _shot_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.shot_records(read_documents(spark, data_dir, "base_shots"))
+    return staging.shot_records(read_table(spark, data_dir, "base_shots"))

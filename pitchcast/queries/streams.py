@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchcast.sources.pages import MATCHES
-from pitchcast.sources.tables import open_warehouse, read_documents
+from pitchcast.sources.tables import open_warehouse, read_table
 from pitchcast.streaming import forecasts, pages, shots
 from pitchcast.streaming.replay import replay_table
 
@@ -31,7 +31,7 @@ def stream_page_health(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def stream_stage_shots(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage shot documents as they land, and sum up the resulting shot table per match."""
     warehouse = open_warehouse(spark, warehouse_dir)
-    lists = read_documents(spark, data_dir, "base_matches")
+    lists = read_table(spark, data_dir, "base_matches")
     shots.stage_shots(replay_table(warehouse, data_dir, "base_shots"), lists, warehouse).awaitTermination()
     return warehouse.read("shot").groupBy("match_id").agg(
         F.expr("count(*) AS shots"),

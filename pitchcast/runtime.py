@@ -13,7 +13,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from pitchcast.sources.folders import ScratchFolder, file_size
+from pitchcast.sources.folders import ScratchFolder
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,9 +25,6 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Spark does not split a scan into tasks of less than this many bytes.
-_SMALLEST_SPLIT = 4 << 20
-
 _scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -108,16 +105,6 @@ def spread(rows: DataFrame, *keys: str | Column, at_least: int = 1) -> DataFrame
     return rows.repartition(max(parallelism(rows.sparkSession), at_least), *keys)
 
 
-def widen(scan: DataFrame) -> DataFrame:
-    """Deal out a scan of few, well-compressed files before parsing it. Large scans are not shuffled."""
-    spark, files = scan.sparkSession, scan.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores:
-        return scan
-    size = sum(file_size(spark, file) for file in files)
-    return scan.repartition(cores) if _SMALLEST_SPLIT / cores < size < _SMALLEST_SPLIT * cores / 2 else scan
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side. All finish before the first failure is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -14,11 +14,6 @@ def plain_path(file_uri: str) -> str:
     return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
 
 
-def file_size(spark: SparkSession, file_uri: str) -> int:
-    folder, _, name = plain_path(file_uri).rpartition("/")
-    return Folder(spark, folder).size_of(name)
-
-
 class Folder:
     """A folder on HDFS, an object store or local disk, accessed with the session's Hadoop settings."""
 
@@ -30,8 +25,9 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def size_of(self, name: str) -> int:
-        return self._fs.getFileStatus(self._child(name)).getLen()
+    def size(self) -> int:
+        """The bytes in all files at or below this path."""
+        return self._fs.getContentSummary(self._path_of(self.uri)).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchcast.runtime import scratch_folder, widen
+from pitchcast.runtime import scratch_folder
 from pitchcast.sources.folders import Folder
 from pitchcast.sources.schemas import TABLES
 from pitchcast.sources.warehouse import Warehouse
@@ -31,11 +31,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of pages or JSON documents, in enough partitions for every core to parse a share."""
-    return widen(read_table(spark, data_dir, name))
-
-
 def read_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that arrive in `folder`, with the declared schema of table `name`."""
     reader = spark.readStream.schema(TABLES[name])

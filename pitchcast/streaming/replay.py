@@ -6,8 +6,8 @@ import math
 
 from pyspark.sql import DataFrame
 
-from pitchcast.sources.folders import file_size
-from pitchcast.sources.tables import read_feed, read_table
+from pitchcast.sources.folders import Folder
+from pitchcast.sources.tables import read_feed, read_table, table_path
 from pitchcast.sources.warehouse import Warehouse
 
 _BYTES_PER_FILE = 128 << 20
@@ -22,7 +22,7 @@ def replay_table(warehouse: Warehouse, data_dir: str, name: str, batches: int =
     spark, mark = warehouse.spark, f"replay:{name}"
     if warehouse.marked(mark) is None:
         table = read_table(spark, data_dir, name)
-        batch_bytes = sum(file_size(spark, file) for file in table.inputFiles()) / batches
+        batch_bytes = Folder(spark, table_path(data_dir, name)).size() / batches
         one_per_core = min(spark.sparkContext.defaultParallelism, math.ceil(batch_bytes / _MIN_BYTES_PER_FILE))
         wanted_files = batches * max(one_per_core, math.ceil(batch_bytes / _BYTES_PER_FILE), 1)
         folder = warehouse.new_path(f"{name}_feed")

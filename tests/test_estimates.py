@@ -9,10 +9,10 @@ import pytest
 from pitchcast.operators.scoring import bootstrap_intervals
 from pitchcast.operators.staging import stage_backtest_scoreline, stage_resimulation
 from pitchcast.queries import resimulation, resimulation_sql, saved_runs, scoring, scoring_sql, shots, training
-from pitchcast.sources.tables import read_table
+from pitchcast.sources.tables import read_table, table_path
 from pitchcast.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.samples import day
+from tests.samples import day, fixture
 from tests.support import assert_same_rows, rows_of
 
 
@@ -36,6 +36,19 @@ def test_distinct_shooters_are_close_in_every_scope(spark, data_dir, duck):
     assert rows_of(shots.approx_distinct_shooters(spark, data_dir)) == expected
 
 
+def test_the_estimate_of_many_shooters_does_not_depend_on_order_or_repeats(spark, make, tmp_path):
+    once = spark.range(100_000).selectExpr("id", "id % 3 AS match_id", "id AS player_id")
+    fixtures = make("fixtures", [fixture(number, 0, season_id=number) for number in range(3)])
+    estimates = []
+    for name, rows in (("once", once), ("shuffled", once.union(once).repartition(5))):
+        folder = str(tmp_path / name)
+        rows.write.parquet(table_path(folder, "shots"))
+        fixtures.write.parquet(table_path(folder, "fixtures"))
+        estimates.append(dict(rows_of(shots.approx_distinct_shooters(spark, folder), "scope", "shooters")))
+    assert estimates[0] == estimates[1]
+    assert estimates[0]["all"] == pytest.approx(100_000, rel=0.03)
+
+
 def test_every_players_luck_is_close_to_exact(spark, data_dir, duck):
     players = """SELECT player_id, name, count(*) FILTER (result = 'Goal'), list(xg)
         FROM shots LEFT JOIN players ON players.id = player_id

@@ -63,6 +63,14 @@ def test_tiny_random_leagues_reach_the_maximum_or_stay_finite_and_valid(make):
     assert 50 < proper < 250
 
 
+def test_a_maximum_at_infinity_is_reported_and_replaced_by_moderate_values(make):
+    # Both teams score and concede, but no guest ever scores, so the best home advantage is infinite.
+    rows = [fixture(number, number, 1 + number % 2, 2 - number % 2, (2 + number % 3, 0)) for number in range(10)]
+    parameters, reports = fitted(make, rows, [(1, day(10))])
+    assert reports[1, "goals", day(10)].constrained
+    assert 3 < parameters[1, "goals", day(10)]["home", ""] < 5
+
+
 def test_a_match_without_usable_shots_counts_as_an_appearance_but_not_as_evidence(make):
     rows = [fixture(number, number, *((1, 2) if number % 2 else (2, 1))) for number in range(5)]
     rows.append(fixture(9, 0, league_id=2))

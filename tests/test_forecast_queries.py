@@ -9,9 +9,12 @@ import pytest
 
 from pitchcast.models import registry
 from pitchcast.models.definitions import DixonColes, Ensemble, Evidence
+from pitchcast.models.forecasts import forecast_scorelines
+from pitchcast.operators.scoring import leaderboard, score_forecasts
 from pitchcast.queries import backtesting, backtesting_sql, resimulation_sql, saved_runs, saved_runs_sql, training
 from pitchcast.queries.scoring_sql import OUTCOME_SUMS, RESULTS, outcomes_of
 from pitchcast.queries.staging_sql import STAGE_BACKTEST_SCORELINE
+from pitchcast.sources.tables import read_table
 from pitchcast.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.support import assert_same_rows, duckdb_over
@@ -68,6 +71,11 @@ def slow(duck):
     return OneAtATime(duck)
 
 
+@pytest.fixture(scope="module")
+def sweep_dir(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("sweep"))
+
+
 def assert_close_where_proper(pairs):
     """Pairs of a result and what it should be, which is None where the fit has no proper maximum."""
     comparable = [(found, expected) for found, expected in pairs if expected]
@@ -93,8 +101,8 @@ def test_fitted_strengths(spark, data_dir, duck, slow, query, model):
     assert_close_where_proper([(runs[run], slow.parameters(model, *run[:2])) for run in sorted(runs)[::STRIDE]])
 
 
-def test_the_sweep_forecasts_every_fixture_with_all_models(spark, data_dir, duck, slow):
-    sweep = backtesting.backtest_sweep(spark, data_dir)
+def test_the_sweep_forecasts_every_fixture_with_all_models(spark, data_dir, duck, slow, sweep_dir):
+    sweep = backtesting.backtest_sweep(spark, data_dir, sweep_dir)
     benchmark = f"SELECT match_id, {OUTCOME_SUMS} FROM ({backtesting_sql.BENCHMARK_FORECAST}) GROUP BY ALL"
     benchmark = duck.sql(benchmark).to_arrow_table()
     assert_same_rows(sweep.where("model = 'benchmark'").select(*benchmark.column_names), benchmark)
@@ -108,6 +116,13 @@ def test_the_sweep_forecasts_every_fixture_with_all_models(spark, data_dir, duck
         assert_close_where_proper([(chances[name, m], slow.chances(model, m)) for m in match_ids[:: 5 * STRIDE]])
 
 
+def test_a_sweep_is_ranked_as_its_full_grids_would_be(spark, data_dir, sweep_dir):
+    ranked = backtesting.sweep_leaderboard(spark, data_dir, sweep_dir)
+    grids = forecast_scorelines(Warehouse(spark, sweep_dir).read("model_forecast"))
+    assert_same_rows(ranked, leaderboard(score_forecasts(grids, read_table(spark, data_dir, "fixtures"))))
+    assert ranked.where("scope = 'all'").count() == 27
+
+
 def test_filling_gaps_keeps_saved_runs_and_adds_fitted_ones(spark, data_dir, duck, slow):
     outcomes = backtesting.backtest_missing(spark, data_dir)
     saved = duck.sql(outcomes_of(f"({STAGE_BACKTEST_SCORELINE})")).to_arrow_table()
