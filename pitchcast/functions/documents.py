@@ -13,6 +13,11 @@ _SPELLINGS = {
 }
 
 
+def let(name: str, value: str, body: str) -> str:
+    """`body` with `value` computed once as `name`: a fold over nothing hands its start value to the finish."""
+    return f"aggregate(array(), {value}, ({name}, nothing) -> {name}, {name} -> {body})"
+
+
 def typed(text: str, data_type: str) -> str:
     """Text as a value of the type, or null if it is not one."""
     if data_type in _SPELLINGS:
@@ -31,7 +36,7 @@ def parsed(text: str, schema: str) -> str:
         concat('{{"value":', {text}, '}}'), 'value {schema}, misfit string',
         map('columnNameOfCorruptRecord', 'misfit'))"""
     by_level = _parsed_by_level(text, DataType.fromDDL(schema))
-    return _let("whole", whole, f"if(whole.misfit IS NULL, whole.value, {by_level})")
+    return let("whole", whole, f"if(whole.misfit IS NULL, whole.value, {by_level})")
 
 
 def length_of(array: str) -> str:
@@ -60,9 +65,4 @@ def _parsed_by_level(text: str, data_type: DataType) -> str:
     if all(isinstance(field.dataType, StringType) for field in data_type):
         return members
     fields = (f"'{f.name}', {_parsed_by_level(f'members.{f.name}', f.dataType)}" for f in data_type)
-    return _let("members", members, f"named_struct({', '.join(fields)})")
-
-
-def _let(name: str, value: str, body: str) -> str:
-    """`body` with `value` computed once as `name`: a fold over nothing hands its start value to the finish."""
-    return f"aggregate(array(), {value}, ({name}, nothing) -> {name}, {name} -> {body})"
+    return let("members", members, f"named_struct({', '.join(fields)})")

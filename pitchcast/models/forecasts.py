@@ -10,16 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchcast.functions.scorelines import (
-    GRID_SIZE,
-    chance_of,
-    listed_outcomes,
-    log_loss,
-    poisson_outcomes,
-    scoreline_to_outcome,
-)
+from pitchcast.functions.poisson import score_probability, tau
+from pitchcast.functions.scorelines import chance_of, listed_outcomes, log_loss, poisson_outcomes, scoreline_to_outcome
 from pitchcast.models.parameters import SHARED_KINDS, TEAM_KINDS
-from pitchcast.operators.resimulation import poisson_chance, scoreline_grid, with_poisson_distributions
+from pitchcast.operators.resimulation import scoreline_grid, with_poisson_distributions
 from pitchcast.operators.selection import match_results
 from pitchcast.operators.windows import OTHER_TEAM, recent_appearances, team_label
 from pitchcast.runtime import spread
@@ -34,15 +28,6 @@ RATES = [
     "exp(base + guest_offence + host_defence) AS away_rate",
 ]
 
-# Dixon and Coles's correction, which moves probability between the four lowest scores.
-TAU = """CASE
-    WHEN home_goals > 1 OR away_goals > 1 THEN 1
-    WHEN home_goals = 0 AND away_goals = 0 THEN 1 - home_rate * away_rate * rho
-    WHEN home_goals = 0 THEN 1 + home_rate * rho
-    WHEN away_goals = 0 THEN 1 + away_rate * rho
-    ELSE 1 - rho END"""
-SCORE_PROBABILITY = f"{TAU} * {poisson_chance('home_goals', 'home_rate')} * {poisson_chance('away_goals', 'away_rate')}"
-
 
 def fixture_terms(parameters: DataFrame, fixtures: DataFrame) -> DataFrame:
     """A row per fixture and model that ran on its league and date, with the `TERMS` of its forecast.
@@ -101,7 +86,7 @@ def poisson_grid(rates: DataFrame) -> DataFrame:
     """A row per forecast and scoreline of 0 to 25 goals a side. Nothing is clipped or rescaled."""
     rates = spread(rates.selectExpr(*FORECAST_KEY, "home_rate", "away_rate", "rho"), "match_id", "model")
     return scoreline_grid(with_poisson_distributions(rates)).selectExpr(
-        *FORECAST_KEY, "home_goals", "away_goals", f"{TAU} * probability AS probability"
+        *FORECAST_KEY, "home_goals", "away_goals", f"{tau()} * probability AS probability"
     )
 
 
@@ -113,8 +98,7 @@ def with_losses(forecasts: DataFrame, fixtures: DataFrame) -> DataFrame:
     scores = match_results(fixtures).select("match_id", "home_goals", "away_goals")
     is_real = "cell.home_goals = home_goals AND cell.away_goals = away_goals"
     listed = f"aggregate(scorelines, 0D, (sum, cell) -> sum + if({is_real}, coalesce(cell.probability, 0), 0))"
-    from_rates = f"if(greatest(home_goals, away_goals) < {GRID_SIZE}, {SCORE_PROBABILITY}, 0)"
-    probability = F.expr(f"coalesce({listed}, {from_rates})")
+    probability = F.expr(f"coalesce({listed}, {score_probability()})")
     scored = forecasts.join(scores, "match_id").withColumn("outcome", scoreline_to_outcome())
     return scored.withColumns({"loss": log_loss(probability), "outcome_loss": log_loss(chance_of("outcome"))})
 

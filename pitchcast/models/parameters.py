@@ -22,8 +22,6 @@ from pitchcast.sources.schemas import PARAMETER_PAIRS, RUN_KEY, RUN_PARAMETERS
 SHARED_KINDS = ("base", "home", "rho")
 TEAM_KINDS = ("offence", "defence")
 
-_TEAM_KEY = rf'^\[\s*"(Offence|Defence)"\s*,\s*"?0*(-?\d+|{OTHER_TEAM})"?\s*\]$'
-
 
 def of_models(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """The rows of the named models."""
@@ -59,7 +57,8 @@ def decode_parameters(encoded: DataFrame) -> DataFrame:
 def encode_parameters(parameters: DataFrame) -> DataFrame:
     """One row per run with `params`, the JSON text of its pairs. Ids are numbers, and NaN is saved as null."""
     team = f"if(team = '{OTHER_TEAM}', {json_value('team')}, team)"
-    key = f"""if(team = '', concat('"', kind, '"'), concat('["', initcap(kind), '",', {team}, ']'))"""
+    team_keys = (f"""WHEN '{kind}' THEN concat('["{kind.capitalize()}",', {team}, ']')""" for kind in TEAM_KINDS)
+    key = f"CASE kind {' '.join(team_keys)} ELSE {json_value('kind')} END"
     value = "if(abs(value) < double('infinity'), string(value), 'null')"
     pairs = f"sort_array(collect_list(concat('[', {key}, ',', {value}, ']')))"
     return parameters.groupBy(*RUN_KEY).agg(F.expr(f"concat('[', array_join({pairs}, ','), ']') AS params"))
@@ -131,16 +130,15 @@ def blend(members: Sequence[tuple[str, str]]) -> str:
 
 def _decoded(runs: DataFrame, pairs: str) -> DataFrame:
     """Keys of other shapes are ignored, and of a repeated key the last pair counts."""
-    keyed = runs.selectExpr(*RUN_KEY, f"posexplode({pairs}) AS (position, pair)").selectExpr(
-        *RUN_KEY,
-        "position",
-        f"{typed('get(pair, 1)', 'double')} AS value",
-        f"""inline(CASE
-            WHEN get(pair, 0) IN {SHARED_KINDS} THEN array(struct(pair[0] AS kind, '' AS team))
-            WHEN get(pair, 0) RLIKE r'{_TEAM_KEY}' THEN array(struct(
-                lower(regexp_extract(pair[0], r'{_TEAM_KEY}', 1)) AS kind,
-                regexp_extract(pair[0], r'{_TEAM_KEY}', 2) AS team))
-        END)""",
+    cases = [f"WHEN key IN {SHARED_KINDS} THEN array(struct(key AS kind, '' AS team))"]
+    for kind in TEAM_KINDS:
+        shape = sql_text(rf'^\[\s*"{kind.capitalize()}"\s*,\s*"?0*(-?\d+|{OTHER_TEAM})"?\s*\]$')
+        team = f"regexp_extract(key, {shape})"
+        cases.append(f"WHEN key RLIKE {shape} THEN array(struct('{kind}' AS kind, {team} AS team))")
+    keyed = (
+        runs.selectExpr(*RUN_KEY, f"posexplode({pairs}) AS (position, pair)")
+        .selectExpr(*RUN_KEY, "position", "get(pair, 0) AS key", f"{typed('get(pair, 1)', 'double')} AS value")
+        .selectExpr("*", f"inline(CASE {' '.join(cases)} END)")
     )
     return keyed.groupBy(*RUN_KEY, "kind", "team").agg(F.expr("max_by(value, position) AS value"))
 

@@ -38,7 +38,7 @@ def with_features(shots: DataFrame) -> DataFrame:
     Labels are hashed, so the model has a fixed size however many there are, and unseen ones add nothing.
     """
     metres = shots.selectExpr("*", f"(1 - x) * {PITCH_LENGTH} AS ahead", f"(y - 0.5) * {PITCH_WIDTH} AS aside")
-    inputs = _GEOMETRY | {f"{name}_label": f"coalesce(lower(trim({name})), '')" for name in LABELS}
+    inputs = _GEOMETRY | {f"{name}_label": f"coalesce(trim({name}), '')" for name in LABELS}
     described = metres.selectExpr("*", *(f"{formula} AS {name}" for name, formula in inputs.items()))
     return FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_FEATURES).transform(described)
 

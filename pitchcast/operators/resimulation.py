@@ -6,12 +6,11 @@ each side an exact goal distribution, and their product is the distribution of s
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast.functions.columns import sql_double
+from pitchcast.functions.poisson import poisson_distribution
 from pitchcast.functions.scorelines import GRID_SIZE, chance_of, independent_outcomes, scoreline_to_outcome
 from pitchcast.operators.distributions import success_distributions
 from pitchcast.operators.selection import HAS_SCORE, with_shot_totals
@@ -125,19 +124,8 @@ def poisson_scorelines(
 
 def with_poisson_distributions(rates: DataFrame, up_to: int = GRID_SIZE) -> DataFrame:
     """Add the goal distributions `home` and `away` that belong to `home_rate` and `away_rate`."""
-    return rates.selectExpr(
-        "*",
-        *(
-            f"transform(sequence(0, {up_to - 1}), k -> {poisson_chance('k', f'{side}_rate', up_to)}) AS {side}"
-            for side in ("home", "away")
-        ),
-    )
-
-
-def poisson_chance(goals: str, rate: str, up_to: int = GRID_SIZE) -> str:
-    """SQL for the Poisson chance of a goal count below `up_to`. A rate of 0 surely gives no goal."""
-    log_factorials = f"array({', '.join(sql_double(math.lgamma(k + 1)) for k in range(up_to))})"
-    return f"if({rate} = 0, double({goals} = 0), exp({goals} * ln({rate}) - {rate} - {log_factorials}[{goals}]))"
+    home, away = (poisson_distribution(rate, up_to) for rate in ("home_rate", "away_rate"))
+    return rates.selectExpr("*", f"{home} AS home", f"{away} AS away")
 
 
 def scoreline_grid(distributions: DataFrame, min_probability: float | None = None) -> DataFrame:

@@ -59,7 +59,7 @@ def rest_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = dated_matches(read_table(spark, data_dir, "fixtures"))
     sides = match_sides(matches).select("match_id", "is_home", "team_id", "kickoff")
     order = ["kickoff", "match_id", "NOT is_home"]
-    ordered = with_previous(sides, ["team_id"], order, "kickoff", buckets=["trunc(date(kickoff), 'week')"])
+    ordered = with_previous(sides, ["team_id"], order, "kickoff", buckets=["trunc(date(kickoff), 'month')"])
     parts = "hour", "day", "week", "month", "year"
     gaps = {f"{part}s": date_diff_part(part, "previous", "kickoff") for part in parts}
     periods = {

@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs and streams repeat more distinct stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

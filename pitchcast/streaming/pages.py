@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitchcast.functions.dates import date_trunc_part
 from pitchcast.plans.ingest import set_pages_aside
-from pitchcast.runtime import concurrently, materialize
+from pitchcast.runtime import concurrently
 from pitchcast.sources.pages import STATUSES, extract_documents, newest_pages, usable_pages
 from pitchcast.sources.warehouse import Warehouse
 from pitchcast.streaming.deliveries import first_deliveries
-from pitchcast.streaming.sink import upsert_updates, write_batches
+from pitchcast.streaming.sink import saved_batch, upsert_updates, write_batches
 
 _DOCUMENT_KEY = ["kind", "doc_key"]
 
@@ -35,7 +35,7 @@ def land_pages(pages: DataFrame, warehouse: Warehouse, interval: str | None = No
         warehouse.upsert("page_document", newest, _DOCUMENT_KEY)
 
     def apply(batch: DataFrame) -> None:
-        documents = materialize(batch)
+        documents = saved_batch(batch, warehouse)
         concurrently(warehouse.spark, lambda: keep_newest(documents), lambda: set_pages_aside(warehouse, documents))
 
     return write_batches(extract_documents(pages), warehouse, "land_pages", apply, interval=interval)

@@ -16,7 +16,7 @@ from pitchcast.operators.selection import SHOT_TOTALS
 from pitchcast.runtime import materialize
 from pitchcast.sources.warehouse import Warehouse
 from pitchcast.streaming.deliveries import first_deliveries
-from pitchcast.streaming.sink import upsert_updates, write_batches
+from pitchcast.streaming.sink import saved_batch, upsert_updates, write_batches
 
 
 def stage_shots(
@@ -45,7 +45,7 @@ def live_outcomes(shots: DataFrame, warehouse: Warehouse, interval: str | None =
     """
 
     def apply(new_shots: DataFrame) -> None:
-        matches = shot_distributions(materialize(new_shots))
+        matches = shot_distributions(saved_batch(new_shots, warehouse))
         if "live_outcome" in warehouse:
             matches = _added_to(warehouse.read("live_outcome"), matches)
         published = matches.withColumn("chances", independent_outcomes("home", "away")).selectExpr(

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchcast.runtime import parallelism, scratch_scope
+from pitchcast.runtime import parallelism, scratch_scope, snapshot
 from pitchcast.sources.warehouse import Warehouse
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,6 +46,11 @@ def write_batches(
         return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
 
 
+def saved_batch(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """A batch that can be read more than once, and in the warehouse's session, where adaptive execution is on."""
+    return warehouse.spark.read.schema(batch.schema).parquet(snapshot(batch).folder.uri)
+
+
 def upsert_updates(
     aggregates: DataFrame, warehouse: Warehouse, table: str, key: list[str], interval: str | None = None
 ) -> StreamingQuery:

@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        # Tests run many different plans on few rows, so the JVM's optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # A zone with daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "Europe/Berlin",
     }
