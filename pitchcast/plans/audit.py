@@ -36,13 +36,16 @@ def audit_warehouse(warehouse: Warehouse) -> Audit:
 
 
 def audit(warehouse: Warehouse, tables: Tables, checks: Sequence[Check]) -> Audit:
-    """Run every check, whatever the others find. Writes `check_result`, and the offenders to `check_failure`."""
+    """Run every check, whatever the others find.
+
+    Writes `check_result`, the offenders to `check_failure`, and the verdict as the mark `checks_passed`.
+    """
     with warehouse.transaction():
         offenders = warehouse.replace("check_failure", failing_rows(checks, tables))
         failures = offenders.groupBy("check").agg(F.expr("sum(failures) AS failures"))
         counted = checked_rows(checks, tables).join(failures, "check", "left").fillna(0, ["failures"])
         results = warehouse.replace("check_result", counted)
-    failed = results.where("failures > 0").collect()
-    for check in failed:
-        logger.info("%s of %s (%s): %d failures", check.check_name, check.table_name, check.column_name, check.failures)
+        failed = results.where("failures > 0").count()
+        warehouse.mark("checks_passed", not failed)
+    logger.log(logging.WARNING if failed else logging.INFO, "%d of %d checks failed", failed, len(checks))
     return Audit(results, passed=not failed)

@@ -6,6 +6,7 @@ import datetime as dt
 import logging
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from pitchcast.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 PERIODS = ("hour", "day", "week", "month", "quarter", "year")
+_REPORT = "start timestamp_ntz, end timestamp_ntz, rows bigint"
 
 
 class LoadedPeriod(NamedTuple):
@@ -39,7 +41,7 @@ def insert_by_period(
 
     The load ends a millisecond before `stop`, or at the current UTC time. Periods are committed in order,
     several at a time so that the source is not scanned for each, and a stop leaves only whole periods with no
-    earlier one missing. Returns the periods that had rows.
+    earlier one missing. Returns the periods that had rows, which are also appended to the table `TABLE_periods`.
     """
     if period not in PERIODS:
         raise ValueError(f"Unknown period {period!r}; choose from {', '.join(PERIODS)}")
@@ -57,9 +59,11 @@ def insert_by_period(
     for first in range(0, len(periods), periods_per_commit):
         step = periods[first : first + periods_per_commit]
         after, until = timestamp_literal(step[0].start), timestamp_literal(step[-1].end)
-        warehouse.append(table, due.where((time > after) & (time <= until)))
-        for loaded in step:
-            logger.info("%s: %d rows after %s up to %s", table, loaded.rows, loaded.start, loaded.end)
+        report = pa.Table.from_pylist([loaded._asdict() for loaded in step])
+        with warehouse.transaction():
+            warehouse.append(table, due.where((time > after) & (time <= until)))
+            warehouse.append(f"{table}_periods", warehouse.spark.createDataFrame(report, _REPORT))
+        logger.info("%s is loaded up to %s", table, step[-1].end)
     return periods
 
 

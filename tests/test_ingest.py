@@ -102,6 +102,8 @@ def test_a_backfill_commits_whole_periods_in_order_and_resumes(make, warehouse):
     assert [(period.start.month, period.rows) for period in load()] == [(2, 1), (4, 2), (5, 1)]
     assert rows_of(warehouse.read("t"), "id") == [(number,) for number in range(1, 7)]
     assert load() == []
+    assert [rows for _, _, rows in rows_of(warehouse.read("t_periods"))] == [2, 1, 2, 1]
+    assert warehouse.read("t_periods").orderBy("end").first().end == dt.datetime(2018, 2, 1)
 
 
 def test_migration_converts_old_tables_and_creates_missing_ones(make, warehouse):
