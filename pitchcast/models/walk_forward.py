@@ -1,6 +1,6 @@
 """Walk-forward evaluation: for every matchday, learn from the days before it and forecast its fixtures.
 
-There is no loop over leagues, days or models. They are grouping keys of a few large joins and aggregations.
+There is no loop over leagues or days. They, and the fitted models, are keys of a few large joins and aggregations.
 """
 
 from __future__ import annotations
@@ -35,9 +35,7 @@ class Runs:
     forecasts: DataFrame
 
 
-def train_and_forecast(
-    history: History, plan: RunPlan, models: Mapping[str, Trained], fixtures: DataFrame
-) -> Runs:
+def train_and_forecast(history: History, plan: RunPlan, models: Mapping[str, Trained], fixtures: DataFrame) -> Runs:
     """Train the planned runs and forecast the `fixtures` of each run's league and `date`."""
     fixtures = fixtures.selectExpr(*FIXTURE)
     runs, parameters, forecasts = [], [], []

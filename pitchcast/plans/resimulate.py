@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitchcast.operators.resimulation import (
     invalid_shots,
@@ -12,12 +14,14 @@ from pitchcast.operators.resimulation import (
     pack_resimulations,
     with_goal_distributions,
 )
-from pitchcast.operators.selection import finished_matches, select_shots
+from pitchcast.operators.selection import finished_matches, narrowed_to, select_shots
 from pitchcast.operators.staging import stage_resimulation
-from pitchcast.runtime import concurrently, materialize, spread
+from pitchcast.runtime import concurrently, materialize, snapshot, spread
 from pitchcast.sources.landing import assign_ids, ids_of_names, land_documents
 from pitchcast.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def resimulate(
     warehouse: Warehouse,
@@ -39,8 +43,9 @@ def resimulate(
     pending = finished_matches(fixtures, league_ids=league_ids, season_ids=season_ids).select("match_id")
     if not refresh:
         pending = pending.join(stored, "match_id", "left_anti")
-    pending = materialize(assign_ids(warehouse, "base_resimulation", pending))
-    shots = select_shots(shots, pending)
+    planned = snapshot(assign_ids(warehouse, "base_resimulation", pending), matches=F.count("*"))
+    logger.info("Resimulating %(matches)d matches", planned.metrics)
+    pending, shots = planned.rows, narrowed_to(shots, planned.rows, planned.metrics["matches"])
 
     # A match's two short arrays become hundreds of scorelines, so they are dealt out again before either use.
     computed = materialize(with_goal_distributions(pending, shots))
@@ -53,7 +58,7 @@ def resimulate(
 
     def quarantine() -> None:
         warehouse.delete("rejected_shot", pending.select("match_id"))
-        warehouse.append("rejected_shot", invalid_shots(shots))
+        warehouse.append("rejected_shot", select_shots(invalid_shots(shots), pending))
 
     with warehouse.transaction():
         concurrently(

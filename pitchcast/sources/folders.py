@@ -29,6 +29,10 @@ class Folder:
         """The bytes in all files at or below this path."""
         return self._fs.getContentSummary(self._path_of(self.uri)).getLength()
 
+    def is_partitioned(self) -> bool:
+        """Whether it holds subfolders named `column=value`."""
+        return bool(self._fs.globStatus(self._child("*=*")))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -69,9 +69,16 @@ class Warehouse:
         self._set_table(name, schema, [])
 
     def adopt(self, name: str, path: str, schema: str | None = None) -> None:
-        """Start a table from existing Parquet files, which are neither copied nor ever changed."""
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        self._set_table(name, reader.parquet(path).schema, [Folder(self.spark, path).uri])
+        """Start a table from existing Parquet files, which are never changed.
+
+        They are not copied either, unless they lie in `column=value` folders and so are incomplete on their own.
+        """
+        rows = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
+        folder = Folder(self.spark, path)
+        if folder.is_partitioned():
+            self.replace(name, rows)
+        else:
+            self._set_table(name, rows.schema, [folder.uri])
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table. Returns the rows as stored."""

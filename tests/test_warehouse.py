@@ -31,9 +31,10 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(make, warehouse):
     assert before.count() == 5
 
 
-def test_adopted_files_are_never_changed(make, warehouse, tmp_path):
+@pytest.mark.parametrize("partitions", [[], ["value"]])
+def test_adopted_files_are_never_changed(make, warehouse, tmp_path, partitions):
     source = str(tmp_path / "source")
-    make(PAIRS, [(1, "a"), (2, "b")]).coalesce(1).write.parquet(source)
+    make(PAIRS, [(1, "a"), (2, "b")]).coalesce(1).write.partitionBy(*partitions).parquet(source)
     warehouse.adopt("t", source)
     warehouse.delete("t", make("key int", [(1,)]))
     warehouse.append_missing("t", make(PAIRS, [(2, "again"), (3, "c")]), ["key"])
