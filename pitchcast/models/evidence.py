@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pitchcast.models.definitions import Evidence
 from pitchcast.models.likelihood import Sums
 from pitchcast.operators.resimulation import poisson_scorelines, soft_label_rows
-from pitchcast.operators.selection import dated_matches, narrowed_to
+from pitchcast.operators.selection import dated_matches
+from pitchcast.operators.skew import narrowed_to
 
 # What one scoreline adds to each sum, per unit of probability.
 SCORELINE_TERMS = Sums(
@@ -45,7 +46,8 @@ class History:
         fixtures = self.fixtures.where(F.col("league_id").isin(*league_ids))
         matches, count = dated_matches(fixtures), fixtures.count()
         shots, resimulation = (
-            None if rows is None else narrowed_to(rows, matches, count) for rows in (self.shots, self.resimulation)
+            None if rows is None else narrowed_to(rows, matches, "match_id", count)
+            for rows in (self.shots, self.resimulation)
         )
         return History(fixtures, shots, resimulation)
 

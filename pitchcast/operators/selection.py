@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from pitchcast.functions.dates import Moment, timestamp_literal
 from pitchcast.functions.documents import length_of, parsed
-from pitchcast.operators.skew import MAX_BROADCAST_ROWS
 from pitchcast.sources.schemas import RUN_KEY, RUN_SUMMARY
 
 HAS_SCORE = "home_goals >= 0 AND away_goals >= 0"
@@ -79,15 +78,6 @@ def select_shots(shots: DataFrame, matches: DataFrame) -> DataFrame:
     return shots.join(matches.select("match_id"), "match_id", "left_semi")
 
 
-def narrowed_to(rows: DataFrame, matches: DataFrame, match_count: int) -> DataFrame:
-    """At least the rows of the given matches, for a step that picks out those matches itself after aggregating.
-
-    If the matches are few enough to broadcast, the other rows are dropped during the scan. Otherwise all stay, since
-    joining them unaggregated would cost a shuffle and put a match with very many rows in one task.
-    """
-    return select_shots(rows, F.broadcast(matches)) if match_count <= MAX_BROADCAST_ROWS else rows
-
-
 def with_shot_totals(matches: DataFrame, shots: DataFrame) -> DataFrame:
     """Add each side's number of shots and their summed xG, 0 without any.
 

@@ -19,6 +19,17 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str, wanted_count: int) -> DataFrame:
+    """At least the rows whose key is `wanted`, for a step that aggregates by the key and only then joins.
+
+    If the keys are few enough to broadcast, the other rows are dropped during the scan. Otherwise all stay, since
+    joining them unaggregated would cost a shuffle and put a key with very many rows in one task.
+    """
+    if wanted_count > MAX_BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
+
+
 def salt_hot_keys(
     large: DataFrame, small: DataFrame, sizes: DataFrame, salt_by: list[str], rows_per_salt: int
 ) -> tuple[DataFrame, DataFrame]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast.functions.dates import Moment, date_add_part, date_diff_part, timestamp_literal
+from pitchcast.runtime import concurrently
 from pitchcast.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -61,8 +63,11 @@ def insert_by_period(
         after, until = timestamp_literal(step[0].start), timestamp_literal(step[-1].end)
         report = pa.Table.from_pylist([loaded._asdict() for loaded in step])
         with warehouse.transaction():
-            warehouse.append(table, due.where((time > after) & (time <= until)))
-            warehouse.append(f"{table}_periods", warehouse.spark.createDataFrame(report, _REPORT))
+            concurrently(
+                warehouse.spark,
+                partial(warehouse.append, table, due.where((time > after) & (time <= until))),
+                partial(warehouse.append, f"{table}_periods", warehouse.spark.createDataFrame(report, _REPORT)),
+            )
         logger.info("%s is loaded up to %s", table, step[-1].end)
     return periods
 

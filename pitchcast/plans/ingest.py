@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from functools import partial
 from typing import NamedTuple
@@ -10,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast.functions.columns import safe_cast
+from pitchcast.operators.skew import narrowed_to
 from pitchcast.operators.staging import match_records
 from pitchcast.plans.build import build_staging
-from pitchcast.runtime import concurrently, materialize
+from pitchcast.runtime import Snapshot, concurrently, materialize, snapshot
 from pitchcast.sources.landing import assign_ids, land_documents, register_names, verify_keys
 from pitchcast.sources.pages import (
     SHOTS,
@@ -26,6 +28,8 @@ from pitchcast.sources.pages import (
 from pitchcast.sources.schemas import LANDING_KEYS
 from pitchcast.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 class Landed(NamedTuple):
     """What an ingest stored: each document's key, the `fetch_id` of its page, and whether it `is_new`."""
@@ -85,27 +89,31 @@ def set_pages_aside(warehouse: Warehouse, documents: DataFrame) -> None:
 def _land(warehouse: Warehouse, usable: DataFrame, wanted: Column, refresh: bool) -> Landed:
     """Pages compete by their ids and times alone, so only the winners' payloads are moved."""
 
-    def choose(table: str, candidates: DataFrame) -> DataFrame:
-        key = LANDING_KEYS[table]
-        newest = assign_ids(warehouse, table, newest_pages(candidates.select(*key, "fetch_id", "fetched_at"), *key))
-        return materialize(newest if refresh else newest.where("is_new"))
+    def choose(table: str, winners: DataFrame) -> Snapshot:
+        identified = assign_ids(warehouse, table, winners.select(*LANDING_KEYS[table], "fetch_id"))
+        return snapshot(identified if refresh else identified.where("is_new"), pages=F.count("*"))
 
-    def documents_of(chosen: DataFrame) -> DataFrame:
-        return usable.selectExpr("fetch_id", "payload AS json").join(chosen, "fetch_id").dropDuplicates(["fetch_id"])
+    def documents_of(chosen: Snapshot) -> DataFrame:
+        deliveries = narrowed_to(usable, chosen.rows, "fetch_id", chosen.metrics["pages"])
+        payloads = deliveries.selectExpr("fetch_id", "payload AS json").dropDuplicates(["fetch_id"])
+        return payloads.join(chosen.rows.hint("shuffle_hash"), "fetch_id")
 
-    def land(table: str, chosen: DataFrame) -> DataFrame:
+    def land(table: str, chosen: Snapshot) -> DataFrame:
+        logger.info("Landing %d documents in %s", chosen.metrics["pages"], table)
         land_documents(warehouse, table, documents_of(chosen), refresh)
         if refresh:
-            verify_keys(warehouse, table, chosen)
-        return chosen
+            verify_keys(warehouse, table, chosen.rows)
+        return chosen.rows
 
-    lists = choose("base_matches", _with_name_ids(warehouse, season_pages(usable).where(wanted)))
-    finished = match_records(documents_of(lists)).where("is_result").selectExpr("id AS match_id")
+    list_pages = newest_pages(season_pages(usable).where(wanted), "doc_key")
+    lists = choose("base_matches", _with_name_ids(warehouse, list_pages))
+    finished = match_records(documents_of(lists)).where("is_result").selectExpr("id AS match_id").distinct()
     match_pages = usable.where(f"kind = '{SHOTS}'").withColumn("match_id", safe_cast("doc_key", "bigint"))
+    shot_pages = newest_pages(match_pages, "match_id").join(finished, "match_id")
     landed = concurrently(
         warehouse.spark,
         lambda: land("base_matches", lists),
-        lambda: land("base_shots", choose("base_shots", match_pages.join(finished, "match_id", "left_semi"))),
+        lambda: land("base_shots", choose("base_shots", shot_pages)),
     )
     return Landed(*landed)
 

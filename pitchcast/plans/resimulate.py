@@ -14,7 +14,8 @@ from pitchcast.operators.resimulation import (
     pack_resimulations,
     with_goal_distributions,
 )
-from pitchcast.operators.selection import finished_matches, narrowed_to, select_shots
+from pitchcast.operators.selection import finished_matches, select_shots
+from pitchcast.operators.skew import narrowed_to
 from pitchcast.operators.staging import stage_resimulation
 from pitchcast.runtime import concurrently, materialize, snapshot, spread
 from pitchcast.sources.landing import assign_ids, ids_of_names, land_documents
@@ -45,7 +46,7 @@ def resimulate(
         pending = pending.join(stored, "match_id", "left_anti")
     planned = snapshot(assign_ids(warehouse, "base_resimulation", pending), matches=F.count("*"))
     logger.info("Resimulating %(matches)d matches", planned.metrics)
-    pending, shots = planned.rows, narrowed_to(shots, planned.rows, planned.metrics["matches"])
+    pending, shots = planned.rows, narrowed_to(shots, planned.rows, "match_id", planned.metrics["matches"])
 
     # A match's two short arrays become hundreds of scorelines, so they are dealt out again before either use.
     computed = materialize(with_goal_distributions(pending, shots))

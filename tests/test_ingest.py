@@ -96,7 +96,7 @@ def test_a_backfill_commits_whole_periods_in_order_and_resumes(make, warehouse):
     def load():
         return insert_by_period(warehouse, "t", source, "at", "2018-01-01", "2018-06-01", "month", periods_per_commit=1)
 
-    # Each period appends its rows and then its report, so this stops halfway through the second period.
+    # Each period appends its rows and its report, so this stops halfway through the second period.
     with stop_at_call(warehouse, "append", 4), pytest.raises(Stopped):
         load()
     assert rows_of(warehouse.read("t"), "id") == [(1,), (2,)]
