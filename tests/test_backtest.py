@@ -10,6 +10,7 @@ from pitchcast.models.definitions import DixonColes, Ensemble, Forecaster, RhoTr
 from pitchcast.models.evidence import History
 from pitchcast.models.forecasts import fixture_rates, poisson_forecasts
 from pitchcast.models.registry import REGISTRY, models_in_stages
+from pitchcast.operators import skew
 from pitchcast.operators.selection import finished_matches
 from pitchcast.operators.staging import stage_backtest_scoreline, stage_resimulation
 from pitchcast.plans import backtest as backtest_job
@@ -135,7 +136,9 @@ def test_a_team_falls_back_for_a_missing_entry_but_not_for_a_null_value(make):
     assert rows_of(rates) == [(1, 2), (2, 1), (4, 1)]
 
 
-def test_resimulation_fills_gaps_and_a_refresh_spares_rejected_matches(make, warehouse):
+@pytest.mark.parametrize("broadcast_rows", [skew.MAX_BROADCAST_ROWS, 0])
+def test_resimulation_fills_gaps_and_a_refresh_spares_rejected_matches(make, warehouse, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
     fixtures = make("fixtures", [fixture(1, 0), fixture(2, 0), fixture(3, 0, season_id=2)])
     first = make("shots", [*shots(1, home=[0.5]), *shots(2, home=[None])])
     revised = make("shots", [*shots(1, home=[7.0]), *shots(2, home=[0.25])])

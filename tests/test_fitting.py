@@ -4,12 +4,16 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pitchcast.models import fitting
 from pitchcast.models.definitions import DixonColes, Evidence
 from pitchcast.models.evidence import History
-from pitchcast.models.fitting import MAX_TASK_MATCHES, fit_strengths, plan_runs
-from pitchcast.models.pooled import fit_pooled
+from pitchcast.models.fitting import MAX_TASK_MATCHES, RunPlan, fit_strengths, plan_runs
+from pitchcast.queries.training import fit_pooled_leagues
+from pitchcast.sources.tables import table_path
+from pitchcast.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.samples import as_matches, day, fixture, league, shots, true_parameters
+from tests.support import rows_of
 
 EPSILON = -0.004
 
@@ -104,23 +108,32 @@ def test_windows_too_large_for_a_task_get_the_same_fit_across_the_cluster(make):
         assert reports[league_id, name, date].converged
 
 
-def test_the_pooled_fit_balances_every_team_of_loosely_linked_leagues(make):
+def test_instalments_of_large_runs_cover_every_run_once(make):
+    runs = make("date date", [(day(number),) for number in (0, 1, 3, 4, 9)])
+    plan = RunPlan(runs, count=5, earliest=day(0), latest=day(9), largest=0, work=3 * fitting._INSTALMENT_WORK)
+    parts = [rows_of(part) for part in fitting._in_instalments(plan)]
+    assert len(parts) == 3
+    assert sum(parts, []) == rows_of(runs)
+
+
+def test_the_pooled_fit_balances_every_team_of_loosely_linked_leagues(spark, make, tmp_path):
     second = [row | {side: row[side] + 10 for side in ("home_team_id", "away_team_id")} for row in league(4, 3, 2)]
     bridge = [fixture(1, 3, 1, 11, (3, 1), 3)]
     goalless = [fixture(number, number, 50, 2, (0, 1), 3) for number in range(2, 8)]
     ignored = [fixture(8, -900), fixture(9, 500, score=(None, 1))]
     used = league(5, 3) + second + bridge + goalless
-    fit = fit_pooled(make("fixtures", used + ignored), 730, EPSILON)
-    rates = {row.match_id: row for row in fit.rates.collect()}
+    data_dir, warehouse_dir = str(tmp_path / "data"), str(tmp_path / "warehouse")
+    make("fixtures", used + ignored).write.parquet(table_path(data_dir, "fixtures"))
+    rates = {row.match_id: row for row in fit_pooled_leagues(spark, data_dir, warehouse_dir).collect()}
 
     assert rates.keys() == {row["id"] for row in used}
     real, expected = Counter(), Counter()
     for row in used:
         found = rates[row["id"]]
-        assert found.weight == pytest.approx(math.exp(EPSILON * (day(15) - row["kickoff"].date()).days))
+        assert found.weight == pytest.approx(math.exp(-0.001568 * (day(15) - row["kickoff"].date()).days))
         for side, other in (("home", "away"), ("away", "home")):
             for total in (("for", row[f"{side}_team_id"]), ("against", row[f"{other}_team_id"]), side):
                 real[total] += found.weight * row[f"{side}_goals"]
                 expected[total] += found.weight * found[f"{side}_rate"]
     assert all(abs(real[total] - expected[total]) <= 0.01 + 0.001 * real[total] for total in real.keys() - {"away"})
-    assert fit.report.first().converged
+    assert Warehouse(spark, warehouse_dir).read("pooled_report").first().converged

@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 
 from pitchcast import __version__
+from pitchcast.operators import skew
 from pitchcast.plans import build
 from pitchcast.plans import ingest as ingest_job
 from pitchcast.plans.backfill import insert_by_period
@@ -51,6 +52,12 @@ def test_ingest_skips_stored_seasons_until_it_is_refreshed(make, warehouse):
     assert rows_of(warehouse.read("rejected_page"), "fetch_id", "reason") == [(7, "no_data"), (10, "no_data")]
 
 
+def test_pages_land_the_same_way_when_there_are_too_many_to_broadcast(make, warehouse, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    ingest(warehouse, make("site_pages", FIRST_CRAWL + SECOND_CRAWL), refresh=True)
+    assert rows_of(warehouse.read("shot"), "match_id", "xg") == [(10, 0.9), (11, 0.2), (12, 0.3), (20, 0.4)]
+
+
 def test_a_stop_between_lists_and_shots_stores_neither(make, warehouse):
     pages = make("site_pages", FIRST_CRAWL)
     with stop_at_call(ingest_job, "land_documents", 2), pytest.raises(Stopped):
