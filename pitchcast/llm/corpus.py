@@ -12,7 +12,7 @@ from pitchcast.sources.tables import table_path
 TEXT_TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
-    "labels": "doc_id bigint, quality bigint, toxic bigint",
+    "labels": "doc_id bigint, quality int, toxic int",
 }
 
 
