@@ -5,11 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchcast.llm.corpus import read_text_table
+from pitchcast.llm.byte_bpe import ByteBpe
+from pitchcast.llm.corpus import fold, read_text_table
 from pitchcast.llm.decontamination import find_benchmark_items
+from pitchcast.llm.language_model import score_texts
 from pitchcast.llm.licenses import scan_licenses
+from pitchcast.llm.quality_classifier import MIN_SCORE, score_quality, train_quality_model
+from pitchcast.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from pitchcast.llm.secrets import BASE_PATTERNS, find_secrets, span_list
 from pitchcast.llm.simhash import near_duplicate_groups
+from pitchcast.llm.substring_dedup import remove_repeated_passages
+from pitchcast.llm.token_shards import write_token_shards
+from pitchcast.llm.tokenization import decode_documents, encode_documents
+from pitchcast.operators.skew import broadcast_if_small
+from pitchcast.runtime import scratch_folder
+
+QUALITY_FOLDS = 5
+LANGUAGE_MODEL_FOLDS = 10
+
+
+def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labels outside fold 0, which is held out to test the quality classifier."""
+    return read_text_table(spark, sf_dir, "labels").where(fold(QUALITY_FOLDS) != 0)
 
 
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -22,12 +39,59 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_groups(read_text_table(spark, sf_dir, "documents"), shingle_words=3, max_distance=3)
 
 
+def bpe_round_trip(spark: SparkSession, sf_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its token ids and of the bytes that they decode to."""
+    vocabulary = ByteBpe.load(ranks_path)
+    encoded = encode_documents(read_text_table(spark, sf_dir, "documents"), vocabulary)
+    return decode_documents(encoded, vocabulary).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(cast(ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's learned quality score and predicted label. The labels of `held_out` rows were never seen."""
+    docs = read_text_table(spark, sf_dir, "documents")
+    model = train_quality_model(docs, training_labels(spark, sf_dir))
+    predicted = (F.col("score") >= MIN_SCORE).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", (fold(QUALITY_FOLDS) == 0).alias("held_out"), "score", predicted)
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text measures and whether the rules keep it. Those labelled good and not toxic are trusted."""
+    docs, labels = (read_text_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    approved = labels.where("quality = 1 AND NOT toxic <=> 1").select("doc_id")
+    trusted = docs.join(broadcast_if_small(approved, approved.count()), "doc_id", "left_semi")
+    return apply_quality_rules(docs, fit_log_ratios(docs, trusted), min_words=50, max_repeat_percent=50)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability and perplexity under a trigram model of those that are not `held_out`."""
+    own_fold = fold(LANGUAGE_MODEL_FOLDS)
+    scores = score_texts(read_text_table(spark, sf_dir, "documents"), own_fold != 0, order=3)
+    perplexity = F.expr("pow(10, -score / n_tokens) AS perplexity")
+    return scores.select("doc_id", (own_fold == 0).alias("held_out"), *scores.columns[1:], perplexity)
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document and benchmark item such that the document holds 80 % or more of the item's 5-word shingles."""
     docs, benchmark = (read_text_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
     return find_benchmark_items(docs, benchmark, shingle_words=5, threshold=0.8)
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each document loses when passages of 50 bytes that an earlier one holds are cut, and what is left."""
+    return remove_repeated_passages(read_text_table(spark, sf_dir, "documents"), min_bytes=50).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's secrets, counted by kind and by verdict. A source is an owner and a document a repository.
 
@@ -40,3 +104,14 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     base = F.sha2(span_list(F.expr("filter(secrets, s -> s.base)")), 256).alias("base_sha256")
     return found.select("doc_id", *kinds, base, span_list(F.col("secrets")).alias("spans"), live, example)
+
+
+def training_shards(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, ranks_path: str | None = None
+) -> DataFrame:
+    """Write all documents as shuffled sequences of 2,048 tokens, and return where each sequence lies.
+
+    Without `output_dir` the shards go to a new folder in shared scratch space.
+    """
+    folder = output_dir or scratch_folder(spark, "shards").uri
+    return write_token_shards(read_text_table(spark, sf_dir, "documents"), folder, ByteBpe.load(ranks_path))
