@@ -59,11 +59,14 @@ def salted_join(
     salt_by: list[str],
     how: str = "inner",
     rows_per_salt: int = 1_000_000,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that counts the keys of `large` first and splits the hot ones.
 
     Adaptive execution splits skewed joins of two plain inputs by itself, but not when one side is an
-    aggregate that is already partitioned by the key. That is the case this is for.
+    aggregate that is already partitioned by the key. That is the case this is for. Where each key's `count` is
+    known or cheaper to get, pass it as `sizes`.
     """
-    large, small = salt_hot_keys(large, small, large.groupBy(*on).count(), salt_by, rows_per_salt)
+    sizes = large.groupBy(*on).count() if sizes is None else sizes
+    large, small = salt_hot_keys(large, small, sizes, salt_by, rows_per_salt)
     return large.join(small, [*on, SALT], how).drop(SALT)

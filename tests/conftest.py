@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pitchcast.operators import skew
 from pitchcast.runtime import build_session
 from pitchcast.sources.schemas import TABLES
 from pitchcast.sources.warehouse import Warehouse
@@ -30,6 +31,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -53,3 +56,12 @@ def make(spark):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "ware house"))
+
+
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Makes every join take the way that it takes on large tables."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
