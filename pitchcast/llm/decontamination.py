@@ -2,16 +2,19 @@
 
 MinHash collides at the rate of the Jaccard similarity, and an item that lies wholly inside a document has a
 similarity that falls with the document's size. So, as in LSH Ensemble (Zhu, Nargesian, Pu and Miller, 2016),
-documents are partitioned by size, and for each partition and item the containment threshold is turned into a
-Jaccard threshold, which gives the number of bands. Long documents need thousands. One-permutation hashing (Li, Owen
-and Zhang, 2012) yields them all from one hash per shingle: the hash range is cut into as many bins as there are
-bands, and a band is the smallest hash in its bin. Collisions are verified on the full shingle sets.
+documents are partitioned by size, and the bands are chosen for each partition and item from the lowest similarity
+that the containment threshold allows there: c shared shingles in a union of U. Long documents need thousands.
+One-permutation hashing (Li, Owen and Zhang, 2012) yields them all from one hash per shingle: the hash range is cut
+into B bins, and a band is the smallest hash in its bin.
+
+A shared shingle is the smallest of the union in its bin, and so a collision, with a chance s >= 1 - U / 2B. An item
+that uses the share f of the bins is therefore missed with a chance of about (1 - f * s) ** c. B is set so that the
+smallest item reaches the recall with all bins, and larger items use only as many as they need. Collisions are
+verified on the full shingle sets.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +24,7 @@ from pitchcast.llm.shingles import plain_words, shingle_hashes
 from pitchcast.operators.skew import broadcast_if_small
 from pitchcast.runtime import snapshot
 
-# Partition p holds the documents of at most 4 ** p distinct shingles; the last takes any text that fits in a row.
+# Partition p holds the documents of fewer than 4 ** p shingles; the last takes any text that fits in a row.
 _PARTITIONS = 16
 
 
@@ -65,8 +68,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold:
         shingles=F.expr("coalesce(sum(size(wanted) + 1), 0)"),
     )
     items = saved.rows.where("size(wanted) > 0")
-    bin_bits = _bin_bits(_bands(str(saved.metrics["smallest"]), threshold, recall))
-    index = snapshot(_item_bands(items, bin_bits, _bands("size(wanted)", threshold, recall)), entries=F.count("*"))
+    bin_bits = _bin_bits(saved.metrics["smallest"], threshold, recall)
+    index = snapshot(_item_bands(items, bin_bits, threshold, recall), entries=F.count("*"))
 
     texts = ids_and_texts(docs).select(document_key().alias("key"), "text")
     signatures = _document_bands(texts.selectExpr("key", f"sort_array({shingles}) AS hashes"), bin_bits)
@@ -90,16 +93,20 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold:
     return verified.where(F.col("containment") >= threshold).distinct()
 
 
-def _bands(item_size: str, threshold: float, recall: float) -> str:
-    """The bands that find an item of this size in the largest document of a `part` with probability `recall`."""
-    shared = f"{sql_double(threshold)} * {item_size}"
-    jaccard = f"{shared} / (pow(4, part) + {item_size} - {shared})"
-    return f"ceil({sql_double(-math.log1p(-recall))} / ({jaccard}))"
+def _largest_union(threshold: float) -> str:
+    """The most shingles that a document of the row's `part` and an item that it holds can have between them."""
+    return f"(pow(4, part) / {sql_double(threshold)})"
+
+
+def _allowed_loss(item_size: str, threshold: float, recall: float) -> str:
+    """The chance with which each shared shingle may fail to collide, if an item of this size is to reach `recall`."""
+    return f"pow({sql_double(1 - recall)}, 1 / greatest({sql_double(threshold)} * {item_size}, 1))"
 
 
-def _bin_bits(bands: str) -> str:
-    """The low bits of a hash that lie inside one bin, if there are to be at least `bands` bins."""
-    return f"int(64 - greatest(ceil(log2({bands})), 1))"
+def _bin_bits(smallest_item: int, threshold: float, recall: float) -> str:
+    """The low bits of a hash that lie inside one bin of the row's `part`."""
+    bins = f"{_largest_union(threshold)} / (2 * {_allowed_loss(str(smallest_item), threshold, recall)})"
+    return f"int(greatest(64 - ceil(log2({bins})), 1))"
 
 
 def _bin_minima(sets: DataFrame, bin_bits: str) -> DataFrame:
@@ -115,7 +122,10 @@ def _document_bands(hashed: DataFrame, bin_bits: str) -> DataFrame:
     return _bin_minima(parted, bin_bits).select("key", "band")
 
 
-def _item_bands(items: DataFrame, bin_bits: str, bands: str) -> DataFrame:
-    """Each item's signature for every partition, cut to the `bands` that an item of its size needs there."""
+def _item_bands(items: DataFrame, bin_bits: str, threshold: float, recall: float) -> DataFrame:
+    """Each item's signature for every partition that is large enough to hold it, cut to the bands it needs there."""
     parted = items.selectExpr("*", "wanted AS hashes", f"explode(sequence(1L, {_PARTITIONS}L)) AS part")
-    return _bin_minima(parted, bin_bits).where(f"bin < {bands}").select("item", "band")
+    bins, union = "pow(2, 64 - bits)", _largest_union(threshold)
+    bands = f"{bins} * (1 - {_allowed_loss('size(wanted)', threshold, recall)}) / (1 - {union} / (2 * {bins}))"
+    signatures = _bin_minima(parted.where(f"size(wanted) <= {union}"), bin_bits)
+    return signatures.where(f"bin < {bands}").select("item", "band")
