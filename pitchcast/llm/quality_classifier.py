@@ -86,7 +86,8 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": model.probabilities(text_features(batch["text"]))})
+            scores = model.probabilities(text_features(batch["text"]))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
     return ids_and_texts(docs).mapInArrow(score, "doc_id long, score double")
 
@@ -98,4 +99,6 @@ def drop_low_quality(docs: DataFrame, model: AdditiveModel, min_score: float = M
         for batch in slices(batches):
             yield batch.filter(model.probabilities(text_features(batch["text"])) >= min_score)
 
-    return docs.mapInArrow(keep, docs.schema)
+    # `mapInArrow` cannot take a column whose name needs quoting.
+    plain = docs.toDF(*(name if name == "text" else f"column{place}" for place, name in enumerate(docs.columns)))
+    return plain.mapInArrow(keep, plain.schema).toDF(*docs.columns)
