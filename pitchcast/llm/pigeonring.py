@@ -8,8 +8,9 @@ distance is counted. No pair within the distance is lost.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,8 @@ from pitchcast.runtime import snapshot
 ALL_BITS = (1 << 64) - 1
 MAX_BUCKET = 2048
 
+_CHILDREN = "array<array<struct<chain: int, mask: long, divisible: boolean>>>"
+
 
 class Chain(NamedTuple):
     """One way to start a viable chain: the bits that must be equal, and the budgets of its longer prefixes."""
@@ -58,18 +61,17 @@ def near_links(fingerprints: DataFrame, max_distance: int, max_bucket: int = MAX
     Buckets are counted first. The members of one that is larger than `max_bucket` agree in its key, so their other
     bits form a smaller ring, by which it is split again. Tasks return spanning stars, never all their pairs.
     """
-    spark = fingerprints.sparkSession
     known, parents = [Chain(0, ())], [0]
     crowd, settled = fingerprints.selectExpr("0 AS parent", "fingerprint"), []
     while parents:
-        children = []
+        children = [[] for _ in range(parents[-1] + 1)]
         for parent in parents:
             for chain in chains(max_distance, known[parent].key):
                 divisible = 64 - chain.key.bit_count() > max_distance
-                children.append((parent, len(known), _signed(chain.key), divisible))
+                children[parent].append({"chain": len(known), "mask": _signed(chain.key), "divisible": divisible})
                 known.append(chain)
-        plan = spark.createDataFrame(pa.table(list(zip(*children, strict=True)), ["parent", "chain", "mask", "divisible"]))
-        entries = crowd.join(broadcast_if_small(plan, len(children)), "parent").selectExpr(
+        by_parent = F.from_json(F.lit(json.dumps(children)), _CHILDREN)
+        entries = crowd.select("fingerprint", F.inline(by_parent[F.col("parent")])).selectExpr(
             "chain", "fingerprint & mask AS bucket", "fingerprint", "divisible"
         )
         sizes = entries.where("divisible").groupBy("chain", "bucket").count()
@@ -82,10 +84,7 @@ def near_links(fingerprints: DataFrame, max_distance: int, max_bucket: int = MAX
             entries = entries.join(large, ["chain", "bucket"], "left_anti")
         settled.append(entries.select("chain", "bucket", "fingerprint"))
 
-    buckets = settled[0]
-    for more in settled[1:]:
-        buckets = buckets.union(more)
-    ordered = buckets.repartition("chain", "bucket").sortWithinPartitions("chain", "bucket")
+    ordered = reduce(DataFrame.union, settled).repartition("chain", "bucket").sortWithinPartitions("chain", "bucket")
     return ordered.mapInArrow(partial(_link_buckets, known, max_distance), "a long, b long")
 
 

@@ -16,12 +16,11 @@ from pitchcast.llm.batches import slices
 from pitchcast.llm.components import label_components
 from pitchcast.llm.corpus import document_key, ids_and_texts, join_on_key
 from pitchcast.llm.pigeonring import MAX_BUCKET, near_links
-from pitchcast.operators.skew import SALT, salt_hot_keys
+from pitchcast.operators.skew import salted_join
 from pitchcast.runtime import materialize, snapshot
 
 SEED = 42
 _VOTES_AT_ONCE = 1 << 15
-_ROWS_PER_SALT = 1_000_000
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -57,12 +56,12 @@ def near_duplicate_groups(
         labelled.groupBy("label").agg(
             F.expr("min(first).key.doc_id AS component_id"),
             F.expr("sum(count) AS component_size"),
-            F.expr("count(*) AS fingerprints"),
+            F.expr("count(*) AS prints"),
         )
     )
-    named = _salted(labelled, components, components.selectExpr("label", "fingerprints AS count"), "fingerprint")
-    named = named.select("fingerprint", "component_id", "component_size")
-    return _salted(prints, named, labelled.select("fingerprint", "count"), "key").selectExpr(
+    per_label, per_print = components.selectExpr("label", "prints AS count"), labelled.select("fingerprint", "count")
+    named = salted_join(labelled, components, ["label"], ["fingerprint"], sizes=per_label)
+    return salted_join(prints, named, ["fingerprint"], ["key"], sizes=per_print).selectExpr(
         "key.doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id", "component_size"
     )
 
@@ -115,9 +114,3 @@ def _fingerprints(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iter
     for batch in slices(batches):
         values = np.array([fingerprint(text, shingle_words) for text in batch["text"].to_pylist()], np.uint64)
         yield pa.record_batch({"key": batch["key"], "fingerprint": values.view(np.int64)})
-
-
-def _salted(rows: DataFrame, groups: DataFrame, sizes: DataFrame, salt_by: str) -> DataFrame:
-    """Join rows to their groups, splitting those that `sizes` shows to be huge."""
-    rows, groups = salt_hot_keys(rows, groups, sizes, [salt_by], _ROWS_PER_SALT)
-    return rows.join(groups, [sizes.columns[0], SALT])
