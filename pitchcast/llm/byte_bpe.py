@@ -5,18 +5,15 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
 from pitchcast.llm.batches import Texts, lists, offsets_of, ranges, scramble
+from pitchcast.llm.pieces import character_classes, split_pieces, split_stretches
 
-# Contractions, words, numbers, other signs and white space. No merge crosses from one match to the next.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 _NO_MERGE = np.iinfo(np.int32).max
@@ -71,6 +68,7 @@ class ByteBpe:
             if token[:cut] in ranks and token[cut:] in ranks
         ]
         self._pairs = PairTable(*np.array(merges, np.int32).reshape(-1, 3).T)
+        self._classes = character_classes()
 
     @classmethod
     def load(cls, path: str | None = None) -> ByteBpe:
@@ -81,11 +79,8 @@ class ByteBpe:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. A stretch or piece that occurs many times is split and merged only once."""
-        stretches, per_text = _stretches(Texts.of(texts))
-        strings = stretches.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        matches = list(map(regex.compile(SPLIT_PATTERN).findall, strings))
-        per_stretch = offsets_of(np.fromiter(map(len, matches), np.int64, len(matches)))
-        pieces = pa.array(list(chain.from_iterable(matches)), pa.large_binary()).dictionary_encode()
+        stretches, per_text = split_stretches(Texts.of(texts))
+        pieces, per_stretch = split_pieces(Texts.of(stretches.dictionary), self._classes)
         stretch_ids = _concatenated(self._encode_pieces(pieces.dictionary).take(pieces.indices), per_stretch)
         return _concatenated(stretch_ids.take(stretches.indices), per_text)
 
@@ -163,15 +158,6 @@ class ByteBpe:
         return ids[:-1]
 
 
-def _stretches(texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts before each space that follows a visible ASCII character, where `SPLIT_PATTERN` always cuts too."""
-    cuts = np.zeros(len(texts.data) + 1, bool)
-    cuts[1:-1] = (texts.data[1:] == 32) & (texts.data[:-1] - np.uint8(33) < 94)
-    cuts[texts.offsets] = True
-    offsets = np.flatnonzero(cuts)
-    return Texts(texts.data, offsets).to_arrow().dictionary_encode(), np.searchsorted(offsets, texts.offsets)
-
-
 def _concatenated(parts: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     """One list for each run of consecutive lists."""
     return lists(parts.offsets.to_numpy()[bounds], parts.values)

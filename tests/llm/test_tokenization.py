@@ -1,17 +1,21 @@
 import base64
 import hashlib
+import itertools
 import os
 import random
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pitchcast.llm import queries
-from pitchcast.llm.byte_bpe import DEFAULT_RANKS, SPLIT_PATTERN, ByteBpe
+from pitchcast.llm.batches import Texts
+from pitchcast.llm.byte_bpe import DEFAULT_RANKS, ByteBpe
+from pitchcast.llm.pieces import SPLIT_PATTERN, character_classes, split_pieces
 from pitchcast.llm.tokenization import decode_documents, encode_documents
 from tests.llm.corpora import documents, in_order, odd_rows, prose, stored_rows
 from tests.support import rows_of
@@ -42,6 +46,19 @@ def test_any_texts_encode_as_the_public_library_does_and_decode_back(vocabulary,
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_all_short_texts_are_split_as_the_pattern_splits_them():
+    texts = ["".join(text) for length in range(6) for text in itertools.product(" \n\u2003'slé1!", repeat=length)]
+    pieces, bounds = split_pieces(Texts.of(pa.array(texts)), character_classes())
+    found = [piece.decode() for piece in pieces.dictionary_decode().to_pylist()]
+    expected = list(map(regex.compile(SPLIT_PATTERN).findall, texts))
+    assert [found[start:end] for start, end in itertools.pairwise(bounds)] == expected
+
+
+def test_characters_from_all_planes_are_classed_as_the_public_library_classes_them(vocabulary, expected_ids):
+    text = "'s".join(chr(point) for point in range(0, 0x40000, 7) if not 0xD800 <= point < 0xE000)
+    assert encode(vocabulary, [text]) == [expected_ids(text)]
+
+
 def test_pieces_of_every_bucket_and_beyond(vocabulary, expected_ids):
     chance = random.Random(0)
     lengths = [*range(1, 70), 127, 128, 129, 256, 511, 512, 513, 20_000]
