@@ -9,8 +9,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from pitchcast.models.in_task import Problem, Solution, solve
 from pitchcast.models.likelihood import Sums
-from pitchcast.models.newton import Problem, Solution, solve
+from pitchcast.models.newton import Search
 from pitchcast.operators.windows import MIN_APPEARANCES, OTHER_TEAM
 
 # Runs are solved together until they have this many pairings, which keeps the arrays in the processor's cache.
@@ -88,12 +89,12 @@ class _Run(NamedTuple):
     problem: Problem
 
 
-def fit_block(matches: pa.Table, runs: pa.Table, recipes: Mapping[str, Recipe]) -> pa.Table:
+def fit_block(matches: pa.Table, runs: pa.Table, recipes: Mapping[str, Recipe], search: Search) -> pa.Table:
     """One row of `FIT_SCHEMA` per run."""
     fits = []
     for batch in _batches(_runs(_as_arrays(matches), runs, recipes)):
         solvable = [run for run in batch if run.teams]
-        solutions = solve([run.problem for run in solvable]) if solvable else []
+        solutions = solve([run.problem for run in solvable], search) if solvable else []
         fits += map(_fit_row, solvable, solutions)
         fits += (_fit_row(run, NO_EVIDENCE) for run in batch if not run.teams)
     return pa.Table.from_pylist(fits, FIT_SCHEMA)

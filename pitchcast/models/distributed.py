@@ -1,238 +1,279 @@
-"""Maximising Dixon-Coles likelihoods whose matches and teams do not fit in one task.
-
-Parameters live in a table with one row per team. An iteration joins it to the pairings and sums back, for each
-parameter, the `slope` of the likelihood, its `scale` (the expected goals behind it), and its `bend`: how much
-the slope would fall along the proposed `direction`. The `drop` is how much it fell in the last `move`. A few
-sums per problem then give the mix of direction and last move that leaves the smallest slopes. This is the
-conjugate residual method; it takes a fraction of the passes of plain iterative scaling when groups of teams
-are only loosely linked. Rho barely interacts with the rest in a large window and takes its own Newton step.
+"""Fitting problems whose matches and teams do not fit in one task.
+
+Strengths live in a table with one row per team. A pass joins them to the pairings and sums back per team, and only a
+few totals per problem reach the search, which is the same as inside a task. Every pass is saved to shared scratch
+space, so a lost executor costs at most the current one. In the SQL here, @ stands for offence and for defence.
 """
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass
-from functools import reduce
+import copy
+import json
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast.functions.columns import sql_double
-from pitchcast.models.likelihood import MIN_GOAL_RATE, RHO_MARGIN, Sums, derivatives, taus
+from pitchcast.models.likelihood import LEAST_RATE, MIN_GOAL_RATE, Derivatives, Sums, bends, derivatives, taus
+from pitchcast.models.newton import Likelihoods, Search, maximise
 from pitchcast.operators.skew import broadcast_if_small
-from pitchcast.runtime import Snapshot, snapshot
+from pitchcast.runtime import Snapshot, materialize, snapshot
 
-logger = logging.getLogger(__name__)
+_PAIRING = ["problem", "host", "guest"]
+_TEAM = ["problem", "team"]
+_STATE = ("@", "@_step", "@_residual", "@_heading", "@_scale")
+# From these sums, the slopes that a step of any length would leave follow without another pass.
+_PRODUCTS = [
+    f"{product} / {divisor}"
+    for divisor in ("(@_scale + 1e-12)", "pow(1 + @_scale, 2)")
+    for product in ("@_residual * @_residual", "@_residual * @_bend", "@_bend * @_bend")
+]
 
-_STRENGTHS = ("offence", "defence")
-_HISTORY = ("", "_direction", "_move", "_last_slope")
-_TEAM_STATE = [f"{kind}{part}" for kind in _STRENGTHS for part in (*_HISTORY, "_credited")]
-_SHARED_STATE = [*(f"home{part}" for part in _HISTORY), "rho", "iterations"]
 
-# The products that decide a step, as SQL in which @ stands for a parameter's name.
-_DROP = "coalesce(@_last_slope - @_slope, 0)"
-_PRODUCTS = {
-    "bend_bend": "@_bend * @_bend / @_scale",
-    "bend_drop": f"@_bend * {_DROP} / @_scale",
-    "drop_drop": f"{_DROP} * {_DROP} / @_scale",
-    "slope_bend": "@_slope * @_bend / @_scale",
-    "slope_drop": f"@_slope * {_DROP} / @_scale",
-}
+def solve_distributed(pairings: DataFrame, key: list[str], search: Search) -> tuple[DataFrame, DataFrame]:
+    """Fit every problem of `pairings`, which has the `key` columns, `host`, `guest` and the seven `Sums`.
 
+    Returns a row per problem (`base`, `home`, `rho`, `converged`, `constrained`, `iterations`, `gap`) and a row per
+    problem and `team` (centred `offence` and `defence`). It is meant for some thousand problems of any size.
+    """
+    saved = snapshot(pairings.where("weight > 0"))
+    keys = saved.rows.select(*key).distinct().toArrow()
+    keys = keys.append_column("problem", pa.array(range(len(keys)), pa.int32()))
+    numbers = broadcast_if_small(pairings.sparkSession.createDataFrame(keys), len(keys))
+    tables = _Tables(saved.rows.join(numbers, key), np.arange(len(keys)), credit=search.stand_ins)
+    report = maximise(tables, search)
+    base, strengths = tables.centred()
+    strengths = materialize(strengths.join(numbers, "problem").select(*key, "team", "offence", "defence"))
+    for scratch in (saved, *tables.snapshots):
+        scratch.folder.discard()
+    shared = {"base": base, "home": tables.home, "rho": tables.rho, **report._asdict()}
+    return pairings.sparkSession.createDataFrame(pa.table({name: keys[name] for name in key} | shared)), strengths
+
+
+class _Tables(Likelihoods):
+    """Problems by their `problem` number. Home and rho are the two rows of small arrays beside the table of teams."""
+
+    def __init__(self, pairings: DataFrame, numbers: np.ndarray, credit: bool) -> None:
+        self.snapshots: list[Snapshot] = []
+        self._latest: dict[str, Snapshot] = {}
+        self._numbers, self._local_terms, self._bend_terms = numbers, _local_terms(), _bend_terms()
+        self.credited = np.zeros(len(numbers), bool)
+        if credit:
+            pairings = self._with_credit(pairings)
+        self._pairings = self._save("pairings", pairings.select(*_PAIRING, *Sums._fields))
+
+        # The first guess: each team's average goals for and against, as if all its opponents were average.
+        totals = ("count(*)", "sum(weight)", "sum(home_goals)", "sum(away_goals)")
+        self.pairings, weight, home, away = _per_problem(self._pairings, *totals)
+        overall = np.maximum((home + away) / (2 * weight), LEAST_RATE)
+        self._shared = np.stack([(home - away) / (weight * overall), np.zeros(len(numbers))])
+        guess = f"ln(greatest(@, {sql_double(LEAST_RATE)})) - {self._each(np.log(overall) / 2)} AS @"
+        self._stand_still(self._save("teams", _average_goals(self._pairings)).selectExpr(*_TEAM, *_both(guess)))
+
+    @property
+    def home(self) -> np.ndarray:
+        return self._shared[0]
+
+    @property
+    def rho(self) -> np.ndarray:
+        return self._shared[1]
+
+    @rho.setter
+    def rho(self, rho: np.ndarray) -> None:
+        self._shared[1] = rho
+
+    def try_step(self, share: np.ndarray) -> np.ndarray:
+        self._tried = self._shared + share * self._step
+        self._tried_teams = self._teams.selectExpr(*_TEAM, *_both(f"@ + {self._each(share)} * @_step AS @"))
+        rated = self._to_pairings(self._pairings, self._tried_teams, self._tried)
+        self._local = self._save("local", rated.select(*_PAIRING, *self._local_terms))
+        level, *sums = _per_problem(
+            self._local,
+            "sum(level)",
+            *("sum(home - away) / 2", "sum(rho)"),
+            *("sum(home_scale + away_scale) / 4", "sum(weight)", "sum(rho_rho)"),
+            *("max(top_rate)", "max(top_product)"),
+        )
+        self._residual, self._scale, self._tops = np.array(sums[:2]), np.array(sums[2:4]), np.array(sums[5:])
+        self._divisors = np.array([[sums[2] + 1e-12, sums[4] + 1e-12], (1 + self._scale) ** 2])
+        return level
+
+    def take_step(self) -> np.ndarray:
+        self._shared = self._tried
+        sides = _sides(self._local, residual=("home", "away"), scale=("home_scale", "away_scale"))
+        self._teams = self._save("teams", _summed(self._tried_teams, sides))
+        gaps = f"max(greatest({', '.join(_both('abs(@_residual) / (1 + @_scale)'))}))"
+        gap, *self._squares = _per_problem(self._teams, gaps, *map(_sum_of_both, _PRODUCTS[::3]))
+        return np.maximum(gap, (np.abs(self._residual) / (1 + self._scale)).max(axis=0))
+
+    def start_step(self) -> tuple[np.ndarray, np.ndarray]:
+        self._step, self._heading = np.zeros_like(self._shared), np.zeros_like(self._shared)
+        self._teams = self._teams.selectExpr("*", *_both("0D AS @_step"), *_both("0D AS @_heading"))
+        self.turn(np.zeros(len(self._numbers)))
+        norm, left = self._squares + (self._residual**2 / self._divisors).sum(axis=1)
+        return norm, left
+
+    def curvature(self) -> np.ndarray:
+        headings = self._teams.selectExpr(*_TEAM, *_both("@_heading AS @"))
+        bent = self._to_pairings(self._local, headings, self._heading).select(*_PAIRING, *self._bend_terms)
+        # What a pairing adds for home and for rho is shared between its two rows.
+        halves = "(home - away) / 4 AS home_bend", "rho / 2 AS rho_bend"
+        state = self._teams.select(*_TEAM, *(name for template in _STATE for name in _both(template)))
+        self._teams = self._save("teams", _summed(state, _sides(bent, *halves, bend=("home", "away"))))
+        totals = "sum(home_bend)", "sum(rho_bend)", *map(_sum_of_both, ["@_heading * @_bend", *_PRODUCTS])
+        home, rho, curvature, *products = _per_problem(self._teams, *totals)
+        self._bend, self._products = np.array([home, rho]), np.reshape(products, (2, 3, -1))
+        return curvature + (self._heading * self._bend).sum(axis=0)
+
+    def extend_step(self, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        self._step, self._residual = self._step + length * self._heading, self._residual - length * self._bend
+        own = self._each(length)
+        self._change({"@_step": f"@_step + {own} * @_heading", "@_residual": f"@_residual - {own} * @_bend"})
+        teams = self._products[:, 0] - 2 * length * self._products[:, 1] + length**2 * self._products[:, 2]
+        norm, left = np.maximum(teams, 0) + (self._residual**2 / self._divisors).sum(axis=1)
+        return norm, left
+
+    def turn(self, share: np.ndarray) -> None:
+        self._heading = self._residual / self._divisors[0] + share * self._heading
+        self._change({"@_heading": f"@_residual / (@_scale + 1e-12) + {self._each(share)} * @_heading"})
+
+    def step_length(self) -> np.ndarray:
+        (teams,) = _per_problem(self._teams, "max(greatest(abs(offence_step), abs(defence_step)))")
+        return np.maximum(teams, np.abs(self._step).max(axis=0))
+
+    def top_rates(self) -> tuple[np.ndarray, np.ndarray]:
+        return self._tops[0], self._tops[1]
+
+    def subset(self, wanted: np.ndarray) -> _Tables:
+        part = copy.copy(self)
+        part._latest, part._numbers, part.pairings = {}, self._numbers[wanted], self.pairings[wanted]
+        part._pairings, part._shared = self._chosen(self._pairings, wanted), self._shared[:, wanted]
+        part._stand_still(self._chosen(self._teams, wanted))
+        return part
+
+    def tamed(self, wanted: np.ndarray) -> _Tables:
+        goals = (f"greatest({name}, {sql_double(MIN_GOAL_RATE)} * weight) AS {name}" for name in Sums._fields[1:3])
+        low_scores = (f"0D AS {name}" for name in Sums._fields[3:])
+        pairings = self._chosen(self._pairings, wanted).selectExpr(*_PAIRING, "weight", *goals, *low_scores)
+        return _Tables(pairings, self._numbers[wanted], credit=False)
+
+    def update(self, wanted: np.ndarray, solved: _Tables) -> None:
+        self._shared[:, wanted], self._tops[:, wanted] = solved._shared, solved._tops
+        self.snapshots += [saved for saved in solved.snapshots if saved not in self.snapshots]
+        others = self._chosen(self._teams, ~wanted).select(*_TEAM, *_both("@"))
+        self._stand_still(others.union(solved._teams.select(*others.columns)))
+
+    def centred(self) -> tuple[np.ndarray, DataFrame]:
+        """The base rates, and the table of teams with offences and defences that sum to 0."""
+        offence, defence = _per_problem(self._teams, *_both("avg(@)"))
+        strengths = f"offence - {self._each(offence)} AS offence", f"defence - {self._each(defence)} AS defence"
+        return offence + defence - self.home / 2, self._teams.selectExpr(*_TEAM, *strengths)
+
+    def _with_credit(self, pairings: DataFrame) -> DataFrame:
+        goalless = self._save("teams", _average_goals(pairings).selectExpr(*_TEAM, *_both("double(@ = 0) AS @")))
+        self.credited = _per_problem(goalless, "max(offence + defence)")[0] > 0
+        marked = self._to_pairings(pairings, goalless, np.zeros((2, len(self._numbers))))
+        credit = f"{sql_double(MIN_GOAL_RATE)} * weight"
+        return marked.withColumns(
+            {f"{side}_goals": F.expr(f"{side}_goals + if({side}_term > 0, {credit}, 0)") for side in ("home", "away")}
+        )
 
-@dataclass(frozen=True)
-class Search:
-    """When to stop, and what to fit.
+    def _to_pairings(self, pairings: DataFrame, teams: DataFrame, shared: np.ndarray) -> DataFrame:
+        """Add `home_term`, `away_term` and `rho_term`: for parameters, the two log rates and rho."""
+        teams = broadcast_if_small(teams, self._team_count)
+        for role in ("host", "guest"):
+            pairings = pairings.join(teams.toDF("problem", role, *_both(f"{role}_@")), ["problem", role])
+        return pairings.selectExpr(
+            "*",
+            f"host_offence + guest_defence + {self._each(shared[0] / 2)} AS home_term",
+            f"guest_offence + host_defence - {self._each(shared[0] / 2)} AS away_term",
+            f"{self._each(shared[1])} AS rho_term",
+        )
 
-    A problem has converged once every slope is within `tolerance * (slack + scale)`.
-    """
+    def _each(self, per_problem: np.ndarray) -> str:
+        """SQL for the value of the row's problem. As data rather than code, it leaves the compiled stages reusable."""
+        values = np.zeros(self._numbers.max(initial=0) + 1)
+        values[self._numbers] = per_problem
+        return f"from_json('{json.dumps(values.tolist())}', 'array<double>')[problem]"
+
+    def _chosen(self, rows: DataFrame, wanted: np.ndarray) -> DataFrame:
+        return rows.where(f"{self._each(wanted)} = 1")
+
+    def _stand_still(self, teams: DataFrame) -> None:
+        self._teams, self._step = teams.selectExpr(*_TEAM, *_both("@"), *_both("0D AS @_step")), 0 * self._shared
+
+    def _change(self, templates: dict[str, str]) -> None:
+        pairs = (zip(_both(name), _both(value), strict=True) for name, value in templates.items())
+        self._teams = self._teams.withColumns({name: F.expr(value) for both in pairs for name, value in both})
+
+    def _save(self, role: str, rows: DataFrame) -> DataFrame:
+        """Save a table, and remove the one that it succeeds."""
+        saved = snapshot(rows, rows=F.count("*"))
+        if role in self._latest:
+            self._latest[role].folder.discard()
+            self.snapshots.remove(self._latest[role])
+        self._latest[role] = saved
+        self.snapshots.append(saved)
+        if role == "teams":
+            self._team_count = saved.metrics["rows"]
+        return saved.rows
+
+
+def _local_terms() -> list[Column]:
+    """A pairing's log-likelihood, its `Derivatives`, and its expected goals."""
+    sums, log_home, log_away = Sums(*map(F.col, Sums._fields)), F.col("home_term"), F.col("away_term")
+    point = home, away, _ = F.exp(log_home), F.exp(log_away), F.col("rho_term")
+    tau = [
+        F.when(weight == 0, 1.0).when(each > 0, each).otherwise(float("nan"))
+        for weight, each in zip(sums[3:], taus(*point), strict=True)
+    ]
+    level = sums.home_goals * log_home + sums.away_goals * log_away - sums.weight * (home + away)
+    terms = derivatives(sums, *point, tau)._asdict() | {
+        "level": sum((weight * F.log(each) for weight, each in zip(sums[3:], tau, strict=True)), level),
+        "weight": sums.weight,
+        "home_scale": sums.weight * home,
+        "away_scale": sums.weight * away,
+        "top_rate": F.greatest(home, away),
+        "top_product": home * away,
+    }
+    return [term.alias(name) for name, term in terms.items()]
 
-    tolerance: float = 1e-7
-    slack: float = 1.0
-    max_iterations: int = 300
-    low_scores: bool = True
-    min_goal_rate: float = MIN_GOAL_RATE
 
+def _bend_terms() -> list[Column]:
+    names = "home", "away", "rho"
+    terms = bends(Derivatives(*map(F.col, Derivatives._fields)), *(F.col(f"{name}_term") for name in names))
+    return [term.alias(name) for name, term in zip(names, terms, strict=True)]
 
-def solve_distributed(pairings: DataFrame, key: list[str], search: Search) -> tuple[DataFrame, DataFrame]:
-    """Fit every problem of `pairings`, which has the `key` columns, `host`, `guest` and the seven `Sums`.
 
-    Returns a row per problem (`base`, `home`, `rho`, `converged`, `constrained`, `iterations`, `gap`) and a
-    row per problem and `team` (centred `offence` and `defence`). Every iteration is saved to shared scratch
-    space, so a lost executor costs at most the current one.
-    """
-    saved = snapshot(pairings.where("weight > 0"), rows=F.count("*"))
-    pairings, team_count = saved.rows, 2 * saved.metrics["rows"]
-    local_terms, team_sums, problem_sums = _local_terms(search), _team_sums(), _problem_sums(search)
-    state, finished, superseded = _first_guess(pairings, key, search), [], []
-    while True:
-        sides = _sides(pairings, broadcast_if_small(state, team_count), key, local_terms)
-        teams = snapshot(sides.groupBy(*key, "team").agg(*team_sums), rows=F.count("*"))
-        steps = _choose_steps(teams.rows.groupBy(*key).agg(*problem_sums), search)
-        logger.info("%(searching)d fits still searching, %(done)d just finished", steps.metrics)
-        for old in superseded:
-            old.folder.discard()
-        superseded, team_count = [teams, steps], teams.metrics["rows"]
-        if steps.metrics["done"] or not steps.metrics["searching"]:
-            finished.append(_solutions(teams.rows, steps.rows.where("done"), key))
-            superseded = []
-        if not steps.metrics["searching"]:
-            saved.folder.discard()
-            problems, strengths = zip(*finished, strict=True)
-            return reduce(DataFrame.union, problems), reduce(DataFrame.union, strengths)
-        state = _advance(teams.rows, broadcast_if_small(steps.rows.where("NOT done"), steps.metrics["searching"]), key)
-
-
-def _first_guess(pairings: DataFrame, key: list[str], search: Search) -> DataFrame:
-    """Each team's average goals for and against, as if all its opponents were average."""
-    goals = "stack(2, host, home_goals, away_goals, guest, away_goals, home_goals) AS (team, offence, defence)"
-    sides = pairings.selectExpr(*key, "weight", goals)
-    teams = sides.groupBy(*key, "team").agg(*map(F.expr, _for_each("sum(@) / sum(weight) AS @")))
-    overall = pairings.groupBy(*key).agg(
-        F.expr("sum(home_goals + away_goals) / sum(2 * weight) AS average"),
-        F.expr("coalesce(try_divide(2 * sum(home_goals - away_goals), sum(home_goals + away_goals)), 0) AS home"),
-    )
-    floor = sql_double(max(search.min_goal_rate, 1e-9))
-    state = [
-        *_for_each(f"ln(greatest(@, {floor})) - ln(greatest(average, {floor})) / 2 AS @, @ = 0 AS @_credited"),
-        *_for_each("0D AS @_direction, 0D AS @_move, double(NULL) AS @_last_slope", "home"),
-        "home, 0D AS rho, 0 AS iterations",
-    ]
-    return teams.join(overall, key).selectExpr(*key, "team", f"struct({', '.join(state)}) AS state")
+def _average_goals(pairings: DataFrame) -> DataFrame:
+    sides = _sides(pairings, "weight", goals=("home_goals", "away_goals"))
+    return sides.groupBy(*_TEAM).agg(*map(F.expr, _both("sum(@_goals) / sum(weight) AS @")))
 
 
-def _local_terms(search: Search) -> Column:
-    """The derivatives of one pairing, whose teams' states are `h` and `g`."""
+def _sides(pairings: DataFrame, *others: str, **by_rate: tuple[str, str]) -> DataFrame:
+    """Two rows per pairing. What belongs to the home rate goes to the host's offence and the guest's defence."""
+    host = ", ".join(f"{home}, {away}" for home, away in by_rate.values())
+    guest = ", ".join(f"{away}, {home}" for home, away in by_rate.values())
+    names = ", ".join(f"offence_{name}, defence_{name}" for name in by_rate)
+    return pairings.selectExpr("problem", *others, f"stack(2, host, {host}, guest, {guest}) AS (team, {names})")
 
-    def goals(side: str, scorer: str, conceder: str) -> str:
-        credited = f"{scorer}.offence_credited OR {conceder}.defence_credited"
-        return f"{side}_goals + if({credited}, {sql_double(search.min_goal_rate)} * weight, 0)"
 
-    low_scores = Sums._fields[3:] if search.low_scores else ["0D"] * 4
-    sums = Sums(*map(F.expr, ["weight", goals("home", "h", "g"), goals("away", "g", "h"), *low_scores]))
-    point = F.col("home_rate"), F.col("away_rate"), F.col("h.rho")
-    tau = [F.when(weight > 0, each).otherwise(1.0) for weight, each in zip(sums[3:], taus(*point), strict=True)]
-    return F.struct(*(term.alias(name) for name, term in derivatives(sums, *point, tau)._asdict().items()))
+def _summed(teams: DataFrame, sides: DataFrame) -> DataFrame:
+    """Each team's own columns beside the sums over its sides, in one aggregation and without a join."""
+    rows = teams.unionByName(sides, allowMissingColumns=True)
+    return rows.groupBy(*_TEAM).agg(*(F.expr(f"sum({name}) AS {name}") for name in rows.columns[len(_TEAM) :]))
 
 
-def _sides(pairings: DataFrame, state: DataFrame, key: list[str], local_terms: Column) -> DataFrame:
-    """Two rows per pairing, with what it adds to the host's and to the guest's sums."""
-    rated = (
-        pairings.join(state.toDF(*key, "host", "h"), [*key, "host"])
-        .join(state.toDF(*key, "guest", "g"), [*key, "guest"])
-        .selectExpr(
-            "*",
-            "exp(h.offence + g.defence + h.home / 2) AS home_rate",
-            "exp(g.offence + h.defence - h.home / 2) AS away_rate",
-            "h.offence_direction + g.defence_direction + h.home_direction / 2 AS home_shift",
-            "g.offence_direction + h.defence_direction - h.home_direction / 2 AS away_shift",
-        )
-    )
-    terms = rated.withColumn("d", local_terms).selectExpr(
-        *key,
-        "host",
-        "guest",
-        "h",
-        "g",
-        "d.home AS home_slope",
-        "d.away AS away_slope",
-        "d.home_home * home_shift + d.home_away * away_shift AS home_bend",
-        "d.home_away * home_shift + d.away_away * away_shift AS away_bend",
-        "weight * home_rate AS home_scale",
-        "weight * away_rate AS away_scale",
-        "d.rho AS rho_slope",
-        "d.rho_rho AS rho_scale",
-        "greatest(home_rate, away_rate) AS top_rate",
-        "home_rate * away_rate AS top_product",
-    )
-    home, away = (", ".join(f"{side}_{part}" for part in ("slope", "bend", "scale")) for side in ("home", "away"))
-    names = ", ".join(_for_each("@_slope, @_bend, @_scale"))
-    host_row, guest_row = f"true, host, h, {home}, {away}", f"false, guest, g, {away}, {home}"
-    return terms.selectExpr("*", f"stack(2, {host_row}, {guest_row}) AS (at_home, team, state, {names})")
-
-
-def _team_sums() -> list[Column]:
-    sums = [
-        *(f"max(state.{name}) AS {name}" for name in (*_TEAM_STATE, *_SHARED_STATE)),
-        *_for_each("sum(@_slope) AS @_slope"),
-        *_for_each("sum(@_bend) AS @_bend"),
-        *_for_each("sum(@_scale) + 1e-12 AS @_scale"),
-        *(f"sum(if(at_home, offence_{part}, 0)) AS hosting_{part}" for part in ("slope", "bend", "scale")),
-        *(f"sum(rho_{part}) / 2 AS rho_{part}" for part in ("slope", "scale")),
-        *(f"max({name}) AS {name}" for name in ("top_rate", "top_product")),
-    ]
-    return [F.expr(text) for text in sums]
-
-
-def _problem_sums(search: Search) -> list[Column]:
-    sums = [
-        *(f"max({name}) AS {name}" for name in (*_SHARED_STATE, "top_rate", "top_product")),
-        *(f"sum({name}) AS {name}" for name in ("hosting_slope", "hosting_scale", "rho_slope", "rho_scale")),
-        # Half of the home advantage is added for the host and half is taken from the guest.
-        *(f"sum(hosting_{part} - offence_{part} / 2) AS home_{part}" for part in ("slope", "bend")),
-        "sum(offence_scale) / 4 AS home_scale",
-        *(f"sum({' + '.join(_for_each(product))}) AS team_{name}" for name, product in _PRODUCTS.items()),
-        *(f"{' + '.join(_for_each(f'max(abs(@_{part}))'))} AS longest_{part}" for part in ("direction", "move")),
-        *_for_each("avg(@) AS mean_@"),
-        *_for_each(f"max(abs(@_slope) / ({sql_double(search.slack)} + @_scale)) AS @_gap"),
-        "bool_or(offence_credited OR defence_credited) AS credited",
-    ]
-    return [F.expr(text) for text in sums]
-
-
-def _choose_steps(sums: DataFrame, search: Search) -> Snapshot:
-    """Per problem: whether it is `done`, how far to go `ahead` and how far `again`, and the next rho."""
-    steps = sums.selectExpr(
-        "*",
-        *(f"team_{name} + {product.replace('@', 'home')} AS {name}" for name, product in _PRODUCTS.items()),
-        # Least squares in two unknowns. The last move is left out if there was none or it adds nothing new.
-        "bend_bend * drop_drop - bend_drop * bend_drop AS determinant",
-        """if(determinant > 1e-10 * bend_bend * drop_drop,
-            (bend_bend * slope_drop - bend_drop * slope_bend) / determinant, 0) AS best_again""",
-        "if(bend_bend > 0, (slope_bend - best_again * bend_drop) / bend_bend, 0) AS best_ahead",
-        # No log rate may change by more than 1 in one step.
-        """abs(best_ahead) * (longest_direction + abs(home_direction))
-            + abs(best_again) * (longest_move + abs(home_move)) AS reach""",
-        "best_ahead / greatest(reach, 1) AS ahead",
-        "best_again / greatest(reach, 1) AS again",
-        # Rho stays where every tau is positive, however the rates grow in this step.
-        "rho + rho_slope / (rho_scale + 1e-12) AS wanted_rho",
-        f"""greatest(-{RHO_MARGIN} / (top_rate * exp(least(reach, 1))),
-            least({RHO_MARGIN} / greatest(1, top_product * exp(2 * least(reach, 1))), wanted_rho)) AS next_rho""",
-        f"""greatest(offence_gap, defence_gap, abs(next_rho - rho),
-            abs(hosting_slope) / ({sql_double(search.slack)} + hosting_scale)) AS gap""",
-        f"gap <= {sql_double(search.tolerance)} AS converged",
-        f"converged OR iterations >= {search.max_iterations} AS done",
-    )
-    return snapshot(steps, done=F.expr("count_if(done)"), searching=F.expr("count_if(NOT done)"))
-
-
-def _advance(teams: DataFrame, steps: DataFrame, key: list[str]) -> DataFrame:
-    """Take the step, and propose to follow the slope that is expected at the new point."""
-    move = "ahead * @_direction + again * @_move"
-    state = [
-        *_for_each(f"@ + {move} AS @, {move} AS @_move, if(reach > 0, @_slope, NULL) AS @_last_slope", "home"),
-        *_for_each(f"(@_slope - ahead * @_bend - again * {_DROP}) / @_scale AS @_direction", "home"),
-        *_for_each("@_credited"),
-        "next_rho AS rho, iterations + 1 AS iterations",
-    ]
-    return teams.drop(*_SHARED_STATE).join(steps, key).selectExpr(*key, "team", f"struct({', '.join(state)}) AS state")
-
-
-def _solutions(teams: DataFrame, done: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
-    problems = done.selectExpr(
-        *key,
-        "mean_offence + mean_defence - home / 2 AS base",
-        "home",
-        "rho",
-        "converged",
-        "credited OR next_rho != wanted_rho AS constrained",
-        "iterations",
-        "gap",
-    )
-    return problems, teams.join(done, key).selectExpr(*key, "team", *_for_each("@ - mean_@ AS @"))
-
-
-def _for_each(template: str, *others: str) -> list[str]:
-    """The SQL for offence, for defence and for any other named parameter."""
-    return [template.replace("@", name) for name in (*_STRENGTHS, *others)]
+def _per_problem(rows: DataFrame, *aggregates: str) -> list[np.ndarray]:
+    totals = rows.groupBy("problem").agg(*map(F.expr, aggregates)).collect()
+    return list(np.array(sorted(totals), float).reshape(-1, 1 + len(aggregates)).T[1:])
+
+
+def _both(template: str) -> list[str]:
+    return [template.replace("@", name) for name in ("offence", "defence")]
+
+
+def _sum_of_both(template: str) -> str:
+    return f"sum({' + '.join(_both(template))})"

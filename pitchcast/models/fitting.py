@@ -3,7 +3,7 @@
 Windows of neighbouring dates overlap almost entirely. So runs are grouped into *blocks* of nearby dates, a match
 is shuffled once per block rather than once per run and model, and the task cuts each window from its block.
 The larger a league, the fewer dates share a block, which keeps tasks alike in cost. A run whose window is too
-large for one task is fitted across the cluster instead.
+large for one task is fitted across the cluster instead, by the same search.
 """
 
 from __future__ import annotations
@@ -24,9 +24,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pitchcast.functions.columns import sql_double, sql_text
 from pitchcast.models.blocks import FIT_SCHEMA, NO_EVIDENCE, Recipe, fit_block
 from pitchcast.models.definitions import DixonColes, Trained
-from pitchcast.models.distributed import Search, solve_distributed
+from pitchcast.models.distributed import solve_distributed
 from pitchcast.models.evidence import History, training_matches
 from pitchcast.models.likelihood import Sums
+from pitchcast.models.newton import Search
 from pitchcast.models.parameters import by_model, of_models, parameter_rows
 from pitchcast.operators.selection import match_results
 from pitchcast.operators.windows import OTHER_TEAM, TrainingWindows, runs_with_history, with_team_labels
@@ -89,13 +90,18 @@ def plan_runs(
 
 
 def fit_strengths(
-    history: History, plan: RunPlan, models: Mapping[str, DixonColes], max_task_matches: int = MAX_TASK_MATCHES
+    history: History,
+    plan: RunPlan,
+    models: Mapping[str, DixonColes],
+    max_task_matches: int = MAX_TASK_MATCHES,
+    search: Search = Search(),
 ) -> Fits:
     """Fit the planned runs of `models`.
 
     Teams with too few appearances in a window share the parameters of 'Other team', which every run has, as 0 if
     unused. Offences sum to 0, as do defences. A run is `constrained` if its likelihood has no valid maximum, as
     when a team never scored or the best rho would make a probability negative; it then gets finite stand-ins.
+    `max_task_matches` decides only where a run is fitted.
     """
     sources = list(dict.fromkeys((model.evidence, model.min_probability) for model in models.values()))
     first_sums = {source: place * len(Sums._fields) for place, source in enumerate(sources)}
@@ -104,18 +110,25 @@ def fit_strengths(
         for name, model in models.items()
     }
     longest_window = max(model.time_window for model in models.values())
-    needed = match_results(history.fixtures).where(F.datediff(F.lit(plan.earliest), "date") <= longest_window)
+    in_reach = (F.datediff(F.lit(plan.earliest), "date") <= longest_window) & (F.col("date") < plan.latest)
+    needed = match_results(history.fixtures).where(in_reach)
     matches, runs = training_matches(needed, history, sources), of_models(plan.rows, models)
     tasks = min(plan.work // _TASK_WORK, _MAX_TASKS)
     if plan.largest <= max_task_matches:
-        return _fit_in_tasks(matches, runs, recipes, tasks)
+        return _fit_in_tasks(matches, runs, recipes, search, tasks)
     matches = materialize(matches)
-    small = _fit_in_tasks(matches, runs.where(f"matches <= {max_task_matches}"), recipes, tasks)
+    small = _fit_in_tasks(matches, runs.where(f"matches <= {max_task_matches}"), recipes, search, tasks)
     large = _saved_plan(runs.where(f"matches > {max_task_matches}"))
-    parts = [small, *(_fit_across_cluster(matches, some, recipes) for some in _in_instalments(large))]
+    parts = [small, *(_fit_across_cluster(matches, some, recipes, search) for some in _in_instalments(large))]
     return Fits(*(reduce(DataFrame.unionByName, tables) for tables in zip(*parts, strict=True)))
 
 
+def split_plan(plan: RunPlan, work: int) -> Iterator[RunPlan]:
+    """Plans for consecutive ranges of dates, of about that much `work` each, that together hold every run once."""
+    parts = [plan] if plan.work <= work else map(_saved_plan, _in_instalments(plan, work))
+    return (part for part in parts if part.count)
+
+
 def _saved_plan(runs: DataFrame) -> RunPlan:
     planned = snapshot(
         runs,
@@ -128,18 +141,20 @@ def _saved_plan(runs: DataFrame) -> RunPlan:
     return RunPlan(planned.rows, **planned.metrics)
 
 
-def _in_instalments(plan: RunPlan) -> Iterator[DataFrame]:
+def _in_instalments(plan: RunPlan, work: int = _INSTALMENT_WORK) -> Iterator[DataFrame]:
     """All the runs, by consecutive ranges of dates, so that not all their pairings need scratch space at once."""
     if plan.count:
         span = (plan.latest - plan.earliest).days + 1
-        length = math.ceil(span / math.ceil(plan.work / _INSTALMENT_WORK))
+        length = math.ceil(span / math.ceil(plan.work / work))
         for first in range(0, span, length):
             yield plan.rows.where(F.datediff("date", F.lit(plan.earliest)).between(first, first + length - 1))
 
 
-def _fit_in_tasks(matches: DataFrame, runs: DataFrame, recipes: Mapping[str, Recipe], tasks: int) -> Fits:
+def _fit_in_tasks(
+    matches: DataFrame, runs: DataFrame, recipes: Mapping[str, Recipe], search: Search, tasks: int
+) -> Fits:
     def fit(matches: pa.Table, runs: pa.Table) -> pa.Table:
-        return fit_block(matches, runs, recipes)
+        return fit_block(matches, runs, recipes, search)
 
     runs = _with_blocks(runs, recipes)
     block_matches, block_runs = (
@@ -178,12 +193,12 @@ def _matches_per_block(matches: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def _fit_across_cluster(matches: DataFrame, runs: DataFrame, recipes: Mapping[str, Recipe]) -> Fits:
+def _fit_across_cluster(matches: DataFrame, runs: DataFrame, recipes: Mapping[str, Recipe], search: Search) -> Fits:
     per_window = []
     for days in sorted({recipe.days for recipe in recipes.values()}):
         alike = {name: recipe for name, recipe in recipes.items() if recipe.days == days}
         per_window.append(_pairings(matches, of_models(runs, alike), alike, days))
-    solved, strengths = solve_distributed(reduce(DataFrame.union, per_window), RUN_KEY, Search())
+    solved, strengths = solve_distributed(reduce(DataFrame.union, per_window), RUN_KEY, search)
 
     defaults = {name: getattr(NO_EVIDENCE, name) for name in ("base", "home", "rho", *REPORT)}
     fits = _saved_and_reported(runs.join(solved, RUN_KEY, "left").fillna(defaults))

@@ -17,6 +17,8 @@ from typing import Any, NamedTuple
 MIN_GOAL_RATE = 0.05
 # A rho that would make some tau negative is held at this share of the furthest value that would not.
 RHO_MARGIN = 0.99
+# A first guess takes the logarithm of no lower rate than this.
+LEAST_RATE = 1e-9
 
 
 class Sums(NamedTuple):
@@ -69,3 +71,12 @@ def derivatives(sums: Sums, home_rate: Any, away_rate: Any, rho: Any, tau: Any)
         home_rho=home_rho,
         away_rho=away_rho,
     )
+
+
+def bends(local: Derivatives, home: Any, away: Any, rho: Any) -> tuple[Any, Any, Any]:
+    """How much the three slopes fall when the two log rates and rho move by these amounts."""
+    return (
+        local.home_home * home + local.home_away * away + local.home_rho * rho,
+        local.home_away * home + local.away_away * away + local.away_rho * rho,
+        local.home_rho * home + local.away_rho * away + local.rho_rho * rho,
+    )

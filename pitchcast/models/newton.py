@@ -1,21 +1,22 @@
-"""Maximising many small Dixon-Coles likelihoods at once inside one task.
+"""The search for the maxima of many Dixon-Coles likelihoods, and the rules for those that have no valid one.
 
-The problems are laid end to end in flat arrays and take Newton steps together. Each step is found by
-conjugate gradients, so the cost grows with the number of pairings and never with the square of the teams.
-Every decision is taken per problem: a result does not depend on which others share its batch.
+The problems take Newton steps together. Each step is found by conjugate gradients, so the cost grows with the number
+of pairings and never with the square of the teams. Every decision is taken here, per problem, from a few numbers;
+pairings and parameters stay behind `Likelihoods`, in one task's arrays or in tables across the cluster. So a result
+depends neither on where it was worked out nor on which other problems were solved with it.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from abc import ABC, abstractmethod
+from typing import NamedTuple, Self
 
 import numpy as np
 
-from pitchcast.models.likelihood import MIN_GOAL_RATE, RHO_MARGIN, Derivatives, Sums, derivatives, taus
+from pitchcast.models.likelihood import RHO_MARGIN
 
-# A problem has converged once no slope exceeds this share of 1 plus the expected goals behind it.
-TOLERANCE = 1e-8
-MAX_ITERATIONS = 100
+# There is no limit on the steps. A search has stalled once this many have not halved its gap.
+PATIENCE = 50
 _MAX_INNER_ITERATIONS = 500
 _MAX_HALVINGS = 30
 _LONGEST_STEP = 0.9
@@ -24,223 +25,161 @@ _RUNAWAY_STEP = 0.2
 # With too few low scores to hold it, rho grows for ever. It is given up once it drives a tau below this.
 _RUNAWAY_TAU = -50.0
 
-_PROGRESS = np.dtype([("iterations", int), ("gap", float), ("last_step", float)])
+_PROGRESS = np.dtype([("iterations", int), ("gap", float), ("last_step", float), ("to_beat", float), ("until", int)])
 
 
-class Problem(NamedTuple):
-    """One run: its number of teams, each pairing's two team indices, and its `Sums` as seven rows."""
+class Search(NamedTuple):
+    """A problem has converged once its *gap*, the largest slope over 1 plus the goals behind it, is under `tolerance`.
 
-    teams: int
-    host: np.ndarray
-    guest: np.ndarray
-    sums: np.ndarray
+    Without `stand_ins`, goalless teams get no credit and a maximum at infinity is followed to that tolerance.
+    """
 
+    tolerance: float = 1e-8
+    stand_ins: bool = True
 
-class Solution(NamedTuple):
-    """Centred parameters, with a row of offence and defence per team, and how the search went."""
 
-    base: float
-    home: float
-    rho: float
-    strengths: np.ndarray
-    converged: bool
-    constrained: bool
-    iterations: int
-    gap: float
+class Report(NamedTuple):
+    """How the search went, per problem. A `constrained` one has no valid maximum and was given a finite stand-in."""
 
+    converged: np.ndarray
+    constrained: np.ndarray
+    iterations: np.ndarray
+    gap: np.ndarray
 
-def solve(problems: list[Problem]) -> list[Solution]:
-    """The maximum of each problem, or a finite `constrained` stand-in where it has no valid one."""
-    with np.errstate(all="ignore"):
-        batch = _Batch(problems)
-        values, progress = _maximise(batch, batch.first_guess())
-        invalid = (batch.lowest_tau(values) <= 0) | (progress["last_step"] > _RUNAWAY_STEP)
-        if invalid.any():
-            rho = values[batch.rho_at][invalid]
-            values[batch.each(invalid)], progress[invalid] = _stand_ins(batch.chosen(invalid), rho)
 
-    solutions = []
-    constrained = invalid | batch.credited
-    for index, own in enumerate(np.split(values, batch.starts[1:])):
-        (home, rho), strengths = own[:2], own[2:].reshape(-1, 2)
-        means = strengths.mean(axis=0)
-        iterations, gap, _ = progress[index]
-        report = gap < TOLERANCE, constrained[index], iterations, gap
-        solutions.append(Solution(means.sum() - home / 2, home, rho, strengths - means, *report))
-    return solutions
+class Likelihoods(ABC):
+    """Problems, each at a current point and with a step from it in the making. Arrays hold a value per problem.
 
+    A problem's parameters are home, rho, and each team's offence and defence. The base rate is part of the
+    strengths, and home advantage is split between the sides, which keeps it nearly independent of them.
+    """
 
-def _stand_ins(problems: list[Problem], rho: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fit the rates alone, with no pairing left goalless, then allow as much of `rho` as keeps every tau positive."""
+    pairings: np.ndarray
+    credited: np.ndarray
+    rho: np.ndarray
 
-    def tamed(problem: Problem) -> Problem:
-        weight, goals, low_scores = problem.sums[0], problem.sums[1:3], problem.sums[3:]
-        return problem._replace(sums=np.vstack([weight, np.maximum(goals, MIN_GOAL_RATE * weight), 0 * low_scores]))
+    @abstractmethod
+    def try_step(self, share: np.ndarray) -> np.ndarray:
+        """The log-likelihood after that share of the step; NaN if a score that occurred is impossible there."""
 
-    batch = _Batch([tamed(problem) for problem in problems])
-    values, progress = _maximise(batch, batch.first_guess())
-    values[batch.rho_at] = rho
-    values[batch.rho_at] *= RHO_MARGIN / np.maximum(1 - batch.lowest_tau(values), RHO_MARGIN)
-    return values, progress
+    @abstractmethod
+    def take_step(self) -> np.ndarray:
+        """Move to the point that was tried last, and return the gap there."""
 
+    @abstractmethod
+    def start_step(self) -> tuple[np.ndarray, np.ndarray]:
+        """Begin a step of length 0, heading uphill. Returns what `extend_step` does."""
 
-class _Batch:
-    """Each problem's parameters are home, rho, then offence and defence by turns.
+    @abstractmethod
+    def curvature(self) -> np.ndarray:
+        """How fast the slope falls along the heading."""
 
-    The base rate is part of the strengths, and home advantage is split between the sides, which keeps it
-    nearly independent of them.
-    """
+    @abstractmethod
+    def extend_step(self, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Go on along the heading. Returns the summed squares of the slopes left: preconditioned, and as in the gap."""
+
+    @abstractmethod
+    def turn(self, share: np.ndarray) -> None:
+        """Head up the slopes that are left, plus that share of the last heading."""
+
+    @abstractmethod
+    def step_length(self) -> np.ndarray:
+        """The step's largest change of any parameter."""
 
-    def __init__(self, problems: list[Problem]) -> None:
-        self._problems = problems
-        self.sizes = np.array([2 + 2 * problem.teams for problem in problems])
-        self.pairings = np.array([len(problem.host) for problem in problems])
-        self.starts = self.sizes.cumsum() - self.sizes
-        self.home_at, self.rho_at = self.starts, self.starts + 1
-        self._first_pairings = self.pairings.cumsum() - self.pairings
-
-        first_offence = np.repeat(self.starts + 2, self.pairings)
-        host = first_offence + 2 * np.concatenate([problem.host for problem in problems])
-        guest = first_offence + 2 * np.concatenate([problem.guest for problem in problems])
-        # For the home and the away rate: where the scorer's offence and the conceder's defence are.
-        self._terms = (host, guest + 1), (guest, host + 1)
-
-        sums = np.concatenate([problem.sums for problem in problems], axis=1)
-        goalless = self._to_teams(sums[1], sums[2]) == 0
-        credit = np.array([goalless[offence] | goalless[defence] for offence, defence in self._terms])
-        sums[1:3] += credit * MIN_GOAL_RATE * sums[0]
-        self.credited = self.total(credit.sum(axis=0)) > 0
-        self.sums, self._unseen = Sums(*sums), sums[3:] == 0
-
-    def chosen(self, wanted: np.ndarray) -> list[Problem]:
-        return [self._problems[index] for index in np.flatnonzero(wanted)]
-
-    def each(self, per_problem: np.ndarray) -> np.ndarray:
-        """A value per problem, repeated for each of its parameters."""
-        return np.repeat(per_problem, self.sizes)
-
-    def total(self, per_pairing: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(per_pairing, self._first_pairings)
-
-    def dot(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(one * other, self.starts)
-
-    def largest(self, values: np.ndarray) -> np.ndarray:
-        return np.maximum.reduceat(np.abs(values), self.starts)
-
-    def to_pairings(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The two log rates and rho of every pairing."""
-        advantage = np.repeat(values[self.home_at] / 2, self.pairings)
-        home, away = (values[offence] + values[defence] for offence, defence in self._terms)
-        return home + advantage, away - advantage, np.repeat(values[self.rho_at], self.pairings)
-
-    def to_parameters(self, home: np.ndarray, away: np.ndarray, rho: np.ndarray, power: int = 1) -> np.ndarray:
-        """The transpose of `to_pairings`; with `power` 2 its coefficients are squared, as for a diagonal."""
-        values = self._to_teams(home, away)
-        values[self.home_at] = self.total(home) * 0.5**power + self.total(away) * (-0.5) ** power
-        values[self.rho_at] = self.total(rho)
-        return values
-
-    def first_guess(self) -> np.ndarray:
-        """Each team's average goals for and against, as if all its opponents were average."""
-        weight, home, away = map(self.total, self.sums[:3])
-        averages = self._to_teams(*self.sums[1:3]) / self._to_teams(self.sums.weight, self.sums.weight)
-        values = np.log(averages) - self.each(np.log((home + away) / (2 * weight)) / 2)
-        values[self.home_at], values[self.rho_at] = 2 * (home - away) / (home + away), 0
-        return values
-
-    def evaluate(self, values: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """Each problem's log-likelihood, NaN if a score that occurred is impossible, and the terms behind it."""
-        sums, (log_home, log_away, rho) = self.sums, self.to_pairings(values)
-        home, away = np.exp(log_home), np.exp(log_away)
-        tau = [np.where(unseen, 1, each) for unseen, each in zip(self._unseen, taus(home, away, rho), strict=True)]
-        terms = sums.home_goals * log_home + sums.away_goals * log_away - sums.weight * (home + away)
-        for weight, each in zip(sums[3:], tau, strict=True):
-            terms += weight * np.log(each)
-        return self.total(terms), (home, away, rho, tau)
-
-    def lowest_tau(self, values: np.ndarray) -> np.ndarray:
-        log_home, log_away, rho = self.to_pairings(values)
-        lowest = np.minimum.reduce(taus(np.exp(log_home), np.exp(log_away), rho))
-        return np.minimum.reduceat(lowest, self._first_pairings)
-
-    def _to_teams(self, home: np.ndarray, away: np.ndarray) -> np.ndarray:
-        size = self.starts[-1] + self.sizes[-1]
-        sides = zip(self._terms, (home, away), strict=True)
-        return sum(np.bincount(term, side, size) for terms, side in sides for term in terms)
-
-
-def _maximise(batch: _Batch, values: np.ndarray, progress: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Climb from `values`. Once half the work has converged, the rest continues in a smaller batch."""
-    active = np.ones(len(batch.sizes), bool)
-    progress = np.zeros(len(active), _PROGRESS) if progress is None else progress
-    level, point = batch.evaluate(values)
+    @abstractmethod
+    def top_rates(self) -> tuple[np.ndarray, np.ndarray]:
+        """At the current point, the largest rate and the largest product of a pairing's two rates."""
+
+    @abstractmethod
+    def subset(self, wanted: np.ndarray) -> Self:
+        """The wanted problems at their current points."""
+
+    @abstractmethod
+    def tamed(self, wanted: np.ndarray) -> Self:
+        """The wanted problems at a first guess, without low scores and with no side of a pairing left goalless."""
+
+    @abstractmethod
+    def update(self, wanted: np.ndarray, solved: Self) -> None:
+        """Take over the points of a `subset` or of `tamed` problems."""
+
+
+def maximise(likelihoods: Likelihoods, search: Search) -> Report:
+    """Move each problem to its maximum, or to a stand-in if that lies at infinity or makes a tau negative.
+
+    A stand-in fits the rates alone, then allows as much of the first search's rho as keeps every tau positive.
+    """
+    with np.errstate(all="ignore"):
+        progress = _climb(likelihoods, search.tolerance)
+        invalid = search.stand_ins & ((_lowest_tau(likelihoods) <= 0) | (progress["last_step"] > _RUNAWAY_STEP))
+        if invalid.any():
+            tamed = likelihoods.tamed(invalid)
+            progress[invalid] = _climb(tamed, search.tolerance)
+            tamed.rho = likelihoods.rho[invalid]
+            tamed.rho = tamed.rho * RHO_MARGIN / np.maximum(1 - _lowest_tau(tamed), RHO_MARGIN)
+            likelihoods.update(invalid, tamed)
+    gap = progress["gap"]
+    return Report(gap < search.tolerance, invalid | likelihoods.credited, progress["iterations"].astype(np.int32), gap)
+
+
+def _lowest_tau(likelihoods: Likelihoods) -> np.ndarray:
+    (rate, product), rho = likelihoods.top_rates(), likelihoods.rho
+    return 1 - rho * np.where(rho > 0, np.maximum(product, 1), -rate)
+
+
+def _climb(likelihoods: Likelihoods, tolerance: float, progress: np.ndarray | None = None) -> np.ndarray:
+    """Take Newton steps. Once half the work is done, the rest continues as a smaller set of problems."""
+    active = np.ones(len(likelihoods.pairings), bool)
+    if progress is None:
+        progress = np.zeros(len(active), _PROGRESS)
+        progress["to_beat"] = np.inf
+    level = likelihoods.try_step(np.zeros(len(active)))
     while True:
-        local, weight = derivatives(batch.sums, *point), batch.sums.weight
-        slope = batch.to_parameters(local.home, local.away, local.rho)
-        scale = batch.to_parameters(weight * point[0], weight * point[1], weight, power=2)
-        progress["gap"] = batch.largest(slope / (1 + scale))
-        active &= (progress["gap"] >= TOLERANCE) & (progress["iterations"] < MAX_ITERATIONS)
-        if (far := active & (np.abs(values[batch.rho_at]) > 1)).any():
-            active &= ~far | (batch.lowest_tau(values) > _RUNAWAY_TAU)
-        if 2 * batch.pairings[active].sum() <= batch.pairings.sum():
+        gap = progress["gap"] = likelihoods.take_step()
+        better = gap < progress["to_beat"]
+        progress["to_beat"][better] = gap[better] / 2
+        progress["until"][better] = progress["iterations"][better] + PATIENCE
+        active &= (gap >= tolerance) & (progress["iterations"] < progress["until"])
+        if (far := active & (np.abs(likelihoods.rho) > 1)).any():
+            active &= ~far | (_lowest_tau(likelihoods) > _RUNAWAY_TAU)
+        if 2 * likelihoods.pairings[active].sum() <= likelihoods.pairings.sum():
             break
 
-        step = _newton_step(batch, local, slope * batch.each(active), scale, progress["gap"])
-        step, level, point = _shortened(batch, values, level, step)
-        values, length = values + step, batch.largest(step)
+        _find_step(likelihoods, active, np.maximum(np.minimum(gap, 0.1), tolerance / 4 / gap))
+        length, level = _shorten_step(likelihoods, level)
         progress["iterations"] += active
         progress["last_step"][active] = length[active]
         active &= length > 0
 
     if active.any():
-        rest = batch.each(active)
-        values[rest], progress[active] = _maximise(_Batch(batch.chosen(active)), values[rest], progress[active])
-    return values, progress
+        rest = likelihoods.subset(active)
+        progress[active] = _climb(rest, tolerance, progress[active])
+        likelihoods.update(active, rest)
+    return progress
 
 
-def _shortened(
-    batch: _Batch, values: np.ndarray, level: np.ndarray, step: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, tuple]:
-    """Each problem's step, halved until its likelihood does not fall below `level`, and the evaluation there."""
-    share = _LONGEST_STEP / np.maximum(batch.largest(step), _LONGEST_STEP)
-    for factor in [0.5] * _MAX_HALVINGS + [0, 0]:
-        shortened = batch.each(share) * step
-        reached, point = batch.evaluate(values + shortened)
-        acceptable = reached >= level - 1e-13 * np.abs(level)
-        if acceptable.all():
-            break
-        share[~acceptable] *= factor
-    return shortened, reached, point
-
-
-def _newton_step(
-    batch: _Batch, local: Derivatives, slope: np.ndarray, scale: np.ndarray, gaps: np.ndarray
-) -> np.ndarray:
-    """Preconditioned conjugate gradients, solved more exactly as the maximum comes closer."""
-    target = np.maximum(gaps * np.minimum(gaps, 0.1), TOLERANCE / 4)
-    inverse, relative = 1 / (scale + 1e-12), 1 / (1 + scale)
-    inverse[batch.rho_at] = 1 / (batch.total(local.rho_rho) + 1e-12)
-    step, residual, direction = np.zeros_like(slope), slope.copy(), slope * inverse
-    norm = batch.dot(residual, direction)
-    solving = norm > 0
+def _find_step(likelihoods: Likelihoods, active: np.ndarray, precision: np.ndarray) -> None:
+    """Preconditioned conjugate gradients, until the slopes left have shrunk by the factor `precision`."""
+    norm, left = likelihoods.start_step()
+    solving, target = active & (norm > 0), left * precision**2
     for iteration in range(_MAX_INNER_ITERATIONS):
-        home, away, rho = batch.to_pairings(direction)
-        bend = batch.to_parameters(
-            local.home_home * home + local.home_away * away + local.home_rho * rho,
-            local.home_away * home + local.away_away * away + local.away_rho * rho,
-            local.home_rho * home + local.away_rho * away + local.rho_rho * rho,
-        )
-        curvature = batch.dot(direction, bend)
+        curvature = likelihoods.curvature()
         # Where the likelihood is not concave, keep the step found so far, or go straight uphill if there is none.
         length = np.where(curvature > 0, norm / curvature, iteration == 0)
-        length = batch.each(np.where(solving, length, 0))
-        step += length * direction
-        residual -= length * bend
-        solving &= (curvature > 0) & (batch.largest(residual * relative) > target)
+        earlier_norm, (norm, left) = norm, likelihoods.extend_step(np.where(solving, length, 0))
+        solving &= (curvature > 0) & (left > target)
         if not solving.any():
             break
-        scaled = residual * inverse
-        norm, earlier_norm = batch.dot(residual, scaled), norm
-        direction = scaled + batch.each(np.where(solving, norm / earlier_norm, 0)) * direction
-    return step
+        likelihoods.turn(np.where(solving, norm / earlier_norm, 0))
+
+
+def _shorten_step(likelihoods: Likelihoods, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Halve each step until its likelihood does not fall below `level`. Returns its length and the level there."""
+    length = likelihoods.step_length()
+    share = _LONGEST_STEP / np.maximum(length, _LONGEST_STEP)
+    for factor in [0.5] * _MAX_HALVINGS + [0, 0]:
+        reached = likelihoods.try_step(share)
+        acceptable = reached >= level - 1e-13 * np.abs(level)
+        if acceptable.all():
+            break
+        share[~acceptable] *= factor
+    return share * length, reached

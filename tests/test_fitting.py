@@ -8,22 +8,24 @@ from pitchcast.models import fitting
 from pitchcast.models.definitions import DixonColes, Evidence
 from pitchcast.models.evidence import History
 from pitchcast.models.fitting import MAX_TASK_MATCHES, RunPlan, fit_strengths, plan_runs
+from pitchcast.models.newton import Search
+from pitchcast.models.pooled import fit_pooled
 from pitchcast.queries.training import fit_pooled_leagues
 from pitchcast.sources.tables import table_path
 from pitchcast.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.samples import as_matches, day, fixture, league, shots, true_parameters
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 EPSILON = -0.004
 
 
-def fitted(make, rows, runs, models=None, taken=(), max_task_matches=MAX_TASK_MATCHES):
+def fitted(make, rows, runs, models=None, taken=(), max_task_matches=MAX_TASK_MATCHES, search=Search()):
     """The parameters and the report of each league, model and date."""
     models = models or {"goals": DixonColes(time_window=730, epsilon=EPSILON)}
     history = History(make("fixtures", rows), make("shots", taken))
     plan = plan_runs(history.fixtures, make("league_id bigint, date date", runs), models)
-    fits = fit_strengths(history, plan, models, max_task_matches)
+    fits = fit_strengths(history, plan, models, max_task_matches, search)
     parameters = {}
     for *run, kind, team, value in fits.parameters.collect():
         parameters.setdefault(tuple(run), {})[kind, team] = value
@@ -108,6 +110,29 @@ def test_windows_too_large_for_a_task_get_the_same_fit_across_the_cluster(make):
         assert reports[league_id, name, date].converged
 
 
+def test_hard_leagues_get_the_same_values_and_flags_in_a_task_and_across_the_cluster(make):
+    def duel(league_id, scores):
+        sides = [(1, 2), (2, 1)]
+        return [fixture(10_000 * league_id + n, 0, *sides[n % 2], score, league_id) for n, score in enumerate(scores)]
+
+    proper = duel(1, [(0, 0), (0, 1), (1, 0), (1, 1), (2, 1), (1, 2), (3, 1), (0, 2)])
+    goalless = duel(2, [(2, 0), (0, 3), (3, 0), (0, 2), (2, 0), (0, 2)])
+    guests_never_score = duel(3, [(2 + number % 3, 0) for number in range(6)])
+    # Low scores that are nearly all draws bring rho so close to its bound that a tau falls below 0.01.
+    near_bound = duel(4, sorted(500 * [(0, 0), (1, 1), (2, 2)] + 2 * [(1, 0), (0, 1)]))
+    rows, runs = proper + goalless + guests_never_score + near_bound, [(number, day(60)) for number in range(1, 5)]
+    # Both take the very same steps, so they agree far more closely than this coarse search is exact.
+    in_task, reports = fitted(make, rows, runs, search=Search(1e-2))
+    across, same_reports = fitted(make, rows, runs, max_task_matches=1, search=Search(1e-2))
+
+    for run, parameters in in_task.items():
+        assert across[run] == pytest.approx(parameters, abs=1e-7)
+        assert same_reports[run][:-1] == reports[run][:-1] and reports[run].converged
+    assert [reports[run].constrained for run in sorted(reports)] == [False, True, True, False]
+    cells = brute_force.forecast(across[4, "goals", day(60)], 1, 2)
+    assert 0 < cells[1, 0] / brute_force.forecast(across[4, "goals", day(60)] | {("rho", ""): 0}, 1, 2)[1, 0] < 0.01
+
+
 def test_instalments_of_large_runs_cover_every_run_once(make):
     runs = make("date date", [(day(number),) for number in (0, 1, 3, 4, 9)])
     plan = RunPlan(runs, count=5, earliest=day(0), latest=day(9), largest=0, work=3 * fitting._INSTALMENT_WORK)
@@ -116,12 +141,13 @@ def test_instalments_of_large_runs_cover_every_run_once(make):
     assert sum(parts, []) == rows_of(runs)
 
 
-def test_the_pooled_fit_balances_every_team_of_loosely_linked_leagues(spark, make, tmp_path):
-    second = [row | {side: row[side] + 10 for side in ("home_team_id", "away_team_id")} for row in league(4, 3, 2)]
-    bridge = [fixture(1, 3, 1, 11, (3, 1), 3)]
-    goalless = [fixture(number, number, 50, 2, (0, 1), 3) for number in range(2, 8)]
+def test_the_pooled_fit_balances_every_team_of_a_long_chain_of_leagues(spark, make, tmp_path):
+    used = [fixture(number, number, 5000, 11, (0, 1), 0) for number in range(2, 8)]
+    for link in range(1, 201):
+        moved = [{side: row[side] + 10 * link for side in ("home_team_id", "away_team_id")} for row in league(4, 3)]
+        used += [row | teams for row, teams in zip(league(4, 3, link), moved, strict=True)]
+        used.append(fixture(-link, 3, 10 * link + 1, 10 * min(link + 1, 200) + 2, (3, 1), 0))
     ignored = [fixture(8, -900), fixture(9, 500, score=(None, 1))]
-    used = league(5, 3) + second + bridge + goalless
     data_dir, warehouse_dir = str(tmp_path / "data"), str(tmp_path / "warehouse")
     make("fixtures", used + ignored).write.parquet(table_path(data_dir, "fixtures"))
     rates = {row.match_id: row for row in fit_pooled_leagues(spark, data_dir, warehouse_dir).collect()}
@@ -135,5 +161,20 @@ def test_the_pooled_fit_balances_every_team_of_loosely_linked_leagues(spark, mak
             for total in (("for", row[f"{side}_team_id"]), ("against", row[f"{other}_team_id"]), side):
                 real[total] += found.weight * row[f"{side}_goals"]
                 expected[total] += found.weight * found[f"{side}_rate"]
-    assert all(abs(real[total] - expected[total]) <= 0.01 + 0.001 * real[total] for total in real.keys() - {"away"})
-    assert Warehouse(spark, warehouse_dir).read("pooled_report").first().converged
+    assert all(abs(real[total] - expected[total]) <= 0.001 + 0.0001 * real[total] for total in real)
+
+    warehouse = Warehouse(spark, warehouse_dir)
+    saved = {row[1:3]: row.value for row in warehouse.read("pooled_parameter").collect()}
+    log_rate = saved["base", ""] + saved["offence", "11"] + saved["defence", "5000"]
+    assert rates[2].away_rate == pytest.approx(math.exp(log_rate))
+    assert warehouse.read("pooled_report").first().converged
+
+
+def test_the_pooled_fit_is_the_same_across_the_cluster_and_never_returns_unbalanced(make, no_broadcasts):
+    fixtures = make("fixtures", league(2, 6) + [fixture(number, number, 50, 2, (0, 1)) for number in range(6)])
+    coarse = Search(1e-2, stand_ins=False)
+    in_task, across = (fit_pooled(fixtures, 730, EPSILON, coarse, limit) for limit in (MAX_TASK_MATCHES, 1))
+    assert_same_rows(across.rates, in_task.rates, tolerance=1e-7)
+    assert_same_rows(across.report, in_task.report, tolerance=1e-5)
+    with pytest.raises(ArithmeticError, match="stalled"):
+        fit_pooled(fixtures, 730, EPSILON, Search(0.0, stand_ins=False))
