@@ -43,13 +43,15 @@ def with_features(shots: DataFrame) -> DataFrame:
     return FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_FEATURES).transform(described)
 
 
-def train_shot_model(
-    training: DataFrame, location: str, penalty: float = 1e-3, max_iterations: int = 20
-) -> LogisticRegressionModel:
-    """Fit a logistic regression and save it at `location`. Returns the saved model, which holds no training data."""
-    regression = LogisticRegression(regParam=penalty, maxIter=max_iterations, tol=1e-5, family="binomial")
-    regression.fit(with_features(training).selectExpr("features", "double(is_goal) AS label")).save(location)
-    return LogisticRegressionModel.load(location)
+def train_shot_model(training: DataFrame, location: str, penalty: float = 1e-3) -> tuple[LogisticRegressionModel, int]:
+    """Fit a logistic regression until its loss has settled, and save it at `location`.
+
+    Returns the saved model, which holds no training data, and the iterations that it took.
+    """
+    regression = LogisticRegression(regParam=penalty, maxIter=2**31 - 1, tol=1e-5, family="binomial")
+    fitted = regression.fit(with_features(training).selectExpr("features", "double(is_goal) AS label"))
+    fitted.save(location)
+    return LogisticRegressionModel.load(location), fitted.summary.totalIterations
 
 
 def with_goal_chance(model: LogisticRegressionModel, shots: DataFrame) -> DataFrame:

@@ -27,9 +27,9 @@ def team_goal_surprise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_finishing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's goals against xG, with the chance of scoring at least as many by luck."""
+    """Each player's goals against xG, with the exact chance of scoring at least as many by luck."""
     shots, players = read_tables(spark, data_dir, "shots", "players")
-    records = shooting.finishing(shooting.attempts(shots).where("player_id IS NOT NULL"), "player_id")
+    records = shooting.goal_surprise(shooting.attempts(shots).where("player_id IS NOT NULL"), ["player_id"])
     named = records.join(players.withColumnRenamed("id", "player_id"), "player_id", "left")
     return named.selectExpr("player_id", "name", "shots", "goals", "xg", "p_at_least")
 

@@ -109,7 +109,7 @@ def test_a_scoreline_exactly_at_the_cut_is_a_soft_label_but_no_poisson_scoreline
     ]
 
 
-def test_finishing_is_close_to_exact_for_rare_and_prolific_shooters(make):
+def test_finishing_is_exact_for_rare_and_prolific_shooters(make):
     random, rows, expected = np.random.default_rng(3), [], {}
     for player, size in enumerate([1, 12, 3000, 6500, 9000]):
         chances = random.beta(0.6, 5, size)
@@ -117,5 +117,5 @@ def test_finishing_is_close_to_exact_for_rare_and_prolific_shooters(make):
         rows += [(player, xg, "Goal" if goal else None) for xg, goal in zip(chances, scored, strict=True)]
         expected[player] = brute_force.success_chances(chances)[scored.sum() :].sum()
     rows += [(0, 0.0, "OwnGoal"), (0, 1.2, "Goal"), (0, None, "Goal")]
-    found = shooting.finishing(shooting.attempts(make("player int, xg double, result string", rows)), "player")
-    assert dict(rows_of(found, "player", "p_at_least")) == pytest.approx(expected, abs=2e-4)
+    found = shooting.goal_surprise(shooting.attempts(make("player int, xg double, result string", rows)), ["player"])
+    assert dict(rows_of(found, "player", "p_at_least")) == pytest.approx(expected, abs=1e-10)

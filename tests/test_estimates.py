@@ -49,7 +49,7 @@ def test_the_estimate_of_many_shooters_does_not_depend_on_order_or_repeats(spark
     assert estimates[0]["all"] == pytest.approx(100_000, rel=0.03)
 
 
-def test_every_players_luck_is_close_to_exact(spark, data_dir, duck):
+def test_every_players_luck_is_exact(spark, data_dir, duck):
     players = """SELECT player_id, name, count(*) FILTER (result = 'Goal'), list(xg)
         FROM shots LEFT JOIN players ON players.id = player_id
         WHERE player_id IS NOT NULL AND xg BETWEEN 0 AND 1 AND result IS DISTINCT FROM 'OwnGoal'
@@ -58,7 +58,7 @@ def test_every_players_luck_is_close_to_exact(spark, data_dir, duck):
     for row, (player_id, name, goals, chances) in zip(found, duck.sql(players).fetchall(), strict=True):
         assert row[:5] == (player_id, name, len(chances), goals, pytest.approx(sum(chances)))
         assert 0 <= row[5] <= 1
-        assert row[5] == pytest.approx(brute_force.success_chances(chances)[goals:].sum(), abs=1e-3)
+        assert row[5] == pytest.approx(brute_force.success_chances(chances)[goals:].sum(), abs=1e-10)
 
 
 def assert_like_the_plain_bootstrap(row, losses):
@@ -99,7 +99,8 @@ def test_the_shot_model_beats_the_base_rate_on_later_shots(spark, data_dir, duck
     assert 0 < chance.min() and chance.max() < 1
     assert loss < 0.9 * base_loss
     assert abs(chance.mean() - is_goal.mean()) < 0.02
-    assert math.isclose(Warehouse(spark, str(tmp_path)).read("shot_model_report").first().log_loss, loss)
+    report = Warehouse(spark, str(tmp_path)).read("shot_model_report").first()
+    assert math.isclose(report.log_loss, loss) and report.iterations > 1
 
 
 def test_packed_runs_flatten_back_to_the_same_rows(spark, data_dir, duck, tmp_path):

@@ -116,12 +116,6 @@ def test_great_circle_distance(values):
         between(0, 0, 0, 0, unit="furlong")
 
 
-def test_normal_tail(values):
-    points = [-4.0, -0.5, 0.0, 1.96]
-    expected = [math.erfc(z / math.sqrt(2)) / 2 for z in points]
-    assert values(*(numeric.normal_upper_tail(F.lit(z)) for z in points)) == pytest.approx(expected, abs=1e-7)
-
-
 def test_outcomes_and_losses(values):
     scores = [(2, 1), (0, 0), (0, 3), (None, 1)]
     labels = values(*(scorelines.scoreline_to_outcome(F.lit(home), F.lit(away)) for home, away in scores))
