@@ -16,8 +16,8 @@ from pitchcast.models.parameters import SHARED_KINDS, TEAM_KINDS
 from pitchcast.operators.resimulation import scoreline_grid, with_poisson_distributions
 from pitchcast.operators.selection import match_results
 from pitchcast.operators.windows import OTHER_TEAM, recent_appearances, team_label
-from pitchcast.runtime import spread
-from pitchcast.sources.schemas import FORECAST_KEY
+from pitchcast.runtime import spread, spread_in_order
+from pitchcast.sources.schemas import FORECAST_KEY, RUN_ORDER
 
 FIXTURE = ["league_id", "date", "match_id", "home_team_id", "away_team_id"]
 
@@ -33,7 +33,8 @@ def fixture_terms(parameters: DataFrame, fixtures: DataFrame) -> DataFrame:
     """A row per fixture and model that ran on its league and date, with the `TERMS` of its forecast.
 
     A team without both an offence and a defence takes both from 'Other team'. A fixture that still lacks a
-    value gives no row. The fixture's columns are kept, except for the two teams.
+    value gives no row. The fixture's columns are kept, except for the two teams. If it has a `model`, only that
+    model forecasts it.
     """
     kept = [name for name in fixtures.columns if name not in ("home_team_id", "away_team_id")]
     roles = fixtures.selectExpr(
@@ -50,7 +51,8 @@ def fixture_terms(parameters: DataFrame, fixtures: DataFrame) -> DataFrame:
         for role in ("host", "guest")
         for kind in TEAM_KINDS
     ]
-    found = parameters.join(roles, ["league_id", "date", "team"]).groupBy("model", *kept).agg(*map(F.expr, terms))
+    key = [name for name in ("league_id", "model", "date", "team") if name in roles.columns]
+    found = parameters.join(roles, key).groupBy(*dict.fromkeys(["model", *kept])).agg(*map(F.expr, terms))
     return found.where(" AND ".join(f"{term} IS NOT NULL" for term in TERMS))
 
 
@@ -84,10 +86,7 @@ def listed_forecasts(scorelines: DataFrame) -> DataFrame:
 
 def poisson_grid(rates: DataFrame) -> DataFrame:
     """A row per forecast and scoreline of 0 to 25 goals a side. Nothing is clipped or rescaled."""
-    rates = spread(rates.selectExpr(*FORECAST_KEY, "home_rate", "away_rate", "rho"), "match_id", "model")
-    return scoreline_grid(with_poisson_distributions(rates)).selectExpr(
-        *FORECAST_KEY, "home_goals", "away_goals", f"{tau()} * probability AS probability"
-    )
+    return _spelt_out(spread(rates.selectExpr(*FORECAST_KEY, "home_rate", "away_rate", "rho"), "match_id", "model"))
 
 
 def with_losses(forecasts: DataFrame, fixtures: DataFrame) -> DataFrame:
@@ -104,6 +103,13 @@ def with_losses(forecasts: DataFrame, fixtures: DataFrame) -> DataFrame:
 
 
 def forecast_scorelines(forecasts: DataFrame) -> DataFrame:
-    """Forecasts of either form as rows of the `backtest_scoreline` table."""
-    listed = forecasts.selectExpr(*FORECAST_KEY, "inline(scorelines)")
-    return listed.union(poisson_grid(forecasts.where("scorelines IS NULL")))
+    """Forecasts of either form as rows of the `backtest_scoreline` table, put in order before the rows multiply."""
+    forms = forecasts.where("scorelines IS NOT NULL"), forecasts.where("scorelines IS NULL")
+    listed, rated = (spread_in_order(rows, *RUN_ORDER, "match_id") for rows in forms)
+    return listed.selectExpr(*FORECAST_KEY, "inline(scorelines)").union(_spelt_out(rated))
+
+
+def _spelt_out(rates: DataFrame) -> DataFrame:
+    return scoreline_grid(with_poisson_distributions(rates)).selectExpr(
+        *FORECAST_KEY, "home_goals", "away_goals", f"{tau()} * probability AS probability"
+    )

@@ -72,6 +72,13 @@ def derive_and_forecast(
     return _assembled(models, [runs.select(*RUN_KEY)], [parents.derive(models, runs)], forecasts)
 
 
+def forecast_again(
+    parameters: DataFrame, runs: DataFrame, models: Mapping[str, DixonColes], fixtures: DataFrame
+) -> Runs:
+    """Fitted `runs` with the `parameters` that they have, and new forecasts of the `fixtures` on their dates."""
+    return _assembled(models, [runs], [parameters], [poisson_forecasts(fixture_rates(parameters, fixtures))])
+
+
 def _assembled(
     models: Mapping[str, Model], runs: list[DataFrame], parameters: list[DataFrame], forecasts: list[DataFrame]
 ) -> Runs:

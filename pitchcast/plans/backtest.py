@@ -14,7 +14,7 @@ from pitchcast.functions.dates import Moment
 from pitchcast.models.definitions import Derived, Model, Trained
 from pitchcast.models.documents import run_documents
 from pitchcast.models.evidence import History
-from pitchcast.models.fitting import plan_runs
+from pitchcast.models.fitting import REPORT, plan_runs, split_plan
 from pitchcast.models.forecasts import forecast_scorelines
 from pitchcast.models.parameters import parent_coverage, saved_parameters
 from pitchcast.models.registry import BACKTEST_START, REGISTRY, models_in_stages
@@ -22,17 +22,23 @@ from pitchcast.models.walk_forward import Runs, derive_and_forecast, train_and_f
 from pitchcast.operators.selection import dated_matches, finished_matches, matchdays
 from pitchcast.operators.skew import salted_join
 from pitchcast.plans.build import append_backtest_scoreline, build_outcomes
-from pitchcast.runtime import concurrently, materialize, snapshot
+from pitchcast.runtime import concurrently, materialize, scratch_scope, snapshot
 from pitchcast.sources.landing import assign_ids, ids_of_names, land_documents
-from pitchcast.sources.schemas import RUN_KEY
+from pitchcast.sources.schemas import RUN_KEY, RUN_PARTS
 from pitchcast.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# Trained runs are committed by ranges of dates, each with about this many window matches summed over its runs.
+WORK_PER_COMMIT = 5_000_000_000
+REPORT_TABLE = "backtest_report"
+
 
 class RunStore(ABC):
     """Where in a warehouse a backtest keeps its runs. A run is saved whole, in one commit, or not at all."""
 
+    missing_parents = "missing_parent"
+
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
 
@@ -48,6 +54,10 @@ class RunStore(ABC):
     def save(self, computed: Runs, refresh: bool) -> None:
         """Add runs; with `refresh` they may replace saved ones."""
 
+    @abstractmethod
+    def retire(self, runs: DataFrame) -> None:
+        """Remove all trace of the runs that match a row of `runs`, which has some or all of the run key."""
+
     def before_backtest(self) -> None:
         """Called once before any run is computed."""
 
@@ -59,32 +69,37 @@ class RunTables(RunStore):
     """Runs as rows of `model_run`, `model_parameter` and `model_forecast`.
 
     A forecast takes one row rather than 676, and nothing is gathered per run, so this suits large sweeps and
-    leagues of any size.
+    leagues of any size. Another `prefix` than 'model' keeps a separate set of runs.
     """
 
+    def __init__(self, warehouse: Warehouse, prefix: str = "model") -> None:
+        super().__init__(warehouse)
+        self.tables = self.runs, self.parameters, self.forecasts = [f"{prefix}_{part}" for part in RUN_PARTS]
+        if prefix != "model":
+            self.missing_parents = f"{prefix}_missing_parent"
+
     def saved_runs(self) -> DataFrame:
-        return self.warehouse.read("model_run").select(*RUN_KEY)
+        return self.warehouse.read(self.runs).select(*RUN_KEY)
 
     def saved_parameters(self) -> DataFrame:
-        return self.warehouse.read("model_parameter")
+        return self.warehouse.read(self.parameters)
 
     def save(self, computed: Runs, refresh: bool) -> None:
-        def write(table: str, rows: DataFrame) -> None:
-            if refresh:
-                self.warehouse.delete(table, computed.runs.select(*RUN_KEY))
-            self.warehouse.append(table, rows)
-
-        tables = {
-            "model_run": computed.runs,
-            "model_parameter": computed.parameters,
-            "model_forecast": computed.forecasts,
-        }
+        parts = zip(self.tables, (computed.runs, computed.parameters, computed.forecasts), strict=True)
         with self.warehouse.transaction():
-            concurrently(self.warehouse.spark, *(partial(write, *table) for table in tables.items()))
+            if refresh:
+                self.retire(computed.runs.select(*RUN_KEY))
+            concurrently(self.warehouse.spark, *(partial(self.warehouse.append, *part) for part in parts))
+
+    def retire(self, runs: DataFrame) -> None:
+        _delete_from(self.warehouse, self.tables, runs)
 
 
 class RunDocuments(RunStore):
-    """Runs as JSON documents in `base_backtest`, flattened to `backtest_scoreline` and `backtest_outcome`."""
+    """Runs as JSON documents in `base_backtest`, flattened to `backtest_scoreline` and `backtest_outcome`.
+
+    Each run's window size and convergence are in `backtest_report`.
+    """
 
     def saved_runs(self) -> DataFrame:
         return self.warehouse.read("base_backtest").select(*RUN_KEY)
@@ -102,15 +117,21 @@ class RunDocuments(RunStore):
 
         def write_documents() -> None:
             documents = run_documents(Runs(runs, computed.parameters, forecasts))
-            land_documents(warehouse, "base_backtest", documents, refresh)
+            land_documents(warehouse, "base_backtest", documents, refresh, in_order=True)
 
         def write_scorelines() -> None:
             """The rows come straight from the forecasts instead of being parsed back."""
             warehouse.delete("backtest_scoreline", runs.select(*RUN_KEY))
-            warehouse.append("backtest_scoreline", forecast_scorelines(forecasts))
+            warehouse.append("backtest_scoreline", forecast_scorelines(forecasts), in_order=True)
+
+        def write_report() -> None:
+            warehouse.upsert(REPORT_TABLE, runs.select(*RUN_KEY, "matches", *REPORT), RUN_KEY)
 
         with warehouse.transaction():
-            concurrently(warehouse.spark, write_documents, write_scorelines)
+            concurrently(warehouse.spark, write_documents, write_scorelines, write_report)
+
+    def retire(self, runs: DataFrame) -> None:
+        _delete_from(self.warehouse, ["base_backtest", "backtest_scoreline", "backtest_outcome", REPORT_TABLE], runs)
 
     def before_backtest(self) -> None:
         append_backtest_scoreline(self.warehouse)
@@ -128,12 +149,13 @@ def backtest(
     end: Moment | None = None,
     refresh: bool = False,
     registry: Mapping[str, Model] = REGISTRY,
+    work_per_commit: int = WORK_PER_COMMIT,
 ) -> DataFrame:
     """For every matchday from `start` and every named model, or all: train on the past and forecast the day.
 
-    Saved runs are skipped unless `refresh` is set. Trained models are committed before those derived from them,
-    so a stopped job keeps its fits. Unknown model and league names are refused before any work. To run a model
-    of your own, add it to `registry`. Returns the league, model and date of the runs that were computed.
+    Saved runs are skipped unless `refresh` is set. Trained models are committed by ranges of dates, and before those
+    derived from them, so a stopped job keeps its fits. Unknown model and league names are refused before any work.
+    To run a model of your own, add it to `registry`. Returns the league, model and date of the computed runs.
     """
     stages = models_in_stages(models, registry)
     if leagues is not None:
@@ -146,20 +168,27 @@ def backtest(
         if any(isinstance(model, Derived) for model in stage.values()):
             runs = derive_runs(store, store, stage, history.fixtures, matchdays(finished), refresh)
         else:
-            runs = train_runs(store, stage, history, finished, refresh)
+            runs = train_runs(store, stage, history, finished, refresh, work_per_commit)
         computed = computed.union(runs.select(*RUN_KEY))
     store.after_backtest()
     return computed
 
 
 def train_runs(
-    store: RunStore, models: Mapping[str, Trained], history: History, finished: DataFrame, refresh: bool
+    store: RunStore,
+    models: Mapping[str, Trained],
+    history: History,
+    finished: DataFrame,
+    refresh: bool,
+    work_per_commit: int = WORK_PER_COMMIT,
 ) -> DataFrame:
     """Train and save a run of each model for every matchday of the `finished` matches. Returns the new runs."""
     plan = plan_runs(history.fixtures, finished, models, saved=None if refresh else store.saved_runs())
     logger.info("Training %d runs of %d models", plan.count, len(models))
-    if plan.count:
-        store.save(train_and_forecast(history, plan, models, finished), refresh)
+    for part in split_plan(plan, work_per_commit):
+        fixtures = finished.where(F.col("date").between(part.earliest, part.latest))
+        with scratch_scope():
+            store.save(train_and_forecast(history, part, models, fixtures), refresh)
     return plan.rows
 
 
@@ -174,7 +203,7 @@ def derive_runs(
     """Save a run of each derived model wherever all its parents have one in `source`, or on those of `dates`.
 
     The runs forecast their day's finished `fixtures`, if given. Dates that lack just some of the parents are
-    listed in the table `missing_parent`. Returns the new runs.
+    listed in the target's table of `missing_parents`. Returns the new runs.
     """
     coverage = parent_coverage(source.saved_runs(), models)
     if dates is not None:
@@ -187,8 +216,8 @@ def derive_runs(
     ready = wanted.rows.where(has_parents)
 
     def report_missing() -> None:
-        target.warehouse.delete("missing_parent", wanted.rows.select(*RUN_KEY))
-        target.warehouse.append("missing_parent", wanted.rows.selectExpr(*RUN_KEY, "explode(missing) AS parent"))
+        target.warehouse.delete(target.missing_parents, wanted.rows.select(*RUN_KEY))
+        target.warehouse.append(target.missing_parents, wanted.rows.selectExpr(*RUN_KEY, "explode(missing) AS parent"))
 
     def save_ready() -> None:
         if wanted.metrics["ready"]:
@@ -214,3 +243,8 @@ def forecast_upcoming(warehouse: Warehouse, history: History, models: Mapping[st
     return warehouse.replace_all(
         upcoming_forecast=computed.forecasts, upcoming_run=computed.runs, upcoming_parameter=computed.parameters
     )[0]
+
+
+def _delete_from(warehouse: Warehouse, tables: Iterable[str], runs: DataFrame) -> None:
+    with warehouse.transaction():
+        concurrently(warehouse.spark, *(partial(warehouse.delete, table, runs) for table in tables))

@@ -6,13 +6,17 @@ import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pitchcast.functions.dates import Moment
+from pitchcast.functions.dates import Moment, timestamp_literal
 from pitchcast.models.evidence import History
+from pitchcast.models.parameters import of_models
 from pitchcast.models.registry import BACKTEST_START, XG_MODEL, models_in_stages
-from pitchcast.plans.backtest import RunDocuments, backtest
+from pitchcast.plans.backtest import RunDocuments, RunStore, backtest
 from pitchcast.plans.ingest import ingest
 from pitchcast.plans.resimulate import resimulate
+from pitchcast.runtime import materialize
+from pitchcast.sources.schemas import RUN_KEY
 from pitchcast.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -25,8 +29,9 @@ def pages_to_forecasts(
 ) -> None:
     """Ingest and stage the newest pages, resimulate the matches and backtest `models`.
 
-    Pages may revise old matches, so every stage refreshes. Each commits its tables together with a note that it
-    is done: after a stop the job restarts at the first unfinished stage, and after a full run it starts afresh.
+    Pages may revise old matches, so every stage refreshes, and the runs of matchdays that have vanished are retired.
+    Each stage commits its tables together with a note that it is done: after a stop the job restarts at the first
+    unfinished stage, and after a full run it starts afresh.
     """
     models = list(models)
     models_in_stages(models)
@@ -39,7 +44,10 @@ def pages_to_forecasts(
         resimulate(warehouse, history.fixtures, history.shots, refresh=True)
 
     def backtest_stage() -> None:
-        backtest(RunDocuments(warehouse), staged_history(warehouse), models, start=start, refresh=True)
+        store = RunDocuments(warehouse)
+        earlier = staged_runs(store, models, start)
+        current = backtest(store, staged_history(warehouse), models, start=start, refresh=True)
+        store.retire(materialize(earlier.join(current, RUN_KEY, "left_anti")))
 
     stages = {"ingest": ingest_stage, "resimulate": resimulate_stage, "backtest": backtest_stage}
     done = warehouse.marked(_PROGRESS, [])
@@ -52,7 +60,24 @@ def pages_to_forecasts(
                 warehouse.mark(_PROGRESS, done if len(done) < len(stages) else [])
 
 
+def has_forecasts(warehouse: Warehouse) -> bool:
+    """Whether the warehouse holds backtested forecasts, with no `pages_to_forecasts` left halfway."""
+    return "backtest_outcome" in warehouse and not warehouse.marked(_PROGRESS)
+
+
 def staged_history(warehouse: Warehouse) -> History:
-    """The screened fixtures, staged shots and stored resimulations, for models to learn from."""
+    """The screened fixtures, staged shots and stored resimulations, for models to learn from.
+
+    A match whose xG has turned invalid keeps its old distribution in the store, but nothing learns from it.
+    """
     resimulation = warehouse.read("resimulation") if "resimulation" in warehouse else None
+    if resimulation is not None and "rejected_shot" in warehouse:
+        rejected = warehouse.read("rejected_shot").select("match_id").distinct()
+        resimulation = resimulation.join(rejected, "match_id", "left_anti")
     return History(warehouse.read("fixture"), warehouse.read("shot"), resimulation)
+
+
+def staged_runs(store: RunStore, models: Iterable[str], start: Moment) -> DataFrame:
+    """The saved runs of `models` from `start` on, in the leagues whose match lists the warehouse holds."""
+    runs = of_models(store.saved_runs(), models).where(F.col("date") >= timestamp_literal(start))
+    return runs.join(store.warehouse.read("base_matches"), "league_id", "left_semi").distinct()

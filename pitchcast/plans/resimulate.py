@@ -17,7 +17,7 @@ from pitchcast.operators.resimulation import (
 from pitchcast.operators.selection import finished_matches, select_shots
 from pitchcast.operators.skew import narrowed_to
 from pitchcast.operators.staging import stage_resimulation
-from pitchcast.runtime import concurrently, materialize, snapshot, spread
+from pitchcast.runtime import concurrently, materialize, snapshot, spread_in_order
 from pitchcast.sources.landing import assign_ids, ids_of_names, land_documents
 from pitchcast.sources.warehouse import Warehouse
 
@@ -50,7 +50,10 @@ def resimulate(
 
     # A match's two short arrays become hundreds of scorelines, so they are dealt out again before either use.
     computed = materialize(with_goal_distributions(pending, shots))
-    distributions = spread(computed, "match_id")
+    distributions = spread_in_order(computed, "match_id")
+
+    def land() -> None:
+        land_documents(warehouse, "base_resimulation", pack_resimulations(distributions), refresh, in_order=True)
 
     def rebuild_flat_table() -> None:
         """The new documents' rows come straight from the distributions instead of being parsed back."""
@@ -62,10 +65,5 @@ def resimulate(
         warehouse.append("rejected_shot", select_shots(invalid_shots(shots), pending))
 
     with warehouse.transaction():
-        concurrently(
-            warehouse.spark,
-            lambda: land_documents(warehouse, "base_resimulation", pack_resimulations(distributions), refresh),
-            rebuild_flat_table,
-            quarantine,
-        )
+        concurrently(warehouse.spark, land, rebuild_flat_table, quarantine)
     return computed.select("match_id", "is_new")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import atexit
+import re
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -37,20 +40,29 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
-    """A new folder that every executor can reach, below the cluster's `spark.checkpoint.dir`."""
+    """A new folder that every executor can reach, below the cluster's `spark.checkpoint.dir`.
+
+    Only a session on one machine may leave that unset. It gets a temporary folder that is removed when Python exits.
+    """
     context = spark.sparkContext
     parent = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if parent is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="pitchcast-"))
-        parent = context.getCheckpointDir()
+        parent = _local_scratch()
     folder = ScratchFolder(spark, parent, purpose)
     if (made := _scope.get()) is not None:
         made.append(folder)
     return folder
 
 
+@cache
+def _local_scratch() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="pitchcast-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return f"file://{folder.name}"
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """Rows saved in shared scratch space, with the aggregates that were measured while saving them."""
@@ -107,6 +119,14 @@ def spread(rows: DataFrame, *keys: str | Column, at_least: int = 1) -> DataFrame
     return rows.repartition(max(parallelism(rows.sparkSession), at_least), *keys)
 
 
+def spread_in_order(rows: DataFrame, *keys: str) -> DataFrame:
+    """Like `spread`, but by sorted ranges of `keys`, so that what is written afterwards is laid out by them.
+
+    The ranges are found by sampling, so `rows` should be cheap to read twice.
+    """
+    return rows.repartitionByRange(parallelism(rows.sparkSession), *keys).sortWithinPartitions(*keys)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side. All finish before the first failure is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+from collections.abc import Collection
 from urllib.parse import unquote, urlsplit
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# File systems on which a rename is atomic and fails if its target exists.
+_ATOMIC_RENAME = ("hdfs", "viewfs", "webhdfs", "abfs", "abfss")
+
 
 def plain_path(file_uri: str) -> str:
     """Spark reports files as percent-encoded URIs in more than one spelling, but reads plain paths."""
@@ -41,14 +47,29 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all. Raises `FileExistsError` if the name is taken."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        """Make a new file appear whole or not at all. Raises `FileExistsError` if the name is taken.
+
+        The store itself refuses the name, in one step: by a hard link on local disk, by a rename on HDFS, and
+        elsewhere by an upload that must not overwrite, which an object store has to support as a conditional write.
+        """
+        scheme = urlsplit(self.uri).scheme
+        draft = f"_draft-{uuid.uuid4().hex}" if scheme in ("file", *_ATOMIC_RENAME) else name
         try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if name in self or not self._fs.rename(draft, self._child(name)):
+            stream = self._fs.create(self._child(draft), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+        except Py4JJavaError as error:
+            if name in self:
+                raise FileExistsError(f"{self.uri}/{name} was written by someone else") from error
+            raise
+        if scheme == "file":
+            try:
+                os.link(*(self._child(each).toUri().getPath() for each in (draft, name)))
+            finally:
+                self._fs.delete(self._child(draft), False)
+        elif draft != name and not self._fs.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"{self.uri}/{name} was written by someone else")
 
     def _child(self, name: str):
@@ -61,5 +82,11 @@ class ScratchFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
         super().__init__(spark, f"{parent}/pitchcast-{purpose}-{uuid.uuid4().hex}")
 
-    def discard(self) -> None:
-        self._fs.delete(self._path_of(self.uri), True)
+    def discard(self, keep: Collection[str] = ()) -> None:
+        """Remove the folder or, if `keep` names some of its files, all the others."""
+        if not keep:
+            self._fs.delete(self._path_of(self.uri), True)
+            return
+        for entry in self._fs.listStatus(self._path_of(self.uri)):
+            if entry.getPath().getName() not in keep:
+                self._fs.delete(entry.getPath(), False)

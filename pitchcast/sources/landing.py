@@ -45,11 +45,13 @@ def new_id(key: list[str]) -> Column:
     return F.expr(f"({place} - 1L) * {_ID_LANES} + {lane} + 1")
 
 
-def land_documents(warehouse: Warehouse, table: str, documents: DataFrame, refresh: bool) -> DataFrame:
+def land_documents(
+    warehouse: Warehouse, table: str, documents: DataFrame, refresh: bool, in_order: bool = False
+) -> DataFrame:
     """Store rows of `id`, key and `json` under this writer's version; with `refresh` they replace stored ones."""
     key = LANDING_KEYS[table]
     stamped = documents.selectExpr("id", *key, "json", f"'{__version__}' AS version")
-    return warehouse.upsert(table, stamped, key) if refresh else warehouse.append(table, stamped)
+    return warehouse.upsert(table, stamped, key, in_order) if refresh else warehouse.append(table, stamped, in_order)
 
 
 def register_names(warehouse: Warehouse, table: str, names: DataFrame) -> DataFrame:

@@ -44,6 +44,20 @@ TABLES = {
         scorelines array<struct<home_goals: int, away_goals: int, probability: double>>,
         p_home double, p_draw double, p_away double""",
 }
+RUN_PARTS = ("run", "parameter", "forecast")
+TABLES |= {f"model_group_{part}": TABLES[f"model_{part}"] for part in RUN_PARTS}
+
+# Tables that are refreshed by key are laid out by it: rows with one value of the expression share as few files as
+# their number allows, and each file is sorted by the columns.
+RUN_ORDER = ["model", "league_id", "date"]
+_RUN_TABLES = ["base_backtest", "backtest_scoreline", "backtest_report", *(t for t in TABLES if t.startswith("model_"))]
+_MATCH_TABLES = ["base_shots", "base_resimulation", "live_match_xg", "live_outcome"]
+LAYOUTS = {
+    **dict.fromkeys(_RUN_TABLES, ("xxhash64(model, league_id)", RUN_ORDER)),
+    **dict.fromkeys(_MATCH_TABLES, ("try_cast(match_id AS bigint) DIV 1024", ["match_id"])),
+    "base_matches": ("league_id", ["league_id", "season_id"]),
+    "page_document": ("left(doc_key, length(doc_key) - 3)", ["kind", "doc_key"]),
+}
 
 # The provider sends every number as a JSON string, so its documents are read as text and typed afterwards.
 _TEAM = "struct<id: string, title: string, short_title: string>"

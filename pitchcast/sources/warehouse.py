@@ -2,16 +2,17 @@
 
 Plain Parquet has no transactions, yet a stopped job must not leave half a season or half a run behind. So
 Spark always writes to a new folder, and a small numbered commit file then says which paths make up each table.
-Nothing is overwritten or deleted: a failed job leaves the last commit readable, and a DataFrame keeps showing
-the state that it was read from. One job writes to a warehouse at a time; a second one's commit is refused.
+Nothing is overwritten: a failed job leaves the last commit readable, and a DataFrame keeps showing the state that
+it was read from. One job writes to a warehouse at a time; a second one's commit is refused.
 """
 
 from __future__ import annotations
 
-import copy
 import json
+import re
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -19,12 +20,13 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchcast.functions.columns import quoted
 from pitchcast.runtime import concurrently
-from pitchcast.sources.folders import Folder, plain_path
-from pitchcast.sources.schemas import TABLES
+from pitchcast.sources.folders import Folder, ScratchFolder, plain_path
+from pitchcast.sources.schemas import LAYOUTS, TABLES
 
 # One document can be megabytes long, so its row groups are kept small and their size is checked at every row.
 _DOCUMENT_OPTIONS = {"parquet.block.size": str(32 << 20), "parquet.page.size.row.check.min": "1"}
@@ -37,7 +39,11 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class Warehouse:
-    """The named tables and progress marks below one root folder."""
+    """The named tables and progress marks below one root folder.
+
+    Rows for a table in `LAYOUTS` are arranged by its key as they are written. A writer that has done so itself,
+    before its rows grew large, passes `in_order` to save the shuffle.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -49,6 +55,7 @@ class Warehouse:
             self._committed = json.loads(self._commits.read_text(_commit_name(self._version)))
         self._pending: ContextVar[dict[str, dict[str, Any]] | None] = ContextVar("pending", default=None)
         self._turn = threading.Lock()
+        self._written: list[ScratchFolder] = []
 
     def __contains__(self, name: str) -> bool:
         return name in self._state["tables"]
@@ -80,9 +87,13 @@ class Warehouse:
         else:
             self._set_table(name, rows.schema, [folder.uri])
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def attach(self, name: str, path: str) -> None:
+        """Add to a table a folder of Parquet files that were already written with its schema."""
+        self._set_table(name, self._schema(name), [*self._paths(name), path])
+
+    def replace(self, name: str, rows: DataFrame, in_order: bool = False) -> DataFrame:
         """Make `rows` the whole table. Returns the rows as stored."""
-        path = self._write(name, rows)
+        path = self._write(name, rows, in_order)
         self._set_table(name, rows.schema, [path])
         return self._scan(rows.schema, [path])
 
@@ -91,25 +102,26 @@ class Warehouse:
         with self.transaction():
             return concurrently(self.spark, *(partial(self.replace, *table) for table in tables.items()))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, in_order: bool = False) -> DataFrame:
         """Add `rows` without touching the stored ones. Returns the added rows as stored."""
         if name not in self:
-            return self.replace(name, rows)
-        schema = self._schema(name)
-        path = self._write(name, self._aligned(name, rows))
-        self._set_table(name, schema, [*self._paths(name), path])
-        return self._scan(schema, [path])
+            return self.replace(name, rows, in_order)
+        path = self._write(name, self._aligned(name, rows), in_order)
+        self.attach(name, path)
+        return self._scan(self._schema(name), [path])
 
     def append_missing(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
         """Add only the rows whose key is not stored yet, so that a repeated load adds nothing."""
-        return self.append(name, rows.join(self.read(name), key, "left_anti") if name in self else rows)
+        if name in self:
+            rows = rows.join(self.read(name).select(*key).distinct(), key, "left_anti")
+        return self.append(name, rows)
 
-    def upsert(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, key: list[str], in_order: bool = False) -> DataFrame:
         """Replace all stored rows that share a key with `rows`. Returns the new rows as stored."""
         if name not in self:
-            return self.replace(name, rows)
+            return self.replace(name, rows, in_order)
         schema = self._schema(name)
-        path = self._write(name, self._aligned(name, rows))
+        path = self._write(name, self._aligned(name, rows), in_order)
         written = self._scan(schema, [path])
         self._set_table(name, schema, [*self._paths_without(name, written.select(*key)), path])
         return written
@@ -130,6 +142,27 @@ class Warehouse:
         """An unused location for the files of a table or a saved model."""
         return f"{self.root}/{name}/{uuid.uuid4().hex}"
 
+    def drop_superseded(self) -> None:
+        """Remove the files that this object wrote and that no table uses any more. Call it between transactions.
+
+        Adopted files and those of other processes are never removed. DataFrames read before may no longer be used.
+        """
+        if self._pending.get():
+            raise RuntimeError("Files cannot be removed inside a transaction")
+        with self._turn:
+            used = defaultdict(set)
+            for table in self._committed["tables"].values():
+                for parent, _, name in (_one_spelling(path).rpartition("/") for path in table["paths"]):
+                    used[parent].add(name)
+            written, self._written = self._written, []
+            for folder in written:
+                path = _one_spelling(folder.uri)
+                parent, _, name = path.rpartition("/")
+                if name not in used[parent]:
+                    folder.discard(keep=used[path])
+                if name in used[parent] or used[path]:
+                    self._written.append(folder)
+
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Commit all changes made inside as one, or none if the block fails. Inner blocks join the outer."""
@@ -137,7 +170,7 @@ class Warehouse:
             yield
             return
         with self._turn:
-            state = copy.deepcopy(self._committed)
+            state = {section: dict(entries) for section, entries in self._committed.items()}
             token = self._pending.set(state)
             try:
                 yield
@@ -167,10 +200,16 @@ class Warehouse:
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        path = self.new_path(name)
-        rows.write.options(**(_DOCUMENT_OPTIONS if "json" in rows.columns else {})).parquet(path)
-        return path
+    def _write(self, name: str, rows: DataFrame, in_order: bool = False) -> str:
+        together, order = LAYOUTS.get(name, (None, []))
+        if together and not in_order and set(order) <= set(rows.columns):
+            # Rebalancing merges small groups and splits a large one, so that a hot league still spans many files.
+            grouped = rows.selectExpr("*", f"{together} AS _together").hint("rebalance", "_together")
+            rows = grouped.drop("_together").sortWithinPartitions(*order)
+        folder = ScratchFolder(self.spark, f"{self.root}/{name}", "rows")
+        self._written.append(folder)
+        rows.write.options(**(_DOCUMENT_OPTIONS if "json" in rows.columns else {})).parquet(folder.uri)
+        return folder.uri
 
     def _aligned(self, name: str, rows: DataFrame) -> DataFrame:
         stored = {field.name: field.dataType.simpleString() for field in self._schema(name)}
@@ -179,17 +218,30 @@ class Warehouse:
         return rows.select(*stored)
 
     def _paths_without(self, name: str, keys: DataFrame) -> list[str]:
-        """The table's paths once the given keys are gone. Only files that hold one of them are rewritten."""
-        if not self._paths(name):
+        """The table's paths once the given keys are gone.
+
+        Only row groups within the keys' ranges are searched, only files that hold a key are rewritten, and only
+        the folders of those files are listed.
+        """
+        paths, schema = self._paths(name), self._schema(name)
+        if not paths:
             return []
-        stored = self.read(name)
-        hits = stored.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
-        touched = {plain_path(row.file_path) for row in hits.select("file_path").distinct().collect()}
+        # The bounds travel as text, since Python would give a timestamp its own time zone.
+        ranges = keys.select(*(F.array(F.min(key), F.max(key)).cast("array<string>") for key in keys.columns)).first()
+        if any(lowest is None for lowest, _ in ranges):
+            return paths
+        nearby = self.read(name).select(*keys.columns, "_metadata.file_path")
+        for key, bounds in zip(keys.schema, ranges, strict=True):
+            nearby = nearby.where(F.col(key.name).between(*(F.lit(bound).cast(key.dataType) for bound in bounds)))
+        hits = nearby.distinct().join(keys, keys.columns, "left_semi").select("file_path").distinct()
+        touched = {plain_path(row.file_path) for row in hits.collect()}
         if not touched:
-            return self._paths(name)
-        survivors = self._scan(stored.schema, sorted(touched)).join(keys, keys.columns, "left_anti")
-        untouched = {plain_path(file) for file in stored.inputFiles()} - touched
-        return [*sorted(untouched), self._write(name, survivors.select(*stored.columns))]
+            return paths
+        holders = {_one_spelling(path) for file in touched for path in (file, file.rpartition("/")[0])}
+        broken_up = [path for path in paths if _one_spelling(path) in holders]
+        beside = {plain_path(file) for file in self._scan(schema, broken_up).inputFiles()} - touched
+        survivors = self._scan(schema, sorted(touched)).join(keys, keys.columns, "left_anti").select(*schema.names)
+        return [*sorted(set(paths) - set(broken_up) | beside), self._write(name, survivors)]
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last one however many there are."""
@@ -202,5 +254,9 @@ class Warehouse:
         return version
 
 
+def _one_spelling(path: str) -> str:
+    return re.sub(r":/+", ":/", path, count=1)
+
+
 def _commit_name(version: int) -> str:
     return f"{version:012d}.json"

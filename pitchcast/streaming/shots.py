@@ -22,12 +22,16 @@ from pitchcast.streaming.sink import saved_batch, upsert_updates, write_batches
 def stage_shots(
     documents: DataFrame, lists: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the typed rows of arriving shot documents to `shot`; teams come from the match `lists` as they are now."""
+    """Append the typed rows of arriving shot documents to `shot`; teams come from the match `lists` as they are now.
+
+    A document whose match is staged already, by a batch job or an earlier delivery, is skipped.
+    """
     teams = materialize(staging.match_teams(staging.match_records(lists)))
     shots = staging.stage_shot(staging.shot_records(documents), teams)
     if "shot" not in warehouse:
         warehouse.create("shot", shots.schema)
-    return write_batches(shots, warehouse, "stage_shots", partial(warehouse.append, "shot"), interval=interval)
+    append = partial(warehouse.append_missing, "shot", key=["match_id"])
+    return write_batches(shots, warehouse, "stage_shots", append, interval=interval)
 
 
 def live_match_xg(shots: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

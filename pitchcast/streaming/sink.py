@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -55,7 +54,10 @@ def upsert_updates(
     aggregates: DataFrame, warehouse: Warehouse, table: str, key: list[str], interval: str | None = None
 ) -> StreamingQuery:
     """Keep a table equal to a streaming aggregation, by replacing the rows that each batch changes."""
-    upsert = partial(warehouse.upsert, table, key=key)
+
+    def upsert(batch: DataFrame) -> None:
+        warehouse.upsert(table, saved_batch(batch, warehouse), key)
+
     return write_batches(aggregates, warehouse, table, upsert, "update", interval)
 
 

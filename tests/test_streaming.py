@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pitchcast.operators import staging
 from pitchcast.sources.tables import read_feed
 from pitchcast.sources.warehouse import Warehouse
 from pitchcast.streaming import forecasts, pages, shots
@@ -50,6 +51,15 @@ def test_a_batch_that_fails_before_its_commit_is_applied_once_on_restart(deliver
     assert rows_of(warehouse.read("shot"), "match_id", "team_id") == [(1, 1)]
 
 
+def test_streaming_into_a_table_that_a_batch_job_has_staged_adds_no_doubles(deliver, make, warehouse):
+    staged, new = ((number, number, json.dumps(shot_document()), "v") for number in (1, 2))
+    lists = make("base_matches", [(1, 1, 1, json.dumps([listed_match(1)]), "v")])
+    records = staging.shot_records(make("base_shots", [staged]))
+    warehouse.replace("shot", staging.stage_shot(records, staging.match_teams(staging.match_records(lists))))
+    shots.stage_shots(deliver("base_shots", [staged, new]), lists, warehouse).awaitTermination()
+    assert rows_of(warehouse.read("shot"), "match_id") == [(1,), (2,)]
+
+
 def test_a_batch_that_is_replayed_after_its_commit_is_not_applied_again(deliver, warehouse, monkeypatch):
     publish = warehouse._commits.publish_text
 

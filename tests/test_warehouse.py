@@ -1,3 +1,5 @@
+import contextlib
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -6,7 +8,7 @@ from pitchcast.runtime import concurrently, materialize, scratch_scope
 from pitchcast.sources.folders import plain_path
 from pitchcast.sources.landing import assign_ids, ids_of_names, register_names, verify_keys
 from pitchcast.sources.warehouse import Warehouse
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 PAIRS = "key int, value string"
 
@@ -31,6 +33,53 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(make, warehouse):
     assert before.count() == 5
 
 
+@pytest.fixture
+def small_files(spark):
+    sizes = "advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"
+    for size in sizes:
+        spark.conf.set(f"spark.sql.adaptive.{size}", "20k")
+    yield
+    for size in sizes:
+        spark.conf.unset(f"spark.sql.adaptive.{size}")
+
+
+def test_refreshing_one_league_and_model_leaves_most_files_alone(spark, warehouse, small_files):
+    scorelines = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 1, id % 41) AS league_id",
+        "concat('model ', id % 4) AS model",
+        "date_from_unix_date(int(id % 97)) AS date",
+        "id AS match_id",
+    )
+    stored = warehouse.replace("backtest_scoreline", scorelines)
+    assert stored.where("league_id = 1 AND model = 'model 0'").select("_metadata.file_path").distinct().count() > 1
+
+    redone = scorelines.where("league_id = 7 AND model = 'model 2'")
+    warehouse.upsert("backtest_scoreline", redone, ["league_id", "model", "date"])
+    after = warehouse.read("backtest_scoreline")
+    assert len(set(local_files(stored)) & set(local_files(after))) > 0.7 * len(local_files(stored))
+    assert_same_rows(after, scorelines)
+
+
+def test_a_small_batch_rewrites_only_the_files_near_its_keys(spark, warehouse, small_files):
+    totals = spark.range(30_000).selectExpr("id AS match_id", "0 AS shots").repartition(8)
+    before = set(local_files(warehouse.replace("live_match_xg", totals)))
+    warehouse.upsert("live_match_xg", totals.where("match_id > 29900"), ["match_id"])
+    assert len(before - set(local_files(warehouse.read("live_match_xg")))) < len(before) / 3
+
+
+def test_only_superseded_files_of_its_own_are_dropped(make, warehouse, tmp_path):
+    make(PAIRS, [(1, "a"), (2, "b")]).coalesce(1).write.parquet(source := str(tmp_path / "source"))
+    warehouse.adopt("t", source)
+    adopted = local_files(warehouse.read("t"))
+    own = local_files(warehouse.append("t", make(PAIRS, [(3, "c"), (4, "d")]).repartitionByRange(2, "key")))
+    replaced = local_files(warehouse.replace("other", make(PAIRS, [(1, "old")])))
+    warehouse.replace("other", make(PAIRS, [(1, "new")]))
+    warehouse.delete("t", make("key int", [(1,), (3,)]))
+    warehouse.drop_superseded()
+    assert [sum(file.exists() for file in files) for files in (adopted, own, replaced)] == [1, 1, 0]
+    assert rows_of(warehouse.read("t").union(warehouse.read("other"))) == [(1, "new"), (2, "b"), (4, "d")]
+
+
 @pytest.mark.parametrize("partitions", [[], ["value"]])
 def test_adopted_files_are_never_changed(make, warehouse, tmp_path, partitions):
     source = str(tmp_path / "source")
@@ -60,6 +109,16 @@ def test_a_second_writer_is_refused(warehouse):
     assert reopened(warehouse).marked("step") == 1
 
 
+def test_of_writers_that_commit_at_once_exactly_one_wins(spark, warehouse):
+    def commit(rival, number):
+        with contextlib.suppress(FileExistsError):
+            rival.mark("winner", number)
+            return number
+
+    winners = concurrently(spark, *(partial(commit, reopened(warehouse), number) for number in range(8)))
+    assert [number for number in winners if number is not None] == [reopened(warehouse).marked("winner")]
+
+
 def test_commits_from_several_threads_all_survive(spark, warehouse):
     concurrently(spark, *(lambda number=number: warehouse.mark(f"mark {number}", number) for number in range(11)))
     latest = reopened(warehouse)
