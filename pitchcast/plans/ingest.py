@@ -7,16 +7,17 @@ from collections.abc import Collection
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast.functions.columns import safe_cast
-from pitchcast.operators.skew import narrowed_to
+from pitchcast.operators.skew import broadcast_if_small, narrowed_to
 from pitchcast.operators.staging import match_records
 from pitchcast.plans.build import build_staging
 from pitchcast.runtime import Snapshot, concurrently, materialize, snapshot
 from pitchcast.sources.landing import assign_ids, land_documents, register_names, verify_keys
 from pitchcast.sources.pages import (
+    MATCHES,
     SHOTS,
     extract_documents,
     newest_pages,
@@ -24,12 +25,16 @@ from pitchcast.sources.pages import (
     unusable_pages,
     usable_pages,
     with_page_keys,
+    with_season_names,
 )
 from pitchcast.sources.schemas import LANDING_KEYS
 from pitchcast.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_READ_FETCHES = "page_status"
+_FETCH = ["fetch_id", "url", "fetched_at"]
+
 
 class Landed(NamedTuple):
     """What an ingest stored: each document's key, the `fetch_id` of its page, and whether it `is_new`."""
@@ -49,23 +54,27 @@ def ingest(
 
     Without `refresh`, league-seasons and matches that are stored already are skipped; with it they are replaced.
     An unusable page goes to `rejected_page` and never removes a document. Both landing tables change in one
-    commit, so a league-season is never stored without its shots.
+    commit, so a league-season is never stored without its shots. Pages of other leagues and seasons are not read,
+    and a fetch that an earlier ingest has read is read again only if its document is to be landed now.
     """
     wanted = F.lit(True)
     for column, names in (("league", leagues), ("season", seasons)):
         if names is not None:
             wanted &= F.col(column).isin(*map(str, names))
+    named = with_season_names(with_page_keys(pages))
+    pages = named.where(wanted | ~F.col("kind").eqNullSafe(MATCHES)).select(*pages.columns)
 
     with warehouse.transaction():
-        documents, _ = concurrently(
+        fetches, _ = concurrently(
             warehouse.spark,
-            lambda: materialize(extract_documents(pages)),
-            lambda: register_dimensions(warehouse, season_pages(with_page_keys(pages)).where(wanted)),
+            lambda: _Fetches(warehouse, pages),
+            lambda: register_dimensions(warehouse, season_pages(with_page_keys(pages))),
         )
-        landed, _ = concurrently(
+        landed, *_ = concurrently(
             warehouse.spark,
-            lambda: _land(warehouse, usable_pages(documents), wanted, refresh),
-            lambda: set_pages_aside(warehouse, documents),
+            lambda: _land(warehouse, fetches, refresh),
+            lambda: set_pages_aside(warehouse, fetches.new),
+            lambda: warehouse.append(_READ_FETCHES, fetches.new.drop("payload").distinct()),
         )
     build_staging(warehouse)
     return landed
@@ -86,35 +95,62 @@ def set_pages_aside(warehouse: Warehouse, documents: DataFrame) -> None:
     warehouse.append_missing("rejected_page", unusable_pages(documents), ["fetch_id"])
 
 
-def _land(warehouse: Warehouse, usable: DataFrame, wanted: Column, refresh: bool) -> Landed:
+class _Fetches:
+    """The `statuses` of some pages, for which only the `new` ones are decoded, and the payloads of chosen ones."""
+
+    def __init__(self, warehouse: Warehouse, pages: DataFrame) -> None:
+        self._pages, self._known = pages, None
+        if _READ_FETCHES in warehouse:
+            given, read = pages.select(*_FETCH).distinct(), warehouse.read(_READ_FETCHES)
+            self._known = read.join(given, _FETCH, "left_semi")
+            pages = self._pages_of(given.join(read, _FETCH, "left_anti"))
+        self.new = materialize(extract_documents(pages))
+        self.statuses = self.new.drop("payload")
+        if self._known is not None:
+            self.statuses = self.statuses.unionByName(self._known)
+
+    def payloads(self, chosen: Snapshot) -> DataFrame:
+        """A row of `fetch_id` and `json` for at least the chosen fetches."""
+        documents = narrowed_to(usable_pages(self.new), chosen.rows, "fetch_id", chosen.metrics["pages"])
+        if self._known is not None:
+            again = self._pages_of(self._known.join(chosen.rows, "fetch_id", "left_semi"))
+            documents = documents.unionByName(materialize(extract_documents(again)))
+        return documents.selectExpr("fetch_id", "payload AS json").dropDuplicates(["fetch_id"])
+
+    def _pages_of(self, fetches: DataFrame) -> DataFrame:
+        """If there are none, no page is even scanned."""
+        ids = snapshot(fetches.select("fetch_id"), count=F.count("*"))
+        found = self._pages.join(broadcast_if_small(ids.rows, ids.metrics["count"]), "fetch_id", "left_semi")
+        return found if ids.metrics["count"] else found.limit(0)
+
+
+def _land(warehouse: Warehouse, fetches: _Fetches, refresh: bool) -> Landed:
     """Pages compete by their ids and times alone, so only the winners' payloads are moved."""
+    usable = usable_pages(fetches.statuses)
 
     def choose(table: str, winners: DataFrame) -> Snapshot:
         identified = assign_ids(warehouse, table, winners.select(*LANDING_KEYS[table], "fetch_id"))
         return snapshot(identified if refresh else identified.where("is_new"), pages=F.count("*"))
 
     def documents_of(chosen: Snapshot) -> DataFrame:
-        deliveries = narrowed_to(usable, chosen.rows, "fetch_id", chosen.metrics["pages"])
-        payloads = deliveries.selectExpr("fetch_id", "payload AS json").dropDuplicates(["fetch_id"])
-        return payloads.join(chosen.rows.hint("shuffle_hash"), "fetch_id")
+        return fetches.payloads(chosen).join(chosen.rows.hint("shuffle_hash"), "fetch_id")
 
-    def land(table: str, chosen: Snapshot) -> DataFrame:
+    def land(table: str, chosen: Snapshot, documents: DataFrame) -> DataFrame:
         logger.info("Landing %d documents in %s", chosen.metrics["pages"], table)
-        land_documents(warehouse, table, documents_of(chosen), refresh)
+        land_documents(warehouse, table, documents, refresh)
         if refresh:
             verify_keys(warehouse, table, chosen.rows)
         return chosen.rows
 
-    list_pages = newest_pages(season_pages(usable).where(wanted), "doc_key")
-    lists = choose("base_matches", _with_name_ids(warehouse, list_pages))
-    finished = match_records(documents_of(lists)).where("is_result").selectExpr("id AS match_id").distinct()
-    match_pages = usable.where(f"kind = '{SHOTS}'").withColumn("match_id", safe_cast("doc_key", "bigint"))
-    shot_pages = newest_pages(match_pages, "match_id").join(finished, "match_id")
-    landed = concurrently(
-        warehouse.spark,
-        lambda: land("base_matches", lists),
-        lambda: land("base_shots", choose("base_shots", shot_pages)),
-    )
+    def land_shots() -> DataFrame:
+        finished = match_records(list_documents).where("is_result").selectExpr("id AS match_id").distinct()
+        match_pages = usable.where(f"kind = '{SHOTS}'").withColumn("match_id", safe_cast("doc_key", "bigint"))
+        shots = choose("base_shots", newest_pages(match_pages, "match_id").join(finished, "match_id"))
+        return land("base_shots", shots, documents_of(shots))
+
+    lists = choose("base_matches", _with_name_ids(warehouse, newest_pages(season_pages(usable), "doc_key")))
+    list_documents = documents_of(lists)
+    landed = concurrently(warehouse.spark, partial(land, "base_matches", lists, list_documents), land_shots)
     return Landed(*landed)
 
 

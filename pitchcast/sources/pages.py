@@ -7,12 +7,13 @@ Both stand in a script as `var NAME = JSON.parse('...')`.
 from __future__ import annotations
 
 import json
-import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchcast.functions.columns import sql_text
+
 MATCHES, SHOTS = "matches", "shots"
 STATUSES = OK, NO_DATA, BAD_JSON, OTHER_PAGE = "ok", "no_data", "bad_json", "other_page"
 
@@ -21,8 +22,6 @@ _PATH_ENDINGS = {MATCHES: r"/league/([^/?#]+/[0-9]+)", SHOTS: r"/match/([0-9]+)"
 _VARIABLES = {MATCHES: "datesData", SHOTS: "shotsData"}
 _JSON_TYPES = {MATCHES: list, SHOTS: dict}
 
-_SCRIPT_TAG = re.compile(r"<(/?)script\b[^>]*>", re.IGNORECASE)
-
 
 def with_page_keys(pages: DataFrame) -> DataFrame:
     """Add what the URL says: `kind`, and `doc_key` as 'LEAGUE/SEASON' or the match id. Null for other pages."""
@@ -36,7 +35,12 @@ def with_page_keys(pages: DataFrame) -> DataFrame:
 
 def season_pages(keyed_pages: DataFrame) -> DataFrame:
     """The league pages, with the `league` and `season` names of their key."""
-    return keyed_pages.where(f"kind = '{MATCHES}'").selectExpr(
+    return with_season_names(keyed_pages.where(f"kind = '{MATCHES}'"))
+
+
+def with_season_names(keyed_pages: DataFrame) -> DataFrame:
+    """Add `league` and `season`, which mean something only for league pages."""
+    return keyed_pages.selectExpr(
         "*", "substring_index(doc_key, '/', 1) AS league", "substring_index(doc_key, '/', -1) AS season"
     )
 
@@ -45,17 +49,21 @@ def extract_documents(pages: DataFrame) -> DataFrame:
     """Replace each page's `html` by `kind`, `doc_key`, `status` and, where the status is 'ok', `payload`.
 
     A bad page gets a status that says what is wrong and never fails the job. Works on streams too.
-    Spark has no function that decodes script escapes or checks JSON strictly, hence the Arrow function.
+    Pages stay in the JVM. Only the literal cut from one goes to an Arrow function, since Spark has none that
+    decodes script escapes or checks JSON strictly.
     """
 
-    def read_pages(kinds: pa.Array, htmls: pa.Array) -> pa.Array:
-        found = [_read_page(kind.as_py(), html.as_py()) for kind, html in zip(kinds, htmls, strict=True)]
+    def decode(kinds: pa.Array, literals: pa.Array) -> pa.Array:
+        found = [_decoded(kind.as_py(), literal.as_py()) for kind, literal in zip(kinds, literals, strict=True)]
         return pa.array(found, pa.struct({"status": pa.string(), "payload": pa.string()}))
 
     # Declared nondeterministic only so that a later filter on the status cannot make Spark run it twice.
-    read = F.arrow_udf(read_pages, "struct<status: string, payload: string>").asNondeterministic()
-    found = with_page_keys(pages).withColumn("found", read("kind", "html"))
-    return found.selectExpr("* EXCEPT (html, found)", "found.*")
+    read = F.arrow_udf(decode, "struct<status: string, payload: string>").asNondeterministic()
+    cases = (f"WHEN '{kind}' THEN regexp_extract(html, {sql_text(_literal_pattern(kind))})" for kind in _VARIABLES)
+    # A plain projection would be merged into the function's operator, which would then buffer whole pages.
+    literal = f"explode_outer(array(CASE kind {' '.join(cases)} END)) AS literal"
+    literals = with_page_keys(pages).selectExpr("* EXCEPT (html)", literal)
+    return literals.withColumn("found", read("kind", "literal")).selectExpr("* EXCEPT (literal, found)", "found.*")
 
 
 def newest_pages(documents: DataFrame, *key: str) -> DataFrame:
@@ -77,31 +85,27 @@ def unusable_pages(documents: DataFrame) -> DataFrame:
     return unusable.selectExpr("fetch_id", "url", "fetched_at", "status AS reason").distinct()
 
 
-def _read_page(kind: str | None, html: str | None) -> tuple[str, str | None]:
+def _decoded(kind: str | None, literal: str | None) -> tuple[str, str | None]:
     if kind is None:
         return OTHER_PAGE, None
-    literal = _script_literal(html or "", _VARIABLES[kind])
-    if literal is None:
+    if not literal:
         return NO_DATA, None
     try:
-        text = _single_spaced(_unescaped(literal))
+        text = _single_spaced(_unescaped(literal[1:-1]))
         document = json.loads(text, parse_constant=_refuse_constant)
     except (ValueError, RecursionError):
         return BAD_JSON, None
     return (OK, text) if isinstance(document, _JSON_TYPES[kind]) else (BAD_JSON, None)
 
 
-def _script_literal(html: str, variable: str) -> str | None:
-    """The string literal of the first assignment to the variable that stands inside a script element."""
-    in_script, position = False, 0
-    for assignment in re.finditer(rf"var\s+{variable}\s+=\s+JSON\.parse\('", html):
-        for tag in _SCRIPT_TAG.finditer(html, position, assignment.start()):
-            in_script = not tag[1]
-        position = assignment.end()
-        if in_script:
-            end = html.find("')", position)
-            return html[position:end] if end >= 0 else None
-    return None
+def _literal_pattern(kind: str) -> str:
+    """Captures, with its quotes, the literal of the first assignment to the kind's variable inside a script element.
+
+    Every repetition is possessive, so a page of any length is searched in linear time and on a shallow stack.
+    """
+    assignment = rf"var\s+{_VARIABLES[kind]}\s+=\s+JSON\.parse\((?=')"
+    code_before = rf"(?:[^<v]++|(?!(?i:</?script\b)|{assignment})[<v])*+"
+    return rf"(?U)<(?i:script)\b[^>]*+>{code_before}{assignment}('(?:[^']++|'(?!\)))*+')\)"
 
 
 def _unescaped(literal: str) -> str:
