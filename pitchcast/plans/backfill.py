@@ -4,21 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from functools import partial
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast.functions.dates import Moment, date_add_part, date_diff_part, timestamp_literal
-from pitchcast.runtime import concurrently
+from pitchcast.runtime import materialize
 from pitchcast.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 PERIODS = ("hour", "day", "week", "month", "quarter", "year")
-_REPORT = "start timestamp_ntz, end timestamp_ntz, rows bigint"
 
 
 class LoadedPeriod(NamedTuple):
@@ -37,12 +34,11 @@ def insert_by_period(
     start: Moment,
     stop: Moment | None = None,
     period: str = "week",
-    periods_per_commit: int = 12,
 ) -> list[LoadedPeriod]:
     """Append the source rows after the table's latest time, or after `start` if it has none, period by period.
 
-    The load ends a millisecond before `stop`, or at the current UTC time. Periods are committed in order,
-    several at a time so that the source is not scanned for each, and a stop leaves only whole periods with no
+    The load ends a millisecond before `stop`, or at the current UTC time. The source is read once, into a folder
+    per period. These are then committed one by one and in order, so a stop leaves only whole periods with no
     earlier one missing. Returns the periods that had rows, which are also appended to the table `TABLE_periods`.
     """
     if period not in PERIODS:
@@ -57,26 +53,27 @@ def insert_by_period(
         limit = date_add_part("millisecond", -1, timestamp_literal(stop))
     due = source.where((time > origin) & (time < limit))
 
-    periods = _periods_with_rows(due, time, origin, period)
-    for first in range(0, len(periods), periods_per_commit):
-        step = periods[first : first + periods_per_commit]
-        after, until = timestamp_literal(step[0].start), timestamp_literal(step[-1].end)
-        report = pa.Table.from_pylist([loaded._asdict() for loaded in step])
+    rows, reports = warehouse.new_path(table), warehouse.new_path(f"{table}_periods")
+    numbered = due.withColumn("_period", _period_number(time, origin, period))
+    numbered.hint("rebalance", "_period").write.partitionBy("_period").parquet(rows)
+    counts = warehouse.spark.read.schema(numbered.schema).parquet(rows).groupBy("_period").count()
+    after, until = (date_add_part(period, F.col("_period") + offset, origin) for offset in (0, 1))
+    report = materialize(counts.select("_period", after, until, "count").toDF("_period", *LoadedPeriod._fields))
+    report.write.partitionBy("_period").parquet(reports)
+    if f"{table}_periods" not in warehouse:
+        warehouse.create(f"{table}_periods", report.drop("_period").schema)
+
+    loaded = []
+    for number, *figures in sorted(report.collect()):
         with warehouse.transaction():
-            concurrently(
-                warehouse.spark,
-                partial(warehouse.append, table, due.where((time > after) & (time <= until))),
-                partial(warehouse.append, f"{table}_periods", warehouse.spark.createDataFrame(report, _REPORT)),
-            )
-        logger.info("%s is loaded up to %s", table, step[-1].end)
-    return periods
+            warehouse.attach(table, f"{rows}/_period={number}")
+            warehouse.attach(f"{table}_periods", f"{reports}/_period={number}")
+        loaded.append(LoadedPeriod(*figures))
+        logger.info("%s is loaded up to %s", table, loaded[-1].end)
+    return loaded
 
 
-def _periods_with_rows(due: DataFrame, time: Column, origin: Column, period: str) -> list[LoadedPeriod]:
+def _period_number(time: Column, origin: Column, period: str) -> Column:
     """Periods are counted from `origin`, not from the calendar's boundaries, and include their end."""
-    times = due.select(time.alias("time"), date_diff_part(period, origin, time).alias("crossed"))
-    crossed = F.col("crossed")
-    number = F.when(F.col("time") > date_add_part(period, crossed, origin), crossed).otherwise(crossed - 1)
-    counts = times.groupBy(number.alias("number")).count()
-    start, end = (date_add_part(period, F.col("number") + offset, origin) for offset in (0, 1))
-    return sorted(LoadedPeriod(*row) for row in counts.select(start, end, "count").collect())
+    crossed = date_diff_part(period, origin, time)
+    return F.when(time > date_add_part(period, crossed, origin), crossed).otherwise(crossed - 1)

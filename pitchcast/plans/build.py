@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -34,8 +35,7 @@ def build_staging(warehouse: Warehouse) -> None:
 
     def build_shots() -> None:
         shot = warehouse.replace("shot", staging.stage_shot(shots, staging.match_teams(matches)))
-        match_ids = matches.where("id IS NOT NULL").selectExpr("id AS match_id").distinct()
-        warehouse.replace("match_xg", match_xg(match_ids, shot))
+        warehouse.replace("match_xg", _match_xg(matches, shot))
 
     def build_names_and_reports() -> None:
         warehouse.replace_all(
@@ -84,3 +84,59 @@ def build_tables(warehouse: Warehouse, groups: Iterable[str] | None = None) -> N
         raise ValueError(f"Unknown groups: {', '.join(unknown)}; choose from {', '.join(GROUPS)}")
     with warehouse.transaction():
         concurrently(warehouse.spark, *(partial(GROUPS[name], warehouse) for name in groups))
+
+
+def _match_xg(match: DataFrame, shot: DataFrame) -> DataFrame:
+    return match_xg(match.where("id IS NOT NULL").selectExpr("id AS match_id").distinct(), shot)
+
+
+def _shot(base_shots: DataFrame, match: DataFrame) -> DataFrame:
+    return staging.stage_shot(staging.shot_records(base_shots), staging.match_teams(match))
+
+
+class Derivation(NamedTuple):
+    """The tables that a derived table is made from, and the function of them that gives all its rows."""
+
+    sources: tuple[str, ...]
+    rows: Callable[..., DataFrame]
+
+
+# Every table comes after those that it is made from.
+DERIVED_TABLES = {
+    "league": Derivation(("base_league",), lambda names: names),
+    "season": Derivation(("base_season",), lambda names: names),
+    "team": Derivation(("base_matches",), lambda lists: staging.stage_team(staging.match_records(lists))),
+    "player": Derivation(("base_shots",), lambda documents: staging.stage_player(staging.shot_records(documents))),
+    "match": Derivation(("base_matches",), lambda lists: staging.stage_match(staging.match_records(lists))),
+    "fixture": Derivation(("match",), staging.usable_matches),
+    "rejected_match": Derivation(("match", "fixture"), staging.rejected_matches),
+    "shot": Derivation(("base_shots", "match"), _shot),
+    "match_xg": Derivation(("match", "shot"), _match_xg),
+    "resimulation": Derivation(("base_resimulation",), staging.stage_resimulation),
+    "backtest_scoreline": Derivation(("base_backtest",), staging.stage_backtest_scoreline),
+    "backtest_outcome": Derivation(("backtest_scoreline",), outcome_probabilities),
+}
+
+
+def rebuild_table(warehouse: Warehouse, table: str, dependants: bool = False, full_refresh: bool = False) -> list[str]:
+    """Rebuild one derived table, and with `dependants` all that are made from it, in one commit. Returns their names.
+
+    The scoreline table is only added to, unless `full_refresh` is set. That repairs any drift from the saved runs, and
+    moves the rows of runs that have no document to `backtest_scoreline_archive`, as nothing could restore them.
+    """
+    if table not in DERIVED_TABLES:
+        raise ValueError(f"Unknown table {table!r}; choose from {', '.join(DERIVED_TABLES)}")
+    built = []
+    with warehouse.transaction():
+        for name, (sources, rows) in DERIVED_TABLES.items():
+            if name != table and not (dependants and set(sources) & set(built)):
+                continue
+            built.append(name)
+            if name == "backtest_scoreline" and not full_refresh:
+                append_backtest_scoreline(warehouse)
+                continue
+            if name == "backtest_scoreline":
+                orphans = warehouse.read(name).join(warehouse.read("base_backtest"), RUN_KEY, "left_anti")
+                warehouse.append("backtest_scoreline_archive", orphans)
+            warehouse.replace(name, rows(*map(warehouse.read, sources)))
+    return built

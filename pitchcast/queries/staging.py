@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitchcast.functions.columns import bool_to_text
 from pitchcast.functions.dates import now_utc
 from pitchcast.functions.text import surrogate_key
-from pitchcast.operators import reshape, selection, staging
+from pitchcast.operators import reshape, selection, staging, validation
 from pitchcast.plans import backfill, build
 from pitchcast.runtime import materialize
 from pitchcast.sources.schemas import LANDING_KEYS, RUN_KEY
@@ -105,13 +105,41 @@ def build_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return reshape.union_relations(figures, source_column="table_name")
 
 
+def rebuild_from_scratch(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild the scoreline and outcome tables from the saved runs, and say how each run's rows had drifted."""
+    warehouse = open_warehouse(spark, warehouse_dir, data_dir, ["base_backtest", "backtest_scoreline"])
+    old = warehouse.read("backtest_scoreline")
+    build.rebuild_table(warehouse, "backtest_scoreline", dependants=True, full_refresh=True)
+
+    drift = validation.tally(old, warehouse.read("backtest_scoreline"), old.columns).selectExpr(
+        *RUN_KEY,
+        "left_rows AS old_rows",
+        "right_rows AS new_rows",
+        "greatest(left_rows - right_rows, 0) AS removed_rows",
+        "greatest(right_rows - left_rows, 0) AS added_rows",
+    )
+    outcomes = warehouse.read("backtest_outcome")
+    figures = reshape.union_relations(
+        {
+            "documents": warehouse.read("base_backtest").selectExpr(*RUN_KEY, "1 AS documents"),
+            "scorelines": drift,
+            "outcomes": outcomes.selectExpr(*RUN_KEY, "1 AS outcome_rows", "probability AS total_probability"),
+        }
+    )
+    measures = [*drift.columns[len(RUN_KEY) :], "outcome_rows", "total_probability"]
+    runs = figures.groupBy(*RUN_KEY).agg(*(F.expr(f"coalesce(sum({m}), 0) AS {m}") for m in ("documents", *measures)))
+    action = """CASE WHEN documents = 0 THEN 'archived' WHEN removed_rows + added_rows = 0 THEN 'unchanged'
+        WHEN old_rows = 0 THEN 'added' ELSE 'repaired' END AS action"""
+    return runs.selectExpr(*RUN_KEY, action, *measures)
+
+
 def insert_by_period(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Backfill `dated_shot` month by month in two loads, and sum up the table per month."""
     fixtures, shots = read_tables(spark, data_dir, "fixtures", "shots")
     source = shots.join(fixtures.selectExpr("id AS match_id", "kickoff"), "match_id")
     warehouse = open_warehouse(spark, warehouse_dir)
     for stop in BACKFILL_STOPS:
-        backfill.insert_by_period(warehouse, "dated_shot", source, "kickoff", BACKFILL_START, stop, "month", 24)
+        backfill.insert_by_period(warehouse, "dated_shot", source, "kickoff", BACKFILL_START, stop, "month")
     return warehouse.read("dated_shot").groupBy(F.expr("trunc(date(kickoff), 'month') AS month")).agg(
         F.expr("count(*) AS shots"),
         F.expr("count(DISTINCT match_id) AS matches"),

@@ -87,6 +87,26 @@ SELECT league_id, model, date, action,
 FROM ({LOADED_SCORELINES}) GROUP BY ALL
 """
 
+REBUILD_FROM_SCRATCH = f"""
+WITH rebuilt AS ({STAGE_BACKTEST_SCORELINE}),
+listed AS (
+    SELECT 'document' AS part, league_id, model, date FROM base_backtest
+    UNION ALL BY NAME SELECT 'old' AS part, * FROM backtest_scoreline
+    UNION ALL BY NAME SELECT 'new' AS part, * FROM rebuilt
+    UNION ALL BY NAME SELECT 'removed' AS part, * FROM (FROM backtest_scoreline EXCEPT ALL FROM rebuilt)
+    UNION ALL BY NAME SELECT 'added' AS part, * FROM (FROM rebuilt EXCEPT ALL FROM backtest_scoreline)
+    UNION ALL BY NAME SELECT 'outcome' AS part, * FROM ({outcomes_of("rebuilt")}))
+SELECT league_id, model, date,
+       CASE WHEN NOT bool_or(part = 'document') THEN 'archived'
+            WHEN NOT bool_or(part IN ('removed', 'added')) THEN 'unchanged'
+            WHEN NOT bool_or(part = 'old') THEN 'added' ELSE 'repaired' END AS action,
+       count(*) FILTER (part = 'old') AS old_rows, count(*) FILTER (part = 'new') AS new_rows,
+       count(*) FILTER (part = 'removed') AS removed_rows, count(*) FILTER (part = 'added') AS added_rows,
+       count(*) FILTER (part = 'outcome') AS outcome_rows,
+       coalesce(sum(probability) FILTER (part = 'outcome'), 0) AS total_probability
+FROM listed GROUP BY ALL
+"""
+
 MATCH_XG = _shot_totals("fixtures", "shots")
 
 BUILD_TABLES = f"""

@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 
 import pytest
 
@@ -52,6 +53,21 @@ def test_ingest_skips_stored_seasons_until_it_is_refreshed(make, warehouse):
     assert rows_of(warehouse.read("rejected_page"), "fetch_id", "reason") == [(7, "no_data"), (10, "no_data")]
 
 
+def test_a_second_ingest_decodes_only_the_pages_that_it_has_not_seen(make, warehouse, monkeypatch):
+    ingest(warehouse, make("site_pages", FIRST_CRAWL), leagues=["North", "South"])
+    assert rows_of(warehouse.read("page_status"), "fetch_id") == [(number,) for number in range(1, 7)]
+
+    decoded, extract = [], ingest_job.extract_documents
+
+    def watched(pages):
+        decoded.extend(rows_of(pages, "fetch_id"))
+        return extract(pages)
+
+    monkeypatch.setattr(ingest_job, "extract_documents", watched)
+    ingest(warehouse, make("site_pages", FIRST_CRAWL + SECOND_CRAWL))
+    assert decoded == [(7,), (8,), (9,), (10,)]
+
+
 def test_pages_land_the_same_way_when_there_are_too_many_to_broadcast(make, warehouse, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     ingest(warehouse, make("site_pages", FIRST_CRAWL + SECOND_CRAWL), refresh=True)
@@ -95,16 +111,41 @@ def test_a_group_is_built_alone_and_a_failed_build_changes_nothing(make, warehou
         build.build_tables(warehouse, ["marts"])
 
 
+def test_a_full_rebuild_repairs_drift_and_archives_runs_without_a_document(make, warehouse):
+    def scoreline(model, probability):
+        return 1, model, dt.date(2018, 1, 1), 5, 1, 0, probability
+
+    cells = [{"home_goals": 1, "away_goals": 0, "probability": 0.5}]
+    document = json.dumps({"predictions": [{"match_id": 5, "scorelines": cells}]})
+    old = [scoreline("drifted", 0.4), scoreline("drifted", 0.4), scoreline("lost", None)]
+    warehouse.replace("base_backtest", make("base_backtest", [(1, *scoreline("drifted", 0)[:3], document, "v")]))
+    warehouse.replace("backtest_scoreline", make("backtest_scoreline", old))
+
+    assert build.rebuild_table(warehouse, "backtest_scoreline") == ["backtest_scoreline"]
+    with stop_at_call(warehouse, "replace", 3), pytest.raises(Stopped):
+        build.rebuild_table(warehouse, "backtest_scoreline", dependants=True, full_refresh=True)
+    assert warehouse.names() == ["backtest_scoreline", "base_backtest"]
+    assert rows_of(warehouse.read("backtest_scoreline")) == old
+
+    for _ in range(2):
+        build.rebuild_table(warehouse, "backtest_scoreline", dependants=True, full_refresh=True)
+        assert rows_of(warehouse.read("backtest_scoreline")) == [scoreline("drifted", 0.5)]
+        assert rows_of(warehouse.read("backtest_scoreline_archive")) == [scoreline("lost", None)]
+        assert rows_of(warehouse.read("backtest_outcome"), "outcome", "probability") == [("Home win", 0.5)]
+    with pytest.raises(ValueError, match="Unknown table"):
+        build.rebuild_table(warehouse, "base_backtest")
+
+
 def test_a_backfill_commits_whole_periods_in_order_and_resumes(make, warehouse):
     times = ["2018-01-01", "2018-01-02", "2018-02-01", "2018-02-01 00:00:00.000001", "2018-04-15", "2018-04-15"]
     times += ["2018-05-31 23:59:59.998999", "2018-05-31 23:59:59.999"]
     source = make("id int, at timestamp_ntz", list(enumerate(map(dt.datetime.fromisoformat, times))))
 
     def load():
-        return insert_by_period(warehouse, "t", source, "at", "2018-01-01", "2018-06-01", "month", periods_per_commit=1)
+        return insert_by_period(warehouse, "t", source, "at", "2018-01-01", "2018-06-01", "month")
 
-    # Each period appends its rows and its report, so this stops halfway through the second period.
-    with stop_at_call(warehouse, "append", 4), pytest.raises(Stopped):
+    # Each period attaches its rows and its report, so this stops halfway through the second period.
+    with stop_at_call(warehouse, "attach", 4), pytest.raises(Stopped):
         load()
     assert rows_of(warehouse.read("t"), "id") == [(1,), (2,)]
     assert [(period.start.month, period.rows) for period in load()] == [(2, 1), (4, 2), (5, 1)]
