@@ -6,8 +6,9 @@ from functools import cache
 
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-# A cast alone would take 'NaN', 'Infinity' and '1d' for numbers, and '2017' for a timestamp.
+# A cast alone would take 'NaN', 'Infinity' and '1d' for numbers, '2017' for a timestamp, and 'yes' for true.
 _SPELLINGS = {
+    "boolean": r"^(true|false)$",
     "double": r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$",
     "timestamp_ntz": r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$",
 }
@@ -34,7 +35,7 @@ def parsed(text: str, schema: str) -> str:
     """
     whole = f"""from_json(
         concat('{{"value":', {text}, '}}'), 'value {schema}, misfit string',
-        map('columnNameOfCorruptRecord', 'misfit'))"""
+        map('columnNameOfCorruptRecord', 'misfit', 'allowNonNumericNumbers', 'false'))"""
     by_level = _parsed_by_level(text, DataType.fromDDL(schema))
     return let("whole", whole, f"if(whole.misfit IS NULL, whole.value, {by_level})")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitchcast.functions.scorelines import OUTCOME_COLUMNS, chance_of, log_loss, scoreline_to_outcome
 from pitchcast.operators.selection import match_results
+from pitchcast.operators.skew import salted_join
 from pitchcast.runtime import materialize, spread
 from pitchcast.sources.schemas import FORECAST_KEY
 
@@ -141,7 +142,7 @@ def bootstrap_intervals(losses: DataFrame, coverage: float = 0.95, resamples: in
 
     losses = materialize(losses.selectExpr("model", "loss", "xxhash64(league_id, date, match_id) AS lot"))
     means = losses.groupBy("model").agg(F.expr("count(*) AS forecasts"), F.expr("avg(loss) AS mean_loss"))
-    dealt = losses.join(means, "model").selectExpr(
+    dealt = salted_join(losses, means, ["model"], ["lot"]).selectExpr(
         "model", "loss", f"pmod(lot, ceil(forecasts / {_LOSSES_PER_BLOCK})) AS block"
     )
     block = ["model", "block"]

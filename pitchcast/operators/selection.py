@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from pitchcast.functions.dates import Moment, timestamp_literal
 from pitchcast.functions.documents import length_of, parsed
+from pitchcast.operators.skew import broadcast_if_small
+from pitchcast.runtime import snapshot
 from pitchcast.sources.schemas import RUN_KEY, RUN_SUMMARY
 
 HAS_SCORE = "home_goals >= 0 AND away_goals >= 0"
@@ -21,8 +23,6 @@ SHOT_TOTALS = (
 
 Ids = Collection[int | None] | None
 
-_MODEL_SLOTS = 8
-
 
 def finished_matches(
     fixtures: DataFrame,
@@ -137,10 +137,6 @@ def select_backtests(base_backtest: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def for_each_saved_model(days: DataFrame, base_backtest: DataFrame) -> DataFrame:
-    """Each row of `days` once per model name that occurs in the saved runs.
-
-    The names are hashed to a few slots and every day visits each slot, so they never have to be collected.
-    """
-    models = base_backtest.selectExpr("model", f"pmod(hash(model), {_MODEL_SLOTS}) AS slot").distinct()
-    visits = days.selectExpr("*", f"explode(sequence(0, {_MODEL_SLOTS - 1})) AS slot")
-    return visits.join(models, "slot").drop("slot")
+    """Each row of `days` once per model name that occurs in the saved runs. The days are not shuffled."""
+    models = snapshot(base_backtest.select("model").distinct(), names=F.count("*"))
+    return days.crossJoin(broadcast_if_small(models.rows, models.metrics["names"]))

@@ -25,7 +25,6 @@ def operators(frame) -> list[str]:
         training.training_windows,
         training.lump_rare_teams,
         backtesting.benchmark_forecast,
-        saved_runs.select_backtest,
         saved_runs.predict_scorelines,
         scoring.model_head_to_head,
         leagues.team_form,
@@ -37,6 +36,11 @@ def test_no_join_lacks_a_key_and_nothing_is_gathered_in_one_partition(spark, dat
     assert not re.search("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", plan_of(query(spark, data_dir)))
 
 
+def test_matchdays_meet_the_broadcast_model_names_without_a_shuffle_on_few_keys(spark, data_dir):
+    joined = operators(saved_runs.select_backtest(spark, data_dir))
+    assert joined.count("BroadcastNestedLoopJoin") == 1 and "CartesianProduct" not in joined
+
+
 def test_resimulation_reads_three_shot_columns_and_shuffles_each_table_once(spark, data_dir):
     outcomes = resimulation.resimulated_outcomes(spark, data_dir)
     assert "ReadSchema: struct<match_id:bigint,xg:double,is_home:boolean>" in plan_of(outcomes)
@@ -45,7 +49,10 @@ def test_resimulation_reads_three_shot_columns_and_shuffles_each_table_once(spar
 
 
 def test_pages_and_documents_are_parsed_once_and_only_where_needed(spark, data_dir):
-    assert operators(landing.extract_embedded_json(spark, data_dir)).count("ArrowEvalPython") == 1
+    documents = landing.extract_embedded_json(spark, data_dir)
+    assert operators(documents).count("ArrowEvalPython") == 1
+    to_python = re.search(r"\(\d+\) ArrowEvalPython\n.*\n.*", plan_of(documents))[0]
+    assert "literal" in to_python and "html" not in to_python
     assert plan_of(resimulation.select_resimulations(spark, data_dir)).count("columnNameOfCorruptRecord") == 1
     assert "html" not in plan_of(landing.url_parts(spark, data_dir))
 

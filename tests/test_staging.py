@@ -103,3 +103,14 @@ def test_parameters_are_saved_with_ids_as_numbers_and_nan_as_null(make):
     pairs = [["rho", None], [["Defence", "Other team"], 1 / 3], [["Offence", 0], 1e-9]]
     assert json.loads(encoded.first().params) == pairs
     assert rows_of(decode_parameters(encoded), "kind", "team", "value") == [*values[:2], ("rho", "", None)]
+
+
+def test_odd_values_are_typed_alike_whether_or_not_the_rest_of_the_document_fits(make):
+    cell = '{"home_goals": 0, "away_goals": 0, "probability": "NaN"}'
+    documents = make("base_resimulation", [(1, 1, f"[{cell}]", "v"), (2, 2, f"[{cell}, 7]", "v")])
+    assert rows_of(staging.stage_resimulation(documents).where("home_goals = 0")) == [(1, 0, 0, None), (2, 0, 0, None)]
+
+    listed = [listed_match(number, finished) for number, finished in enumerate([True, False, "yes", 1])]
+    records = staging.match_records(make("base_matches", [(1, 1, 1, json.dumps(listed), "v")]))
+    assert rows_of(records, "id", "is_result") == [(0, True), (1, False), (2, None), (3, None)]
+    assert rows_of(staging.rejected_values(records)) == [(2, "is_result", "yes"), (3, "is_result", "1")]
