@@ -12,13 +12,13 @@ from pitchcast.models.definitions import Trained
 from pitchcast.models.forecasts import with_losses
 from pitchcast.models.registry import BACKTEST_START, GOALS_MODEL, REGISTRY, XG_MODEL
 from pitchcast.operators.scoring import leaderboard, score_forecasts
-from pitchcast.plans import backtest, build, end_to_end
+from pitchcast.plans import backtest, build, corrections, end_to_end, groups, saved_forecasts
 from pitchcast.plans.audit import audit_warehouse
 from pitchcast.plans.ingest import ingest
 from pitchcast.plans.migrate import migrate
 from pitchcast.plans.resimulate import resimulate
 from pitchcast.runtime import build_session, scratch_scope
-from pitchcast.sources.schemas import TABLES
+from pitchcast.sources.schemas import RUN_KEY, TABLES
 from pitchcast.sources.warehouse import Warehouse
 
 
@@ -51,17 +51,30 @@ def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:
     build.build_tables(warehouse, options.groups)
 
 
+def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    print("Rebuilt", ", ".join(build.rebuild_table(warehouse, options.table, options.dependants, options.full_refresh)))
+
+
 def _resimulate(warehouse: Warehouse, options: argparse.Namespace) -> None:
     history = end_to_end.staged_history(warehouse)
     resimulate(warehouse, history.fixtures, history.shots, options.leagues, options.seasons, options.refresh)
 
 
 def _backtest(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    store = backtest.RunTables(warehouse) if options.flat else backtest.RunDocuments(warehouse)
-    history = end_to_end.staged_history(warehouse)
+    store, history = _store(warehouse, options), end_to_end.staged_history(warehouse)
     backtest.backtest(store, history, options.models, options.leagues, options.start, options.end, options.refresh)
 
 
+def _backtest_groups(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    history = end_to_end.staged_history(warehouse)
+    groups.backtest_groups(warehouse, history, None, options.models, options.start, options.end, options.refresh)
+
+
+def _predict(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    store, fixtures = _store(warehouse, options), warehouse.read("fixture")
+    saved_forecasts.forecast_from_saved(store, fixtures.where("NOT is_result"), options.models, fixtures).show()
+
+
 def _forecast(warehouse: Warehouse, options: argparse.Namespace) -> None:
     models = {name: REGISTRY[name] for name in options.models}
     backtest.forecast_upcoming(warehouse, end_to_end.staged_history(warehouse), models).drop("scorelines").show()
@@ -71,8 +84,13 @@ def _run_all(warehouse: Warehouse, options: argparse.Namespace) -> None:
     end_to_end.pages_to_forecasts(warehouse, _pages(warehouse, options), options.models, options.start)
 
 
+def _correct(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    report = corrections.refresh_after_correction(warehouse, _pages(warehouse, options), start=options.start)
+    report.dropDuplicates(RUN_KEY).groupBy("action").count().show()
+
+
 def _leaderboard(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    score, table = (with_losses, "model_forecast") if options.flat else (score_forecasts, "backtest_scoreline")
+    score, table = (score_forecasts, "backtest_scoreline") if options.documents else (with_losses, "model_forecast")
     scored = score(warehouse.read(table), end_to_end.staged_history(warehouse).fixtures)
     leaderboard(scored).where("scope = 'all'").orderBy("rank").show(len(REGISTRY), truncate=False)
 
@@ -83,6 +101,10 @@ def _check(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return 0 if report.passed else 1
 
 
+def _store(warehouse: Warehouse, options: argparse.Namespace) -> backtest.RunStore:
+    return backtest.RunDocuments(warehouse) if options.documents else backtest.RunTables(warehouse)
+
+
 def _pages(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return warehouse.spark.read.schema(TABLES["site_pages"]).parquet(options.pages)
 
@@ -99,7 +121,9 @@ def _parser() -> argparse.ArgumentParser:
         "--start": {"default": BACKTEST_START, "metavar": "DATE", "help": "first matchday; default: %(default)s"},
         "--end": {"metavar": "DATE", "help": "stop before this day"},
         "--refresh": {"action": "store_true", "help": "redo what is stored instead of skipping it"},
-        "--flat": {"action": "store_true", "help": "runs are kept in compact tables instead of documents"},
+        "--documents": {"action": "store_true", "help": "runs are kept as JSON documents instead of compact tables"},
+        "--dependants": {"action": "store_true", "help": "also rebuild the tables that are made from it"},
+        "--full-refresh": {"action": "store_true", "help": "rebuild the scoreline table instead of adding to it"},
     }
 
     def command(name: str, run: Callable, summary: str, *options: str) -> argparse.ArgumentParser:
@@ -118,14 +142,20 @@ def _parser() -> argparse.ArgumentParser:
     command("migrate", _migrate, "create the landing tables or bring them to the current schema")
     command("ingest", _ingest, "land stored pages and stage them", "pages", "--leagues", "--seasons", "--refresh")
     command("build", _build, "rebuild the derived tables").add_argument("--groups", nargs="+", choices=build.GROUPS)
+    rebuild = command("rebuild", _rebuild, "rebuild one derived table", "--dependants", "--full-refresh")
+    rebuild.add_argument("table", choices=build.DERIVED_TABLES)
     command("resimulate", _resimulate, "store scoreline distributions", "--leagues", "--seasons", "--refresh")
     walk = command("backtest", _backtest, "forecast every past matchday", "--leagues", "--start", "--end", "--refresh")
-    walk.add_argument("--flat", **shared["--flat"])
-    add_models(walk, list(REGISTRY), default=list(REGISTRY))
-    forecast = command("forecast", _forecast, "forecast the unplayed fixtures")
+    walk.add_argument("--documents", **shared["--documents"])
+    grouped = command("backtest-groups", _backtest_groups, "backtest linked leagues", "--start", "--end", "--refresh")
+    predict = command("predict", _predict, "forecast the unplayed fixtures from saved runs", "--documents")
+    for subparser in (walk, grouped, predict):
+        add_models(subparser, list(REGISTRY), default=list(REGISTRY))
+    forecast = command("forecast", _forecast, "refit, and forecast the unplayed fixtures")
     add_models(forecast, [name for name, model in REGISTRY.items() if isinstance(model, Trained)], [GOALS_MODEL])
     run_all = command("run", _run_all, "ingest, resimulate and backtest", "pages", "--start")
     add_models(run_all, list(REGISTRY), default=[XG_MODEL])
-    command("leaderboard", _leaderboard, "rank the backtested models", "--flat")
+    command("correct", _correct, "take in refetched pages and refit what they change", "pages", "--start")
+    command("leaderboard", _leaderboard, "rank the backtested models", "--documents")
     command("check", _check, "run the standard data checks")
     return parser

@@ -49,6 +49,17 @@ def schedule_components(matches: DataFrame) -> DataFrame:
     return salted_join(teams, components, ["label"], ["team_id"]).drop("label")
 
 
+def league_groups(fixtures: DataFrame) -> DataFrame:
+    """Each `league_id` with a `group_id`: the smallest league that a chain of shared teams links it to."""
+    entries = materialize(match_sides(fixtures).select("team_id", "league_id").distinct())
+    firsts = entries.groupBy("team_id").agg(F.expr("min(league_id) AS a"))
+    labels = component_labels(entries.join(firsts, "team_id").selectExpr("a", "league_id AS b"))
+    leagues = entries.select("league_id").distinct().join(labels.toDF("league_id", "label"), "league_id", "left")
+    leagues = materialize(leagues.selectExpr("league_id", "coalesce(label, league_id) AS label"))
+    groups = leagues.groupBy("label").agg(F.expr("min(league_id) AS group_id"))
+    return salted_join(leagues, groups, ["label"], ["league_id"]).select("group_id", "league_id")
+
+
 def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
     both_ways = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
     best = both_ways.groupBy("node").agg(F.expr(f"min_by(neighbour, xxhash64(neighbour, {seed})) AS best"))

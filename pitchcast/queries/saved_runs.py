@@ -8,6 +8,7 @@ from pitchcast.functions.scorelines import CHANCES
 from pitchcast.models import documents, forecasts, parameters, tuning
 from pitchcast.models.registry import BACKTEST_START, ENSEMBLES, GOALS_MODEL, REGISTRY, TRANSPLANT_MODEL, XG_MODEL
 from pitchcast.operators import reshape, selection, standings, validation
+from pitchcast.plans import saved_forecasts
 from pitchcast.plans.backtest import RunDocuments, RunTables, derive_runs
 from pitchcast.runtime import materialize
 from pitchcast.sources.landing import assign_ids, land_documents
@@ -82,6 +83,14 @@ def rho_transplant(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     )
 
 
+def forecast_from_saved(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Every fixture's forecast by the latest saved run of every model, ensembles and the transplant included."""
+    store = RunDocuments(open_warehouse(spark, warehouse_dir, data_dir, ["base_backtest"]))
+    return saved_forecasts.forecast_from_saved(store, read_table(spark, data_dir, "fixtures")).selectExpr(
+        "match_id", "league_id", "is_result", "model", "date AS run_date", "home_rate", "away_rate", "rho", *CHANCES
+    )
+
+
 def learn_ensemble_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per league, the share of the xG model in the blend that best explains the real scores."""
     fixtures = read_table(spark, data_dir, "fixtures")

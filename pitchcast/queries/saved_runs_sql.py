@@ -29,7 +29,7 @@ QUALIFY row_number() OVER (PARTITION BY league_id, model, date, kind, team ORDER
 """
 
 
-def _grid(parameters: str, fixtures: str) -> str:
+def _grid(parameters: str, fixtures: str, key: str = "league_id, date") -> str:
     """The forecast of every run for the `fixtures` of its day, which name their teams as `host` and `guest`."""
     rated = "if(map_contains(v, 'offence' || {0}) AND map_contains(v, 'defence' || {0}), {0}, 'Other team')".format
     rates = f"""
@@ -38,7 +38,7 @@ def _grid(parameters: str, fixtures: str) -> str:
            exp(v['base'] + v['offence' || g] + v['defence' || h]) AS away_rate
     FROM (SELECT league_id, model, date, map_from_entries(list((kind || team, value))) AS v
           FROM ({parameters}) GROUP BY ALL)
-    JOIN ({fixtures}) USING (league_id, date)
+    JOIN ({fixtures}) USING ({key})
     WHERE home_rate + away_rate + rho IS NOT NULL
     """
     return f"""
@@ -83,6 +83,29 @@ SELECT league_id, date, match_id, home_rate, away_rate, rho, {OUTCOME_SUMS}
 FROM ({_grid(_TRANSPLANTED, _LUMPED_FIXTURES)}) GROUP BY ALL
 """
 
+_LATEST_RUN_FIXTURES = f"""
+SELECT *,
+       if(model LIKE '%transplant', {_LUMPED.replace("@", "home_team_id")}, home_team_id::VARCHAR) AS host,
+       if(model LIKE '%transplant', {_LUMPED.replace("@", "away_team_id")}, away_team_id::VARCHAR) AS guest
+FROM (
+    SELECT id AS match_id, league_id, model, home_team_id, away_team_id, max(date) AS date
+    FROM fixtures JOIN (SELECT DISTINCT league_id, model, date FROM every_parameter) USING (league_id)
+    WHERE date <= kickoff::DATE GROUP BY ALL) f
+"""
+
+FORECAST_FROM_SAVED = f"""
+WITH saved AS ({MODEL_PARAMS}),
+blended AS ({ENSEMBLE_PARAMS}),
+derived AS (
+    FROM blended
+    UNION ALL SELECT * REPLACE ('dixon-coles-xg-rho-transplant' AS model)
+    FROM ({_TRANSPLANTED}) SEMI JOIN blended USING (league_id, date)),
+every_parameter AS (FROM saved UNION ALL FROM derived ANTI JOIN saved USING (league_id, model, date))
+SELECT match_id, league_id, is_result, model, date AS run_date, home_rate, away_rate, rho, {OUTCOME_SUMS}
+FROM ({_grid("FROM every_parameter", _LATEST_RUN_FIXTURES, "league_id, model, date")})
+JOIN (SELECT id AS match_id, is_result FROM fixtures) USING (match_id) GROUP BY ALL
+"""
+
 TEAM_STRENGTH_RANKINGS = f"""
 WITH saved AS ({MODEL_PARAMS}),
 ranked AS (

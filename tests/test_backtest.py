@@ -17,6 +17,7 @@ from pitchcast.plans import backtest as backtest_job
 from pitchcast.plans import end_to_end
 from pitchcast.plans.backtest import RunDocuments, RunTables, backtest
 from pitchcast.plans.resimulate import resimulate
+from pitchcast.sources.schemas import RUN_KEY
 from pitchcast.sources.warehouse import Warehouse
 from tests.samples import day, fixture, league, listed_match, page, shot_document, shots
 from tests.support import Stopped, assert_same_rows, rows_of, stop_at_call
@@ -95,6 +96,15 @@ def test_a_stopped_sweep_keeps_its_fits_and_derives_from_them(make, warehouse):
         assert_same_rows(forecasts("mixed").select(*inherited), forecasts(parent).select(*inherited))
 
 
+def test_a_stop_inside_the_trained_stage_keeps_the_committed_dates(make, warehouse):
+    store, history = RunTables(warehouse), History(make("fixtures", league(3, 5)))
+    with stop_at_call(backtest_job, "train_and_forecast", 2), pytest.raises(Stopped):
+        backtest(store, history, ["slow"], registry=MODELS, work_per_commit=30)
+    assert rows_of(store.saved_runs(), "date") == [(day(7),), (day(14),)]
+    assert rows_of(backtest(store, history, ["slow"], registry=MODELS), "date") == [(day(21),), (day(28),)]
+    assert rows_of(warehouse.read("model_forecast").groupBy("date").count(), "count") == 4 * [(6,)]
+
+
 def test_a_refresh_replaces_documents_and_flat_rows_of_its_own_runs_only(make, warehouse):
     store, rows = RunDocuments(warehouse), league(4, 2) + league(3, 2, league_id=2)
     warehouse.replace("base_league", make("base_league", [(1, "North"), (2, "South")]))
@@ -113,6 +123,9 @@ def test_a_refresh_replaces_documents_and_flat_rows_of_its_own_runs_only(make, w
     assert_same_rows(warehouse.read("backtest_scoreline"), stage_backtest_scoreline(after), tolerance=0)
     redone = warehouse.read("backtest_outcome").where("league_id = 2 AND model = 'naive'")
     assert rows_of(redone, "outcome", "probability") == 6 * [("Draw", 1.0)]
+    report = warehouse.read("backtest_report")
+    assert rows_of(report, *RUN_KEY) == rows_of(after, *RUN_KEY)
+    assert rows_of(report.where("converged"), "league_id", "model", "matches") == [(1, "slow", 12), (2, "slow", 6)]
 
 
 def test_a_users_model_sees_only_the_past(make, warehouse):
@@ -179,5 +192,7 @@ def test_the_command_line_runs_the_jobs_in_turn(spark, make, tmp_path, capsys):
     assert run("migrate") == run("ingest", pages) == run("resimulate", "--seasons", "2015") == 0
     assert run("backtest", "--models", "benchmark", "--leagues", "North") == run("leaderboard") == 0
     assert "|all  |benchmark|2 " in capsys.readouterr().out
+    assert run("rebuild", "shot", "--dependants") == 0
+    assert "Rebuilt shot, match_xg" in capsys.readouterr().out
     assert run("check") == 1
     assert "not_null" in capsys.readouterr().out

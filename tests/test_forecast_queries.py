@@ -10,7 +10,7 @@ import pytest
 from pitchcast.models import registry
 from pitchcast.models.definitions import DixonColes, Ensemble, Evidence
 from pitchcast.models.forecasts import forecast_scorelines
-from pitchcast.operators.scoring import leaderboard, score_forecasts
+from pitchcast.operators.scoring import leaderboard, score_forecasts, wide_outcomes
 from pitchcast.queries import backtesting, backtesting_sql, resimulation_sql, saved_runs, saved_runs_sql, training
 from pitchcast.queries.scoring_sql import OUTCOME_SUMS, RESULTS, outcomes_of
 from pitchcast.queries.staging_sql import STAGE_BACKTEST_SCORELINE
@@ -76,6 +76,14 @@ def sweep_dir(tmp_path_factory):
     return str(tmp_path_factory.mktemp("sweep"))
 
 
+@pytest.fixture(scope="module")
+def from_pages(spark, data_dir, tmp_path_factory):
+    """The warehouse and the rows of one run from the stored pages to forecasts."""
+    folder = str(tmp_path_factory.mktemp("pages"))
+    rows = sorted(backtesting.pages_to_forecasts(spark, data_dir, folder).collect())
+    return Warehouse(spark, folder), rows
+
+
 def assert_close_where_proper(pairs):
     """Pairs of a result and what it should be, which is None where the fit has no proper maximum."""
     comparable = [(found, expected) for found, expected in pairs if expected]
@@ -92,13 +100,17 @@ def assert_close_where_proper(pairs):
         (training.fit_xg_totals, DixonColes(Evidence.XG_TOTALS, 730, -0.003234)),
     ],
 )
-def test_fitted_strengths(spark, data_dir, duck, slow, query, model):
+def test_fitted_strengths(spark, data_dir, duck, slow, tmp_path, query, model):
     runs = defaultdict(dict)
-    for league_id, date, kind, team, value, matches in query(spark, data_dir).collect():
+    for league_id, date, kind, team, value, matches in query(spark, data_dir, str(tmp_path)).collect():
         runs[league_id, date, matches][kind, team] = value
     wanted = duck.sql(f"SELECT DISTINCT league_id, date FROM ({backtesting_sql.BENCHMARK_FORECAST})").fetchall()
     assert sorted(runs) == sorted((*run, len(slow.window(*run))) for run in wanted)
     assert_close_where_proper([(runs[run], slow.parameters(model, *run[:2])) for run in sorted(runs)[::STRIDE]])
+    report = Warehouse(spark, str(tmp_path)).read("fit_report").collect()
+    assert sorted((row.league_id, row.date, row.matches) for row in report) == sorted(runs)
+    for row in sorted(report)[::STRIDE]:
+        assert row.converged and not (row.constrained and slow.parameters(model, row.league_id, row.date))
 
 
 def test_the_sweep_forecasts_every_fixture_with_all_models(spark, data_dir, duck, slow, sweep_dir):
@@ -137,14 +149,41 @@ def test_filling_gaps_keeps_saved_runs_and_adds_fitted_ones(spark, data_dir, duc
     assert_close_where_proper([(draws[m], chances and chances[1]) for m, chances in expected.items()])
 
 
-def test_upcoming_fixtures_are_forecast_from_the_latest_results(spark, data_dir, duck, slow):
-    rows = backtesting.forecast_upcoming(spark, data_dir).collect()
+def test_upcoming_fixtures_are_forecast_from_the_latest_results(spark, data_dir, duck, slow, tmp_path):
+    rows = backtesting.forecast_upcoming(spark, data_dir, str(tmp_path)).collect()
     wanted = """SELECT id, league_id, as_of FROM fixtures
         JOIN (SELECT league_id, max(kickoff)::DATE + 1 AS as_of FROM fixtures WHERE is_result GROUP BY ALL)
         USING (league_id) WHERE NOT is_result AND kickoff >= as_of"""
     assert sorted(row[:3] for row in rows) == sorted(duck.sql(wanted).fetchall())
     model = registry.REGISTRY[registry.GOALS_MODEL]
     assert_close_where_proper([(row[3:], slow.chances(model, row.match_id, row.as_of)) for row in rows])
+    saved = defaultdict(dict)
+    for row in Warehouse(spark, str(tmp_path)).read("upcoming_parameter").collect():
+        saved[row.league_id, row.date][row.kind, row.team] = row.value
+    assert_close_where_proper([(saved[run], slow.parameters(model, *run)) for run in {row[1:3] for row in rows}])
+
+
+def test_linked_leagues_are_backtested_as_one(spark, data_dir, duck):
+    groups = {}
+    entries = "SELECT league_id, unnest([home_team_id, away_team_id]) AS team FROM fixtures"
+    for (leagues,) in duck.sql(f"SELECT DISTINCT list(DISTINCT league_id) FROM ({entries}) GROUP BY team").fetchall():
+        merged = set(leagues).union(*(groups.get(league, ()) for league in leagues))
+        groups |= dict.fromkeys(merged, merged)
+    assert any(len(group) > 1 for group in groups.values())
+    fixtures, grouped = duck.sql("FROM fixtures").to_arrow_table(), duckdb_over(data_dir)
+    group_ids = [min(groups[league]) for league in fixtures["league_id"].to_pylist()]
+    grouped.from_arrow(fixtures.set_column(1, "league_id", [group_ids])).create_view("fixtures")
+    slow, model = OneAtATime(grouped), registry.REGISTRY[registry.GOALS_MODEL]
+
+    rows = sorted(backtesting.backtest_league_groups(spark, data_dir).collect())
+    wanted = grouped.sql(f"SELECT DISTINCT match_id FROM ({backtesting_sql.BENCHMARK_FORECAST}) ORDER BY ALL")
+    assert [row[:1] for row in rows] == wanted.fetchall()
+    for row in rows:
+        group_id, date, *teams = slow.fixtures[row.match_id]
+        appearances = Counter(team for match in slow.window(group_id, date) for team in match[1:3])
+        assert row[2:7] == (min(groups[row.league_id]), date, appearances.total() / 2, *(appearances[t] for t in teams))
+    pairs = [(row[-3:], slow.chances(model, row.match_id)) for row in rows[::STRIDE]]
+    assert_close_where_proper([pair for pair in pairs if pair[1]])
 
 
 def test_each_league_gets_the_decay_with_the_lowest_loss(spark, data_dir, slow, tmp_path):
@@ -165,9 +204,8 @@ def test_each_league_gets_the_decay_with_the_lowest_loss(spark, data_dir, slow,
     assert_close_where_proper(pairs)
 
 
-def test_forecasts_from_pages_are_those_of_the_staged_matches(spark, data_dir, tmp_path):
-    rows = sorted(backtesting.pages_to_forecasts(spark, data_dir, str(tmp_path)).collect())
-    warehouse, staged = Warehouse(spark, str(tmp_path)), duckdb_over(data_dir)
+def test_forecasts_from_pages_are_those_of_the_staged_matches(spark, data_dir, from_pages):
+    (warehouse, rows), staged = from_pages, duckdb_over(data_dir)
     for view, table in (("fixtures", "fixture"), ("shots", "shot")):
         staged.from_arrow(warehouse.read(table).toArrow()).create_view(view)
     slow = OneAtATime(staged)
@@ -179,6 +217,13 @@ def test_forecasts_from_pages_are_those_of_the_staged_matches(spark, data_dir, t
     assert_close_where_proper([(row[-3:], slow.chances(model, row.match_id)) for row in rows[::3]])
 
 
+def test_correcting_the_stored_pages_ends_as_a_full_run_does(spark, data_dir, from_pages):
+    corrected = backtesting.refresh_after_correction(spark, data_dir)
+    full = wide_outcomes(from_pages[0].read("backtest_outcome"), ["date", "match_id"])
+    assert_same_rows(corrected.select(*full.columns).dropna(), full, tolerance=1e-6)
+    assert not corrected.where("action = 'kept' AND changed > 0 OR action = 'refitted' AND changed = 0").count()
+
+
 def test_the_learnt_ensemble_weight_has_the_lowest_loss(spark, data_dir, duck, slow):
     saved = defaultdict(dict)
     for *run, kind, team, value in duck.sql(saved_runs_sql.MODEL_PARAMS).fetchall():
