@@ -66,7 +66,9 @@ class Words(NamedTuple):
         return hash_strings(self.vocabulary)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `size` bytes, or list elements, of `column`. No row is ever cut."""
     for batch in batches:
         measure = pc.list_value_length if pa.types.is_nested(batch[column].type) else pc.binary_length

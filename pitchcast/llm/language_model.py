@@ -43,6 +43,7 @@ _NEVER_SEEN = -2000 * _STEPS
 
 _BLOCKS = "block long, role long, size long, doc_ids array<long>, vocabulary binary, tokens binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_Estimates = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 class _Totals(NamedTuple):
@@ -190,7 +191,7 @@ def _token_counts(block: dict, answers: tuple[np.ndarray, ...]) -> tuple[np.ndar
     return bounds, [answer.view(np.int64)[place] for answer, place in zip(answers, places, strict=True)]
 
 
-def _estimates(bounds: np.ndarray, counts: list[np.ndarray], totals: _Totals) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _estimates(bounds: np.ndarray, counts: list[np.ndarray], totals: _Totals) -> _Estimates:
     """For each order, every token's maximum-likelihood estimate and context bucket.
 
     A context is the shorter n-gram that ends at the token before. That of a first token occurs once per document,
@@ -202,7 +203,7 @@ def _estimates(bounds: np.ndarray, counts: list[np.ndarray], totals: _Totals) ->
         contexts = _previous(count, bounds, documents)
 
 
-def _mixed(estimates: Iterator[tuple[np.ndarray, np.ndarray]], weights: list[np.ndarray], totals: _Totals) -> np.ndarray:
+def _mixed(estimates: _Estimates, weights: list[np.ndarray], totals: _Totals) -> np.ndarray:
     """Each token's probability, from as many `estimates` as there are orders with `weights`."""
     probability = 1 / (totals.distinct + 1)
     for by_bucket, (estimate, buckets) in zip(weights, estimates, strict=False):
@@ -218,7 +219,8 @@ def _learn_weights(corpus: DataFrame, counts: list[DataFrame], retained: _Totals
     for order in range(1, len(counts) + 1):
         tally = partial(_held_out_ratios, retained, [*weights])
         cells = blocks.with_answers(deleted, answers[:order], tally, "bucket long, step long, count long")
-        buckets, steps, tokens = (column.to_numpy() for column in cells.groupBy("bucket", "step").sum("count").toArrow())
+        histogram = cells.groupBy("bucket", "step").sum("count").toArrow()
+        buckets, steps, tokens = (column.to_numpy() for column in histogram.columns)
         fixed = np.lexsort((steps, buckets))
         weights.append(mixture_weights(buckets[fixed], np.exp2(steps[fixed] / _STEPS), tokens[fixed]))
     return weights

@@ -91,6 +91,7 @@ def redact_secrets(
     docs: DataFrame,
     *,
     marker: str = "[REDACTED]",
+    length: str | None = None,
     owner: str = "source",
     repository: str = "doc_id",
     example_owners: int = 3,
@@ -98,7 +99,8 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows and columns of `docs`, with every span that `find_secrets` reports replaced by `marker`.
 
-    Spans that overlap share one marker. Texts without secrets, null ones included, stay as they are.
+    Spans that overlap share one marker. Rows without secrets, null texts included, stay as they are. `length` may
+    name a column that counts a text's characters, which is then kept up to date.
     """
     _, found = _scan(docs, owner, repository, example_owners, example_repositories)
     earlier = "PARTITION BY key ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -113,9 +115,14 @@ def redact_secrets(
     pieces = "transform(gaps, gap -> array_join(slice(chars, gap.resume + 1, gap.start - gap.resume), ''))"
     cut = let("chars", "split(document.text, '')", pieces)
     redacted = f"array_join(array_append({cut}, substr(document.text, tail + 1)), {sql_text(marker)})"
-    text = F.expr(f"if(gaps IS NULL, document.text, {redacted})")
-    edited = join_on_key(docs, saved.rows, saved.metrics["gaps"], "left")
-    return edited.select(F.col("document").withField("text", text).alias("document")).select("document.*")
+    edited = join_on_key(docs, saved.rows, saved.metrics["gaps"], "left").selectExpr(
+        "document", f"if(gaps IS NULL, NULL, {redacted}) AS text"
+    )
+    changed = F.col("document").withField("text", F.col("text"))
+    if length is not None:
+        changed = changed.withField(quoted(length), F.length("text").cast(docs.schema[length].dataType))
+    document = F.when(F.isnull("text"), F.col("document")).otherwise(changed)
+    return edited.select(document.alias("document")).select("document.*")
 
 
 def _scan(

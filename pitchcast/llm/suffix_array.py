@@ -74,13 +74,15 @@ def _tied(heads: np.ndarray, slots: np.ndarray) -> np.ndarray:
 
 
 def _any_member(heads: np.ndarray, slots: np.ndarray, choices: np.random.Generator) -> np.ndarray:
-    """For each slot, the place in `slots` of one member chosen for its group. The sorted order does not depend on it."""
+    """For each slot, the place in `slots` of one member chosen for its group. Only speed depends on which."""
     firsts = np.flatnonzero(heads[slots])
     sizes = np.diff(firsts, append=len(slots))
     return np.repeat(firsts + (choices.random(len(sizes)) * sizes).astype(np.int64), sizes)
 
 
-def _split_groups(order: np.ndarray, heads: np.ndarray, slots: np.ndarray, labels: np.ndarray, kinds: int) -> np.ndarray:
+def _split_groups(
+    order: np.ndarray, heads: np.ndarray, slots: np.ndarray, labels: np.ndarray, kinds: int
+) -> np.ndarray:
     """Sort each group by `labels`, which are below `kinds`, and part it where they change. Returns them sorted."""
     keys = np.cumsum(heads[slots]) * kinds + labels
     by_key = np.argsort(keys, kind="stable")

@@ -190,7 +190,9 @@ def _cut(
         yield listed(len(tokens)), tokens
 
 
-def _in_slots(slots: range, firsts: np.ndarray, key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_slots(
+    slots: range, firsts: np.ndarray, key: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The sequences that the permutation sends to `slots`."""
     for batch in batches:
         numbers = firsts[batch["pack"].to_numpy()] + batch["place"].to_numpy()

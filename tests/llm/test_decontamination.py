@@ -1,9 +1,11 @@
+import duckdb
 import regex
 
-from pitchcast.llm import queries
+from pitchcast.llm import queries, queries_sql
 from pitchcast.llm.decontamination import drop_contaminated, find_benchmark_items
-from tests.llm.corpora import documents, in_order, odd_rows, prose, stored_rows
-from tests.support import rows_of
+from pitchcast.sources.tables import table_path
+from tests.llm.corpora import documents, in_order, odd_rows, prose
+from tests.support import assert_same_rows, rows_of
 
 ITEMS = "item_id bigint, text string"
 
@@ -70,6 +72,10 @@ def test_empty_tables(make):
     assert rows_of(drop_contaminated(documents(make, some), make(ITEMS, [])), "doc_id", "text") == some
 
 
-def test_the_stored_documents_match_brute_force(spark, data_dir):
-    expected = brute_force(stored_rows(data_dir), stored_rows(data_dir, "benchmark"))
-    assert expected and rows_of(queries.benchmark_leaks(spark, data_dir)) == expected
+def test_the_stored_documents_match_a_join_of_all_shingles(spark, data_dir):
+    duck = duckdb.connect()
+    for table in ("documents", "benchmark"):
+        duck.read_parquet(table_path(data_dir, table)).create_view(table)
+    expected = duck.sql(queries_sql.BENCHMARK_LEAKS).to_arrow_table()
+    assert expected.num_rows > 0
+    assert_same_rows(queries.benchmark_leaks(spark, data_dir), expected)

@@ -64,7 +64,8 @@ def test_own_templates_match_through_comments_and_edits_but_not_when_scattered(m
         (5, " ".join(words[:-1])),
     ]
     found = scan_licenses(documents(make, rows), make("license string, text string", templates))
-    assert rows_of(found) == [(1, "Own-1", 1.0, 0), (2, "Own-1", 0.925, 0), (5, "Own-1", 0.975, 0), (5, "Own-2", 0.975, 0)]
+    tied = [(5, "Own-1", 0.975, 0), (5, "Own-2", 0.975, 0)]
+    assert rows_of(found) == [(1, "Own-1", 1.0, 0), (2, "Own-1", 0.925, 0), *tied]
 
 
 def test_an_empty_table_gives_no_rows_and_bad_settings_are_refused(make):

@@ -43,5 +43,5 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, make, folder, name, stage):
     assert set(range(20)) <= {doc_id for (doc_id,) in rows_of(result, "doc_id")}
     if name != corpus_pipeline.STAGES[-1][0]:
         assert result.dtypes == docs.dtypes
-        assert set(rows_of(result.drop("n_chars"))) <= set(rows_of(docs.drop("n_chars")))
+        assert set(rows_of(result)) <= set(rows_of(docs))
     assert rows_of(stage(spark, documents(make, []), folder)) == []

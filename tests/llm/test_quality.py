@@ -69,7 +69,8 @@ def test_a_table_recovers_a_curved_effect():
 
 def test_the_classifier_generalises_and_takes_odd_rows(make):
     rows = mixed_corpus(300)
-    labels = [(number, int(number % 5 != 0)) for number in range(200)] + [(None, 0), (1, None), (2, 7), (3, 1), (777, 0)]
+    labels = [(number, int(number % 5 != 0)) for number in range(200)]
+    labels += [(None, 0), (1, None), (2, 7), (3, 1), (777, 0)]
     docs = documents(make, [*rows, *odd_rows()])
     model = train_quality_model(docs, make(LABELS, labels), max_training_rows=150)
     again = train_quality_model(docs.repartition(3), make(LABELS, labels[::-1]), max_training_rows=150)
@@ -92,7 +93,8 @@ def test_without_labels_every_score_is_a_half(make):
 
 def test_held_out_stored_documents_are_classified_well(spark, data_dir):
     labels, scores = dict(stored_rows(data_dir, "labels")), rows_of(queries.quality_scores(spark, data_dir))
-    assert [row[:2] for row in scores] == [(i, zlib.crc32(b"%d" % i) % 5 == 0) for i, _ in sorted(stored_rows(data_dir))]
+    folds = sorted((doc_id, zlib.crc32(b"%d" % doc_id) % 5 == 0) for doc_id, _ in stored_rows(data_dir))
+    assert [row[:2] for row in scores] == folds
     assert {row.doc_id for row in queries.training_labels(spark, data_dir).collect()} == {
         doc_id for doc_id, held_out, *_ in scores if doc_id in labels and not held_out
     }

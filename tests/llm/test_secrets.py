@@ -69,9 +69,12 @@ def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(make):
         f"{ACCESS}{HEX}": "<s>",
     }
     docs = documents(make, [*odd_rows(), *((9008, text) for text in changed), *((None, text) for text in changed)])
-    redacted = redact_secrets(docs, marker="<s>")
+    redacted = redact_secrets(docs, marker="<s>", length="n_chars")
     assert redacted.dtypes == docs.dtypes
-    assert rows_of(redacted) == in_order((row[0], changed.get(row[1], row[1]), *row[2:]) for row in rows_of(docs))
+    assert rows_of(redacted) == in_order(
+        (row[0], changed[row[1]], *row[2:4], len(changed[row[1]]), *row[5:]) if row[1] in changed else row
+        for row in rows_of(docs)
+    )
 
 
 def test_an_empty_table_gives_no_rows(make):

@@ -87,7 +87,7 @@ def test_odd_rows_make_the_round_trip(make, vocabulary, expected_ids):
 
 
 def test_unknown_ids_decode_to_null(make, vocabulary):
-    rows = [(1, None, "x"), (2, [], "x"), (3, [64, -1], "x"), (4, [vocabulary.size], "x"), (5, [None], "x"), (6, [64], "x")]
+    rows = [(number, ids, "noise") for number, ids in enumerate([None, [], [64, -1], [vocabulary.size], [None], [64]])]
     decoded = decode_documents(make("doc_id int, ids array<bigint>, decoded string", rows), vocabulary)
     assert [row[2] for row in rows_of(decoded)] == [None, b"", None, None, None, b"a"]
 
