@@ -74,20 +74,14 @@ def drop_near_duplicates(
     It is the one with the smallest id, null ids last. A hash of the text, and then of the row, breaks ties.
     """
     prints, labelled = _labelled_fingerprints(docs, shingle_words, max_distance, max_bucket)
-    firsts = labelled.groupBy("label").agg(F.expr("min(first).key AS key"))
-    keepers = snapshot(
-        firsts.join(prints.groupBy("key").count(), "key").select("key", "count"),
-        single=F.expr("count_if(count = 1)"),
-        repeated=F.expr("count_if(count > 1)"),
-    )
-
-    def kept(which: str, condition: str) -> DataFrame:
-        return join_on_key(docs, keepers.rows.where(condition), keepers.metrics[which], "left_semi")
-
-    survivors = kept("single", "count = 1").select("document")
-    if keepers.metrics["repeated"]:
+    firsts = labelled.groupBy("label").agg(F.expr("min(first).key AS key")).selectExpr("key", "true AS stays")
+    keys = prints.groupBy("key").count().join(firsts, "key", "left")
+    surplus = snapshot(keys.where("stays IS NULL OR count > 1"), keys=F.count("*"), repeated=F.count("stays"))
+    survivors = join_on_key(docs, surplus.rows, surplus.metrics["keys"], "left_anti").select("document")
+    if surplus.metrics["repeated"]:
+        repeats = join_on_key(docs, surplus.rows.where("stays"), surplus.metrics["repeated"], "left_semi")
         any_one = F.expr("min_by(document, xxhash64(to_json(document))) AS document")
-        survivors = survivors.union(kept("repeated", "count > 1").groupBy("key").agg(any_one).select("document"))
+        survivors = survivors.union(repeats.groupBy("key").agg(any_one).select("document"))
     return survivors.select("document.*")
 
 
