@@ -5,10 +5,14 @@ sends each to the shard that owns it; a shard sees all blocks' entries for its k
 answers are grouped with their block again, in the order in which it asked. Entries travel as packed arrays, one row
 per block and shard, and answers carry no keys. However frequent a key is, it costs its shard one entry per block.
 Blocks are saved before anything is asked, so a task that is run again asks exactly the same.
+
+The block size sets that of the shards too, and a task needs some fifty times as much memory. Doubling it makes the
+rows four times as long and as few, so it should rise with the square root of the corpus, as far as memory allows.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from itertools import count
 
@@ -18,14 +22,30 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchcast.llm.batches import Texts, changes
+from pitchcast.llm.batches import Texts, changes, slices
 
 BLOCK_BYTES = 4 << 20
+_BYTES_PER_ENTRY = 4
+
 
+def fill_blocks(
+    batches: Iterator[pa.RecordBatch], block_bytes: int, kind: str | None = None
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Inside a task: its rows as blocks of about `block_bytes` of `text`, under numbers that no other task uses.
 
-def block_numbers() -> Iterator[int]:
-    """Inside a task: numbers that no other task of the stage hands out."""
-    return count(TaskContext.get().partitionId() << 32)
+    Rows that differ in the column `kind` go to different blocks.
+    """
+    numbers, parts, sizes = count(TaskContext.get().partitionId() << 32), defaultdict(list), Counter()
+    for batch in slices(batches, size=block_bytes // 8 + 1):
+        kinds = batch[kind].to_numpy() if kind else np.zeros(len(batch))
+        for value in np.unique(kinds):
+            parts[value].append(batch.filter(kinds == value))
+            sizes[value] += parts[value][-1]["text"].nbytes
+            if sizes[value] >= block_bytes:
+                del sizes[value]
+                yield next(numbers), pa.concat_batches(parts.pop(value))
+    for rest in parts.values():
+        yield next(numbers), pa.concat_batches(rest)
 
 
 def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -47,9 +67,9 @@ def decompress(packed: bytes, dtype: np.typing.DTypeLike) -> np.ndarray:
     return planes.reshape(width, len(planes) // width).T.ravel().view(dtype)
 
 
-def shard_count(spark: SparkSession, entries: int, per_shard: int) -> int:
-    """Enough shards that each gets about `per_shard` of the `entries` at most, and one for every core."""
-    return max(-(-entries // per_shard), spark.sparkContext.defaultParallelism)
+def shard_count(spark: SparkSession, entries: int, block_bytes: int) -> int:
+    """Enough shards for the `entries` that each needs about the memory of a block, and one for every core."""
+    return max(entries * _BYTES_PER_ENTRY // block_bytes + 1, spark.sparkContext.defaultParallelism)
 
 
 def questions(block: int, sorted_hashes: np.ndarray, shards: int, **entries: np.ndarray) -> pa.RecordBatch:

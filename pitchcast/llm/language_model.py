@@ -19,18 +19,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast.llm import blocks
-from pitchcast.llm.batches import Texts, Words, extend_hash, offsets_of, run_sums, slices
+from pitchcast.llm.batches import Texts, Words, extend_hash, offsets_of, run_sums
 from pitchcast.llm.corpus import ids_and_texts
 from pitchcast.llm.scratch import sparing_disk
 from pitchcast.runtime import snapshot
 
 BASE_SMOOTHING = 0.1
-ENTRIES_PER_SHARD = 1_000_000
 
 # A block holds documents of one role: only scored, counted, or counted but deleted while the weights are learned.
 _SCORED, _RETAINED, _DELETED = range(3)
@@ -84,7 +82,7 @@ def score_texts(
             trained=F.expr(f"coalesce(sum(if(role != {_SCORED}, size, 0)), 0)"),
             retained=F.expr(f"coalesce(sum(if(role = {_RETAINED}, size, 0)), 0)"),
         )
-        shards = blocks.shard_count(spark, corpus.metrics["everything"], ENTRIES_PER_SHARD)
+        shards = blocks.shard_count(spark, corpus.metrics["everything"], block_bytes)
         counts = [
             snapshot(
                 _count_ngrams(corpus.rows, length, shards),
@@ -122,14 +120,12 @@ def mixture_weights(buckets: np.ndarray, ratios: np.ndarray, counts: np.ndarray)
 
 def _token_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of documents as places in a vocabulary of word hashes, in which the end token has place 0."""
-    numbers = blocks.block_numbers()
-    by_role = (batch.filter(pc.equal(batch["role"], role)) for batch in batches for role in range(3))
-    for part in slices(by_role, size=block_bytes):
+    for number, part in blocks.fill_blocks(batches, block_bytes, kind="role"):
         words = Words.of(Texts.of(part["text"]).lowered())
         tokens = np.insert(words.ids + 1, words.bounds[1:], 0)
         yield pa.record_batch(
             {
-                "block": [next(numbers)],
+                "block": [number],
                 "role": [part["role"][0].as_py()],
                 "size": [len(tokens)],
                 "doc_ids": pa.ListArray.from_arrays([0, len(part)], part["doc_id"]),

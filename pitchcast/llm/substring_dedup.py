@@ -26,15 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast.llm import blocks
-from pitchcast.llm.batches import Texts, changes, extend_hash, lists, offsets_of, ranges, run_sums, slices
+from pitchcast.llm.batches import Texts, changes, extend_hash, lists, offsets_of, ranges, run_sums
 from pitchcast.llm.corpus import ids_and_texts
 from pitchcast.llm.scratch import sparing_disk
 from pitchcast.llm.suffix_array import sort_suffixes
 from pitchcast.runtime import materialize, snapshot
 
-ANCHORS_PER_SHARD = 1_000_000
-WINDOWS_PER_SHARD = 1_000_000
-
 _POSITIONS_AT_ONCE = 1 << 15
 _EXCERPTS_AT_ONCE = 1 << 17
 _LAST_ID = np.iinfo(np.int64).max
@@ -98,11 +95,11 @@ def remove_repeated_passages(
             ids_and_texts(docs).mapInArrow(partial(_text_blocks, block_bytes), _BLOCKS),
             size=F.expr("coalesce(sum(size), 0)"),
         )
-        shards = blocks.shard_count(spark, corpus.metrics["size"] // windows_per_run, ANCHORS_PER_SHARD)
+        shards = blocks.shard_count(spark, corpus.metrics["size"] // windows_per_run, block_bytes)
         counted = snapshot(_count_anchors(corpus.rows, shape, shards), repeated=F.expr("coalesce(sum(repeated), 0)"))
         frequencies = counted.rows.drop("repeated")
 
-        shards = blocks.shard_count(spark, counted.metrics["repeated"] * windows_per_run, WINDOWS_PER_SHARD)
+        shards = blocks.shard_count(spark, counted.metrics["repeated"] * windows_per_run, block_bytes)
         schema = "block long, shard long, records binary, owners binary"
         asked = blocks.with_answers(corpus.rows, [frequencies], partial(_send_excerpts, shape, shards), schema)
         repeats = materialize(blocks.answer_by_shard(asked, partial(_find_repeats, shape), "repeats binary"))
@@ -110,7 +107,7 @@ def remove_repeated_passages(
 
 
 def _text_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, part in zip(blocks.block_numbers(), slices(batches, size=block_bytes), strict=False):
+    for number, part in blocks.fill_blocks(batches, block_bytes):
         texts = Texts.of(part["text"])
         yield pa.record_batch(
             {
