@@ -26,6 +26,12 @@ def typed(text: str, data_type: str) -> str:
     return f"try_cast({text} AS {data_type})"
 
 
+def plain_text(text: str) -> str:
+    """A member that was read as text, or null if it was an object or an array, which are read as their JSON."""
+    nested = f"json_object_keys({text}) IS NOT NULL OR json_array_length({text}) IS NOT NULL"
+    return f"if((startswith({text}, '{{') OR startswith({text}, '[')) AND ({nested}), NULL, {text})"
+
+
 @cache
 def parsed(text: str, schema: str) -> str:
     """JSON text as a value of the declared type, with null for just those parts that have another shape.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast.functions.pmf import fold_trials, sum_of_pieces, with_tails
-from pitchcast.runtime import materialize, spread
+from pitchcast.runtime import Snapshot, snapshot, spread
 
 # Groups up to this size are folded whole.
 MAX_TRIALS_PER_ROW = 2048
@@ -40,7 +40,7 @@ def success_distributions(
     columns instead of every group's; a row without trials surely has no success, and null totals.
     """
     grouping = _Grouping(trials, keys, chances, totals, up_to)
-    return grouping.distributions(grouping.largest_group(), MAX_TRIALS_PER_ROW, onto)
+    return grouping.distributions(grouping.large_groups(MAX_TRIALS_PER_ROW), onto)
 
 
 def success_probabilities(
@@ -53,8 +53,8 @@ def success_probabilities(
     """
     checked = trials.selectExpr(*keys, f"if({chance} BETWEEN 0 AND 1, {chance}, NULL) AS chance")
     grouping = _Grouping(checked, keys, ["chance"], ["count(chance) AS valid"])
-    largest = grouping.largest_group()
-    valid = grouping.distributions(largest, max_trials_per_row).where("valid = trials")
+    large = grouping.large_groups(max_trials_per_row)
+    valid = grouping.distributions(large).where("valid = trials")
     tables = valid.select(*keys, "trials", "chance.first", with_tails("chance.pmf").alias("tails"))
 
     # A large group gives as many rows as it has trials, so its range of counts is shared among tasks.
@@ -66,7 +66,7 @@ def success_probabilities(
         "greatest(first, start) AS first",
         f"if(first < start + {step}, slice(tails, int(greatest(start - first, 0)) + 1, {step}), array()) AS tails",
     )
-    if largest > step:
+    if large.metrics["largest"] > step:
         ranges = spread(ranges, *keys, "start")
     cell = "get(tails, int(successes - first))"
     return ranges.selectExpr("*", "explode(sequence(start, stop)) AS successes").selectExpr(
@@ -96,15 +96,16 @@ class _Grouping:
     totals: Sequence[str]
     up_to: int | None = None
 
-    def largest_group(self) -> int:
-        largest = self.trials.groupBy(*self.keys).count().orderBy(F.desc("count")).first()
-        return largest["count"] if largest else 0
+    def large_groups(self, max_trials_per_row: int) -> Snapshot:
+        """The totals of the groups that are too large for one row, and the `largest` size among them, or 0."""
+        groups = self.trials.groupBy(*self.keys).agg(*map(F.expr, ["count(*) AS trials", *self.totals]))
+        return snapshot(groups.where(f"trials > {max_trials_per_row}"), largest=F.expr("coalesce(max(trials), 0)"))
 
-    def distributions(self, largest: int, max_trials_per_row: int, onto: DataFrame | None = None) -> DataFrame:
+    def distributions(self, large_groups: Snapshot, onto: DataFrame | None = None) -> DataFrame:
         trials, keys, totals = self.trials, self.keys, ["count(*) AS trials", *self.totals]
-        if largest <= max_trials_per_row:
+        large, largest = large_groups.rows, large_groups.metrics["largest"]
+        if not largest:
             return self._fold_whole(trials, keys, totals, onto)
-        large = materialize(trials.groupBy(*keys).agg(*map(F.expr, totals)).where(f"trials > {max_trials_per_row}"))
         sized = trials.select(*keys, *self.chances).join(large.select(*keys, "trials"), keys)
         in_pieces = self._fold_in_pieces(sized, largest).join(large, keys)
         if onto is not None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast.functions.columns import smallest_together
-from pitchcast.functions.documents import parsed, typed
+from pitchcast.functions.documents import parsed, plain_text, typed
 from pitchcast.sources.schemas import MATCH_LIST, RUN_KEY, RUN_PREDICTIONS, SCORELINES, SHOT_DOCUMENT
 
 # Each column's source in a document's element, and its type.
@@ -132,11 +132,13 @@ def rejected_matches(match: DataFrame, usable: DataFrame) -> DataFrame:
 
 
 def _typed_records(elements: DataFrame, columns: dict[str, tuple[str, str]], *others: str) -> DataFrame:
-    values = (f"{typed(source, data_type)} AS {name}" for name, (source, data_type) in columns.items())
+    values = (
+        f"{plain_text(source) if data_type == 'string' else typed(source, data_type)} AS {name}"
+        for name, (source, data_type) in columns.items()
+    )
     failures = {
         f"{name} IS NULL AND {source} IS NOT NULL": f"struct('{name}' AS column_name, {source} AS value)"
-        for name, (source, data_type) in columns.items()
-        if data_type != "string"
+        for name, (source, _) in columns.items()
     }
     listed = ", ".join(f"if({failed}, {misfit}, NULL)" for failed, misfit in failures.items())
     misfits = f"if({' OR '.join(failures)}, array_compact(array({listed})), NULL) AS misfits"

@@ -143,7 +143,7 @@ class Warehouse:
         return f"{self.root}/{name}/{uuid.uuid4().hex}"
 
     def drop_superseded(self) -> None:
-        """Remove the files that this object wrote and that no table uses any more. Call it between transactions.
+        """Remove the files that this object wrote and no table uses any more. Call it while nothing is being written.
 
         Adopted files and those of other processes are never removed. DataFrames read before may no longer be used.
         """

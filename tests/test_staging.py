@@ -114,3 +114,8 @@ def test_odd_values_are_typed_alike_whether_or_not_the_rest_of_the_document_fits
     records = staging.match_records(make("base_matches", [(1, 1, 1, json.dumps(listed), "v")]))
     assert rows_of(records, "id", "is_result") == [(0, True), (1, False), (2, None), (3, None)]
     assert rows_of(staging.rejected_values(records)) == [(2, "is_result", "yes"), (3, "is_result", "1")]
+
+    shots = {"h": [{"id": "1", "result": {"a": 1}, "situation": "[set] piece"}]}
+    records = staging.shot_records(make("base_shots", [(1, 1, json.dumps(shots), "v")]))
+    assert rows_of(records, "result", "situation") == [(None, "[set] piece")]
+    assert rows_of(staging.rejected_values(records)) == [(1, "result", '{"a":1}')]
