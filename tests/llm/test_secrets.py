@@ -62,7 +62,7 @@ def test_ownership_separates_examples_from_live_credentials(make, no_broadcasts)
     ]
 
 
-def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(make):
+def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(make, no_broadcasts):
     changed = {
         f'😀 token = "{HEX}" é {ACCESS}': '😀 <s>" é <s>',
         f"{VENDOR}\n{HEX}!": "<s>\n<s>!",

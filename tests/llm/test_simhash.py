@@ -104,7 +104,7 @@ def test_groups_match_brute_force_on_odd_rows(make):
     assert len({row[1] for row in expected if row[2] == 1}) > 3
 
 
-def test_exactly_one_row_of_each_group_stays(make):
+def test_exactly_one_row_of_each_group_stays(make, no_broadcasts):
     rows = corpus_with_near_copies()
     groups = groups_of([plain_fingerprint(text) for _, text in rows], 3)
     firsts = {groups[plain_fingerprint(row[1])]: row for row in reversed(in_order(rows))}
