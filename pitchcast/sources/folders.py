@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Collection
+from contextlib import closing
 from urllib.parse import unquote, urlsplit
 
 from py4j.protocol import Py4JJavaError
@@ -52,25 +53,27 @@ class Folder:
         The store itself refuses the name, in one step: by a hard link on local disk, by a rename on HDFS, and
         elsewhere by an upload that must not overwrite, which an object store has to support as a conditional write.
         """
-        scheme = urlsplit(self.uri).scheme
-        draft = f"_draft-{uuid.uuid4().hex}" if scheme in ("file", *_ATOMIC_RENAME) else name
+        scheme, draft = urlsplit(self.uri).scheme, f"_draft-{uuid.uuid4().hex}"
+        if scheme != "file" and scheme not in _ATOMIC_RENAME:
+            self._create(name, text)
+            return
+        self._create(draft, text)
+        try:
+            if scheme == "file":
+                os.link(*(self._child(each).toUri().getPath() for each in (draft, name)))
+            elif not self._fs.rename(self._child(draft), self._child(name)):
+                raise FileExistsError(f"{self.uri}/{name} was written by someone else")
+        finally:
+            self._fs.delete(self._child(draft), False)
+
+    def _create(self, name: str, text: str) -> None:
         try:
-            stream = self._fs.create(self._child(draft), False)
-            try:
+            with closing(self._fs.create(self._child(name), False)) as stream:
                 stream.write(text.encode())
-            finally:
-                stream.close()
         except Py4JJavaError as error:
             if name in self:
                 raise FileExistsError(f"{self.uri}/{name} was written by someone else") from error
             raise
-        if scheme == "file":
-            try:
-                os.link(*(self._child(each).toUri().getPath() for each in (draft, name)))
-            finally:
-                self._fs.delete(self._child(draft), False)
-        elif draft != name and not self._fs.rename(self._child(draft), self._child(name)):
-            raise FileExistsError(f"{self.uri}/{name} was written by someone else")
 
     def _child(self, name: str):
         return self._path_of(f"{self.uri}/{name}")
