@@ -3,18 +3,24 @@
 The corpus is saved as blocks of a few megabytes of whole documents. A block reduces itself to its distinct keys and
 sends each to the shard that owns it; a shard sees all blocks' entries for its keys and answers every entry; and the
 answers are grouped with their block again, in the order in which it asked. Entries travel as packed arrays, one row
-per block and shard, and answers carry no keys. However frequent a key is, it costs its shard one entry per block.
-Blocks are saved before anything is asked, so a task that is run again asks exactly the same.
+per block and shard, and answers carry no keys. Blocks are saved before anything is asked, so a task that is run again
+asks exactly the same.
 
-The block size sets that of the shards too, and a task needs some fifty times as much memory. Doubling it makes the
-rows four times as long and as few, so it should rise with the square root of the corpus, as far as memory allows.
+With very many blocks and shards those rows would shrink to single entries, and a frequent key would bring its shard
+one from every block. Entries then pass through relays. A relay takes one range of keys from one group of senders,
+merges equal keys, asks on their behalf as if it were a block, and hands the answers back. So whatever the size of the
+corpus, no task deals with much more than `MAX_FAN` others, nor sees one key more often than that.
+
+The block size sets that of the relays and shards too, and a task needs some fifty times as much memory.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +31,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchcast.llm.batches import Texts, changes, slices
 
 BLOCK_BYTES = 4 << 20
+# Blocks reach the shards directly up to about 32 GiB of text, and through one layer of relays up to about 256 TiB.
+MAX_FAN = 1 << 13
 _BYTES_PER_ENTRY = 4
 
 
+class Hop(NamedTuple):
+    """One step towards the shards: a receiver for each of `ranges` ranges of keys and each of `groups` of senders."""
+
+    ranges: int
+    groups: int
+
+
+class Merged(NamedTuple):
+    """What a relay asks in turn, and how it makes a row of answers per entry received from one per entry asked."""
+
+    keys: np.ndarray
+    entries: dict[str, np.ndarray]
+    hand_back: Callable[[np.ndarray], np.ndarray]
+
+
+class Topic(NamedTuple):
+    """How relays `merge` the rows of a question, and how a shard, which `reads` some columns, gives its `answer`.
+
+    That has a packed column for each of `answers`, and one made by `once` for each of `figures`.
+    """
+
+    merge: Callable[[pa.Table], Merged]
+    reads: tuple[str, ...]
+    answer: Callable[[pa.Table], dict]
+    answers: tuple[str, ...]
+    figures: tuple[str, ...] = ()
+
+    @property
+    def schema(self) -> str:
+        packed, summed = (f"{name} binary" for name in self.answers), (f"{name} long" for name in self.figures)
+        return ", ".join(["block long", "shard long", *packed, *summed])
+
+
 def fill_blocks(
     batches: Iterator[pa.RecordBatch], block_bytes: int, kind: str | None = None
 ) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -67,17 +108,31 @@ def decompress(packed: bytes, dtype: np.typing.DTypeLike) -> np.ndarray:
     return planes.reshape(width, len(planes) // width).T.ravel().view(dtype)
 
 
-def shard_count(spark: SparkSession, entries: int, block_bytes: int) -> int:
-    """Enough shards for the `entries` that each needs about the memory of a block, and one for every core."""
-    return max(entries * _BYTES_PER_ENTRY // block_bytes + 1, spark.sparkContext.defaultParallelism)
+def plan_hops(spark: SparkSession, blocks: int, entries: int, block_bytes: int) -> list[Hop]:
+    """The fewest hops from so many `blocks` to the shards, each of which is the only receiver of its range.
 
+    There are enough shards for the `entries` that each needs about the memory of a block, and one for every core.
+    """
+    shards = max(entries * _BYTES_PER_ENTRY // block_bytes + 1, spark.sparkContext.defaultParallelism)
+    widest = max(blocks, shards)
+    hops = next(number for number in count(1) if MAX_FAN**number >= widest)
+    fan_out, fan_in = (math.ceil(width ** (1 / hops)) for width in (shards, widest))
+    return [Hop(fan_out**hop, fan_in ** (hops - hop)) for hop in range(1, hops + 1)]
 
-def questions(block: int, sorted_hashes: np.ndarray, shards: int, **entries: np.ndarray) -> pa.RecordBatch:
-    """Rows of `block`, `shard` and packed `entries`. Each shard owns an equal range of the unsigned hashes."""
-    owners = ((sorted_hashes >> 32) * shards >> 32).view(np.int64)
+
+def question_schema(*entries: str) -> str:
+    """The columns that `questions` gives for entries of these names."""
+    return ", ".join(["block long", "shard long", "kind byte", *(f"{name} binary" for name in ("keys", *entries))])
+
+
+def questions(block: int, keys: np.ndarray, hop: Hop, kind: int = 0, **entries: np.ndarray) -> pa.RecordBatch:
+    """A row per range of the sorted, unsigned `keys`, with them and their `entries` packed. Relays mix no `kind`s."""
+    owners = ((keys >> 32) * hop.ranges >> 32).view(np.int64)
     starts = np.flatnonzero(changes(owners))
-    packed = {name: pack_runs(values, np.append(starts, len(owners))) for name, values in entries.items()}
-    return pa.record_batch({"block": np.full(len(starts), block), "shard": owners[starts], **packed})
+    offsets = np.append(starts, len(keys))
+    address = {"block": np.full(len(starts), block), "shard": owners[starts], "kind": np.full(len(starts), kind, "i1")}
+    packed = {name: pack_runs(values, offsets) for name, values in {"keys": keys, **entries}.items()}
+    return pa.record_batch(address | packed)
 
 
 def pack_runs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -92,13 +147,49 @@ def unpack_runs(column: pa.ChunkedArray, dtype: np.typing.DTypeLike, width: int
     return data.view(dtype), offsets // (np.dtype(dtype).itemsize * width)
 
 
-def answer_by_shard(asked: DataFrame, answer: Callable[[pa.Table], dict], columns: str) -> DataFrame:
-    """For each row of `asked`: `block`, `shard` and the `columns` that `answer` gives, seeing the shard's rows."""
+def ask_shards(asked: DataFrame, hops: list[Hop], topic: Topic) -> DataFrame:
+    """For each of the `questions` that were `asked` of the first hop: `block`, `shard` and the topic's answer."""
 
     def reply(shard: pa.Table) -> pa.Table:
-        return pa.table({"block": shard["block"], "shard": shard["shard"], **answer(shard)})
-
-    return asked.groupBy("shard").applyInArrow(reply, f"block long, shard long, {columns}")
+        return pa.table({"block": shard["block"], "shard": shard["shard"], **topic.answer(shard)})
+
+    def forward(rows: pa.Table) -> pa.Table:
+        merged, relay, kind = topic.merge(rows.sort_by("block")), rows["relay"][0].as_py(), rows["kind"][0].as_py()
+        return pa.Table.from_batches([questions(relay, merged.keys, hops[1], kind, **merged.entries)])
+
+    def hand_back(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        # Sorted rows merge exactly as they did on the way out, so a relay has nothing to remember.
+        rows, replies = rows.sort_by("block"), replies.sort_by("shard")
+        merged, (_, offsets) = topic.merge(rows), unpack_runs(rows["keys"], np.uint64)
+        handed = {"block": rows["block"], "shard": rows["shard"]}
+        for name in topic.answers:
+            data, _ = unpack_runs(replies[name], np.uint8)
+            per_entry = data.reshape(len(merged.keys), len(data) // len(merged.keys))
+            handed[name] = pack_runs(merged.hand_back(per_entry), offsets)
+        return pa.table(handed | {name: once(replies[name].to_numpy().sum(), len(rows)) for name in topic.figures})
+
+    if len(hops) == 1:
+        return asked.select("block", "shard", *topic.reads).groupBy("shard").applyInArrow(reply, topic.schema)
+    groups = hops[0].groups
+    relayed = asked.selectExpr(f"(shard * {groups} + pmod(xxhash64(block), {groups})) * 256 + kind AS relay", "*")
+    replies = ask_shards(relayed.groupBy("relay").applyInArrow(forward, asked.schema), hops[1:], topic)
+    return relayed.groupBy("relay").cogroup(replies.groupBy("block")).applyInArrow(hand_back, topic.schema)
+
+
+def merge_counts(rows: pa.Table) -> Merged:
+    """The merge for entries whose `counts` add up, and in which equal keys get equal answers."""
+    keys, counts, _ = counted_keys(rows)
+    numbers = key_numbers(keys)
+    distinct = np.empty(numbers.max() + 1, np.uint64)
+    distinct[numbers] = keys
+    return Merged(distinct, {"counts": key_totals(numbers, counts)}, lambda answers: answers[numbers])
+
+
+def counted_keys(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The unpacked `keys`, `counts` and the offsets of the rows. Blocks count in 32 bits, and relays in 64."""
+    keys, offsets = unpack_runs(rows["keys"], np.uint64)
+    counts, _ = unpack_runs(rows["counts"], np.uint8)
+    return keys, counts.view(f"i{len(counts) // len(keys)}"), offsets
 
 
 def with_answers(

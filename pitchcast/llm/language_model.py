@@ -78,14 +78,15 @@ def score_texts(
     with sparing_disk(spark):
         corpus = snapshot(
             texts.mapInArrow(partial(_token_blocks, block_bytes), _BLOCKS),
+            blocks=F.count("*"),
             everything=F.expr("coalesce(sum(size), 0)"),
             trained=F.expr(f"coalesce(sum(if(role != {_SCORED}, size, 0)), 0)"),
             retained=F.expr(f"coalesce(sum(if(role = {_RETAINED}, size, 0)), 0)"),
         )
-        shards = blocks.shard_count(spark, corpus.metrics["everything"], block_bytes)
+        hops = blocks.plan_hops(spark, corpus.metrics["blocks"], corpus.metrics["everything"], block_bytes)
         counts = [
             snapshot(
-                _count_ngrams(corpus.rows, length, shards),
+                _count_ngrams(corpus.rows, length, hops),
                 trained=F.expr("coalesce(sum(distinct_trained), 0)"),
                 retained=F.expr("coalesce(sum(distinct_retained), 0)"),
             )
@@ -151,20 +152,18 @@ def _previous(values: np.ndarray, bounds: np.ndarray, at_start: int) -> np.ndarr
     return shifted
 
 
-def _count_ngrams(corpus: DataFrame, length: int, shards: int) -> DataFrame:
+def _count_ngrams(corpus: DataFrame, length: int, hops: list[blocks.Hop]) -> DataFrame:
     """The `trained` count of every block's distinct n-grams, and for deleted blocks their `retained` count too."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks.each_block(batches):
             keys, counts = np.unique(_ngram_hashes(block, length)[1][-1], return_counts=True)
-            asked = blocks.questions(block["block"], keys, shards, keys=keys, counts=counts.astype(np.int32))
-            yield asked.append_column("role", pa.repeat(block["role"], len(asked)))
+            yield blocks.questions(block["block"], keys, hops[0], block["role"], counts=counts.astype(np.int32))
 
     def answer(shard: pa.Table) -> dict:
-        keys, offsets = blocks.unpack_runs(shard["keys"], np.uint64)
-        counts, _ = blocks.unpack_runs(shard["counts"], np.int32)
-        numbers, row_roles = blocks.key_numbers(keys), shard["role"].to_numpy()
-        roles = np.repeat(row_roles.astype(np.int8), np.diff(offsets))
+        keys, counts, offsets = blocks.counted_keys(shard)
+        numbers, row_roles = blocks.key_numbers(keys), shard["kind"].to_numpy()
+        roles = np.repeat(row_roles, np.diff(offsets))
         trained = blocks.key_totals(numbers, counts * (roles != _SCORED))
         retained = blocks.key_totals(numbers, counts * (roles == _RETAINED))
         deleted_offsets = offsets_of(np.diff(offsets) * (row_roles == _DELETED))
@@ -175,9 +174,14 @@ def _count_ngrams(corpus: DataFrame, length: int, shards: int) -> DataFrame:
             "distinct_retained": blocks.once(np.count_nonzero(retained), len(shard)),
         }
 
-    asked = corpus.mapInArrow(ask, "block long, shard long, keys binary, counts binary, role long")
-    columns = "trained binary, retained binary, distinct_trained long, distinct_retained long"
-    return blocks.answer_by_shard(asked, answer, columns)
+    topic = blocks.Topic(
+        merge=blocks.merge_counts,
+        reads=("kind", "keys", "counts"),
+        answer=answer,
+        answers=("trained", "retained"),
+        figures=("distinct_trained", "distinct_retained"),
+    )
+    return blocks.ask_shards(corpus.mapInArrow(ask, blocks.question_schema("counts")), hops, topic)
 
 
 def _token_counts(block: dict, answers: tuple[np.ndarray, ...]) -> tuple[np.ndarray, list[np.ndarray]]:

@@ -93,16 +93,24 @@ def remove_repeated_passages(
     with sparing_disk(spark):
         corpus = snapshot(
             ids_and_texts(docs).mapInArrow(partial(_text_blocks, block_bytes), _BLOCKS),
+            blocks=F.count("*"),
             size=F.expr("coalesce(sum(size), 0)"),
         )
-        shards = blocks.shard_count(spark, corpus.metrics["size"] // windows_per_run, block_bytes)
-        counted = snapshot(_count_anchors(corpus.rows, shape, shards), repeated=F.expr("coalesce(sum(repeated), 0)"))
+        hops_for = partial(blocks.plan_hops, spark, corpus.metrics["blocks"], block_bytes=block_bytes)
+        hops = hops_for(corpus.metrics["size"] // windows_per_run)
+        counted = snapshot(_count_anchors(corpus.rows, shape, hops), repeated=F.expr("coalesce(sum(repeated), 0)"))
         frequencies = counted.rows.drop("repeated")
 
-        shards = blocks.shard_count(spark, counted.metrics["repeated"] * windows_per_run, block_bytes)
-        schema = "block long, shard long, records binary, owners binary"
-        asked = blocks.with_answers(corpus.rows, [frequencies], partial(_send_excerpts, shape, shards), schema)
-        repeats = materialize(blocks.answer_by_shard(asked, partial(_find_repeats, shape), "repeats binary"))
+        hops = hops_for(counted.metrics["repeated"] * windows_per_run)
+        schema = blocks.question_schema("records", "owners")
+        asked = blocks.with_answers(corpus.rows, [frequencies], partial(_send_excerpts, shape, hops[0]), schema)
+        topic = blocks.Topic(
+            merge=partial(_merge_excerpts, shape),
+            reads=("records", "owners"),
+            answer=partial(_find_repeats, shape),
+            answers=("repeats",),
+        )
+        repeats = materialize(blocks.ask_shards(asked, hops, topic))
     return blocks.with_answers(corpus.rows, [frequencies, repeats], partial(_cut_block, shape), _RESULT)
 
 
@@ -161,26 +169,32 @@ def _anchored_runs(texts: Texts, doc_ids: pa.Array, shape: _Shape) -> tuple[np.n
     return starts[usable], windows[usable], _hash_at(texts.data, anchors[starts[usable]], shape.anchor)
 
 
-def _count_anchors(corpus: DataFrame, shape: _Shape, shards: int) -> DataFrame:
+def _count_anchors(corpus: DataFrame, shape: _Shape, hops: list[blocks.Hop]) -> DataFrame:
     """For each block's distinct anchors: 0 if the corpus has it once, 2 if it is hot, else 1."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks.each_block(batches):
             keys, counts = np.unique(_anchored_runs(*_texts_of(block), shape)[2], return_counts=True)
-            yield blocks.questions(block["block"], keys, shards, keys=keys, counts=counts.astype(np.int32))
+            yield blocks.questions(block["block"], keys, hops[0], counts=counts.astype(np.int32))
 
     def answer(shard: pa.Table) -> dict:
-        keys, offsets = blocks.unpack_runs(shard["keys"], np.uint64)
+        keys, counts, offsets = blocks.counted_keys(shard)
         numbers = blocks.key_numbers(keys)
-        totals = blocks.key_totals(numbers, blocks.unpack_runs(shard["counts"], np.int32)[0])
+        totals = blocks.key_totals(numbers, counts)
         frequencies = (totals > 1).view(np.uint8) + (totals > shape.hot_anchor)
         return {
             "frequencies": blocks.pack_runs(frequencies[numbers], offsets),
             "repeated": blocks.once(totals[totals > 1].sum(), len(shard)),
         }
 
-    asked = corpus.mapInArrow(ask, "block long, shard long, keys binary, counts binary")
-    return blocks.answer_by_shard(asked, answer, "frequencies binary, repeated long")
+    topic = blocks.Topic(
+        merge=blocks.merge_counts,
+        reads=("keys", "counts"),
+        answer=answer,
+        answers=("frequencies",),
+        figures=("repeated",),
+    )
+    return blocks.ask_shards(corpus.mapInArrow(ask, blocks.question_schema("counts")), hops, topic)
 
 
 def _excerpts(texts: Texts, doc_ids: pa.Array, shape: _Shape, frequencies: np.ndarray) -> _Excerpts:
@@ -201,17 +215,33 @@ def _excerpts(texts: Texts, doc_ids: pa.Array, shape: _Shape, frequencies: np.nd
         records, places = _distinct_rows(np.vstack([records, fresh]))
         numbers[part] = places[known:]
 
+    records, numbers, routes = _by_route(records, numbers, routes)
+    return _Excerpts(starts, windows, owners, numbers, records, _smallest(owners, numbers, len(records)), routes)
+
+
+def _by_route(records: np.ndarray, numbers: np.ndarray, routes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct `records` in the order of their occurrences' `routes`, each occurrence's new number, and the routes."""
     distinct_routes = np.zeros(len(records), np.uint64)
     distinct_routes[numbers] = routes
-    by_route = np.argsort(distinct_routes, kind="stable")
-    numbers = np.argsort(by_route)[numbers]
-    first_owners = _smallest(owners, numbers, len(records))
-    return _Excerpts(starts, windows, owners, numbers, records[by_route], first_owners, distinct_routes[by_route])
+    order = np.argsort(distinct_routes, kind="stable")
+    return records[order], np.argsort(order)[numbers], distinct_routes[order]
 
 
-def _send_excerpts(shape: _Shape, shards: int, block: dict, frequencies: np.ndarray) -> pa.RecordBatch:
+def _send_excerpts(shape: _Shape, hop: blocks.Hop, block: dict, frequencies: np.ndarray) -> pa.RecordBatch:
     found = _excerpts(*_texts_of(block), shape, frequencies)
-    return blocks.questions(block["block"], found.routes, shards, records=found.records, owners=found.first_owners)
+    return blocks.questions(block["block"], found.routes, hop, records=found.records, owners=found.first_owners)
+
+
+def _merge_excerpts(shape: _Shape, rows: pa.Table) -> blocks.Merged:
+    """Ask about each distinct excerpt once, for its first owner. To any later owner all its windows are repeats."""
+    received, _ = blocks.unpack_runs(rows["records"], np.uint8, shape.record)
+    routes, _ = blocks.unpack_runs(rows["keys"], np.uint64)
+    owners, _ = blocks.unpack_runs(rows["owners"], np.int64)
+    records, numbers, routes = _by_route(*_distinct_rows(received.reshape(-1, shape.record)), routes)
+    first_owners = _smallest(owners, numbers, len(records))
+    later = (owners > first_owners[numbers])[:, None]
+    entries = {"records": records, "owners": first_owners}
+    return blocks.Merged(routes, entries, lambda repeats: np.where(later, np.uint8(0xFF), repeats[numbers]))
 
 
 def _find_repeats(shape: _Shape, shard: pa.Table) -> dict:
