@@ -4,8 +4,10 @@ Documents are tokenised and packed into sequences of one length. A keyed permuta
 slot, and each range of slots is written as one file of fixed stride. A trainer reads the files front to back, and
 the number of sequences that it has consumed is all it needs to resume.
 
+    FOLDER/plan.json              the settings and a digest of all sequences, written first
     FOLDER/shard-000000.bin ...   little-endian token ids, one sequence after the other
-    FOLDER/index/                 Parquet, one row per sequence
+    FOLDER/index/PART/            Parquet, one row per sequence
+    FOLDER/pass-0 ...             says that a range of shards is finished, and names its part of the index
     FOLDER/manifest.json          the `ShardLayout`, written last: without it the folder is incomplete
 """
 
@@ -24,7 +26,7 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchcast.llm.batches import Texts, changes, lists, offsets_of, ranges, slices
@@ -32,11 +34,13 @@ from pitchcast.llm.byte_bpe import ByteBpe
 from pitchcast.llm.feistel import permute
 from pitchcast.llm.scratch import sparing_disk
 from pitchcast.llm.tokenization import ENCODE_BYTES, valid_texts
-from pitchcast.runtime import materialize, parallelism, scratch_scope
+from pitchcast.runtime import parallelism, scratch_scope, snapshot
 from pitchcast.sources.folders import Folder
 
 # Bounds the table of first sequence numbers. Beyond it packs grow, which costs no memory as they are streamed.
 MAX_PACKS = 1 << 17
+_DOCUMENTS_PER_TASK = 100_000
+_PLAN, _MANIFEST = "plan.json", "manifest.json"
 
 _SEQUENCES = "pack int, place long, n_tokens int, doc_ids array<long>, tokens binary"
 _SLOTTED = "slot long, sequence long, n_tokens int, doc_ids array<long>"
@@ -74,13 +78,14 @@ def write_token_shards(
     documents_per_pack: int = 1000,
     passes: int = 3,
 ) -> DataFrame:
-    """Write all of `docs` to a `folder` that holds no shards yet, and return the index of the sequences.
+    """Write all of `docs` to a `folder` that holds no finished shards yet, and return the index of the sequences.
 
     The index has `slot`, `sequence` (its number before shuffling), `n_tokens` (without padding), `doc_ids`, `shard`,
     `byte_offset` and `tokens_sha256`. Documents are dealt by hash to packs of about `documents_per_pack`. Each is
     followed by the end-of-text id, `vocabulary.size`, which also pads the last sequence of a pack; nothing is cut off.
     The bytes depend only on the rows and these settings, not on partitioning or retries. The shards are written in
-    `passes` ranges, so that only that share of the tokens is in a shuffle at once.
+    `passes` ranges, so that only that share of the tokens is in a shuffle at once. After a stop, the same call
+    tokenises again but skips the finished ranges. Other rows or settings are refused with `FileExistsError`.
 
     A null or empty text is just its end-of-text token. Repeated rows are written as often as they occur, and null ids
     are listed as null. Other columns are ignored, and an empty table gives a manifest of no sequences.
@@ -89,41 +94,61 @@ def write_token_shards(
         raise ValueError("Lengths, sizes and passes must be positive")
     spark = docs.sparkSession
     target = Folder(spark, folder)
-    if "index" in target:
+    if _MANIFEST in target:
         raise FileExistsError(f"{target.uri} already holds token shards")
     dtype = "<u2" if vocabulary.size < 1 << 16 else "<u4"
-    packs = min(docs.count() // documents_per_pack + 1, MAX_PACKS)
+    documents = docs.count()
+    packs = min(documents // documents_per_pack + 1, MAX_PACKS)
     dealt = (
         valid_texts(docs)
         .selectExpr("*", "xxhash64(doc_id, text) AS turn")
         .selectExpr("*", f"int(pmod(turn, {packs})) AS pack")
-        .repartitionById(min(packs, parallelism(spark)), "pack")
+        .repartitionById(min(packs, max(parallelism(spark), documents // _DOCUMENTS_PER_TASK)), "pack")
         .sortWithinPartitions("pack", "turn", "doc_id")
     )
 
     with sparing_disk(spark), scratch_scope():
-        packed = materialize(dealt.mapInArrow(partial(_pack, vocabulary, sequence_length, dtype), _SEQUENCES))
-        sizes = dict(packed.groupBy("pack").count().collect())
+        packed = snapshot(
+            dealt.mapInArrow(partial(_pack, vocabulary, sequence_length, dtype), _SEQUENCES),
+            digest=F.expr("coalesce(bit_xor(xxhash64(pack, place, doc_ids, tokens)), 0)"),
+        )
+        sizes = dict(packed.rows.groupBy("pack").count().collect())
         firsts = offsets_of([sizes.get(pack, 0) for pack in range(packs)])
         layout = ShardLayout(int(firsts[-1]), sequence_length, sequences_per_shard, dtype, vocabulary.size, key)
+        _claim(target, json.dumps(asdict(layout) | {"passes": passes, **packed.metrics}))
         step = max(-(-layout.shards // passes), 1)
-        for first in range(0, max(layout.shards, 1), step):
+        for number, first in enumerate(range(0, max(layout.shards, 1), step)):
+            if _pass_name(number) in target:
+                continue
             slots = range(first * sequences_per_shard, (first + step) * sequences_per_shard)
+            # Each attempt has its own part, so what a stopped one left behind is never read.
+            part = f"index/{uuid.uuid4().hex}"
             (
-                packed.mapInArrow(partial(_in_slots, slots, firsts, key), f"{_SLOTTED}, tokens binary")
+                packed.rows.mapInArrow(partial(_in_slots, slots, firsts, key), f"{_SLOTTED}, tokens binary")
                 .repartitionById(step, F.expr(f"int(slot DIV {sequences_per_shard} - {first})"))
                 .sortWithinPartitions("slot")
                 .mapInArrow(partial(_write_shard, target.uri, layout), _INDEX)
-                .write.parquet(f"{target.uri}/index", mode="append")
+                .write.parquet(f"{target.uri}/{part}")
             )
-    target.publish_text("manifest.json", json.dumps(asdict(layout)))
-    return spark.read.schema(_INDEX).parquet(f"{target.uri}/index")
+            target.publish_text(_pass_name(number), part)
+    target.publish_text(_MANIFEST, json.dumps(asdict(layout)))
+    return read_index(spark, target.uri)
+
+
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The index of a finished folder of shards, as `write_token_shards` returned it."""
+    target = Folder(spark, folder)
+    if _MANIFEST not in target:
+        raise FileNotFoundError(f"{target.uri} holds no finished token shards")
+    passes = map(_pass_name, range(json.loads(target.read_text(_PLAN))["passes"]))
+    parts = [f"{target.uri}/{target.read_text(name)}" for name in passes if name in target]
+    return spark.read.schema(_INDEX).parquet(*parts)
 
 
 def read_layout(folder: str) -> ShardLayout:
     """The manifest of a finished folder of shards."""
     store, path = _locate(folder)
-    with store.open_input_stream(f"{path}/manifest.json") as manifest:
+    with store.open_input_stream(f"{path}/{_MANIFEST}") as manifest:
         return ShardLayout(**json.loads(manifest.read()))
 
 
@@ -140,6 +165,14 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
                 yield from np.frombuffer(records, layout.dtype).reshape(-1, layout.sequence_length)
 
 
+def _claim(target: Folder, plan: str) -> None:
+    """Record what the folder is going to hold, or make sure that a stopped job meant the same."""
+    if _PLAN not in target:
+        target.publish_text(_PLAN, plan)
+    elif target.read_text(_PLAN) != plan:
+        raise FileExistsError(f"{target.uri} holds unfinished shards of other rows or settings")
+
+
 def _pack(vocabulary: ByteBpe, length: int, dtype: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents sorted by pack, as numbered sequences."""
 
@@ -227,6 +260,10 @@ def _shard_name(shard: int) -> str:
     return f"shard-{shard:06d}.bin"
 
 
+def _pass_name(number: int) -> str:
+    return f"pass-{number}"
+
+
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:
     """PyArrow's file system and path for a local path or a Hadoop-style URI."""
     if ":/" not in folder:

@@ -7,8 +7,10 @@ import pytest
 
 from pitchcast.llm import queries
 from pitchcast.llm.feistel import permute
-from pitchcast.llm.token_shards import read_layout, read_sequences, write_token_shards
+from pitchcast.llm.token_shards import read_index, read_layout, read_sequences, write_token_shards
+from pitchcast.sources.folders import Folder
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows
+from tests.support import Stopped, stop_at_call
 
 SMALL = {"sequence_length": 64, "sequences_per_shard": 500, "documents_per_pack": 10}
 
@@ -70,6 +72,24 @@ def test_shards_hold_every_row_whole_whatever_the_partitioning(spark, make, voca
         write_token_shards(documents(make, rows), str(one), vocabulary)
 
 
+def test_a_stopped_write_resumes_after_its_finished_passes_and_refuses_other_rows(spark, make, vocabulary, tmp_path):
+    rows, folder = [(number, prose(number, 40)) for number in range(30)], str(tmp_path)
+    settings = SMALL | {"sequences_per_shard": 8}
+    # The stop comes when the second pass has written its shards and its index, but is not yet marked as finished.
+    with stop_at_call(Folder, "publish_text", 3), pytest.raises(Stopped):
+        write_token_shards(documents(make, rows), folder, vocabulary, **settings)
+    written = (tmp_path / "shard-000000.bin").stat().st_mtime_ns
+    with pytest.raises(FileNotFoundError):
+        read_index(spark, folder)
+    with pytest.raises(FileExistsError, match="other rows"):
+        write_token_shards(documents(make, [(0, f"{rows[0][1]}!"), *rows[1:]]), folder, vocabulary, **settings)
+
+    index = write_token_shards(documents(make, rows), folder, vocabulary, **settings).collect()
+    assert (tmp_path / "shard-000000.bin").stat().st_mtime_ns == written
+    assert sorted(row.slot for row in index) == [*range(read_layout(folder).sequences)]
+    assert sorted(texts_in(folder, index, vocabulary)) == sorted(text for _, text in rows)
+
+
 def test_an_empty_table_gives_a_manifest_without_sequences(make, vocabulary, tmp_path):
     assert write_token_shards(documents(make, []), str(tmp_path), vocabulary).count() == 0
     assert read_layout(str(tmp_path)).sequences == 0 and list(read_sequences(str(tmp_path))) == []
