@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast.models.definitions import DEFAULT_WINDOW, Forecaster
-from pitchcast.models.forecasts import listed_forecasts
+from pitchcast.models.forecasts import listed_forecasts, with_run_values
 from pitchcast.operators.windows import TrainingWindows
 
 
@@ -24,4 +24,4 @@ class Benchmark(Forecaster):
         return listed_forecasts(frequencies.agg(F.expr(f"sort_array(collect_list({scoreline})) AS scorelines")))
 
     def predict(self, fitted: DataFrame, fixtures: DataFrame) -> DataFrame:
-        return fixtures.join(fitted, ["league_id", "date"])
+        return with_run_values(fixtures, fitted)

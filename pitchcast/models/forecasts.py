@@ -15,11 +15,14 @@ from pitchcast.functions.scorelines import chance_of, listed_outcomes, log_loss,
 from pitchcast.models.parameters import SHARED_KINDS, TEAM_KINDS
 from pitchcast.operators.resimulation import scoreline_grid, with_poisson_distributions
 from pitchcast.operators.selection import match_results
+from pitchcast.operators.skew import salted_join
 from pitchcast.operators.windows import OTHER_TEAM, recent_appearances, team_label
 from pitchcast.runtime import spread, spread_in_order
 from pitchcast.sources.schemas import FORECAST_KEY, RUN_ORDER
 
 FIXTURE = ["league_id", "date", "match_id", "home_team_id", "away_team_id"]
+# A matchday with more fixtures is split among tasks where it meets its runs, as each fixture gives many rows there.
+FIXTURES_PER_SALT = 20_000
 
 # The seven parameters that one fixture's forecast depends on, and the rates that they give.
 TERMS = [*SHARED_KINDS, *(f"{role}_{kind}" for role in ("host", "guest") for kind in TEAM_KINDS)]
@@ -52,10 +55,16 @@ def fixture_terms(parameters: DataFrame, fixtures: DataFrame) -> DataFrame:
         for kind in TEAM_KINDS
     ]
     key = [name for name in ("league_id", "model", "date", "team") if name in roles.columns]
-    found = parameters.join(roles, key).groupBy(*dict.fromkeys(["model", *kept])).agg(*map(F.expr, terms))
+    values = salted_join(roles, parameters, key, ["match_id"], rows_per_salt=FIXTURES_PER_SALT)
+    found = values.groupBy(*dict.fromkeys(["model", *kept])).agg(*map(F.expr, terms))
     return found.where(" AND ".join(f"{term} IS NOT NULL" for term in TERMS))
 
 
+def with_run_values(fixtures: DataFrame, fitted: DataFrame) -> DataFrame:
+    """Each fixture with the row of `fitted` for its league and date, however large its matchday is."""
+    return salted_join(fixtures, fitted, ["league_id", "date"], ["match_id"], rows_per_salt=FIXTURES_PER_SALT)
+
+
 def fixture_rates(parameters: DataFrame, fixtures: DataFrame) -> DataFrame:
     """`home_rate`, `away_rate` and `rho` per run and fixture."""
     return fixture_terms(parameters, fixtures.selectExpr(*FIXTURE)).selectExpr(*FORECAST_KEY, *RATES, "rho")

@@ -5,9 +5,10 @@ import itertools
 import numpy as np
 import pytest
 
+from pitchcast.models import forecasts
 from pitchcast.operators import components, ordering, skew
 from pitchcast.operators.selection import finished_matches
-from tests.samples import fixture
+from tests.samples import day, fixture
 from tests.support import assert_same_rows, rows_of
 
 
@@ -54,6 +55,25 @@ def test_only_hot_keys_are_split(rows):
     assert rows_of(small.groupBy("key").count().where("count > 1")) == [(0, 4)]
 
 
+def test_a_large_matchday_is_split_where_it_meets_its_run(make, monkeypatch):
+    monkeypatch.setattr(forecasts, "FIXTURES_PER_SALT", 10)
+    played = [fixture(number, number // 95, 1, 100 + number) for number in range(100)]
+    matches = finished_matches(make("fixtures", played))
+    values = [("base", "", 1.0), ("home", "", 2.0), ("rho", "", 0.0), ("offence", "1", 4.0), ("defence", "1", 8.0)]
+    values += [("offence", "Other team", 16.0), ("defence", "Other team", 32.0)]
+    parameters = make(
+        "league_id bigint, model string, date date, kind string, team string, value double",
+        [(1, "any", day(number), *value) for number in (0, 1) for value in values],
+    )
+    rates = forecasts.fixture_rates(parameters, matches)
+    logs = rates.selectExpr("match_id", "round(ln(home_rate))", "round(ln(away_rate))")
+    assert rows_of(logs) == [(number, 1 + 2 + 4 + 32, 1 + 16 + 8) for number in range(100)]
+
+    fitted = make("league_id bigint, date date, run int", [(1, day(0), 0), (1, day(1), 1), (2, day(0), 2)])
+    joined = forecasts.with_run_values(matches, fitted)
+    assert rows_of(joined, "match_id", "run") == [(number, number // 95) for number in range(100)]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loner(make):
     chain = [int(team) for team in np.random.default_rng(5).permutation(np.arange(1000, 1200))]
     links = [*itertools.pairwise(chain), *((team, 2**40) for team in range(-5, 300)), (777, 777)]
