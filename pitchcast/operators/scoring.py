@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitchcast.functions.scorelines import OUTCOME_COLUMNS, chance_of, log_loss, scoreline_to_outcome
 from pitchcast.operators.selection import match_results
-from pitchcast.operators.skew import salted_join
+from pitchcast.operators.skew import lookup_join, salted_join
 from pitchcast.runtime import materialize, spread
 from pitchcast.sources.schemas import FORECAST_KEY
 
@@ -59,10 +59,12 @@ def outcome_losses(scorelines: DataFrame, fixtures: DataFrame) -> DataFrame:
 def score_forecasts(scorelines: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Each forecast with the real score, its `probability` and `loss`, and the `outcome_loss`.
 
-    A score that the model omitted has probability 0 and is charged in full, never dropped.
+    A score that the model omitted has probability 0 and is charged in full, never dropped. A match with very many
+    scorelines is salted: the sums could reuse the join's partitioning, so by default Spark would not split it.
     """
     predicted = scorelines.withColumnsRenamed({"home_goals": "home", "away_goals": "away"})
-    paired = predicted.join(match_results(fixtures).select("match_id", "home_goals", "away_goals"), "match_id")
+    results = match_results(fixtures).select("match_id", "home_goals", "away_goals")
+    paired = lookup_join(predicted, results, fixtures.count(), ["match_id"], [*FORECAST_KEY, "home", "away"])
     hits = {
         "probability": F.expr("home = home_goals AND away = away_goals"),
         "outcome_probability": scoreline_to_outcome("home", "away") == scoreline_to_outcome(),

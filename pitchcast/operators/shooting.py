@@ -50,9 +50,14 @@ def xg_timeline(matches: DataFrame, shots: DataFrame, minutes_per_step: int = 5,
 
 
 def player_spells(shots: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per player, team and season: the first and last date on which the player shot, as `lower` and `upper`."""
+    """Per player, team and season: the first and last date on which the player shot, as `lower` and `upper`.
+
+    A match meets each of its shooters once, however many shots it has.
+    """
     return (
         shots.where("player_id IS NOT NULL AND team_id IS NOT NULL")
+        .select("match_id", "player_id", "team_id")
+        .distinct()
         .join(matches, "match_id")
         .groupBy("player_id", "team_id", "season_id")
         .agg(F.expr("min(date) AS lower"), F.expr("max(date) AS upper"))

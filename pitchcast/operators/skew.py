@@ -12,11 +12,18 @@ SALT = "_salt"
 MAX_HOT_KEYS = 20_000
 # Narrow rows up to this number make a broadcast of a few dozen megabytes.
 MAX_BROADCAST_ROWS = 200_000
+# A key with more rows than this is split, unless the join names a number of its own.
+ROWS_PER_SALT = 1_000_000
+
+
+def fits_broadcast(row_count: int) -> bool:
+    """Whether so many narrow rows may be sent to every executor."""
+    return row_count <= MAX_BROADCAST_ROWS
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Broadcast narrow rows whose counted number allows it. Otherwise the join is left to shuffle."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if fits_broadcast(row_count) else rows
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str, wanted_count: int) -> DataFrame:
@@ -25,7 +32,7 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str, wanted_count: int)
     If the keys are few enough to broadcast, the other rows are dropped during the scan. Otherwise all stay, since
     joining them unaggregated would cost a shuffle and put a key with very many rows in one task.
     """
-    if wanted_count > MAX_BROADCAST_ROWS:
+    if not fits_broadcast(wanted_count):
         return rows
     return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
 
@@ -58,7 +65,7 @@ def salted_join(
     on: list[str],
     salt_by: list[str],
     how: str = "inner",
-    rows_per_salt: int = 1_000_000,
+    rows_per_salt: int | None = None,
     sizes: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that counts the keys of `large` first and splits the hot ones.
@@ -68,5 +75,20 @@ def salted_join(
     known or cheaper to get, pass it as `sizes`.
     """
     sizes = large.groupBy(*on).count() if sizes is None else sizes
-    large, small = salt_hot_keys(large, small, sizes, salt_by, rows_per_salt)
+    large, small = salt_hot_keys(large, small, sizes, salt_by, rows_per_salt or ROWS_PER_SALT)
     return large.join(small, [*on, SALT], how).drop(SALT)
+
+
+def lookup_join(
+    large: DataFrame,
+    small: DataFrame,
+    small_count: int,
+    on: list[str],
+    salt_by: list[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """A broadcast join if `small_count` allows it, and otherwise a `salted_join`. Neither gathers a hot key."""
+    if fits_broadcast(small_count):
+        return large.join(F.broadcast(small), on, how)
+    return salted_join(large, small, on, salt_by, how, sizes=sizes)

@@ -60,8 +60,9 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def no_broadcasts(spark, monkeypatch):
-    """Makes every join take the way that it takes on large tables."""
+    """Makes every join take the way that it takes on large tables, and treat a key of three rows as hot."""
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import itertools
 from unittest import mock
 
@@ -63,6 +65,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The formatted physical plan."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     flat = [column for column in table.columns if not pa.types.is_nested(column.type)]
     exact = [column for column in flat if not pa.types.is_floating(column.type)]

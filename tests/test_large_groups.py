@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from pitchcast.models import forecasts
-from pitchcast.operators import components, ordering, skew
+from pitchcast.operators import components, ordering, scoring, skew
 from pitchcast.operators.selection import finished_matches
 from tests.samples import day, fixture
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +48,23 @@ def test_a_salted_join_equals_the_plain_one(rows, make, how):
     assert_same_rows(skew.salted_join(rows, small, ["key"], ["id"], how, 400), rows.join(small, "key", how))
 
 
+@pytest.mark.parametrize("small_count, salted", [(3, False), (skew.MAX_BROADCAST_ROWS + 1, True)])
+def test_a_lookup_is_salted_once_it_is_too_large_to_broadcast(rows, make, monkeypatch, small_count, salted):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 400)
+    small = make("key bigint, name string", [(0, "hot"), (1, "cold"), (99, "unused")])
+    joined = skew.lookup_join(rows, small, small_count, ["key"], ["id"], "left")
+    assert (skew.SALT in plan_of(joined)) == salted
+    assert_same_rows(joined, rows.join(small, "key", "left"))
+
+
+def test_a_match_with_very_many_scorelines_is_scored_in_parts(make, no_broadcasts):
+    fixtures = make("fixtures", [fixture(number, 0, score=(1, 0)) for number in (1, 2)])
+    grid = [(1, "any", day(0), 1, home, away, 1 / 16) for home in range(4) for away in range(4)]
+    scored = scoring.score_forecasts(make("backtest_scoreline", [*grid, (1, "any", day(0), 2, 2, 0, 1.0)]), fixtures)
+    assert skew.SALT in plan_of(scored)
+    assert rows_of(scored, "match_id", "probability", "outcome_probability") == [(1, 1 / 16, 6 / 16), (2, 0.0, 1.0)]
+
+
 def test_only_hot_keys_are_split(rows):
     sizes = rows.groupBy("key").count()
     large, small = skew.salt_hot_keys(rows, sizes.select("key"), sizes, ["id"], rows_per_salt=400)

@@ -1,18 +1,11 @@
 """Properties of the physical plans that decide whether a query scales."""
 
-import contextlib
-import io
 import re
 
 import pytest
 
 from pitchcast.queries import backtesting, landing, leagues, resimulation, saved_runs, scoring, shots, training
-
-
-def plan_of(frame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+from tests.support import plan_of
 
 
 def operators(frame) -> list[str]:
