@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast.functions.columns import sql_double
+from pitchcast.llm.band_search import find_candidates
 from pitchcast.llm.corpus import document_key, ids_and_texts, join_on_key
 from pitchcast.llm.shingles import plain_words, shingle_hashes
-from pitchcast.operators.skew import broadcast_if_small
+from pitchcast.operators.skew import broadcast_if_small, lookup_join
 from pitchcast.runtime import snapshot
 
 # Partition p holds the documents of fewer than 4 ** p shingles; the last takes any text that fits in a row.
@@ -73,21 +74,17 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold:
 
     texts = ids_and_texts(docs).select(document_key().alias("key"), "text")
     signatures = _document_bands(texts.selectExpr("key", f"sort_array({shingles}) AS hashes"), bin_bits)
-    collisions = signatures.join(broadcast_if_small(index.rows, index.metrics["entries"]), "band")
-    candidates = snapshot(collisions.select("key", "item").distinct(), pairs=F.count("*"))
+    candidates = find_candidates(signatures, index.rows, index.metrics["entries"])
 
     retrieved = candidates.rows.groupBy("key").agg(F.collect_list("item").alias("items"))
-    measured = (
+    pairs = (
         texts.join(broadcast_if_small(retrieved, candidates.metrics["pairs"]), "key")
         .selectExpr("key", "items", f"{shingles} AS hashes")
         .selectExpr("key", "hashes", "explode_outer(items) AS item")
-        .join(broadcast_if_small(items, saved.metrics["shingles"]), "item")
-        .selectExpr(
-            "key",
-            "item_id",
-            "size(array_intersect(hashes, wanted)) AS shared_shingles",
-            "size(wanted) AS item_shingles",
-        )
+    )
+    per_item = candidates.rows.groupBy("item").count()
+    measured = lookup_join(pairs, items, saved.metrics["shingles"], ["item"], ["key"], sizes=per_item).selectExpr(
+        "key", "item_id", "size(array_intersect(hashes, wanted)) AS shared_shingles", "size(wanted) AS item_shingles"
     )
     verified = measured.selectExpr("*", "shared_shingles / item_shingles AS containment")
     return verified.where(F.col("containment") >= threshold).distinct()

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchcast.functions.columns import sql_double, sql_text
+from pitchcast.llm.band_search import find_candidates
 from pitchcast.llm.corpus import document_key, ids_and_texts
 from pitchcast.llm.license_notices import NOTICES
 from pitchcast.llm.shingles import let, plain_words, shingle_hashes
-from pitchcast.operators.skew import broadcast_if_small
+from pitchcast.operators.skew import broadcast_if_small, lookup_join
 from pitchcast.runtime import snapshot
 
 
@@ -60,7 +61,7 @@ def scan_licenses(
     templates = standard_templates(docs.sparkSession) if templates is None else templates
     shingles = shingle_hashes(plain_words("text"), shingle_words)
     bands = bands_needed(window, threshold, recall)
-    each_band = f"explode(sequence(1L, {bands}L)) AS band"
+    each_band = f"explode(sequence(1L, {bands}L)) AS seed"
 
     described = templates.selectExpr("license", f"array_sort(array_distinct({shingles})) AS wanted").distinct()
     saved = snapshot(
@@ -70,7 +71,7 @@ def scan_licenses(
     )
     usable = saved.rows.where("size(wanted) > 0")
     index = usable.selectExpr("template", "wanted", each_band).selectExpr(
-        "template", "array_min(transform(wanted, shingle -> xxhash64(shingle ^ band))) AS minhash"
+        "template", "array_min(transform(wanted, shingle -> xxhash64(shingle ^ seed))) AS band"
     )
 
     texts = ids_and_texts(docs).select(document_key().alias("key"), "text")
@@ -78,10 +79,9 @@ def scan_licenses(
     signatures = (
         _windows(texts.selectExpr("key", f"{shingles} AS shingles"), members, stride)
         .selectExpr("*", each_band)
-        .selectExpr("key", f"least({', '.join(f'xxhash64({member} ^ band)' for member in members)}) AS minhash")
+        .selectExpr("key", f"least({', '.join(f'xxhash64({member} ^ seed)' for member in members)}) AS band")
     )
-    collisions = signatures.join(broadcast_if_small(index, saved.metrics["entries"]), "minhash")
-    candidates = snapshot(collisions.select("key", "template").distinct(), pairs=F.count("*"))
+    candidates = find_candidates(signatures, index, saved.metrics["entries"])
 
     retrieved = candidates.rows.groupBy("key").agg(F.collect_list("template").alias("templates"))
     pairs = (
@@ -89,7 +89,9 @@ def scan_licenses(
         .selectExpr("key", "templates", f"{shingles} AS shingles")
         .selectExpr("key", "shingles", "explode_outer(templates) AS template")
     )
-    return _best_licenses(_verified(pairs, broadcast_if_small(usable, saved.metrics["shingles"]), threshold))
+    per_template = candidates.rows.groupBy("template").count()
+    pairs = lookup_join(pairs, usable, saved.metrics["shingles"], ["template"], ["key"], sizes=per_template)
+    return _best_licenses(_verified(pairs, threshold))
 
 
 def _windows(shingled: DataFrame, members: list[str], stride: int) -> DataFrame:
@@ -99,7 +101,7 @@ def _windows(shingled: DataFrame, members: list[str], stride: int) -> DataFrame:
     return shingled.selectExpr("*", starts).where("start IS NOT NULL").selectExpr("key", *columns)
 
 
-def _verified(pairs: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
+def _verified(pairs: DataFrame, threshold: float) -> DataFrame:
     """Per document and retrieved template, the passage that holds most of the template, if that is enough.
 
     A passage starts at a shared shingle and may be longer than the template by as much as `threshold` allows.
@@ -109,7 +111,7 @@ def _verified(pairs: DataFrame, templates: DataFrame, threshold: float) -> DataF
     passage = f"struct(size(array_intersect(wanted, slice(shingles, place + 1, {reach}))) AS found, -place AS ahead)"
     enough = f"size(shared) / size(wanted) >= {sql_double(threshold)}"
     best = f"if({enough}, array_max(transform({places}, place -> {passage})), NULL)"
-    measured = pairs.join(templates, "template").selectExpr(
+    measured = pairs.selectExpr(
         "key",
         "license",
         "size(wanted) AS length",
