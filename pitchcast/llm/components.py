@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchcast.operators.skew import broadcast_if_small
+from pitchcast.operators.skew import lookup_join
 from pitchcast.runtime import snapshot
 
 # Two longs a link, so the task that ends the contraction holds 16 MB of them at most.
@@ -47,10 +47,11 @@ def label_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS) ->
         around = links.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, neighbour)")
         merge = snapshot(around.groupBy("node").agg(F.expr(f"min_by(neighbour, {order}) AS label")), nodes=F.count("*"))
         merges.append(merge)
+        moved = links
         for end in "ab":
-            renamed = broadcast_if_small(merge.rows.toDF(end, f"new_{end}"), merge.metrics["nodes"])
-            links = links.join(renamed, end)
-        left = links.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+            renamed, degrees = merge.rows.toDF(end, f"new_{end}"), links.groupBy(end).count()
+            moved = lookup_join(moved, renamed, merge.metrics["nodes"], [end], ["a", "b"], sizes=degrees)
+        left = moved.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         remainder = snapshot(left.distinct(), links=F.count("*"))
         links = remainder.rows
         if remainder.metrics["links"] <= max_task_links:
@@ -58,8 +59,9 @@ def label_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS) ->
 
     labels, known = links.coalesce(1).mapInArrow(_contract, "node long, label long"), remainder.metrics["links"]
     for merge in reversed(merges):
-        later = broadcast_if_small(labels.selectExpr("node AS label", "label AS final"), known)
-        labels = merge.rows.join(later, "label", "left").selectExpr("node", "coalesce(final, label) AS label")
+        later = labels.selectExpr("node AS label", "label AS final")
+        followed = lookup_join(merge.rows, later, known, ["label"], ["node"], "left")
+        labels = followed.selectExpr("node", "coalesce(final, label) AS label")
         known = merge.metrics["nodes"]
     return labels
 
