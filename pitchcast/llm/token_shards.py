@@ -34,6 +34,7 @@ from pitchcast.llm.byte_bpe import ByteBpe
 from pitchcast.llm.feistel import permute
 from pitchcast.llm.scratch import sparing_disk
 from pitchcast.llm.tokenization import ENCODE_BYTES, valid_texts
+from pitchcast.operators.skew import MAX_HOT_KEYS
 from pitchcast.runtime import parallelism, scratch_scope, snapshot
 from pitchcast.sources.folders import Folder
 
@@ -87,8 +88,9 @@ def write_token_shards(
     `passes` ranges, so that only that share of the tokens is in a shuffle at once. After a stop, the same call
     tokenises again but skips the finished ranges. Other rows or settings are refused with `FileExistsError`.
 
-    A null or empty text is just its end-of-text token. Repeated rows are written as often as they occur, and null ids
-    are listed as null. Other columns are ignored, and an empty table gives a manifest of no sequences.
+    A null or empty text is just its end-of-text token. Repeated rows are written as often as they occur, spread over
+    the packs if they are many, and null ids are listed as null. Other columns are ignored, and an empty table gives
+    a manifest of no sequences.
     """
     if min(sequence_length, sequences_per_shard, documents_per_pack, passes) < 1:
         raise ValueError("Lengths, sizes and passes must be positive")
@@ -99,15 +101,15 @@ def write_token_shards(
     dtype = "<u2" if vocabulary.size < 1 << 16 else "<u4"
     documents = docs.count()
     packs = min(documents // documents_per_pack + 1, MAX_PACKS)
-    dealt = (
-        valid_texts(docs)
-        .selectExpr("*", "xxhash64(doc_id, text) AS turn")
-        .selectExpr("*", f"int(pmod(turn, {packs})) AS pack")
-        .repartitionById(min(packs, max(parallelism(spark), documents // _DOCUMENTS_PER_TASK)), "pack")
-        .sortWithinPartitions("pack", "turn", "doc_id")
-    )
 
     with sparing_disk(spark), scratch_scope():
+        dealt = (
+            _lots(valid_texts(docs), documents_per_pack)
+            .selectExpr("*", f"int(pmod(turn, {packs})) AS pack")
+            .repartitionById(min(packs, max(parallelism(spark), documents // _DOCUMENTS_PER_TASK)), "pack")
+            .sortWithinPartitions("pack", "turn", "doc_id")
+            .selectExpr("pack", "text", "explode(array_repeat(doc_id, copies)) AS doc_id")
+        )
         packed = snapshot(
             dealt.mapInArrow(partial(_pack, vocabulary, sequence_length, dtype), _SEQUENCES),
             digest=F.expr("coalesce(bit_xor(xxhash64(pack, place, doc_ids, tokens)), 0)"),
@@ -165,6 +167,26 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
                 yield from np.frombuffer(records, layout.dtype).reshape(-1, layout.sequence_length)
 
 
+def _lots(texts: DataFrame, size: int) -> DataFrame:
+    """The rows as lots of up to `size` equal `copies`, each with a hash as its `turn`.
+
+    Most rows are a lot of their own. But equal rows hash alike and would all meet in one pack, so those of an id
+    that has more than `size` rows are counted, and their lots are told apart by number.
+    """
+    single = ("doc_id", "text", "1 AS copies", "xxhash64(doc_id, text) AS turn")
+    per_id = texts.groupBy(F.col("doc_id").alias("crowded_id")).count()
+    crowded = snapshot(per_id.where(F.col("count") > size), ids=F.count("*"))
+    if not crowded.metrics["ids"]:
+        return texts.selectExpr(*single)
+    largest = F.broadcast(crowded.rows.orderBy(F.desc("count"), "crowded_id").limit(MAX_HOT_KEYS))
+    same_id = F.expr("doc_id <=> crowded_id")
+    counted = texts.join(largest, same_id, "left_semi").groupBy("doc_id", "text").count()
+    lots = counted.selectExpr("*", f"explode(sequence(0L, count - 1, {size}L)) AS dealt").selectExpr(
+        "doc_id", "text", f"int(least(count - dealt, {size})) AS copies", "xxhash64(doc_id, text, dealt) AS turn"
+    )
+    return texts.join(largest, same_id, "left_anti").selectExpr(*single).union(lots)
+
+
 def _claim(target: Folder, plan: str) -> None:
     """Record what the folder is going to hold, or make sure that a stopped job meant the same."""
     if _PLAN not in target:

@@ -40,6 +40,14 @@ def test_the_permutation_mixes_and_depends_only_on_its_key():
         permute(np.array([10]), 10, "one")
 
 
+def test_very_many_equal_rows_are_all_written_and_spread_over_the_packs(make, vocabulary, tmp_path):
+    rows = [(number, prose(number, 5)) for number in range(400)] + [(None, "again")] * 203 + [(7, None)] * 11
+    index = write_token_shards(documents(make, rows), str(tmp_path), vocabulary, passes=1, **SMALL).collect()
+    written = texts_in(str(tmp_path), index, vocabulary)
+    assert sorted(written) == sorted(text or "" for _, text in rows)
+    assert max(len(list(run)) for _, run in groupby(written)) <= 40
+
+
 def test_shards_hold_every_row_whole_whatever_the_partitioning(spark, make, vocabulary, tmp_path):
     rows = [*odd_rows(), *((number, prose(number, number)) for number in range(50))]
     one, other = tmp_path / "one place", tmp_path / "other"
