@@ -1,4 +1,4 @@
-"""Entry points that apply each operator, with its production settings, to the text tables of a data folder."""
+"""Entry points that apply each operator, with its production settings, to the corpus tables of a data folder."""
 
 from __future__ import annotations
 
@@ -17,6 +17,8 @@ from pitchcast.llm.simhash import near_duplicate_groups
 from pitchcast.llm.substring_dedup import remove_repeated_passages
 from pitchcast.llm.token_shards import write_token_shards
 from pitchcast.llm.tokenization import decode_documents, encode_documents
+from pitchcast.llm.vectors import is_usable, quantised, read_embeddings
+from pitchcast.llm.whitening import fit_whitening, identity_error, scaled_deviation, whiten
 from pitchcast.operators.skew import broadcast_if_small
 from pitchcast.runtime import scratch_folder
 
@@ -115,3 +117,22 @@ def training_shards(
     """
     folder = output_dir or scratch_folder(spark, "shards").uri
     return write_token_shards(read_text_table(spark, sf_dir, "documents"), folder, ByteBpe.load(ranks_path))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each quantised vector's whitened value on the four leading components of the distinct vectors.
+
+    `identity_error` is measured on those results, again with each distinct vector once.
+    """
+    rows = read_embeddings(spark, sf_dir).where(is_usable()).select("vec_id", quantised())
+    model = fit_whitening(rows, components=4)
+    whitened = whiten(rows.withColumns({"deviation": scaled_deviation(model), "copy": F.xxhash64("embedding")}), model)
+    return whitened.select("vec_id", "deviation", F.posexplode("embedding").alias("place", "whitened")).select(
+        "vec_id",
+        F.expr("place + 1 AS component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(identity_error(whitened.dropDuplicates(["copy"]))).alias("identity_error"),
+    )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from pitchcast.runtime import scratch_folder
 
 _SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -27,3 +30,12 @@ def sparing_disk(spark: SparkSession) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def save_in_turn(spark: SparkSession, schema: StructType, parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of `parts`. Each is saved in shared scratch space before the next is asked for, and never redone."""
+    folder, paths = scratch_folder(spark, "parts"), []
+    for part in parts:
+        paths.append(f"{folder.uri}/{len(paths)}")
+        part.write.parquet(paths[-1])
+    return spark.read.schema(schema).parquet(*paths)
