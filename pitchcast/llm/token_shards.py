@@ -34,16 +34,14 @@ from pitchcast.llm.byte_bpe import ByteBpe
 from pitchcast.llm.feistel import permute
 from pitchcast.llm.scratch import sparing_disk
 from pitchcast.llm.tokenization import ENCODE_BYTES, valid_texts
-from pitchcast.operators.skew import MAX_HOT_KEYS
+from pitchcast.operators.skew import broadcast_if_small
 from pitchcast.runtime import parallelism, scratch_scope, snapshot
 from pitchcast.sources.folders import Folder
 
-# Bounds the table of first sequence numbers. Beyond it packs grow, which costs no memory as they are streamed.
-MAX_PACKS = 1 << 17
 _DOCUMENTS_PER_TASK = 100_000
 _PLAN, _MANIFEST = "plan.json", "manifest.json"
 
-_SEQUENCES = "pack int, place long, n_tokens int, doc_ids array<long>, tokens binary"
+_SEQUENCES = "task int, place_in_task long, pack int, place long, n_tokens int, doc_ids array<long>, tokens binary"
 _SLOTTED = "slot long, sequence long, n_tokens int, doc_ids array<long>"
 _INDEX = f"{_SLOTTED}, shard long, byte_offset long, tokens_sha256 string"
 
@@ -90,7 +88,8 @@ def write_token_shards(
 
     A null or empty text is just its end-of-text token. Repeated rows are written as often as they occur, spread over
     the packs if they are many, and null ids are listed as null. Other columns are ignored, and an empty table gives
-    a manifest of no sequences.
+    a manifest of no sequences. A very long text runs on over as many sequences as it needs; it is encoded whole in
+    one task, at the cost in memory that `ByteBpe.encode` states.
     """
     if min(sequence_length, sequences_per_shard, documents_per_pack, passes) < 1:
         raise ValueError("Lengths, sizes and passes must be positive")
@@ -100,22 +99,25 @@ def write_token_shards(
         raise FileExistsError(f"{target.uri} already holds token shards")
     dtype = "<u2" if vocabulary.size < 1 << 16 else "<u4"
     documents = docs.count()
-    packs = min(documents // documents_per_pack + 1, MAX_PACKS)
+    packs = documents // documents_per_pack + 1
+    tasks = min(packs, max(parallelism(spark), documents // _DOCUMENTS_PER_TASK))
 
     with sparing_disk(spark), scratch_scope():
         dealt = (
             _lots(valid_texts(docs), documents_per_pack)
             .selectExpr("*", f"int(pmod(turn, {packs})) AS pack")
-            .repartitionById(min(packs, max(parallelism(spark), documents // _DOCUMENTS_PER_TASK)), "pack")
+            .selectExpr("*", f"int(pack * {tasks}L DIV {packs}) AS task")
+            .repartitionById(tasks, "task")
             .sortWithinPartitions("pack", "turn", "doc_id")
-            .selectExpr("pack", "text", "explode(array_repeat(doc_id, copies)) AS doc_id")
+            .selectExpr("task", "pack", "text", "explode(array_repeat(doc_id, copies)) AS doc_id")
         )
         packed = snapshot(
             dealt.mapInArrow(partial(_pack, vocabulary, sequence_length, dtype), _SEQUENCES),
             digest=F.expr("coalesce(bit_xor(xxhash64(pack, place, doc_ids, tokens)), 0)"),
         )
-        sizes = dict(packed.rows.groupBy("pack").count().collect())
-        firsts = offsets_of([sizes.get(pack, 0) for pack in range(packs)])
+        # A task numbers the sequences of its consecutive packs, so only a total per task is left to add up.
+        sizes = dict(packed.rows.groupBy("task").count().collect())
+        firsts = offsets_of([sizes.get(task, 0) for task in range(tasks)])
         layout = ShardLayout(int(firsts[-1]), sequence_length, sequences_per_shard, dtype, vocabulary.size, key)
         _claim(target, json.dumps(asdict(layout) | {"passes": passes, **packed.metrics}))
         step = max(-(-layout.shards // passes), 1)
@@ -133,6 +135,7 @@ def write_token_shards(
                 .write.parquet(f"{target.uri}/{part}")
             )
             target.publish_text(_pass_name(number), part)
+    _verify_shards(spark, target.uri, layout)
     target.publish_text(_MANIFEST, json.dumps(asdict(layout)))
     return read_index(spark, target.uri)
 
@@ -178,13 +181,13 @@ def _lots(texts: DataFrame, size: int) -> DataFrame:
     crowded = snapshot(per_id.where(F.col("count") > size), ids=F.count("*"))
     if not crowded.metrics["ids"]:
         return texts.selectExpr(*single)
-    largest = F.broadcast(crowded.rows.orderBy(F.desc("count"), "crowded_id").limit(MAX_HOT_KEYS))
+    ids = broadcast_if_small(crowded.rows, crowded.metrics["ids"])
     same_id = F.expr("doc_id <=> crowded_id")
-    counted = texts.join(largest, same_id, "left_semi").groupBy("doc_id", "text").count()
+    counted = texts.join(ids, same_id, "left_semi").groupBy("doc_id", "text").count()
     lots = counted.selectExpr("*", f"explode(sequence(0L, count - 1, {size}L)) AS dealt").selectExpr(
         "doc_id", "text", f"int(least(count - dealt, {size})) AS copies", "xxhash64(doc_id, text, dealt) AS turn"
     )
-    return texts.join(largest, same_id, "left_anti").selectExpr(*single).union(lots)
+    return texts.join(ids, same_id, "left_anti").selectExpr(*single).union(lots)
 
 
 def _claim(target: Folder, plan: str) -> None:
@@ -195,27 +198,38 @@ def _claim(target: Folder, plan: str) -> None:
         raise FileExistsError(f"{target.uri} holds unfinished shards of other rows or settings")
 
 
+def _verify_shards(spark: SparkSession, folder: str, layout: ShardLayout) -> None:
+    """Tasks write through a client of their own. Make sure that the session sees every shard, and whole."""
+    files = spark.read.format("binaryFile").options(pathGlobFilter="shard-*.bin", recursiveFileLookup=True).load(folder)
+    found = tuple(files.selectExpr("count(*)", "coalesce(sum(length), 0)").first())
+    if found != (expected := (layout.shards, layout.sequences * layout.stride)):
+        raise OSError(f"{folder} has (shards, bytes) {found} instead of {expected}. Do all executors share this folder?")
+
+
 def _pack(vocabulary: ByteBpe, length: int, dtype: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents sorted by pack, as numbered sequences."""
 
-    def tokenised() -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
+    def tokenised() -> Iterator[tuple[tuple[int, int], pa.Array, np.ndarray, np.ndarray]]:
         for batch in slices(batches, size=ENCODE_BYTES):
-            ids, packs = vocabulary.encode(batch["text"]), batch["pack"].to_numpy()
+            ids, tasks, packs = vocabulary.encode(batch["text"]), batch["task"].to_numpy(), batch["pack"].to_numpy()
             tokens = np.insert(ids.values.to_numpy().astype(dtype), ids.offsets.to_numpy()[1:], vocabulary.size)
             offsets = ids.offsets.to_numpy() + np.arange(len(batch) + 1)
             for start, end in pairwise([*np.flatnonzero(changes(packs)), len(batch)]):
                 ends = offsets[start + 1 : end + 1] - offsets[start]
-                yield packs[start], batch["doc_id"][start:end], ends, tokens[offsets[start] : offsets[end]]
+                yield (tasks[start], packs[start]), batch["doc_id"][start:end], ends, tokens[offsets[start] : offsets[end]]
 
-    for pack, parts in groupby(tokenised(), itemgetter(0)):
-        done = 0
+    done = 0
+    for (task, pack), parts in groupby(tokenised(), itemgetter(0)):
+        before_pack = done
         for doc_ids, tokens in _cut((part[1:] for part in parts), length):
             starts = np.arange(len(doc_ids) + 1) * length
             padded = np.pad(tokens, (0, starts[-1] - len(tokens)), constant_values=vocabulary.size)
             yield pa.record_batch(
                 {
+                    "task": np.full(len(doc_ids), task),
+                    "place_in_task": done + np.arange(len(doc_ids)),
                     "pack": np.full(len(doc_ids), pack),
-                    "place": done + np.arange(len(doc_ids)),
+                    "place": done - before_pack + np.arange(len(doc_ids)),
                     "n_tokens": np.minimum(len(tokens) - starts[:-1], length).astype(np.int32),
                     "doc_ids": doc_ids,
                     "tokens": Texts(padded.view(np.uint8), starts * padded.itemsize).to_arrow().cast(pa.binary()),
@@ -250,7 +264,7 @@ def _in_slots(
 ) -> Iterator[pa.RecordBatch]:
     """The sequences that the permutation sends to `slots`."""
     for batch in batches:
-        numbers = firsts[batch["pack"].to_numpy()] + batch["place"].to_numpy()
+        numbers = firsts[batch["task"].to_numpy()] + batch["place_in_task"].to_numpy()
         placed = permute(numbers, int(firsts[-1]), key)
         carried = {name: batch[name] for name in ("n_tokens", "doc_ids", "tokens")}
         slotted = pa.record_batch({"slot": placed, "sequence": numbers, **carried})

@@ -4,12 +4,14 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
-from pitchcast.llm import queries
+from pitchcast.llm import queries, token_shards
 from pitchcast.llm.feistel import permute
 from pitchcast.llm.token_shards import read_index, read_layout, read_sequences, write_token_shards
 from pitchcast.sources.folders import Folder
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows
+from tests.llm.test_tokenization import public_encoder
 from tests.support import Stopped, stop_at_call
 
 SMALL = {"sequence_length": 64, "sequences_per_shard": 500, "documents_per_pack": 10}
@@ -25,6 +27,59 @@ def texts_in(folder, index, vocabulary):
     return [text.decode() for text in vocabulary.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist()]
 
 
+def plain_slot(number, size, key):
+    """The Feistel network and its cycle-walking, on Python's own integers."""
+    half = next(half for half in range(1, 33) if 4**half >= size)
+    digest = hashlib.sha512(key.encode()).digest()
+    while True:
+        left, right = divmod(number, 2**half)
+        for at in range(0, 64, 8):
+            mixed = (right + int.from_bytes(digest[at : at + 8], "little")) % 2**64
+            for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+                mixed = (mixed ^ mixed >> shift) * factor % 2**64
+            left, right = right, left ^ mixed % 2**half
+        if (number := left * 2**half + right) < size:
+            return number
+
+
+def plain_shard_bytes(rows, key, end_of_text):
+    """Deal, tokenise, pack and shuffle with loops, by the `SMALL` settings."""
+    packs, encode = [[] for _ in range(len(rows) // 10 + 1)], public_encoder()
+    for doc_id, text in rows:
+        turn = xxhash.xxh64_intdigest(text.encode(), xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little"), 42))
+        turn -= 2**64 * (turn >= 2**63)
+        packs[turn % len(packs)].append((turn, text))
+    sequences = []
+    for pack in packs:
+        tokens = [token for _, text in sorted(pack) for token in [*encode(text), end_of_text]]
+        tokens += [end_of_text] * (-len(tokens) % 64)
+        sequences += [tokens[at : at + 64] for at in range(0, len(tokens), 64)]
+    shuffled = sorted(range(len(sequences)), key=lambda number: plain_slot(number, len(sequences), key))
+    return np.array([sequences[number] for number in shuffled], "<u2").tobytes()
+
+
+def test_the_shards_equal_those_of_a_plain_packer_for_each_key_and_any_number_of_tasks(
+    make, vocabulary, tmp_path, monkeypatch
+):
+    rows, written = [(number, prose(number, number % 70)) for number in range(300)], {}
+    for key, documents_per_task in {"epoch-0": 100_000, "epoch-1": 23}.items():
+        monkeypatch.setattr(token_shards, "_DOCUMENTS_PER_TASK", documents_per_task)
+        write_token_shards(documents(make, rows), str(tmp_path / key), vocabulary, key=key, **SMALL)
+        written[key] = b"".join(file.read_bytes() for file in sorted((tmp_path / key).glob("shard-*.bin")))
+        assert written[key] == plain_shard_bytes(rows, key, vocabulary.size)
+    assert written["epoch-0"] != written["epoch-1"]
+
+
+def test_a_folder_that_lacks_a_shard_gets_no_manifest(make, vocabulary, tmp_path):
+    docs = documents(make, [(1, prose(1, 40))])
+    with stop_at_call(token_shards, "_verify_shards", 1), pytest.raises(Stopped):
+        write_token_shards(docs, str(tmp_path), vocabulary, **SMALL)
+    (tmp_path / "shard-000000.bin").write_bytes(b"cut")
+    with pytest.raises(OSError, match="share this folder"):
+        write_token_shards(docs, str(tmp_path), vocabulary, **SMALL)
+    assert not (tmp_path / "manifest.json").exists()
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 4, 5, 16, 17, 1000, 65_537])
 def test_the_permutation_is_one_to_one(size):
     assert sorted(permute(np.arange(size), size, "key")) == list(range(size))
@@ -40,7 +95,7 @@ def test_the_permutation_mixes_and_depends_only_on_its_key():
         permute(np.array([10]), 10, "one")
 
 
-def test_very_many_equal_rows_are_all_written_and_spread_over_the_packs(make, vocabulary, tmp_path):
+def test_very_many_equal_rows_are_all_written_and_spread_over_the_packs(make, vocabulary, tmp_path, no_broadcasts):
     rows = [(number, prose(number, 5)) for number in range(400)] + [(None, "again")] * 203 + [(7, None)] * 11
     index = write_token_shards(documents(make, rows), str(tmp_path), vocabulary, passes=1, **SMALL).collect()
     written = texts_in(str(tmp_path), index, vocabulary)
