@@ -5,19 +5,22 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from collections import defaultdict
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pitchcast.llm.batches import Texts, lists, offsets_of, ranges, scramble
+from pitchcast.llm.batches import Texts, changes, lists, offsets_of, ranges, scramble
 from pitchcast.llm.pieces import character_classes, split_pieces, split_stretches
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 _NO_MERGE = np.iinfo(np.int32).max
 _BUCKET_WIDTHS = (3, 6, 9, 12, 16, 24, 32, 64, 128, 256, 512)
+_LOOKUPS_AT_ONCE = 1 << 20
 
 
 class PairTable:
@@ -78,7 +81,10 @@ class ByteBpe:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text. A stretch or piece that occurs many times is split and merged only once."""
+        """The token ids of each text. A stretch or piece that occurs many times is split and merged only once.
+
+        A text is never cut. At worst, if it is a single piece, it takes about 70 bytes of memory for each of its own.
+        """
         stretches, per_text = split_stretches(Texts.of(texts))
         pieces, per_stretch = split_pieces(Texts.of(stretches.dictionary), self._classes)
         stretch_ids = _concatenated(self._encode_pieces(pieces.dictionary).take(pieces.indices), per_stretch)
@@ -106,9 +112,11 @@ class ByteBpe:
             matrix = np.full((len(rows), width + 2), self.size, np.int32)
             matrix[:, 1:-1][filled] = self._byte_ids[data[places]]
             merged[places] = self._merge_rows(matrix)[:, 1:-1][filled]
-        for row in np.flatnonzero(buckets == len(_BUCKET_WIDTHS)):
-            span = slice(offsets[row], offsets[row + 1])
-            merged[span] = self._merge_long(self._byte_ids[data[span]])
+        rows = np.flatnonzero(buckets == len(_BUCKET_WIDTHS))
+        places = ranges(starts[rows], lengths[rows])
+        row = np.insert(self._byte_ids[data[places]], offsets_of(lengths[rows]), self.size)
+        filled = row != self.size
+        merged[places] = self._merge_long(row)[filled]
         real = merged != self.size
         return lists(offsets_of(real)[offsets], merged[real])
 
@@ -134,28 +142,46 @@ class ByteBpe:
             ranks[each, at] = self._pairs.ranks(best, ids[each, at + 1])
         return finished
 
-    def _merge_long(self, byte_ids: np.ndarray) -> list[int]:
-        """The same merges in the same order, by a heap, for a piece so long that a step per merge is quadratic."""
-        ids, padding, seen = [*byte_ids.tolist(), self.size], self.size, {}
-        before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
-
-        def rank_at(place: int) -> int:
-            pair = ids[place], ids[after[place]]
-            if pair not in seen:
-                seen[pair] = int(self._pairs.ranks(*np.array(pair, np.int32)[:, None])[0])
-            return seen[pair]
-
-        heap = sorted((rank_at(place), place) for place in range(len(byte_ids)))
-        while heap[0][0] != _NO_MERGE:
-            rank, place = heapq.heappop(heap)
-            if ids[place] != padding and rank_at(place) == rank:
-                ids[place], ids[after[place]] = rank, padding
-                after[place] = after[after[place]]
-                before[after[place]] = place
-                for changed in (before[place], place):
-                    if changed >= 0:
-                        heapq.heappush(heap, (rank_at(changed), changed))
-        return ids[:-1]
+    def _merge_long(self, ids: np.ndarray) -> np.ndarray:
+        """Merge one row of pieces, with padding around each, that are so long that a step per merge is quadratic.
+
+        A step joins the leftmost pair of the lowest rank, and with it the later ones that would come next anyway. Links
+        stand in for moving the row up, and pairs wait by rank, so a step costs only as much as it merges.
+        """
+        before, after = (np.arange(shift, len(ids) + shift, dtype=np.int32) for shift in (-1, 1))
+        ranks, waiting, due = np.full_like(ids, _NO_MERGE), defaultdict(list), []
+
+        def look_up(places: np.ndarray) -> None:
+            ranks[places] = self._pairs.ranks(ids[places], ids[after[places]])
+            places = places[ranks[places] != _NO_MERGE]
+            places = places[np.argsort(ranks[places])]
+            cuts = np.flatnonzero(changes(ranks[places])).tolist()
+            for rank, (start, end) in zip(ranks[places[cuts]].tolist(), pairwise([*cuts, None]), strict=True):
+                if rank not in waiting:
+                    heapq.heappush(due, rank)
+                waiting[rank].append(places[start:end])
+
+        for start in range(0, len(ids) - 1, _LOOKUPS_AT_ONCE):
+            look_up(np.arange(start, min(start + _LOOKUPS_AT_ONCE, len(ids) - 1), dtype=np.int32))
+        while due:
+            rank = heapq.heappop(due)
+            at = np.sort(np.concatenate(waiting.pop(rank)))
+            at = at[(ranks[at] == rank) & changes(at)]
+            # Of pairs that overlap, as in a run of one letter, every second one is joined.
+            number = np.arange(len(at), dtype=np.int32)
+            at = at[(number - np.maximum.accumulate(number * (before[at] != np.roll(at, 1)))) % 2 == 0]
+
+            # A merge that makes a pair of an even lower rank ends the step, and the later ones wait again.
+            joined, following = np.full_like(at, rank), after[after[at]]
+            left = np.where(at == np.roll(following, 1), joined, ids[before[at]])
+            overtaken = np.minimum(self._pairs.ranks(left, joined), self._pairs.ranks(joined, ids[following])) < rank
+            stop = overtaken.argmax() + 1 if overtaken.any() else len(at)
+            at, following, later = at[:stop], following[:stop], at[stop:]
+
+            ids[at], ids[after[at]], ranks[after[at]] = rank, self.size, _NO_MERGE
+            after[at], before[following] = following, at
+            look_up(np.concatenate([before[at], at, later, after[later]]))
+        return ids
 
 
 def _concatenated(parts: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:

@@ -3,6 +3,7 @@ import hashlib
 import itertools
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
 import pyarrow as pa
@@ -66,6 +67,30 @@ def test_pieces_of_every_bucket_and_beyond(vocabulary, expected_ids):
     assert encode(vocabulary, texts) == [expected_ids(text) for text in texts]
 
 
+@pytest.mark.parametrize("letters", ["a", "etaoinshrdlu"])
+def test_a_piece_of_megabytes_is_encoded_in_the_stated_memory(vocabulary, expected_ids, letters):
+    text = " " + "".join(random.Random(1).choices(letters, k=2_000_000))
+    tracemalloc.start()
+    ids = vocabulary.encode(pa.array([text]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 100 * len(text)
+    assert vocabulary.decode(ids).to_pylist() == [text.encode()]
+    # Any run of a piece's tokens is the encoding of its own bytes, which the public library can check in good time.
+    for run in (ids.values[at : at + 3000].to_pylist() for at in (0, 200_000, len(ids.values) - 3000)):
+        assert run == expected_ids(vocabulary.decode(pa.array([run]))[0].as_py().decode())
+
+
+def test_long_pieces_merge_in_the_same_order_whatever_the_ranks():
+    chance = random.Random(2)
+    tokens = [bytes(token) for length in (2, 3, 4, 5) for token in itertools.product(b"ab", repeat=length)]
+    for _ in range(10):
+        ranks = BYTES | {token: 256 + rank for rank, token in enumerate(chance.sample(tokens, 40))}
+        public = tiktoken.Encoding("made up", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        texts = ["".join(chance.choices(letters, k=600)) for letters in ("ab", "aaab", "a", ["ab"])]
+        assert encode(ByteBpe(ranks), texts) == list(map(public.encode_ordinary, texts))
+
+
 def test_another_vocabulary():
     name, texts = "byte_bpe_multi_50k.tiktoken", [prose(1, 300), "Привет, 世界! <|endoftext|>"]
     other = ByteBpe.load(os.path.join(os.environ["TOKENIZER_DIR"], name))
