@@ -32,8 +32,11 @@ def find_candidates(signatures: DataFrame, index: DataFrame, entries: int) -> Sn
     return snapshot(collisions.drop("band").distinct(), pairs=F.count("*"))
 
 
-def possible_members(signatures: DataFrame, index: DataFrame, entries: int) -> DataFrame:
-    """Without shuffling them: all rows of `signatures` whose `band` is in `index`, and a few others."""
+def possible_members(signatures: DataFrame, index: DataFrame, entries: int, how: str = "left_semi") -> DataFrame:
+    """Without shuffling them: all rows of `signatures` whose `band` is in `index`, and a few others.
+
+    With `how` as 'left_anti', the rest.
+    """
     words = min(entries // (_ENTRIES_PER_WORD * _WORDS_PER_PAGE) + 1, MAX_PAGES) * _WORDS_PER_PAGE
     blank = index.sparkSession.range(words).selectExpr("id AS word", "0L AS bits")
     filled = _located(index, words).select("word", "bits").union(blank)
@@ -44,7 +47,14 @@ def possible_members(signatures: DataFrame, index: DataFrame, entries: int) -> D
         .agg(F.expr("sort_array(collect_list(struct(word, bits))).bits AS contents"))
     )
     passes = f"page = word DIV {_WORDS_PER_PAGE} AND (contents[int(word % {_WORDS_PER_PAGE})] & bits) = bits"
-    return _located(signatures, words).join(F.broadcast(pages), F.expr(passes), "left_semi").drop("word", "bits")
+    return _located(signatures, words).join(F.broadcast(pages), F.expr(passes), how).drop("word", "bits")
+
+
+def screened(rows: DataFrame, index: DataFrame, entries: int) -> DataFrame:
+    """Like `possible_members`, but an index that is small enough is broadcast itself."""
+    if fits_broadcast(entries):
+        return rows.join(F.broadcast(index.select("band")), "band", "left_semi")
+    return possible_members(rows, index, entries)
 
 
 def _located(bands: DataFrame, words: int) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchcast.functions.columns import quoted
-from pitchcast.operators.skew import broadcast_if_small
+from pitchcast.llm.band_search import possible_members
+from pitchcast.operators.skew import fits_broadcast
 from pitchcast.sources.tables import table_path
 
 TEXT_TABLES = {
@@ -37,6 +38,14 @@ def document_key() -> Column:
 
 
 def join_on_key(docs: DataFrame, verdicts: DataFrame, verdict_count: int, how: str) -> DataFrame:
-    """Join `verdicts.key` to the `document_key` of `docs`. Texts are shuffled only if the verdicts are too many."""
+    """An inner, left, semi or anti join of `docs`, as the struct `document`, with `verdicts` on `document_key`.
+
+    If the verdicts are too many to broadcast, a Bloom filter of their keys is, and only texts that pass it are shuffled.
+    """
     keyed = docs.select(F.struct(*map(quoted, docs.columns)).alias("document"), document_key().alias("key"))
-    return keyed.join(broadcast_if_small(verdicts, verdict_count), "key", how)
+    if fits_broadcast(verdict_count):
+        return keyed.join(F.broadcast(verdicts), "key", how)
+    rows, index = (side.withColumn("band", F.xxhash64("key")) for side in (keyed, verdicts))
+    passed, others = (possible_members(rows, index, verdict_count, way).drop("band") for way in ("left_semi", "left_anti"))
+    joined = passed.join(verdicts, "key", how)
+    return joined if how in ("inner", "left_semi") else joined.unionByName(others, allowMissingColumns=True)

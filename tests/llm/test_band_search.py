@@ -1,6 +1,9 @@
+import re
+
 import pytest
 
 from pitchcast.llm import band_search
+from pitchcast.llm.corpus import document_key, join_on_key
 from tests.support import assert_same_rows, plan_of
 
 
@@ -33,3 +36,13 @@ def test_candidates_are_exact_even_if_the_filter_is_overfull(signatures, index,
 
 def test_an_empty_index_retrieves_nothing(signatures, index, no_broadcasts):
     assert band_search.find_candidates(signatures, index.limit(0), 0).rows.count() == 0
+
+
+@pytest.mark.parametrize("how, rows", [("inner", 200), ("left_semi", 200), ("left", 20_000), ("left_anti", 19_800)])
+def test_only_texts_that_may_have_a_verdict_are_shuffled(spark, no_broadcasts, how, rows):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "repeat(md5(string(id)), 9) AS text")
+    verdicts = docs.where("doc_id % 100 = 0").select(document_key().alias("key"), "doc_id")
+    joined = join_on_key(docs, spark.createDataFrame(verdicts.toArrow()), 200, how)
+    assert len({row.document.doc_id for row in joined.collect()}) == joined.count() == rows
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(joined))
+    assert shuffled and max(map(float, shuffled)) < 2000
