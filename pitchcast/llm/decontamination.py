@@ -11,83 +11,134 @@ A shared shingle is the smallest of the union in its bin, and so a collision, wi
 that uses the share f of the bins is therefore missed with a chance of about (1 - f * s) ** c. B is set so that the
 smallest item reaches the recall with all bins, and larger items use only as many as they need. Collisions are
 verified on the full shingle sets.
+
+Benchmarks repeat their question stems, and a stem in a document would make it a candidate for every item. So an item's
+most widely shared shingles are left out of its signature, as many as still leave one that a match must have (the prefix
+filter of Chaudhuri, Ganti and Kaushik, 2006). Its c then counts only the rest, which keeps the recall.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast.functions.columns import sql_double
-from pitchcast.llm.band_search import find_candidates
+from pitchcast.llm.band_search import find_candidates, screened
 from pitchcast.llm.corpus import document_key, ids_and_texts, join_on_key
-from pitchcast.llm.shingles import plain_words, shingle_hashes
-from pitchcast.operators.skew import broadcast_if_small, lookup_join
-from pitchcast.runtime import snapshot
+from pitchcast.llm.shingles import by_shingle_length, plain_words, shingle_hashes
+from pitchcast.operators.skew import lookup_join
+from pitchcast.runtime import Snapshot, snapshot
 
 # Partition p holds the documents of fewer than 4 ** p shingles; the last takes any text that fits in a row.
 _PARTITIONS = 16
+# A shingle that more items than this have is widely shared.
+_MAX_SHARERS = 3
 
 
 def find_benchmark_items(
-    docs: DataFrame, benchmark: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, recall: float = 0.999999
+    docs: DataFrame,
+    benchmark: DataFrame,
+    *,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    recall: float = 0.999999,
+    min_words: int | None = None,
 ) -> DataFrame:
     """One row per document and item in it: `doc_id`, `item_id`, `shared_shingles`, `item_shingles`, `containment`.
 
     `benchmark` has `item_id` and `text`. A document holds an item if it has at least `threshold` of the item's
     distinct shingles, ignoring case and punctuation. Each such pair is found with probability `recall` or more, and
-    no other pair is returned.
+    no other pair is returned. Items shorter than a shingle also occur in clean text, so they are left out with a
+    warning, unless `min_words` is lowered: then each must occur as one whole sequence of words.
 
-    Null and empty texts match nothing. Nor does an item with fewer words than a shingle, as so few also occur in clean
-    text. Repeated rows count once, and null ids are reported as null. Other columns are ignored, and an empty table
-    on either side gives no rows.
+    Null and empty texts match nothing. Repeated rows count once, and null ids are reported as null. Other columns are
+    ignored, and an empty table on either side gives no rows. A very long text is searched whole within its row, which
+    takes about 30 bytes of the heap for each of its own.
     """
-    leaks = _leaks(docs, benchmark, shingle_words, threshold, recall)
+    leaks = _leaks(docs, by_shingle_length(benchmark, shingle_words, min_words), threshold, recall)
     return leaks.selectExpr("key.doc_id", "* EXCEPT (key)")
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, recall: float = 0.999999
+    docs: DataFrame,
+    benchmark: DataFrame,
+    *,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    recall: float = 0.999999,
+    min_words: int | None = None,
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_benchmark_items` finds nothing.
 
     Each row is judged by its own text, also where ids are null or repeated.
     """
-    leaks = _leaks(docs, benchmark, shingle_words, threshold, recall)
+    leaks = _leaks(docs, by_shingle_length(benchmark, shingle_words, min_words), threshold, recall)
     leaking = snapshot(leaks.select("key").distinct(), documents=F.count("*"))
     return join_on_key(docs, leaking.rows, leaking.metrics["documents"], "left_anti").select("document.*")
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float, recall: float) -> DataFrame:
-    if not (0 < threshold <= 1 and 0 < recall < 1 and shingle_words > 0):
+def _leaks(docs: DataFrame, benchmarks: dict[int, DataFrame], threshold: float, recall: float) -> DataFrame:
+    if not (0 < threshold <= 1 and 0 < recall < 1 and min(benchmarks) > 0):
         raise ValueError("Need a threshold in (0, 1], a recall in (0, 1) and shingles of at least one word")
+    texts = ids_and_texts(docs).select(document_key().alias("key"), "text")
+    return reduce(DataFrame.union, (_search(texts, items, words, threshold, recall) for words, items in benchmarks.items()))
+
+
+def _search(texts: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float, recall: float) -> DataFrame:
     shingles = shingle_hashes(plain_words("text"), shingle_words)
     described = benchmark.selectExpr("item_id", f"sort_array(array_distinct({shingles})) AS wanted").distinct()
-    saved = snapshot(
+    items = snapshot(
         described.selectExpr("xxhash64(item_id, wanted) AS item", "*"),
-        smallest=F.expr("coalesce(min(nullif(size(wanted), 0)), 1)"),
         shingles=F.expr("coalesce(sum(size(wanted) + 1), 0)"),
     )
-    items = saved.rows.where("size(wanted) > 0")
-    bin_bits = _bin_bits(saved.metrics["smallest"], threshold, recall)
-    index = snapshot(_item_bands(items, bin_bits, threshold, recall), entries=F.count("*"))
+    telling = snapshot(_telling_shingles(items, threshold), fewest=F.expr("coalesce(min(needed), 1)"))
+    bin_bits = _bin_bits(telling.metrics["fewest"], threshold, recall)
+    index = snapshot(_item_bands(telling.rows, bin_bits, threshold, recall), entries=F.count("*"))
 
-    texts = ids_and_texts(docs).select(document_key().alias("key"), "text")
     signatures = _document_bands(texts.selectExpr("key", f"sort_array({shingles}) AS hashes"), bin_bits)
     candidates = find_candidates(signatures, index.rows, index.metrics["entries"])
+    for used in (telling, index):
+        used.folder.discard()
+    verified = _verified(texts, shingles, candidates, items).selectExpr("*", "shared_shingles / item_shingles AS containment")
+    return verified.where(F.col("containment") >= threshold).distinct()
+
 
-    retrieved = candidates.rows.groupBy("key").agg(F.collect_list("item").alias("items"))
-    pairs = (
-        texts.join(broadcast_if_small(retrieved, candidates.metrics["pairs"]), "key")
-        .selectExpr("key", "items", f"{shingles} AS hashes")
-        .selectExpr("key", "hashes", "explode_outer(items) AS item")
+def _telling_shingles(items: Snapshot, threshold: float) -> DataFrame:
+    """Each item's `size`, the `hashes` that are not left out as widely shared, and how many of them are `needed`."""
+    members = items.rows.selectExpr("item", "explode(wanted) AS hash")
+    sharers = members.groupBy("hash").count()
+    ranked = lookup_join(members, sharers, items.metrics["shingles"], ["hash"], ["item"], sizes=sharers)
+    return (
+        ranked.groupBy("item")
+        .agg(
+            F.expr("sort_array(collect_list(struct(count, hash))).hash AS rarest_first"),
+            F.expr("int(count(*)) AS size"),
+            F.expr(f"count_if(count > {_MAX_SHARERS}) AS common"),
+        )
+        .selectExpr(
+            "*",
+            f"greatest(ceil({sql_double(threshold)} * size - 1e-9), 1) AS shared",
+            "int(least(common, shared - 1)) AS left_out",
+        )
+        .selectExpr(
+            "item", "size", "shared - left_out AS needed", "sort_array(slice(rarest_first, 1, size - left_out)) AS hashes"
+        )
     )
-    per_item = candidates.rows.groupBy("item").count()
-    measured = lookup_join(pairs, items, saved.metrics["shingles"], ["item"], ["key"], sizes=per_item).selectExpr(
-        "key", "item_id", "size(array_intersect(hashes, wanted)) AS shared_shingles", "size(wanted) AS item_shingles"
+
+
+def _verified(texts: DataFrame, shingles: str, candidates: Snapshot, items: Snapshot) -> DataFrame:
+    """Count what each candidate pair shares. No text is shuffled, only those of its shingles that some item has."""
+    pairs, entries = candidates.metrics["pairs"], items.metrics["shingles"]
+    suspects = screened(*(rows.withColumn("band", F.xxhash64("key")) for rows in (texts, candidates.rows)), pairs)
+    own = suspects.selectExpr("key", f"explode_outer({shingles}) AS band")
+    held = screened(own, items.rows.selectExpr("explode(wanted) AS band"), entries).distinct()
+    asked = lookup_join(candidates.rows, items.rows, entries, ["item"], ["key"]).selectExpr(
+        "key", "item", "item_id", "size(wanted) AS item_shingles", "explode(wanted) AS band"
     )
-    verified = measured.selectExpr("*", "shared_shingles / item_shingles AS containment")
-    return verified.where(F.col("containment") >= threshold).distinct()
+    shared = asked.join(held, ["key", "band"], "left_semi").groupBy("key", "item", "item_id", "item_shingles").count()
+    return shared.selectExpr("key", "item_id", "int(count) AS shared_shingles", "item_shingles")
 
 
 def _largest_union(threshold: float) -> str:
@@ -95,14 +146,14 @@ def _largest_union(threshold: float) -> str:
     return f"(pow(4, part) / {sql_double(threshold)})"
 
 
-def _allowed_loss(item_size: str, threshold: float, recall: float) -> str:
-    """The chance with which each shared shingle may fail to collide, if an item of this size is to reach `recall`."""
-    return f"pow({sql_double(1 - recall)}, 1 / greatest({sql_double(threshold)} * {item_size}, 1))"
+def _allowed_loss(needed: str, recall: float) -> str:
+    """The chance with which each of so many shared shingles may fail to collide, if one is to with chance `recall`."""
+    return f"pow({sql_double(1 - recall)}, 1 / {needed})"
 
 
-def _bin_bits(smallest_item: int, threshold: float, recall: float) -> str:
+def _bin_bits(fewest_needed: int, threshold: float, recall: float) -> str:
     """The low bits of a hash that lie inside one bin of the row's `part`."""
-    bins = f"{_largest_union(threshold)} / (2 * {_allowed_loss(str(smallest_item), threshold, recall)})"
+    bins = f"{_largest_union(threshold)} / (2 * {_allowed_loss(str(fewest_needed), recall)})"
     return f"int(greatest(64 - ceil(log2({bins})), 1))"
 
 
@@ -121,8 +172,8 @@ def _document_bands(hashed: DataFrame, bin_bits: str) -> DataFrame:
 
 def _item_bands(items: DataFrame, bin_bits: str, threshold: float, recall: float) -> DataFrame:
     """Each item's signature for every partition that is large enough to hold it, cut to the bands it needs there."""
-    parted = items.selectExpr("*", "wanted AS hashes", f"explode(sequence(1L, {_PARTITIONS}L)) AS part")
+    parted = items.selectExpr("*", f"explode(sequence(1L, {_PARTITIONS}L)) AS part")
     bins, union = "pow(2, 64 - bits)", _largest_union(threshold)
-    bands = f"{bins} * (1 - {_allowed_loss('size(wanted)', threshold, recall)}) / (1 - {union} / (2 * {bins}))"
-    signatures = _bin_minima(parted.where(f"size(wanted) <= {union}"), bin_bits)
+    bands = f"{bins} * (1 - {_allowed_loss('needed', recall)}) / (1 - {union} / (2 * {bins}))"
+    signatures = _bin_minima(parted.where(f"size <= {union}"), bin_bits)
     return signatures.where(f"bin < {bands}").select("item", "band")

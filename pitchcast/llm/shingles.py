@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.sql import DataFrame
+
 from pitchcast.functions.columns import sql_text
 
+logger = logging.getLogger(__name__)
+
 WORD = r"[^\x20\x09-\x0D]+"
 # Runs of letters, marks and digits, so that case, punctuation, comment signs and line breaks hide no match.
 # Scripts written without spaces count each character as a word.
@@ -26,3 +32,21 @@ def shingle_hashes(words: str, length: int) -> str:
     run = ", ".join(["_first", *(f"_words[_place + {step}]" for step in range(1, length))])
     firsts = f"slice(_words, 1, greatest(size(_words) - {length - 1}, 0))"
     return let("_words", words, f"transform({firsts}, (_first, _place) -> xxhash64({run}))")
+
+
+def too_short(patterns: DataFrame, min_words: int) -> DataFrame:
+    """The benchmark items or license templates that a search with this `min_words` leaves out."""
+    return patterns.where(f"size({plain_words('text')}) < {max(min_words, 1)}")
+
+
+def by_shingle_length(patterns: DataFrame, shingle_words: int, min_words: int | None) -> dict[int, DataFrame]:
+    """The rows to search for, by the words in their shingles. A `text` shorter than `shingle_words` is one shingle.
+
+    Those under `min_words`, by default `shingle_words`, are left out with a warning; `too_short` lists them.
+    """
+    min_words, words = shingle_words if min_words is None else max(min_words, 1), f"size({plain_words('text')})"
+    length = let("_count", words, f"if(_count < {min_words}, 0, least(_count, {shingle_words}))")
+    counts = dict(patterns.selectExpr(f"{length} AS length").groupBy("length").count().collect())
+    if left_out := counts.pop(0, 0):
+        logger.warning("%d texts have fewer than min_words = %d words and are not searched for", left_out, min_words)
+    return {each: patterns.where(f"{length} = {each}") for each in sorted(counts or [shingle_words])}

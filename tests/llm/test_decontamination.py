@@ -1,8 +1,11 @@
+from unittest import mock
+
 import duckdb
 import regex
 
-from pitchcast.llm import queries, queries_sql
+from pitchcast.llm import decontamination, queries, queries_sql
 from pitchcast.llm.decontamination import drop_contaminated, find_benchmark_items
+from pitchcast.llm.shingles import too_short
 from pitchcast.sources.tables import table_path
 from tests.llm.corpora import documents, in_order, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
@@ -66,6 +69,26 @@ def test_dropping_judges_each_row_by_its_own_text_and_keeps_all_columns(make):
     assert rows_of(clean) == [row for row in rows_of(docs) if row[1] not in (prose(9009, 70), prose(9010, 90))]
 
 
+def test_a_stem_in_every_item_and_document_makes_no_candidates(make):
+    stem = "Read the passage below and answer the following question"
+    items = [(number, f"{stem} {' '.join(f'q{number}w{at}' for at in range(2 + number % 20))}") for number in range(800)]
+    rows = [(number, f"{prose(number, 30)} {stem} {prose(-number, 30)}") for number in range(800)]
+    rows += [(1000 + number, f"{prose(number, 50)} {text.removeprefix('Read')}") for number, text in items[:100]]
+    with mock.patch.object(decontamination, "_verified", wraps=decontamination._verified) as verified:
+        found = rows_of(find_benchmark_items(documents(make, rows), make(ITEMS, items)))
+    assert found == brute_force(rows, items)
+    assert len(found) == verified.call_args.args[2].metrics["pairs"] == 100
+
+
+def test_short_items_are_reported_or_else_matched_as_whole_sequences(make, caplog):
+    docs = documents(make, [(1, "The capital: Lima, Peru."), (2, "Peru Lima"), (3, "capital"), (4, prose(1, 9))])
+    benchmark = make(ITEMS, [(10, "lima peru"), (11, "Capital"), (12, "the capital lima chile"), (13, prose(1, 9)), (14, None)])
+    assert rows_of(find_benchmark_items(docs, benchmark), "doc_id", "item_id") == [(4, 13)]
+    assert "4 texts have fewer than min_words = 5" in caplog.text
+    assert rows_of(find_benchmark_items(docs, benchmark, min_words=2), "doc_id", "item_id") == [(1, 10), (4, 13)]
+    assert rows_of(too_short(benchmark, 2), "item_id") == [(11,), (14,)]
+
+
 def test_empty_tables(make):
     some = [(1, prose(1, 30))]
     assert rows_of(find_benchmark_items(documents(make, []), make(ITEMS, some))) == []
