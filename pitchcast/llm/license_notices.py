@@ -1,17 +1,20 @@
 """The notices that a license scan looks for unless it is given its own."""
 
 # SPDX identifier and wording: common one-line statements, then the opening of each license's standard notice.
-NOTICES = (
+_WORDINGS = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
     ("MIT", "Distributed under the MIT License"),
+    ("GPL-1.0", "licensed under the GNU General Public License, version 1"),
     ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0"),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0"),
     ("LicenseRef-Proprietary", "All rights reserved"),
     ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
@@ -52,6 +55,11 @@ NOTICES = (
         "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
         "published by the Free Software Foundation; either version 2.1 of the License",
     ),
+    (
+        "LGPL-3.0",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+        "published by the Free Software Foundation, either version 3 of the License",
+    ),
     (
         "AGPL-3.0",
         "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
@@ -60,3 +68,21 @@ NOTICES = (
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 )
+_TAGS = tuple((name, f"SPDX-License-Identifier: {name}") for name in dict(_WORDINGS))
+NOTICES = _WORDINGS + _TAGS
+
+# Words that tell sibling licenses apart. A notice that has one of these phrases matches only where the text has it too.
+TELLING_PHRASES = (
+    "GNU General Public",
+    "GNU Lesser General",
+    "GNU Affero General",
+    "License, version 1",
+    "License, version 2",
+    "License, version 3",
+    "version 2 of",
+    "version 2.1 of",
+    "version 3 of",
+    "License, v. 2",
+)
+# A license, and another whose text is the same plus a clause. Where that clause follows, the text is the other's.
+EXTENDED_BY = {"BSD-2-Clause": "BSD-3-Clause"}

@@ -11,17 +11,24 @@ a single MinHash, because a notice of three words is too small a part of any win
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchcast.functions.columns import sql_double, sql_text
 from pitchcast.llm.band_search import find_candidates
-from pitchcast.llm.corpus import document_key, ids_and_texts
-from pitchcast.llm.license_notices import NOTICES
-from pitchcast.llm.shingles import let, plain_words, shingle_hashes
-from pitchcast.operators.skew import broadcast_if_small, lookup_join
-from pitchcast.runtime import snapshot
+from pitchcast.llm.corpus import document_key, ids_and_texts, join_on_key
+from pitchcast.llm.license_notices import EXTENDED_BY, NOTICES, TELLING_PHRASES
+from pitchcast.llm.shingles import by_shingle_length, let, plain_words, shingle_hashes
+from pitchcast.operators.skew import lookup_join
+from pitchcast.runtime import Snapshot, snapshot
+
+# A clause extends a notice if it starts within so many words of that notice's start. Templates of fewer shingles
+# than the second number only name a license, and neither extend nor are extended.
+_CLAUSE_REACH = 150
+_TAG_SHINGLES = 10
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
@@ -45,53 +52,73 @@ def scan_licenses(
     window: int = 8,
     stride: int = 6,
     recall: float = 0.9999,
+    min_words: int | None = None,
+    telling_phrases: Sequence[str] = TELLING_PHRASES,
+    extended_by: Mapping[str, str] = EXTENDED_BY,
 ) -> DataFrame:
     """One row per document and license found in it: `doc_id`, `license`, `containment` and `first_word`.
 
-    `templates` has `license` and `text`. One matches where a passage of about its own length holds at least
-    `threshold` of its distinct shingles; `containment` is that share and `first_word` the passage's place, from 0.
-    Where the passages of several templates mostly overlap, as two versions of one notice do, only the best is
-    reported, or all the best in a tie. Windows hold `window` shingles and start every `stride`.
+    `templates` has `license` and `text`. One matches every passage of about its own length that holds at least
+    `threshold` of its distinct shingles, and all those of its `telling_phrases`. Where passages mostly overlap, as
+    those of two versions of one notice do, only the best counts, or all the best in a tie. Nor does a notice count if
+    the clause that it is `extended_by` follows. Of a license's remaining passages, the best and then the first gives
+    `containment`, that share, and `first_word`, from 0. Windows hold `window` shingles and start every `stride`.
+    Templates shorter than a shingle are left out with a warning, unless `min_words` is lowered to match them whole.
 
-    Null and empty texts match nothing, nor do templates with fewer words than a shingle. Repeated rows count once,
-    and a null id or license is reported as null. Other columns are ignored, and an empty table gives no rows.
+    Null and empty texts match nothing. Repeated rows count once, and a null id or license is reported as null. Other
+    columns are ignored, and an empty table gives no rows. A very long text is searched whole within its row, which
+    takes about 30 bytes of the heap for each of its own.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and 0 < stride < window and shingle_words > 0):
         raise ValueError("Need a threshold in (0, 1], a recall in (0, 1), overlapping windows and positive shingles")
     templates = standard_templates(docs.sparkSession) if templates is None else templates
-    shingles = shingle_hashes(plain_words("text"), shingle_words)
-    bands = bands_needed(window, threshold, recall)
-    each_band = f"explode(sequence(1L, {bands}L)) AS seed"
-
+    texts, matches, reach = ids_and_texts(docs), [], _CLAUSE_REACH
+    for words, alike in by_shingle_length(templates, shingle_words, min_words).items():
+        shingles = shingle_hashes(plain_words("text"), words)
+        saved = _described(alike, shingles, telling_phrases)
+        candidates = _retrieve(texts, shingles, saved, bands_needed(window, threshold, recall), window, stride)
+        matches.append(_verified(_pairs(texts, shingles, saved, candidates), threshold))
+        reach = max(reach, saved.metrics["longest"])
+    return _best_licenses(reduce(DataFrame.union, matches), reach, extended_by)
+
+
+def _described(templates: DataFrame, shingles: str, telling_phrases: Sequence[str]) -> Snapshot:
+    """Each distinct `template` with its `license`, its `wanted` shingles and the `required` ones among them."""
+    telling = f"flatten(transform(array({', '.join(map(sql_text, ['', *telling_phrases]))}), text -> {shingles}))"
     described = templates.selectExpr("license", f"array_sort(array_distinct({shingles})) AS wanted").distinct()
-    saved = snapshot(
-        described.selectExpr("xxhash64(license, wanted) AS template", "*"),
-        entries=F.expr(f"count(*) * {bands}"),
-        shingles=F.expr("coalesce(sum(size(wanted) + 1), 0)"),
+    return snapshot(
+        described.selectExpr("xxhash64(license, wanted) AS template", "*", f"array_intersect(wanted, {telling}) AS required"),
+        count=F.count("*"),
+        longest=F.expr("coalesce(max(size(wanted)), 0)"),
+        shingles=F.expr("coalesce(sum(size(wanted) + size(required) + 1), 0)"),
     )
-    usable = saved.rows.where("size(wanted) > 0")
-    index = usable.selectExpr("template", "wanted", each_band).selectExpr(
+
+
+def _retrieve(texts: DataFrame, shingles: str, templates: Snapshot, bands: int, window: int, stride: int) -> Snapshot:
+    each_band = f"explode(sequence(1L, {bands}L)) AS seed"
+    index = templates.rows.selectExpr("template", "wanted", each_band).selectExpr(
         "template", "array_min(transform(wanted, shingle -> xxhash64(shingle ^ seed))) AS band"
     )
-
-    texts = ids_and_texts(docs).select(document_key().alias("key"), "text")
     members = [f"member{place}" for place in range(window)]
     signatures = (
-        _windows(texts.selectExpr("key", f"{shingles} AS shingles"), members, stride)
+        _windows(texts.select(document_key().alias("key"), F.expr(f"{shingles} AS shingles")), members, stride)
         .selectExpr("*", each_band)
         .selectExpr("key", f"least({', '.join(f'xxhash64({member} ^ seed)' for member in members)}) AS band")
     )
-    candidates = find_candidates(signatures, index, saved.metrics["entries"])
+    return find_candidates(signatures, index, templates.metrics["count"] * bands)
+
 
+def _pairs(texts: DataFrame, shingles: str, templates: Snapshot, candidates: Snapshot) -> DataFrame:
+    """Each retrieved template beside the `shingles` of its document."""
     retrieved = candidates.rows.groupBy("key").agg(F.collect_list("template").alias("templates"))
     pairs = (
-        texts.join(broadcast_if_small(retrieved, candidates.metrics["pairs"]), "key")
+        join_on_key(texts, retrieved, candidates.metrics["pairs"], "inner")
+        .select("key", "templates", "document.text")
         .selectExpr("key", "templates", f"{shingles} AS shingles")
         .selectExpr("key", "shingles", "explode_outer(templates) AS template")
     )
     per_template = candidates.rows.groupBy("template").count()
-    pairs = lookup_join(pairs, usable, saved.metrics["shingles"], ["template"], ["key"], sizes=per_template)
-    return _best_licenses(_verified(pairs, threshold))
+    return lookup_join(pairs, templates.rows, templates.metrics["shingles"], ["template"], ["key"], sizes=per_template)
 
 
 def _windows(shingled: DataFrame, members: list[str], stride: int) -> DataFrame:
@@ -102,34 +129,34 @@ def _windows(shingled: DataFrame, members: list[str], stride: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, threshold: float) -> DataFrame:
-    """Per document and retrieved template, the passage that holds most of the template, if that is enough.
+    """Per document and retrieved template, every passage that holds enough of the template.
 
     A passage starts at a shared shingle and may be longer than the template by as much as `threshold` allows.
     """
     places = "filter(sequence(0, size(shingles) - 1), place -> array_contains(shared, shingles[place]))"
-    reach = f"int(ceil(size(wanted) / {sql_double(threshold)}))"
-    passage = f"struct(size(array_intersect(wanted, slice(shingles, place + 1, {reach}))) AS found, -place AS ahead)"
+    held = f"array_intersect(wanted, slice(shingles, place + 1, int(ceil(size(wanted) / {sql_double(threshold)}))))"
+    share = let("held", held, "if(size(array_except(required, held)) = 0, size(held) / size(wanted), 0)")
+    passages = f"transform({places}, place -> struct({share} AS containment, place AS first_word))"
+    matching = f"filter({passages}, passage -> passage.containment >= {sql_double(threshold)})"
     enough = f"size(shared) / size(wanted) >= {sql_double(threshold)}"
-    best = f"if({enough}, array_max(transform({places}, place -> {passage})), NULL)"
-    measured = pairs.selectExpr(
-        "key",
-        "license",
-        "size(wanted) AS length",
-        f"inline_outer(array({let('shared', 'array_intersect(shingles, wanted)', best)}))",
-    )
-    matches = measured.selectExpr("key", "license", "length", "found / length AS containment", "-ahead AS first_word")
-    return matches.where(F.col("containment") >= threshold)
-
-
-def _best_licenses(matches: DataFrame) -> DataFrame:
-    """Drop each match of which a better one covers over half. A document has at most one match per template."""
-    overlap = "least(a.first_word + a.length, b.first_word + b.length) - greatest(a.first_word, b.first_word)"
-    beaten = f"exists(found, b -> b.containment > a.containment AND 2 * ({overlap}) > a.length)"
-    per_document = matches.groupBy("key").agg(
-        F.expr("collect_set(struct(license, length, containment, first_word)) AS found")
-    )
+    found = let("shared", "array_intersect(shingles, wanted)", f"if({enough}, {matching}, NULL)")
+    measured = pairs.selectExpr("key", "license", "size(wanted) AS length", f"inline_outer({found})")
+    return measured.where("first_word IS NOT NULL")
+
+
+def _best_licenses(matches: DataFrame, reach: int, extended_by: Mapping[str, str]) -> DataFrame:
+    """Drop each passage that is extended, or of which a better one covers over half. Those start within `reach`."""
+    overlap = "least(first_word + length, b.first_word + b.length) - greatest(first_word, b.first_word)"
+    reasons = [f"b.containment > containment AND 2 * ({overlap}) > length"] + [
+        f"license = {sql_text(plain)} AND b.license = {sql_text(extended)}"
+        f" AND b.first_word - first_word BETWEEN length AND {_CLAUSE_REACH} AND least(length, b.length) >= {_TAG_SHINGLES}"
+        for plain, extended in extended_by.items()
+    ]
+    around = f"(PARTITION BY key ORDER BY first_word RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING)"
     return (
-        per_document.selectExpr("key", f"inline(filter(found, a -> NOT {beaten}))")
+        matches.distinct()
+        .selectExpr("*", f"collect_list(struct(license, length, containment, first_word)) OVER {around} AS nearby")
+        .where(f"exists(nearby, b -> {' OR '.join(reasons)}) IS NOT TRUE")
         .groupBy("key", "license")
         .agg(F.expr("max(struct(containment, -first_word AS ahead)) AS best"))
         .selectExpr("key.doc_id", "license", "best.containment", "-best.ahead AS first_word")

@@ -4,7 +4,7 @@ import pytest
 import regex
 
 from pitchcast.llm import queries
-from pitchcast.llm.license_notices import NOTICES
+from pitchcast.llm.license_notices import NOTICES, TELLING_PHRASES
 from pitchcast.llm.licenses import bands_needed, scan_licenses
 from tests.llm.corpora import documents, in_order, odd_rows, prose, stored_rows
 from tests.support import rows_of
@@ -17,15 +17,16 @@ def shingles(text):
 
 def brute_force(rows, notices=NOTICES):
     """Every template against every passage of every document, without hashing."""
-    found = set()
+    found, telling = set(), {shingle for phrase in TELLING_PHRASES for shingle in shingles(phrase)}
     for doc_id, text in rows:
         own, matches = shingles(text), []
         for name, notice in notices:
             wanted = set(shingles(notice))
             reach = math.ceil(len(wanted) / 0.8)
-            passages = [(len(wanted & {*own[at : at + reach]}), -at) for at, one in enumerate(own) if one in wanted]
-            if passages and max(passages)[0] / len(wanted) >= 0.8:
-                matches.append((max(passages)[0] / len(wanted), -max(passages)[1], len(wanted), name))
+            for at in (at for at, one in enumerate(own) if one in wanted):
+                held = wanted & {*own[at : at + reach]}
+                if len(held) / len(wanted) >= 0.8 and wanted & telling <= held:
+                    matches.append((len(held) / len(wanted), at, len(wanted), name))
         best = {}
         for share, at, size, name in sorted(matches, key=lambda match: (-match[0], match[1])):
             if not any(s > share and 2 * (min(at + size, a + n) - max(at, a)) > size for s, a, n, _ in matches):
@@ -68,6 +69,37 @@ def test_own_templates_match_through_comments_and_edits_but_not_when_scattered(m
     assert rows_of(found) == [(1, "Own-1", 1.0, 0), (2, "Own-1", 0.925, 0), *tied]
 
 
+def test_every_stated_license_is_reported_and_none_of_its_siblings(make):
+    def notice(kind, version):
+        return (
+            f"you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as published "
+            f"by the Free Software Foundation, either version {version} of the License"
+        )
+
+    opening, clause = (next(text for name, text in NOTICES if name == f"BSD-{n}-Clause") for n in (2, 3))
+    stated = {
+        f"{notice('General', 3)} {prose(1, 200)} {notice('General', 2).replace('terms', 'rules')}": "GPL-2.0 GPL-3.0",
+        notice("Lesser General", 3): "LGPL-3.0",
+        notice("Lesser General", 2.1): "LGPL-2.1",
+        notice("Library General", 2): "",
+        notice("General", 4): "",
+        "It is licensed under the GNU General Public License, version 1.": "GPL-1.0",
+        f"{opening} {prose(2, 70)} {clause}": "BSD-3-Clause",
+        f"{opening} {prose(3, 300)} {opening} {prose(2, 70)} {clause}": "BSD-2-Clause BSD-3-Clause",
+        "SPDX-License-Identifier: BSD-2-Clause\nSPDX-License-Identifier: BSD-3-Clause": "BSD-2-Clause BSD-3-Clause",
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "All rights reserved. " * 5000: "LicenseRef-Proprietary",
+    }
+    found = scan_licenses(documents(make, list(enumerate(stated))))
+    assert rows_of(found, "doc_id", "license") == [(n, name) for n, names in enumerate(stated.values()) for name in names.split()]
+
+
+def test_a_template_shorter_than_a_shingle_is_matched_whole_on_request(make):
+    docs, templates = documents(make, [(1, "It is public domain."), (2, "domain public")]), [("PD", "Public Domain")]
+    assert rows_of(scan_licenses(docs, make("license string, text string", templates), min_words=2)) == [(1, "PD", 1, 2)]
+
+
 def test_an_empty_table_gives_no_rows_and_bad_settings_are_refused(make):
     assert rows_of(scan_licenses(documents(make, []))) == []
     with pytest.raises(ValueError, match="overlapping"):
