@@ -7,6 +7,7 @@ Credentials themselves are never shuffled or stored, only their SHA-256.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -90,6 +91,7 @@ def span_list(secrets: Column) -> Column:
 def redact_secrets(
     docs: DataFrame,
     *,
+    verdicts: Collection[str] = ("live", "shared", "placeholder"),
     marker: str = "[REDACTED]",
     length: str | None = None,
     owner: str = "source",
@@ -97,14 +99,15 @@ def redact_secrets(
     example_owners: int = 3,
     example_repositories: int = 5,
 ) -> DataFrame:
-    """All rows and columns of `docs`, with every span that `find_secrets` reports replaced by `marker`.
+    """All rows and columns of `docs`, with the spans to which `find_secrets` gives one of `verdicts` masked.
 
-    Spans that overlap share one marker. Rows without secrets, null texts included, stay as they are. `length` may
-    name a column that counts a text's characters, which is then kept up to date.
+    By default that spares the widely copied examples, which are no one's secret. Spans that overlap share one `marker`.
+    Rows without secrets, null texts included, stay as they are. `length` may name a column that counts a text's
+    characters, which is then kept up to date. While a text is masked it takes some 60 bytes of the heap a character.
     """
     _, found = _scan(docs, owner, repository, example_owners, example_repositories)
     earlier = "PARTITION BY key ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    spans = found.select("key", "start", "end").distinct()
+    spans = found.where(F.col("verdict").isin(*verdicts)).select("key", "start", "end").distinct()
     spans = spans.selectExpr("*", f"coalesce(max(end) OVER ({earlier}), 0) AS resume")
     edits = spans.groupBy("key").agg(
         F.expr("sort_array(collect_list(struct(resume, start)) FILTER (WHERE start >= resume)) AS gaps"),

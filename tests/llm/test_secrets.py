@@ -1,5 +1,7 @@
 import hashlib
+import random
 import re
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
@@ -77,6 +79,33 @@ def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(make, no_bro
     )
 
 
+def test_redaction_spares_copied_examples_unless_told_otherwise(make):
+    copied = f"commit {HEX}, key {ACCESS}, token = tokenizer.encode(x)"
+    docs = documents(make, [(number, copied, f"owner{number}") for number in range(6)] + [(9, f"{HEX} {VENDOR}", "one")])
+    assert set(rows_of(redact_secrets(docs, marker="#"), "text")) == {(copied,), (f"{HEX} #",)}
+    everything = redact_secrets(docs, verdicts=["example", "live"], marker="#")
+    assert set(rows_of(everything, "text")) == {("commit #, key #, #(x)",), ("# #",)}
+
+
+def test_ownership_and_added_spans_equal_plain_counting(make):
+    chance = random.Random(4)
+    values = [f"{prefix}{letter}" for prefix in (ACCESS, VENDOR) for letter in "ABCDEFGHIJKLMNOPQRST"]
+    rows = [(n, " ".join(chance.choices(values, k=2)), chance.choice(["a", "a", "b", "c", None])) for n in range(70)]
+    holders, expected = defaultdict(set), []
+    for doc_id, text, owner in rows:
+        for value in text.split():
+            holders[value].add((owner, doc_id))
+    for doc_id, text, _ in rows:
+        for match in re.finditer(r"\S+", text):
+            owners, repositories = len({owner for owner, _ in holders[match[0]]}), len(holders[match[0]])
+            verdict = "example" if owners >= 3 and repositories >= 5 else "live" if owners == 1 else "shared"
+            if match[0].startswith(ACCESS) or verdict != "example":
+                expected.append((doc_id, *match.span(), owners, repositories, verdict))
+    found = find_secrets(documents(make, rows)).selectExpr("doc_id", "inline(secrets)")
+    assert rows_of(found, "doc_id", "start", "end", "owners", "repositories", "verdict") == expected
+    assert {row[-1] for row in expected} == {"example", "live", "shared"} and len(expected) < 140
+
+
 def test_an_empty_table_gives_no_rows(make):
     assert rows_of(find_secrets(documents(make, []))) == []
 
