@@ -2,7 +2,8 @@
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the `labels` and `benchmark` tables. All
 but the last return the columns of `docs`, extra ones included. Each judges a row by its own text, treats a null text
-as empty, accepts null and repeated ids, and turns an empty table into an empty table.
+as empty, accepts null and repeated ids, and turns an empty table into an empty table. No stage cuts a text: a very
+long one is worked on whole in one task, and needs some dozen times its own size in memory there.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of SimHash near duplicates."""
+    """Keep one document of each group of SimHash near duplicates, the one with the smallest id."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -37,7 +38,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a marker, and count the characters of those texts anew. No document is dropped."""
+    """Mask all secrets but the examples that many `source`s share, and update `n_chars`. No document is dropped."""
     return redact_secrets(docs, length="n_chars")
 
 
