@@ -1,7 +1,14 @@
-"""What a task does with one block: a league's runs on nearby dates, and the matches that their windows cover."""
+"""What a task does with one block: a league's runs on nearby dates, and the matches that their windows cover.
+
+Models that differ only in their decay share a window, and their maxima lie on a smooth curve. So the decays are fitted
+one after another, each starting on the polynomial through those before it, which saves about half the steps. Such a
+*warm start* is used only where the maximum is unique and valid, so it changes a result by no more than the search's
+tolerance. It draws on no other date, so a sweep that resumes at a later one repeats a fresh sweep exactly.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby
 from typing import NamedTuple
@@ -16,6 +23,9 @@ from pitchcast.operators.windows import MIN_APPEARANCES, OTHER_TEAM
 
 # Runs are solved together until they have this many pairings, which keeps the arrays in the processor's cache.
 _BATCH_PAIRINGS = 12_000
+# A warm start draws on so many earlier decays, unless their weights would add up to more than this in size.
+_WARM_POINTS = 7
+_MAX_MAGNIFICATION = 1e6
 
 # The stand-in for a run none of whose matches has a scoreline to learn from.
 NO_EVIDENCE = Solution(0.0, 0.0, 0.0, np.zeros((0, 2)), converged=False, constrained=True, iterations=0, gap=0.0)
@@ -76,30 +86,75 @@ class _Window:
         self._host, self._guest = host[order[self._firsts]], guest[order[self._firsts]]
         self._sums = matches.sums[first_sum : first_sum + len(Sums._fields), rows[order]]
         self._days_ago = day - matches.day[rows[order]]
-        self.teams = matches.labels[rated].tolist()
+        self.teams, self.pairings = matches.labels[rated].tolist(), len(self._host)
 
     def problem(self, epsilon: float) -> Problem:
         weighted = self._sums * np.exp(epsilon * self._days_ago)
         return Problem(len(self.teams), self._host, self._guest, np.add.reduceat(weighted, self._firsts, axis=1))
 
+    def is_linked(self) -> bool:
+        """Whether chains of pairings tie every offence and defence to all others. If not, no maximum is unique."""
+        scorers, conceders = np.append(self._host, self._guest), np.append(self._guest, self._host)
+        offences, defences = np.arange(len(self.teams)) == 0, np.zeros(len(self.teams), bool)
+        while not offences.all():
+            defences[conceders[offences[scorers]]] = True
+            if offences[reached := scorers[defences[conceders]]].all():
+                return False
+            offences[reached] = True
+        return True
+
+
+class _Family:
+    """The runs of one window, from the slowest decay on, and the valid maxima that have been found for them."""
+
+    def __init__(self, window: _Window, runs: list[dict], recipes: Mapping[str, Recipe]) -> None:
+        self.window = window
+        self.runs = sorted(((recipes[run["model"]].epsilon, run) for run in runs), key=lambda r: (-r[0], r[1]["model"]))
+        self._maxima: dict[float, np.ndarray] = {}
+        self._is_curve = len(runs) > 1 and window.is_linked()
+
+    def warm_start(self, epsilon: float) -> np.ndarray | None:
+        known = list(self._maxima)[-_WARM_POINTS:]
+        weights = [math.prod((epsilon - b) / (a - b) for b in known if b != a) for a in known]
+        # Far beyond decays that lie close together, a polynomial would only magnify their rounding errors.
+        if sum(map(abs, weights)) > _MAX_MAGNIFICATION:
+            return self._maxima[known[-1]]
+        return np.dot(weights, [self._maxima[decay] for decay in known]) if known else None
 
-class _Run(NamedTuple):
-    key: dict
-    teams: list[str]
-    problem: Problem
+    def record(self, epsilon: float, solution: Solution) -> None:
+        if self._is_curve and _is_valid(solution):
+            self._maxima[epsilon] = solution.point()
 
 
 def fit_block(matches: pa.Table, runs: pa.Table, recipes: Mapping[str, Recipe], search: Search) -> pa.Table:
     """One row of `FIT_SCHEMA` per run."""
     fits = []
-    for batch in _batches(_runs(_as_arrays(matches), runs, recipes)):
-        solvable = [run for run in batch if run.teams]
-        solutions = solve([run.problem for run in solvable], search) if solvable else []
-        fits += map(_fit_row, solvable, solutions)
-        fits += (_fit_row(run, NO_EVIDENCE) for run in batch if not run.teams)
+    for batch in _batches(_families(_as_arrays(matches), runs, recipes)):
+        fits += (_fit_row(run, [], NO_EVIDENCE) for each in batch if not each.window.teams for _, run in each.runs)
+        for turn in range(max((len(family.runs) for family in batch), default=0)):
+            due = [(family, *family.runs[turn]) for family in batch if family.window.teams and turn < len(family.runs)]
+            problems = [family.window.problem(epsilon) for family, epsilon, _ in due]
+            starts = [family.warm_start(epsilon) for family, epsilon, _ in due]
+            for (family, epsilon, run), solution in zip(due, _solve_from(starts, problems, search), strict=True):
+                family.record(epsilon, solution)
+                fits.append(_fit_row(run, family.window.teams, solution))
     return pa.Table.from_pylist(fits, FIT_SCHEMA)
 
 
+def _solve_from(starts: list[np.ndarray | None], problems: list[Problem], search: Search) -> list[Solution]:
+    """A stand-in depends on the way there, so a warm search that finds no valid maximum is repeated cold."""
+    warm = [place for place, start in enumerate(starts) if start is not None]
+    tried = zip(warm, solve([problems[place] for place in warm], search, [starts[place] for place in warm]), strict=True)
+    solved = {place: solution for place, solution in tried if _is_valid(solution)}
+    cold = [place for place in range(len(problems)) if place not in solved]
+    solved.update(zip(cold, solve([problems[place] for place in cold], search), strict=True))
+    return [solved[place] for place in range(len(problems))]
+
+
+def _is_valid(solution: Solution) -> bool:
+    return solution.converged and not solution.constrained
+
+
 def _as_arrays(matches: pa.Table) -> _Matches:
     matches = matches.sort_by([("day", "ascending"), ("match_id", "ascending")])
     team_ids = [matches[side].to_numpy() for side in ("home_team_id", "away_team_id")]
@@ -108,31 +163,27 @@ def _as_arrays(matches: pa.Table) -> _Matches:
     return _Matches(matches["day"].to_numpy(), sides, sums, np.array([*map(str, distinct_ids), OTHER_TEAM], object))
 
 
-def _runs(matches: _Matches, runs: pa.Table, recipes: Mapping[str, Recipe]) -> Iterator[_Run]:
-    """Models that differ only in their decay share the work of cutting a window."""
-
+def _families(matches: _Matches, runs: pa.Table, recipes: Mapping[str, Recipe]) -> Iterator[_Family]:
     def window_of(run: dict) -> tuple[int, int, int]:
         recipe = recipes[run["model"]]
         return run["day"], recipe.days, recipe.first_sum
 
     for cut, alike in groupby(sorted(runs.to_pylist(), key=window_of), window_of):
-        window = _Window(matches, *cut)
-        for run in alike:
-            yield _Run(run, window.teams, window.problem(recipes[run["model"]].epsilon))
+        yield _Family(_Window(matches, *cut), list(alike), recipes)
 
 
-def _batches(runs: Iterable[_Run]) -> Iterator[list[_Run]]:
+def _batches(families: Iterable[_Family]) -> Iterator[list[_Family]]:
     batch, pairings = [], 0
-    for run in runs:
-        batch.append(run)
-        pairings += len(run.problem.host)
+    for family in families:
+        batch.append(family)
+        pairings += family.window.pairings
         if pairings >= _BATCH_PAIRINGS:
             yield batch
             batch, pairings = [], 0
     yield batch
 
 
-def _fit_row(run: _Run, solution: Solution) -> dict:
-    unused = [] if OTHER_TEAM in run.teams else [OTHER_TEAM]
+def _fit_row(run: dict, teams: list[str], solution: Solution) -> dict:
+    unused = [] if OTHER_TEAM in teams else [OTHER_TEAM]
     offence, defence = np.vstack([solution.strengths, np.zeros((len(unused), 2))]).T.copy()
-    return run.key | solution._asdict() | {"team": run.teams + unused, "offence": offence, "defence": defence}
+    return run | solution._asdict() | {"team": teams + unused, "offence": offence, "defence": defence}

@@ -1,279 +1,306 @@
-"""Fitting problems whose matches and teams do not fit in one task.
+"""Fitting problems whose pairings and teams do not fit in one task.
 
-Strengths live in a table with one row per team. A pass joins them to the pairings and sums back per team, and only a
-few totals per problem reach the search, which is the same as inside a task. Every pass is saved to shared scratch
-space, so a lost executor costs at most the current one. In the SQL here, @ stands for offence and for defence.
+The pairings are partitioned once, into shards that keep closely linked teams together. In a pass every shard solves
+its own teams outright with all others held still, and the steps of the last passes are mixed by `acceleration`. Only
+the strengths of teams with opponents in other shards are shuffled, and only a few totals per problem reach the driver.
+Every pass is saved to shared scratch space, so a lost executor costs at most its part of the current one.
 """
 
 from __future__ import annotations
 
-import copy
-import json
+import math
+from collections import defaultdict, deque
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pitchcast.functions.columns import sql_double
-from pitchcast.models.likelihood import LEAST_RATE, MIN_GOAL_RATE, Derivatives, Sums, bends, derivatives, taus
-from pitchcast.models.newton import Likelihoods, Search, maximise
-from pitchcast.operators.skew import broadcast_if_small
-from pitchcast.runtime import Snapshot, materialize, snapshot
+from pitchcast.models import shards
+from pitchcast.models.acceleration import Trail, best_mix, plain_mix
+from pitchcast.models.in_task import Problem, solve
+from pitchcast.models.likelihood import MIN_GOAL_RATE, Sums
+from pitchcast.models.newton import LONGEST_STEP, Problems, Search, is_no_worse, maximise, no_progress, unfinished
+from pitchcast.operators.components import bounded_clusters
+from pitchcast.operators.skew import broadcast_if_small, lookup_join
+from pitchcast.operators.windows import OTHER_TEAM
+from pitchcast.runtime import Snapshot, materialize, scratch_folder, scratch_scope, snapshot, spread
 
-_PAIRING = ["problem", "host", "guest"]
-_TEAM = ["problem", "team"]
-_STATE = ("@", "@_step", "@_residual", "@_heading", "@_scale")
-# From these sums, the slopes that a step of any length would leave follow without another pass.
-_PRODUCTS = [
-    f"{product} / {divisor}"
-    for divisor in ("(@_scale + 1e-12)", "pow(1 + @_scale, 2)")
-    for product in ("@_residual * @_residual", "@_residual * @_bend", "@_bend * @_bend")
-]
+# Smaller shards than this would cost more in tasks than they save in memory.
+MIN_SHARD_PAIRINGS = 4096
+# A mixed point is accepted if its likelihood is no lower than at all of the last few.
+_LEVELS_COMPARED = 4
 
+_SHARD = ["problem", "shard"]
+_STRENGTHS = "problem int, team string, offence double, defence double"
+_FIT = "base double, home double, rho double, converged boolean, constrained boolean, iterations int, gap double"
 
-def solve_distributed(pairings: DataFrame, key: list[str], search: Search) -> tuple[DataFrame, DataFrame]:
-    """Fit every problem of `pairings`, which has the `key` columns, `host`, `guest` and the seven `Sums`.
+
+class _Size(NamedTuple):
+    """A problem's number of `pairings`, their summed weight and goals, and into how many `shards` it is cut."""
+
+    pairings: int
+    weight: float
+    home_goals: float
+    away_goals: float
+    shards: int
+
+
+def solve_distributed(
+    pairings: DataFrame, problems: DataFrame, search: Search, shard_pairings: int, min_shards: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """Fit each of `problems` that has any `pairings`. Those have its columns, `host`, `guest` and the seven `Sums`.
 
     Returns a row per problem (`base`, `home`, `rho`, `converged`, `constrained`, `iterations`, `gap`) and a row per
-    problem and `team` (centred `offence` and `defence`). It is meant for some thousand problems of any size.
+    problem and `team` (centred `offence` and `defence`). It is meant for some thousand problems of any size. Each is
+    dealt to `min_shards` or more shards of about `shard_pairings`; one that lands in a single shard is solved there.
     """
-    saved = snapshot(pairings.where("weight > 0"))
-    keys = saved.rows.select(*key).distinct().toArrow()
-    keys = keys.append_column("problem", pa.array(range(len(keys)), pa.int32()))
-    numbers = broadcast_if_small(pairings.sparkSession.createDataFrame(keys), len(keys))
-    tables = _Tables(saved.rows.join(numbers, key), np.arange(len(keys)), credit=search.stand_ins)
-    report = maximise(tables, search)
-    base, strengths = tables.centred()
-    strengths = materialize(strengths.join(numbers, "problem").select(*key, "team", "offence", "defence"))
-    for scratch in (saved, *tables.snapshots):
-        scratch.folder.discard()
-    shared = {"base": base, "home": tables.home, "rho": tables.rho, **report._asdict()}
-    return pairings.sparkSession.createDataFrame(pa.table({name: keys[name] for name in key} | shared)), strengths
-
-
-class _Tables(Likelihoods):
-    """Problems by their `problem` number. Home and rho are the two rows of small arrays beside the table of teams."""
-
-    def __init__(self, pairings: DataFrame, numbers: np.ndarray, credit: bool) -> None:
-        self.snapshots: list[Snapshot] = []
-        self._latest: dict[str, Snapshot] = {}
-        self._numbers, self._local_terms, self._bend_terms = numbers, _local_terms(), _bend_terms()
-        self.credited = np.zeros(len(numbers), bool)
-        if credit:
-            pairings = self._with_credit(pairings)
-        self._pairings = self._save("pairings", pairings.select(*_PAIRING, *Sums._fields))
-
-        # The first guess: each team's average goals for and against, as if all its opponents were average.
-        totals = ("count(*)", "sum(weight)", "sum(home_goals)", "sum(away_goals)")
-        self.pairings, weight, home, away = _per_problem(self._pairings, *totals)
-        overall = np.maximum((home + away) / (2 * weight), LEAST_RATE)
-        self._shared = np.stack([(home - away) / (weight * overall), np.zeros(len(numbers))])
-        guess = f"ln(greatest(@, {sql_double(LEAST_RATE)})) - {self._each(np.log(overall) / 2)} AS @"
-        self._stand_still(self._save("teams", _average_goals(self._pairings)).selectExpr(*_TEAM, *_both(guess)))
-
-    @property
-    def home(self) -> np.ndarray:
-        return self._shared[0]
+    spark, capacity = pairings.sparkSession, max(shard_pairings, MIN_SHARD_PAIRINGS)
+    keys = problems.toArrow()
+    numbers = spark.createDataFrame(keys.append_column("problem", pa.array(range(len(keys)), pa.int32())))
+    numbers, result = broadcast_if_small(numbers, len(keys)), scratch_folder(spark, "fits")
+    with scratch_scope():
+        numbered = pairings.where("weight > 0").join(numbers, problems.columns)
+        numbered = materialize(numbered.select("problem", "host", "guest", *Sums._fields))
+        sizes = {}
+        for problem, count, *totals in numbered.groupBy("problem").agg(F.count("*"), *map(F.sum, Sums._fields[:3])).collect():
+            # A pairing between two shards takes room in both.
+            sizes[problem] = _Size(count, *totals, max(math.ceil(2 * count / capacity) * (count > capacity), min_shards))
+        parts, sharded = [], set()
+        if several := {problem: size for problem, size in sizes.items() if size.shards > 1}:
+            parts, sharded = _solve_in_shards(_of_problems(numbered, several), several, capacity, search)
+        parts.append(_solve_whole(numbered, sizes.keys() - sharded, search))
+        solved = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        solved.write.parquet(result.uri)
+    solved = spark.read.schema(solved.schema).parquet(result.uri).join(numbers, "problem").drop("problem")
+    fits = solved.where("team IS NULL").drop("team", "offence", "defence")
+    return fits, solved.where("team IS NOT NULL").select(*problems.columns, "team", "offence", "defence")
+
+
+def _solve_whole(pairings: DataFrame, problems: set[int], search: Search) -> DataFrame:
+    """For each problem, a row per team, and one without a team for the rest of its fit."""
+
+    def fit(pairings: pa.Table) -> pa.Table:
+        pairings = pairings.sort_by([("host", "ascending"), ("guest", "ascending")])
+        (teams, sides), key = shards.numbered_teams(pairings), pairings["problem"][0]
+        sums = np.array([pairings[name].to_numpy() for name in Sums._fields])
+        shared = solve([Problem(len(teams), *sides, sums)], search)[0]._asdict()
+        offence, defence = shared.pop("strengths").T
+        strengths = {"problem": pa.repeat(key, len(teams)), "team": teams, "offence": offence, "defence": defence}
+        rest = {name: [value] for name, value in (shared | {"problem": key}).items()}
+        return pa.concat_tables([pa.table(strengths), pa.table(rest)], promote_options="default")
+
+    dealt = spread(_of_problems(pairings, problems), "problem", at_least=len(problems))
+    solved = dealt.groupBy("problem").applyInArrow(fit, f"{_STRENGTHS}, {_FIT}")
+    return solved if problems else solved.limit(0)
+
+
+def _solve_in_shards(
+    pairings: DataFrame, sizes: dict[int, _Size], capacity: int, search: Search
+) -> tuple[list[DataFrame], set[int]]:
+    """Rows like those of `_solve_whole`, and the problems that they cover: all that do not land in one shard."""
+    teams = _place_teams(pairings, sizes, capacity)
+    layouts = teams.rows.groupBy("problem").agg(
+        F.expr("(min(owner) FILTER (WHERE owner >= 0) < max(owner)) IS TRUE"),
+        F.expr("sort_array(collect_list(team) FILTER (WHERE owner < 0))"),
+        F.expr(f"{search.stand_ins} AND bool_or(never_scored OR never_conceded)"),
+    )
+    courses = [
+        _Course(problem, sizes[problem], hubs, credited)
+        for problem, is_cut, hubs, credited in layouts.collect()
+        if is_cut or sizes[problem].pairings > capacity
+    ]
+    if not courses:
+        return [], set()
+    sharded = {course.problem for course in courses}
+    tasks = sum(course.size.shards for course in courses)
+    dealt = _deal_pairings(_of_problems(pairings, sharded), teams, search).repartition(tasks, *_SHARD)
+    packed = materialize(dealt.groupBy(*_SHARD).applyInArrow(shards.pack_shard, from_arrow_schema(shards.SHARD_SCHEMA)))
+    resident = packed.drop("teams").repartition(tasks, *_SHARD).sortWithinPartitions(*_SHARD).persist()
+    try:
+        resident.count()
+        problems = _Sharded(resident, tasks, courses)
+        report = maximise(problems, search)
+    finally:
+        resident.unpersist()
+    return problems.results(packed, report), sharded
+
+
+def _place_teams(pairings: DataFrame, sizes: dict[int, _Size], capacity: int) -> Snapshot:
+    """Each problem's teams with their `owner`: a shard, or -1 less their place among the problem's hubs.
+
+    The lumped team has opponents everywhere and is always a hub. The others are clustered once for all problems.
+    """
+    sides = "stack(2, host, home_goals, away_goals, guest, away_goals, home_goals) AS (team, scored, conceded)"
+    teams = materialize(
+        pairings.selectExpr("problem", sides)
+        .groupBy("problem", "team")
+        .agg(*map(F.expr, ("count(*) AS count", "sum(scored) = 0 AS never_scored", "sum(conceded) = 0 AS never_conceded")))
+    )
+    limit = capacity // 2
+    nodes = teams.where(f"team != '{OTHER_TEAM}'").groupBy(F.expr("team AS node")).agg(F.expr("max(count) AS size"))
+    clusters = bounded_clusters(pairings.selectExpr("host AS a", "guest AS b"), nodes, limit)
+    counts = pa.table({"problem": list(sizes), "shards": [size.shards for size in sizes.values()]})
+    teams = teams.join(broadcast_if_small(pairings.sparkSession.createDataFrame(counts), len(counts)), "problem")
+
+    is_hub = F.expr(f"count > {limit} OR team = '{OTHER_TEAM}'")
+    hubs = teams.where(is_hub).selectExpr("*", "-row_number() OVER (PARTITION BY problem ORDER BY team) AS owner")
+    owned = teams.where(~is_hub).join(clusters.withColumnRenamed("node", "team"), "team", "left")
+    owned = owned.selectExpr(*teams.columns, "int(pmod(coalesce(cluster, xxhash64(team)), shards)) AS owner")
+    return snapshot(owned.union(hubs), teams=F.count("*"))
+
+
+def _deal_pairings(pairings: DataFrame, teams: Snapshot, search: Search) -> DataFrame:
+    """Each pairing once for every `shard` that owns one of its teams, with any credit for goalless teams."""
+    for role, other in (("host", "guest"), ("guest", "host")):
+        placed = teams.rows.selectExpr("problem", f"team AS {role}", f"struct(* EXCEPT (problem, team)) AS of_{role}")
+        sizes = teams.rows.selectExpr("problem", f"team AS {role}", "count")
+        pairings = lookup_join(pairings, placed, teams.metrics["teams"], ["problem", role], [other], sizes=sizes)
+    credit = f"{sql_double(MIN_GOAL_RATE * search.stand_ins)} * weight"
+    owners = "filter(array_distinct(array(host_owner, guest_owner)), owner -> owner >= 0)"
+    between_hubs = "array(int(pmod(xxhash64(host, guest), of_host.shards)))"
+    return pairings.selectExpr(
+        "* EXCEPT (home_goals, away_goals)",
+        f"home_goals + if(of_host.never_scored OR of_guest.never_conceded, {credit}, 0) AS home_goals",
+        f"away_goals + if(of_guest.never_scored OR of_host.never_conceded, {credit}, 0) AS away_goals",
+        *(f"of_{role}.owner AS {role}_owner" for role in ("host", "guest")),
+    ).selectExpr(
+        "* EXCEPT (of_host, of_guest)",
+        f"explode(if(host_owner < 0 AND guest_owner < 0, {between_hubs}, {owners})) AS shard",
+    )
+
+
+class _Course:
+    """The search of one problem as the driver sees it. The driver owns home, rho and the strengths of the `hubs`."""
+
+    def __init__(self, problem: int, size: _Size, hubs: list[str], credited: bool, tamed: bool = False) -> None:
+        self.problem, self.size, self.hubs, self.credited, self.tamed = problem, size, hubs, credited, tamed
+        overall = max((size.home_goals + size.away_goals) / (2 * size.weight), MIN_GOAL_RATE)
+        self.first_level = math.log(overall) / 2
+        home = (size.home_goals - size.away_goals) / (size.weight * overall)
+        self.shared = self._tried = np.array([home, 0, *[self.first_level] * (2 * len(hubs))])
+        self._trail, self._mix, self._levels = Trail.empty(len(self.shared)), None, deque(maxlen=_LEVELS_COMPARED)
+        # All of these describe the last accepted point.
+        self.saved: Snapshot | None = None
+        self.gap, self.stride, self.top_rates, self.means = math.inf, 0.0, np.zeros(2), np.zeros(2)
+
+    def order(self, tolerance: float) -> shards.Order:
+        return shards.Order(self._mix, self._tried, self.tamed, tolerance)
+
+    def judge(self, totals: np.ndarray, peaks: np.ndarray, saved: Snapshot) -> None:
+        """Accept the point that a pass has visited and mix the next, or retry from the last with a shorter step."""
+        (level, teams), strengths, shares, products = np.split(totals, [2, 4, 4 + 3 * len(self.shared)])
+        if self._levels and not is_no_worse(level, min(self._levels)):
+            self._mix = plain_mix(self._trail, self._mix.share / 2)
+        else:
+            slopes, scale, curvature = shares.reshape(3, -1)
+            step = np.clip(slopes / (curvature + 1e-12), -LONGEST_STEP, LONGEST_STEP)
+            self.saved, self.shared, self.top_rates = saved, self._tried, peaks[2:]
+            self._levels.append(level)
+            self._trail = self._trail.extended(self.shared, slopes, step)
+            self.gap = max(peaks[0], np.abs(slopes / (1 + scale)).max())
+            self.stride = max(peaks[1], self._trail.stride())
+            self.means = (strengths + self.shared[2:].reshape(-1, 2).sum(axis=0)) / (teams + len(self.hubs))
+            self._mix = best_mix(products + self._trail.products())
+        self._tried = self._trail.mixed(self._mix)
+
+
+class _Sharded(Problems):
+    """Problems whose shards are `resident` in so many partitions, where their mail is sent to them."""
+
+    def __init__(self, resident: DataFrame, partitions: int, courses: Sequence[_Course]) -> None:
+        self._resident, self._partitions, self._courses = resident, partitions, np.array(courses, object)
+        self.credited = np.array([course.credited for course in courses])
 
     @property
     def rho(self) -> np.ndarray:
-        return self._shared[1]
+        return np.array([course.shared[1] for course in self._courses])
 
     @rho.setter
     def rho(self, rho: np.ndarray) -> None:
-        self._shared[1] = rho
-
-    def try_step(self, share: np.ndarray) -> np.ndarray:
-        self._tried = self._shared + share * self._step
-        self._tried_teams = self._teams.selectExpr(*_TEAM, *_both(f"@ + {self._each(share)} * @_step AS @"))
-        rated = self._to_pairings(self._pairings, self._tried_teams, self._tried)
-        self._local = self._save("local", rated.select(*_PAIRING, *self._local_terms))
-        level, *sums = _per_problem(
-            self._local,
-            "sum(level)",
-            *("sum(home - away) / 2", "sum(rho)"),
-            *("sum(home_scale + away_scale) / 4", "sum(weight)", "sum(rho_rho)"),
-            *("max(top_rate)", "max(top_product)"),
-        )
-        self._residual, self._scale, self._tops = np.array(sums[:2]), np.array(sums[2:4]), np.array(sums[5:])
-        self._divisors = np.array([[sums[2] + 1e-12, sums[4] + 1e-12], (1 + self._scale) ** 2])
-        return level
-
-    def take_step(self) -> np.ndarray:
-        self._shared = self._tried
-        sides = _sides(self._local, residual=("home", "away"), scale=("home_scale", "away_scale"))
-        self._teams = self._save("teams", _summed(self._tried_teams, sides))
-        gaps = f"max(greatest({', '.join(_both('abs(@_residual) / (1 + @_scale)'))}))"
-        gap, *self._squares = _per_problem(self._teams, gaps, *map(_sum_of_both, _PRODUCTS[::3]))
-        return np.maximum(gap, (np.abs(self._residual) / (1 + self._scale)).max(axis=0))
-
-    def start_step(self) -> tuple[np.ndarray, np.ndarray]:
-        self._step, self._heading = np.zeros_like(self._shared), np.zeros_like(self._shared)
-        self._teams = self._teams.selectExpr("*", *_both("0D AS @_step"), *_both("0D AS @_heading"))
-        self.turn(np.zeros(len(self._numbers)))
-        norm, left = self._squares + (self._residual**2 / self._divisors).sum(axis=1)
-        return norm, left
-
-    def curvature(self) -> np.ndarray:
-        headings = self._teams.selectExpr(*_TEAM, *_both("@_heading AS @"))
-        bent = self._to_pairings(self._local, headings, self._heading).select(*_PAIRING, *self._bend_terms)
-        # What a pairing adds for home and for rho is shared between its two rows.
-        halves = "(home - away) / 4 AS home_bend", "rho / 2 AS rho_bend"
-        state = self._teams.select(*_TEAM, *(name for template in _STATE for name in _both(template)))
-        self._teams = self._save("teams", _summed(state, _sides(bent, *halves, bend=("home", "away"))))
-        totals = "sum(home_bend)", "sum(rho_bend)", *map(_sum_of_both, ["@_heading * @_bend", *_PRODUCTS])
-        home, rho, curvature, *products = _per_problem(self._teams, *totals)
-        self._bend, self._products = np.array([home, rho]), np.reshape(products, (2, 3, -1))
-        return curvature + (self._heading * self._bend).sum(axis=0)
-
-    def extend_step(self, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        self._step, self._residual = self._step + length * self._heading, self._residual - length * self._bend
-        own = self._each(length)
-        self._change({"@_step": f"@_step + {own} * @_heading", "@_residual": f"@_residual - {own} * @_bend"})
-        teams = self._products[:, 0] - 2 * length * self._products[:, 1] + length**2 * self._products[:, 2]
-        norm, left = np.maximum(teams, 0) + (self._residual**2 / self._divisors).sum(axis=1)
-        return norm, left
-
-    def turn(self, share: np.ndarray) -> None:
-        self._heading = self._residual / self._divisors[0] + share * self._heading
-        self._change({"@_heading": f"@_residual / (@_scale + 1e-12) + {self._each(share)} * @_heading"})
-
-    def step_length(self) -> np.ndarray:
-        (teams,) = _per_problem(self._teams, "max(greatest(abs(offence_step), abs(defence_step)))")
-        return np.maximum(teams, np.abs(self._step).max(axis=0))
+        for course, value in zip(self._courses, rho, strict=True):
+            course.shared[1] = value
+
+    def climb(self, tolerance: float) -> np.ndarray:
+        progress, active = no_progress(len(self._courses)), np.ones(len(self._courses), bool)
+        while active.any():
+            self._pass(self._courses[active], tolerance)
+            progress["iterations"] += active
+            progress["gap"] = [course.gap for course in self._courses]
+            progress["last_step"] = [course.stride for course in self._courses]
+            active = unfinished(self, active, progress, tolerance)
+        return progress
 
     def top_rates(self) -> tuple[np.ndarray, np.ndarray]:
-        return self._tops[0], self._tops[1]
-
-    def subset(self, wanted: np.ndarray) -> _Tables:
-        part = copy.copy(self)
-        part._latest, part._numbers, part.pairings = {}, self._numbers[wanted], self.pairings[wanted]
-        part._pairings, part._shared = self._chosen(self._pairings, wanted), self._shared[:, wanted]
-        part._stand_still(self._chosen(self._teams, wanted))
-        return part
-
-    def tamed(self, wanted: np.ndarray) -> _Tables:
-        goals = (f"greatest({name}, {sql_double(MIN_GOAL_RATE)} * weight) AS {name}" for name in Sums._fields[1:3])
-        low_scores = (f"0D AS {name}" for name in Sums._fields[3:])
-        pairings = self._chosen(self._pairings, wanted).selectExpr(*_PAIRING, "weight", *goals, *low_scores)
-        return _Tables(pairings, self._numbers[wanted], credit=False)
-
-    def update(self, wanted: np.ndarray, solved: _Tables) -> None:
-        self._shared[:, wanted], self._tops[:, wanted] = solved._shared, solved._tops
-        self.snapshots += [saved for saved in solved.snapshots if saved not in self.snapshots]
-        others = self._chosen(self._teams, ~wanted).select(*_TEAM, *_both("@"))
-        self._stand_still(others.union(solved._teams.select(*others.columns)))
-
-    def centred(self) -> tuple[np.ndarray, DataFrame]:
-        """The base rates, and the table of teams with offences and defences that sum to 0."""
-        offence, defence = _per_problem(self._teams, *_both("avg(@)"))
-        strengths = f"offence - {self._each(offence)} AS offence", f"defence - {self._each(defence)} AS defence"
-        return offence + defence - self.home / 2, self._teams.selectExpr(*_TEAM, *strengths)
-
-    def _with_credit(self, pairings: DataFrame) -> DataFrame:
-        goalless = self._save("teams", _average_goals(pairings).selectExpr(*_TEAM, *_both("double(@ = 0) AS @")))
-        self.credited = _per_problem(goalless, "max(offence + defence)")[0] > 0
-        marked = self._to_pairings(pairings, goalless, np.zeros((2, len(self._numbers))))
-        credit = f"{sql_double(MIN_GOAL_RATE)} * weight"
-        return marked.withColumns(
-            {f"{side}_goals": F.expr(f"{side}_goals + if({side}_term > 0, {credit}, 0)") for side in ("home", "away")}
-        )
-
-    def _to_pairings(self, pairings: DataFrame, teams: DataFrame, shared: np.ndarray) -> DataFrame:
-        """Add `home_term`, `away_term` and `rho_term`: for parameters, the two log rates and rho."""
-        teams = broadcast_if_small(teams, self._team_count)
-        for role in ("host", "guest"):
-            pairings = pairings.join(teams.toDF("problem", role, *_both(f"{role}_@")), ["problem", role])
-        return pairings.selectExpr(
-            "*",
-            f"host_offence + guest_defence + {self._each(shared[0] / 2)} AS home_term",
-            f"guest_offence + host_defence - {self._each(shared[0] / 2)} AS away_term",
-            f"{self._each(shared[1])} AS rho_term",
+        rate, product = np.array([course.top_rates for course in self._courses]).T
+        return rate, product
+
+    def tamed(self, wanted: np.ndarray) -> _Sharded:
+        fresh = [_Course(each.problem, each.size, each.hubs, False, tamed=True) for each in self._courses[wanted]]
+        return _Sharded(self._resident, self._partitions, fresh)
+
+    def update(self, wanted: np.ndarray, solved: _Sharded) -> None:
+        self._courses[wanted] = solved._courses
+
+    def results(self, packed: DataFrame, report: Iterable[np.ndarray]) -> list[DataFrame]:
+        """The centred strengths of owned teams and of hubs, and the rest of each fit."""
+        fits, hubs, means = [], [], []
+        for course, *outcome in zip(self._courses, *(values.tolist() for values in report), strict=True):
+            (home, rho), mean = course.shared[:2].tolist(), course.means.tolist()
+            fits.append((course.problem, sum(mean) - home / 2, home, rho, *outcome))
+            centred = (course.shared[2:].reshape(-1, 2) - mean).tolist()
+            hubs += [(course.problem, hub, *own) for hub, own in zip(course.hubs, centred, strict=True)]
+            means.append((course.problem, mean))
+        table = packed.sparkSession.createDataFrame
+        owned = (
+            _saved_states(self._courses)
+            .join(packed.drop("pairings"), _SHARD)
+            .join(broadcast_if_small(table(means, "problem int, mean array<double>"), len(means)), "problem")
+            .selectExpr("problem", "point", "mean", "posexplode(teams) AS (place, team)")
+            .selectExpr(
+                "problem", "team", "point[2 * place] - mean[0] AS offence", "point[2 * place + 1] - mean[1] AS defence"
+            )
         )
-
-    def _each(self, per_problem: np.ndarray) -> str:
-        """SQL for the value of the row's problem. As data rather than code, it leaves the compiled stages reusable."""
-        values = np.zeros(self._numbers.max(initial=0) + 1)
-        values[self._numbers] = per_problem
-        return f"from_json('{json.dumps(values.tolist())}', 'array<double>')[problem]"
-
-    def _chosen(self, rows: DataFrame, wanted: np.ndarray) -> DataFrame:
-        return rows.where(f"{self._each(wanted)} = 1")
-
-    def _stand_still(self, teams: DataFrame) -> None:
-        self._teams, self._step = teams.selectExpr(*_TEAM, *_both("@"), *_both("0D AS @_step")), 0 * self._shared
-
-    def _change(self, templates: dict[str, str]) -> None:
-        pairs = (zip(_both(name), _both(value), strict=True) for name, value in templates.items())
-        self._teams = self._teams.withColumns({name: F.expr(value) for both in pairs for name, value in both})
-
-    def _save(self, role: str, rows: DataFrame) -> DataFrame:
-        """Save a table, and remove the one that it succeeds."""
-        saved = snapshot(rows, rows=F.count("*"))
-        if role in self._latest:
-            self._latest[role].folder.discard()
-            self.snapshots.remove(self._latest[role])
-        self._latest[role] = saved
-        self.snapshots.append(saved)
-        if role == "teams":
-            self._team_count = saved.metrics["rows"]
-        return saved.rows
-
-
-def _local_terms() -> list[Column]:
-    """A pairing's log-likelihood, its `Derivatives`, and its expected goals."""
-    sums, log_home, log_away = Sums(*map(F.col, Sums._fields)), F.col("home_term"), F.col("away_term")
-    point = home, away, _ = F.exp(log_home), F.exp(log_away), F.col("rho_term")
-    tau = [
-        F.when(weight == 0, 1.0).when(each > 0, each).otherwise(float("nan"))
-        for weight, each in zip(sums[3:], taus(*point), strict=True)
-    ]
-    level = sums.home_goals * log_home + sums.away_goals * log_away - sums.weight * (home + away)
-    terms = derivatives(sums, *point, tau)._asdict() | {
-        "level": sum((weight * F.log(each) for weight, each in zip(sums[3:], tau, strict=True)), level),
-        "weight": sums.weight,
-        "home_scale": sums.weight * home,
-        "away_scale": sums.weight * away,
-        "top_rate": F.greatest(home, away),
-        "top_product": home * away,
-    }
-    return [term.alias(name) for name, term in terms.items()]
-
-
-def _bend_terms() -> list[Column]:
-    names = "home", "away", "rho"
-    terms = bends(Derivatives(*map(F.col, Derivatives._fields)), *(F.col(f"{name}_term") for name in names))
-    return [term.alias(name) for name, term in zip(names, terms, strict=True)]
-
-
-def _average_goals(pairings: DataFrame) -> DataFrame:
-    sides = _sides(pairings, "weight", goals=("home_goals", "away_goals"))
-    return sides.groupBy(*_TEAM).agg(*map(F.expr, _both("sum(@_goals) / sum(weight) AS @")))
-
-
-def _sides(pairings: DataFrame, *others: str, **by_rate: tuple[str, str]) -> DataFrame:
-    """Two rows per pairing. What belongs to the home rate goes to the host's offence and the guest's defence."""
-    host = ", ".join(f"{home}, {away}" for home, away in by_rate.values())
-    guest = ", ".join(f"{away}, {home}" for home, away in by_rate.values())
-    names = ", ".join(f"offence_{name}, defence_{name}" for name in by_rate)
-    return pairings.selectExpr("problem", *others, f"stack(2, host, {host}, guest, {guest}) AS (team, {names})")
-
-
-def _summed(teams: DataFrame, sides: DataFrame) -> DataFrame:
-    """Each team's own columns beside the sums over its sides, in one aggregation and without a join."""
-    rows = teams.unionByName(sides, allowMissingColumns=True)
-    return rows.groupBy(*_TEAM).agg(*(F.expr(f"sum({name}) AS {name}") for name in rows.columns[len(_TEAM) :]))
-
-
-def _per_problem(rows: DataFrame, *aggregates: str) -> list[np.ndarray]:
-    totals = rows.groupBy("problem").agg(*map(F.expr, aggregates)).collect()
-    return list(np.array(sorted(totals), float).reshape(-1, 1 + len(aggregates)).T[1:])
-
-
-def _both(template: str) -> list[str]:
-    return [template.replace("@", name) for name in ("offence", "defence")]
-
-
-def _sum_of_both(template: str) -> str:
-    return f"sum({' + '.join(_both(template))})"
+        return [owned, table(hubs, _STRENGTHS), table(fits, f"problem int, {_FIT}")]
+
+    def _pass(self, courses: Sequence[_Course], tolerance: float) -> None:
+        orders = {course.problem: course.order(tolerance) for course in courses}
+        resident, state_schema = _of_problems(self._resident, orders), from_arrow_schema(shards.STATE_SCHEMA)
+        if courses[0].saved:
+            states = _saved_states(courses).select(*_SHARD, "memory")
+        else:
+            levels = {course.problem: course.first_level for course in courses}
+            states = resident.mapInArrow(partial(shards.first_states, orders, levels), state_schema)
+        mail = states.mapInArrow(partial(shards.move_and_send, orders), from_arrow_schema(shards.MAIL_SCHEMA))
+        delivered = resident.groupBy(*_SHARD).cogroup(mail.repartition(self._partitions, *_SHARD).groupBy(*_SHARD))
+        visited = snapshot(delivered.applyInArrow(lambda packed, mail: shards.visit(orders, packed, mail), state_schema))
+
+        reports = visited.rows.selectExpr("problem", "posexplode(concat(peaks, totals)) AS (place, value)")
+        reports = reports.groupBy("problem", "place").agg(F.sum("value"), F.max("value"))
+        measured = defaultdict(list)
+        for problem, _, *values in sorted(reports.collect()):
+            measured[problem].append(values)
+        before = {course.saved.folder for course in courses if course.saved} | {visited.folder}
+        for course in courses:
+            totals, peaks = np.array(measured[course.problem]).T
+            course.judge(totals[shards.PEAKS :], peaks[: shards.PEAKS], visited)
+        for folder in before - {course.saved.folder for course in self._courses}:
+            folder.discard()
+
+
+def _saved_states(courses: Iterable[_Course]) -> DataFrame:
+    """The shards of each problem at its last accepted point, in whichever pass that was."""
+    by_pass = defaultdict(list)
+    for course in courses:
+        by_pass[course.saved.folder].append(course)
+    parts = (_of_problems(alike[0].saved.rows, [course.problem for course in alike]) for alike in by_pass.values())
+    return reduce(DataFrame.union, parts)
+
+
+def _of_problems(rows: DataFrame, problems: Iterable[int]) -> DataFrame:
+    return rows.where(f"problem IN ({', '.join(map(str, [-1, *sorted(problems)]))})")

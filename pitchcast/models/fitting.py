@@ -3,7 +3,7 @@
 Windows of neighbouring dates overlap almost entirely. So runs are grouped into *blocks* of nearby dates, a match
 is shuffled once per block rather than once per run and model, and the task cuts each window from its block.
 The larger a league, the fewer dates share a block, which keeps tasks alike in cost. A run whose window is too
-large for one task is fitted across the cluster instead, by the same search.
+large for one task gets its pairings from running sums instead, and is fitted across the cluster.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pitchcast.functions.columns import sql_double, sql_text
+from pitchcast.functions.columns import sql_text
 from pitchcast.models.blocks import FIT_SCHEMA, NO_EVIDENCE, Recipe, fit_block
 from pitchcast.models.definitions import DixonColes, Trained
 from pitchcast.models.distributed import solve_distributed
@@ -30,7 +30,8 @@ from pitchcast.models.likelihood import Sums
 from pitchcast.models.newton import Search
 from pitchcast.models.parameters import by_model, of_models, parameter_rows
 from pitchcast.operators.selection import match_results
-from pitchcast.operators.windows import OTHER_TEAM, TrainingWindows, runs_with_history, with_team_labels
+from pitchcast.operators.skew import narrowed_to
+from pitchcast.operators.windows import OTHER_TEAM, TrainingWindows, runs_with_history
 from pitchcast.runtime import materialize, snapshot, spread
 from pitchcast.sources.schemas import RUN_KEY
 
@@ -85,7 +86,7 @@ def plan_runs(
         per_window.append(runs.selectExpr("league_id", f"explode(array({names})) AS model", "date", "matches"))
     runs = reduce(DataFrame.union, per_window)
     if saved is not None:
-        runs = runs.join(saved, RUN_KEY, "left_anti")
+        runs = runs.join(of_models(saved, models), RUN_KEY, "left_anti")
     return _saved_plan(runs)
 
 
@@ -109,17 +110,14 @@ def fit_strengths(
         name: Recipe(model.time_window, model.epsilon, first_sums[model.evidence, model.min_probability])
         for name, model in models.items()
     }
-    longest_window = max(model.time_window for model in models.values())
-    in_reach = (F.datediff(F.lit(plan.earliest), "date") <= longest_window) & (F.col("date") < plan.latest)
-    needed = match_results(history.fixtures).where(in_reach)
+    needed = match_results(history.fixtures).where(_in_reach(plan, recipes))
     matches, runs = training_matches(needed, history, sources), of_models(plan.rows, models)
-    tasks = min(plan.work // _TASK_WORK, _MAX_TASKS)
     if plan.largest <= max_task_matches:
-        return _fit_in_tasks(matches, runs, recipes, search, tasks)
+        return _fit_in_tasks(matches, runs, recipes, search, plan.work)
     matches = materialize(matches)
-    small = _fit_in_tasks(matches, runs.where(f"matches <= {max_task_matches}"), recipes, search, tasks)
-    large = _saved_plan(runs.where(f"matches > {max_task_matches}"))
-    parts = [small, *(_fit_across_cluster(matches, some, recipes, search) for some in _in_instalments(large))]
+    small = _fit_in_tasks(matches, runs.where(f"matches <= {max_task_matches}"), recipes, search, plan.work)
+    large = split_plan(_saved_plan(runs.where(f"matches > {max_task_matches}")), _INSTALMENT_WORK)
+    parts = [small, *(_fit_across_cluster(matches, some, recipes, search, max_task_matches) for some in large)]
     return Fits(*(reduce(DataFrame.unionByName, tables) for tables in zip(*parts, strict=True)))
 
 
@@ -129,6 +127,34 @@ def split_plan(plan: RunPlan, work: int) -> Iterator[RunPlan]:
     return (part for part in parts if part.count)
 
 
+def with_blocks(runs: DataFrame, windows: Mapping[str, int]) -> DataFrame:
+    """Add each run's `day` as a number, its model's window as `days`, and its block.
+
+    Block lengths are powers of two, so that runs of similar size agree on them without seeing each other. A block is
+    no longer than a window, so it holds at most the windows of its first and its last run.
+    """
+    affordable = f"least(days, {_LONGEST_BLOCK}, {_BLOCK_WORK // len(windows)} / matches)"
+    return runs.selectExpr(
+        "*",
+        "unix_date(date) AS day",
+        f"{by_model(windows)} AS days",
+        f"int(pow(2, greatest(floor(log2({affordable})), 0))) AS block_days",
+        "floor(day / block_days) AS block",
+    )
+
+
+def cogrouped_by_block(
+    matches: DataFrame, runs: DataFrame, work: int, wanted: DataFrame | None = None
+) -> PandasCogroupedOps:
+    """For each block of `runs`: the matches that its windows cover, and its runs or else its rows of `wanted`."""
+    tasks = min(work // _TASK_WORK, _MAX_TASKS)
+    left, right = (
+        spread(rows.toDF(*rows.columns), *_BLOCK_KEY, at_least=tasks).groupBy(*_BLOCK_KEY)
+        for rows in (_matches_per_block(matches, runs), runs if wanted is None else wanted)
+    )
+    return left.cogroup(right)
+
+
 def _saved_plan(runs: DataFrame) -> RunPlan:
     planned = snapshot(
         runs,
@@ -141,6 +167,12 @@ def _saved_plan(runs: DataFrame) -> RunPlan:
     return RunPlan(planned.rows, **planned.metrics)
 
 
+def _in_reach(plan: RunPlan, recipes: Mapping[str, Recipe]) -> Column:
+    """Whether a match's date can lie in the window of a planned run."""
+    longest_window = max(recipe.days for recipe in recipes.values())
+    return (F.datediff(F.lit(plan.earliest), "date") <= longest_window) & (F.col("date") < plan.latest)
+
+
 def _in_instalments(plan: RunPlan, work: int = _INSTALMENT_WORK) -> Iterator[DataFrame]:
     """All the runs, by consecutive ranges of dates, so that not all their pairings need scratch space at once."""
     if plan.count:
@@ -151,36 +183,16 @@ def _in_instalments(plan: RunPlan, work: int = _INSTALMENT_WORK) -> Iterator[Dat
 
 
 def _fit_in_tasks(
-    matches: DataFrame, runs: DataFrame, recipes: Mapping[str, Recipe], search: Search, tasks: int
+    matches: DataFrame, runs: DataFrame, recipes: Mapping[str, Recipe], search: Search, work: int
 ) -> Fits:
     def fit(matches: pa.Table, runs: pa.Table) -> pa.Table:
         return fit_block(matches, runs, recipes, search)
 
-    runs = _with_blocks(runs, recipes)
-    block_matches, block_runs = (
-        spread(rows.toDF(*rows.columns), *_BLOCK_KEY, at_least=tasks).groupBy(*_BLOCK_KEY)
-        for rows in (_matches_per_block(matches, runs), runs)
-    )
-    fitted = block_matches.cogroup(block_runs).applyInArrow(fit, from_arrow_schema(FIT_SCHEMA))
-    fits = _saved_and_reported(fitted)
+    runs = with_blocks(runs, {name: recipe.days for name, recipe in recipes.items()})
+    fits = _saved_and_reported(cogrouped_by_block(matches, runs, work).applyInArrow(fit, from_arrow_schema(FIT_SCHEMA)))
     return _as_tables(fits, fits.selectExpr(*RUN_KEY, "inline(arrays_zip(team, offence, defence))"))
 
 
-def _with_blocks(runs: DataFrame, recipes: Mapping[str, Recipe]) -> DataFrame:
-    """Block lengths are powers of two, so that runs of similar size agree on them without seeing each other.
-
-    A block is no longer than a window, so it holds at most the windows of its first and its last run.
-    """
-    affordable = f"least(days, {_LONGEST_BLOCK}, {_BLOCK_WORK // len(recipes)} / matches)"
-    return runs.selectExpr(
-        "*",
-        "unix_date(date) AS day",
-        f"{by_model({name: recipe.days for name, recipe in recipes.items()})} AS days",
-        f"int(pow(2, greatest(floor(log2({affordable})), 0))) AS block_days",
-        "floor(day / block_days) AS block",
-    )
-
-
 def _matches_per_block(matches: DataFrame, runs: DataFrame) -> DataFrame:
     """Blocks find their matches through short slots of time, which also splits a large league's share of the join."""
     reaches = runs.groupBy(*_BLOCK_KEY).agg(F.expr("min(day) - days AS first_day"), F.expr("max(day) - 1 AS last_day"))
@@ -193,12 +205,16 @@ def _matches_per_block(matches: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def _fit_across_cluster(matches: DataFrame, runs: DataFrame, recipes: Mapping[str, Recipe], search: Search) -> Fits:
-    per_window = []
+def _fit_across_cluster(
+    matches: DataFrame, plan: RunPlan, recipes: Mapping[str, Recipe], search: Search, shard_pairings: int
+) -> Fits:
+    runs, per_window = plan.rows, []
+    matches = narrowed_to(matches.where(_in_reach(plan, recipes)), runs, "league_id", plan.count)
     for days in sorted({recipe.days for recipe in recipes.values()}):
         alike = {name: recipe for name, recipe in recipes.items() if recipe.days == days}
         per_window.append(_pairings(matches, of_models(runs, alike), alike, days))
-    solved, strengths = solve_distributed(reduce(DataFrame.union, per_window), RUN_KEY, search)
+    pairings = reduce(DataFrame.union, per_window)
+    solved, strengths = solve_distributed(pairings, runs.select(*RUN_KEY), search, shard_pairings)
 
     defaults = {name: getattr(NO_EVIDENCE, name) for name in ("base", "home", "rho", *REPORT)}
     fits = _saved_and_reported(runs.join(solved, RUN_KEY, "left").fillna(defaults))
@@ -207,17 +223,18 @@ def _fit_across_cluster(matches: DataFrame, runs: DataFrame, recipes: Mapping[st
 
 
 def _pairings(matches: DataFrame, runs: DataFrame, recipes: Mapping[str, Recipe], days: int) -> DataFrame:
-    """Each run's time-weighted sums per host and guest."""
-    day = ["league_id", "date"]
-    dates = materialize(runs.groupBy(*day, "matches").agg(F.expr("collect_list(model) AS models")))
-    labelled = with_team_labels(TrainingWindows(dates, matches, days).matches(), day)
-    epsilon = by_model({name: sql_double(recipe.epsilon) for name, recipe in recipes.items()})
-    first_sum = by_model({name: recipe.first_sum for name, recipe in recipes.items()})
+    """Time-weighted sums per model, date of `runs`, host and guest. Models get rows of their own only at the end."""
+    width = len(Sums._fields)
+    measures = [f"sums[{place}]" for place in range(max(recipe.first_sum for recipe in recipes.values()) + width)]
+    series = [(recipe.first_sum + place, recipe.epsilon) for recipe in recipes.values() for place in range(width)]
+    windows = TrainingWindows(runs.select("league_id", "date", "matches").distinct(), matches, days)
+    parts = windows.decayed_pairings(measures, series)
+    pairing, sums = parts.columns[:4], parts.columns[4:]
+    per_model = (", ".join([sql_text(name), *sums[place * width :][:width]]) for place, name in enumerate(recipes))
     return (
-        labelled.join(dates.selectExpr(*day, "explode(models) AS model"), day)
-        .selectExpr("*", f"exp(days_ago * {epsilon}) AS decay", f"{first_sum} AS first_sum")
-        .groupBy(*RUN_KEY, "host", "guest")
-        .agg(*(F.expr(f"sum(decay * sums[first_sum + {i}]) AS {name}") for i, name in enumerate(Sums._fields)))
+        parts.groupBy(*pairing)
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
+        .selectExpr(*pairing, f"stack({len(recipes)}, {', '.join(per_model)}) AS (model, {', '.join(Sums._fields)})")
     )
 
 

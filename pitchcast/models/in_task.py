@@ -18,6 +18,11 @@ class Problem(NamedTuple):
     guest: np.ndarray
     sums: np.ndarray
 
+    def tamed(self) -> Problem:
+        """Without low scores, and with no side of a pairing left goalless."""
+        weight, goals, low_scores = self.sums[0], self.sums[1:3], self.sums[3:]
+        return self._replace(sums=np.vstack([weight, np.maximum(goals, MIN_GOAL_RATE * weight), 0 * low_scores]))
+
 
 class Solution(NamedTuple):
     """Centred parameters, with a row of offence and defence per team, and how the search went."""
@@ -31,10 +36,31 @@ class Solution(NamedTuple):
     iterations: int
     gap: float
 
+    def point(self) -> np.ndarray:
+        """The parameters as a search holds them: home, rho, then offence and defence by turns, with the base in them."""
+        return np.concatenate([[self.home, self.rho], self.strengths.ravel() + (self.base / 2 + self.home / 4)])
+
+
+class Improvement(NamedTuple):
+    """What `improve_part` finds.
+
+    `slopes`, `step` and `gap` are those of the free teams. `level` is the log-likelihood of the counted pairings, and
+    `shares` has what they add to every parameter's slope, expected goals and curvature, as three rows.
+    """
+
+    slopes: np.ndarray
+    step: np.ndarray
+    gap: float
+    level: float
+    shares: np.ndarray
+    top_rates: np.ndarray
+
 
-def solve(problems: list[Problem], search: Search) -> list[Solution]:
-    """The maximum of each problem, or its stand-in."""
-    batch = _Batch(problems, credit=search.stand_ins)
+def solve(problems: list[Problem], search: Search, points: list[np.ndarray] | None = None) -> list[Solution]:
+    """The maximum of each problem, or its stand-in, searched for from `points` or else from a first guess."""
+    if not problems:
+        return []
+    batch = _Batch(problems, search.stand_ins, None if points is None else np.concatenate(points))
     reports = zip(*maximise(batch, search), strict=True)
     solutions = []
     for own, report in zip(np.split(batch.values, batch.starts[1:]), reports, strict=True):
@@ -44,6 +70,12 @@ def solve(problems: list[Problem], search: Search) -> list[Solution]:
     return solutions
 
 
+def improve_part(problem: Problem, point: np.ndarray, free: int, counted: np.ndarray, tolerance: float) -> Improvement:
+    """Measure a part of a larger problem at `point`, and solve its first `free` teams with everything else held."""
+    with np.errstate(all="ignore"):
+        return _Part(problem, point, free).improve(counted, tolerance)
+
+
 class _Batch(Likelihoods):
     """In `values`, each problem has home, rho, then offence and defence by turns."""
 
@@ -86,7 +118,7 @@ class _Batch(Likelihoods):
         terms = sums.home_goals * log_home + sums.away_goals * log_away - sums.weight * (home + away)
         for weight, each in zip(sums[3:], tau, strict=True):
             terms += weight * np.log(each)
-        self._point = home, away, rho, tau
+        self._point, self._levels = (home, away, rho, tau), terms
         return self._total(terms)
 
     def take_step(self) -> np.ndarray:
@@ -129,11 +161,7 @@ class _Batch(Likelihoods):
         return _Batch(self._chosen(wanted), self._credit, self.values[self._each(wanted)])
 
     def tamed(self, wanted: np.ndarray) -> _Batch:
-        def tame(problem: Problem) -> Problem:
-            weight, goals, low_scores = problem.sums[0], problem.sums[1:3], problem.sums[3:]
-            return problem._replace(sums=np.vstack([weight, np.maximum(goals, MIN_GOAL_RATE * weight), 0 * low_scores]))
-
-        return _Batch([tame(problem) for problem in self._chosen(wanted)], credit=False)
+        return _Batch([problem.tamed() for problem in self._chosen(wanted)], credit=False)
 
     def update(self, wanted: np.ndarray, solved: _Batch) -> None:
         self.values[self._each(wanted)] = solved.values
@@ -186,3 +214,29 @@ class _Batch(Likelihoods):
         size = self.starts[-1] + self._sizes[-1]
         sides = zip(self._terms, (home, away), strict=True)
         return sum(np.bincount(term, side, size) for terms, side in sides for term in terms)
+
+
+class _Part(_Batch):
+    """One problem in which only the first teams may move."""
+
+    def __init__(self, problem: Problem, point: np.ndarray, free: int) -> None:
+        super().__init__([problem], credit=False, values=point)
+        self._free = np.zeros(len(point), bool)
+        self._free[2 : 2 + 2 * free] = True
+
+    def improve(self, counted: np.ndarray, tolerance: float) -> Improvement:
+        """The step leaves a thousandth of the gap: the rest of the problem moves too, so more would be wasted."""
+        (level,), (gap,) = self.try_step(np.zeros(1)), self.take_step()
+        weight, local, (home, away, *_) = self._sums.weight * counted, self._local, self._point
+        slopes = super()._to_parameters(local.home * counted, local.away * counted, local.rho * counted)
+        scale = super()._to_parameters(weight * home, weight * away, weight, power=2)
+        shares = np.array([slopes, scale, scale])
+        shares[2, 1] = local.rho_rho @ counted
+        start, own_slopes = self.values, self._residual[self._free]
+        measures = gap, self._levels @ counted, shares, np.ravel(self.top_rates())
+        if np.isfinite(level):
+            self.climb(max(gap, tolerance / 10) / 1000)
+        return Improvement(own_slopes, (self.values - start)[self._free], *measures)
+
+    def _to_parameters(self, home: np.ndarray, away: np.ndarray, rho: np.ndarray, power: int = 1) -> np.ndarray:
+        return super()._to_parameters(home, away, rho, power) * self._free

@@ -1,9 +1,9 @@
 """The search for the maxima of many Dixon-Coles likelihoods, and the rules for those that have no valid one.
 
-The problems take Newton steps together. Each step is found by conjugate gradients, so the cost grows with the number
-of pairings and never with the square of the teams. Every decision is taken here, per problem, from a few numbers;
-pairings and parameters stay behind `Likelihoods`, in one task's arrays or in tables across the cluster. So a result
-depends neither on where it was worked out nor on which other problems were solved with it.
+Inside a task, problems take Newton steps together. Each step is found by conjugate gradients, so the cost grows with
+the number of pairings and never with the square of the teams. Every decision is taken per problem, so a result does
+not depend on which others were solved with it. Problems that span many tasks climb in another way, but end by the
+same rules.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pitchcast.models.likelihood import RHO_MARGIN
 PATIENCE = 50
 _MAX_INNER_ITERATIONS = 500
 _MAX_HALVINGS = 30
-_LONGEST_STEP = 0.9
+LONGEST_STEP = 0.9
 # Steps shrink to nothing at a true maximum. If the slopes vanish while steps are still this long, it is at infinity.
 _RUNAWAY_STEP = 0.2
 # With too few low scores to hold it, rho grows for ever. It is given up once it drives a tau below this.
@@ -47,17 +47,41 @@ class Report(NamedTuple):
     gap: np.ndarray
 
 
-class Likelihoods(ABC):
-    """Problems, each at a current point and with a step from it in the making. Arrays hold a value per problem.
+class Problems(ABC):
+    """Problems, each at a current point. Arrays hold a value per problem.
 
     A problem's parameters are home, rho, and each team's offence and defence. The base rate is part of the
     strengths, and home advantage is split between the sides, which keeps it nearly independent of them.
     """
 
-    pairings: np.ndarray
     credited: np.ndarray
     rho: np.ndarray
 
+    @abstractmethod
+    def climb(self, tolerance: float) -> np.ndarray:
+        """Move each problem uphill while it is `unfinished`. Returns the records that began as `no_progress`."""
+
+    @abstractmethod
+    def top_rates(self) -> tuple[np.ndarray, np.ndarray]:
+        """At the current point, the largest rate and the largest product of a pairing's two rates."""
+
+    @abstractmethod
+    def tamed(self, wanted: np.ndarray) -> Self:
+        """The wanted problems at a first guess, without low scores and with no side of a pairing left goalless."""
+
+    @abstractmethod
+    def update(self, wanted: np.ndarray, solved: Self) -> None:
+        """Take over the points of some of these problems that were solved apart."""
+
+
+class Likelihoods(Problems):
+    """Problems that climb by Newton steps, each with a step from its current point in the making."""
+
+    pairings: np.ndarray
+
+    def climb(self, tolerance: float) -> np.ndarray:
+        return _climb(self, tolerance, no_progress(len(self.pairings)))
+
     @abstractmethod
     def try_step(self, share: np.ndarray) -> np.ndarray:
         """The log-likelihood after that share of the step; NaN if a score that occurred is impossible there."""
@@ -86,61 +110,65 @@ class Likelihoods(ABC):
     def step_length(self) -> np.ndarray:
         """The step's largest change of any parameter."""
 
-    @abstractmethod
-    def top_rates(self) -> tuple[np.ndarray, np.ndarray]:
-        """At the current point, the largest rate and the largest product of a pairing's two rates."""
-
     @abstractmethod
     def subset(self, wanted: np.ndarray) -> Self:
         """The wanted problems at their current points."""
 
-    @abstractmethod
-    def tamed(self, wanted: np.ndarray) -> Self:
-        """The wanted problems at a first guess, without low scores and with no side of a pairing left goalless."""
-
-    @abstractmethod
-    def update(self, wanted: np.ndarray, solved: Self) -> None:
-        """Take over the points of a `subset` or of `tamed` problems."""
 
-
-def maximise(likelihoods: Likelihoods, search: Search) -> Report:
+def maximise(problems: Problems, search: Search) -> Report:
     """Move each problem to its maximum, or to a stand-in if that lies at infinity or makes a tau negative.
 
     A stand-in fits the rates alone, then allows as much of the first search's rho as keeps every tau positive.
     """
     with np.errstate(all="ignore"):
-        progress = _climb(likelihoods, search.tolerance)
-        invalid = search.stand_ins & ((_lowest_tau(likelihoods) <= 0) | (progress["last_step"] > _RUNAWAY_STEP))
+        progress = problems.climb(search.tolerance)
+        invalid = search.stand_ins & ((_lowest_tau(problems) <= 0) | (progress["last_step"] > _RUNAWAY_STEP))
         if invalid.any():
-            tamed = likelihoods.tamed(invalid)
-            progress[invalid] = _climb(tamed, search.tolerance)
-            tamed.rho = likelihoods.rho[invalid]
+            tamed = problems.tamed(invalid)
+            progress[invalid] = tamed.climb(search.tolerance)
+            tamed.rho = problems.rho[invalid]
             tamed.rho = tamed.rho * RHO_MARGIN / np.maximum(1 - _lowest_tau(tamed), RHO_MARGIN)
-            likelihoods.update(invalid, tamed)
+            problems.update(invalid, tamed)
     gap = progress["gap"]
-    return Report(gap < search.tolerance, invalid | likelihoods.credited, progress["iterations"].astype(np.int32), gap)
+    return Report(gap < search.tolerance, invalid | problems.credited, progress["iterations"].astype(np.int32), gap)
+
+
+def no_progress(count: int) -> np.ndarray:
+    """For each of so many searches, a record of its `iterations`, its `gap` and the length of its `last_step`."""
+    progress = np.zeros(count, _PROGRESS)
+    progress["to_beat"] = np.inf
+    return progress
+
+
+def unfinished(problems: Problems, active: np.ndarray, progress: np.ndarray, tolerance: float) -> np.ndarray:
+    """After a new gap has been recorded: which `active` searches have not converged, stalled or lost their rho."""
+    gap = progress["gap"]
+    better = gap < progress["to_beat"]
+    progress["to_beat"][better] = gap[better] / 2
+    progress["until"][better] = progress["iterations"][better] + PATIENCE
+    active = active & (gap >= tolerance) & (progress["iterations"] < progress["until"])
+    if (far := active & (np.abs(problems.rho) > 1)).any():
+        active &= ~far | (_lowest_tau(problems) > _RUNAWAY_TAU)
+    return active
+
+
+def is_no_worse(reached: np.ndarray | float, level: np.ndarray | float) -> np.ndarray:
+    """Whether a log-likelihood is at least `level`, up to rounding. NaN never is."""
+    return reached >= level - 1e-13 * np.abs(level)
 
 
-def _lowest_tau(likelihoods: Likelihoods) -> np.ndarray:
-    (rate, product), rho = likelihoods.top_rates(), likelihoods.rho
+def _lowest_tau(problems: Problems) -> np.ndarray:
+    (rate, product), rho = problems.top_rates(), problems.rho
     return 1 - rho * np.where(rho > 0, np.maximum(product, 1), -rate)
 
 
-def _climb(likelihoods: Likelihoods, tolerance: float, progress: np.ndarray | None = None) -> np.ndarray:
+def _climb(likelihoods: Likelihoods, tolerance: float, progress: np.ndarray) -> np.ndarray:
     """Take Newton steps. Once half the work is done, the rest continues as a smaller set of problems."""
     active = np.ones(len(likelihoods.pairings), bool)
-    if progress is None:
-        progress = np.zeros(len(active), _PROGRESS)
-        progress["to_beat"] = np.inf
     level = likelihoods.try_step(np.zeros(len(active)))
     while True:
         gap = progress["gap"] = likelihoods.take_step()
-        better = gap < progress["to_beat"]
-        progress["to_beat"][better] = gap[better] / 2
-        progress["until"][better] = progress["iterations"][better] + PATIENCE
-        active &= (gap >= tolerance) & (progress["iterations"] < progress["until"])
-        if (far := active & (np.abs(likelihoods.rho) > 1)).any():
-            active &= ~far | (_lowest_tau(likelihoods) > _RUNAWAY_TAU)
+        active = unfinished(likelihoods, active, progress, tolerance)
         if 2 * likelihoods.pairings[active].sum() <= likelihoods.pairings.sum():
             break
 
@@ -175,10 +203,10 @@ def _find_step(likelihoods: Likelihoods, active: np.ndarray, precision: np.ndarr
 def _shorten_step(likelihoods: Likelihoods, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Halve each step until its likelihood does not fall below `level`. Returns its length and the level there."""
     length = likelihoods.step_length()
-    share = _LONGEST_STEP / np.maximum(length, _LONGEST_STEP)
+    share = LONGEST_STEP / np.maximum(length, LONGEST_STEP)
     for factor in [0.5] * _MAX_HALVINGS + [0, 0]:
         reached = likelihoods.try_step(share)
-        acceptable = reached >= level - 1e-13 * np.abs(level)
+        acceptable = is_no_worse(reached, level)
         if acceptable.all():
             break
         share[~acceptable] *= factor

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,21 +11,17 @@ from pitchcast.functions.scorelines import decay_weight
 from pitchcast.models.distributed import solve_distributed
 from pitchcast.models.fitting import MAX_TASK_MATCHES, REPORT
 from pitchcast.models.forecasts import RATES
-from pitchcast.models.in_task import Problem, solve
 from pitchcast.models.likelihood import Sums
 from pitchcast.models.newton import Search
 from pitchcast.models.parameters import parameter_rows
 from pitchcast.operators.selection import match_results
 from pitchcast.operators.skew import salted_join
 from pitchcast.operators.windows import with_team_labels
-from pitchcast.runtime import materialize, snapshot
+from pitchcast.runtime import materialize
 
 # Fitted until every team's expected and real weighted goals, for and against, agree; even if those are 0.
 POOLED_SEARCH = Search(tolerance=1e-6, stand_ins=False)
 
-_SOLVED = """date date, team string, offence double, defence double, base double, home double, rho double,
-    converged boolean, constrained boolean, iterations int, gap double"""
-
 
 class PooledFit(NamedTuple):
     """The convergence `report`, the long `parameters` table, and each training match's weight and `rates`."""
@@ -46,8 +40,8 @@ def fit_pooled(
 ) -> PooledFit:
     """Fit plain Poisson goals to the last `days` of results, as of the day after the latest.
 
-    As for any run, the search takes place in a task if the window is counted to have at most `max_task_matches`, and
-    across the cluster otherwise. Raises `ArithmeticError` if it stalls, rather than return rates that do not balance.
+    The teams are dealt to a shard per core, or to more if a shard would hold over `max_task_matches` pairings. Raises
+    `ArithmeticError` if the search stalls, rather than return rates that do not balance.
     """
     results = match_results(fixtures)
     as_of = results.selectExpr("date_add(max(date), 1)").first()[0]
@@ -57,39 +51,21 @@ def fit_pooled(
         .withColumn("weight", decay_weight("days_ago", epsilon))
     )
     labelled = with_team_labels(window, []).select("match_id", "date", "host", "guest", *Sums._fields[:3])
-    matches = snapshot(labelled, matches=F.count("*"))
-    pairings = matches.rows.groupBy("date", "host", "guest").agg(
+    matches = materialize(labelled)
+    pairings = matches.groupBy("date", "host", "guest").agg(
         F.expr("sum(weight) AS weight"),
         *(F.expr(f"sum(weight * {name}) AS {name}") for name in Sums._fields[1:3]),
         *(F.expr(f"0D AS {name}") for name in Sums._fields[3:]),
     )
-    if matches.metrics["matches"] <= max_task_matches:
-        fit, strengths = _solve_in_task(pairings, search)
-    else:
-        fit, strengths = solve_distributed(pairings, ["date"], search)
+    spark = fixtures.sparkSession
+    run = spark.range(1).select(F.lit(as_of).cast("date").alias("date"))
+    fit, strengths = solve_distributed(pairings, run, search, max_task_matches, spark.sparkContext.defaultParallelism)
     if (shared := fit.first()) and not shared.converged:
         raise ArithmeticError(f"The pooled fit stalled after {shared.iterations} steps, at a gap of {shared.gap:.3g}")
 
-    rated = matches.rows.withColumns({name: F.lit(shared[name] if shared else 0.0) for name in ("base", "home")})
+    rated = matches.withColumns({name: F.lit(shared[name] if shared else 0.0) for name in ("base", "home")})
     for role in ("host", "guest"):
         teams = strengths.drop("date").toDF(role, f"{role}_offence", f"{role}_defence")
-        rated = salted_join(rated, teams, [role], ["match_id"], sizes=matches.rows.groupBy(role).count())
+        rated = salted_join(rated, teams, [role], ["match_id"], sizes=matches.groupBy(role).count())
     rates = rated.selectExpr("match_id", "weight", *RATES)
     return PooledFit(fit.select("date", *REPORT), parameter_rows(fit, strengths, ["date"]), rates)
-
-
-def _solve_in_task(pairings: DataFrame, search: Search) -> tuple[DataFrame, DataFrame]:
-    """The same two tables as `solve_distributed` gives."""
-
-    def fit(pairings: pa.Table) -> pa.Table:
-        pairings = pairings.sort_by([("host", "ascending"), ("guest", "ascending")])
-        teams, sides = np.unique([pairings[role].to_pylist() for role in ("host", "guest")], return_inverse=True)
-        sums = np.array([pairings[name].to_numpy() for name in Sums._fields])
-        shared = solve([Problem(len(teams), *sides, sums)], search)[0]._asdict()
-        offence, defence = shared.pop("strengths").T
-        strengths = {"date": pa.repeat(pairings["date"][0], len(teams)), "team": teams}
-        repeated = {name: np.full(len(teams), value) for name, value in shared.items()}
-        return pa.table(strengths | {"offence": offence, "defence": defence} | repeated)
-
-    solved = materialize(pairings.groupBy("date").applyInArrow(fit, _SOLVED))
-    return solved.drop("team", "offence", "defence").distinct(), solved.select("date", "team", "offence", "defence")

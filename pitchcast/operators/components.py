@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast.operators.selection import match_sides
-from pitchcast.operators.skew import salted_join
+from pitchcast.operators.skew import lookup_join, salted_join
 from pitchcast.runtime import Snapshot, materialize, snapshot
 
 
@@ -19,18 +22,46 @@ def component_labels(links: DataFrame) -> DataFrame:
     """
     merges, remaining = [], _distinct_links(links)
     while remaining.metrics["links"] or not merges:
-        merge = materialize(_merge_neighbours(remaining.rows, seed=len(merges)))
-        contracted = remaining.rows.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
-        remaining = _distinct_links(contracted.selectExpr("new_a AS a", "new_b AS b"))
-        merges.append(merge)
-
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        later = labels.selectExpr("node AS label", "label AS final")
-        labels = earlier.join(later, "label", "left").selectExpr("node", "coalesce(final, label) AS label")
+        merges.append(snapshot(_merge_neighbours(remaining.rows, seed=len(merges)), nodes=F.count("*")))
+        remaining = _contracted(remaining.rows, merges[-1].rows, merges[-1].metrics["nodes"])
+
+    labels = merges[-1].rows
+    for later, earlier in pairwise(reversed(merges)):
+        final = labels.selectExpr("node AS label", "label AS final")
+        labels = lookup_join(earlier.rows, final, later.metrics["nodes"], ["label"], ["node"], "left")
+        labels = labels.selectExpr("node", "coalesce(final, label) AS label")
     return labels
 
 
+def bounded_clusters(links: DataFrame, nodes: DataFrame, limit: int) -> DataFrame:
+    """Closely linked nodes in clusters whose sizes add up to at most `limit`: `node` and a hash as its `cluster`.
+
+    `nodes` has `node` and `size`; links to any other are ignored. They are contracted as by `component_labels`, but a
+    merge that would pass the limit is called off. So a component that fits is one cluster, and a larger one falls into
+    neighbourhoods. A node that joins no other may be left out.
+    """
+    fitting = snapshot(nodes.where(f"size <= {limit}"), nodes=F.count("*"))
+    merges, nodes = [], fitting.rows
+    remaining = _contracted(links, nodes.selectExpr("node", "node AS label"), fitting.metrics["nodes"])
+    while remaining.metrics["links"] or not merges:
+        merge = _merge_neighbours(remaining.rows, seed=len(merges)).join(nodes, "node")
+        merges.append(snapshot(merge, nodes=F.count("*")))
+        merge, count = merges[-1].rows, merges[-1].metrics["nodes"]
+        merged = merge.groupBy("label").agg(F.expr("sum(size) AS total")).where(f"total <= {limit}")
+        merge = lookup_join(merge, merged, count, ["label"], ["node"], "left")
+        merges[-1] = replace(merges[-1], rows=merge.selectExpr("node", "if(total IS NULL, NULL, label) AS label"))
+        remaining = _contracted(remaining.rows, merges[-1].rows.where("label IS NOT NULL"), count)
+        nodes = merged.toDF("node", "size")
+
+    clusters = merges[-1].rows.selectExpr("node", "0L AS cluster").limit(0)
+    for level, merge in reversed(list(enumerate(merges))):
+        later = clusters.withColumnRenamed("node", "label")
+        own = f"if(label IS NULL, xxhash64(node, {level}), xxhash64(label, {level + 1}))"
+        clusters = lookup_join(merge.rows, later, merge.metrics["nodes"], ["label"], ["node"], "left")
+        clusters = clusters.selectExpr("node", f"coalesce(cluster, {own}) AS cluster")
+    return clusters
+
+
 def schedule_components(matches: DataFrame) -> DataFrame:
     """Per team: the smallest team id it is linked to by played matches, and that group's teams and leagues."""
     labels = component_labels(matches.selectExpr("home_team_id AS a", "away_team_id AS b"))
@@ -66,6 +97,13 @@ def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
     return best.selectExpr("node", f"if(xxhash64(best, {seed}) < xxhash64(node, {seed}), best, node) AS label")
 
 
+def _contracted(links: DataFrame, merge: DataFrame, nodes: int) -> Snapshot:
+    """The links between the labels that `merge` gives to at most so many nodes. A hub's links are split among tasks."""
+    for end, other in (("a", "b"), ("b", "a")):
+        links = lookup_join(links, merge.toDF(end, f"new_{end}"), nodes, [end], [other])
+    return _distinct_links(links.selectExpr("new_a AS a", "new_b AS b"))
+
+
 def _distinct_links(links: DataFrame) -> Snapshot:
     ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return snapshot(ordered.distinct(), links=F.count("*"))

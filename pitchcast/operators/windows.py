@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchcast.functions.columns import sql_double
 from pitchcast.functions.dates import Moment
 from pitchcast.operators.selection import HAS_SCORE, finished_matches, match_results, match_sides
 from pitchcast.operators.skew import SALT, salt_hot_keys
@@ -75,11 +76,69 @@ class TrainingWindows:
         """Per run and `team_id` of its window: the team's `matches`, `goals_for` and `goals_against`."""
         return self._totals(match_sides(self._results, "goals"), ["team_id"], ["goals_for", "goals_against"])
 
+    def decayed_pairings(self, measures: Sequence[str], series: Sequence[tuple[int, float]]) -> DataFrame:
+        """Time-weighted sums per run, `host` and `guest`, in parts that are still to be added up.
+
+        Each of `series` is a place among the SQL `measures` and a daily decay, and gives a column `sum_N`. Teams go by
+        their labels. However many matches two teams have in a window, and however many series there are, they get at
+        most two rows there, and single matches are never paired with runs.
+
+        Time is cut into epochs as long as a window, so a window is the end of one epoch and the start of the next.
+        Running sums from both ends of an epoch give those two parts. Nothing is subtracted, so a sum of zeros is exactly
+        0. Weights refer to the middle of their epoch, and a part is brought to its run's date by one factor.
+        """
+        days, pairing = self.days, ["league_id", "home_team_id", "away_team_id"]
+        daily = self._results.groupBy(*pairing, F.expr("unix_date(date) + 1 AS enters")).agg(
+            *(F.expr(f"sum({measure}) AS measure_{place}") for place, measure in enumerate(measures))
+        )
+        spells = self._spans(match_sides(self._results), ["team_id"]).where(f"matches < {MIN_APPEARANCES}")
+        rare = materialize(spells.groupBy("league_id", "team_id").agg(F.expr("collect_list(struct(first_day, last_day))")))
+        for side in pairing[1:]:
+            daily = daily.join(rare.toDF("league_id", side, f"rare_{side}"), ["league_id", side], "left")
+
+        in_turn = f"(PARTITION BY {', '.join(pairing)}, epoch, heading ORDER BY heading * enters)"
+        running = daily.selectExpr(
+            "*",
+            f"int(floor(enters / {days}) * {days}) AS epoch",
+            "explode(array(1, -1)) AS heading",
+        ).selectExpr(
+            f"* EXCEPT ({', '.join(f'measure_{place}' for place in range(len(measures)))})",
+            f"lead(enters) OVER {in_turn} AS neighbour",
+            *(
+                f"sum(measure_{place} * exp((epoch + {days // 2 + 1} - enters) * {sql_double(decay)})) OVER {in_turn}"
+                f" AS sum_{number}"
+                for number, (place, decay) in enumerate(series)
+            ),
+        )
+        spans = running.selectExpr(
+            "* EXCEPT (enters, neighbour, heading)",
+            f"if(heading = 1, enters, coalesce(neighbour, epoch) + {days}) AS first_day",
+            f"if(heading = 1, coalesce(neighbour, epoch + {days}), enters + {days}) - 1 AS last_day",
+        )
+        is_rare = "spell -> unix_date(date) BETWEEN spell.first_day AND spell.last_day"
+        return self._meet_runs(spans.where("first_day <= last_day"), pairing[1:]).selectExpr(
+            "league_id",
+            "date",
+            *(
+                f"if(exists(rare_{side}, {is_rare}), '{OTHER_TEAM}', string({side})) AS {role}"
+                for side, role in zip(pairing[1:], ("host", "guest"), strict=True)
+            ),
+            *(
+                f"sum_{number} * exp((unix_date(date) - epoch - {days // 2}) * {sql_double(decay)}) AS sum_{number}"
+                for number, (_, decay) in enumerate(series)
+            ),
+        )
+
     def _totals(self, events: DataFrame, items: Sequence[str], measures: Sequence[str] = ()) -> DataFrame:
-        """Whole-number totals per run and item, without pairing runs with single matches.
+        """Whole-number totals per run and item, without pairing runs with single matches."""
+        spans = self._spans(events, items, measures)
+        return self._meet_runs(spans, [*items, "first_day"]).drop("first_day", "last_day")
+
+    def _spans(self, events: DataFrame, items: Sequence[str], measures: Sequence[str] = ()) -> DataFrame:
+        """Each item's totals in the windows of the dates from `first_day` to `last_day`, where it has any.
 
         An event is added on the day after it and taken off when it leaves the window. The running sum is
-        constant from one such change to the next, and each of those spans is matched with the runs inside it.
+        constant from one such change to the next.
         """
         measures = ["matches", *measures]
         changes = events.selectExpr(
@@ -98,7 +157,7 @@ class TrainingWindows:
             f"lead(first_day) OVER {in_time} - 1 AS last_day",
             *(f"sum({name}) OVER {in_time} AS {name}" for name in measures),
         )
-        return self._meet_runs(spans.where("matches > 0"), [*items, "first_day"]).drop("first_day", "last_day")
+        return spans.where("matches > 0")
 
     def _meet_runs(self, spans: DataFrame, identity: list[str]) -> DataFrame:
         """Range join: each span with its league's runs dated from its `first_day` to its `last_day`.
