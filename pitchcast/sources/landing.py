@@ -74,6 +74,6 @@ def ids_of_names(warehouse: Warehouse, table: str, names: Collection[str | int]
 def verify_keys(warehouse: Warehouse, table: str, written: DataFrame) -> None:
     """Raise `ValueError` unless each `written` key is stored exactly once, which Parquet itself does not enforce."""
     key = LANDING_KEYS[table]
-    stored = written.select(*key).join(warehouse.read(table), key, "left")
+    stored = written.select(*key).join(warehouse.read_near(table, written.select(*key)), key, "left")
     if wrong := stored.groupBy(*key).agg(F.expr("count(id) AS copies")).where("copies != 1").first():
         raise ValueError(f"{table} does not hold a key exactly once: {wrong.asDict()}")

@@ -44,6 +44,13 @@ TABLES = {
         scorelines array<struct<home_goals: int, away_goals: int, probability: double>>,
         p_home double, p_draw double, p_away double""",
 }
+# What jobs note about their own work. Like the tables above, these are empty until something is written.
+JOB_TABLES = {
+    "base_matches_source": "league_id bigint, season_id bigint, fetch_id bigint",
+    "base_shots_source": "match_id bigint, fetch_id bigint",
+    "pending_correction": "league_id bigint, date date, match_id bigint, trains boolean",
+    "staging_change": "update bigint, table_name string, row_key string, row string, copies bigint",
+}
 RUN_PARTS = ("run", "parameter", "forecast")
 TABLES |= {f"model_group_{part}": TABLES[f"model_{part}"] for part in RUN_PARTS}
 
@@ -58,6 +65,8 @@ LAYOUTS = {
     "base_matches": ("league_id", ["league_id", "season_id"]),
     "page_document": ("left(doc_key, length(doc_key) - 3)", ["kind", "doc_key"]),
 }
+# Keys that are looked up in small batches and are too many for Parquet's dictionaries, so they get a Bloom filter.
+BLOOM_KEYS = {**dict.fromkeys(_MATCH_TABLES, "match_id"), "rejected_page": "fetch_id", "page_document": "doc_key"}
 
 # The provider sends every number as a JSON string, so its documents are read as text and typed afterwards.
 _TEAM = "struct<id: string, title: string, short_title: string>"

@@ -20,13 +20,14 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchcast.functions.columns import quoted
-from pitchcast.runtime import concurrently
+from pitchcast.runtime import concurrently, materialize, scratch_scope
+from pitchcast.sources.buckets import Buckets
 from pitchcast.sources.folders import Folder, ScratchFolder, plain_path
-from pitchcast.sources.schemas import LAYOUTS, TABLES
+from pitchcast.sources.pruning import bloom_filter_options, near_keys
+from pitchcast.sources.schemas import BLOOM_KEYS, JOB_TABLES, LAYOUTS, TABLES
 
 # One document can be megabytes long, so its row groups are kept small and their size is checked at every row.
 _DOCUMENT_OPTIONS = {"parquet.block.size": str(32 << 20), "parquet.page.size.row.check.min": "1"}
@@ -66,11 +67,17 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The table as it is now. A declared table that was never written is empty."""
         if name in self:
+            if buckets := self._state["tables"][name].get("buckets"):
+                return Buckets(*buckets).read(self.spark, self._schema(name), *self._paths(name))
             return self._scan(self._schema(name), self._paths(name))
-        if name in TABLES:
-            return empty_table(self.spark, StructType.fromDDL(TABLES[name]))
+        if declared := (TABLES | JOB_TABLES).get(name):
+            return empty_table(self.spark, StructType.fromDDL(declared))
         raise KeyError(f"No table {name!r} in {self.root}")
 
+    def read_near(self, name: str, keys: DataFrame) -> DataFrame:
+        """At least the rows that match a row of `keys`. Row groups that cannot hold any are not read."""
+        return self.read(name).where(near_keys(keys))
+
     def create(self, name: str, schema: StructType) -> None:
         """Start an empty table."""
         self._set_table(name, schema, [])
@@ -97,6 +104,13 @@ class Warehouse:
         self._set_table(name, rows.schema, [path])
         return self._scan(rows.schema, [path])
 
+    def replace_in_buckets(self, name: str, rows: DataFrame, buckets: Buckets) -> DataFrame:
+        """Like `replace`, but until the table is next changed, readers need no shuffle to group or join by the key."""
+        path = self._new_folder(name)
+        buckets.write(rows, path)
+        self._set("tables", name, {"schema": rows.schema.jsonValue(), "paths": [path], "buckets": list(buckets)})
+        return self.read(name)
+
     def replace_all(self, **tables: DataFrame) -> list[DataFrame]:
         """Replace several tables, written side by side and committed together."""
         with self.transaction():
@@ -112,9 +126,12 @@ class Warehouse:
 
     def append_missing(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
         """Add only the rows whose key is not stored yet, so that a repeated load adds nothing."""
-        if name in self:
-            rows = rows.join(self.read(name).select(*key).distinct(), key, "left_anti")
-        return self.append(name, rows)
+        if name not in self:
+            return self.replace(name, rows)
+        with scratch_scope():
+            rows = materialize(rows)
+            stored = self.read_near(name, rows.select(*key)).select(*key).distinct()
+            return self.append(name, rows.join(stored, key, "left_anti"))
 
     def upsert(self, name: str, rows: DataFrame, key: list[str], in_order: bool = False) -> DataFrame:
         """Replace all stored rows that share a key with `rows`. Returns the new rows as stored."""
@@ -206,9 +223,14 @@ class Warehouse:
             # Rebalancing merges small groups and splits a large one, so that a hot league still spans many files.
             grouped = rows.selectExpr("*", f"{together} AS _together").hint("rebalance", "_together")
             rows = grouped.drop("_together").sortWithinPartitions(*order)
+        options = bloom_filter_options(BLOOM_KEYS[name]) if name in BLOOM_KEYS else {}
+        path = self._new_folder(name)
+        rows.write.options(**options, **(_DOCUMENT_OPTIONS if "json" in rows.columns else {})).parquet(path)
+        return path
+
+    def _new_folder(self, name: str) -> str:
         folder = ScratchFolder(self.spark, f"{self.root}/{name}", "rows")
         self._written.append(folder)
-        rows.write.options(**(_DOCUMENT_OPTIONS if "json" in rows.columns else {})).parquet(folder.uri)
         return folder.uri
 
     def _aligned(self, name: str, rows: DataFrame) -> DataFrame:
@@ -220,19 +242,13 @@ class Warehouse:
     def _paths_without(self, name: str, keys: DataFrame) -> list[str]:
         """The table's paths once the given keys are gone.
 
-        Only row groups within the keys' ranges are searched, only files that hold a key are rewritten, and only
+        Only row groups near the keys are searched, only files that hold a key are rewritten, and only
         the folders of those files are listed.
         """
         paths, schema = self._paths(name), self._schema(name)
         if not paths:
             return []
-        # The bounds travel as text, since Python would give a timestamp its own time zone.
-        ranges = keys.select(*(F.array(F.min(key), F.max(key)).cast("array<string>") for key in keys.columns)).first()
-        if any(lowest is None for lowest, _ in ranges):
-            return paths
-        nearby = self.read(name).select(*keys.columns, "_metadata.file_path")
-        for key, bounds in zip(keys.schema, ranges, strict=True):
-            nearby = nearby.where(F.col(key.name).between(*(F.lit(bound).cast(key.dataType) for bound in bounds)))
+        nearby = self._scan(schema, paths).where(near_keys(keys)).select(*keys.columns, "_metadata.file_path")
         hits = nearby.distinct().join(keys, keys.columns, "left_semi").select("file_path").distinct()
         touched = {plain_path(row.file_path) for row in hits.collect()}
         if not touched:

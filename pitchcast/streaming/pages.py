@@ -29,7 +29,8 @@ def land_pages(pages: DataFrame, warehouse: Warehouse, interval: str | None = No
         newest = newest_pages(arrived, *_DOCUMENT_KEY)
         if "page_document" in warehouse:
             recency = "struct(fetched_at, fetch_id)"
-            stored = warehouse.read("page_document").selectExpr(*_DOCUMENT_KEY, f"{recency} AS stored")
+            nearby = warehouse.read_near("page_document", arrived.select(*_DOCUMENT_KEY))
+            stored = nearby.selectExpr(*_DOCUMENT_KEY, f"{recency} AS stored")
             rivals = newest.join(stored, _DOCUMENT_KEY, "left")
             newest = rivals.where(f"stored IS NULL OR {recency} > stored").drop("stored")
         warehouse.upsert("page_document", newest, _DOCUMENT_KEY)

@@ -49,9 +49,10 @@ def live_outcomes(shots: DataFrame, warehouse: Warehouse, interval: str | None =
     """
 
     def apply(new_shots: DataFrame) -> None:
-        matches = shot_distributions(saved_batch(new_shots, warehouse))
+        new_shots = saved_batch(new_shots, warehouse)
+        matches = shot_distributions(new_shots)
         if "live_outcome" in warehouse:
-            matches = _added_to(warehouse.read("live_outcome"), matches)
+            matches = _added_to(warehouse.read_near("live_outcome", new_shots.select("match_id")), matches)
         published = matches.withColumn("chances", independent_outcomes("home", "away")).selectExpr(
             "* EXCEPT (chances)", *(f"if(invalid = 0, chances.{name}, NULL) AS {name}" for name in CHANCES)
         )
