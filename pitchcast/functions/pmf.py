@@ -13,58 +13,62 @@ from pyspark.sql import functions as F
 
 from pitchcast.functions.columns import ColumnOrName
 
-# Element i of `pmf` is the chance of `first + i` successes. Outside it the chance is 0 in double precision.
-DISTRIBUTION = "struct<first: bigint, pmf: array<double>>"
 
-
-def fold_trials(chances: ColumnOrName, up_to: int | None = None) -> Column:
-    """The `DISTRIBUTION` of successes, below `up_to`, among an array of independent trials; null means no trials."""
+def fold_trials(chances: ColumnOrName, up_to: int) -> Column:
+    """The chances of each number of successes below `up_to` among an array of independent trials; null means none."""
 
     def fold(series: pa.Array) -> pa.Array:
-        trials = _Lists.of(series)
-        pmfs = _Lists(trials.sizes + 1 if up_to is None else np.minimum(trials.sizes + 1, up_to))
-        for rows in trials.similar_rows():
-            # One trial of every row is taken in at a time. Padding is harmless: such a trial never succeeds.
-            table = pmfs.table(rows)
-            table[0] = 1
-            for taken, chance in enumerate(trials.table(rows)):
-                reachable = table[: taken + 2]
-                succeeded = reachable[:-1] * chance
-                reachable *= 1 - chance
-                reachable[1:] += succeeded
-            pmfs.store(rows, table)
-        return pa.StructArray.from_arrays([np.zeros(len(series), np.int64), pmfs.to_arrow()], ["first", "pmf"])
+        return fold_lists(series, up_to)
+
+    return F.arrow_udf(fold, "array<double>")(chances)
 
-    return F.arrow_udf(fold, DISTRIBUTION)(chances)
 
+def fold_lists(series: pa.ListArray, up_to: int | None = None) -> pa.ListArray:
+    """For each list of independent trials, the chances of 0, 1, 2 and more successes: all, or those below `up_to`."""
+    trials = _Lists.of(series)
+    pmfs = _Lists(trials.sizes + 1 if up_to is None else np.minimum(trials.sizes + 1, up_to))
+    for rows in trials.similar_rows():
+        # One trial of every row is taken in at a time. Padding is harmless: such a trial never succeeds.
+        table = pmfs.table(rows)
+        table[0] = 1
+        for taken, chance in enumerate(trials.table(rows)):
+            reachable = table[: taken + 2]
+            succeeded = reachable[:-1] * chance
+            reachable *= 1 - chance
+            reachable[1:] += succeeded
+        pmfs.store(rows, table)
+    return pmfs.to_arrow()
 
-def sum_of_pieces(pieces: ColumnOrName, up_to: int | None = None) -> Column:
-    """The `DISTRIBUTION` of the sum of an array of independent ones, each added to itself `doublings` times first.
 
-    Without `up_to`, zeros are trimmed from both ends, so the array grows only with the square root of the trials.
+def sum_of(parts: list[tuple[int, np.ndarray]]) -> tuple[int, np.ndarray]:
+    """The distribution of a sum of independent counts. Each is its first count and the chances from there on.
+
+    Zeros are trimmed from both ends, so the array grows only with the square root of the trials.
     """
+    if len(parts) == 1:
+        return parts[0]
+    (first, one), (second, other) = sum_of(parts[::2]), sum_of(parts[1::2])
+    pmf = np.convolve(one, other)
+    start, stop = np.flatnonzero(pmf)[[0, -1]]
+    return first + second + start, pmf[start : stop + 1]
+
 
-    def add(one: tuple[int, np.ndarray], other: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
-        pmf = np.convolve(one[1], other[1])
-        if up_to is not None:
-            return 0, pmf[:up_to]
-        start, stop = np.flatnonzero(pmf)[[0, -1]]
-        return one[0] + other[0] + int(start), pmf[start : stop + 1]
+def sum_of_pieces(pieces: ColumnOrName, up_to: int) -> Column:
+    """The chances below `up_to` of a sum of independent counts, each a `pmf` added to itself `doublings` times first."""
 
-    def add_all(pieces: pa.StructArray) -> tuple[int, np.ndarray]:
-        total = 0, np.ones(1)
+    def add_all(pieces: pa.StructArray) -> np.ndarray:
+        total = np.ones(1)
         for piece in pieces:
-            part = piece["first"].as_py(), piece["pmf"].values.to_numpy()
+            part = piece["pmf"].values.to_numpy()
             for _ in range(piece["doublings"].as_py()):
-                part = add(part, part)
-            total = add(total, part)
+                part = np.convolve(part, part)[:up_to]
+            total = np.convolve(total, part)[:up_to]
         return total
 
     def merge(rows: pa.Array) -> pa.Array:
-        first, pmf = zip(*(add_all(row.values) for row in rows), strict=True)
-        return pa.StructArray.from_arrays([pa.array(first, pa.int64()), pa.array(pmf)], ["first", "pmf"])
+        return pa.array([add_all(row.values) for row in rows])
 
-    return F.arrow_udf(merge, DISTRIBUTION)(pieces)
+    return F.arrow_udf(merge, "array<double>")(pieces)
 
 
 def convolve(one: ColumnOrName, other: ColumnOrName, up_to: int) -> Column:

@@ -1,7 +1,9 @@
 """Exact distributions of the number of successes in groups of independent trials (Poisson-binomial).
 
-Groups are counted first. An ordinary one is gathered in a row and folded there. One that is too large for that is
-cut into pieces, which are folded on their own and then added up in a tree of shuffles.
+Whole distributions, which grow with their groups, come from `folding`. The first few counts of a distribution, which
+forecasts are made from, must come out the same to the last bit however the rows are laid out. For those, groups are
+counted first. An ordinary one is gathered in a row and folded there in sorted order. One that is too large for that is
+cut into pieces by value, which are folded on their own and then added up in a tree of shuffles.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast.functions.pmf import fold_trials, sum_of_pieces, with_tails
+from pitchcast.operators.folding import TRIALS_PER_PIECE, fold_groups
 from pitchcast.runtime import Snapshot, snapshot, spread
 
 # Groups up to this size are folded whole.
@@ -27,35 +30,53 @@ def success_distributions(
     trials: DataFrame,
     keys: list[str],
     chances: Sequence[str],
-    totals: Sequence[str] = (),
-    up_to: int | None = None,
+    totals: Sequence[str],
+    up_to: int,
     onto: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group: its non-null `keys`, its number of `trials`, and a distribution per chance column.
 
-    Each column of `chances` is a series of its own, such as one side's shots, and is replaced by a struct of
-    `first` and `pmf`. Its values must lie from 0 to 1; rows where it is null are not part of that series.
-    `totals` are further SQL aggregates to compute in the same pass. With `up_to`, only the counts below it are
-    worked out, nothing is rescaled, and `first` is always 0. With `onto`, the result has that table's rows and
-    columns instead of every group's; a row without trials surely has no success, and null totals.
+    Each column of `chances` is a series of its own, such as one side's shots, and is replaced by the chances of the
+    counts below `up_to`, not rescaled. Its values must lie from 0 to 1; rows where it is null are not part of that
+    series. `totals` are further SQL aggregates to compute in the same pass. With `onto`, the result has that table's
+    rows and columns instead of every group's; a row without trials surely has no success, and null totals.
     """
     grouping = _Grouping(trials, keys, chances, totals, up_to)
     return grouping.distributions(grouping.large_groups(MAX_TRIALS_PER_ROW), onto)
 
 
 def success_probabilities(
-    trials: DataFrame, keys: list[str], chance: str, max_trials_per_row: int = MAX_TRIALS_PER_ROW
+    trials: DataFrame, keys: list[str], chance: str, max_trials_per_row: int = TRIALS_PER_PIECE
 ) -> DataFrame:
     """One row per group and number of `successes` from 0 to its size, with `pmf`, `cdf` and `p_value`.
 
     These are the chances of exactly, at most and at least that many. Groups listed by `invalid_groups` give
     no rows.
     """
-    checked = trials.selectExpr(*keys, f"if({chance} BETWEEN 0 AND 1, {chance}, NULL) AS chance")
-    grouping = _Grouping(checked, keys, ["chance"], ["count(chance) AS valid"])
-    large = grouping.large_groups(max_trials_per_row)
-    valid = grouping.distributions(large).where("valid = trials")
-    tables = valid.select(*keys, "trials", "chance.first", with_tails("chance.pmf").alias("tails"))
+    return probabilities_and_rejects(trials, keys, chance, max_trials_per_row)[0]
+
+
+def probabilities_and_rejects(
+    trials: DataFrame, keys: list[str], chance: str, max_trials_per_row: int = TRIALS_PER_PIECE
+) -> tuple[DataFrame, DataFrame]:
+    """`success_probabilities` and `invalid_groups` from a single scan of the trials."""
+    folded = fold_groups(trials, keys, chance, piece=max_trials_per_row)
+    groups = snapshot(folded, largest=F.expr("coalesce(max(trials), 0)"))
+    is_valid = F.expr("missing + out_of_range = 0")
+    rejects = groups.rows.where(~is_valid).select(*keys, "missing", "out_of_range")
+    return _spelt_out(groups.rows.where(is_valid), keys, groups.metrics["largest"]), rejects
+
+
+def invalid_groups(trials: DataFrame, keys: list[str], chance: str) -> DataFrame:
+    """The groups that have no distribution, with how many of their chances are `missing` or `out_of_range`."""
+    invalid = trials.where(f"({chance} BETWEEN 0 AND 1) IS NOT TRUE")
+    return invalid.groupBy(*keys).agg(
+        F.expr(f"count_if({chance} IS NULL) AS missing"), F.expr(f"count({chance}) AS out_of_range")
+    )
+
+
+def _spelt_out(groups: DataFrame, keys: list[str], largest: int) -> DataFrame:
+    tables = groups.select(*keys, "trials", "first", with_tails("pmf").alias("tails"))
 
     # A large group gives as many rows as it has trials, so its range of counts is shared among tasks.
     step = _COUNTS_PER_TASK
@@ -66,7 +87,7 @@ def success_probabilities(
         "greatest(first, start) AS first",
         f"if(first < start + {step}, slice(tails, int(greatest(start - first, 0)) + 1, {step}), array()) AS tails",
     )
-    if large.metrics["largest"] > step:
+    if largest > step:
         ranges = spread(ranges, *keys, "start")
     cell = "get(tails, int(successes - first))"
     return ranges.selectExpr("*", "explode(sequence(start, stop)) AS successes").selectExpr(
@@ -78,14 +99,6 @@ def success_probabilities(
     )
 
 
-def invalid_groups(trials: DataFrame, keys: list[str], chance: str) -> DataFrame:
-    """The groups that have no distribution, with how many of their chances are `missing` or `out_of_range`."""
-    invalid = trials.where(f"({chance} BETWEEN 0 AND 1) IS NOT TRUE")
-    return invalid.groupBy(*keys).agg(
-        F.expr(f"count_if({chance} IS NULL) AS missing"), F.expr(f"count({chance}) AS out_of_range")
-    )
-
-
 @dataclass(frozen=True)
 class _Grouping:
     """The arguments of `success_distributions`, and the two ways of folding."""
@@ -94,7 +107,7 @@ class _Grouping:
     keys: list[str]
     chances: Sequence[str]
     totals: Sequence[str]
-    up_to: int | None = None
+    up_to: int
 
     def large_groups(self, max_trials_per_row: int) -> Snapshot:
         """The totals of the groups that are too large for one row, and the `largest` size among them, or 0."""
@@ -142,7 +155,7 @@ class _Grouping:
         while remaining > 1:
             remaining = math.ceil(remaining / _PIECES_PER_MERGE)
             neighbours = pieces.groupBy(*keys, F.expr(f"piece DIV {_PIECES_PER_MERGE} AS piece")).agg(
-                *(F.expr(f"sort_array(collect_list(struct({name}.*, doublings))) AS {name}") for name in chances)
+                *(F.expr(f"sort_array(collect_list(struct({name} AS pmf, doublings))) AS {name}") for name in chances)
             )
             sums = {name: sum_of_pieces(name, self.up_to) for name in chances}
             pieces = neighbours.withColumns(sums | {"doublings": F.lit(0)})

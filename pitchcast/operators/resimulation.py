@@ -44,8 +44,8 @@ def shot_distributions(
         "* EXCEPT (trials, invalid, home, away)",
         "coalesce(trials, 0) AS shots",
         "coalesce(invalid, 0) AS invalid",
-        "home.pmf AS home",
-        "away.pmf AS away",
+        "home",
+        "away",
     )
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchcast.operators.distributions import success_distributions
+from pitchcast.operators.folding import fold_groups
 
-_TALLY = ("count_if(result = 'Goal') AS goals", "sum(xg) AS xg")
+_TALLY = ("bigint(result <=> 'Goal') AS goals", "xg")
 
 
 def attempts(shots: DataFrame) -> DataFrame:
@@ -17,10 +17,10 @@ def attempts(shots: DataFrame) -> DataFrame:
 
 def goal_surprise(shots: DataFrame, keys: list[str]) -> DataFrame:
     """Per group: its `shots`, `goals` and `xg`, and the exact chances of at least and at most that many goals."""
-    groups = success_distributions(shots.selectExpr(*keys, "result", "xg", "xg AS chance"), keys, ["chance"], _TALLY)
+    groups = fold_groups(shots, keys, "xg", _TALLY)
 
     def mass(comparison: str) -> str:
-        return f"aggregate(filter(chance.pmf, (p, i) -> chance.first + i {comparison} goals), 0D, (sum, p) -> sum + p)"
+        return f"aggregate(filter(pmf, (p, i) -> first + i {comparison} goals), 0D, (sum, p) -> sum + p)"
 
     split = groups.selectExpr("*", f"{mass('<')} AS fewer", f"{mass('=')} AS same", f"{mass('>')} AS more")
     return split.selectExpr(

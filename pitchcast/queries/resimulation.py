@@ -15,12 +15,8 @@ from pitchcast.sources.tables import open_warehouse, read_table, read_tables
 def goal_distributions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each side's exact goal distribution per match, with both tails; sides with invalid xG go to `rejected_side`."""
     shots, side = read_table(spark, data_dir, "shots").where("is_home IS NOT NULL"), ["match_id", "is_home"]
-    rejected = distributions.invalid_groups(shots, side, "xg")
-    probabilities, _ = concurrently(
-        spark,
-        lambda: distributions.success_probabilities(shots, side, "xg"),
-        lambda: open_warehouse(spark, warehouse_dir).replace("rejected_side", rejected),
-    )
+    probabilities, rejected = distributions.probabilities_and_rejects(shots, side, "xg")
+    open_warehouse(spark, warehouse_dir).replace("rejected_side", rejected)
     return probabilities.selectExpr(*side, "int(successes) AS goals", "pmf", "cdf", "p_value")
 
 
