@@ -66,15 +66,33 @@ def stage_match(records: DataFrame) -> DataFrame:
 
 def stage_team(records: DataFrame) -> DataFrame:
     """The `team` table. A team that was renamed keeps the title that sorts first, with its short title."""
-    teams = records.selectExpr("inline(teams)").withColumn("id", F.expr(typed("id", "bigint")))
-    names = smallest_together("title", "short_title").alias("names")
-    return teams.where("id IS NOT NULL").groupBy("id").agg(names).selectExpr("id", "names.*")
+    return first_titles(team_spellings(records))
 
 
 def stage_player(records: DataFrame) -> DataFrame:
     """The `player` table. Of a shooter's spellings, the one that sorts first is kept."""
-    shooters = records.where("player_id IS NOT NULL").selectExpr("player_id AS id", "player")
-    return shooters.groupBy("id").agg(F.expr("min(player) AS name"))
+    return first_names(player_spellings(records))
+
+
+def team_spellings(records: DataFrame, weight: str = "1") -> DataFrame:
+    """Each team's `id`, `title` and `short_title` as listed, with the summed `weight` of their `mentions`."""
+    teams = records.selectExpr("inline(teams)", f"{weight} AS weight").withColumn("id", F.expr(typed("id", "bigint")))
+    return teams.where("id IS NOT NULL").groupBy("id", "title", "short_title").agg(F.expr("sum(weight) AS mentions"))
+
+
+def player_spellings(records: DataFrame, weight: str = "1") -> DataFrame:
+    """Each shooter's `id` and `name` as listed, with the summed `weight` of their `mentions`."""
+    shooters = records.where("player_id IS NOT NULL").groupBy(F.expr("player_id AS id"), F.expr("player AS name"))
+    return shooters.agg(F.expr(f"sum({weight}) AS mentions"))
+
+
+def first_titles(spellings: DataFrame) -> DataFrame:
+    names = smallest_together("title", "short_title").alias("names")
+    return spellings.groupBy("id").agg(names).selectExpr("id", "names.*")
+
+
+def first_names(spellings: DataFrame) -> DataFrame:
+    return spellings.groupBy("id").agg(F.expr("min(name) AS name"))
 
 
 def match_teams(match: DataFrame) -> DataFrame:

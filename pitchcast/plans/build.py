@@ -7,26 +7,33 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitchcast.operators import staging
 from pitchcast.operators.scoring import outcome_probabilities
 from pitchcast.operators.selection import match_xg
-from pitchcast.runtime import concurrently, materialize
+from pitchcast.runtime import Snapshot, concurrently, materialize, snapshot
+from pitchcast.sources.buckets import Buckets
 from pitchcast.sources.schemas import RUN_KEY
 from pitchcast.sources.warehouse import Warehouse
 
+# The mark that is set from when an ingest has landed documents until they are staged.
+UNSTAGED = "unstaged_documents"
+
 
 def build_staging(warehouse: Warehouse) -> None:
     """Rebuild league, season, match, team, player, shot and match_xg, parsing every document once.
 
     Values that fail their type are listed in `rejected_match_value` and `rejected_shot_value`. The matches that
     models can use, one complete row per id, make up `fixture`; the others are in `rejected_match` with a reason.
+    `team_spelling` and `player_spelling` count every name that the documents give.
     """
-    matches, shots = concurrently(
+    matches, saved_shots = concurrently(
         warehouse.spark,
         lambda: materialize(staging.match_records(warehouse.read("base_matches"))),
-        lambda: materialize(staging.shot_records(warehouse.read("base_shots"))),
+        lambda: saved_shot_records(warehouse.read("base_shots")),
     )
+    shots = saved_shots.rows
 
     def build_matches() -> None:
         match = warehouse.replace("match", staging.stage_match(matches))
@@ -34,8 +41,7 @@ def build_staging(warehouse: Warehouse) -> None:
         warehouse.replace("rejected_match", staging.rejected_matches(match, fixture))
 
     def build_shots() -> None:
-        shot = warehouse.replace("shot", staging.stage_shot(shots, staging.match_teams(matches)))
-        warehouse.replace("match_xg", _match_xg(matches, shot))
+        warehouse.replace("match_xg", staged_match_xg(matches, build_shot(warehouse, saved_shots, matches)))
 
     def build_names_and_reports() -> None:
         warehouse.replace_all(
@@ -43,12 +49,34 @@ def build_staging(warehouse: Warehouse) -> None:
             season=warehouse.read("base_season"),
             team=staging.stage_team(matches),
             player=staging.stage_player(shots),
+            team_spelling=staging.team_spellings(matches),
+            player_spelling=staging.player_spellings(shots),
             rejected_match_value=staging.rejected_values(matches, "league_id", "season_id"),
             rejected_shot_value=staging.rejected_values(shots, "match_id"),
         )
 
     with warehouse.transaction():
         concurrently(warehouse.spark, build_matches, build_shots, build_names_and_reports)
+        warehouse.mark(UNSTAGED, False)
+
+
+def is_staged(warehouse: Warehouse) -> bool:
+    """Whether `build_staging` has run, and no ingest has stopped between landing and staging since."""
+    return "team_spelling" in warehouse and not warehouse.marked(UNSTAGED)
+
+
+def saved_shot_records(base_shots: DataFrame) -> Snapshot:
+    return snapshot(staging.shot_records(base_shots), shots=F.count("*"))
+
+
+def build_shot(warehouse: Warehouse, records: Snapshot, match: DataFrame) -> DataFrame:
+    """Rebuild the shot table in buckets by match, from `saved_shot_records`.
+
+    The one shuffle that finds each shot its teams also makes the buckets, and no job that works by match needs another.
+    """
+    buckets = Buckets.for_rows(warehouse.spark, "match_id", records.metrics["shots"])
+    shots = staging.stage_shot(buckets.dealt(records.rows), staging.match_teams(match))
+    return warehouse.replace_in_buckets("shot", shots, buckets)
 
 
 def build_resimulation(warehouse: Warehouse) -> DataFrame:
@@ -86,7 +114,8 @@ def build_tables(warehouse: Warehouse, groups: Iterable[str] | None = None) -> N
         concurrently(warehouse.spark, *(partial(GROUPS[name], warehouse) for name in groups))
 
 
-def _match_xg(match: DataFrame, shot: DataFrame) -> DataFrame:
+def staged_match_xg(match: DataFrame, shot: DataFrame) -> DataFrame:
+    """The shot totals of every distinct listed match."""
     return match_xg(match.where("id IS NOT NULL").selectExpr("id AS match_id").distinct(), shot)
 
 
@@ -111,7 +140,7 @@ DERIVED_TABLES = {
     "fixture": Derivation(("match",), staging.usable_matches),
     "rejected_match": Derivation(("match", "fixture"), staging.rejected_matches),
     "shot": Derivation(("base_shots", "match"), _shot),
-    "match_xg": Derivation(("match", "shot"), _match_xg),
+    "match_xg": Derivation(("match", "shot"), staged_match_xg),
     "resimulation": Derivation(("base_resimulation",), staging.stage_resimulation),
     "backtest_scoreline": Derivation(("base_backtest",), staging.stage_backtest_scoreline),
     "backtest_outcome": Derivation(("backtest_scoreline",), outcome_probabilities),
@@ -132,6 +161,9 @@ def rebuild_table(warehouse: Warehouse, table: str, dependants: bool = False, fu
             if name != table and not (dependants and set(sources) & set(built)):
                 continue
             built.append(name)
+            if name == "shot":
+                build_shot(warehouse, saved_shot_records(warehouse.read("base_shots")), warehouse.read("match"))
+                continue
             if name == "backtest_scoreline" and not full_refresh:
                 append_backtest_scoreline(warehouse)
                 continue

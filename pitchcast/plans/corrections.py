@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,15 @@ from pitchcast.models.fitting import plan_runs
 from pitchcast.models.parameters import of_models, saved_parameters
 from pitchcast.models.registry import BACKTEST_START, REGISTRY, XG_MODEL
 from pitchcast.models.walk_forward import forecast_again
+from pitchcast.operators.scoring import outcome_probabilities
 from pitchcast.operators.selection import HAS_SCORE, dated_matches, finished_matches, matchdays
 from pitchcast.operators.validation import tally
 from pitchcast.operators.windows import TrainingWindows
 from pitchcast.plans.backtest import REPORT_TABLE, RunDocuments, train_runs
 from pitchcast.plans.end_to_end import has_forecasts, pages_to_forecasts, staged_history, staged_runs
-from pitchcast.plans.ingest import ingest
+from pitchcast.plans.incremental import Scope, update_staging
 from pitchcast.plans.resimulate import resimulate
-from pitchcast.runtime import snapshot
+from pitchcast.runtime import concurrently, snapshot
 from pitchcast.sources.schemas import FORECAST_KEY, RUN_KEY
 from pitchcast.sources.warehouse import Warehouse
 
@@ -44,15 +47,21 @@ def refresh_after_correction(
 
     with warehouse.transaction():
         before = staged_history(warehouse)
-        ingest(warehouse, pages, refresh=True)
-        after = staged_history(warehouse)
-        changed = warehouse.append(_PENDING, changed_matches(before, after))
-        for table in ("base_resimulation", "rejected_shot"):
-            warehouse.delete(table, changed.select("match_id"))
-    resimulate(warehouse, after.fixtures, after.shots)
+        changes = update_staging(warehouse, pages).where("table_name IN ('match', 'shot')")
+        touched = Scope(changes.selectExpr("try_cast(row_key AS bigint) AS match_id"))
+        if touched.count:
+            states = (_narrowed(history, touched) for history in (before, staged_history(warehouse)))
+            changed = warehouse.append(_PENDING, changed_matches(*states)).select("match_id")
+            outdated = ("base_resimulation", "resimulation", "rejected_shot")
+            concurrently(warehouse.spark, *(partial(warehouse.delete, table, changed) for table in outdated))
+    pending = warehouse.read(_PENDING)
+    matches = Scope(pending.select("match_id"))
+    if matches.count:
+        history = _narrowed(staged_history(warehouse), matches)
+        resimulate(warehouse, history.fixtures, history.shots)
     with warehouse.transaction():
-        report = _update_runs(RunDocuments(warehouse), warehouse.read(_PENDING), model, start)
-        warehouse.create(_PENDING, changed.schema)
+        report = _update_runs(RunDocuments(warehouse), pending, model, start)
+        warehouse.create(_PENDING, pending.schema)
         return warehouse.replace("correction_report", report)
 
 
@@ -65,6 +74,10 @@ def changed_matches(before: History, after: History) -> DataFrame:
     return changed.selectExpr(*_DAY, "match_id", f"(is_result AND {HAS_SCORE}) IS TRUE AS trains")
 
 
+def _narrowed(history: History, matches: Scope) -> History:
+    return History(matches.of(history.fixtures, "id"), matches.of(history.shots))
+
+
 def _update_runs(store: RunDocuments, changed: DataFrame, name: str, start: Moment) -> DataFrame:
     warehouse, models = store.warehouse, {name: REGISTRY[name]}
     history = staged_history(warehouse)
@@ -76,25 +89,32 @@ def _update_runs(store: RunDocuments, changed: DataFrame, name: str, start: Mome
     action = """CASE WHEN saved IS NULL THEN 'inserted' WHEN matches IS NULL THEN 'retired'
         WHEN changed > 0 THEN 'refitted' ELSE 'kept' END AS action"""
     outdated = F.expr("action = 'kept' AND own_day_changed")
+    to_fit = F.expr("action IN ('inserted', 'refitted')")
     decided = snapshot(
         runs.join(windows.matches().groupBy(*_DAY).agg(F.expr("count(DISTINCT match_id) AS changed")), _DAY, "left")
         .join(matchdays(changed).selectExpr("*", "true AS own_day_changed"), _DAY, "left")
         .selectExpr(*RUN_KEY, action, "coalesce(changed, 0) AS changed", "own_day_changed"),
         outdated=F.count_if(outdated),
+        retired=F.expr("count_if(action = 'retired')"),
+        to_fit=F.count_if(to_fit),
     )
 
     def forecast_keys() -> DataFrame:
         return of_models(warehouse.read("backtest_outcome"), models).select(*FORECAST_KEY)
 
     earlier_forecasts = forecast_keys()
-    store.retire(decided.rows.where("action = 'retired'").select(*RUN_KEY))
+    if decided.metrics["retired"]:
+        store.retire(decided.rows.where("action = 'retired'").select(*RUN_KEY))
     if decided.metrics["outdated"]:
         kept = decided.rows.where(outdated).select(*RUN_KEY)
         parameters = saved_parameters(warehouse.read("base_backtest").join(kept, RUN_KEY, "left_semi"))
         if REPORT_TABLE in warehouse:
             kept = kept.join(warehouse.read(REPORT_TABLE), RUN_KEY, "left")
         store.save(forecast_again(parameters, kept, models, finished), refresh=True)
-    to_fit = finished.join(decided.rows.where("action IN ('inserted', 'refitted')"), _DAY, "left_semi")
-    train_runs(store, models, history, to_fit, refresh=True)
-    store.after_backtest()
+    if decided.metrics["to_fit"]:
+        train_runs(store, models, history, finished.join(decided.rows.where(to_fit), _DAY, "left_semi"), refresh=True)
+    if decided.metrics["to_fit"] or decided.metrics["outdated"]:
+        redone = Scope(decided.rows.where(to_fit | outdated).select(*RUN_KEY))
+        warehouse.delete("backtest_outcome", redone.keys)
+        warehouse.append("backtest_outcome", outcome_probabilities(redone.of(warehouse.read("backtest_scoreline"))))
     return earlier_forecasts.union(forecast_keys()).distinct().join(decided.rows.drop("own_day_changed"), RUN_KEY)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pitchcast.functions.columns import safe_cast
 from pitchcast.operators.skew import broadcast_if_small, narrowed_to
 from pitchcast.operators.staging import match_records
-from pitchcast.plans.build import build_staging
+from pitchcast.plans.build import UNSTAGED, build_staging
 from pitchcast.runtime import Snapshot, concurrently, materialize, snapshot
 from pitchcast.sources.landing import assign_ids, land_documents, register_names, verify_keys
 from pitchcast.sources.pages import (
@@ -32,7 +32,7 @@ from pitchcast.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-_READ_FETCHES = "page_status"
+READ_FETCHES = "page_status"
 _FETCH = ["fetch_id", "url", "fetched_at"]
 
 
@@ -57,6 +57,26 @@ def ingest(
     commit, so a league-season is never stored without its shots. Pages of other leagues and seasons are not read,
     and a fetch that an earlier ingest has read is read again only if its document is to be landed now.
     """
+    with warehouse.transaction():
+        landed = land(warehouse, pages, leagues, seasons, refresh)
+        warehouse.mark(UNSTAGED, True)
+    build_staging(warehouse)
+    return landed
+
+
+def land(
+    warehouse: Warehouse,
+    pages: DataFrame,
+    leagues: Collection[str] | None = None,
+    seasons: Collection[str | int] | None = None,
+    refresh: bool = False,
+    only_changes: bool = False,
+) -> Landed:
+    """The first half of `ingest`, which leaves the staged tables to the caller.
+
+    The fetch that each document came from is noted in `base_matches_source` and `base_shots_source`. With
+    `only_changes`, which needs the staged tables to be current, that fetch is not landed again.
+    """
     wanted = F.lit(True)
     for column, names in (("league", leagues), ("season", seasons)):
         if names is not None:
@@ -65,19 +85,13 @@ def ingest(
     pages = named.where(wanted | ~F.col("kind").eqNullSafe(MATCHES)).select(*pages.columns)
 
     with warehouse.transaction():
-        fetches, _ = concurrently(
-            warehouse.spark,
-            lambda: _Fetches(warehouse, pages),
-            lambda: register_dimensions(warehouse, season_pages(with_page_keys(pages))),
-        )
-        landed, *_ = concurrently(
-            warehouse.spark,
-            lambda: _land(warehouse, fetches, refresh),
-            lambda: set_pages_aside(warehouse, fetches.new),
-            lambda: warehouse.append(_READ_FETCHES, fetches.new.drop("payload").distinct()),
-        )
-    build_staging(warehouse)
-    return landed
+        fetches = _Fetches(warehouse, pages)
+        steps = [partial(_land, warehouse, fetches, refresh, only_changes)]
+        if fetches.new_count or not only_changes:
+            register_dimensions(warehouse, season_pages(fetches.statuses))
+            steps.append(lambda: set_pages_aside(warehouse, fetches.new))
+            steps.append(lambda: warehouse.append(READ_FETCHES, fetches.new.drop("payload").distinct()))
+        return concurrently(warehouse.spark, *steps)[0]
 
 
 def register_dimensions(warehouse: Warehouse, named_pages: DataFrame) -> list[DataFrame]:
@@ -100,11 +114,12 @@ class _Fetches:
 
     def __init__(self, warehouse: Warehouse, pages: DataFrame) -> None:
         self._pages, self._known = pages, None
-        if _READ_FETCHES in warehouse:
-            given, read = pages.select(*_FETCH).distinct(), warehouse.read(_READ_FETCHES)
+        if READ_FETCHES in warehouse:
+            given, read = pages.select(*_FETCH).distinct(), warehouse.read(READ_FETCHES)
             self._known = read.join(given, _FETCH, "left_semi")
             pages = self._pages_of(given.join(read, _FETCH, "left_anti"))
-        self.new = materialize(extract_documents(pages))
+        new = snapshot(extract_documents(pages), count=F.count("*"))
+        self.new, self.new_count = new.rows, new.metrics["count"]
         self.statuses = self.new.drop("payload")
         if self._known is not None:
             self.statuses = self.statuses.unionByName(self._known)
@@ -124,34 +139,48 @@ class _Fetches:
         return found if ids.metrics["count"] else found.limit(0)
 
 
-def _land(warehouse: Warehouse, fetches: _Fetches, refresh: bool) -> Landed:
+def _land(warehouse: Warehouse, fetches: _Fetches, refresh: bool, only_changes: bool) -> Landed:
     """Pages compete by their ids and times alone, so only the winners' payloads are moved."""
     usable = usable_pages(fetches.statuses)
 
     def choose(table: str, winners: DataFrame) -> Snapshot:
-        identified = assign_ids(warehouse, table, winners.select(*LANDING_KEYS[table], "fetch_id"))
+        winners = winners.select(*LANDING_KEYS[table], "fetch_id")
+        if only_changes:
+            winners = winners.join(warehouse.read(f"{table}_source"), winners.columns, "left_anti")
+        identified = assign_ids(warehouse, table, winners)
         return snapshot(identified if refresh else identified.where("is_new"), pages=F.count("*"))
 
     def documents_of(chosen: Snapshot) -> DataFrame:
         return fetches.payloads(chosen).join(chosen.rows.hint("shuffle_hash"), "fetch_id")
 
-    def land(table: str, chosen: Snapshot, documents: DataFrame) -> DataFrame:
+    def store(table: str, chosen: Snapshot, documents: DataFrame) -> DataFrame:
         logger.info("Landing %d documents in %s", chosen.metrics["pages"], table)
-        land_documents(warehouse, table, documents, refresh)
-        if refresh:
-            verify_keys(warehouse, table, chosen.rows)
+        if chosen.metrics["pages"] or table not in warehouse:
+            key = LANDING_KEYS[table]
+            concurrently(
+                warehouse.spark,
+                partial(land_documents, warehouse, table, documents, refresh),
+                partial(warehouse.upsert, f"{table}_source", chosen.rows.select(*key, "fetch_id"), key),
+            )
+            if refresh:
+                verify_keys(warehouse, table, chosen.rows)
         return chosen.rows
 
-    def land_shots() -> DataFrame:
-        finished = match_records(list_documents).where("is_result").selectExpr("id AS match_id").distinct()
+    def store_shots() -> DataFrame:
+        listed = match_records(list_documents).select("id", "is_result")
+        if only_changes:
+            key = LANDING_KEYS["base_matches"]
+            unchanged = winning_lists.join(lists.rows, key, "left_anti")
+            listed = listed.union(warehouse.read("match").join(unchanged, key, "left_semi").select(*listed.columns))
+        finished = listed.where("is_result").selectExpr("id AS match_id").distinct()
         match_pages = usable.where(f"kind = '{SHOTS}'").withColumn("match_id", safe_cast("doc_key", "bigint"))
         shots = choose("base_shots", newest_pages(match_pages, "match_id").join(finished, "match_id"))
-        return land("base_shots", shots, documents_of(shots))
+        return store("base_shots", shots, documents_of(shots))
 
-    lists = choose("base_matches", _with_name_ids(warehouse, newest_pages(season_pages(usable), "doc_key")))
+    winning_lists = _with_name_ids(warehouse, newest_pages(season_pages(usable), "doc_key"))
+    lists = choose("base_matches", winning_lists)
     list_documents = documents_of(lists)
-    landed = concurrently(warehouse.spark, partial(land, "base_matches", lists, list_documents), land_shots)
-    return Landed(*landed)
+    return Landed(*concurrently(warehouse.spark, partial(store, "base_matches", lists, list_documents), store_shots))
 
 
 def _with_name_ids(warehouse: Warehouse, named: DataFrame) -> DataFrame:

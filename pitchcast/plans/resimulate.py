@@ -55,15 +55,19 @@ def resimulate(
     def land() -> None:
         land_documents(warehouse, "base_resimulation", pack_resimulations(distributions), refresh, in_order=True)
 
-    def rebuild_flat_table() -> None:
-        """The new documents' rows come straight from the distributions instead of being parsed back."""
+    def update_flat_table() -> None:
+        """The new documents' rows come straight from the distributions. Others are parsed only for a first build."""
         kept = stage_resimulation(stored.join(computed, "match_id", "left_anti"))
-        warehouse.replace("resimulation", kept.union(listed_scorelines(distributions).select(*kept.columns)))
+        new = listed_scorelines(distributions).select(*kept.columns)
+        if "resimulation" in warehouse:
+            warehouse.upsert("resimulation", new, ["match_id"])
+        else:
+            warehouse.replace("resimulation", kept.union(new))
 
     def quarantine() -> None:
         warehouse.delete("rejected_shot", pending.select("match_id"))
         warehouse.append("rejected_shot", select_shots(invalid_shots(shots), pending))
 
     with warehouse.transaction():
-        concurrently(warehouse.spark, land, rebuild_flat_table, quarantine)
+        concurrently(warehouse.spark, land, update_flat_table, quarantine)
     return computed.select("match_id", "is_new")

@@ -10,7 +10,7 @@ from pitchcast.functions.dates import date_add_part, date_trunc_part
 from pitchcast.functions.numeric import safe_add
 from pitchcast.functions.urls import url_host, url_parameter, url_path
 from pitchcast.operators import reshape
-from pitchcast.plans import ingest, migrate
+from pitchcast.plans import backlog, ingest, migrate
 from pitchcast.sources.pages import MATCHES, SHOTS, extract_documents, season_pages, with_page_keys
 from pitchcast.sources.schemas import LANDING_KEYS
 from pitchcast.sources.tables import open_warehouse, read_table, stored_tables, table_path
@@ -71,7 +71,7 @@ def ingest_pages(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
         .groupBy(*key)
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
     )
-    lists = _with_action(_named_lists(warehouse), landed.lists, key).join(totals, key, "left")
+    lists = _with_action(backlog.named_lists(warehouse), landed.lists, key).join(totals, key, "left")
     return lists.select("league", "season", "action", *measures).fillna(0, measures)
 
 
@@ -84,7 +84,7 @@ def ingest_pages_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str
     contents = warehouse.read("match").groupBy(*key).agg(
         F.expr("count(*) AS records"), F.sum(safe_add("home_xg", "away_xg")).alias("xg")
     )
-    lists = _with_action(_named_lists(warehouse), landed.lists, key).join(contents, key, "left")
+    lists = _with_action(backlog.named_lists(warehouse), landed.lists, key).join(contents, key, "left")
     shots = _with_action(warehouse.read("base_shots"), landed.shots, ["match_id"])
     shots = shots.join(_shot_documents(warehouse), "match_id", "left")
     report = ["action", "fetch_id", "coalesce(records, 0) AS records", "coalesce(xg, 0) AS xg"]
@@ -93,6 +93,13 @@ def ingest_pages_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str
     )
 
 
+def fetch_backlog(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Land all pages, then write and return `fetch_backlog`: what is still missing or outdated, with its attempts."""
+    warehouse = open_warehouse(spark, warehouse_dir, data_dir, PAGE_TABLES)
+    ingest.ingest(warehouse, read_table(spark, data_dir, "site_pages"), refresh=True)
+    return warehouse.replace("fetch_backlog", backlog.fetch_backlog(warehouse))
+
+
 def migrate_landing_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Take over the folder's landing tables in whatever schema they have, migrate them and report on each."""
     warehouse = open_warehouse(spark, warehouse_dir)
@@ -110,13 +117,6 @@ def union_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.union_relations(tables, types={"date": "string"}, exclude=["json"])
 
 
-def _named_lists(warehouse: Warehouse) -> DataFrame:
-    lists = warehouse.read("base_matches")
-    for dimension in ("league", "season"):
-        lists = lists.join(warehouse.read(dimension).toDF(f"{dimension}_id", dimension), f"{dimension}_id")
-    return lists
-
-
 def _shot_documents(warehouse: Warehouse) -> DataFrame:
     return warehouse.read("shot").groupBy("match_id").agg(F.expr("count(*) AS records"), F.expr("sum(xg) AS xg"))
 

@@ -84,7 +84,28 @@ LEFT JOIN (SELECT doc_key, records, xg FROM documents WHERE kind = 'shots') s ON
 GROUP BY ALL
 """
 
-INGEST_PAGES_REFRESH = f"SELECT kind, doc_key, action, fetch_id, records, xg FROM ({_documents_after('true')})"
+REFRESHED_DOCUMENTS = _documents_after("true")
+
+INGEST_PAGES_REFRESH = f"SELECT kind, doc_key, action, fetch_id, records, xg FROM ({REFRESHED_DOCUMENTS})"
+
+FETCH_BACKLOG = f"""
+WITH documents AS ({REFRESHED_DOCUMENTS}), fetched AS ({PAGES}),
+listing AS (SELECT doc_key, action, unnest(elements) AS e FROM documents WHERE kind = 'matches'),
+known AS (
+    SELECT DISTINCT split_part(doc_key, '/', 1) AS league, split_part(doc_key, '/', -1) AS season
+    FROM (SELECT kind, doc_key FROM documents UNION SELECT kind, doc_key FROM fetched) WHERE kind = 'matches'),
+needed AS (
+    SELECT 'matches' AS kind, a.league || '/' || b.season AS doc_key FROM known a, known b
+    UNION SELECT 'shots', try_cast(e ->> 'id' AS BIGINT)::VARCHAR FROM listing WHERE (e ->> 'isResult') = 'true'),
+backlog AS (
+    SELECT *, 'missing' AS reason FROM needed ANTI JOIN documents USING (kind, doc_key) WHERE doc_key IS NOT NULL
+    UNION SELECT 'matches', doc_key, 'outdated' FROM listing
+    WHERE action = 'kept' AND (e ->> 'isResult') = 'false'
+      AND try_strptime(e ->> 'datetime', '%Y-%m-%d %H:%M:%S') < (SELECT max(fetched_at) FROM site_pages))
+SELECT kind, doc_key, reason, count(DISTINCT fetch_id) AS attempts, max(fetched_at) AS last_fetched_at,
+       last(status ORDER BY fetched_at, fetch_id) AS last_status
+FROM backlog LEFT JOIN fetched USING (kind, doc_key) GROUP BY ALL
+"""
 
 UNION_RELATIONS = """
 SELECT 'base_matches' AS source, * EXCLUDE (json) FROM base_matches

@@ -9,8 +9,9 @@ from pitchcast.functions.columns import bool_to_text
 from pitchcast.functions.dates import now_utc
 from pitchcast.functions.text import surrogate_key
 from pitchcast.operators import reshape, selection, staging, validation
-from pitchcast.plans import backfill, build
-from pitchcast.runtime import materialize
+from pitchcast.plans import backfill, build, incremental
+from pitchcast.queries.landing import PAGE_TABLES
+from pitchcast.runtime import concurrently, materialize
 from pitchcast.sources.schemas import LANDING_KEYS, RUN_KEY
 from pitchcast.sources.tables import open_warehouse, read_table, read_tables
 
@@ -53,12 +54,15 @@ def stage_player(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 
 def stage_shot(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write the shot table, and the values that failed their type to `rejected_shot_value`."""
-    records = materialize(_shot_records(spark, data_dir))
-    return open_warehouse(spark, warehouse_dir).replace_all(
-        shot=staging.stage_shot(records, staging.match_teams(_match_records(spark, data_dir))),
-        rejected_shot_value=staging.rejected_values(records, "match_id"),
-    )[0]
+    """Write the shot table in buckets by match, and the values that failed their type to `rejected_shot_value`."""
+    warehouse = open_warehouse(spark, warehouse_dir)
+    records = build.saved_shot_records(read_table(spark, data_dir, "base_shots"))
+    with warehouse.transaction():
+        return concurrently(
+            spark,
+            lambda: build.build_shot(warehouse, records, _match_records(spark, data_dir)),
+            lambda: warehouse.replace("rejected_shot_value", staging.rejected_values(records.rows, "match_id")),
+        )[0]
 
 
 def stage_resimulation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -105,6 +109,13 @@ def build_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return reshape.union_relations(figures, source_column="table_name")
 
 
+def update_staged_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Land the newest pages and restage only what they change; says which rows of which staged table went or came."""
+    warehouse = open_warehouse(spark, warehouse_dir, data_dir, PAGE_TABLES)
+    changes = incremental.update_staging(warehouse, read_table(spark, data_dir, "site_pages"))
+    return incremental.change_summary(warehouse, changes)
+
+
 def rebuild_from_scratch(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the scoreline and outcome tables from the saved runs, and say how each run's rows had drifted."""
     warehouse = open_warehouse(spark, warehouse_dir, data_dir, ["base_backtest", "backtest_scoreline"])

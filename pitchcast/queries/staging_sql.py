@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of `staging`."""
 
+from pitchcast.queries.landing_sql import REFRESHED_DOCUMENTS
 from pitchcast.queries.scoring_sql import outcomes_of
 
 MATCH_COLUMNS = """
@@ -137,3 +138,44 @@ SELECT md5(concat(match_id, '-', id, '-', player_id, '-', situation)) AS shot_ke
        nullif(previous_action, '') AS previous_action, player_id, is_home::VARCHAR AS is_home, team_id
 FROM shots
 """
+
+_STAGED_ROWS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, coalesce({key}::VARCHAR, '') AS row_key, staged::VARCHAR AS content FROM ({sql}) staged"
+    for table, key, sql in (
+        ("match", "id", STAGE_MATCH),
+        ("team", "id", STAGE_TEAM),
+        ("player", "id", STAGE_PLAYER),
+        ("shot", "match_id", STAGE_SHOT),
+        (
+            "match_xg",
+            "match_id",
+            f"""SELECT * REPLACE (round(home_xg, 9) AS home_xg, round(away_xg, 9) AS away_xg)
+            FROM ({_shot_totals(f"({STAGE_MATCH})", f"({STAGE_SHOT})")})""",
+        ),
+    )
+)
+
+# Two full builds, before and after landing. A new name's id is not fixed, so a negative hash stands for it.
+UPDATE_STAGED_TABLES = f"""
+WITH documents AS MATERIALIZED ({REFRESHED_DOCUMENTS}),
+compared AS (
+    SELECT table_name, row_key, count(*) FILTER (NOT is_new) AS old, count(*) FILTER (is_new) AS new
+    FROM (
+        SELECT *, false AS is_new FROM ({_STAGED_ROWS})
+        UNION ALL (
+            WITH base_shots AS (SELECT doc_key::BIGINT AS match_id, payload AS json FROM documents WHERE kind = 'shots'),
+            base_matches AS (
+                SELECT coalesce(l.id, -(hash(split_part(doc_key, '/', 1)) >> 2)::BIGINT) AS league_id,
+                       coalesce(s.id, -(hash(split_part(doc_key, '/', 2)) >> 2)::BIGINT) AS season_id, payload AS json
+                FROM documents
+                LEFT JOIN base_league l ON l.name = split_part(doc_key, '/', 1)
+                LEFT JOIN base_season s ON s.name = split_part(doc_key, '/', 2)
+                WHERE kind = 'matches')
+            SELECT *, true FROM ({_STAGED_ROWS})))
+    GROUP BY table_name, row_key, content)
+SELECT table_name, row_key,
+       CASE WHEN sum(old) = 0 THEN 'inserted' WHEN sum(new) = 0 THEN 'deleted' ELSE 'updated' END AS action,
+       sum(old)::BIGINT AS old_rows, sum(new)::BIGINT AS new_rows,
+       sum(greatest(old - new, 0))::BIGINT AS removed_rows, sum(greatest(new - old, 0))::BIGINT AS added_rows
+FROM compared GROUP BY table_name, row_key HAVING bool_or(old != new)
+"""
