@@ -12,7 +12,7 @@ from pitchcast.models.definitions import Trained
 from pitchcast.models.forecasts import with_losses
 from pitchcast.models.registry import BACKTEST_START, GOALS_MODEL, REGISTRY, XG_MODEL
 from pitchcast.operators.scoring import leaderboard, score_forecasts
-from pitchcast.plans import backtest, build, corrections, end_to_end, groups, saved_forecasts
+from pitchcast.plans import backlog, backtest, build, corrections, end_to_end, groups, incremental, saved_forecasts
 from pitchcast.plans.audit import audit_warehouse
 from pitchcast.plans.ingest import ingest
 from pitchcast.plans.migrate import migrate
@@ -29,7 +29,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("pitchcast").setLevel(logging.INFO)
     warehouse = Warehouse(spark or build_session(options.master), options.warehouse)
     with scratch_scope():
-        return options.run(warehouse, options) or 0
+        status = options.run(warehouse, options) or 0
+    if options.drop_superseded:
+        warehouse.drop_superseded()
+    return status
 
 
 def _adopt(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -47,6 +50,15 @@ def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
     ingest(warehouse, _pages(warehouse, options), options.leagues, options.seasons, options.refresh)
 
 
+def _update(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    changes = incremental.update_staging(warehouse, _pages(warehouse, options))
+    incremental.change_summary(warehouse, changes).groupBy("table_name", "action").count().sort("table_name").show()
+
+
+def _backlog(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    warehouse.replace("fetch_backlog", backlog.fetch_backlog(warehouse)).groupBy("kind", "reason").count().show()
+
+
 def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:
     build.build_tables(warehouse, options.groups)
 
@@ -70,6 +82,11 @@ def _backtest_groups(warehouse: Warehouse, options: argparse.Namespace) -> None:
     groups.backtest_groups(warehouse, history, None, options.models, options.start, options.end, options.refresh)
 
 
+def _tune_groups(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    groups.tune_groups(warehouse, end_to_end.staged_history(warehouse), warehouse.read("season"), start=options.start)
+    warehouse.read("group_choice").groupBy("choice").count().show()
+
+
 def _predict(warehouse: Warehouse, options: argparse.Namespace) -> None:
     store, fixtures = _store(warehouse, options), warehouse.read("fixture")
     saved_forecasts.forecast_from_saved(store, fixtures.where("NOT is_result"), options.models, fixtures).show()
@@ -113,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pitchcast", description="Football match analytics and forecast backtesting.")
     parser.add_argument("--warehouse", required=True, help="folder that holds the tables")
     parser.add_argument("--master", help="Spark master, if it is not set by spark-submit")
+    parser.add_argument("--drop-superseded", action="store_true", help="remove files that this run wrote and replaced")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     shared = {
         "pages": {"help": "Parquet table of stored pages"},
@@ -141,6 +159,8 @@ def _parser() -> argparse.ArgumentParser:
     adopt.add_argument("path")
     command("migrate", _migrate, "create the landing tables or bring them to the current schema")
     command("ingest", _ingest, "land stored pages and stage them", "pages", "--leagues", "--seasons", "--refresh")
+    command("update", _update, "land newer pages and restage only what they change", "pages")
+    command("backlog", _backlog, "list the documents that the next crawl should fetch")
     command("build", _build, "rebuild the derived tables").add_argument("--groups", nargs="+", choices=build.GROUPS)
     rebuild = command("rebuild", _rebuild, "rebuild one derived table", "--dependants", "--full-refresh")
     rebuild.add_argument("table", choices=build.DERIVED_TABLES)
@@ -148,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     walk = command("backtest", _backtest, "forecast every past matchday", "--leagues", "--start", "--end", "--refresh")
     walk.add_argument("--documents", **shared["--documents"])
     grouped = command("backtest-groups", _backtest_groups, "backtest linked leagues", "--start", "--end", "--refresh")
+    command("tune-groups", _tune_groups, "choose which linked leagues to train together", "--start")
     predict = command("predict", _predict, "forecast the unplayed fixtures from saved runs", "--documents")
     for subparser in (walk, grouped, predict):
         add_models(subparser, list(REGISTRY), default=list(REGISTRY))

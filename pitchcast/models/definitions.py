@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum
-from typing import Any
+from typing import Any, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
@@ -42,6 +44,61 @@ class Forecaster(ABC):
         return {"time_window": self.time_window}
 
 
+class Result(NamedTuple):
+    """A match that a `PlainModel` may learn from. The xG are the provider's totals, and may be None."""
+
+    match_id: int
+    kickoff: dt.datetime
+    home_team_id: int
+    away_team_id: int
+    home_goals: int
+    away_goals: int
+    home_xg: float | None
+    away_xg: float | None
+    days_ago: int
+
+
+class Fixture(NamedTuple):
+    """A match that a `PlainModel` is to forecast."""
+
+    match_id: int
+    home_team_id: int
+    away_team_id: int
+
+
+class PlainModel(Protocol):
+    """Ordinary code for one run. It need not inherit from anything, but executors must be able to unpickle it."""
+
+    time_window: int
+
+    def fit(self, matches: list[Result]) -> None:
+        """Learn from the run's whole window, which is never empty and is ordered by kickoff, then id."""
+
+    def predict(self, fixtures: list[Fixture]) -> Iterable[Iterable[tuple[int, int, float]]]:
+        """For each fixture in turn, its scorelines as home goals, away goals and probability."""
+
+    def describe(self) -> dict[str, Any]:
+        """What to save with the run, as JSON values. It is asked after fitting, so it may hold parameters."""
+
+
+@dataclass(frozen=True)
+class Local:
+    """Puts a `PlainModel` in a registry. Every run works on a fresh copy of it, inside a task.
+
+    Such code cannot be split, so a backtest with a window of over `max_matches` is refused. Each takes some 500 bytes.
+    """
+
+    model: PlainModel
+    max_matches: int = 1_000_000
+
+    @property
+    def time_window(self) -> int:
+        return self.model.time_window
+
+    def describe(self) -> dict[str, Any]:
+        return {"time_window": self.time_window}
+
+
 class Evidence(Enum):
     """What stands for a match's score when team strengths are fitted."""
 
@@ -111,6 +168,6 @@ class RhoTransplant:
         return {"time_window": self.time_window, "primary_model": self.primary_model, "rho_model": self.rho_model}
 
 
-Trained = Forecaster | DixonColes
+Trained = Forecaster | Local | DixonColes
 Derived = Ensemble | RhoTransplant
 Model = Trained | Derived

@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterable, Mapping
 
 from pitchcast.models.benchmark import Benchmark
-from pitchcast.models.definitions import Derived, DixonColes, Ensemble, Evidence, Forecaster, Model, RhoTransplant
+from pitchcast.models.definitions import Derived, DixonColes, Ensemble, Evidence, Model, RhoTransplant
 
 # Backtests start here, leaving the first season of data as history, and look back two years.
 BACKTEST_START = "2015-07-01"
@@ -52,7 +52,7 @@ def models_in_stages(
     waiting = {name: registry[name] for name in names if isinstance(registry[name], Derived)}
     for name, model in waiting.items():
         for parent in model.parents:
-            if parent not in registry or isinstance(registry[parent], Forecaster):
+            if not isinstance(registry.get(parent), DixonColes | Derived):
                 raise ValueError(f"Model {name} is derived from {parent}, which is unknown or has no parameters")
 
     stages = [{name: registry[name] for name in names if name not in waiting}]

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pitchcast.functions.columns import sql_text
-from pitchcast.models.definitions import Derived, DixonColes, Model, Trained
+from pitchcast.models.definitions import Derived, DixonColes, Local, Model, Trained
 from pitchcast.models.evidence import History
 from pitchcast.models.fitting import RunPlan, fit_strengths
 from pitchcast.models.forecasts import FIXTURE, fixture_rates, poisson_forecasts, with_rare_teams_lumped
+from pitchcast.models.local import run_local_model
 from pitchcast.models.parameters import Parents, by_model, of_models
 from pitchcast.operators.reshape import conform
 from pitchcast.operators.selection import match_results
@@ -45,7 +46,11 @@ def train_and_forecast(history: History, plan: RunPlan, models: Mapping[str, Tra
         parameters.append(fits.parameters)
         forecasts.append(poisson_forecasts(fixture_rates(fits.parameters, fixtures)))
     for name, model in models.items():
-        if name not in fitted:
+        if isinstance(model, Local):
+            own, predicted = run_local_model(name, model, plan, match_results(history.fixtures), fixtures)
+            runs.append(own)
+            forecasts.append(predicted)
+        elif name not in fitted:
             own = of_models(plan.rows, [name])
             windows = TrainingWindows(own.drop("model"), match_results(history.fixtures), model.time_window)
             predicted = model.predict(model.fit(windows), fixtures.join(own, ["league_id", "date"], "left_semi"))
@@ -83,7 +88,7 @@ def _assembled(
     models: Mapping[str, Model], runs: list[DataFrame], parameters: list[DataFrame], forecasts: list[DataFrame]
 ) -> Runs:
     settings = by_model({name: sql_text(json.dumps(model.describe())) for name, model in models.items()})
-    described = [part.selectExpr("*", f"{settings} AS settings") for part in runs]
+    described = [part if "settings" in part.columns else part.selectExpr("*", f"{settings} AS settings") for part in runs]
     tables = {"model_run": described, "model_parameter": parameters, "model_forecast": forecasts}
     return Runs(*(_stacked(runs[0].sparkSession, table, parts) for table, parts in tables.items()))
 

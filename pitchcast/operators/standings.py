@@ -91,8 +91,7 @@ def strength_rankings(parameters: DataFrame) -> DataFrame:
 
 def league_turnover(fixtures: DataFrame, seasons: DataFrame) -> DataFrame:
     """Whether each team 'stayed' in, 'joined' or 'left' a league, for every two seasons of it in a row."""
-    years = seasons.selectExpr("id AS season_id", "bigint(try_cast(name AS int)) AS year").where("year IS NOT NULL")
-    entries = match_sides(fixtures.join(years, "season_id")).selectExpr(
+    entries = _sides_by_year(fixtures, seasons).selectExpr(
         "league_id", "team_id", "stack(2, year, true, year + 1, false) AS (season, current)"
     )
     status = "CASE WHEN bool_and(current) THEN 'joined' WHEN bool_or(current) THEN 'stayed' ELSE 'left' END AS status"
@@ -101,3 +100,18 @@ def league_turnover(fixtures: DataFrame, seasons: DataFrame) -> DataFrame:
     consecutive = entries.groupBy("league_id", "season").agg(has_both_years).where("has_both_years")
     changes = salted_join(teams, consecutive, ["league_id", "season"], ["team_id"], "left_semi")
     return changes.selectExpr("league_id", "int(season) AS season", "team_id", "status")
+
+
+def matches_of_moved_teams(fixtures: DataFrame, seasons: DataFrame) -> DataFrame:
+    """The `match_id` of each fixture with a team that joined its league that season, after one in another league."""
+    sides = _sides_by_year(fixtures, seasons)
+    joined = league_turnover(fixtures, seasons).where("status = 'joined'").withColumnRenamed("season", "year")
+    # A team that joined did not play in this league the year before, so any fixture then was elsewhere.
+    moved = joined.join(sides.selectExpr("team_id", "year + 1 AS year").distinct(), ["team_id", "year"], "left_semi")
+    played = salted_join(sides, moved, ["league_id", "year", "team_id"], ["id"], "left_semi")
+    return played.selectExpr("id AS match_id").distinct()
+
+
+def _sides_by_year(fixtures: DataFrame, seasons: DataFrame) -> DataFrame:
+    years = seasons.selectExpr("id AS season_id", "bigint(try_cast(name AS int)) AS year").where("year IS NOT NULL")
+    return match_sides(fixtures.join(years, "season_id"))

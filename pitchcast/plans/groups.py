@@ -6,13 +6,19 @@ from collections.abc import Iterable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitchcast.functions.dates import Moment
+from pitchcast.functions.numeric import clamp
+from pitchcast.functions.scorelines import log_loss
 from pitchcast.models.definitions import Model
 from pitchcast.models.evidence import History
-from pitchcast.models.registry import BACKTEST_START, REGISTRY, models_in_stages
+from pitchcast.models.parameters import of_models
+from pitchcast.models.registry import BACKTEST_START, GOALS_MODEL, REGISTRY, models_in_stages
 from pitchcast.operators.components import league_groups
+from pitchcast.operators.scoring import with_outcome_loss
 from pitchcast.operators.skew import salted_join
+from pitchcast.operators.standings import matches_of_moved_teams
 from pitchcast.operators.validation import repeated_values, tally
 from pitchcast.plans.backtest import RunTables, backtest
 from pitchcast.runtime import materialize
@@ -63,3 +69,42 @@ def backtest_groups(
     )
     backtest(store, replace(history, fixtures=fixtures), models, None, start, end, refresh, registry)
     return fixtures
+
+
+def tune_groups(
+    warehouse: Warehouse,
+    history: History,
+    seasons: DataFrame,
+    model: str = GOALS_MODEL,
+    groups: DataFrame | None = None,
+    start: Moment | None = BACKTEST_START,
+) -> DataFrame:
+    """Backtest every league alone and with its group, and choose per group by the matches of teams that changed league.
+
+    `group_trial` gets each match's chance of its real outcome under both, and whether a team had `moved`. `group_choice`
+    gets each group's leagues, both mean losses over the moved matches, and the `choice`: 'together' only if that loss
+    is smaller. Returns the first with the second's verdict. Runs that either backtest has saved are not redone.
+    """
+    alone, together = RunTables(warehouse), group_store(warehouse)
+    backtest(alone, history, [model], start=start)
+    grouped = backtest_groups(warehouse, history, groups, [model], start)
+
+    def chances(store: RunTables, name: str) -> DataFrame:
+        scored = with_outcome_loss(of_models(warehouse.read(store.forecasts), [model]), history.fixtures)
+        return scored.select("match_id", "league_id", "date", clamp("probability", 0.0, 1.0).alias(name))
+
+    current = grouped.selectExpr("id AS match_id", "member_id AS league_id", "league_id AS group_id", "date(kickoff) AS date")
+    trials = (
+        current.join(chances(alone, "p_alone"), ["match_id", "league_id", "date"])
+        .join(chances(together, "p_together").withColumnRenamed("league_id", "group_id"), ["match_id", "group_id", "date"])
+        .join(matches_of_moved_teams(history.fixtures, seasons).selectExpr("*", "true AS moved"), "match_id", "left")
+        .selectExpr(*current.columns, "moved IS TRUE AS moved", "p_alone", "p_together")
+    )
+    losses = [F.avg(F.when(F.col("moved"), log_loss(f"p_{way}"))).alias(f"loss_{way}") for way in ("alone", "together")]
+    members = current.groupBy("group_id").agg(F.expr("sort_array(collect_set(league_id)) AS league_ids"))
+    with warehouse.transaction():
+        trials = warehouse.replace("group_trial", trials)
+        verdicts = members.join(trials.groupBy("group_id").agg(*losses), "group_id", "left")
+        choice = "if(loss_together < loss_alone, 'together', 'alone') AS choice"
+        verdicts = warehouse.replace("group_choice", verdicts.selectExpr("*", choice)).drop("league_ids")
+    return salted_join(trials, verdicts, ["group_id"], ["match_id"]).select(*trials.columns, *verdicts.columns[1:])

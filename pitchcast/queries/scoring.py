@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchcast.models.tuning import choose_by_record
 from pitchcast.operators import scoring
 from pitchcast.plans.build import build_outcomes
 from pitchcast.sources.schemas import FORECAST_KEY
@@ -45,6 +46,12 @@ def leaderboard_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.bootstrap_intervals(_outcome_losses(spark, data_dir))
 
 
+def backtest_model_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each match as forecast by the model that had done best in its league until then, and that choice's loss."""
+    scorelines, fixtures = read_tables(spark, data_dir, "backtest_scoreline", "fixtures")
+    return choose_by_record(scoring.outcome_chances(scorelines), fixtures)
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_forecasts(*read_tables(spark, data_dir, "backtest_scoreline", "fixtures"))
 

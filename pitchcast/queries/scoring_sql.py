@@ -70,3 +70,17 @@ SELECT a.model AS model_a, b.model AS model_b, count(*) AS matches, avg(a.loss)
        count(*) FILTER (a.loss < b.loss - 1e-9) AS a_better, count(*) FILTER (b.loss < a.loss - 1e-9) AS b_better
 FROM scored a JOIN scored b USING (league_id, date, match_id) WHERE a.model < b.model GROUP BY ALL
 """
+
+BACKTEST_MODEL_CHOICE = f"""
+WITH forecast AS (SELECT league_id, model, date, match_id, {OUTCOME_SUMS} FROM backtest_scoreline GROUP BY ALL),
+scored AS (SELECT n.*, r.date AS played FROM ({NLL_OUTCOME}) n JOIN ({RESULTS}) r USING (match_id)),
+candidate AS (
+    SELECT f.*, count(*) AS past_forecasts, avg(s.loss) AS past_loss
+    FROM forecast f JOIN scored s ON (s.league_id, s.model) = (f.league_id, f.model) AND s.date < f.date AND played < f.date
+    GROUP BY ALL)
+SELECT league_id, date, match_id, count(*) OVER rivals AS candidates, model, past_forecasts, past_loss,
+       p_home, p_draw, p_away, loss
+FROM candidate LEFT JOIN scored USING (league_id, model, date, match_id)
+WINDOW rivals AS (PARTITION BY league_id, date, match_id)
+QUALIFY row_number() OVER (rivals ORDER BY round(past_loss, 9), model) = 1
+"""
