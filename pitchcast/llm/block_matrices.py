@@ -8,15 +8,17 @@ bounded number of blocks, and the inner dimension of each product is split until
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from pitchcast.llm.batches import lists
@@ -30,6 +32,8 @@ TASK_BLOCKS = 32
 PANEL_BLOCKS = 1 << 17
 
 _BLOCK = "height int, width int, totals array<double>, entries binary"
+_INDEX = StructType().add("row", "long").add("column", "long")
+_MLLIB_BLOCK = StructType().add("index", _INDEX).add("matrix", MatrixUDT())
 
 
 class TallMatrix:
@@ -67,9 +71,9 @@ class TallMatrix:
         scatter = np.zeros((len(centre), len(centre)))
         for panel in self._panels() if scatter.size else ():
             centred = self._centred(panel, centre, lanes=1)
-            product = _multiply(centred.transpose(), centred, self._tasks(panel)).blocks
-            scatter += product.values().collect()[0].toArray()
-            product.cleanShuffleDependencies(blocking=True)
+            product = _multiply(centred.transpose(), centred, self._tasks(panel))
+            scatter += product.toLocalMatrix().toArray()
+            product.blocks.cleanShuffleDependencies(blocking=True)
         return scatter
 
     def times(self, centre: np.ndarray, factor: np.ndarray) -> DataFrame:
@@ -85,16 +89,16 @@ class TallMatrix:
             return
         for panel in self._panels():
             lanes = self._tasks(panel)
-            copies = self._spark.sparkContext.range(lanes).map(lambda lane: ((lane, 0), _dense(factor)))
-            stacked = BlockMatrix(copies, *factor.shape, lanes * len(factor), factor.shape[1])
-            product = _multiply(self._centred(panel, centre, lanes), stacked, lanes).blocks
-            numbered = product.map(lambda block, ids=panel: (int(ids[block[0][0]]), block[1].toArray().tolist()))
-            projected = self._spark.createDataFrame(
-                numbered, "block bigint, embedding array<array<double>>", verifySchema=False
+            copies = self._spark.range(lanes)
+            stacked = _block_matrix(copies, lambda lane: ((lane["id"], 0), factor), factor.shape, (lanes, 1))
+            product = _multiply(self._centred(panel, centre, lanes), stacked, lanes)
+            ids = self._spark.createDataFrame(pa.table({"index": np.arange(len(panel)), "block": panel}))
+            carried = self._blocks(panel).select("block", "carried").join(F.broadcast(ids), "block")
+            row = f"transform(sequence(0, {factor.shape[1] - 1}), column -> values[column * size(carried) + row])"
+            yield carried.join(_block_values(product).hint("merge"), "index").selectExpr(
+                f"inline(transform(carried, (each, row) -> struct(each AS carried, {row} AS embedding)))"
             )
-            reunited = self._blocks(panel).select("block", "carried").join(projected.hint("merge"), "block")
-            yield reunited.selectExpr("inline(arrays_zip(carried, embedding))")
-            product.cleanShuffleDependencies(blocking=True)
+            product.blocks.cleanShuffleDependencies(blocking=True)
 
     def _panels(self) -> Iterator[np.ndarray]:
         """The ids of all blocks, in ascending runs."""
@@ -110,15 +114,37 @@ class TallMatrix:
         return max(math.ceil(len(panel) / TASK_BLOCKS), min(len(panel), self._spark.sparkContext.defaultParallelism))
 
     def _centred(self, panel: np.ndarray, centre: np.ndarray, lanes: int) -> BlockMatrix:
-        def indexed(block: Row) -> tuple[tuple[int, int], DenseMatrix]:
-            rows = np.zeros((block.height, len(centre)))
-            rows[:, : block.width] = np.frombuffer(block.entries).reshape(block.height, block.width)
-            index = int(np.searchsorted(panel, block.block))
-            return (index, index % lanes), _dense(rows - centre)
+        def indexed(block: dict) -> tuple[tuple[int, int], np.ndarray]:
+            rows = np.frombuffer(block["entries"]).reshape(block["height"], block["width"])
+            index = int(np.searchsorted(panel, block["block"]))
+            return (index, index % lanes), np.pad(rows, [(0, 0), (0, len(centre) - block["width"])]) - centre
 
-        blocks = self._blocks(panel).select("block", "height", "width", "entries").rdd.map(indexed)
-        height = self._saved.metrics["block_height"]
-        return BlockMatrix(blocks, height, len(centre), len(panel) * height, lanes * len(centre))
+        blocks = self._blocks(panel).select("block", "height", "width", "entries")
+        return _block_matrix(blocks, indexed, (self._saved.metrics["block_height"], len(centre)), (len(panel), lanes))
+
+
+def _block_matrix(sources: DataFrame, block_of: Callable, shape: tuple[int, int], grid: tuple[int, int]) -> BlockMatrix:
+    """A `grid` of blocks of this `shape`, in which each row of `sources` gives one block's index and entries.
+
+    The Python class hands its blocks to the JVM in the same table, but pickles them number by number.
+    """
+    schema = to_arrow_schema(_MLLIB_BLOCK)
+
+    def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place in range(len(batch)):
+                index, entries = block_of(batch.slice(place, 1).to_pylist()[0])
+                dense = 1, *entries.shape, None, None, entries.ravel(order="F"), False
+                yield pa.record_batch([[index], [dense]], schema)
+
+    table, size = sources.mapInArrow(blocks, _MLLIB_BLOCK), (shape[0] * grid[0], shape[1] * grid[1])
+    return BlockMatrix(callMLlibFunc("createBlockMatrix", table, *shape, *size), *shape)
+
+
+def _block_values(column: BlockMatrix) -> DataFrame:
+    """For a product that is one column of blocks: each block's row `index`, and its `values` column by column."""
+    blocks = callMLlibFunc("getMatrixBlocks", column._java_matrix_wrapper._java_model).toDF("index", "matrix")
+    return blocks.select(F.col("index._1").alias("index"), F.unwrap_udt("matrix")["values"].alias("values"))
 
 
 def _multiply(left: BlockMatrix, right: BlockMatrix, splits: int) -> BlockMatrix:
@@ -127,10 +153,6 @@ def _multiply(left: BlockMatrix, right: BlockMatrix, splits: int) -> BlockMatrix
     return BlockMatrix(product, left.rowsPerBlock, right.colsPerBlock)
 
 
-def _dense(matrix: np.ndarray) -> DenseMatrix:
-    return DenseMatrix(*matrix.shape, matrix.ravel(order="F"))
-
-
 def _pack(batches: Iterable[pa.RecordBatch], entries: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         width = pc.max(batch["embedding"].value_lengths()).as_py() or 0
