@@ -102,9 +102,7 @@ def mine_hard_negatives(
         load = partial(_Vectors.of, width=width, scale=scale)
 
         def mined() -> Iterator[DataFrame]:
-            for (first,) in saved.rows.selectExpr(f"number - number % {per_block}").distinct().collect():
-                block = saved.rows.where(f"number BETWEEN {first} AND {first + per_block - 1}").toArrow()
-                block = load(block.sort_by("label").combine_chunks().to_batches()[0])
+            for block in map(load, _anchor_blocks(saved.rows, per_block)):
                 yield from _mine_block(rows, block, load, positives, negatives, min_percent, max_percent)
 
         found = save_in_turn(spark, StructType.fromDDL(NEGATIVES), mined())
@@ -112,6 +110,20 @@ def mine_hard_negatives(
     return found
 
 
+def _anchor_blocks(anchors: DataFrame, size: int) -> Iterator[pa.RecordBatch]:
+    """At most `size` anchors at a time, by label. Their numbers have gaps, so sparse stretches share a block."""
+    stretches = anchors.groupBy(F.expr(f"number DIV {size}")).agg(F.min("number"), F.max("number"), F.count("*"))
+    blocks = []
+    for _, first, last, count in sorted(stretches.collect()):
+        if blocks and blocks[-1][2] + count <= size:
+            first, _, earlier = blocks.pop()
+            count += earlier
+        blocks.append((first, last, count))
+    for first, last, _ in blocks:
+        block = anchors.where(F.col("number").between(first, last)).toArrow()
+        yield block.sort_by("label").combine_chunks().to_batches()[0]
+
+
 def _mine_block(
     rows: DataFrame,
     anchors: _Vectors,
@@ -142,7 +154,8 @@ def _mine_block(
     upper[anchor, place - 1], lower[anchor, place - 1] = max_percent * score // 100, -(-min_percent * score // 100)
 
     slots = best_per_slot(_Slots(upper, lower, same_label=False, size=negatives))
-    falling = slots.groupBy("anchor").agg(F.expr("sort_array(collect_list(struct(slot, place, score, vec_id))) AS kept"))
+    kept = F.expr("sort_array(collect_list(struct(slot, place, score, vec_id))) AS kept")
+    falling = slots.groupBy("anchor").agg(kept)
     windows = spark.createDataFrame(chosen.append_column("anchor_id", pa.array(anchors.ids[anchor])))
     suffix = f"slice(filter(kept, row -> row.slot >= place - 1), 1, {negatives})"
     answers = f"posexplode(filter({suffix}, row -> 100 * row.score >= {min_percent} * score)) AS (before, negative)"
