@@ -40,12 +40,13 @@ def document_key() -> Column:
 def join_on_key(docs: DataFrame, verdicts: DataFrame, verdict_count: int, how: str) -> DataFrame:
     """An inner, left, semi or anti join of `docs`, as the struct `document`, with `verdicts` on `document_key`.
 
-    If the verdicts are too many to broadcast, a Bloom filter of their keys is, and only texts that pass it are shuffled.
+    If the verdicts are too many to broadcast, a Bloom filter of their keys is; only texts that pass it are shuffled.
     """
     keyed = docs.select(F.struct(*map(quoted, docs.columns)).alias("document"), document_key().alias("key"))
     if fits_broadcast(verdict_count):
         return keyed.join(F.broadcast(verdicts), "key", how)
     rows, index = (side.withColumn("band", F.xxhash64("key")) for side in (keyed, verdicts))
-    passed, others = (possible_members(rows, index, verdict_count, way).drop("band") for way in ("left_semi", "left_anti"))
-    joined = passed.join(verdicts, "key", how)
-    return joined if how in ("inner", "left_semi") else joined.unionByName(others, allowMissingColumns=True)
+    joined = possible_members(rows, index, verdict_count).join(verdicts, "key", how)
+    if how in ("left", "left_anti"):
+        joined = joined.unionByName(possible_members(rows, index, verdict_count, "left_anti"), allowMissingColumns=True)
+    return joined.drop("band")

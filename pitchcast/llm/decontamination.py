@@ -83,7 +83,8 @@ def _leaks(docs: DataFrame, benchmarks: dict[int, DataFrame], threshold: float,
     if not (0 < threshold <= 1 and 0 < recall < 1 and min(benchmarks) > 0):
         raise ValueError("Need a threshold in (0, 1], a recall in (0, 1) and shingles of at least one word")
     texts = ids_and_texts(docs).select(document_key().alias("key"), "text")
-    return reduce(DataFrame.union, (_search(texts, items, words, threshold, recall) for words, items in benchmarks.items()))
+    found = (_search(texts, items, words, threshold, recall) for words, items in benchmarks.items())
+    return reduce(DataFrame.union, found)
 
 
 def _search(texts: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float, recall: float) -> DataFrame:
@@ -101,7 +102,7 @@ def _search(texts: DataFrame, benchmark: DataFrame, shingle_words: int, threshol
     candidates = find_candidates(signatures, index.rows, index.metrics["entries"])
     for used in (telling, index):
         used.folder.discard()
-    verified = _verified(texts, shingles, candidates, items).selectExpr("*", "shared_shingles / item_shingles AS containment")
+    verified = _verified(texts, shingles, candidates, items)
     return verified.where(F.col("containment") >= threshold).distinct()
 
 
@@ -123,7 +124,10 @@ def _telling_shingles(items: Snapshot, threshold: float) -> DataFrame:
             "int(least(common, shared - 1)) AS left_out",
         )
         .selectExpr(
-            "item", "size", "shared - left_out AS needed", "sort_array(slice(rarest_first, 1, size - left_out)) AS hashes"
+            "item",
+            "size",
+            "shared - left_out AS needed",
+            "sort_array(slice(rarest_first, 1, size - left_out)) AS hashes",
         )
     )
 
@@ -138,7 +142,8 @@ def _verified(texts: DataFrame, shingles: str, candidates: Snapshot, items: Snap
         "key", "item", "item_id", "size(wanted) AS item_shingles", "explode(wanted) AS band"
     )
     shared = asked.join(held, ["key", "band"], "left_semi").groupBy("key", "item", "item_id", "item_shingles").count()
-    return shared.selectExpr("key", "item_id", "int(count) AS shared_shingles", "item_shingles")
+    containment = "count / item_shingles AS containment"
+    return shared.selectExpr("key", "item_id", "int(count) AS shared_shingles", "item_shingles", containment)
 
 
 def _largest_union(threshold: float) -> str:

@@ -86,8 +86,9 @@ def _described(templates: DataFrame, shingles: str, telling_phrases: Sequence[st
     """Each distinct `template` with its `license`, its `wanted` shingles and the `required` ones among them."""
     telling = f"flatten(transform(array({', '.join(map(sql_text, ['', *telling_phrases]))}), text -> {shingles}))"
     described = templates.selectExpr("license", f"array_sort(array_distinct({shingles})) AS wanted").distinct()
+    required = f"array_intersect(wanted, {telling}) AS required"
     return snapshot(
-        described.selectExpr("xxhash64(license, wanted) AS template", "*", f"array_intersect(wanted, {telling}) AS required"),
+        described.selectExpr("xxhash64(license, wanted) AS template", "*", required),
         count=F.count("*"),
         longest=F.expr("coalesce(max(size(wanted)), 0)"),
         shingles=F.expr("coalesce(sum(size(wanted) + size(required) + 1), 0)"),
@@ -149,7 +150,8 @@ def _best_licenses(matches: DataFrame, reach: int, extended_by: Mapping[str, str
     overlap = "least(first_word + length, b.first_word + b.length) - greatest(first_word, b.first_word)"
     reasons = [f"b.containment > containment AND 2 * ({overlap}) > length"] + [
         f"license = {sql_text(plain)} AND b.license = {sql_text(extended)}"
-        f" AND b.first_word - first_word BETWEEN length AND {_CLAUSE_REACH} AND least(length, b.length) >= {_TAG_SHINGLES}"
+        f" AND b.first_word - first_word BETWEEN length AND {_CLAUSE_REACH}"
+        f" AND least(length, b.length) >= {_TAG_SHINGLES}"
         for plain, extended in extended_by.items()
     ]
     around = f"(PARTITION BY key ORDER BY first_word RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING)"

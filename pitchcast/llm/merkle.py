@@ -28,7 +28,8 @@ def merkle_tree(text: str = "text") -> Column:
     A paragraph has a `hash` and `n_chars`. Hashes are lower-case hexadecimal, and each level hashes a letter of its
     own first, so that no text can pass for a branch. Null counts as the empty text, which is one empty paragraph.
     """
-    leaves = "transform(split(_text, '\\n'), _line -> struct(sha2('P' || _line, 256) AS hash, length(_line) AS n_chars))"
+    leaf = "struct(sha2('P' || _line, 256) AS hash, length(_line) AS n_chars)"
+    leaves = f"transform(split(_text, '\\n'), _line -> {leaf})"
     closes = f"_leaves[_end - 1].n_chars = 0 OR _leaves[_end - 1].hash < '{_SECTION_END}' OR _end = size(_leaves)"
     ends = f"filter(sequence(1, size(_leaves)), _end -> {closes})"
     start = "coalesce(get(_ends, _number - 1), 0)"

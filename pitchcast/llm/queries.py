@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from pitchcast.llm.byte_bpe import ByteBpe
 from pitchcast.llm.corpus import fold, read_text_table
 from pitchcast.llm.decontamination import find_benchmark_items
+from pitchcast.llm.hard_negatives import mine_hard_negatives
 from pitchcast.llm.language_model import score_texts
 from pitchcast.llm.licenses import scan_licenses
+from pitchcast.llm.merkle import fingerprint_documents
 from pitchcast.llm.quality_classifier import MIN_SCORE, score_quality, train_quality_model
 from pitchcast.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from pitchcast.llm.secrets import BASE_PATTERNS, find_secrets, span_list
@@ -136,3 +138,13 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
         F.lit(identity_error(whitened.dropDuplicates(["copy"]))).alias("identity_error"),
     )
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's Merkle tree, to be stored and compared with those of a later crawl."""
+    return fingerprint_documents(read_text_table(spark, sf_dir, "documents"))
+
+
+def hard_negatives(spark: SparkSession, sf_dir: str, anchor_every: int = 100) -> DataFrame:
+    """The hard negatives of every row whose id is divisible by `anchor_every`."""
+    return mine_hard_negatives(read_embeddings(spark, sf_dir), F.col("vec_id") % anchor_every == 0)

@@ -203,7 +203,7 @@ def _verify_shards(spark: SparkSession, folder: str, layout: ShardLayout) -> Non
     files = spark.read.format("binaryFile").options(pathGlobFilter="shard-*.bin", recursiveFileLookup=True).load(folder)
     found = tuple(files.selectExpr("count(*)", "coalesce(sum(length), 0)").first())
     if found != (expected := (layout.shards, layout.sequences * layout.stride)):
-        raise OSError(f"{folder} has (shards, bytes) {found} instead of {expected}. Do all executors share this folder?")
+        raise OSError(f"{folder} has (shards, bytes) {found} instead of {expected}. Executors must share this folder.")
 
 
 def _pack(vocabulary: ByteBpe, length: int, dtype: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,7 +216,8 @@ def _pack(vocabulary: ByteBpe, length: int, dtype: str, batches: Iterator[pa.Rec
             offsets = ids.offsets.to_numpy() + np.arange(len(batch) + 1)
             for start, end in pairwise([*np.flatnonzero(changes(packs)), len(batch)]):
                 ends = offsets[start + 1 : end + 1] - offsets[start]
-                yield (tasks[start], packs[start]), batch["doc_id"][start:end], ends, tokens[offsets[start] : offsets[end]]
+                pack = tasks[start], packs[start]
+                yield pack, batch["doc_id"][start:end], ends, tokens[offsets[start] : offsets[end]]
 
     done = 0
     for (task, pack), parts in groupby(tokenised(), itemgetter(0)):

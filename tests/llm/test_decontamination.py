@@ -71,7 +71,7 @@ def test_dropping_judges_each_row_by_its_own_text_and_keeps_all_columns(make):
 
 def test_a_stem_in_every_item_and_document_makes_no_candidates(make):
     stem = "Read the passage below and answer the following question"
-    items = [(number, f"{stem} {' '.join(f'q{number}w{at}' for at in range(2 + number % 20))}") for number in range(800)]
+    items = [(n, f"{stem} {' '.join(f'q{n}w{at}' for at in range(2 + n % 20))}") for n in range(800)]
     rows = [(number, f"{prose(number, 30)} {stem} {prose(-number, 30)}") for number in range(800)]
     rows += [(1000 + number, f"{prose(number, 50)} {text.removeprefix('Read')}") for number, text in items[:100]]
     with mock.patch.object(decontamination, "_verified", wraps=decontamination._verified) as verified:
@@ -82,7 +82,8 @@ def test_a_stem_in_every_item_and_document_makes_no_candidates(make):
 
 def test_short_items_are_reported_or_else_matched_as_whole_sequences(make, caplog):
     docs = documents(make, [(1, "The capital: Lima, Peru."), (2, "Peru Lima"), (3, "capital"), (4, prose(1, 9))])
-    benchmark = make(ITEMS, [(10, "lima peru"), (11, "Capital"), (12, "the capital lima chile"), (13, prose(1, 9)), (14, None)])
+    items = [(10, "lima peru"), (11, "Capital"), (12, "the capital lima chile"), (13, prose(1, 9)), (14, None)]
+    benchmark = make(ITEMS, items)
     assert rows_of(find_benchmark_items(docs, benchmark), "doc_id", "item_id") == [(4, 13)]
     assert "4 texts have fewer than min_words = 5" in caplog.text
     assert rows_of(find_benchmark_items(docs, benchmark, min_words=2), "doc_id", "item_id") == [(1, 10), (4, 13)]

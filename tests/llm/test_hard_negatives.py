@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from pitchcast.llm import hard_negatives
+from pitchcast.llm import hard_negatives, queries
 from pitchcast.llm.hard_negatives import mine_hard_negatives
 from pitchcast.llm.vectors import read_embeddings
 from tests.support import rows_of
@@ -32,16 +32,16 @@ def plain_negatives(rows, is_anchor, positives=5, negatives=5, min_percent=80, m
         }
         ranked = [(vec_id, -score, same) for score, vec_id, same in sorted(scored)]
         for positive, limit, _ in [row for row in ranked if row[2] and row[0] != anchor][:positives]:
-            inside = [row for row in ranked if not row[2] and min_percent * limit <= 100 * row[1] <= max_percent * limit]
+            lowest, highest = min_percent * limit, max_percent * limit
+            inside = [row for row in ranked if not row[2] and lowest <= 100 * row[1] <= highest]
             for rank, (negative, score, _) in enumerate(inside[:negatives], 1):
                 found.append((anchor, positive, rank, negative, limit, score))
     return sorted(found)
 
 
 def test_the_stored_vectors_give_what_a_search_of_every_window_gives(spark, data_dir):
-    embeddings = read_embeddings(spark, data_dir)
-    expected = plain_negatives(embeddings.collect(), lambda vec_id: vec_id % 10 == 0)
-    assert rows_of(mine_hard_negatives(embeddings, F.expr("vec_id % 10 = 0"))) == expected
+    expected = plain_negatives(read_embeddings(spark, data_dir).collect(), lambda vec_id: vec_id % 10 == 0)
+    assert rows_of(queries.hard_negatives(spark, data_dir, anchor_every=10)) == expected
     assert len(expected) > 1000
 
 
@@ -52,12 +52,18 @@ def test_ties_and_a_vector_that_a_third_of_all_rows_share_over_many_tasks_and_bl
     random = np.random.default_rng(2)
     vectors = random.integers(-2, 4, (400, 3)) / 256
     vectors[::3] = vectors[0]
-    rows = list(zip(random.permutation(400).tolist(), vectors.tolist(), random.integers(0, 25, 400).tolist(), strict=True))
+    ids, labels = random.permutation(400).tolist(), random.integers(0, 25, 400).tolist()
+    rows = list(zip(ids, vectors.tolist(), labels, strict=True))
     found = mine_hard_negatives(table(make, rows).repartition(5), F.expr("vec_id % 8 = 0"), *settings)
     expected = plain_negatives(rows, lambda vec_id: vec_id % 8 == 0, *settings)
     assert rows_of(found) == expected and len(expected) > 100
 
 
+def test_scattered_anchors_fill_few_blocks_of_bounded_size(spark):
+    anchors = spark.range(0, 100, 1, 50).selectExpr("id AS label", "monotonically_increasing_id() AS number")
+    assert list(map(len, hard_negatives._anchor_blocks(anchors, 45))) == [44, 44, 12]
+
+
 def test_windows_by_hand(make):
     def row(vec_id, score, label):
         return vec_id, [score / 256], label

@@ -40,6 +40,19 @@ class Counts:
         return mixed
 
 
+def best_weights(buckets, ratios):
+    """The weights that expectation-maximisation should reach, found by bisecting the slope of the likelihood."""
+    seen, weights = sorted(set(buckets)), []
+    for bucket in seen:
+        own, low, high = ratios[buckets == bucket] - 1, 0.0, 1.0
+        while high - low > 1e-9:
+            weight = (low + high) / 2
+            rising = (own / (1 + weight * own)).sum() + 1 / weight - 1 / (1 - weight) > 0
+            low, high = (weight, high) if rising else (low, weight)
+        weights.append(low)
+    return np.append(0, np.interp(np.arange(1, 64), seen, weights))
+
+
 def brute_force(rows, trains, order=3):
     def is_deleted(text):
         return int.from_bytes(xxhash.xxh64_digest((text or "").encode(), 42), signed=True) % 10 == 0
@@ -50,7 +63,7 @@ def brute_force(rows, trains, order=3):
     for length in range(1, order + 1):
         estimates, buckets = retained.estimates(deleted, length)
         ratios = (estimates / retained.probabilities(deleted, weights))[buckets > 0]
-        weights.append(mixture_weights(buckets[buckets > 0], ratios, np.ones(len(ratios))))
+        weights.append(best_weights(buckets[buckets > 0], ratios))
 
     total, scored = model.grams[0].total(), []
     for doc_id, text in rows:

@@ -92,12 +92,14 @@ def test_every_stated_license_is_reported_and_none_of_its_siblings(make):
         "All rights reserved. " * 5000: "LicenseRef-Proprietary",
     }
     found = scan_licenses(documents(make, list(enumerate(stated))))
-    assert rows_of(found, "doc_id", "license") == [(n, name) for n, names in enumerate(stated.values()) for name in names.split()]
+    expected = [(number, name) for number, names in enumerate(stated.values()) for name in names.split()]
+    assert rows_of(found, "doc_id", "license") == expected
 
 
 def test_a_template_shorter_than_a_shingle_is_matched_whole_on_request(make):
-    docs, templates = documents(make, [(1, "It is public domain."), (2, "domain public")]), [("PD", "Public Domain")]
-    assert rows_of(scan_licenses(docs, make("license string, text string", templates), min_words=2)) == [(1, "PD", 1, 2)]
+    docs = documents(make, [(1, "It is public domain."), (2, "domain public")])
+    templates = make("license string, text string", [("PD", "Public Domain")])
+    assert rows_of(scan_licenses(docs, templates, min_words=2)) == [(1, "PD", 1, 2)]
 
 
 def test_an_empty_table_gives_no_rows_and_bad_settings_are_refused(make):

@@ -4,6 +4,7 @@ from hashlib import sha256
 
 import pytest
 
+from pitchcast.llm import queries
 from pitchcast.llm.merkle import fingerprint_documents, likeness, locate_edits, merkle_tree
 from tests.llm.corpora import documents, in_order, odd_rows, prose, stored_rows
 from tests.support import plan_of, rows_of
@@ -53,9 +54,14 @@ def random_versions(count: int) -> list[tuple]:
     return rows
 
 
-def test_roots_equal_a_plain_tree_and_tell_all_different_texts_apart(make, data_dir):
+def test_the_stored_documents_have_the_roots_of_a_plain_tree(spark, data_dir):
+    expected = sorted((doc_id, plain_root(text)) for doc_id, text in stored_rows(data_dir))
+    assert rows_of(queries.document_fingerprints(spark, data_dir), "doc_id", "tree.root") == expected
+
+
+def test_roots_tell_all_different_texts_apart(make):
     lookalikes = ["a\nb", "a\nb\n", "a\n\nb", "ab", "b\na", "a\r\nb", "\n", "\n\n", "A\nb", digest("Pa")]
-    rows = stored_rows(data_dir) + odd_rows() + list(enumerate(lookalikes))
+    rows = odd_rows() + list(enumerate(lookalikes))
     found = fingerprint_documents(documents(make, rows))
     expected = [(doc_id, plain_root(text), len(text or "")) for doc_id, text in rows]
     assert rows_of(found, "doc_id", "tree.root", "tree.n_chars") == in_order(expected)
@@ -96,7 +102,8 @@ def test_an_insertion_into_a_very_long_text_changes_one_branch(make):
 
 
 def test_edits_of_repeated_rows_null_ids_moved_paragraphs_and_missing_trees(make):
-    rows = [(None, "a", "b")] * 3 + [(1, "a\nb", "b\na"), (2, None, ""), (3, "c", "c\nd"), (3, "c", "c\ne"), (4, "f", "")]
+    rows = [(None, "a", "b")] * 3 + [(1, "a\nb", "b\na"), (2, None, "")]
+    rows += [(3, "c", "c\nd"), (3, "c", "c\ne"), (4, "f", "")]
     versions = trees(make, rows).selectExpr("* EXCEPT (after)", "if(doc_id <=> 4, NULL, after) AS after")
     assert rows_of(locate_edits(versions), "doc_id", "change", "start", "end") == [
         (3, "added", 2, 3),

@@ -1,16 +1,20 @@
+import math
 import re
 import zlib
 from collections import Counter
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pitchcast.llm import queries
 from pitchcast.llm.additive_model import fit_additive_model
 from pitchcast.llm.batches import Texts, Words
+from pitchcast.llm.corpus import read_text_table
 from pitchcast.llm.quality_classifier import drop_low_quality, score_quality, train_quality_model
 from pitchcast.llm.quality_rules import MEASURES, apply_quality_rules, fit_log_ratios
 from pitchcast.llm.text_measures import measure_texts
@@ -35,6 +39,63 @@ def base_rows(rows):
     return in_order((*row, row[1] < 50 or 100 * row[5] > 50 * row[1]) for row in measured)
 
 
+def plain_boosting(rows, labels, cycles):
+    """Each row's chance after cyclic boosting, with every cut of every tree tried on the rows themselves."""
+    odds = [math.log((sum(labels) + 1) / (len(labels) - sum(labels) + 1))] * len(rows)
+    everyone, values = range(len(rows)), [sorted(set(column)) for column in zip(*rows, strict=True)]
+
+    def leaf(members):
+        chances = [1 / (1 + math.exp(-odds[row])) for row in members]
+        slope = sum(labels[row] for row in members) - sum(chances)
+        return slope, slope / (sum(chance * (1 - chance) for chance in chances) + 1)
+
+    def gain(leaves):
+        return sum(math.prod(leaf(members)) for members in leaves)
+
+    def halves(members, feature, cut):
+        return [[row for row in members if (rows[row][feature] > cut) == side] for side in (False, True)]
+
+    def best_halves(members, feature):
+        cuts = sorted({rows[row][feature] for row in members})[:-1]
+        return max((halves(members, feature, cut) for cut in cuts), key=gain, default=[members])
+
+    def best_quadrants(one, other):
+        cuts = product(values[one], values[other])
+        return max(([q for h in halves(everyone, one, a) for q in halves(h, other, b)] for a, b in cuts), key=gain)
+
+    def add(leaves):
+        for members, (_, value) in [(members, leaf(members)) for members in leaves]:
+            for row in members:
+                odds[row] += 0.05 * value
+
+    for _, feature in product(range(cycles), range(len(values))):
+        add([quarter for half in best_halves(everyone, feature) for quarter in best_halves(half, feature)])
+    pair = max(combinations(range(len(values)), 2), key=lambda pair: gain(best_quadrants(*pair)))
+    for _ in range(cycles):
+        add(best_quadrants(*pair))
+    return pair, [1 / (1 + math.exp(-value)) for value in odds]
+
+
+def plain_log_ratios(texts, trusted):
+    """Each text's mean log ratio, from counters of hashed unigrams and bigrams."""
+
+    def mixed(value):
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value
+
+    def buckets(text):
+        words = [xxhash.xxh3_64_intdigest(word.encode()) for word in WORD.findall(text)]
+        bigrams = [mixed((first * 0x9E3779B97F4A7C15 + second) % 2**64) for first, second in pairwise(words)]
+        return [gram >> 46 for gram in words + bigrams]
+
+    grams = {text: buckets(text) for text in texts}
+    raw, target = (Counter(gram for text in some for gram in grams[text]) for some in (texts, trusted))
+    share = target.total() / raw.total()
+    ratios = {gram: math.log((target[gram] + 4) / (count * share + 4)) for gram, count in raw.items()}
+    return [sum(map(ratios.get, grams[text])) / max(len(grams[text]), 1) for text in texts]
+
+
 def mixed_corpus(count):
     return [(number, (junk if number % 5 == 0 else prose)(number, 120 + number % 90)) for number in range(count)]
 
@@ -59,6 +120,16 @@ def test_pair_tables_learn_what_no_sum_of_single_features_can():
     assert accuracy(fit_additive_model(features[:3000], labels[:3000], pairs=0)) < 0.6
 
 
+def test_the_tables_score_as_trees_boosted_by_plain_loops_do():
+    chance = np.random.default_rng(2)
+    features = chance.integers(0, 5, (150, 3)).astype(float)
+    labels = (chance.normal(size=150) + features[:, 1] / 2 + (features[:, 0] - 2) * (features[:, 2] - 2) > 1) * 1.0
+    model = fit_additive_model(features, labels, cycles=6, pairs=1)
+    pair, expected = plain_boosting(features.tolist(), labels.tolist(), cycles=6)
+    assert list(model.tables) == [(0,), (1,), (2,), pair]
+    assert model.probabilities(features) == pytest.approx(expected, abs=1e-12)
+
+
 def test_a_table_recovers_a_curved_effect():
     chance = np.random.default_rng(1)
     features = chance.uniform(-2, 2, (20_000, 2))
@@ -134,3 +205,15 @@ def test_the_rules_agree_with_the_stored_labels(spark, data_dir):
     assert [row[:7] for row in judged] == base_rows(stored_rows(data_dir))
     assert np.mean([row[7] == labels[row[0]] for row in judged if row[0] in labels and not row[6]]) > 0.95
     assert np.mean([row[7] for row in judged if row[0] not in labels and not row[6]]) > 0.85
+
+
+def test_verdicts_equal_plain_counting_and_hold_for_labels_outside_the_trusted_set(spark, make, data_dir):
+    rows, labels = sorted(stored_rows(data_dir)), dict(stored_rows(data_dir, "labels"))
+    trusted = [(doc_id, text) for doc_id, text in rows if labels.get(doc_id) == 1 and doc_id % 5]
+    docs = read_text_table(spark, data_dir, "documents")
+    judged = sorted(apply_quality_rules(docs, fit_log_ratios(docs, documents(make, trusted))).collect())
+
+    expected = plain_log_ratios(*([text for _, text in some] for some in (rows, trusted)))
+    assert [row.log_ratio for row in judged] == pytest.approx(expected, abs=1e-12)
+    assert all(row.kept == (ratio >= -0.2 and not row.base_failed) for row, ratio in zip(judged, expected, strict=True))
+    assert np.mean([row.kept == labels[row[0]] for row in judged if row[0] in labels and row[0] % 5 == 0]) > 0.9

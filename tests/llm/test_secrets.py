@@ -81,7 +81,7 @@ def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(make, no_bro
 
 def test_redaction_spares_copied_examples_unless_told_otherwise(make):
     copied = f"commit {HEX}, key {ACCESS}, token = tokenizer.encode(x)"
-    docs = documents(make, [(number, copied, f"owner{number}") for number in range(6)] + [(9, f"{HEX} {VENDOR}", "one")])
+    docs = documents(make, [(n, copied, f"owner{n}") for n in range(6)] + [(9, f"{HEX} {VENDOR}", "one")])
     assert set(rows_of(redact_secrets(docs, marker="#"), "text")) == {(copied,), (f"{HEX} #",)}
     everything = redact_secrets(docs, verdicts=["example", "live"], marker="#")
     assert set(rows_of(everything, "text")) == {("commit #, key #, #(x)",), ("# #",)}

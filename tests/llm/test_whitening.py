@@ -103,7 +103,9 @@ def test_tied_and_missing_variances(make):
     assert found.T @ found / 4 == pytest.approx(np.diag([1, 1, 0]))
 
 
-@pytest.mark.parametrize("vectors, expected", [([], []), (UNUSABLE, []), ([[]], []), ([[0.5]], [(0, 1, 1, 0, 0, 0, 1)])])
+@pytest.mark.parametrize(
+    "vectors, expected", [([], []), (UNUSABLE, []), ([[]], []), ([[0.5]], [(0, 1, 1, 0, 0, 0, 1)])]
+)
 def test_tables_with_nothing_to_whiten(spark, make, tmp_path, vectors, expected):
     make(EMBEDDINGS, [(0, vector, None) for vector in vectors]).write.parquet(table_path(tmp_path, "embeddings"))
     assert rows_of(whitened_embeddings(spark, str(tmp_path))) == expected
