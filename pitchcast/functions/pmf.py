@@ -54,7 +54,7 @@ def sum_of(parts: list[tuple[int, np.ndarray]]) -> tuple[int, np.ndarray]:
 
 
 def sum_of_pieces(pieces: ColumnOrName, up_to: int) -> Column:
-    """The chances below `up_to` of a sum of independent counts, each a `pmf` added to itself `doublings` times first."""
+    """The chances below `up_to` of a sum of independent counts, each a `pmf` added to itself `doublings` times."""
 
     def add_all(pieces: pa.StructArray) -> np.ndarray:
         total = np.ones(1)

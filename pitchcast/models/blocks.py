@@ -1,7 +1,7 @@
 """What a task does with one block: a league's runs on nearby dates, and the matches that their windows cover.
 
 Models that differ only in their decay share a window, and their maxima lie on a smooth curve. So the decays are fitted
-one after another, each starting on the polynomial through those before it, which saves about half the steps. Such a
+one after another, each starting on the polynomial through those before it, which saves a third of the steps. Such a
 *warm start* is used only where the maximum is unique and valid, so it changes a result by no more than the search's
 tolerance. It draws on no other date, so a sweep that resumes at a later one repeats a fresh sweep exactly.
 """
@@ -144,8 +144,8 @@ def fit_block(matches: pa.Table, runs: pa.Table, recipes: Mapping[str, Recipe],
 def _solve_from(starts: list[np.ndarray | None], problems: list[Problem], search: Search) -> list[Solution]:
     """A stand-in depends on the way there, so a warm search that finds no valid maximum is repeated cold."""
     warm = [place for place, start in enumerate(starts) if start is not None]
-    tried = zip(warm, solve([problems[place] for place in warm], search, [starts[place] for place in warm]), strict=True)
-    solved = {place: solution for place, solution in tried if _is_valid(solution)}
+    tried = solve([problems[place] for place in warm], search, [starts[place] for place in warm])
+    solved = {place: solution for place, solution in zip(warm, tried, strict=True) if _is_valid(solution)}
     cold = [place for place in range(len(problems)) if place not in solved]
     solved.update(zip(cold, solve([problems[place] for place in cold], search), strict=True))
     return [solved[place] for place in range(len(problems))]

@@ -39,6 +39,7 @@ _LEVELS_COMPARED = 4
 _SHARD = ["problem", "shard"]
 _STRENGTHS = "problem int, team string, offence double, defence double"
 _FIT = "base double, home double, rho double, converged boolean, constrained boolean, iterations int, gap double"
+_SHARDS, _STATES, _MAIL = map(from_arrow_schema, (shards.SHARD_SCHEMA, shards.STATE_SCHEMA, shards.MAIL_SCHEMA))
 
 
 class _Size(NamedTuple):
@@ -67,11 +68,7 @@ def solve_distributed(
     with scratch_scope():
         numbered = pairings.where("weight > 0").join(numbers, problems.columns)
         numbered = materialize(numbered.select("problem", "host", "guest", *Sums._fields))
-        sizes = {}
-        for problem, count, *totals in numbered.groupBy("problem").agg(F.count("*"), *map(F.sum, Sums._fields[:3])).collect():
-            # A pairing between two shards takes room in both.
-            sizes[problem] = _Size(count, *totals, max(math.ceil(2 * count / capacity) * (count > capacity), min_shards))
-        parts, sharded = [], set()
+        sizes, parts, sharded = _sizes(numbered, capacity, min_shards), [], set()
         if several := {problem: size for problem, size in sizes.items() if size.shards > 1}:
             parts, sharded = _solve_in_shards(_of_problems(numbered, several), several, capacity, search)
         parts.append(_solve_whole(numbered, sizes.keys() - sharded, search))
@@ -82,6 +79,15 @@ def solve_distributed(
     return fits, solved.where("team IS NOT NULL").select(*problems.columns, "team", "offence", "defence")
 
 
+def _sizes(pairings: DataFrame, capacity: int, min_shards: int) -> dict[int, _Size]:
+    measured, sizes = pairings.groupBy("problem").agg(F.count("*"), *map(F.sum, Sums._fields[:3])), {}
+    for problem, count, *totals in measured.collect():
+        # A pairing between two shards takes room in both.
+        needed = 1 if count <= capacity else math.ceil(2 * count / capacity)
+        sizes[problem] = _Size(count, *totals, max(needed, min_shards))
+    return sizes
+
+
 def _solve_whole(pairings: DataFrame, problems: set[int], search: Search) -> DataFrame:
     """For each problem, a row per team, and one without a team for the rest of its fit."""
 
@@ -120,7 +126,7 @@ def _solve_in_shards(
     sharded = {course.problem for course in courses}
     tasks = sum(course.size.shards for course in courses)
     dealt = _deal_pairings(_of_problems(pairings, sharded), teams, search).repartition(tasks, *_SHARD)
-    packed = materialize(dealt.groupBy(*_SHARD).applyInArrow(shards.pack_shard, from_arrow_schema(shards.SHARD_SCHEMA)))
+    packed = materialize(dealt.groupBy(*_SHARD).applyInArrow(shards.pack_shard, _SHARDS))
     resident = packed.drop("teams").repartition(tasks, *_SHARD).sortWithinPartitions(*_SHARD).persist()
     try:
         resident.count()
@@ -137,11 +143,8 @@ def _place_teams(pairings: DataFrame, sizes: dict[int, _Size], capacity: int) ->
     The lumped team has opponents everywhere and is always a hub. The others are clustered once for all problems.
     """
     sides = "stack(2, host, home_goals, away_goals, guest, away_goals, home_goals) AS (team, scored, conceded)"
-    teams = materialize(
-        pairings.selectExpr("problem", sides)
-        .groupBy("problem", "team")
-        .agg(*map(F.expr, ("count(*) AS count", "sum(scored) = 0 AS never_scored", "sum(conceded) = 0 AS never_conceded")))
-    )
+    totals = "count(*) AS count", "sum(scored) = 0 AS never_scored", "sum(conceded) = 0 AS never_conceded"
+    teams = materialize(pairings.selectExpr("problem", sides).groupBy("problem", "team").agg(*map(F.expr, totals)))
     limit = capacity // 2
     nodes = teams.where(f"team != '{OTHER_TEAM}'").groupBy(F.expr("team AS node")).agg(F.expr("max(count) AS size"))
     clusters = bounded_clusters(pairings.selectExpr("host AS a", "guest AS b"), nodes, limit)
@@ -270,15 +273,15 @@ class _Sharded(Problems):
 
     def _pass(self, courses: Sequence[_Course], tolerance: float) -> None:
         orders = {course.problem: course.order(tolerance) for course in courses}
-        resident, state_schema = _of_problems(self._resident, orders), from_arrow_schema(shards.STATE_SCHEMA)
+        resident = _of_problems(self._resident, orders)
         if courses[0].saved:
             states = _saved_states(courses).select(*_SHARD, "memory")
         else:
             levels = {course.problem: course.first_level for course in courses}
-            states = resident.mapInArrow(partial(shards.first_states, orders, levels), state_schema)
-        mail = states.mapInArrow(partial(shards.move_and_send, orders), from_arrow_schema(shards.MAIL_SCHEMA))
+            states = resident.mapInArrow(partial(shards.first_states, orders, levels), _STATES)
+        mail = states.mapInArrow(partial(shards.move_and_send, orders), _MAIL)
         delivered = resident.groupBy(*_SHARD).cogroup(mail.repartition(self._partitions, *_SHARD).groupBy(*_SHARD))
-        visited = snapshot(delivered.applyInArrow(lambda packed, mail: shards.visit(orders, packed, mail), state_schema))
+        visited = snapshot(delivered.applyInArrow(lambda packed, mail: shards.visit(orders, packed, mail), _STATES))
 
         reports = visited.rows.selectExpr("problem", "posexplode(concat(peaks, totals)) AS (place, value)")
         reports = reports.groupBy("problem", "place").agg(F.sum("value"), F.max("value"))

@@ -37,7 +37,7 @@ class Solution(NamedTuple):
     gap: float
 
     def point(self) -> np.ndarray:
-        """The parameters as a search holds them: home, rho, then offence and defence by turns, with the base in them."""
+        """The parameters as a search holds them: home, rho, then offence and defence by turns, base included."""
         return np.concatenate([[self.home, self.rho], self.strengths.ravel() + (self.base / 2 + self.home / 4)])
 
 

@@ -22,7 +22,8 @@ from pitchcast.models.likelihood import LEAST_RATE, Sums
 _KEY = {"problem": pa.int32(), "shard": pa.int32()}
 _NUMBERS = pa.list_(pa.float64())
 SHARD_SCHEMA = pa.schema(_KEY | {"teams": pa.list_(pa.string()), "pairings": pa.binary()})
-# Of a problem's shards, the `totals` are added up, and the largest of the `peaks` is taken.
+# `totals` are added up over a problem's shards: the log-likelihood, the teams, their offences and defences, the shared
+# parameters' sums, and the trail's products. Of the `peaks` the largest counts: gap, stride and both top rates.
 STATE_SCHEMA = pa.schema(_KEY | {"point": _NUMBERS, "memory": pa.binary(), "totals": _NUMBERS, "peaks": _NUMBERS})
 PEAKS = 4
 MAIL_SCHEMA = pa.schema(_KEY | {"sender": pa.int32(), "strengths": pa.binary(), "memory": pa.binary()})
@@ -85,12 +86,15 @@ def pack_shard(pairings: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([key | {"teams": teams.filter(is_own), "pairings": _dump(*shard)}], SHARD_SCHEMA)
 
 
-def first_states(orders: Mapping[int, Order], levels: Mapping[int, float], shards: Iterable[pa.RecordBatch]) -> Iterator:
+def first_states(
+    orders: Mapping[int, Order], levels: Mapping[int, float], shards: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each team's average goals for and against, as if all its opponents had the problem's average `level`."""
     for row in _rows(shards):
         shard = _Shard(*_load(row.pop("pairings")))
         weight, *goals = shard.problem(orders[row["problem"]].tamed).sums[:3]
-        played, *totals = (np.bincount(shard.sides.ravel(), np.ravel(sides)) for sides in ([weight] * 2, goals, goals[::-1]))
+        by_side = [weight, weight], goals, goals[::-1]
+        played, *totals = (np.bincount(shard.sides.ravel(), np.ravel(values)) for values in by_side)
         point = (np.log(np.maximum(totals / played, LEAST_RATE)) - levels[row["problem"]]).T[: shard.own].ravel()
         row |= {"point": point, "memory": _dump(shard.routes, *Trail.empty(len(point)))}
         yield pa.RecordBatch.from_pylist([row], STATE_SCHEMA)

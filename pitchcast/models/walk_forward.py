@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchcast.functions.columns import sql_text
@@ -88,7 +89,7 @@ def _assembled(
     models: Mapping[str, Model], runs: list[DataFrame], parameters: list[DataFrame], forecasts: list[DataFrame]
 ) -> Runs:
     settings = by_model({name: sql_text(json.dumps(model.describe())) for name, model in models.items()})
-    described = [part if "settings" in part.columns else part.selectExpr("*", f"{settings} AS settings") for part in runs]
+    described = [part if "settings" in part.columns else part.withColumn("settings", F.expr(settings)) for part in runs]
     tables = {"model_run": described, "model_parameter": parameters, "model_forecast": forecasts}
     return Runs(*(_stacked(runs[0].sparkSession, table, parts) for table, parts in tables.items()))
 

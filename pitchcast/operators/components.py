@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -44,21 +43,19 @@ def bounded_clusters(links: DataFrame, nodes: DataFrame, limit: int) -> DataFram
     merges, nodes = [], fitting.rows
     remaining = _contracted(links, nodes.selectExpr("node", "node AS label"), fitting.metrics["nodes"])
     while remaining.metrics["links"] or not merges:
-        merge = _merge_neighbours(remaining.rows, seed=len(merges)).join(nodes, "node")
-        merges.append(snapshot(merge, nodes=F.count("*")))
-        merge, count = merges[-1].rows, merges[-1].metrics["nodes"]
-        merged = merge.groupBy("label").agg(F.expr("sum(size) AS total")).where(f"total <= {limit}")
-        merge = lookup_join(merge, merged, count, ["label"], ["node"], "left")
-        merges[-1] = replace(merges[-1], rows=merge.selectExpr("node", "if(total IS NULL, NULL, label) AS label"))
-        remaining = _contracted(remaining.rows, merges[-1].rows.where("label IS NOT NULL"), count)
-        nodes = merged.toDF("node", "size")
-
-    clusters = merges[-1].rows.selectExpr("node", "0L AS cluster").limit(0)
-    for level, merge in reversed(list(enumerate(merges))):
-        later = clusters.withColumnRenamed("node", "label")
-        own = f"if(label IS NULL, xxhash64(node, {level}), xxhash64(label, {level + 1}))"
-        clusters = lookup_join(merge.rows, later, merge.metrics["nodes"], ["label"], ["node"], "left")
-        clusters = clusters.selectExpr("node", f"coalesce(cluster, {own}) AS cluster")
+        proposed = snapshot(_merge_neighbours(remaining.rows, seed=len(merges)).join(nodes, "node"), nodes=F.count("*"))
+        count = proposed.metrics["nodes"]
+        allowed = proposed.rows.groupBy("label").agg(F.expr("sum(size) AS total")).where(f"total <= {limit}")
+        merge = lookup_join(proposed.rows, allowed, count, ["label"], ["node"], "left")
+        merges.append((merge, count))
+        remaining = _contracted(remaining.rows, merge.where("total IS NOT NULL").select("node", "label"), count)
+        nodes = allowed.toDF("node", "size")
+
+    clusters = nodes.selectExpr("node", "0L AS cluster").limit(0)
+    for level, (merge, count) in reversed(list(enumerate(merges))):
+        merged = f"coalesce(cluster, xxhash64(label, {level + 1}))"
+        merge = lookup_join(merge, clusters.withColumnRenamed("node", "label"), count, ["label"], ["node"], "left")
+        clusters = merge.selectExpr("node", f"if(total IS NULL, xxhash64(node, {level}), {merged}) AS cluster")
     return clusters
 
 

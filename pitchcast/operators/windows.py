@@ -24,6 +24,9 @@ OTHER_TEAM = "Other team"
 # Each row of a range join meets up to a few hundred runs, so a task is given far fewer than in a plain join.
 ROWS_PER_SALT = 5_000
 
+_ROLES = {"host": "home_team_id", "guest": "away_team_id"}
+_PAIRING = ["league_id", *_ROLES.values()]
+
 
 def earlier_days(days: int, *keys: str) -> str:
     """A SQL window over the 1 to `days` days before each row's `date`.
@@ -84,50 +87,51 @@ class TrainingWindows:
         most two rows there, and single matches are never paired with runs.
 
         Time is cut into epochs as long as a window, so a window is the end of one epoch and the start of the next.
-        Running sums from both ends of an epoch give those two parts. Nothing is subtracted, so a sum of zeros is exactly
-        0. Weights refer to the middle of their epoch, and a part is brought to its run's date by one factor.
+        Running sums from both ends of an epoch give those two parts. Nothing is subtracted, so a sum of zeros stays 0.
+        Weights refer to the middle of their epoch, and a part is brought to its run's date by one factor.
         """
-        days, pairing = self.days, ["league_id", "home_team_id", "away_team_id"]
-        daily = self._results.groupBy(*pairing, F.expr("unix_date(date) + 1 AS enters")).agg(
+        daily = self._results.groupBy(*_PAIRING, F.expr("unix_date(date) + 1 AS enters")).agg(
             *(F.expr(f"sum({measure}) AS measure_{place}") for place, measure in enumerate(measures))
         )
-        spells = self._spans(match_sides(self._results), ["team_id"]).where(f"matches < {MIN_APPEARANCES}")
-        rare = materialize(spells.groupBy("league_id", "team_id").agg(F.expr("collect_list(struct(first_day, last_day))")))
-        for side in pairing[1:]:
-            daily = daily.join(rare.toDF("league_id", side, f"rare_{side}"), ["league_id", side], "left")
+        spans = self._running_sums(self._with_rare_spells(daily), series)
+        is_rare = "spell -> unix_date(date) BETWEEN spell.first_day AND spell.last_day"
+        labels = (
+            f"if(exists({role}_spells, {is_rare}), '{OTHER_TEAM}', string({side})) AS {role}"
+            for role, side in _ROLES.items()
+        )
+        sums = (
+            f"sum_{number} * exp((unix_date(date) - middle) * {sql_double(decay)}) AS sum_{number}"
+            for number, (_, decay) in enumerate(series)
+        )
+        return self._meet_runs(spans, _PAIRING).selectExpr("league_id", "date", *labels, *sums)
 
-        in_turn = f"(PARTITION BY {', '.join(pairing)}, epoch, heading ORDER BY heading * enters)"
-        running = daily.selectExpr(
-            "*",
-            f"int(floor(enters / {days}) * {days}) AS epoch",
-            "explode(array(1, -1)) AS heading",
-        ).selectExpr(
-            f"* EXCEPT ({', '.join(f'measure_{place}' for place in range(len(measures)))})",
-            f"lead(enters) OVER {in_turn} AS neighbour",
+    def _with_rare_spells(self, pairings: DataFrame) -> DataFrame:
+        """Add `host_spells` and `guest_spells`: the few spans of dates in whose windows each team is rare."""
+        spells = self._spans(match_sides(self._results), ["team_id"]).where(f"matches < {MIN_APPEARANCES}")
+        listed = F.expr("collect_list(struct(first_day, last_day)) AS spells")
+        rare = materialize(spells.groupBy("league_id", "team_id").agg(listed))
+        for role, side in _ROLES.items():
+            pairings = pairings.join(rare.toDF("league_id", side, f"{role}_spells"), ["league_id", side], "left")
+        return pairings
+
+    def _running_sums(self, daily: DataFrame, series: Sequence[tuple[int, float]]) -> DataFrame:
+        """Spans of what has entered the window in an epoch so far, and of what is left of it during the next."""
+        days, in_turn = self.days, f"(PARTITION BY {', '.join(_PAIRING)}, epoch, heading ORDER BY heading * enters)"
+        neighbour = f"lead(enters) OVER {in_turn}"
+        epoch = f"int(floor(enters / {days}) * {days}) AS epoch"
+        spans = daily.selectExpr("*", epoch, "explode(array(1, -1)) AS heading").selectExpr(
+            *_PAIRING,
+            *(f"{role}_spells" for role in _ROLES),
+            f"epoch + {days // 2} AS middle",
+            f"if(heading = 1, enters, coalesce({neighbour}, epoch) + {days}) AS first_day",
+            f"if(heading = 1, coalesce({neighbour}, epoch + {days}), enters + {days}) - 1 AS last_day",
             *(
                 f"sum(measure_{place} * exp((epoch + {days // 2 + 1} - enters) * {sql_double(decay)})) OVER {in_turn}"
                 f" AS sum_{number}"
                 for number, (place, decay) in enumerate(series)
             ),
         )
-        spans = running.selectExpr(
-            "* EXCEPT (enters, neighbour, heading)",
-            f"if(heading = 1, enters, coalesce(neighbour, epoch) + {days}) AS first_day",
-            f"if(heading = 1, coalesce(neighbour, epoch + {days}), enters + {days}) - 1 AS last_day",
-        )
-        is_rare = "spell -> unix_date(date) BETWEEN spell.first_day AND spell.last_day"
-        return self._meet_runs(spans.where("first_day <= last_day"), pairing[1:]).selectExpr(
-            "league_id",
-            "date",
-            *(
-                f"if(exists(rare_{side}, {is_rare}), '{OTHER_TEAM}', string({side})) AS {role}"
-                for side, role in zip(pairing[1:], ("host", "guest"), strict=True)
-            ),
-            *(
-                f"sum_{number} * exp((unix_date(date) - epoch - {days // 2}) * {sql_double(decay)}) AS sum_{number}"
-                for number, (_, decay) in enumerate(series)
-            ),
-        )
+        return spans.where("first_day <= last_day")
 
     def _totals(self, events: DataFrame, items: Sequence[str], measures: Sequence[str] = ()) -> DataFrame:
         """Whole-number totals per run and item, without pairing runs with single matches."""

@@ -30,9 +30,8 @@ def fetch_backlog(warehouse: Warehouse) -> DataFrame:
     needed = names.select("league").distinct().select("league", seasons.alias("seasons"))
     needed = needed.selectExpr("league", "explode(seasons) AS season").selectExpr(*_AS_LIST)
     finished = listed.where("is_result AND id IS NOT NULL").selectExpr("id AS match_id").distinct()
-    missing = needed.subtract(lists.selectExpr(*_AS_LIST)).union(
-        finished.join(warehouse.read("base_shots"), "match_id", "left_anti").selectExpr(f"'{SHOTS}'", "string(match_id)")
-    )
+    shotless = finished.join(warehouse.read("base_shots"), "match_id", "left_anti")
+    missing = needed.subtract(lists.selectExpr(*_AS_LIST)).union(shotless.selectExpr(f"'{SHOTS}'", "string(match_id)"))
 
     overdue = listed.where(~F.col("is_result") & (F.col("kickoff") < fetches.select(F.max("fetched_at")).scalar()))
     outdated = overdue.join(warehouse.read("base_matches_source"), _LIST, "left_anti").selectExpr(*_AS_LIST).distinct()

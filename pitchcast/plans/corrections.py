@@ -14,13 +14,14 @@ from pitchcast.models.fitting import plan_runs
 from pitchcast.models.parameters import of_models, saved_parameters
 from pitchcast.models.registry import BACKTEST_START, REGISTRY, XG_MODEL
 from pitchcast.models.walk_forward import forecast_again
+from pitchcast.operators.scope import Scope
 from pitchcast.operators.scoring import outcome_probabilities
 from pitchcast.operators.selection import HAS_SCORE, dated_matches, finished_matches, matchdays
 from pitchcast.operators.validation import tally
 from pitchcast.operators.windows import TrainingWindows
 from pitchcast.plans.backtest import REPORT_TABLE, RunDocuments, train_runs
 from pitchcast.plans.end_to_end import has_forecasts, pages_to_forecasts, staged_history, staged_runs
-from pitchcast.plans.incremental import Scope, update_staging
+from pitchcast.plans.incremental import update_staging
 from pitchcast.plans.resimulate import resimulate
 from pitchcast.runtime import concurrently, snapshot
 from pitchcast.sources.schemas import FORECAST_KEY, RUN_KEY

@@ -17,6 +17,7 @@ from pitchcast.models.parameters import of_models
 from pitchcast.models.registry import BACKTEST_START, GOALS_MODEL, REGISTRY, models_in_stages
 from pitchcast.operators.components import league_groups
 from pitchcast.operators.scoring import with_outcome_loss
+from pitchcast.operators.selection import dated_matches
 from pitchcast.operators.skew import salted_join
 from pitchcast.operators.standings import matches_of_moved_teams
 from pitchcast.operators.validation import repeated_values, tally
@@ -81,22 +82,24 @@ def tune_groups(
 ) -> DataFrame:
     """Backtest every league alone and with its group, and choose per group by the matches of teams that changed league.
 
-    `group_trial` gets each match's chance of its real outcome under both, and whether a team had `moved`. `group_choice`
-    gets each group's leagues, both mean losses over the moved matches, and the `choice`: 'together' only if that loss
-    is smaller. Returns the first with the second's verdict. Runs that either backtest has saved are not redone.
+    `group_trial` gets each match's chance of its real outcome under both, and whether a team had `moved`.
+    `group_choice` gets each group's leagues, both mean losses over the moved matches, and the `choice`: 'together' only
+    if that loss is smaller. Returns the first with the second's verdict. Saved runs of either backtest are not redone.
     """
     alone, together = RunTables(warehouse), group_store(warehouse)
     backtest(alone, history, [model], start=start)
     grouped = backtest_groups(warehouse, history, groups, [model], start)
 
-    def chances(store: RunTables, name: str) -> DataFrame:
+    def with_chances(matches: DataFrame, store: RunTables, trained_on: str, name: str) -> DataFrame:
         scored = with_outcome_loss(of_models(warehouse.read(store.forecasts), [model]), history.fixtures)
-        return scored.select("match_id", "league_id", "date", clamp("probability", 0.0, 1.0).alias(name))
+        chances = scored.select("match_id", "league_id", "date", clamp("probability", 0.0, 1.0))
+        key = ["match_id", trained_on, "date"]
+        return matches.join(chances.toDF(*key, name), key)
 
-    current = grouped.selectExpr("id AS match_id", "member_id AS league_id", "league_id AS group_id", "date(kickoff) AS date")
+    current = dated_matches(grouped).selectExpr("match_id", "member_id AS league_id", "league_id AS group_id", "date")
     trials = (
-        current.join(chances(alone, "p_alone"), ["match_id", "league_id", "date"])
-        .join(chances(together, "p_together").withColumnRenamed("league_id", "group_id"), ["match_id", "group_id", "date"])
+        current.transform(with_chances, alone, "league_id", "p_alone")
+        .transform(with_chances, together, "group_id", "p_together")
         .join(matches_of_moved_teams(history.fixtures, seasons).selectExpr("*", "true AS moved"), "match_id", "left")
         .selectExpr(*current.columns, "moved IS TRUE AS moved", "p_alone", "p_together")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast.operators import staging
-from pitchcast.operators.skew import broadcast_if_small
+from pitchcast.operators.scope import Scope
 from pitchcast.plans.build import build_staging, is_staged, staged_match_xg
 from pitchcast.plans.ingest import land
 from pitchcast.runtime import concurrently, materialize, snapshot
@@ -80,22 +80,6 @@ def change_summary(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     )
 
 
-class Scope:
-    """Some distinct, non-null keys, saved and counted, with which to pick rows from large tables."""
-
-    def __init__(self, keys: DataFrame) -> None:
-        saved = snapshot(keys.dropna().distinct(), count=F.count("*"))
-        self.keys, self.count = saved.rows, saved.metrics["count"]
-        self._near = near_keys(self.keys) if self.count else F.lit(False)
-
-    def of(self, rows: DataFrame, column: str | None = None) -> DataFrame:
-        """The rows that have one of the keys, which may stand in another `column`. The scan skips most others."""
-        names = {column: self.keys.columns[0]} if column else {}
-        nearby = rows.withColumnsRenamed(names).where(self._near)
-        picked = nearby.join(broadcast_if_small(self.keys, self.count), self.keys.columns, "left_semi")
-        return picked.select(*nearby.columns).toDF(*rows.columns)
-
-
 class _Update:
     """One pass through the staged tables, in the order in which they depend on each other."""
 
@@ -139,14 +123,16 @@ class _Update:
             partial(self._carry, "fixture", ids, staging.usable_matches(listings)),
             partial(Scope, listings.select(*_LIST).union(relisted.select(*_LIST))),
         )
-        self._carry("rejected_match", lists, staging.rejected_matches(lists.of(read("match")), lists.of(read("fixture"))))
+        rejected = staging.rejected_matches(lists.of(read("match")), lists.of(read("fixture")))
+        self._carry("rejected_match", lists, rejected)
 
     def _shots(self, relisted: DataFrame, documents: Scope, records: DataFrame) -> None:
         """Shots take their teams from the listing, so those of a relisted match are staged again from their rows."""
         read, matches = self._warehouse.read, Scope(documents.keys.union(relisted.select("id")))
         listings = matches.of(read("match"), "id")
         kept = matches.of(read("shot")).join(documents.keys, _MATCH, "left_anti").drop("team_id", "opponent_id")
-        shots = materialize(staging.stage_shot(kept.union(records.select(*kept.columns)), staging.match_teams(listings)))
+        records = kept.union(records.select(*kept.columns))
+        shots = materialize(staging.stage_shot(records, staging.match_teams(listings)))
 
         totals = staged_match_xg(listings, shots)
         stored = matches.of(read("match_xg")).selectExpr("match_id", "struct(home_xg, away_xg) AS old")
@@ -155,17 +141,20 @@ class _Update:
             for name in ("home_xg", "away_xg")
         }
         totals = totals.join(stored, _MATCH, "left").withColumns(sums).drop("old")
-        self._side_by_side(partial(self._carry, "shot", matches, shots), partial(self._carry, "match_xg", matches, totals))
+        self._carry_all(matches, {"shot": shots, "match_xg": totals})
 
     def _names(self, table: str, differences: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> None:
         differences, counted = differences.where("mentions != 0"), f"{table}_spelling"
         ids = Scope(differences.select("id"))
         both = ids.of(self._warehouse.read(counted)).union(differences)
         spellings = both.groupBy(*both.columns[:-1]).agg(F.expr("sum(mentions) AS mentions")).where("mentions > 0")
-        self._side_by_side(partial(self._carry, counted, ids, spellings), partial(self._carry, table, ids, choose(spellings)))
+        self._carry_all(ids, {counted: spellings, table: choose(spellings)})
+
+    def _carry_all(self, scope: Scope, tables: dict[str, DataFrame]) -> None:
+        self._side_by_side(*(partial(self._carry, table, scope, rows) for table, rows in tables.items()))
 
     def _carry(self, table: str, scope: Scope, rows: DataFrame) -> DataFrame:
-        """Make `rows` all that the table has within `scope`. Returns the rows that went or came, with their `copies`."""
+        """Make `rows` all that the table has within `scope`. Returns those that went or came, with `copies`."""
         stored = scope.of(self._warehouse.read(table))
         both = stored.selectExpr("*", "-1L AS copies").unionByName(rows.selectExpr("*", "1L AS copies"))
         if not scope.count:
@@ -177,8 +166,7 @@ class _Update:
             self._warehouse.delete(table, keys)
             self._warehouse.append(table, rows.join(keys.distinct(), keys.columns, "left_semi"))
             if table in ROW_KEYS:
-                entry = f"'{table}' AS table_name", _row_key(ROW_KEYS[table]), "to_json(struct(* EXCEPT (copies))) AS row"
-                self._logged.append(changes.rows.selectExpr(*entry, "copies"))
+                self._logged.append(_log_entries(table, changes.rows))
         return changes.rows
 
 
@@ -193,5 +181,10 @@ def _both_versions(scope: Scope, old: DataFrame, new: DataFrame) -> DataFrame:
     return scope.of(old).selectExpr("*", "-1 AS sign").unionByName(scope.of(new).selectExpr("*", "1 AS sign"))
 
 
+def _log_entries(table: str, changes: DataFrame) -> DataFrame:
+    row = "to_json(struct(* EXCEPT (copies))) AS row"
+    return changes.selectExpr(f"'{table}' AS table_name", _row_key(ROW_KEYS[table]), row, "copies")
+
+
 def _row_key(column: str) -> str:
     return f"coalesce(string({column}), '') AS row_key"

@@ -76,7 +76,8 @@ WITH forecast AS (SELECT league_id, model, date, match_id, {OUTCOME_SUMS} FROM b
 scored AS (SELECT n.*, r.date AS played FROM ({NLL_OUTCOME}) n JOIN ({RESULTS}) r USING (match_id)),
 candidate AS (
     SELECT f.*, count(*) AS past_forecasts, avg(s.loss) AS past_loss
-    FROM forecast f JOIN scored s ON (s.league_id, s.model) = (f.league_id, f.model) AND s.date < f.date AND played < f.date
+    FROM forecast f
+    JOIN scored s ON (s.league_id, s.model) = (f.league_id, f.model) AND s.date < f.date AND played < f.date
     GROUP BY ALL)
 SELECT league_id, date, match_id, count(*) OVER rivals AS candidates, model, past_forecasts, past_loss,
        p_home, p_draw, p_away, loss

@@ -140,7 +140,8 @@ FROM shots
 """
 
 _STAGED_ROWS = " UNION ALL ".join(
-    f"SELECT '{table}' AS table_name, coalesce({key}::VARCHAR, '') AS row_key, staged::VARCHAR AS content FROM ({sql}) staged"
+    f"SELECT '{table}' AS table_name, coalesce({key}::VARCHAR, '') AS row_key, staged::VARCHAR AS content "
+    f"FROM ({sql}) staged"
     for table, key, sql in (
         ("match", "id", STAGE_MATCH),
         ("team", "id", STAGE_TEAM),
@@ -163,7 +164,8 @@ compared AS (
     FROM (
         SELECT *, false AS is_new FROM ({_STAGED_ROWS})
         UNION ALL (
-            WITH base_shots AS (SELECT doc_key::BIGINT AS match_id, payload AS json FROM documents WHERE kind = 'shots'),
+            WITH base_shots AS (
+                SELECT doc_key::BIGINT AS match_id, payload AS json FROM documents WHERE kind = 'shots'),
             base_matches AS (
                 SELECT coalesce(l.id, -(hash(split_part(doc_key, '/', 1)) >> 2)::BIGINT) AS league_id,
                        coalesce(s.id, -(hash(split_part(doc_key, '/', 2)) >> 2)::BIGINT) AS season_id, payload AS json

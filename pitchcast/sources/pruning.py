@@ -22,15 +22,15 @@ def near_keys(keys: DataFrame) -> Column:
 
     `keys` is read up to three times, so it should be cheap to read.
     """
-    keys = keys.dropna()
+    keys, names = keys.dropna(), list(map(quoted, keys.columns))
     # Values travel as text, since Python would give a timestamp its own time zone.
-    listed = keys.selectExpr(*(f"string({quoted(name)})" for name in keys.columns)).distinct().take(MAX_LISTED_KEYS + 1)
+    listed = keys.selectExpr(*(f"string({name})" for name in names)).distinct().take(MAX_LISTED_KEYS + 1)
     if not listed:
         return F.lit(False)
     if len(listed) <= MAX_LISTED_KEYS:
         tests = [_among(key, set(values)) for key, *values in zip(keys.schema, *listed, strict=True)]
     else:
-        ends = keys.selectExpr(*(f"array(string(min({n})), string(max({n})))" for n in map(quoted, keys.columns))).first()
+        ends = keys.selectExpr(*(f"array(string(min({name})), string(max({name})))" for name in names)).first()
         tests = [_within(keys, key, *bounds) for key, bounds in zip(keys.schema, ends, strict=True)]
     return F.expr(" AND ".join(f"({test})" for test in tests))
 

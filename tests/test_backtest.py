@@ -194,5 +194,8 @@ def test_the_command_line_runs_the_jobs_in_turn(spark, make, tmp_path, capsys):
     assert "|all  |benchmark|2 " in capsys.readouterr().out
     assert run("rebuild", "shot", "--dependants") == 0
     assert "Rebuilt shot, match_xg" in capsys.readouterr().out
+    make("site_pages", [page(99, "league/South/2016", [listed_match(99)])]).write.parquet(more := f"{pages}-more")
+    assert run("--drop-superseded", "update", more) == run("backlog") == 0
+    assert {"|match|inserted|1|", "|matches|missing|2|"} <= set(capsys.readouterr().out.replace(" ", "").split())
     assert run("check") == 1
     assert "not_null" in capsys.readouterr().out

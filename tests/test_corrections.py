@@ -60,4 +60,7 @@ def test_a_correction_refits_only_what_changed_even_after_a_stop(make, outdated,
     ]
     assert_same_runs(outdated, finished_runs[1])
     assert_same_rows(outdated.read("resimulation"), finished_runs[1].read("resimulation"))
+
+    files = {name: set(outdated.read(name).inputFiles()) for name in outdated.names()}
     assert set(rows_of(corrections.refresh_after_correction(outdated, pages), "action", "changed")) == {("kept", 0)}
+    assert [name for name in files if set(outdated.read(name).inputFiles()) != files[name]] == ["correction_report"]

@@ -1,13 +1,17 @@
 import json
 import math
+import re
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from pitchcast.operators import distributions, resimulation, shooting
+from pitchcast.operators import distributions, folding, resimulation, shooting
+from pitchcast.queries.resimulation import goal_distributions
 from tests import brute_force
 from tests.samples import shots
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 TRIALS = "team int, chance double"
 
@@ -48,6 +52,26 @@ def test_large_groups_and_their_copies_are_split_without_changing_the_result(mak
     assert_exact_tables(distributions.success_probabilities(trials, ["team"], "chance", max_trials_per_row=50), groups)
 
 
+def test_groups_that_are_scattered_over_tasks_and_batches_are_merged_exactly(spark, make):
+    random = np.random.default_rng(4)
+    groups = {team: list(random.beta(0.5, 4, 900 if team == 7 else team + 1)) for team in range(60)}
+    trials = make(TRIALS, [*trial_rows(groups), (None, 0.5)]).repartition(13)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        assert_exact_tables(distributions.success_probabilities(trials, ["team"], "chance"), groups)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert folding.fold_groups(make(TRIALS, []), ["team"], "chance").isEmpty()
+
+
+def test_goal_distributions_read_the_shots_once_and_join_nothing(spark, data_dir):
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as writes:
+        result = goal_distributions(spark, data_dir)
+    frames = [result, *(call.args[0]._df for call in writes.call_args_list)]
+    (folded,) = (frame for frame in frames if any("shots.parquet" in file for file in frame.inputFiles()))
+    assert re.findall(r"^\(\d+\) (Scan|Exchange|\w*Join)", plan_of(folded), re.MULTILINE) == ["Scan", "Exchange"]
+
+
 def test_a_huge_group_gives_every_count_once(spark):
     size, chance = 200_000, 0.3277
     trials = spark.range(size).selectExpr("1 AS team", f"{chance}D AS chance")

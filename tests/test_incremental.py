@@ -10,6 +10,7 @@ from pitchcast.plans import incremental, ingest
 from pitchcast.plans.backlog import fetch_backlog
 from pitchcast.plans.build import build_staging
 from pitchcast.plans.incremental import change_summary, update_staging
+from pitchcast.queries.landing import PAGE_TABLES
 from pitchcast.sources.warehouse import Warehouse
 from tests.samples import listed_match, page, shot_document
 from tests.support import Stopped, assert_same_rows, rows_of, stop_at_call
@@ -24,9 +25,10 @@ def sums_in_order(*chances):
 
 
 RENAMED = {"id": "2", "title": "A new name", "short_title": None}
+EARLIER_LISTING = listed_match(11, datetime="2015-07-01 15:00:00")
 FIRST = [
-    page(1, "league/North/2015", [listed_match(10), listed_match(11), listed_match(12, guest="3"), listed_match("n/a")]),
-    page(2, "league/South/2015", [listed_match(20), listed_match(21), listed_match(11, datetime="2015-07-01 15:00:00")]),
+    page(1, "league/North/2015", [listed_match(10), listed_match(11), listed_match(12, guest="3"), listed_match("?")]),
+    page(2, "league/South/2015", [listed_match(20), listed_match(21), EARLIER_LISTING]),
     page(3, "match/10", shots_by(("7", "Abe"), ("8", "Only here"))),
     page(4, "match/11", shots_by(("7", "Abraham"))),
     page(5, "match/12", shots_by(("9", "Nine"))),
@@ -47,7 +49,7 @@ def files_of(warehouse):
 
 def assert_equals_a_full_build(warehouse, folder):
     fresh = Warehouse(warehouse.spark, str(folder))
-    fresh.replace_all(**{name: warehouse.read(name) for name in ("base_league", "base_season", "base_matches", "base_shots")})
+    fresh.replace_all(**{name: warehouse.read(name) for name in PAGE_TABLES})
     build_staging(fresh)
     for name in fresh.names():
         assert_same_rows(warehouse.read(name), fresh.read(name))
@@ -109,10 +111,11 @@ def test_the_backlog_lists_what_is_missing_or_outdated_with_its_attempts(make, w
         return number, league_id, 1, json.dumps(matches), "old"
 
     due, not_due = listed_match(30, False), listed_match(40, False, datetime="2019-01-01 15:00:00")
+    lists = [stored(1, 1, due), stored(2, 2, not_due), stored(3, 3, due), stored(4, 9, listed_match(90))]
     warehouse.replace_all(
         base_league=make("base_league", [(1, "East"), (2, "Far"), (3, "North")]),
         base_season=make("base_season", [(1, "2015")]),
-        base_matches=make("base_matches", [stored(1, 1, due), stored(2, 2, not_due), stored(3, 3, due), stored(4, 9, listed_match(90))]),
+        base_matches=make("base_matches", lists),
     )
     pages = [page(1, "league/North/2015", [listed_match(10), listed_match(11), listed_match(12), due])]
     pages += [page(2, "match/10", {}), *2 * [page(3, "match/11", None, 5)], page(4, "match/11", [], 5)]

@@ -43,7 +43,8 @@ def witness(forecasts_per_fixture=1):
 def test_the_rating_model_equals_a_loop_over_every_run(spark, data_dir, duck):
     by_league = defaultdict(list)
     columns = "league_id, id, kickoff::DATE, home_team_id, away_team_id, home_goals, away_goals"
-    for league_id, *match in duck.sql(f"SELECT {columns} FROM fixtures WHERE is_result ORDER BY kickoff, id").fetchall():
+    finished = duck.sql(f"SELECT {columns} FROM fixtures WHERE is_result ORDER BY kickoff, id")
+    for league_id, *match in finished.fetchall():
         by_league[league_id].append(match)
     expected = {}
     for league_id, matches in by_league.items():
@@ -66,7 +67,8 @@ def test_the_rating_model_equals_a_loop_over_every_run(spark, data_dir, duck):
 def test_each_run_sees_only_its_own_past_in_order_and_a_stopped_job_resumes(make, warehouse):
     morning = dt.datetime.combine(day(0), dt.time(9))
     rows = [fixture(2, 0), fixture(1, 0), fixture(3, 0, kickoff=morning), fixture(4, 1, score=(None, 2))]
-    rows += [fixture(5, 3, 7, 8), fixture(6, 4), fixture(7, 9), fixture(8, 2, league_id=2), fixture(9, 2, is_result=False)]
+    rows += [fixture(5, 3, 7, 8), fixture(6, 4), fixture(7, 9)]
+    rows += [fixture(8, 2, league_id=2), fixture(9, 2, is_result=False)]
     store, history, models = RunTables(warehouse), History(make("fixtures", rows)), {"witness": Local(witness())}
     with stop_at_call(store, "save", 2), pytest.raises(Stopped):
         backtest(store, history, registry=models, work_per_commit=4)

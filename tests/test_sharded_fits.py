@@ -20,7 +20,7 @@ from pitchcast.operators.windows import TrainingWindows, runs_with_history
 from pitchcast.sources.tables import read_table
 from tests import brute_force
 from tests.samples import as_matches, day, fixture, league
-from tests.support import assert_same_rows, plan_of
+from tests.support import plan_of, rows_of
 from tests.test_fitting import EPSILON, fitted
 
 
@@ -42,8 +42,8 @@ def test_shards_reach_the_values_and_flags_of_a_single_task(make, monkeypatch):
     with_hubs = open_pool(60, 700, hub_share=1 / 3) + rare
     goalless = [row | {"home_goals": 0} if row["home_team_id"] == 1 else row for row in open_pool(40, 400, 2)]
     goalless = [row | {"away_goals": 0} if row["away_team_id"] == 1 else row for row in goalless]
-    # Without a 1-0 or a 0-1, the best rho would make their chances negative.
-    invalid = [row for row in open_pool(40, 500, 3) if row["home_goals"] + row["away_goals"] != 1 or row["id"] % 20 == 0]
+    # With hardly a 1-0 or a 0-1, the best rho would make their chances negative.
+    invalid = [r for r in open_pool(40, 500, 3) if r["home_goals"] + r["away_goals"] != 1 or r["id"] % 20 == 0]
     rows, runs = with_hubs + goalless + invalid, [(league_id, day(60)) for league_id in (1, 2, 3)]
     in_task, reports = fitted(make, rows, runs)
 
@@ -53,7 +53,8 @@ def test_shards_reach_the_values_and_flags_of_a_single_task(make, monkeypatch):
     assert all(call.args[1].shards > 4 for call in started.call_args_list) and started.call_count == 4
     assert ["0", "Other team"] in [call.args[2] for call in started.call_args_list]
 
-    assert across[1, "goals", day(60)] == pytest.approx(brute_force.fit(as_matches(with_hubs), day(60), EPSILON), abs=1e-5)
+    expected = brute_force.fit(as_matches(with_hubs), day(60), EPSILON)
+    assert across[1, "goals", day(60)] == pytest.approx(expected, abs=1e-5)
     assert [reports[run].constrained for run in sorted(reports)] == [False, True, True]
     for run, report in sharded_reports.items():
         assert across[run] == pytest.approx(in_task[run], abs=1e-5)
@@ -72,7 +73,8 @@ def test_the_pooled_fit_takes_few_passes_that_never_shuffle_its_pairings(spark,
         saved.side_effect = lambda rows, **_: plans.append(plan_of(rows)) or mock.DEFAULT
         across = fit_pooled(fixtures, 730, EPSILON, max_task_matches=0)
 
-    assert_same_rows(*(fit.rates.selectExpr("match_id", "home_rate + 1", "away_rate + 1") for fit in (across, in_task)), 1e-5)
+    found, expected = (np.array(rows_of(fit.rates)) for fit in (across, in_task))
+    assert found == pytest.approx(expected, abs=1e-5)
     assert 1 < across.report.first().iterations < 20 and writes.call_count < 40
     # From the pass's root down to the resident pairings, which come first, there is no exchange.
     assert "Exchange" not in plans[-1][: plans[-1].index("InMemoryTableScan")]
@@ -120,7 +122,7 @@ def test_warm_starts_save_steps_and_change_no_result(make, monkeypatch):
     guests_never_score = [row | {"away_goals": 0} for row in league(3, 5, 4)]
     rows = open_pool(20, 700, days=730) + unlinked + guests_never_score
     runs = [(league_id, day(number)) for league_id in (1, 2, 4) for number in (300, 400, 500, 600, 700)]
-    models = GOALS_MODELS | {"twin": DixonColes(time_window=730, epsilon=0.0), "flat": DixonColes(time_window=730, epsilon=0.0)}
+    models = GOALS_MODELS | dict.fromkeys(["flat", "twin"], DixonColes(time_window=730, epsilon=0.0))
     warm, warm_reports = fitted(make, rows, runs, models)
     later, _ = fitted(make, rows, [run for run in runs if run[1] > day(400)], models)
     monkeypatch.setattr(blocks._Window, "is_linked", lambda window: False)
@@ -130,5 +132,5 @@ def test_warm_starts_save_steps_and_change_no_result(make, monkeypatch):
     for run, values in cold.items():
         assert warm[run] == (pytest.approx(values, abs=1e-6) if run[0] == 1 else values)
         assert warm_reports[run].constrained == cold_reports[run].constrained
-    warm_steps, cold_steps = (sum(r.iterations for r in each.values() if r.league_id == 1) for each in (warm_reports, cold_reports))
-    assert warm_steps < 0.6 * cold_steps
+    steps = [sum(reports[run].iterations for run in cold if run[0] == 1) for reports in (warm_reports, cold_reports)]
+    assert steps[0] < 0.6 * steps[1]

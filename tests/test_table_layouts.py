@@ -58,7 +58,8 @@ def test_the_warehouse_writes_bloom_filters_for_keys_that_it_looks_up(spark, mak
 def test_keys_of_any_type_keep_their_rows(make, monkeypatch, listed):
     monkeypatch.setattr(pruning, "MAX_LISTED_KEYS", listed)
     skipped_hour = dt.datetime(2018, 3, 25, 2, 30, 0, 1)
-    rows = [(-(2**63), "it's ${a} \\", dt.date(2018, 1, 1), skipped_hour), (2**63 - 1, "", dt.date(1999, 1, 1), skipped_hour)]
+    rows = [(-(2**63), "it's ${a} \\", dt.date(2018, 1, 1), skipped_hour)]
+    rows += [(2**63 - 1, "", dt.date(1999, 1, 1), skipped_hour)]
     keys = make("id bigint, name string, date date, at timestamp_ntz", rows)
     assert rows_of(keys.where(near_keys(keys))) == rows
     assert rows_of(keys.where(near_keys(keys.where("id < 0")))) == rows[:1]
