@@ -26,14 +26,16 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from pitchcast.llm.batches import Texts, changes, slices
+from pitchcast.runtime import Snapshot, parallelism
 
 BLOCK_BYTES = 4 << 20
 # Blocks reach the shards directly up to about 32 GiB of text, and through one layer of relays up to about 256 TiB.
 MAX_FAN = 1 << 13
 _BYTES_PER_ENTRY = 4
+_GROUPS_PER_TASK = 4
 
 
 class Hop(NamedTuple):
@@ -168,12 +170,14 @@ def ask_shards(asked: DataFrame, hops: list[Hop], topic: Topic) -> DataFrame:
             handed[name] = pack_runs(merged.hand_back(per_entry), offsets)
         return pa.table(handed | {name: once(replies[name].to_numpy().sum(), len(rows)) for name in topic.figures})
 
+    groups, receivers = hops[0].groups, hops[0].ranges * hops[0].groups
     if len(hops) == 1:
-        return asked.select("block", "shard", *topic.reads).groupBy("shard").applyInArrow(reply, topic.schema)
-    groups = hops[0].groups
+        shards = _grouped(asked.select("block", "shard", *topic.reads), "shard", receivers)
+        return shards.applyInArrow(reply, topic.schema)
     relayed = asked.selectExpr(f"(shard * {groups} + pmod(xxhash64(block), {groups})) * 256 + kind AS relay", "*")
-    replies = ask_shards(relayed.groupBy("relay").applyInArrow(forward, asked.schema), hops[1:], topic)
-    return relayed.groupBy("relay").cogroup(replies.groupBy("block")).applyInArrow(hand_back, topic.schema)
+    relays = _grouped(relayed, "relay", receivers)
+    replies = ask_shards(relays.applyInArrow(forward, asked.schema), hops[1:], topic)
+    return relays.cogroup(_grouped(replies, "block", receivers)).applyInArrow(hand_back, topic.schema)
 
 
 def merge_counts(rows: pa.Table) -> Merged:
@@ -193,9 +197,12 @@ def counted_keys(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def with_answers(
-    blocks: DataFrame, answers: list[DataFrame], use: Callable[..., pa.RecordBatch], schema: str
+    blocks: Snapshot, answers: list[DataFrame], use: Callable[..., pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Call `use` on each block and, for each table of `block`, `shard` and packed answers, the bytes it was sent."""
+    """Call `use` on each block and, for each table of `block`, `shard` and packed answers, the bytes it was sent.
+
+    The snapshot has counted its `blocks`.
+    """
     count = len(answers)
     replies = answers[0].toDF("block", "shard", "answer").selectExpr("0 AS topic", "*")
     for topic in range(1, count):
@@ -207,7 +214,8 @@ def with_answers(
         bounds = offsets[np.searchsorted(replies["topic"].to_numpy(), np.arange(1, count))]
         return pa.Table.from_batches([use(block.to_pylist()[0], *np.split(data, bounds))])
 
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(deliver, schema)
+    own, sent = (_grouped(rows, "block", blocks.metrics["blocks"]) for rows in (blocks.rows, replies))
+    return own.cogroup(sent).applyInArrow(deliver, schema)
 
 
 def key_numbers(keys: np.ndarray) -> np.ndarray:
@@ -225,3 +233,9 @@ def key_totals(numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def once(value: int, rows: int) -> np.ndarray:
     """A column that sums to `value`, by which a shard reports a figure of its own beside its answers."""
     return np.append(value, np.zeros(rows - 1, np.int64))
+
+
+def _grouped(rows: DataFrame, key: str, groups: int) -> GroupedData:
+    """So many groups, in more partitions than the session has if that is needed to give a task only a few."""
+    tasks = groups // _GROUPS_PER_TASK
+    return (rows.repartition(tasks, key) if tasks > parallelism(rows.sparkSession) else rows).groupBy(key)

@@ -14,6 +14,7 @@ summed and looked up in shards, as `blocks` describes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -26,7 +27,7 @@ from pitchcast.llm import blocks
 from pitchcast.llm.batches import Texts, Words, extend_hash, offsets_of, run_sums
 from pitchcast.llm.corpus import ids_and_texts
 from pitchcast.llm.scratch import sparing_disk
-from pitchcast.runtime import snapshot
+from pitchcast.runtime import Snapshot, snapshot
 
 BASE_SMOOTHING = 0.1
 
@@ -66,7 +67,8 @@ def score_texts(
 
     A null or empty text is just its end token. Repeated rows are each counted and scored, and null ids pass through.
     Without training rows only the unknown token is left, so both scores are 0. Other columns are ignored, and an
-    empty table gives no rows. `block_bytes` changes only the plan.
+    empty table gives no rows. `block_bytes` changes only the plan. A very long text is never cut: its block grows with
+    it, and takes some dozen times its size in memory in one task.
     """
     if order < 1 or deleted_one_in < 2:
         raise ValueError("Need an order of at least 1, and at most every second document deleted")
@@ -93,10 +95,10 @@ def score_texts(
             for length in range(1, order + 1)
         ]
         trained, retained = (_Totals(corpus.metrics[part], counts[0].metrics[part]) for part in ("trained", "retained"))
-        weights = _learn_weights(corpus.rows, [count.rows for count in counts], retained)
+        weights = _learn_weights(corpus, [count.rows for count in counts], retained)
 
     answers = [count.rows.select("block", "shard", "trained") for count in counts]
-    scores = blocks.with_answers(corpus.rows, answers, partial(_score_block, trained, weights), _SCORES)
+    scores = blocks.with_answers(corpus, answers, partial(_score_block, trained, weights), _SCORES)
     train_tokens = F.lit(trained.tokens).cast("long").alias("train_tokens")
     return scores.select("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
@@ -211,9 +213,9 @@ def _mixed(estimates: _Estimates, weights: list[np.ndarray], totals: _Totals) ->
     return probability
 
 
-def _learn_weights(corpus: DataFrame, counts: list[DataFrame], retained: _Totals) -> list[np.ndarray]:
+def _learn_weights(corpus: Snapshot, counts: list[DataFrame], retained: _Totals) -> list[np.ndarray]:
     """One pass over the deleted blocks per order. All their tokens are summed into a histogram of bounded size."""
-    deleted = corpus.where(F.col("role") == _DELETED)
+    deleted = replace(corpus, rows=corpus.rows.where(F.col("role") == _DELETED))
     answers = [count.select("block", "shard", "retained").where("length(retained) > 0") for count in counts]
     weights: list[np.ndarray] = []
     for order in range(1, len(counts) + 1):

@@ -84,7 +84,8 @@ def remove_repeated_passages(
 
     A null text is empty, and one shorter than `min_bytes` stays whole. Repeats within a document, or among rows
     that share an id, stay. A null id is neither smaller nor larger than any other, so such a row loses nothing and
-    costs no other row anything. Other columns are ignored, and an empty table gives no rows.
+    costs no other row anything. Other columns are ignored, and an empty table gives no rows. A very long text is never
+    cut: its block grows with it, and takes some dozen times its size in memory in one task.
     """
     if not 8 <= min_bytes <= 480:
         raise ValueError("min_bytes must be from 8 to 480")
@@ -103,7 +104,7 @@ def remove_repeated_passages(
 
         hops = hops_for(counted.metrics["repeated"] * windows_per_run)
         schema = blocks.question_schema("records", "owners")
-        asked = blocks.with_answers(corpus.rows, [frequencies], partial(_send_excerpts, shape, hops[0]), schema)
+        asked = blocks.with_answers(corpus, [frequencies], partial(_send_excerpts, shape, hops[0]), schema)
         topic = blocks.Topic(
             merge=partial(_merge_excerpts, shape),
             reads=("records", "owners"),
@@ -111,7 +112,7 @@ def remove_repeated_passages(
             answers=("repeats",),
         )
         repeats = materialize(blocks.ask_shards(asked, hops, topic))
-    return blocks.with_answers(corpus.rows, [frequencies, repeats], partial(_cut_block, shape), _RESULT)
+    return blocks.with_answers(corpus, [frequencies, repeats], partial(_cut_block, shape), _RESULT)
 
 
 def _text_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

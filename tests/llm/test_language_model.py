@@ -106,6 +106,11 @@ def test_held_out_text_is_likelier_than_under_unigrams_and_than_its_shuffle(make
     assert ordered[2] > ordered[1] / 2 and shuffled[2] < shuffled[1]
 
 
+def test_the_number_of_tasks_follows_the_blocks(make):
+    docs = documents(make, [(number, phrased(number)) for number in range(100)])
+    assert score_texts(docs, F.lit(True), order=1, block_bytes=300).rdd.getNumPartitions() == 25
+
+
 def test_no_training_rows_and_no_rows(make):
     assert rows_of(score_texts(documents(make, [(1, "a b")]), F.lit(False), order=2)) == [(1, 3, 0, 0, 0.0, 0.0)]
     assert rows_of(score_texts(documents(make, []), F.lit(True), order=2)) == []
