@@ -83,7 +83,7 @@ class ByteBpe:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. A stretch or piece that occurs many times is split and merged only once.
 
-        A text is never cut. At worst, if it is a single piece, it takes about 70 bytes of memory for each of its own.
+        A text is never cut. At worst, if it is a single piece, it takes up to 100 bytes of memory for each of its own.
         """
         stretches, per_text = split_stretches(Texts.of(texts))
         pieces, per_stretch = split_pieces(Texts.of(stretches.dictionary), self._classes)

@@ -55,7 +55,7 @@ def find_benchmark_items(
 
     Null and empty texts match nothing. Repeated rows count once, and null ids are reported as null. Other columns are
     ignored, and an empty table on either side gives no rows. A very long text is searched whole within its row, which
-    takes about 30 bytes of the heap for each of its own.
+    takes some dozen times its size on the heap.
     """
     leaks = _leaks(docs, by_shingle_length(benchmark, shingle_words, min_words), threshold, recall)
     return leaks.selectExpr("key.doc_id", "* EXCEPT (key)")

@@ -67,7 +67,7 @@ def scan_licenses(
 
     Null and empty texts match nothing. Repeated rows count once, and a null id or license is reported as null. Other
     columns are ignored, and an empty table gives no rows. A very long text is searched whole within its row, which
-    takes about 30 bytes of the heap for each of its own.
+    takes some dozen times its size on the heap.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and 0 < stride < window and shingle_words > 0):
         raise ValueError("Need a threshold in (0, 1], a recall in (0, 1), overlapping windows and positive shingles")

@@ -81,7 +81,8 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """One row per row of `docs`: `doc_id` and `score`, the model's chance that the text is good.
 
     A null text scores as an empty one, and equal texts score the same. Repeated rows and null ids pass through,
-    other columns are ignored, and an empty table gives no rows.
+    other columns are ignored, and an empty table gives no rows. A very long text is measured whole in one task, which
+    takes about 30 times its size in memory.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -61,7 +61,8 @@ def apply_quality_rules(
     lies below 0, since in a corpus without junk the two multinomials agree and good texts scatter around 0.
 
     A null text is empty: its measures are 0 and it fails. Repeated rows and null ids pass through, other columns are
-    ignored, and an empty table gives no rows.
+    ignored, and an empty table gives no rows. A very long text is measured whole in one task, which takes about 30
+    times its size in memory.
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

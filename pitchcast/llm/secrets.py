@@ -73,7 +73,7 @@ def find_secrets(
 
     `owner` and `repository` name columns of `docs`; null counts as one more value. A null or empty text has no
     secrets. Repeated rows are each reported but counted once. Other columns are ignored, and an empty table gives
-    no rows.
+    no rows. A very long text is searched whole within its row, at a few times its size on the heap.
     """
     scanned, found = _scan(docs, owner, repository, example_owners, example_repositories)
     fields = "start, end, kind, base, secret_sha256, owners, repositories, verdict"

@@ -49,7 +49,8 @@ def near_duplicate_groups(
 
     Null and wordless texts have fingerprint 0, which links like any other, and a tied bit is 0. Repeated rows are
     each reported. A row with a null id joins its group, whose `component_id` is null only if all its ids are. Other
-    columns are ignored, and an empty table gives no rows.
+    columns are ignored, and an empty table gives no rows. A very long text is fingerprinted whole in one task, which
+    takes some dozen times its size in memory.
     """
     prints, labelled = _labelled_fingerprints(docs, shingle_words, max_distance, max_bucket)
     components = materialize(

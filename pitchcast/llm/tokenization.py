@@ -28,7 +28,8 @@ def encode_documents(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """One row per row of `docs`: `doc_id` and the token `ids` of its whole text, without special tokens.
 
     Null and empty texts have no tokens. Of pairs that tie in rank the leftmost merges first. Repeated rows and null
-    ids pass through, other columns are ignored, and an empty table gives no rows.
+    ids pass through, other columns are ignored, and an empty table gives no rows. A very long text is encoded whole in
+    one task, at the cost in memory that `ByteBpe.encode` states.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
