@@ -124,7 +124,8 @@ def _solve_in_shards(
     if not courses:
         return [], set()
     sharded = {course.problem for course in courses}
-    tasks = sum(course.size.shards for course in courses)
+    # Shards are hashed to partitions. Empty ones cost next to nothing, and keep most shards from queueing in one task.
+    tasks = 3 * sum(course.size.shards for course in courses)
     dealt = _deal_pairings(_of_problems(pairings, sharded), teams, search).repartition(tasks, *_SHARD)
     packed = materialize(dealt.groupBy(*_SHARD).applyInArrow(shards.pack_shard, _SHARDS))
     resident = packed.drop("teams").repartition(tasks, *_SHARD).sortWithinPartitions(*_SHARD).persist()

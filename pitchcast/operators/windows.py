@@ -93,7 +93,8 @@ class TrainingWindows:
         daily = self._results.groupBy(*_PAIRING, F.expr("unix_date(date) + 1 AS enters")).agg(
             *(F.expr(f"sum({measure}) AS measure_{place}") for place, measure in enumerate(measures))
         )
-        spans = self._running_sums(self._with_rare_spells(daily), series)
+        dates = self.runs.selectExpr("unix_date(min(date))", "unix_date(max(date))").first()
+        spans = _clipped(self._running_sums(self._with_rare_spells(daily, *dates), series), *dates)
         is_rare = "spell -> unix_date(date) BETWEEN spell.first_day AND spell.last_day"
         labels = (
             f"if(exists({role}_spells, {is_rare}), '{OTHER_TEAM}', string({side})) AS {role}"
@@ -105,11 +106,11 @@ class TrainingWindows:
         )
         return self._meet_runs(spans, _PAIRING).selectExpr("league_id", "date", *labels, *sums)
 
-    def _with_rare_spells(self, pairings: DataFrame) -> DataFrame:
+    def _with_rare_spells(self, pairings: DataFrame, first_day: int, last_day: int) -> DataFrame:
         """Add `host_spells` and `guest_spells`: the few spans of dates in whose windows each team is rare."""
         spells = self._spans(match_sides(self._results), ["team_id"]).where(f"matches < {MIN_APPEARANCES}")
         listed = F.expr("collect_list(struct(first_day, last_day)) AS spells")
-        rare = materialize(spells.groupBy("league_id", "team_id").agg(listed))
+        rare = materialize(_clipped(spells, first_day, last_day).groupBy("league_id", "team_id").agg(listed))
         for role, side in _ROLES.items():
             pairings = pairings.join(rare.toDF("league_id", side, f"{role}_spells"), ["league_id", side], "left")
         return pairings
@@ -119,7 +120,7 @@ class TrainingWindows:
         days, in_turn = self.days, f"(PARTITION BY {', '.join(_PAIRING)}, epoch, heading ORDER BY heading * enters)"
         neighbour = f"lead(enters) OVER {in_turn}"
         epoch = f"int(floor(enters / {days}) * {days}) AS epoch"
-        spans = daily.selectExpr("*", epoch, "explode(array(1, -1)) AS heading").selectExpr(
+        return daily.selectExpr("*", epoch, "explode(array(1, -1)) AS heading").selectExpr(
             *_PAIRING,
             *(f"{role}_spells" for role in _ROLES),
             f"epoch + {days // 2} AS middle",
@@ -131,7 +132,6 @@ class TrainingWindows:
                 for number, (place, decay) in enumerate(series)
             ),
         )
-        return spans.where("first_day <= last_day")
 
     def _totals(self, events: DataFrame, items: Sequence[str], measures: Sequence[str] = ()) -> DataFrame:
         """Whole-number totals per run and item, without pairing runs with single matches."""
@@ -216,3 +216,9 @@ def lump_rare_teams(windows: TrainingWindows, finished: DataFrame) -> DataFrame:
     newcomers = recent_appearances(finished, windows.days).where("matches = 0")
     teams = known.unionByName(newcomers.join(windows.runs, ["league_id", "date"], "left_semi"))
     return teams.withColumn("label", team_label())
+
+
+def _clipped(spans: DataFrame, first_day: int | None, last_day: int | None) -> DataFrame:
+    """The parts of the spans that lie within these days; None sets no limit."""
+    ends = {"first_day": F.greatest("first_day", F.lit(first_day)), "last_day": F.least("last_day", F.lit(last_day))}
+    return spans.withColumns(ends).where("first_day <= last_day")
