@@ -20,6 +20,7 @@ from pitchcast.operators.selection import HAS_SCORE, dated_matches, finished_mat
 from pitchcast.operators.validation import tally
 from pitchcast.operators.windows import TrainingWindows
 from pitchcast.plans.backtest import REPORT_TABLE, RunDocuments, train_runs
+from pitchcast.plans.build import is_staged
 from pitchcast.plans.end_to_end import has_forecasts, pages_to_forecasts, staged_history, staged_runs
 from pitchcast.plans.incremental import update_staging
 from pitchcast.plans.resimulate import resimulate
@@ -46,15 +47,7 @@ def refresh_after_correction(
     if not has_forecasts(warehouse):
         pages_to_forecasts(warehouse, pages.limit(0), [model], start)
 
-    with warehouse.transaction():
-        before = staged_history(warehouse)
-        changes = update_staging(warehouse, pages).where("table_name IN ('match', 'shot')")
-        touched = Scope(changes.selectExpr("try_cast(row_key AS bigint) AS match_id"))
-        if touched.count:
-            states = (_narrowed(history, touched) for history in (before, staged_history(warehouse)))
-            changed = warehouse.append(_PENDING, changed_matches(*states)).select("match_id")
-            outdated = ("base_resimulation", "resimulation", "rejected_shot")
-            concurrently(warehouse.spark, *(partial(warehouse.delete, table, changed) for table in outdated))
+    _land_corrections(warehouse, pages)
     pending = warehouse.read(_PENDING)
     matches = Scope(pending.select("match_id"))
     if matches.count:
@@ -75,6 +68,25 @@ def changed_matches(before: History, after: History) -> DataFrame:
     return changed.selectExpr(*_DAY, "match_id", f"(is_result AND {HAS_SCORE}) IS TRUE AS trains")
 
 
+def _land_corrections(warehouse: Warehouse, pages: DataFrame) -> None:
+    """Update the staged tables, note the matches that changed and drop their resimulations, in one commit.
+
+    The change log tells which matches to compare, unless a stopped ingest has left documents that it knows nothing of.
+    """
+    with warehouse.transaction():
+        before, was_staged = staged_history(warehouse), is_staged(warehouse)
+        changes = update_staging(warehouse, pages).where("table_name IN ('match', 'shot')")
+        states = before, staged_history(warehouse)
+        if was_staged:
+            touched = Scope(changes.selectExpr("try_cast(row_key AS bigint) AS match_id"))
+            if not touched.count:
+                return
+            states = [_narrowed(history, touched) for history in states]
+        changed = warehouse.append(_PENDING, changed_matches(*states)).select("match_id")
+        outdated = "base_resimulation", "resimulation", "rejected_shot"
+        concurrently(warehouse.spark, *(partial(warehouse.delete, table, changed) for table in outdated))
+
+
 def _narrowed(history: History, matches: Scope) -> History:
     return History(matches.of(history.fixtures, "id"), matches.of(history.shots))
 

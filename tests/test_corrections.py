@@ -2,7 +2,7 @@
 
 import pytest
 
-from pitchcast.plans import corrections
+from pitchcast.plans import corrections, ingest
 from pitchcast.plans.end_to_end import pages_to_forecasts
 from pitchcast.sources.warehouse import Warehouse
 from tests.samples import listed_match, page, shot_document
@@ -64,3 +64,10 @@ def test_a_correction_refits_only_what_changed_even_after_a_stop(make, outdated,
     files = {name: set(outdated.read(name).inputFiles()) for name in outdated.names()}
     assert set(rows_of(corrections.refresh_after_correction(outdated, pages), "action", "changed")) == {("kept", 0)}
     assert [name for name in files if set(outdated.read(name).inputFiles()) != files[name]] == ["correction_report"]
+
+
+def test_corrections_that_a_stopped_ingest_has_landed_are_not_lost(make, outdated, finished_runs):
+    with stop_at_call(ingest, "build_staging", 1), pytest.raises(Stopped):
+        ingest.ingest(outdated, make("site_pages", CORRECTED), refresh=True)
+    corrections.refresh_after_correction(outdated, make("site_pages", []))
+    assert_same_runs(outdated, finished_runs[1])
