@@ -27,6 +27,7 @@ from pitchcast.sources.pages import (
     with_page_keys,
     with_season_names,
 )
+from pitchcast.sources.pruning import near_keys
 from pitchcast.sources.schemas import LANDING_KEYS
 from pitchcast.sources.warehouse import Warehouse
 
@@ -110,12 +111,17 @@ def set_pages_aside(warehouse: Warehouse, documents: DataFrame) -> None:
 
 
 class _Fetches:
-    """The `statuses` of some pages, for which only the `new` ones are decoded, and the payloads of chosen ones."""
+    """The `statuses` of some pages, for which only the `new` ones are decoded, and the payloads of chosen ones.
+
+    With the filter `near`, a scan by `fetch_id` skips the row groups that hold none of these pages.
+    """
 
     def __init__(self, warehouse: Warehouse, pages: DataFrame) -> None:
-        self._pages, self._known = pages, None
+        self._pages, self._known, self.near = pages, None, F.lit(True)
         if READ_FETCHES in warehouse:
-            given, read = pages.select(*_FETCH).distinct(), warehouse.read(READ_FETCHES)
+            given = materialize(pages.select(*_FETCH).distinct())
+            self.near = near_keys(given.select("fetch_id"))
+            read = warehouse.read(READ_FETCHES).where(self.near)
             self._known = read.join(given, _FETCH, "left_semi")
             pages = self._pages_of(given.join(read, _FETCH, "left_anti"))
         new = snapshot(extract_documents(pages), count=F.count("*"))
@@ -146,7 +152,7 @@ def _land(warehouse: Warehouse, fetches: _Fetches, refresh: bool, only_changes:
     def choose(table: str, winners: DataFrame) -> Snapshot:
         winners = winners.select(*LANDING_KEYS[table], "fetch_id")
         if only_changes:
-            winners = winners.join(warehouse.read(f"{table}_source"), winners.columns, "left_anti")
+            winners = winners.join(warehouse.read(f"{table}_source").where(fetches.near), winners.columns, "left_anti")
         identified = assign_ids(warehouse, table, winners)
         return snapshot(identified if refresh else identified.where("is_new"), pages=F.count("*"))
 

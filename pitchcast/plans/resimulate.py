@@ -42,9 +42,8 @@ def resimulate(
     season_ids = ids_of_names(warehouse, "base_season", seasons)
     stored = warehouse.read("base_resimulation")
     pending = finished_matches(fixtures, league_ids=league_ids, season_ids=season_ids).select("match_id")
-    if not refresh:
-        pending = pending.join(stored, "match_id", "left_anti")
-    planned = snapshot(assign_ids(warehouse, "base_resimulation", pending), matches=F.count("*"))
+    pending = assign_ids(warehouse, "base_resimulation", pending)
+    planned = snapshot(pending if refresh else pending.where("is_new"), matches=F.count("*"))
     logger.info("Resimulating %(matches)d matches", planned.metrics)
     pending, shots = planned.rows, narrowed_to(shots, planned.rows, "match_id", planned.metrics["matches"])
 

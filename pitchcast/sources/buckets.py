@@ -2,6 +2,9 @@
 
 Spark writes and trusts that layout only for tables in its catalog. So a folder is entered there as an external table
 under a random name for just as long as it takes to write or open it. Dropping such an entry leaves the files alone.
+
+A file's name tells its bucket. So a change writes only its own rows, to a new folder beside the others, and the files
+still in use are opened as one table whose location is a pattern over those folders.
 """
 
 from __future__ import annotations
@@ -15,13 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pitchcast.functions.columns import quoted, sql_text
+from pitchcast.sources.folders import plain_path
 
 # About a hundred megabytes of narrow rows.
 ROWS_PER_BUCKET = 2_000_000
+# The names of so many folders fit in the 4,000 characters that a metastore allows for a location.
+MAX_FOLDERS = 64
 
 
 class Buckets(NamedTuple):
-    """Rows hashed by `key` into `count` files, each sorted by it."""
+    """Rows hashed by `key` into `count` buckets, whose files are each sorted by it."""
 
     key: str
     count: int
@@ -35,17 +41,39 @@ class Buckets(NamedTuple):
         """A partition per bucket. A join on the key keeps these, and `write` then needs no shuffle of its own."""
         return rows.repartition(self.count, self.key)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Each bucket's rows together, in tasks sized by the rows, so that a small change needs no task per bucket."""
+        numbered = rows.selectExpr("*", f"pmod(hash({self.key}), {self.count}) AS _bucket")
+        return numbered.hint("rebalance", "_bucket").drop("_bucket")
+
     def write(self, rows: DataFrame, path: str) -> None:
-        """Write rows that have been `dealt` to a new folder. Others are written rightly too, but to many more files."""
+        """Write `dealt` or `gathered` rows to a new folder. Others are written rightly too, but to many more files."""
         with _catalog_entry(rows.sparkSession) as table:
             rows.write.bucketBy(self.count, self.key).sortBy(self.key).saveAsTable(table, "parquet", path=path)
 
-    def read(self, spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    def read(self, spark: SparkSession, schema: StructType, paths: list[str]) -> DataFrame:
+        """Open written folders that lie side by side, or single files of them.
+
+        More than `MAX_FOLDERS` are read as plain Parquet, which gives the same rows but spares no shuffle.
+        """
+        plain = spark.read.schema(schema).parquet(*paths)
+        files = [plain_path(file).rsplit("/", 2) for file in plain.inputFiles()]
+        folders = {folder for _, folder, _ in files}
+        if not 0 < len(folders) <= MAX_FOLDERS:
+            return plain
+        reader, path = spark.read, f"{files[0][0]}/{_any_of(folders)}"
+        if any(each.endswith(".parquet") for each in paths):
+            reader = reader.option("pathGlobFilter", _any_of({name for _, _, name in files}))
         columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
         layout = f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.count} BUCKETS"
         with _catalog_entry(spark) as table:
             spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION {sql_text(path)}")
-            return spark.table(table)
+            return reader.table(table)
+
+
+def _any_of(names: set[str]) -> str:
+    listed = ",".join(sorted(names))
+    return listed if len(names) == 1 else f"{{{listed}}}"
 
 
 @contextmanager

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast import __version__
+from pitchcast.runtime import materialize
 from pitchcast.sources.schemas import LANDING_KEYS
 from pitchcast.sources.warehouse import Warehouse
 
@@ -21,13 +22,16 @@ _ID_LANES = 1024
 
 
 def assign_ids(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
-    """Add `id` and `is_new` to rows with distinct keys: the stored id, or one above all ids in use."""
-    key = LANDING_KEYS[table]
-    stored = warehouse.read(table).groupBy(*key).agg(F.expr("min(id) AS stored_id"))
-    column, users = _ID_USERS.get(table, ("id", ()))
-    used_elsewhere = (warehouse.read(user).select(column) for user in users if user in warehouse)
-    in_use = reduce(DataFrame.union, used_elsewhere, warehouse.read(table).select("id"))
-    highest = in_use.selectExpr("greatest(max(id), 0)").scalar()
+    """Add `id` and `is_new` to rows with distinct keys: the stored id, or one above all ids in use.
+
+    Of a table of documents, only the row groups near these keys are read, and those with ids above the last landed.
+    """
+    key, nearby = LANDING_KEYS[table], warehouse.read(table)
+    if table in warehouse and "json" in nearby.columns:
+        rows = materialize(rows)
+        nearby = warehouse.read_near(table, rows.select(*key))
+    stored = nearby.groupBy(*key).agg(F.expr("min(id) AS stored_id"))
+    highest = _highest_id(warehouse, table)
     return (
         rows.join(stored, key, "left")
         .withColumns({"id": F.coalesce("stored_id", highest + new_id(key)), "is_new": F.isnull("stored_id")})
@@ -51,7 +55,12 @@ def land_documents(
     """Store rows of `id`, key and `json` under this writer's version; with `refresh` they replace stored ones."""
     key = LANDING_KEYS[table]
     stamped = documents.selectExpr("id", *key, "json", f"'{__version__}' AS version")
-    return warehouse.upsert(table, stamped, key, in_order) if refresh else warehouse.append(table, stamped, in_order)
+    store = partial(warehouse.upsert, key=key) if refresh else warehouse.append
+    with warehouse.transaction():
+        landed = store(table, stamped, in_order=in_order)
+        (highest,) = landed.selectExpr(f"greatest(max(id), {warehouse.marked(_id_mark(table), 0)})").first()
+        warehouse.mark(_id_mark(table), highest)
+    return landed
 
 
 def register_names(warehouse: Warehouse, table: str, names: DataFrame) -> DataFrame:
@@ -77,3 +86,15 @@ def verify_keys(warehouse: Warehouse, table: str, written: DataFrame) -> None:
     stored = written.select(*key).join(warehouse.read_near(table, written.select(*key)), key, "left")
     if wrong := stored.groupBy(*key).agg(F.expr("count(id) AS copies")).where("copies != 1").first():
         raise ValueError(f"{table} does not hold a key exactly once: {wrong.asDict()}")
+
+
+def _highest_id(warehouse: Warehouse, table: str) -> Column:
+    """The mark is only a floor for the scan, so the ids of adopted rows and of other writers count too."""
+    floor, (column, users) = warehouse.marked(_id_mark(table), 0), _ID_USERS.get(table, ("id", ()))
+    used_elsewhere = (warehouse.read(user).select(column) for user in users if user in warehouse)
+    in_use = reduce(DataFrame.union, used_elsewhere, warehouse.read(table).select("id"))
+    return in_use.where(f"id > {floor}").selectExpr(f"coalesce(max(id), {floor})").scalar()
+
+
+def _id_mark(table: str) -> str:
+    return f"highest_id:{table}"

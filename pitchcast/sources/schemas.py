@@ -66,7 +66,11 @@ LAYOUTS = {
     "page_document": ("left(doc_key, length(doc_key) - 3)", ["kind", "doc_key"]),
 }
 # Keys that are looked up in small batches and are too many for Parquet's dictionaries, so they get a Bloom filter.
-BLOOM_KEYS = {**dict.fromkeys(_MATCH_TABLES, "match_id"), "rejected_page": "fetch_id", "page_document": "doc_key"}
+BLOOM_KEYS = {
+    **dict.fromkeys(_MATCH_TABLES, "match_id"),
+    **dict.fromkeys(["rejected_page", "page_status", "base_shots_source"], "fetch_id"),
+    "page_document": "doc_key",
+}
 
 # The provider sends every number as a JSON string, so its documents are read as text and typed afterwards.
 _TEAM = "struct<id: string, title: string, short_title: string>"

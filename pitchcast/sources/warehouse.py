@@ -43,11 +43,12 @@ class Warehouse:
     """The named tables and progress marks below one root folder.
 
     Rows for a table in `LAYOUTS` are arranged by its key as they are written. A writer that has done so itself,
-    before its rows grew large, passes `in_order` to save the shuffle.
+    before its rows grew large, passes `in_order` to save the shuffle. With `tidy_streams`, streams call
+    `drop_superseded` after each batch; no batch job may then use this object while they run.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, tidy_streams: bool = False) -> None:
+        self.spark, self.tidy_streams = spark, tidy_streams
         self._commits = Folder(spark, f"{root}/_commits")
         self.root = self._commits.uri.removesuffix("/_commits")
         self._version = self._latest_version()
@@ -67,8 +68,8 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The table as it is now. A declared table that was never written is empty."""
         if name in self:
-            if buckets := self._state["tables"][name].get("buckets"):
-                return Buckets(*buckets).read(self.spark, self._schema(name), *self._paths(name))
+            if buckets := self._buckets(name):
+                return buckets.read(self.spark, self._schema(name), self._paths(name))
             return self._scan(self._schema(name), self._paths(name))
         if declared := (TABLES | JOB_TABLES).get(name):
             return empty_table(self.spark, StructType.fromDDL(declared))
@@ -105,10 +106,10 @@ class Warehouse:
         return self._scan(rows.schema, [path])
 
     def replace_in_buckets(self, name: str, rows: DataFrame, buckets: Buckets) -> DataFrame:
-        """Like `replace`, but until the table is next changed, readers need no shuffle to group or join by the key."""
+        """Like `replace`, but readers need no shuffle to group or join by the key, also after rows come and go."""
         path = self._new_folder(name)
         buckets.write(rows, path)
-        self._set("tables", name, {"schema": rows.schema.jsonValue(), "paths": [path], "buckets": list(buckets)})
+        self._set_table(name, rows.schema, [path], buckets)
         return self.read(name)
 
     def replace_all(self, **tables: DataFrame) -> list[DataFrame]:
@@ -120,8 +121,8 @@ class Warehouse:
         """Add `rows` without touching the stored ones. Returns the added rows as stored."""
         if name not in self:
             return self.replace(name, rows, in_order)
-        path = self._write(name, self._aligned(name, rows), in_order)
-        self.attach(name, path)
+        path = self._write_more(name, rows, in_order)
+        self._set_paths(name, [*self._paths(name), path])
         return self._scan(self._schema(name), [path])
 
     def append_missing(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
@@ -137,16 +138,15 @@ class Warehouse:
         """Replace all stored rows that share a key with `rows`. Returns the new rows as stored."""
         if name not in self:
             return self.replace(name, rows, in_order)
-        schema = self._schema(name)
-        path = self._write(name, self._aligned(name, rows), in_order)
-        written = self._scan(schema, [path])
-        self._set_table(name, schema, [*self._paths_without(name, written.select(*key)), path])
+        path = self._write_more(name, rows, in_order)
+        written = self._scan(self._schema(name), [path])
+        self._set_paths(name, [*self._paths_without(name, written.select(*key)), path])
         return written
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Take the rows that match a row of `keys`, in all its columns, out of the table."""
         if name in self:
-            self._set_table(name, self._schema(name), self._paths_without(name, keys))
+            self._set_paths(name, self._paths_without(name, keys))
 
     def mark(self, name: str, value: Any) -> None:
         """Record a small JSON value, such as a job's progress, together with the tables."""
@@ -205,8 +205,16 @@ class Warehouse:
         with self.transaction():
             self._state[section][name] = value
 
-    def _set_table(self, name: str, schema: StructType, paths: list[str]) -> None:
-        self._set("tables", name, {"schema": schema.jsonValue(), "paths": paths})
+    def _set_table(self, name: str, schema: StructType, paths: list[str], buckets: Buckets | None = None) -> None:
+        layout = {"buckets": list(buckets)} if buckets else {}
+        self._set("tables", name, {"schema": schema.jsonValue(), "paths": paths, **layout})
+
+    def _set_paths(self, name: str, paths: list[str]) -> None:
+        self._set_table(name, self._schema(name), paths, self._buckets(name))
+
+    def _buckets(self, name: str) -> Buckets | None:
+        layout = self._state["tables"][name].get("buckets")
+        return Buckets(*layout) if layout else None
 
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._state["tables"][name]["schema"])
@@ -228,6 +236,15 @@ class Warehouse:
         rows.write.options(**options, **(_DOCUMENT_OPTIONS if "json" in rows.columns else {})).parquet(path)
         return path
 
+    def _write_more(self, name: str, rows: DataFrame, in_order: bool = False) -> str:
+        """Write rows for a stored table, in its columns and in its buckets if it has any."""
+        rows, buckets = self._aligned(name, rows), self._buckets(name)
+        if buckets is None:
+            return self._write(name, rows, in_order)
+        path = self._new_folder(name)
+        buckets.write(buckets.gathered(rows), path)
+        return path
+
     def _new_folder(self, name: str) -> str:
         folder = ScratchFolder(self.spark, f"{self.root}/{name}", "rows")
         self._written.append(folder)
@@ -257,7 +274,7 @@ class Warehouse:
         broken_up = [path for path in paths if _one_spelling(path) in holders]
         beside = {plain_path(file) for file in self._scan(schema, broken_up).inputFiles()} - touched
         survivors = self._scan(schema, sorted(touched)).join(keys, keys.columns, "left_anti").select(*schema.names)
-        return [*sorted(set(paths) - set(broken_up) | beside), self._write(name, survivors)]
+        return [*sorted(set(paths) - set(broken_up) | beside), self._write_more(name, survivors)]
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last one however many there are."""

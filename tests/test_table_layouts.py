@@ -8,10 +8,11 @@ import pytest
 
 from pitchcast.operators import resimulation, selection
 from pitchcast.queries import staging
-from pitchcast.sources import pruning
+from pitchcast.sources import buckets, pruning
+from pitchcast.sources.landing import assign_ids, land_documents
 from pitchcast.sources.pruning import bloom_filter_options, near_keys
 from pitchcast.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 ROWS, ROW_GROUP = 400_000, 10_000
 
@@ -83,3 +84,49 @@ def test_staged_shots_are_summed_and_resimulated_without_being_shuffled(spark, d
 
     warehouse.append("shot", plain.limit(3))
     assert warehouse.read("shot").groupBy("match_id").count().count() == matches.count()
+
+
+def test_buckets_outlast_appends_upserts_and_deletes(spark, warehouse, monkeypatch):
+    def shots(first, last):
+        return spark.range(first, last).selectExpr("id", "nullif(id DIV 10, 99) AS match_id")
+
+    def per_match():
+        return Warehouse(spark, warehouse.root).read("shot").groupBy("match_id").count()
+
+    layout = buckets.Buckets("match_id", 8)
+    before = set(warehouse.replace_in_buckets("shot", layout.dealt(shots(0, 1000)), layout).inputFiles())
+    warehouse.upsert("shot", shots(70, 73), ["match_id"])
+    assert len(before - set(warehouse.read("shot").inputFiles())) == 1
+    warehouse.append("shot", shots(980, 1005))
+    warehouse.append_missing("shot", shots(1000, 1012), ["match_id"])
+    warehouse.append("shot", shots(0, 0))
+    warehouse.delete("shot", shots(0, 1).select("match_id"))
+
+    expected = dict.fromkeys(range(1, 98), 10) | {7: 3, 98: 20, None: 20, 100: 5, 101: 2}
+    for tidy in (lambda: None, warehouse.drop_superseded):
+        tidy()
+        assert "Exchange" not in plan_of(per_match())
+        assert dict(counts := rows_of(per_match())) == expected and len(counts) == len(expected)
+        assert warehouse.read("shot").where("match_id IN (7, 98)").count() == 23
+
+    monkeypatch.setattr(buckets, "MAX_FOLDERS", 2)
+    assert "Exchange" in plan_of(per_match()) and dict(rows_of(per_match())) == expected
+
+
+def test_new_documents_get_their_ids_without_a_scan_of_the_stored_ones(spark, make, warehouse):
+    def documents(first, last):
+        return spark.range(first, last).selectExpr("id", "id AS match_id", "'{}' AS json")
+
+    def ids_and_filters():
+        identified = assign_ids(warehouse, "base_shots", make("match_id bigint", [(5,), (10**6,)]))
+        return dict(rows_of(identified, "match_id", "id")), re.findall(r"PushedFilters: \[(.*)\]", plan_of(identified))
+
+    land_documents(warehouse, "base_shots", documents(1, 5001), refresh=False)
+    land_documents(warehouse, "base_shots", documents(1, 3), refresh=True)
+    ids, pushed = ids_and_filters()
+    assert ids[5] == 5 and ids[10**6] > 5000
+    assert any("GreaterThan(id,5000)" in scan for scan in pushed)
+    assert any("In(match_id, [1000000,5])" in scan for scan in pushed)
+
+    warehouse.append("base_shots", documents(90_000, 90_001).selectExpr("*", "'another writer' AS version"))
+    assert ids_and_filters()[0][10**6] > 90_000
