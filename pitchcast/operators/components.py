@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +17,33 @@ def component_labels(links: DataFrame) -> DataFrame:
     inside a merged node vanish. Fresh hashes shrink any graph by a constant share, so even a long chain needs
     only a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis").
     """
-    merges, remaining = [], _distinct_links(links)
-    while remaining.metrics["links"] or not merges:
-        merges.append(snapshot(_merge_neighbours(remaining.rows, seed=len(merges)), nodes=F.count("*")))
-        remaining = _contracted(remaining.rows, merges[-1].rows, merges[-1].metrics["nodes"])
+    with scratch_scope() as keep:
+        merges, _ = contract(_distinct_links(links).rows)
+        *earlier, last = map(keep, merges)
+    return followed_labels(earlier, last.rows, last.metrics["nodes"])
+
 
-    labels = merges[-1].rows
-    for later, earlier in pairwise(reversed(merges)):
+def contract(links: DataFrame, until: int = 0) -> tuple[list[Snapshot], Snapshot]:
+    """The passes of `component_labels`, at least one, until at most so many links are left between merged nodes.
+
+    Returns each pass's `node` and `label`, and the links that are left. `links` is read several times.
+    """
+    merges, remaining = [], None
+    while remaining is None or remaining.metrics["links"] > until:
+        merges.append(snapshot(_merge_neighbours(links, seed=len(merges)), nodes=F.count("*")))
+        spent, remaining = remaining, _contracted(links, merges[-1].rows, merges[-1].metrics["nodes"])
+        links = remaining.rows
+        if spent is not None:
+            spent.folder.discard()
+    return merges, remaining
+
+
+def followed_labels(merges: list[Snapshot], labels: DataFrame, count: int) -> DataFrame:
+    """Hand the `labels` of at most `count` nodes that were left after `merges` back to all that were merged."""
+    for merge in reversed(merges):
         final = labels.selectExpr("node AS label", "label AS final")
-        labels = lookup_join(earlier.rows, final, later.metrics["nodes"], ["label"], ["node"], "left")
-        labels = labels.selectExpr("node", "coalesce(final, label) AS label")
+        followed = lookup_join(merge.rows, final, count, ["label"], ["node"], "left")
+        labels, count = followed.selectExpr("node", "coalesce(final, label) AS label"), merge.metrics["nodes"]
     return labels
 
 
@@ -96,9 +111,11 @@ def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
 
 def _contracted(links: DataFrame, merge: DataFrame, nodes: int) -> Snapshot:
     """The links between the labels that `merge` gives to at most so many nodes. A hub's links are split among tasks."""
+    moved = links
     for end, other in (("a", "b"), ("b", "a")):
-        links = lookup_join(links, merge.toDF(end, f"new_{end}"), nodes, [end], [other])
-    return _distinct_links(links.selectExpr("new_a AS a", "new_b AS b"))
+        degrees = links.groupBy(end).count()
+        moved = lookup_join(moved, merge.toDF(end, f"new_{end}"), nodes, [end], [other], sizes=degrees)
+    return _distinct_links(moved.selectExpr("new_a AS a", "new_b AS b"))
 
 
 def _distinct_links(links: DataFrame) -> Snapshot:

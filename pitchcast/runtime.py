@@ -92,12 +92,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """On leaving, remove the scratch folders made inside. DataFrames that read them must not be used afterwards."""
+def scratch_scope() -> Iterator[Callable[[Snapshot], Snapshot]]:
+    """On leaving, remove the scratch folders made inside. DataFrames that read them must not be used afterwards.
+
+    Yields a function that keeps a snapshot made inside, by handing it to the enclosing scope.
+    """
     made: list[ScratchFolder] = []
+    enclosing = _scope.get()
+
+    def keep(result: Snapshot) -> Snapshot:
+        made.remove(result.folder)
+        if enclosing is not None:
+            enclosing.append(result.folder)
+        return result
+
     token = _scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _scope.reset(token)
         for folder in made:

@@ -38,6 +38,8 @@ def write_batches(
         with scratch_scope(), warehouse.transaction():
             apply(batch)
             warehouse.mark(progress, number)
+        if warehouse.tidy_streams:
+            warehouse.drop_superseded()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -34,6 +34,15 @@ def test_a_late_or_unusable_page_never_replaces_a_newer_one(deliver, warehouse):
     assert rows_of(warehouse.read("rejected_page"), "fetch_id") == [(7,)]
 
 
+def test_a_tidy_stream_leaves_only_the_files_that_its_tables_use(spark, deliver, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "tidy"), tidy_streams=True)
+    for hour in (1, 2):
+        pages.land_pages(deliver("site_pages", [page(hour, "match/1", {}, hour=hour)]), warehouse).awaitTermination()
+    documents = warehouse.read("page_document")
+    assert rows_of(documents, "fetch_id") == [(2,)]
+    assert len(list(tmp_path.glob("tidy/page_document/*/*.parquet"))) == len(documents.inputFiles())
+
+
 def test_a_late_page_counts_once_in_the_hour_of_its_fetch(deliver, warehouse):
     early = page(1, "match/1", {}, hour=1)
     for delivery in ([early, page(2, "team/1", None, hour=23)], [early, page(3, "match/1", None, hour=1)]):

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from pitchcast.runtime import concurrently, materialize, scratch_scope
+from pitchcast.runtime import concurrently, materialize, scratch_scope, snapshot
 from pitchcast.sources.folders import plain_path
 from pitchcast.sources.landing import assign_ids, ids_of_names, register_names, verify_keys
 from pitchcast.sources.warehouse import Warehouse
@@ -143,6 +143,15 @@ def test_a_scratch_scope_removes_its_own_snapshots_only(spark, make):
     assert outside.count() == 1
 
 
+def test_a_kept_snapshot_lasts_as_long_as_the_enclosing_scope(make):
+    with scratch_scope():
+        with scratch_scope() as keep:
+            step = materialize(make(PAIRS, [(1, "a")]))
+            result = keep(snapshot(step)).rows
+        assert result.count() == 1 and not any(file.exists() for file in local_files(step))
+    assert not any(file.exists() for file in local_files(result))
+
+
 def test_new_names_get_distinct_ids_above_all_that_are_in_use(make, warehouse):
     warehouse.replace("base_league", make("base_league", [(7, "known")]))
     warehouse.replace("base_matches", make("base_matches", [(1, 5000, 1, "[]", "v")]))
