@@ -16,6 +16,7 @@ from pitchcast.plans import backlog, backtest, build, corrections, end_to_end, g
 from pitchcast.plans.audit import audit_warehouse
 from pitchcast.plans.ingest import ingest
 from pitchcast.plans.migrate import migrate
+from pitchcast.plans.model_output import FLAT_TABLES, update_model_output
 from pitchcast.plans.resimulate import resimulate
 from pitchcast.runtime import build_session, scratch_scope
 from pitchcast.sources.schemas import RUN_KEY, TABLES
@@ -55,6 +56,11 @@ def _update(warehouse: Warehouse, options: argparse.Namespace) -> None:
     incremental.change_summary(warehouse, changes).groupBy("table_name", "action").count().sort("table_name").show()
 
 
+def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    documents = warehouse.spark.read.schema(TABLES[options.table]).parquet(options.path)
+    update_model_output(warehouse, options.table, documents).groupBy("action").count().show()
+
+
 def _backlog(warehouse: Warehouse, options: argparse.Namespace) -> None:
     warehouse.replace("fetch_backlog", backlog.fetch_backlog(warehouse)).groupBy("kind", "reason").count().show()
 
@@ -160,6 +166,9 @@ def _parser() -> argparse.ArgumentParser:
     command("migrate", _migrate, "create the landing tables or bring them to the current schema")
     command("ingest", _ingest, "land stored pages and stage them", "pages", "--leagues", "--seasons", "--refresh")
     command("update", _update, "land newer pages and restage only what they change", "pages")
+    load = command("load", _load, "land delivered runs or resimulations and flatten only those that changed")
+    load.add_argument("table", choices=FLAT_TABLES)
+    load.add_argument("path")
     command("backlog", _backlog, "list the documents that the next crawl should fetch")
     command("build", _build, "rebuild the derived tables").add_argument("--groups", nargs="+", choices=build.GROUPS)
     rebuild = command("rebuild", _rebuild, "rebuild one derived table", "--dependants", "--full-refresh")

@@ -9,7 +9,7 @@ from pitchcast.functions.columns import bool_to_text
 from pitchcast.functions.dates import now_utc
 from pitchcast.functions.text import surrogate_key
 from pitchcast.operators import reshape, selection, staging, validation
-from pitchcast.plans import backfill, build, incremental
+from pitchcast.plans import backfill, build, incremental, model_output
 from pitchcast.queries.landing import PAGE_TABLES
 from pitchcast.runtime import concurrently, materialize
 from pitchcast.sources.schemas import LANDING_KEYS, RUN_KEY
@@ -116,6 +116,16 @@ def update_staged_tables(spark: SparkSession, data_dir: str, warehouse_dir: str
     return incremental.change_summary(warehouse, changes)
 
 
+def update_forecast_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Take the folder's saved runs into the warehouse, and redo only the scorelines and outcomes of those that differ.
+
+    Returns the outcome table with each run's `action`; a run that was not delivered is 'kept'.
+    """
+    warehouse = open_warehouse(spark, warehouse_dir, data_dir, ["backtest_scoreline"])
+    actions = model_output.update_model_output(warehouse, "base_backtest", read_table(spark, data_dir, "base_backtest"))
+    return warehouse.read("backtest_outcome").join(actions, RUN_KEY, "left").fillna("kept", ["action"])
+
+
 def rebuild_from_scratch(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the scoreline and outcome tables from the saved runs, and say how each run's rows had drifted."""
     warehouse = open_warehouse(spark, warehouse_dir, data_dir, ["base_backtest", "backtest_scoreline"])

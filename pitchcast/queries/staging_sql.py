@@ -88,6 +88,14 @@ SELECT league_id, model, date, action,
 FROM ({LOADED_SCORELINES}) GROUP BY ALL
 """
 
+UPDATE_FORECAST_TABLES = f"""
+WITH updated AS (
+    SELECT *, 'kept' AS action FROM backtest_scoreline ANTI JOIN base_backtest USING (league_id, model, date)
+    UNION ALL
+    SELECT *, 'inserted' FROM ({STAGE_BACKTEST_SCORELINE}))
+{outcomes_of("updated", "action")}
+"""
+
 REBUILD_FROM_SCRATCH = f"""
 WITH rebuilt AS ({STAGE_BACKTEST_SCORELINE}),
 listed AS (
