@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast.functions.columns import quoted
+from pitchcast.llm.band_search import screened
 from pitchcast.llm.corpus import ids_and_texts
 from pitchcast.llm.shingles import let
+from pitchcast.runtime import snapshot
 
 # Hexadecimal hashes below this one end their section.
 _SECTION_END = "2"
@@ -71,6 +73,39 @@ def likeness(tree: str, other: str) -> Column:
     return F.expr(f"if({tree}.root = {other}.root, 1D, 2 * {shared} / ({tree}.n_chars + {other}.n_chars))")
 
 
+def compare_crawls(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each `doc_id` of two stored results of `fingerprint_documents`, with its `status` and `likeness`.
+
+    The status is 'added', 'removed', 'unchanged' or 'changed', and the first two have a likeness of 0. It is told from
+    the roots alone. Only the trees of changed documents are then shuffled, and returned as `before` and `after` for
+    `locate_edits`; other rows have nulls there.
+
+    Rows without an id or a tree take no part. Of a crawl's rows with one id, the smallest root counts, so repeats never
+    multiply. Other columns are ignored, and against an empty crawl everything is added or removed.
+    """
+    crawls = {
+        side: crawl.selectExpr("doc_id", f"tree.root AS {side}_root", f"tree AS {side}").where(
+            f"doc_id IS NOT NULL AND {side}_root IS NOT NULL"
+        )
+        for side, crawl in (("before", before), ("after", after))
+    }
+    roots = crawls["before"].drop("before").unionByName(crawls["after"].drop("after"), allowMissingColumns=True)
+    status = """CASE WHEN before_root IS NULL THEN 'added' WHEN after_root IS NULL THEN 'removed'
+        WHEN before_root = after_root THEN 'unchanged' ELSE 'changed' END AS status"""
+    per_document = roots.groupBy("doc_id").agg(*(F.expr(f"min({side}_root) AS {side}_root") for side in crawls))
+    judged = snapshot(per_document.selectExpr("*", status), changed=F.expr("count_if(status = 'changed')"))
+
+    changed = opened = judged.rows.where("status = 'changed'")
+    for side, crawl in crawls.items():
+        key = ["doc_id", f"{side}_root"]
+        trees, wanted = (rows.withColumn("band", F.xxhash64(*key)) for rows in (crawl, changed))
+        opened = opened.join(screened(trees, wanted, judged.metrics["changed"]).drop("band").dropDuplicates(key), key)
+    opened = opened.select("doc_id", "status", likeness("before", "after").alias("likeness"), "before", "after")
+    others = judged.rows.where("status != 'changed'")
+    others = others.selectExpr("doc_id", "status", "if(status = 'unchanged', 1D, 0D) AS likeness")
+    return opened.unionByName(others, allowMissingColumns=True)
+
+
 def locate_edits(versions: DataFrame, before: str = "before", after: str = "after") -> DataFrame:
     """The paragraphs that were 'removed' from the tree `before` or 'added' in the tree `after`, as their `change`.
 

@@ -5,7 +5,7 @@ from hashlib import sha256
 import pytest
 
 from pitchcast.llm import queries
-from pitchcast.llm.merkle import fingerprint_documents, likeness, locate_edits, merkle_tree
+from pitchcast.llm.merkle import compare_crawls, fingerprint_documents, likeness, locate_edits, merkle_tree
 from tests.llm.corpora import documents, in_order, odd_rows, prose, stored_rows
 from tests.support import plan_of, rows_of
 
@@ -113,3 +113,23 @@ def test_edits_of_repeated_rows_null_ids_moved_paragraphs_and_missing_trees(make
         (None, "removed", 0, 1),
     ]
     assert locate_edits(trees(make, [])).isEmpty() and fingerprint_documents(documents(make, [])).isEmpty()
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_two_crawls_are_compared_by_roots_and_only_changed_trees_are_opened(make, request, large):
+    if large:
+        request.getfixturevalue("no_broadcasts")
+    rows = random_versions(60)
+    old = [(doc_id, text) for doc_id, text, _ in rows] + [(-1, "gone"), (-3, None), (None, "a"), *30 * [(-4, "x")]]
+    new = [(doc_id, text) for doc_id, _, text in rows] + [(-2, "new"), (-3, ""), (None, "b"), (-4, "x\ny"), (-4, "z")]
+    before, after, nothing = (fingerprint_documents(documents(make, crawl)) for crawl in (old, new, []))
+    compared = compare_crawls(before.selectExpr("*", "1 AS status", "2 AS band"), after)
+
+    rows += [(-3, "", ""), (-4, "x", min("x\ny", "z", key=plain_root))]
+    expected = [(n, "unchanged" if a == b else "changed", pytest.approx(plain_likeness(a, b))) for n, a, b in rows]
+    expected += [(-1, "removed", 0), (-2, "added", 0)]
+    assert rows_of(compared, "doc_id", "status", "likeness") == sorted(expected)
+    assert compared.where("(status = 'changed') != (before IS NOT NULL AND after IS NOT NULL)").isEmpty()
+    assert rows_of(locate_edits(compared)) == rows_of(locate_edits(trees(make, rows)))
+    assert rows_of(compare_crawls(nothing, after).select("status").distinct()) == [("added",)]
+    assert compare_crawls(nothing, nothing).isEmpty()
