@@ -11,7 +11,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchcast.functions.columns import quoted
@@ -21,6 +22,7 @@ from pitchcast.llm.vectors import is_usable
 
 # A variance below this share of the total is rounding error.
 _NEGLIGIBLE = 1e-12
+_SAVED = "count bigint, totals array<double>, variance double, variances array<double>, components array<double>"
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,18 @@ class Whitening:
         """What a centred row is multiplied by. A component without variance gives 0."""
         return self.components / np.sqrt(np.where(self.variances > 0, self.variances, np.inf))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fit to a new Parquet folder, so that later vectors and queries can be put in the same space."""
+        fields = vars(self) | {"components": self.components.ravel()}
+        spark.createDataFrame(pa.table({name: [value] for name, value in fields.items()}), _SAVED).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """The fit that `save` wrote, to the last bit."""
+        count, totals, variance, variances, components = spark.read.schema(_SAVED).parquet(path).first()
+        components = np.reshape(components, (len(totals), len(variances)))
+        return cls(count, np.array(totals), variance, np.array(variances), components)
+
 
 def fit_whitening(embeddings: DataFrame, components: int | None = None, distinct: bool = True) -> Whitening:
     """Find the leading `components`, or all, of the covariance of the `embedding` column, with divisor n.

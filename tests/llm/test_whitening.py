@@ -94,6 +94,15 @@ def test_odd_rows_and_clashing_columns(make):
     assert identity_error(whitened) < 1e-12 < 1 < identity_error(table)
 
 
+@pytest.mark.parametrize("count", [0, 30])
+def test_a_saved_fit_is_read_back_exactly(spark, make, tmp_path, count):
+    vectors = np.random.default_rng(4).normal(size=(count, 5)).tolist()
+    model = fit_whitening(make(EMBEDDINGS, [(0, vector, 0) for vector in vectors]), components=3)
+    model.save(spark, path := str(tmp_path / "fit"))
+    loaded = Whitening.load(spark, path)
+    assert all(np.array_equal(value, getattr(loaded, name)) for name, value in vars(model).items())
+
+
 def test_tied_and_missing_variances(make):
     square = [(1, [x, y, 5.0], 0) for x in (-1.0, 1.0) for y in (-1.0, 1.0)]
     model = fit_whitening(make(EMBEDDINGS, square))
