@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast.operators.skew import fits_broadcast, lookup_join
-from pitchcast.runtime import Snapshot, materialize, snapshot
+from pitchcast.runtime import Snapshot, materialize, scratch_scope, snapshot
 
 # The filter is broadcast as pages of 64-bit words, 32 MiB at most. Up to 16 million entries it passes under 1 % of
 # the bands that are not in the index. Beyond that it passes more of them, and still every one that is.
@@ -26,10 +26,11 @@ def find_candidates(signatures: DataFrame, index: DataFrame, entries: int) -> Sn
 
     `signatures` has `key` and `band`. `index` has at most `entries` rows of `band` and the columns to be retrieved.
     """
-    if not fits_broadcast(entries):
-        signatures = materialize(possible_members(signatures, index, entries).distinct())
-    collisions = lookup_join(signatures, index, entries, ["band"], ["key"])
-    return snapshot(collisions.drop("band").distinct(), pairs=F.count("*"))
+    with scratch_scope() as keep:
+        if not fits_broadcast(entries):
+            signatures = materialize(possible_members(signatures, index, entries).distinct())
+        collisions = lookup_join(signatures, index, entries, ["band"], ["key"])
+        return keep(snapshot(collisions.drop("band").distinct(), pairs=F.count("*")))
 
 
 def possible_members(signatures: DataFrame, index: DataFrame, entries: int, how: str = "left_semi") -> DataFrame:

@@ -7,10 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pitchcast.operators.skew import lookup_join
-from pitchcast.runtime import snapshot
+from pitchcast.operators.components import contract, followed_labels
 
 # Two longs a link, so the task that ends the contraction holds 16 MB of them at most.
 MAX_TASK_LINKS = 1_000_000
@@ -41,29 +39,9 @@ def label_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS) ->
     graph by a constant share. Passes repeat until the links left between merged nodes are counted to be at most
     `max_task_links`. One task then contracts that remainder, which saves the long tail of nearly empty passes.
     """
-    merges = []
-    while True:
-        order = f"xxhash64(neighbour, {len(merges)})"
-        around = links.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, neighbour)")
-        merge = snapshot(around.groupBy("node").agg(F.expr(f"min_by(neighbour, {order}) AS label")), nodes=F.count("*"))
-        merges.append(merge)
-        moved = links
-        for end in "ab":
-            renamed, degrees = merge.rows.toDF(end, f"new_{end}"), links.groupBy(end).count()
-            moved = lookup_join(moved, renamed, merge.metrics["nodes"], [end], ["a", "b"], sizes=degrees)
-        left = moved.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        remainder = snapshot(left.distinct(), links=F.count("*"))
-        links = remainder.rows
-        if remainder.metrics["links"] <= max_task_links:
-            break
-
-    labels, known = links.coalesce(1).mapInArrow(_contract, "node long, label long"), remainder.metrics["links"]
-    for merge in reversed(merges):
-        later = labels.selectExpr("node AS label", "label AS final")
-        followed = lookup_join(merge.rows, later, known, ["label"], ["node"], "left")
-        labels = followed.selectExpr("node", "coalesce(final, label) AS label")
-        known = merge.metrics["nodes"]
-    return labels
+    merges, remainder = contract(links, until=max_task_links)
+    labels = remainder.rows.coalesce(1).mapInArrow(_contract, "node long, label long")
+    return followed_labels(merges, labels, remainder.metrics["links"])
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -50,3 +50,12 @@ def join_on_key(docs: DataFrame, verdicts: DataFrame, verdict_count: int, how: s
     if how in ("left", "left_anti"):
         joined = joined.unionByName(possible_members(rows, index, verdict_count, "left_anti"), allowMissingColumns=True)
     return joined.drop("band")
+
+
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The `ids_and_texts` whose `doc_id` is in `ids`. As in `join_on_key`, hardly any other text is shuffled."""
+    texts, ids = ids_and_texts(docs), ids.selectExpr("bigint(doc_id) AS doc_id")
+    if fits_broadcast(count := ids.count()):
+        return texts.join(F.broadcast(ids), "doc_id", "left_semi")
+    rows, index = (side.withColumn("band", F.col("doc_id")) for side in (texts, ids))
+    return possible_members(rows, index, count).drop("band").join(ids, "doc_id", "left_semi")

@@ -29,7 +29,7 @@ from pitchcast.llm.band_search import find_candidates, screened
 from pitchcast.llm.corpus import document_key, ids_and_texts, join_on_key
 from pitchcast.llm.shingles import by_shingle_length, plain_words, shingle_hashes
 from pitchcast.operators.skew import lookup_join
-from pitchcast.runtime import Snapshot, snapshot
+from pitchcast.runtime import Snapshot, scratch_scope, snapshot
 
 # Partition p holds the documents of fewer than 4 ** p shingles; the last takes any text that fits in a row.
 _PARTITIONS = 16
@@ -74,8 +74,9 @@ def drop_contaminated(
 
     Each row is judged by its own text, also where ids are null or repeated.
     """
-    leaks = _leaks(docs, by_shingle_length(benchmark, shingle_words, min_words), threshold, recall)
-    leaking = snapshot(leaks.select("key").distinct(), documents=F.count("*"))
+    with scratch_scope() as keep:
+        leaks = _leaks(docs, by_shingle_length(benchmark, shingle_words, min_words), threshold, recall)
+        leaking = keep(snapshot(leaks.select("key").distinct(), documents=F.count("*")))
     return join_on_key(docs, leaking.rows, leaking.metrics["documents"], "left_anti").select("document.*")
 
 

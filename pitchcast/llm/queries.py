@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchcast.llm.byte_bpe import ByteBpe
-from pitchcast.llm.corpus import fold, read_text_table
+from pitchcast.llm.corpus import fold, read_text_table, texts_of
 from pitchcast.llm.decontamination import find_benchmark_items
 from pitchcast.llm.hard_negatives import mine_hard_negatives
 from pitchcast.llm.language_model import score_texts
@@ -21,7 +21,6 @@ from pitchcast.llm.token_shards import write_token_shards
 from pitchcast.llm.tokenization import decode_documents, encode_documents
 from pitchcast.llm.vectors import is_usable, quantised, read_embeddings
 from pitchcast.llm.whitening import fit_whitening, identity_error, scaled_deviation, whiten
-from pitchcast.operators.skew import broadcast_if_small
 from pitchcast.runtime import scratch_folder
 
 QUALITY_FOLDS = 5
@@ -66,8 +65,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text measures and whether the rules keep it. Those labelled good and not toxic are trusted."""
     docs, labels = (read_text_table(spark, sf_dir, name) for name in ("documents", "labels"))
-    approved = labels.where("quality = 1 AND NOT toxic <=> 1").select("doc_id")
-    trusted = docs.join(broadcast_if_small(approved, approved.count()), "doc_id", "left_semi")
+    trusted = texts_of(docs, labels.where("quality = 1 AND NOT toxic <=> 1"))
     return apply_quality_rules(docs, fit_log_ratios(docs, trusted), min_words=50, max_repeat_percent=50)
 
 

@@ -17,7 +17,7 @@ from pitchcast.functions.columns import quoted, sql_text
 from pitchcast.llm.corpus import document_key, ids_and_texts, join_on_key
 from pitchcast.llm.shingles import let
 from pitchcast.operators.skew import salted_join
-from pitchcast.runtime import materialize, snapshot
+from pitchcast.runtime import materialize, scratch_scope, snapshot
 
 
 @dataclass(frozen=True)
@@ -105,15 +105,16 @@ def redact_secrets(
     Rows without secrets, null texts included, stay as they are. `length` may name a column that counts a text's
     characters, which is then kept up to date. While a text is masked it takes some 60 bytes of the heap a character.
     """
-    _, found = _scan(docs, owner, repository, example_owners, example_repositories)
-    earlier = "PARTITION BY key ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    spans = found.where(F.col("verdict").isin(*verdicts)).select("key", "start", "end").distinct()
-    spans = spans.selectExpr("*", f"coalesce(max(end) OVER ({earlier}), 0) AS resume")
-    edits = spans.groupBy("key").agg(
-        F.expr("sort_array(collect_list(struct(resume, start)) FILTER (WHERE start >= resume)) AS gaps"),
-        F.expr("max(end) AS tail"),
-    )
-    saved = snapshot(edits, gaps=F.expr("coalesce(sum(size(gaps)), 0)"))
+    with scratch_scope() as keep:
+        _, found = _scan(docs, owner, repository, example_owners, example_repositories)
+        earlier = "PARTITION BY key ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        spans = found.where(F.col("verdict").isin(*verdicts)).select("key", "start", "end").distinct()
+        spans = spans.selectExpr("*", f"coalesce(max(end) OVER ({earlier}), 0) AS resume")
+        edits = spans.groupBy("key").agg(
+            F.expr("sort_array(collect_list(struct(resume, start)) FILTER (WHERE start >= resume)) AS gaps"),
+            F.expr("max(end) AS tail"),
+        )
+        saved = keep(snapshot(edits, gaps=F.expr("coalesce(sum(size(gaps)), 0)")))
 
     pieces = "transform(gaps, gap -> array_join(slice(chars, gap.resume + 1, gap.start - gap.resume), ''))"
     cut = let("chars", "split(document.text, '')", pieces)

@@ -17,7 +17,7 @@ from pitchcast.llm.components import label_components
 from pitchcast.llm.corpus import document_key, ids_and_texts, join_on_key
 from pitchcast.llm.pigeonring import MAX_BUCKET, near_links
 from pitchcast.operators.skew import salted_join
-from pitchcast.runtime import materialize, snapshot
+from pitchcast.runtime import materialize, scratch_scope, snapshot
 
 SEED = 42
 _VOTES_AT_ONCE = 1 << 15
@@ -74,10 +74,11 @@ def drop_near_duplicates(
 
     It is the one with the smallest id, null ids last. A hash of the text, and then of the row, breaks ties.
     """
-    prints, labelled = _labelled_fingerprints(docs, shingle_words, max_distance, max_bucket)
-    firsts = labelled.groupBy("label").agg(F.expr("min(first).key AS key")).selectExpr("key", "true AS stays")
-    keys = prints.groupBy("key").count().join(firsts, "key", "left")
-    surplus = snapshot(keys.where("stays IS NULL OR count > 1"), keys=F.count("*"), repeated=F.count("stays"))
+    with scratch_scope() as keep:
+        prints, labelled = _labelled_fingerprints(docs, shingle_words, max_distance, max_bucket)
+        firsts = labelled.groupBy("label").agg(F.expr("min(first).key AS key")).selectExpr("key", "true AS stays")
+        keys = prints.groupBy("key").count().join(firsts, "key", "left")
+        surplus = keep(snapshot(keys.where("stays IS NULL OR count > 1"), keys=F.count("*"), repeated=F.count("stays")))
     survivors = join_on_key(docs, surplus.rows, surplus.metrics["keys"], "left_anti").select("document")
     if surplus.metrics["repeated"]:
         repeats = join_on_key(docs, surplus.rows.where("stays"), surplus.metrics["repeated"], "left_semi")
@@ -95,14 +96,15 @@ def _labelled_fingerprints(
     texts = ids_and_texts(docs).select(document_key().alias("key"), F.col("text").cast("binary"))
     schema = "key struct<doc_id: long, text_hash: long>, fingerprint long"
     prints = materialize(texts.mapInArrow(partial(_fingerprints, shingle_words), schema))
-    distinct = materialize(
-        prints.groupBy("fingerprint").agg(
-            F.expr("count(*) AS count"), F.expr("min(struct(key.doc_id IS NULL AS unnamed, key)) AS first")
+    with scratch_scope() as keep:
+        distinct = materialize(
+            prints.groupBy("fingerprint").agg(
+                F.expr("count(*) AS count"), F.expr("min(struct(key.doc_id IS NULL AS unnamed, key)) AS first")
+            )
         )
-    )
-    labels = label_components(materialize(near_links(distinct.select("fingerprint"), max_distance, max_bucket)))
-    labelled = distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    return prints, materialize(labelled.withColumn("label", F.coalesce("label", "fingerprint")))
+        labels = label_components(materialize(near_links(distinct.select("fingerprint"), max_distance, max_bucket)))
+        labelled = distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        return prints, keep(snapshot(labelled.withColumn("label", F.coalesce("label", "fingerprint")))).rows
 
 
 def _fingerprints(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
