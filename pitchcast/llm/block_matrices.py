@@ -52,6 +52,7 @@ class TallMatrix:
             height=F.expr("coalesce(sum(height), 0)"),
             width=F.expr("coalesce(max(width), 0)"),
             block_height=F.max("height"),
+            last_block=F.expr("coalesce(max(block), -1)"),
         )
         self.height, self.width = self._saved.metrics["height"], self._saved.metrics["width"]
 
@@ -103,7 +104,8 @@ class TallMatrix:
     def _panels(self) -> Iterator[np.ndarray]:
         """The ids of all blocks, in ascending runs."""
         ids, last = self._saved.rows.select("block").orderBy("block"), -1
-        while len(panel := ids.where(f"block > {last}").limit(PANEL_BLOCKS).toArrow()["block"].to_numpy()):
+        while last < self._saved.metrics["last_block"]:
+            panel = ids.where(f"block > {last}").limit(PANEL_BLOCKS).toArrow()["block"].to_numpy()
             yield panel
             last = panel[-1]
 

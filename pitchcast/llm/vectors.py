@@ -20,8 +20,12 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def is_usable() -> Column:
-    """Whether `embedding` is there and all its entries are finite numbers."""
-    return F.expr("forall(embedding, entry -> abs(double(entry)) < double('Infinity')) IS TRUE")
+    """Whether `embedding` is there and all its entries are finite numbers.
+
+    A search that fails is null if an entry is null. Unlike a lambda over the entries, it is compiled.
+    """
+    found = (f"array_contains(embedding, float('{value}'))" for value in ("NaN", "Infinity", "-Infinity"))
+    return F.expr(f"({' OR '.join(found)}) IS FALSE")
 
 
 def quantised(scale: int = SCALE) -> Column:
