@@ -34,8 +34,8 @@ BLOCK_ENTRIES = 1 << 22
 # Scores are worked out for this many anchors by rows at a time, which stays in the processor's cache.
 _TILE = 128, 2048
 _NO_ID = np.iinfo(np.int64).max
-# Doubles hold whole numbers exactly below this.
-_EXACT = 2.0**53
+# Doubles and singles hold whole numbers exactly below these.
+_EXACT, _EXACT_SINGLE = 2.0**53, 2.0**24
 
 
 class _Vectors(NamedTuple):
@@ -45,11 +45,16 @@ class _Vectors(NamedTuple):
 
     @classmethod
     def of(cls, rows: pa.RecordBatch, width: int, scale: int) -> _Vectors:
-        """Entries beyond the anchors' `width` add nothing to any score."""
+        """Entries beyond the anchors' `width` add nothing to any score.
+
+        No partial sum of a score passes the larger squared norm, so short vectors are exact in faster singles too.
+        """
         longest = int(rows["embedding"].value_lengths().to_numpy().max(initial=width))
         matrix = np.floor(scale * as_matrix(rows["embedding"], longest)[:, :width])
-        if np.square(matrix).sum(axis=1).max(initial=0) >= _EXACT:
+        largest = np.square(matrix).sum(axis=1).max(initial=0)
+        if largest >= _EXACT:
             raise OverflowError(f"Some vectors are too long to be scored exactly at a scale of {scale}")
+        matrix = matrix.astype(np.float32) if largest < _EXACT_SINGLE else matrix
         return cls(rows["vec_id"].to_numpy(), rows["label"].to_numpy(), matrix)
 
     def part(self, rows: slice | np.ndarray) -> _Vectors:
@@ -191,7 +196,8 @@ def _file_tile(anchors: _Vectors, first: int, rows: _Vectors, slots: _Slots, bes
     upper = slots.upper[own]
     lower = np.maximum(slots.lower[own], best.scores[:, -1].reshape(-1, per_anchor)[own])
     scores = anchors.matrix @ rows.matrix.T
-    wanted = (scores >= lower.min(axis=1, keepdims=True)) & (scores <= upper[:, :1])
+    lowest, highest = (limit.astype(scores.dtype) for limit in (lower.min(axis=1, keepdims=True), upper[:, :1]))
+    wanted = (scores >= lowest) & (scores <= highest)
     anchor, row = np.divmod(np.flatnonzero(wanted), len(rows.ids))
 
     same_label = anchors.labels[anchor] == rows.labels[row]

@@ -99,3 +99,10 @@ def test_scores_that_would_be_rounded_and_empty_windows_are_refused(make):
         mine_hard_negatives(embeddings, F.expr("vec_id = 0"))
     with pytest.raises(ValueError, match="min_percent"):
         mine_hard_negatives(embeddings, F.lit(True), min_percent=90, max_percent=80)
+
+
+@pytest.mark.parametrize("longest", [4095, 20_000])
+def test_scores_that_differ_by_one_stay_apart_on_both_sides_of_single_precision(make, longest):
+    rows = [(n, [(longest if n % 3 else 4095) / 256, (1 + n % 11) / 256], n % 2) for n in range(66)]
+    found = mine_hard_negatives(table(make, rows).repartition(4, F.expr("vec_id % 3")), F.expr("vec_id % 11 = 0"))
+    assert rows_of(found) == plain_negatives(rows, lambda vec_id: vec_id % 11 == 0)
