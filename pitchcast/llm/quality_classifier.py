@@ -57,7 +57,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, *, max_training_rows
     """
     usable = labels.selectExpr("bigint(doc_id) AS doc_id", "quality").where("doc_id IS NOT NULL AND quality IN (0, 1)")
     targets = usable.groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    chosen = targets.orderBy(F.xxhash64("doc_id")).limit(max_training_rows)
+    chosen = lowest_hashes(targets, max_training_rows)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -77,6 +77,20 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, *, max_training_rows
     return fit_additive_model(features, examples["label"].to_numpy())
 
 
+def lowest_hashes(rows: DataFrame, count: int) -> DataFrame:
+    """The `count` rows whose distinct `doc_id`s hash lowest.
+
+    A limit alone would bring that many from every partition into one task. So the hashes are first counted by their
+    number of binary digits, and only the shortest go on, about twice `count` at most.
+    """
+    digits = F.expr(f"length(bin(xxhash64(doc_id) ^ {-(2**63)}))")
+    needed, missing = 0, count
+    for length, found in sorted(rows.groupBy(digits).count().collect()):
+        if missing > 0:
+            needed, missing = length, missing - found
+    return rows.where(digits <= needed).orderBy(F.xxhash64("doc_id")).limit(count)
+
+
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """One row per row of `docs`: `doc_id` and `score`, the model's chance that the text is good.
 

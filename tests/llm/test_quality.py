@@ -15,7 +15,7 @@ from pitchcast.llm import queries
 from pitchcast.llm.additive_model import fit_additive_model
 from pitchcast.llm.batches import Texts, Words
 from pitchcast.llm.corpus import read_text_table
-from pitchcast.llm.quality_classifier import drop_low_quality, score_quality, train_quality_model
+from pitchcast.llm.quality_classifier import drop_low_quality, lowest_hashes, score_quality, train_quality_model
 from pitchcast.llm.quality_rules import MEASURES, apply_quality_rules, fit_log_ratios
 from pitchcast.llm.text_measures import measure_texts
 from tests.llm.corpora import documents, in_order, junk, odd_rows, prose, stored_rows
@@ -217,3 +217,9 @@ def test_verdicts_equal_plain_counting_and_hold_for_labels_outside_the_trusted_s
     assert [row.log_ratio for row in judged] == pytest.approx(expected, abs=1e-12)
     assert all(row.kept == (ratio >= -0.2 and not row.base_failed) for row, ratio in zip(judged, expected, strict=True))
     assert np.mean([row.kept == labels[row[0]] for row in judged if row[0] in labels and row[0] % 5 == 0]) > 0.9
+
+
+@pytest.mark.parametrize("count", [1, 70, 600, 2000])
+def test_the_training_sample_is_that_of_a_plain_sort(spark, count):
+    ids = spark.range(0, 1000, 1, 7).selectExpr("id AS doc_id", "xxhash64(id) AS hash")
+    assert lowest_hashes(ids, count).collect() == sorted(ids.collect(), key=lambda row: row.hash)[:count]
