@@ -5,8 +5,11 @@ also after one in eight others, chosen by their hashes. So a text without blank
 paragraph shifts no later boundary. A section hashes its leaves and the root hashes the sections. Equal roots mean equal
 texts; otherwise only the branches that differ need to be opened. Comparisons need just the trees, not the texts.
 
+A text of one long paragraph has a single leaf, which any edit changes. For such texts a tree can also list each
+paragraph's *sentences* with 64-bit hashes, so that comparisons go one level further down. The roots stay the same.
+
 A tree is built within its row, in time proportional to the text. It takes about three times the text's size while it
-is built, and some 100 bytes a paragraph afterwards.
+is built, and some 100 bytes a paragraph and 30 a sentence afterwards.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchcast.functions.columns import quoted
+from pitchcast.functions.columns import quoted, sql_text
 from pitchcast.llm.band_search import screened
 from pitchcast.llm.corpus import ids_and_texts
 from pitchcast.llm.shingles import let
@@ -22,16 +25,22 @@ from pitchcast.runtime import snapshot
 
 # Hexadecimal hashes below this one end their section.
 _SECTION_END = "2"
+# A sentence ends after a full stop, question or exclamation mark and a space, or after the ideographic form of one.
+_SENTENCE_END = r"(?<=[.?!] |[\u3002\uFF1F\uFF01])(?!\z)"
 
 
-def merkle_tree(text: str = "text") -> Column:
+def merkle_tree(text: str = "text", sentences: bool = False) -> Column:
     """The tree of a text column: `root`, `n_chars` and `sections`, each with its `hash` and its `paragraphs`.
 
     A paragraph has a `hash` and `n_chars`. Hashes are lower-case hexadecimal, and each level hashes a letter of its
     own first, so that no text can pass for a branch. Null counts as the empty text, which is one empty paragraph.
+    If asked, a paragraph also has `sentences`, each with a `hash` and `n_chars`, which cover it without gaps.
     """
-    leaf = "struct(sha2('P' || _line, 256) AS hash, length(_line) AS n_chars)"
-    leaves = f"transform(split(_text, '\\n'), _line -> {leaf})"
+    leaf = "sha2('P' || _line, 256) AS hash, length(_line) AS n_chars"
+    if sentences:
+        sentence = "struct(xxhash64(_sentence) AS hash, length(_sentence) AS n_chars)"
+        leaf += f", transform(split(_line, {sql_text(_SENTENCE_END)}), _sentence -> {sentence}) AS sentences"
+    leaves = f"transform(split(_text, '\\n'), _line -> struct({leaf}))"
     closes = f"_leaves[_end - 1].n_chars = 0 OR _leaves[_end - 1].hash < '{_SECTION_END}' OR _end = size(_leaves)"
     ends = f"filter(sequence(1, size(_leaves)), _end -> {closes})"
     start = "coalesce(get(_ends, _number - 1), 0)"
@@ -42,30 +51,31 @@ def merkle_tree(text: str = "text") -> Column:
     return F.expr(let("_text", f"coalesce({quoted(text)}, '')", tree))
 
 
-def fingerprint_documents(docs: DataFrame) -> DataFrame:
+def fingerprint_documents(docs: DataFrame, sentences: bool = False) -> DataFrame:
     """`doc_id` and the `merkle_tree` of its whole text as `tree`, for every row and without a shuffle.
 
     Null and repeated ids and rows are kept, other columns are ignored, and an empty table gives an empty table.
     """
-    return ids_and_texts(docs).select("doc_id", merkle_tree().alias("tree"))
+    return ids_and_texts(docs).select("doc_id", merkle_tree(sentences=sentences).alias("tree"))
 
 
-def likeness(tree: str, other: str) -> Column:
+def likeness(tree: str, other: str, sentences: bool = False) -> Column:
     """From 0 to 1: the share of the characters of two texts that lie in paragraphs which both their trees have.
 
     A paragraph counts as often as the text with fewer copies has it. Line feeds are never counted as shared unless
-    the roots are equal, so only equal texts reach 1.
+    the roots are equal, so only equal texts reach 1. With `sentences`, which both trees must have, those are counted
+    instead of paragraphs, so an edited paragraph keeps credit for the rest of it.
     """
     tree, other = quoted(tree), quoted(other)
     leaves = ", ".join(
-        f"transform(flatten({name}.sections.paragraphs), _leaf -> struct(_leaf.hash, {side} AS side, _leaf.n_chars))"
+        f"transform({_leaves(name, sentences)}, _leaf -> struct(_leaf.hash, {side} AS side, _leaf.n_chars))"
         for side, name in enumerate((tree, other))
     )
     # In sorted order a hash's leaves of the first text come first, and each of the second takes one that is spare.
     spare = "if(_leaf.hash = _seen.hash, _seen.spare, 0)"
     shared = f"""aggregate(
         sort_array(concat({leaves})),
-        struct('' AS hash, 0 AS spare, 0L AS shared),
+        struct({'bigint' if sentences else 'string'}(NULL) AS hash, 0 AS spare, 0L AS shared),
         (_seen, _leaf) -> struct(
             _leaf.hash AS hash,
             {spare} + 1 - 2 * _leaf.side AS spare,
@@ -73,12 +83,12 @@ def likeness(tree: str, other: str) -> Column:
     return F.expr(f"if({tree}.root = {other}.root, 1D, 2 * {shared} / ({tree}.n_chars + {other}.n_chars))")
 
 
-def compare_crawls(before: DataFrame, after: DataFrame) -> DataFrame:
+def compare_crawls(before: DataFrame, after: DataFrame, sentences: bool = False) -> DataFrame:
     """Each `doc_id` of two stored results of `fingerprint_documents`, with its `status` and `likeness`.
 
     The status is 'added', 'removed', 'unchanged' or 'changed', and the first two have a likeness of 0. It is told from
     the roots alone. Only the trees of changed documents are then shuffled, and returned as `before` and `after` for
-    `locate_edits`; other rows have nulls there.
+    `locate_edits`; other rows have nulls there. `sentences` is passed on to `likeness`.
 
     Rows without an id or a tree take no part. Of a crawl's rows with one id, the smallest root counts, so repeats never
     multiply. Other columns are ignored, and against an empty crawl everything is added or removed.
@@ -100,19 +110,25 @@ def compare_crawls(before: DataFrame, after: DataFrame) -> DataFrame:
         key = ["doc_id", f"{side}_root"]
         trees, wanted = (rows.withColumn("band", F.xxhash64(*key)) for rows in (crawl, changed))
         opened = opened.join(screened(trees, wanted, judged.metrics["changed"]).drop("band").dropDuplicates(key), key)
-    opened = opened.select("doc_id", "status", likeness("before", "after").alias("likeness"), "before", "after")
+    alike = likeness("before", "after", sentences).alias("likeness")
+    opened = opened.select("doc_id", "status", alike, "before", "after")
     others = judged.rows.where("status != 'changed'")
     others = others.selectExpr("doc_id", "status", "if(status = 'unchanged', 1D, 0D) AS likeness")
     return opened.unionByName(others, allowMissingColumns=True)
 
 
-def locate_edits(versions: DataFrame, before: str = "before", after: str = "after") -> DataFrame:
+def locate_edits(
+    versions: DataFrame, before: str = "before", after: str = "after", sentences: bool = False
+) -> DataFrame:
     """The paragraphs that were 'removed' from the tree `before` or 'added' in the tree `after`, as their `change`.
 
     Each has its row's `doc_id`, its `section` and `paragraph` from 0, and `start` and `end` in code points of its own
     version. Equal roots end the search, then equal sections, so only hashes of changed documents are shuffled. What
     merely moved is no edit, and of equal paragraphs the last ones are. A null tree has no paragraphs. Rows that repeat
     an id with the same two roots are reported once; null ids are kept and other columns ignored.
+
+    With `sentences`, which both trees must have, the paragraphs that differ are opened in turn, and each row is one
+    sentence of theirs that the other version's lack.
     """
     changed = versions.selectExpr("doc_id", f"{quoted(before)} AS before", f"{quoted(after)} AS after")
     changed = changed.where("NOT before.root <=> after.root")
@@ -129,9 +145,12 @@ def locate_edits(versions: DataFrame, before: str = "before", after: str = "afte
         f"zeroifnull(sum(length) OVER {earlier}) AS start",
         f"zeroifnull(sum(size(node.paragraphs)) OVER {earlier}) AS paragraph",
     )
-    leaves = _unmatched(sections).selectExpr("* EXCEPT (node, length)", "posexplode(node.paragraphs) AS (place, node)")
+    leaves = _opened(sections.drop("length"), "paragraphs")
     within = "sum(node.n_chars + 1) OVER (PARTITION BY pair, change, section ORDER BY place) - node.n_chars - 1"
     leaves = leaves.withColumns({"start": F.expr(f"start + {within}"), "paragraph": F.expr("int(paragraph + place)")})
+    if sentences:
+        within = "sum(node.n_chars) OVER (PARTITION BY pair, change, paragraph ORDER BY place) - node.n_chars"
+        leaves = _opened(leaves.drop("place"), "sentences").withColumn("start", F.expr(f"start + {within}"))
     return _unmatched(leaves).selectExpr(
         "pair.doc_id", "change", "section", "paragraph", "start", "start + node.n_chars AS end"
     )
@@ -141,6 +160,16 @@ def _parent(level: str, children: str) -> str:
     return f"sha2('{level}' || array_join({children}.hash, ''), 256)"
 
 
+def _leaves(tree: str, sentences: bool) -> str:
+    paragraphs = f"flatten({tree}.sections.paragraphs)"
+    return f"flatten({paragraphs}.sentences)" if sentences else paragraphs
+
+
+def _opened(nodes: DataFrame, children: str) -> DataFrame:
+    """The `children` of the unmatched nodes, each with its `place` in its parent."""
+    return _unmatched(nodes).selectExpr("* EXCEPT (node)", f"posexplode(node.{children}) AS (place, node)")
+
+
 def _unmatched(nodes: DataFrame) -> DataFrame:
     """The nodes that are left when those of equal hash are paired off between the two versions, in order."""
     return (

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from hashlib import sha256
 
@@ -36,9 +37,20 @@ def plain_likeness(one: str | None, other: str | None) -> float:
     return 1.0 if one == other else 2 * sum(map(len, shared.elements())) / (len(one) + len(other))
 
 
-def trees(make, rows):
+def plain_sentences(text: str | None) -> Counter:
+    sentence = r".*?(?:[.?!] |[。？！])|.+"
+    return Counter(each for paragraph in (text or "").split("\n") for each in re.findall(sentence, paragraph) or [""])
+
+
+def plain_sentence_likeness(one: str | None, other: str | None) -> float:
+    one, other = one or "", other or ""
+    shared = plain_sentences(one) & plain_sentences(other)
+    return 1.0 if one == other else 2 * sum(map(len, shared.elements())) / (len(one) + len(other))
+
+
+def trees(make, rows, sentences=False):
     versions = make(VERSIONS, [(*row, "noise", "noise", "noise", "noise") for row in rows])
-    return versions.withColumns({"before": merkle_tree("old"), "after": merkle_tree("new")})
+    return versions.withColumns({"before": merkle_tree("old", sentences), "after": merkle_tree("new", sentences)})
 
 
 def random_versions(count: int) -> list[tuple]:
@@ -133,3 +145,37 @@ def test_two_crawls_are_compared_by_roots_and_only_changed_trees_are_opened(make
     assert rows_of(locate_edits(compared)) == rows_of(locate_edits(trees(make, rows)))
     assert rows_of(compare_crawls(nothing, after).select("status").distinct()) == [("added",)]
     assert compare_crawls(nothing, nothing).isEmpty()
+
+
+def test_sentences_refine_likeness_and_edits_and_leave_the_roots_alone(make):
+    chance, pieces = random.Random(5), ["a. ", "b? ", "😀! ", "好。", "c", ". ", ".", " ", "\r", "\n", "v1.2 "]
+    rows = [(-1, None, ""), (-2, "", "a. "), (-3, "One. Two. ", "One. Six. "), (-4, "a. b. ", "b. a. ")]
+    for number in range(150):
+        old = chance.choices(pieces, k=chance.randint(1, 60))
+        new = [chance.choice(pieces) if chance.random() < 0.1 else piece for piece in old]
+        rows.append((number, "".join(old), "".join(new)))
+    versions = trees(make, rows, sentences=True).withColumn("alike", likeness("before", "after", sentences=True))
+    expected = [(n, plain_root(old), pytest.approx(plain_sentence_likeness(old, new))) for n, old, new in rows]
+    assert rows_of(versions, "doc_id", "before.root", "alike") == sorted(expected)
+
+    texts = {(n, change): text or "" for n, old, new in rows for change, text in (("removed", old), ("added", new))}
+    found = {key: Counter() for key in texts}
+    for edit in locate_edits(versions.union(versions), sentences=True).collect():
+        text = texts[edit.doc_id, edit.change]
+        assert text[: edit.start].count("\n") == edit.paragraph
+        found[edit.doc_id, edit.change][text[edit.start : edit.end]] += 1
+    for doc_id, *both in rows:
+        old, new = map(plain_sentences, both)
+        assert (found[doc_id, "removed"], found[doc_id, "added"]) == (old - new, new - old)
+
+
+def test_an_edit_in_a_very_long_paragraph_is_narrowed_to_its_sentence(make):
+    old = " ".join(f"Sentence number {number} of a text without any line feed." for number in range(40_000))
+    new = old.replace("number 777 ", "number seven ")
+    before, after = (fingerprint_documents(documents(make, [(1, text)]), sentences=True) for text in (old, new))
+    compared = compare_crawls(before, after, sentences=True)
+    by_sentences, by_paragraphs = compared.select("likeness", likeness("before", "after")).first()
+    assert by_paragraphs == 0 and 0.9999 < by_sentences < 1
+    start, end = old.index("Sentence number 777 "), old.index("Sentence number 778 ")
+    edits = locate_edits(compared, sentences=True)
+    assert rows_of(edits, "change", "start", "end") == [("added", start, end + 2), ("removed", start, end)]
