@@ -7,6 +7,8 @@ explicit array, `scorelines`. The grid is only spelt out where it is wanted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +33,18 @@ RATES = [
     "exp(base + guest_offence + host_defence) AS away_rate",
 ]
 
+Derivation = Callable[[DataFrame], DataFrame]
+
 
-def fixture_terms(parameters: DataFrame, fixtures: DataFrame) -> DataFrame:
+def fixture_terms(parameters: DataFrame, fixtures: DataFrame, derive: Derivation | None = None) -> DataFrame:
     """A row per fixture and model that ran on its league and date, with the `TERMS` of its forecast.
 
     A team without both an offence and a defence takes both from 'Other team'. A fixture that still lacks a
     value gives no row. The fixture's columns are kept, except for the two teams. If it has a `model`, only that
     model forecasts it.
+
+    Where many models follow from the same `parameters`, `derive` gives the rows their `model` and `value` only after
+    they have met the fixtures, so the join costs no more than for one model.
     """
     kept = [name for name in fixtures.columns if name not in ("home_team_id", "away_team_id")]
     roles = fixtures.selectExpr(
@@ -56,6 +63,8 @@ def fixture_terms(parameters: DataFrame, fixtures: DataFrame) -> DataFrame:
     ]
     key = [name for name in ("league_id", "model", "date", "team") if name in roles.columns]
     values = salted_join(roles, parameters, key, ["match_id"], rows_per_salt=FIXTURES_PER_SALT)
+    if derive is not None:
+        values = derive(values)
     found = values.groupBy(*dict.fromkeys(["model", *kept])).agg(*map(F.expr, terms))
     return found.where(" AND ".join(f"{term} IS NOT NULL" for term in TERMS))
 
@@ -65,9 +74,9 @@ def with_run_values(fixtures: DataFrame, fitted: DataFrame) -> DataFrame:
     return salted_join(fixtures, fitted, ["league_id", "date"], ["match_id"], rows_per_salt=FIXTURES_PER_SALT)
 
 
-def fixture_rates(parameters: DataFrame, fixtures: DataFrame) -> DataFrame:
+def fixture_rates(parameters: DataFrame, fixtures: DataFrame, derive: Derivation | None = None) -> DataFrame:
     """`home_rate`, `away_rate` and `rho` per run and fixture."""
-    return fixture_terms(parameters, fixtures.selectExpr(*FIXTURE)).selectExpr(*FORECAST_KEY, *RATES, "rho")
+    return fixture_terms(parameters, fixtures.selectExpr(*FIXTURE), derive).selectExpr(*FORECAST_KEY, *RATES, "rho")
 
 
 def with_rare_teams_lumped(fixtures: DataFrame, finished: DataFrame, days: int) -> DataFrame:

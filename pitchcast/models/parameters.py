@@ -90,12 +90,12 @@ def side_by_side(parameters: DataFrame, models: Sequence[str]) -> DataFrame:
 
 
 class Parents:
-    """The parameters of all the parents of some derived models, lined up once for each of those to draw on."""
+    """The parameters of all the parents of some derived models, lined up once in `rows` for each to draw on."""
 
     def __init__(self, parameters: DataFrame, models: Mapping[str, Derived]) -> None:
         self._names = _parents(models)
         dealt = spread(of_models(parameters, self._names), "league_id", "date", "team")
-        self._rows = materialize(side_by_side(dealt, self._names))
+        self.rows = materialize(side_by_side(dealt, self._names))
 
     def derive(self, models: Mapping[str, Derived], runs: DataFrame) -> DataFrame:
         """The parameters of the given `runs` of `models`.
@@ -103,11 +103,14 @@ class Parents:
         An ensemble has the parameters that all its members have, null where a member's is. Rho is blended by the
         same formula as the rest, although it is no logarithm.
         """
+        return self.values(models, self.rows).join(runs, RUN_KEY, "left_semi")
+
+    def values(self, models: Mapping[str, Derived], rows: DataFrame) -> DataFrame:
+        """Replace the parents' columns in `rows` by a row per `model` with its `value`. Other columns are kept."""
         choices = ", ".join(f"{sql_text(name)}, {self._present_and_value(model)}" for name, model in models.items())
-        derived = self._rows.selectExpr(
-            "league_id", "date", "kind", "team", f"stack({len(models)}, {choices}) AS (model, present, value)"
-        )
-        return derived.where("present").drop("present").join(runs, RUN_KEY, "left_semi")
+        lined_up = (f"{column}_{place}" for place in range(len(self._names)) for column in ("has", "value"))
+        derived = rows.selectExpr("*", f"stack({len(models)}, {choices}) AS (model, present, value)")
+        return derived.where("present").drop("present", *lined_up)
 
     def _present_and_value(self, model: Derived) -> str:
         place = self._names.index

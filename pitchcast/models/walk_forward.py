@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from pitchcast.models.parameters import Parents, by_model, of_models
 from pitchcast.operators.reshape import conform
 from pitchcast.operators.selection import match_results
 from pitchcast.operators.windows import TrainingWindows
+from pitchcast.runtime import concurrently, materialize
 from pitchcast.sources.schemas import RUN_KEY, TABLES
 from pitchcast.sources.warehouse import empty_table
 
@@ -65,16 +66,24 @@ def derive_and_forecast(
 ) -> Runs:
     """Work out `runs` of derived models from their parents' saved parameters, without fitting anything.
 
-    Each run forecasts the matches of `finished` on its league and date, if that is given.
+    Each run forecasts the matches of `finished` on its league and date, if that is given. The fixtures meet their
+    parents' parameters once, however many models are derived from those.
     """
-    parents, forecasts = Parents(saved_parameters, models), []
-    if finished is not None:
-        fixtures, rates = finished.selectExpr(*FIXTURE), []
-        for days in dict.fromkeys(model.time_window for model in models.values()):
-            alike = {name: model for name, model in models.items() if model.time_window == days}
-            labelled = with_rare_teams_lumped(fixtures, finished, days) if days else fixtures
-            rates.append(fixture_rates(parents.derive(alike, runs), labelled))
-        forecasts.append(poisson_forecasts(reduce(DataFrame.union, rates)))
+
+    def labelled(days: int | None) -> DataFrame:
+        fixtures = finished.selectExpr(*FIXTURE)
+        return materialize(with_rare_teams_lumped(fixtures, finished, days)) if days else fixtures
+
+    windows = [] if finished is None else list(dict.fromkeys(model.time_window for model in models.values()))
+    parents, *per_window = concurrently(
+        runs.sparkSession, partial(Parents, saved_parameters, models), *(partial(labelled, days) for days in windows)
+    )
+    rates, forecasts = [], []
+    for days, fixtures in zip(windows, per_window, strict=True):
+        alike = {name: model for name, model in models.items() if model.time_window == days}
+        rates.append(fixture_rates(parents.rows, fixtures, partial(parents.values, alike)))
+    if rates:
+        forecasts.append(poisson_forecasts(reduce(DataFrame.union, rates).join(runs, RUN_KEY, "left_semi")))
     return _assembled(models, [runs.select(*RUN_KEY)], [parents.derive(models, runs)], forecasts)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast.models.definitions import Derived, Model
-from pitchcast.models.forecasts import RATES, fixture_terms, poisson_forecasts, with_rare_teams_lumped
+from pitchcast.models.forecasts import RATES, fixture_terms, poisson_forecasts, with_rare_teams_lumped, with_run_values
 from pitchcast.models.parameters import Parents, of_models, parent_coverage
 from pitchcast.models.registry import REGISTRY, models_in_stages
 from pitchcast.operators.selection import dated_matches, match_results, matchdays
@@ -40,7 +40,7 @@ def forecast_from_saved(
         runs = of_models(runs, models)
     matches = dated_matches(fixtures).select("league_id", "date", "match_id", "is_result", *_SIDES)
     latest = materialize(latest_runs(matchdays(matches), runs))
-    wanted = matches.join(latest, ["league_id", "date"]).selectExpr("* EXCEPT (date, run_date)", "run_date AS date")
+    wanted = with_run_values(matches, latest).selectExpr("* EXCEPT (date, run_date)", "run_date AS date")
 
     terms = fixture_terms(parameters, _labelled(wanted, fixtures if history is None else history, registry))
     forecasts = poisson_forecasts(terms.selectExpr(*RUN_KEY, "match_id", "is_result", *RATES, "rho"))
