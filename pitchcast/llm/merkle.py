@@ -26,7 +26,7 @@ from pitchcast.runtime import snapshot
 # Hexadecimal hashes below this one end their section.
 _SECTION_END = "2"
 # A sentence ends after a full stop, question or exclamation mark and a space, or after the ideographic form of one.
-_SENTENCE_END = r"(?<=[.?!] |[\u3002\uFF1F\uFF01])(?!\z)"
+_SENTENCE_ENDS = (". ", "? ", "! ", "。", "？", "！")
 
 
 def merkle_tree(text: str = "text", sentences: bool = False) -> Column:
@@ -39,7 +39,7 @@ def merkle_tree(text: str = "text", sentences: bool = False) -> Column:
     leaf = "sha2('P' || _line, 256) AS hash, length(_line) AS n_chars"
     if sentences:
         sentence = "struct(xxhash64(_sentence) AS hash, length(_sentence) AS n_chars)"
-        leaf += f", transform(split(_line, {sql_text(_SENTENCE_END)}), _sentence -> {sentence}) AS sentences"
+        leaf += f", transform({_sentences('_line')}, _sentence -> {sentence}) AS sentences"
     leaves = f"transform(split(_text, '\\n'), _line -> struct({leaf}))"
     closes = f"_leaves[_end - 1].n_chars = 0 OR _leaves[_end - 1].hash < '{_SECTION_END}' OR _end = size(_leaves)"
     ends = f"filter(sequence(1, size(_leaves)), _end -> {closes})"
@@ -160,6 +160,14 @@ def _parent(level: str, children: str) -> str:
     return f"sha2('{level}' || array_join({children}.hash, ''), 256)"
 
 
+def _sentences(paragraph: str) -> str:
+    """The ends are marked by line feeds, which no paragraph has. That is far faster than splitting by a look-behind."""
+    marked = paragraph
+    for end in map(sql_text, _SENTENCE_ENDS):
+        marked = f"replace({marked}, {end}, {end} || '\\n')"
+    return f"if({paragraph} = '', array(''), array_remove(split({marked}, '\\n'), ''))"
+
+
 def _leaves(tree: str, sentences: bool) -> str:
     paragraphs = f"flatten({tree}.sections.paragraphs)"
     return f"flatten({paragraphs}.sentences)" if sentences else paragraphs
