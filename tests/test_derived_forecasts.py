@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from itertools import permutations, product
 
 import pytest
@@ -11,7 +12,7 @@ from pitchcast.models.definitions import Ensemble, RhoTransplant
 from pitchcast.models.parameters import SHARED_KINDS, TEAM_KINDS
 from pitchcast.models.walk_forward import derive_and_forecast
 from pitchcast.operators.windows import OTHER_TEAM
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 DATES = [dt.date(2017, 1, number) for number in range(1, 21)]
 MODELS = {
@@ -46,3 +47,12 @@ def test_forecasts_follow_from_the_derived_parameters_of_the_wanted_runs_only(ma
     found = rows_of(derived.forecasts, *expected.columns)
     assert found == rows_of(expected)
     assert 100 < len(found) < 12 * len(runs)
+
+
+def test_parameters_multiply_by_the_derived_models_only_after_the_last_shuffle(make, no_broadcasts):
+    saved = make("model_parameter", [(1, model, DATES[0], "rho", "", 0.0) for model in "abc"])
+    wanted = make("league_id bigint, model string, date date", [(1, "pair", DATES[0]), (1, "trio", DATES[0])])
+    parameters = derive_and_forecast(saved, wanted, MODELS).parameters
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput.*", plan_of(parameters))
+    assert shuffled and not [columns for columns in shuffled if "value#" in columns]
+    assert rows_of(parameters, "model", "value") == [("pair", 0.0), ("trio", 0.0)]
