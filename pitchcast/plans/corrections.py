@@ -116,6 +116,9 @@ def _update_runs(store: RunDocuments, changed: DataFrame, name: str, start: Mome
         return of_models(warehouse.read("backtest_outcome"), models).select(*FORECAST_KEY)
 
     earlier_forecasts = forecast_keys()
+    # Refits go first, so that the later changes do not copy runs that are about to be replaced.
+    if decided.metrics["to_fit"]:
+        train_runs(store, models, history, finished.join(decided.rows.where(to_fit), _DAY, "left_semi"), refresh=True)
     if decided.metrics["retired"]:
         store.retire(decided.rows.where("action = 'retired'").select(*RUN_KEY))
     if decided.metrics["outdated"]:
@@ -124,8 +127,6 @@ def _update_runs(store: RunDocuments, changed: DataFrame, name: str, start: Mome
         if REPORT_TABLE in warehouse:
             kept = kept.join(warehouse.read(REPORT_TABLE), RUN_KEY, "left")
         store.save(forecast_again(parameters, kept, models, finished), refresh=True)
-    if decided.metrics["to_fit"]:
-        train_runs(store, models, history, finished.join(decided.rows.where(to_fit), _DAY, "left_semi"), refresh=True)
     if decided.metrics["to_fit"] or decided.metrics["outdated"]:
         redone = Scope(decided.rows.where(to_fit | outdated).select(*RUN_KEY))
         warehouse.delete("backtest_outcome", redone.keys)
