@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchcast.functions.columns import sql_text
+from pitchcast.runtime import limit_arrow_batches
 
 MATCHES, SHOTS = "matches", "shots"
 STATUSES = OK, NO_DATA, BAD_JSON, OTHER_PAGE = "ok", "no_data", "bad_json", "other_page"
@@ -50,8 +51,9 @@ def extract_documents(pages: DataFrame) -> DataFrame:
 
     A bad page gets a status that says what is wrong and never fails the job. Works on streams too.
     Pages stay in the JVM. Only the literal cut from one goes to an Arrow function, since Spark has none that
-    decodes script escapes or checks JSON strictly.
+    decodes script escapes or checks JSON strictly. The session's batches are kept small by `limit_arrow_batches`.
     """
+    limit_arrow_batches(pages.sparkSession)
 
     def decode(kinds: pa.Array, literals: pa.Array) -> pa.Array:
         found = [_decoded(kind.as_py(), literal.as_py()) for kind, literal in zip(kinds, literals, strict=True)]

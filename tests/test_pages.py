@@ -1,5 +1,8 @@
 """All pages here, broken ones included, are made up for the tests."""
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from pitchcast.sources.pages import extract_documents, newest_pages, with_page_keys
 from tests.samples import page, script
 from tests.support import rows_of
@@ -64,3 +67,20 @@ def test_a_long_page_is_read_whole(make):
 def test_the_latest_fetch_wins_and_then_the_largest_id(make):
     fetches = [page(9, "match/1", {}, hour=1), *2 * [page(3, "match/1", {}, hour=2)], page(2, "match/1", {}, hour=2)]
     assert rows_of(newest_pages(make("site_pages", fetches), "url"), "fetch_id") == [(3,)]
+
+
+def test_the_decoder_is_handed_a_few_megabytes_at_a_time(spark, monkeypatch):
+    as_function = F.arrow_udf
+
+    def watched(decode, result_type):
+        def checked(kinds: pa.Array, literals: pa.Array) -> pa.Array:
+            if literals.nbytes > 5 << 20:
+                raise MemoryError(f"A batch of {literals.nbytes} bytes")
+            return decode(kinds, literals)
+
+        return as_function(checked, result_type)
+
+    monkeypatch.setattr(F, "arrow_udf", watched)
+    html = F.replace(F.lit(script("datesData", '["@"]')), F.lit("@"), F.expr("rpad(id, 100000, 'x')"))
+    pages = spark.range(0, 120, 1, 1).select(F.lit("x/league/A/2015").alias("url"), html.alias("html"))
+    assert rows_of(extract_documents(pages).selectExpr("status", "length(payload)")) == [("ok", 100_004)] * 120
