@@ -3,6 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from pitchcast.runtime import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING
 from pitchcast.sources.pages import extract_documents, newest_pages, with_page_keys
 from tests.samples import page, script
 from tests.support import rows_of
@@ -84,3 +85,14 @@ def test_the_decoder_is_handed_a_few_megabytes_at_a_time(spark, monkeypatch):
     html = F.replace(F.lit(script("datesData", '["@"]')), F.lit("@"), F.expr("rpad(id, 100000, 'x')"))
     pages = spark.range(0, 120, 1, 1).select(F.lit("x/league/A/2015").alias("url"), html.alias("html"))
     assert rows_of(extract_documents(pages).selectExpr("status", "length(payload)")) == [("ok", 100_004)] * 120
+
+
+def test_a_session_keeps_a_batch_size_of_its_own(spark, make):
+    spark.conf.set(ARROW_BATCH_SETTING, "123456789")
+    try:
+        extract_documents(make("site_pages", []))
+        assert spark.conf.get(ARROW_BATCH_SETTING) == "123456789"
+    finally:
+        spark.conf.unset(ARROW_BATCH_SETTING)
+    extract_documents(make("site_pages", []))
+    assert spark.conf.get(ARROW_BATCH_SETTING) == str(ARROW_BATCH_BYTES)
